@@ -10,7 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from boxwright import queries
-from boxwright.runtime import get_session
+from boxwright.plans.importing import import_tables
+from boxwright.runtime import get_session, scratch_scope
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -36,8 +37,9 @@ def _setting(argument: str) -> tuple[str, object]:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    available = jobs()
-    summaries = [f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items()]
+    """Run the job that the command line names, and show or write its result."""
+    available = {"import_tables": import_tables, **jobs()}
+    summaries = [f"  {name}\n    {job.__doc__.splitlines()[0]}" for name, job in available.items()]
     parser = argparse.ArgumentParser(
         prog="boxwright",
         description="Run a job over a folder of Parquet tables.",
@@ -56,8 +58,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("--result", help="write the result here as Parquet instead of showing it")
     options = parser.parse_args(arguments)
 
-    result = available[options.job](get_session(), options.data_dir, **dict(options.settings))
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show()
+    with scratch_scope():
+        result = available[options.job](get_session(), options.data_dir, **dict(options.settings))
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show()

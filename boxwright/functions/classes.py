@@ -5,27 +5,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from boxwright.imaging.raster import CLASS_COLOURS, OTHER_COLOUR
+
 # The classes that curation looks for, and the names of training ids 0 to 3.
 TARGET_CLASSES = ("car", "truck", "bus", "taxi")
 CLASS_INDEX = ("Car", "Taxi", "Truck", "Bus")
 
 MIN_CONFIDENCE = 0.5
 
-# RGB colour of a box, for the name as spelt here or all in lower case.
-CLASS_COLOURS = {
-    "Car": (0, 128, 255),
-    "Vehicle registration plate": (0, 204, 102),
-    "Truck": (255, 102, 178),
-    "Taxi": (0, 0, 255),
-    "Bus": (255, 0, 255),
-    "Cart": (255, 255, 0),
-    "Golf cart": (255, 128, 0),
-}
-OTHER_COLOUR = (192, 192, 192)
-
 
 def lookup(entries: Mapping, key: Column | str) -> Column:
-    """Look a column up in a short, non-empty mapping; an unknown key gives null."""
+    """Look a column up in a short mapping; an unknown key gives null."""
+    if not entries:
+        return F.lit(None)
     literal = F.create_map(*[F.lit(part) for entry in entries.items() for part in entry])
     return F.try_element_at(literal, key)
 
@@ -61,9 +53,7 @@ def is_chosen(label_name: Column | str, chosen: Column | str) -> Column:
 
 def box_colour(label_name: Column | str) -> Column:
     """Return the colour of a class as an array of red, green and blue."""
-    colours = {}
-    for name, rgb in CLASS_COLOURS.items():
-        colours[name] = colours[name.lower()] = F.expr(f"array{rgb}")
+    colours = {name: F.expr(f"array{rgb}") for name, rgb in CLASS_COLOURS.items()}
     return F.coalesce(lookup(colours, label_name), F.expr(f"array{OTHER_COLOUR}"))
 
 

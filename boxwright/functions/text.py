@@ -1,5 +1,6 @@
 """Lines, tokens, cells and numbers of text files. White space means ASCII white space."""
 
+import re
 import sys
 
 from pyspark.sql import Column
@@ -74,15 +75,7 @@ def finite_number(text: Column | str) -> Column:
     return F.when(F.abs(value) <= sys.float_info.max, value)
 
 
-def settings(text: Column | str) -> Column:
-    """Read ``key: value`` lines as a map, split at the first colon. The last repeat wins."""
-
-    def entry(line: Column) -> Column:
-        parts = F.split(line, ":", 2)
-        return F.create_map(strip(F.get(parts, 0)), strip(F.get(parts, 1)))
-
-    def put(earlier: Column, later: Column) -> Column:
-        return F.map_zip_with(earlier, later, lambda _, old, new: F.coalesce(new, old))
-
-    entries = F.transform(F.filter(lines(text), lambda line: line.contains(":")), entry)
-    return F.aggregate(entries, F.expr("CAST(map() AS MAP<STRING, STRING>)"), put)
+def setting(text: Column | str, key: str) -> Column:
+    """Return the stripped value of the last ``<key>: <value>`` line, or null."""
+    line = rf"(?md)^[^\S\n]*+{re.escape(key)}[^\S\n]*+:(.*)"
+    return strip(F.try_element_at(F.regexp_extract_all(text, F.lit(line), 1), F.lit(-1)))

@@ -1 +1 @@
-"""Helpers for a single picture, called from inside Spark tasks."""
+"""NumPy helpers for one picture or one block of boxes, called from inside Spark tasks."""

@@ -54,6 +54,15 @@ def encode_png(pixels: np.ndarray) -> bytes:
     )
 
 
+def encode_jpeg(pixels: np.ndarray, quality: int = 95) -> bytes:
+    """Encode RGB pixels as JPEG, which is far smaller for photographs. Needs Pillow."""
+    from PIL import Image
+
+    encoded = io.BytesIO()
+    Image.fromarray(pixels).save(encoded, "JPEG", quality=quality)
+    return encoded.getvalue()
+
+
 def _decode_png(data: bytes) -> np.ndarray:
     chunks = _read_chunks(data)
     width, height, depth, colour_type, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
@@ -93,6 +102,8 @@ def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
 
 def _unfilter(filters: np.ndarray, rows: np.ndarray, channels: int) -> np.ndarray:
     """Undo each row's prediction from its neighbours, in place."""
+    if (filters == _UP).all():
+        return rows.cumsum(axis=0, dtype=np.uint8, out=rows)
     for y in np.flatnonzero(filters).tolist():
         row, kind = rows[y], int(filters[y])
         above = rows[y - 1] if y else np.zeros_like(row)

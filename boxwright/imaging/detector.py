@@ -36,15 +36,18 @@ def colour_detector(weights: str) -> ModelLoader:
     def load() -> Model:
         names = [entry["name"] for entry in parsed["classes"]]
         colours = np.array([entry["rgb"] for entry in parsed["classes"]]).reshape(-1, 3)
-        # accepts[channel][class, value]
-        accepts = np.abs(colours.T[:, :, None] - np.arange(256)) <= parsed["tolerance"]
+        # accepts[channel][value] holds one bit per class, so one pass tests all classes.
+        is_near = np.abs(colours.T[:, None, :] - np.arange(256)[:, None]) <= parsed["tolerance"]
+        accepts = np.packbits(is_near, axis=2, bitorder="little")
 
         def detect(pixels: np.ndarray) -> list[Detection]:
-            masks = accepts[0].take(pixels[..., 0], axis=1)
-            masks &= accepts[1].take(pixels[..., 1], axis=1)
-            masks &= accepts[2].take(pixels[..., 2], axis=1)
-            present = np.flatnonzero(masks.any(axis=(1, 2))).tolist()
-            return [_enclose(masks[class_id], class_id, names[class_id]) for class_id in present]
+            red, green, blue = (accepts[i].take(pixels[..., i], axis=0) for i in range(3))
+            bits = red & green & blue
+            is_present = np.unpackbits(np.bitwise_or.reduce(bits, axis=(0, 1)), bitorder="little")
+            return [
+                _enclose(bits[..., class_id // 8] & (1 << class_id % 8), class_id, names[class_id])
+                for class_id in np.flatnonzero(is_present).tolist()
+            ]
 
         return detect
 
@@ -52,7 +55,7 @@ def colour_detector(weights: str) -> ModelLoader:
 
 
 def _enclose(mask: np.ndarray, class_id: int, label_name: str) -> Detection:
-    rows, columns = mask.nonzero()
+    rows, columns = np.divmod(np.flatnonzero(mask != 0), mask.shape[1])
     x1, x2 = int(columns.min()), int(columns.max()) + 1
     y1, y2 = int(rows[0]), int(rows[-1]) + 1
     confidence = len(rows) / ((x2 - x1) * (y2 - y1))

@@ -7,6 +7,19 @@ import numpy as np
 OUTLINE_WIDTH = 2
 WHITE = (255, 255, 255)
 
+# RGB colour of a box, for the name as spelt here or all in lower case.
+CLASS_COLOURS = {
+    "Car": (0, 128, 255),
+    "Vehicle registration plate": (0, 204, 102),
+    "Truck": (255, 102, 178),
+    "Taxi": (0, 0, 255),
+    "Bus": (255, 0, 255),
+    "Cart": (255, 255, 0),
+    "Golf cart": (255, 128, 0),
+}
+CLASS_COLOURS |= {name.lower(): rgb for name, rgb in CLASS_COLOURS.items()}
+OTHER_COLOUR = (192, 192, 192)
+
 # A 3 x 5 capital-letter font: one octal digit per row from the top, highest bit on the left.
 _GLYPHS = {
     "A": "25755", "B": "65656", "C": "34443", "D": "65556", "E": "74647", "F": "74644",
@@ -21,17 +34,26 @@ _BAR_HEIGHT = 7
 _GLYPH_PITCH = 4
 
 
-def stretch(pixels: np.ndarray, width: int, height: int) -> np.ndarray:
-    """Resize by bilinear interpolation, without cropping or padding."""
-    left, right, across = _neighbours(pixels.shape[1], width)
-    top, _, down = _neighbours(pixels.shape[0], height)
-    rows = pixels.take(left, axis=1).astype(np.float32)
-    rows += (pixels.take(right, axis=1) - rows) * across.repeat(3).reshape(-1, 3)
-    rows += 0.5
-    result = np.diff(rows, axis=0, append=rows[-1:]).take(top, axis=0)
-    result *= down[:, None, None]
-    result += rows.take(top, axis=0)
-    return result.astype(np.uint8)
+class Stretcher:
+    """Resizes pictures to one size by bilinear interpolation, without cropping or padding."""
+
+    def __init__(self, width: int, height: int):
+        self._width, self._height = width, height
+        # Allocating these for every picture would cost more than the arithmetic.
+        self._upper, self._rise = np.empty((2, height, width, 3), np.float32)
+
+    def __call__(self, pixels: np.ndarray) -> np.ndarray:
+        left, right, across = _neighbours(pixels.shape[1], self._width)
+        top, _, down = _neighbours(pixels.shape[0], self._height)
+        rows = pixels.take(left, axis=1).astype(np.float32)
+        rows += (pixels.take(right, axis=1) - rows) * across.repeat(3).reshape(-1, 3)
+        # The final cast truncates, so this makes it round.
+        rows += 0.5
+        rows.take(top, axis=0, out=self._upper, mode="clip")
+        np.diff(rows, axis=0, append=rows[-1:]).take(top, axis=0, out=self._rise, mode="clip")
+        self._rise *= down[:, None, None]
+        self._rise += self._upper
+        return self._rise.astype(np.uint8)
 
 
 def _neighbours(source: int, target: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,27 +63,28 @@ def _neighbours(source: int, target: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return low, np.minimum(low + 1, source - 1), (position - low).astype(np.float32)
 
 
-def strokes(box: Mapping, width: int, height: int) -> Iterator[tuple[tuple, tuple]]:
+def strokes(mark: Mapping, width: int, height: int) -> Iterator[tuple[tuple, tuple]]:
     """Yield (array index, colour) for each part of a box that lies inside the picture.
 
-    ``box`` has corners, ``rgb`` and a ``caption`` that may be null. If ``is_relative`` is set,
-    its corners are shares of the picture instead of pixels.
+    ``mark`` has ``label_name``, corners and a ``caption`` that may be null. If ``is_relative`` is
+    set, its corners are shares of the picture instead of pixels.
     """
-    x_unit, y_unit = (width, height) if box["is_relative"] else (1, 1)
-    left, right = sorted((int(box["x1"] * x_unit), int(box["x2"] * x_unit)))
-    top, bottom = sorted((int(box["y1"] * y_unit), int(box["y2"] * y_unit)))
+    colour, caption = CLASS_COLOURS.get(mark["label_name"], OTHER_COLOUR), mark["caption"]
+    x_unit, y_unit = (width, height) if mark["is_relative"] else (1, 1)
+    left, right = sorted((int(mark["x1"] * x_unit), int(mark["x2"] * x_unit)))
+    top, bottom = sorted((int(mark["y1"] * y_unit), int(mark["y2"] * y_unit)))
     right, bottom = right + 1, bottom + 1
-    yield _area(left, top, right, min(top + OUTLINE_WIDTH, bottom)), box["rgb"]
-    yield _area(left, max(bottom - OUTLINE_WIDTH, top), right, bottom), box["rgb"]
-    yield _area(left, top, min(left + OUTLINE_WIDTH, right), bottom), box["rgb"]
-    yield _area(max(right - OUTLINE_WIDTH, left), top, right, bottom), box["rgb"]
+    yield _area(left, top, right, min(top + OUTLINE_WIDTH, bottom)), colour
+    yield _area(left, max(bottom - OUTLINE_WIDTH, top), right, bottom), colour
+    yield _area(left, top, min(left + OUTLINE_WIDTH, right), bottom), colour
+    yield _area(max(right - OUTLINE_WIDTH, left), top, right, bottom), colour
 
-    if box["caption"] and right > 0 and bottom > 0 and left < width and top < height:
+    if caption and right > 0 and bottom > 0 and left < width and top < height:
         # The bar stands on the box, and moves inward where it would leave the picture.
-        bar_width = _GLYPH_PITCH * len(box["caption"]) + 1
+        bar_width = _GLYPH_PITCH * len(caption) + 1
         x, y = max(min(left, width - bar_width), 0), max(top - _BAR_HEIGHT, 0)
-        yield _area(x, y, x + bar_width, y + _BAR_HEIGHT), box["rgb"]
-        rows, columns = _lettering(box["caption"])[: height - y - 1, : width - x].nonzero()
+        yield _area(x, y, x + bar_width, y + _BAR_HEIGHT), colour
+        rows, columns = _lettering(caption)[: height - y - 1, : width - x].nonzero()
         yield (rows + y + 1, columns + x), WHITE
 
 

@@ -37,12 +37,12 @@ def filter_by_class(boxes: DataFrame, chosen: DataFrame, required: bool = False)
     entries = chosen.take(_INLINE_CLASSES + 1)
     if required and not entries:
         raise NoSuchClass("the class dictionary has none of the requested classes")
+    added = chosen.drop("label_id").columns
     if not 0 < len(entries) <= _INLINE_CLASSES:
-        return boxes.join(chosen, "label_id").select(*boxes.columns, *chosen.drop("label_id").columns)
+        return boxes.join(chosen, "label_id").select(*boxes.columns, *added)
     details = {
         name: lookup({entry.label_id: entry[name] for entry in entries}, "label_id")
-        for name in chosen.columns
-        if name != "label_id"
+        for name in added
     }
     is_chosen = F.col("label_id").isin([entry.label_id for entry in entries])
     return boxes.where(is_chosen).withColumns(details)

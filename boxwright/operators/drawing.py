@@ -1,20 +1,19 @@
 """Drawing boxes on copies of pictures."""
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.functions.classes import box_caption, box_colour
+from boxwright.functions.classes import box_caption
 from boxwright.imaging.codec import encode_png
 from boxwright.imaging.raster import strokes
 from boxwright.operators.pictures import Encoder, map_pictures, pixel_digest
 from boxwright.operators.skew import oversized_groups
 from boxwright.runtime import task_count
 from boxwright.schemas import CORNERS
+from boxwright.sinks.files import FileTarget
 
-MARKS_PER_TASK = 4096
+MARKS_PER_ROW = 4096
 
 _EDGES_AS_CORNERS = ("x_min", "y_min", "x_max", "y_max")
 
@@ -27,68 +26,74 @@ def box_mark(box: Column, captions: bool = True, is_relative: bool = False) -> C
     """
     name = box["label_name"]
     sources = _EDGES_AS_CORNERS if is_relative else CORNERS
-    caption = box_caption(name, box["confidence"]) if captions else F.expr("STRING(NULL)")
+    caption = box_caption(name, box["confidence"]) if captions else F.lit(None).cast("string")
     return F.struct(
         name.alias("label_name"),
         caption.alias("caption"),
-        *[box[source].alias(corner) for source, corner in zip(sources, CORNERS)],
-        box_colour(name).alias("rgb"),
-        F.expr(f"{is_relative} AS is_relative"),
+        *[box[source].cast("double").alias(corner) for source, corner in zip(sources, CORNERS)],
+        F.lit(is_relative).alias("is_relative"),
     )
 
 
-def paint_marks(
-    pictures: DataFrame, encoder: Encoder = encode_png, keep: Sequence[str] = ()
-) -> DataFrame:
-    """Paint each row's array of ``marks`` on its picture; adds ``n_painted`` and ``pixel_md5``."""
+def detection_marks(detections: Column | str) -> Column:
+    """Turn a picture's array of detections into its ``marks``."""
+    return F.sort_array(F.transform(detections, lambda detection: box_mark(detection)))
 
-    def step(pixels: np.ndarray, marks: list | None) -> dict:
-        height, width, _ = pixels.shape
-        painted = np.zeros((height, width), bool)
-        for mark in marks or ():
-            for index, colour in strokes(mark, width, height):
-                pixels[index] = colour
-                painted[index] = True
-        return {
-            "n_painted": np.count_nonzero(painted),
-            "pixel_md5": pixel_digest(pixels),
-            "image_data": encoder(pixels),
-        }
 
-    fields = "n_painted BIGINT, pixel_md5 STRING, image_data BINARY"
-    return map_pictures(pictures, lambda: step, fields, inputs=["marks"], keep=keep)
-
-
-def draw_boxes(
+def attach_marks(
     pictures: DataFrame,
     boxes: DataFrame,
     key: str = "image_id",
     captions: bool = True,
-    encoder: Encoder = encode_png,
-    marks_per_task: int = MARKS_PER_TASK,
+    marks_per_row: int = MARKS_PER_ROW,
 ) -> DataFrame:
-    """Draw on each picture the boxes that share its ``key``, and count them in ``n_boxes``.
+    """Give each picture ``n_boxes`` and the ``marks`` of the boxes that share its ``key``.
 
-    Boxes have either pixel corners or edges. A picture without boxes keeps its pixels. One with
-    more than ``marks_per_task`` is first reduced, in parallel, to the boxes that stay visible.
+    Boxes have either pixel corners or edges. A picture with more than ``marks_per_row`` gets only
+    those that stay visible, found in parallel, which paints the same pixels.
     """
     is_relative = "x1" not in boxes.columns
     drawable = boxes.dropna(subset=list(_EDGES_AS_CORNERS if is_relative else CORNERS))
     marks = drawable.select(key, box_mark(F.struct("*"), captions, is_relative).alias("mark"))
 
-    crowded = oversized_groups(marks, [key], marks_per_task)
+    crowded = oversized_groups(marks, [key], marks_per_row)
     ordinary = marks if crowded is None else marks.join(crowded, key, "left_anti")
     gathered = ordinary.groupBy(key).agg(
-        F.expr("count(*) AS n_boxes"), F.expr("sort_array(collect_list(mark)) AS marks")
+        F.count("*").alias("n_boxes"), F.sort_array(F.collect_list("mark")).alias("marks")
     )
     if crowded is not None:
-        visible = _visible_marks(pictures, marks.join(crowded, key), key, marks_per_task)
+        visible = _visible_marks(pictures, marks.join(crowded, key), key, marks_per_row)
         counted = crowded.withColumnRenamed("n_rows", "n_boxes").join(visible, key, "left")
         gathered = gathered.unionByName(counted)
-    return paint_marks(pictures.join(gathered, key, "left").fillna(0, ["n_boxes"]), encoder)
+    return pictures.join(gathered, key, "left").fillna(0, ["n_boxes"])
+
+
+def paint_marks(
+    pictures: DataFrame, save: FileTarget | None = None, encoder: Encoder = encode_png
+) -> DataFrame:
+    """Paint each row's ``marks`` on its picture, adding ``n_painted`` and ``pixel_md5``.
+
+    The new picture replaces ``image_data`` or, with ``save``, goes straight to its file.
+    """
+
+    def step(pixels: np.ndarray, marks: list | None) -> dict:
+        height, width, _ = pixels.shape
+        painted = np.zeros((height, width), bool)
+        for mark in marks or ():
+            for index, colour in strokes(mark, width, height):
+                pixels[index] = colour
+                painted[index] = True
+        return {
+            "n_painted": np.count_nonzero(painted),
+            "pixel_md5": pixel_digest(pixels),
+            "image_data": encoder(pixels),
+        }
+
+    fields = "n_painted BIGINT, pixel_md5 STRING" + ("" if save else ", image_data BINARY")
+    return map_pictures(pictures, lambda: step, fields, inputs=["marks"], save=save)
 
 
-def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_task: int) -> DataFrame:
+def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_row: int) -> DataFrame:
     """Keep the marks that are on top at some pixel, so at most one per pixel of the picture."""
 
     def top_marks(pixels: np.ndarray, portion: list) -> dict:
@@ -104,8 +109,8 @@ def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_task: in
 
     portions = (
         marks.distinct()
-        .groupBy(key, F.expr(f"pmod(xxhash64(mark), ceil(n_rows / {per_task}))"))
-        .agg(F.expr("sort_array(collect_list(mark)) AS portion"))
+        .groupBy(key, F.pmod(F.xxhash64("mark"), F.ceil(F.col("n_rows") / per_row)))
+        .agg(F.sort_array(F.collect_list("mark")).alias("portion"))
         .select(key, "portion")
         .join(pictures.select(key, "image_data"), key)
         .repartition(task_count(marks.sparkSession))
@@ -114,10 +119,10 @@ def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_task: in
     fields = f"tops ARRAY<STRUCT<mark: {mark_type}, pixels: ARRAY<BIGINT>>>"
     return (
         map_pictures(portions, lambda: top_marks, fields, inputs=["portion"])
-        .selectExpr(key, "inline(tops)")
-        .selectExpr(key, "mark", "explode(pixels) AS pixel")
+        .select(key, F.inline("tops"))
+        .select(key, "mark", F.explode("pixels").alias("pixel"))
         .groupBy(key, "pixel")
-        .agg(F.expr("max(mark) AS mark"))
+        .agg(F.max("mark").alias("mark"))
         .groupBy(key)
-        .agg(F.expr("sort_array(collect_set(mark)) AS marks"))
+        .agg(F.sort_array(F.collect_set("mark")).alias("marks"))
     )

@@ -1,146 +1,176 @@
 """Precision, recall, average precision and confusion of detection models.
 
 The definitions follow PASCAL VOC (Everingham et al., 2010) and COCO (Lin et al., 2014).
-``detections`` are raw model output in pixels and ``truth`` comes from ``truth_boxes``.
+``detections`` are raw model output in pixels and ``truth`` comes from ``truth_boxes``. A *curve*
+is one model and one class that has truth boxes. The windows here run over the fixed levels or bins
+of a curve, never over its detections.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxwright.functions.boxes import IOU_SLACK
-from boxwright.functions.classes import CLASS_INDEX, MIN_CONFIDENCE, class_name_of, each_class_id
-from boxwright.operators.matching import RANK, best_claims, first_claimants, rankable
-from boxwright.operators.ranking import SINGLE_TASK_ROWS, running_totals
-from boxwright.runtime import materialize
+from boxwright.functions.classes import (
+    CLASS_INDEX,
+    MIN_CONFIDENCE,
+    class_name_of,
+    each_class_id,
+    lookup,
+)
+from boxwright.operators.matching import MATCH_IOU, RANK, best_claims, first_claimants, rankable
+from boxwright.operators.overlap import iou_floor
+from boxwright.operators.ranking import ROWS_PER_TASK, running_totals
+from boxwright.runtime import concurrently, materialize, one_row
 
 IOU_PERCENTS = tuple(range(50, 100, 5))
 BACKGROUND = "background"
 
 _CURVE = ["model_id", "class_id"]
-_EACH_PERCENT = "explode(sequence(0, 100))"
+_TOTALS = ["n_truth", "n_detections"]
 
 
-def _truth_counts(truth: DataFrame) -> str:
-    """Return a SQL literal that maps each class id with truth boxes to their number."""
-    counts = truth.groupBy("class_id").count().collect()
-    entries = ", ".join(f"{class_id}, {count}" for class_id, count in counts)
-    return f"CAST(map({entries}) AS MAP<INT, BIGINT>)"
+class _Matched(NamedTuple):
+    """What every curve is drawn from."""
 
+    ranked: DataFrame  # the rankable detections of the classes that have truth boxes
+    claims: DataFrame  # their best boxes
+    curves: DataFrame  # every curve, detected or not, with its totals
+    n_truth: Column  # the number of truth boxes of a row's class
 
-def _curves(detections: DataFrame, truth_counts: str) -> DataFrame:
-    """Return every model with every class that has truth boxes, detected or not."""
-    models = detections.select("model_id").distinct()
-    return models.selectExpr("model_id", f"explode(map_keys({truth_counts})) AS class_id")
 
+def _truth_counts(truth: DataFrame) -> dict[int, int]:
+    """Return the number of boxes of each class id: a row per entry of the class index at most."""
+    return dict(truth.groupBy("class_id").count().collect())
 
-def _hits_at_half(detections: DataFrame, truth: DataFrame) -> DataFrame:
+
+def _match(detections: DataFrame, truth: DataFrame, min_iou: float = MATCH_IOU) -> _Matched:
+    ranked = rankable(detections)
+    counts, claims = concurrently(
+        truth.sparkSession,
+        lambda: _truth_counts(truth),
+        lambda: best_claims(ranked, truth, min_iou),
+    )
+    totals = [
+        F.expr(f"({class_id}, {n_truth}L, count_if(class_id = {class_id} AND !isnan(confidence)))")
+        for class_id, n_truth in counts.items()
+    ]
+    fields = "ARRAY<STRUCT<class_id: INT, n_truth: BIGINT, n_detections: BIGINT>>"
+    models = detections.groupBy("model_id").agg(F.array(*totals).cast(fields).alias("classes"))
+    return _Matched(
+        ranked=ranked.where(F.col("class_id").isin(list(counts))),
+        claims=claims,
+        curves=models.select("model_id", F.inline("classes")),
+        n_truth=lookup(counts, "class_id").cast("bigint"),
+    )
+
+
+def _each_percent() -> Column:
+    return F.expr("explode(sequence(0, 100))")
+
+
+def _recall_percent() -> Column:
+    """The highest recall level reached, in whole numbers so that rounding cannot decide it."""
+    return F.expr("INT(100 * n_true_positive DIV n_truth)")
+
+
+def _seen_and_hit(ranked: DataFrame, claims: DataFrame) -> DataFrame:
     """Return a row with ``seen`` for each detection and another with ``hit`` for each true one.
 
     Summing the two columns replaces a join of the winners back to all detections.
     """
-    ranked = rankable(detections)
-    winners = first_claimants(best_claims(ranked, truth))
-    return ranked.selectExpr(*_CURVE, "confidence", "1 AS seen", "0 AS hit").unionByName(
-        winners.selectExpr(*_CURVE, "confidence", "0 AS seen", "1 AS hit")
+    event = [*_CURVE, "-doubt AS confidence"]
+    return ranked.selectExpr(*event, "1 AS seen", "0 AS hit").unionByName(
+        first_claimants(claims).selectExpr(*event, "0 AS seen", "1 AS hit")
     )
 
 
 def _interpolate(points: DataFrame, curves: DataFrame, values: Sequence[str]) -> DataFrame:
     """Give each curve its 101 recall levels, with the highest values at or above each level."""
-    key = [*curves.columns, "recall_percent"]
-    levels = curves.selectExpr("*", f"{_EACH_PERCENT} AS recall_percent")
-    at_level = (
-        points.unionByName(levels, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(*[F.expr(f"max({name}) AS {name}") for name in values])
+    curve = curves.drop(*_TOTALS).columns
+    levels = curves.withColumn("recall_percent", _each_percent())
+    at_or_above = Window.partitionBy(*curve).orderBy(F.desc("recall_percent"))
+    return (
+        points.select(*curve, "recall_percent", *values)
+        .unionByName(levels, allowMissingColumns=True)
+        .groupBy(*curve, "recall_percent")
+        .agg(*[F.max(name).alias(name) for name in [*_TOTALS, *values]])
+        .withColumns({name: F.max(name).over(at_or_above) for name in values})
+    )
+
+
+def _true_positives(claims: DataFrame, iou_percents: Sequence[int]) -> DataFrame:
+    """Return each detection that is true at some threshold, with an array of ``hits``, 1 or 0."""
+    rank = F.struct(*RANK)
+    firsts = [F.min(F.when(F.col("iou") >= iou_floor(p / 100), rank)) for p in iou_percents]
+    hits = [F.expr(f"INT(firsts[{position}] <=> rank)") for position in range(len(firsts))]
+    return (
+        claims.groupBy(*_CURVE, "image_id", "box")
+        .agg(F.array(*firsts).alias("firsts"))
+        .withColumn("rank", F.explode(F.array_distinct("firsts")))
+        .where("rank IS NOT NULL")
+        .select(*_CURVE, "rank.*", F.array(*hits).alias("hits"))
     )
-    above = f"OVER (PARTITION BY {', '.join(curves.columns)} ORDER BY recall_percent DESC)"
-    return at_level.selectExpr(*key, *[f"max({name}) {above} AS {name}" for name in values])
 
 
 def precision_recall_curves(
     detections: DataFrame,
     truth: DataFrame,
     iou_percents: Sequence[int] = IOU_PERCENTS,
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Return the interpolated curve per model, class and IoU threshold, at 101 recall levels.
 
     ``precision`` is the best at that recall or above and ``confidence`` the highest that reaches
-    it. At level 0, ``n_detections`` and ``n_true_positive`` are the curve's totals. All thresholds
-    share one match and one ranking.
+    it. At level 0, ``n_true_positive`` is the curve's total. All thresholds share one match and
+    one ranking.
     """
-    counts = _truth_counts(truth)
-    ranked = rankable(detections).where(f"map_contains_key({counts}, class_id)")
-    claims = best_claims(ranked, truth, min(iou_percents) / 100)
-
-    firsts = ", ".join(
-        f"min(IF(iou >= {percent / 100 - IOU_SLACK}D, {RANK}, NULL))" for percent in iou_percents
-    )
-    hits = {f"hits_{percent}": f"hit_{percent}" for percent in iou_percents}
-    winners = (
-        claims.groupBy(*_CURVE, "image_id", "box")
-        .agg(F.expr(f"array({firsts}) AS firsts"))
-        .selectExpr(*_CURVE, "firsts", "explode(array_distinct(array_compact(firsts))) AS rank")
-        .selectExpr(
-            *_CURVE,
-            "rank.*",
-            "true AS is_verdict",
-            *[f"INT(firsts[{i}] <=> rank) AS {hit}" for i, hit in enumerate(hits.values())],
-        )
-    )
+    matched = _match(detections, truth, min(iou_percents) / 100)
     # A true detection's verdict sorts directly after the detection, so the two need no join.
-    seen = ranked.selectExpr(
-        *_CURVE,
-        "-confidence AS doubt",
-        "detection_id",
-        "false AS is_verdict",
-        *[f"0 AS {hit}" for hit in hits.values()],
-    )
+    seen = matched.ranked.selectExpr(*_CURVE, *RANK, "false AS is_verdict")
+    verdicts = _true_positives(matched.claims, iou_percents).withColumn("is_verdict", F.lit(True))
+    hits = {f"hits_{p}": F.get("hits", position) for position, p in enumerate(iou_percents)}
     progress = running_totals(
-        seen.unionByName(winners),
+        seen.unionByName(verdicts, allowMissingColumns=True),
         _CURVE,
-        ["doubt", "detection_id", "is_verdict"],
-        {"n_detections": "INT(NOT is_verdict)", **hits},
-        single_task_rows,
+        [*RANK, "is_verdict"],
+        {"n_seen": F.expr("INT(NOT is_verdict)"), **hits},
+        rows_per_task,
     )
-    by_threshold = ", ".join(f"{percent}, {total}" for percent, total in zip(iou_percents, hits))
-    points = progress.selectExpr(
-        *_CURVE,
-        "-doubt AS confidence",
-        "n_detections",
-        f"stack({len(hits)}, {by_threshold}) AS (iou_percent, n_true_positive)",
-    ).selectExpr(
-        "*",
-        "n_true_positive / n_detections AS precision",
-        f"INT(100 * n_true_positive DIV {counts}[class_id]) AS recall_percent",
+    # Precision peaks at true detections; the very first one adds the curve's highest confidence.
+    points = (
+        progress.where("is_verdict OR n_seen = 1")
+        .select(*_CURVE, "doubt", "n_seen", F.posexplode(F.array(*hits)))
+        .withColumns({"n_true_positive": F.zeroifnull("col"), "n_truth": matched.n_truth})
+        .withColumns(
+            {
+                "iou_percent": F.get(F.lit(list(iou_percents)), "pos"),
+                "recall_percent": _recall_percent(),
+                "precision": F.col("n_true_positive") / F.col("n_seen"),
+                "confidence": -F.col("doubt"),
+            }
+        )
     )
-    thresholds = F.explode(F.lit(list(iou_percents)))
-    curves = _curves(detections, counts).withColumn("iou_percent", thresholds)
-    totals = ["precision", "n_detections", "n_true_positive"]
-    interpolated = _interpolate(points, curves, ["confidence", *totals]).fillna(0, totals)
-    return interpolated.withColumn("n_truth", F.expr(f"{counts}[class_id]"))
+    curves = matched.curves.withColumn("iou_percent", F.explode(F.lit(list(iou_percents))))
+    interpolated = _interpolate(points, curves, ["precision", "confidence", "n_true_positive"])
+    return interpolated.fillna(0, ["precision", "n_true_positive"])
 
 
 def average_precision(curves: DataFrame) -> DataFrame:
     """Reduce each of the ``precision_recall_curves`` to its totals and its mean precision."""
-    return curves.groupBy(*_CURVE, "iou_percent", "n_truth").agg(
-        F.expr("max(n_detections) AS n_detections"),
-        F.expr("max(n_true_positive) AS n_true_positive"),
-        F.expr("avg(precision) AS ap"),
+    return curves.groupBy(*_CURVE, "iou_percent", *_TOTALS).agg(
+        F.max("n_true_positive").alias("n_true_positive"), F.avg("precision").alias("ap")
     )
 
 
 def mean_average_precision(detections: DataFrame, truth: DataFrame) -> DataFrame:
     """Return each model's ``map50`` and ``map50_95``; both are 0 without truth boxes."""
     curves = precision_recall_curves(detections, truth)
-    models = detections.select("model_id").distinct()
     # Every curve has the same number of levels, so the mean of levels is the mean of curves.
     return (
         curves.select("model_id", "iou_percent", "precision")
-        .unionByName(models, allowMissingColumns=True)
+        .unionByName(detections.select("model_id"), allowMissingColumns=True)
         .groupBy("model_id")
         .agg(
             F.expr("coalesce(avg(precision) FILTER (WHERE iou_percent = 50), 0) AS map50"),
@@ -157,30 +187,34 @@ def approx_average_precision(
     Putting each bin's true detections first or last gives an upper and a lower bound. Where tied
     confidences leave those too far apart, that curve is computed exactly.
     """
-    counts = _truth_counts(truth)
-    so_far = f"OVER (PARTITION BY {', '.join(_CURVE)} ORDER BY bin DESC)"
+    matched = _match(detections, truth)
+    so_far = Window.partitionBy(*_CURVE).orderBy(F.desc("bin"))
     points = (
-        _hits_at_half(detections.where(f"map_contains_key({counts}, class_id)"), truth)
-        .groupBy(*_CURVE, F.expr(f"INT(least(greatest(confidence, 0), 1) * {bins}) AS bin"))
-        .agg(F.expr("sum(seen) AS seen"), F.expr("sum(hit) AS hit"))
-        .selectExpr("*", f"sum(seen) {so_far} AS n_detections", f"sum(hit) {so_far} AS hits")
-        .selectExpr(
-            *_CURVE,
-            f"INT(100 * hits DIV {counts}[class_id]) AS recall_percent",
-            "n_detections",
-            "hits / n_detections AS low",
-            "try_divide(hits, n_detections - seen + hit) AS high",
+        _seen_and_hit(matched.ranked, matched.claims)
+        .groupBy(*_CURVE, F.width_bucket("confidence", F.lit(0), F.lit(1), bins).alias("bin"))
+        .agg(F.sum("seen").alias("seen"), F.sum("hit").alias("hit"))
+        .withColumns(
+            {
+                "n_seen": F.sum("seen").over(so_far),
+                "n_true_positive": F.sum("hit").over(so_far),
+                "n_truth": matched.n_truth,
+            }
+        )
+        .withColumns(
+            {
+                "recall_percent": _recall_percent(),
+                "low": F.expr("n_true_positive / n_seen"),
+                "high": F.expr("try_divide(n_true_positive, n_seen - seen + hit)"),
+            }
         )
     )
     bounds = materialize(
-        _interpolate(points, _curves(detections, counts), ["n_detections", "low", "high"])
+        _interpolate(points, matched.curves, ["low", "high"])
         .fillna(0)
-        .groupBy(*_CURVE)
+        .groupBy(*_CURVE, *_TOTALS)
         .agg(
-            F.expr(f"{counts}[class_id] AS n_truth"),
-            F.expr("max(n_detections) AS n_detections"),
             F.expr("avg(low + high) / 2 AS approx_ap"),
-            F.expr(f"avg(high - low) / 2 < {tolerance}D AS is_close"),
+            (F.expr("avg(high - low) / 2") < tolerance).alias("is_close"),
         )
     )
     estimates = bounds.where("is_close").drop("is_close")
@@ -188,35 +222,40 @@ def approx_average_precision(
     if unsure.isEmpty():
         return estimates
     curves = precision_recall_curves(detections.join(unsure, _CURVE, "left_semi"), truth, [50])
-    exact = average_precision(curves).join(unsure, _CURVE, "left_semi")
-    return estimates.unionByName(exact.withColumnRenamed("ap", "approx_ap").select(estimates.columns))
+    exact = average_precision(curves).withColumnRenamed("ap", "approx_ap")
+    return estimates.unionByName(exact.join(unsure, _CURVE, "left_semi").select(estimates.columns))
 
 
 def confidence_curves(detections: DataFrame, truth: DataFrame) -> DataFrame:
     """Return precision, recall and F1 at IoU 0.5 for confidence thresholds of 0 to 100 percent."""
-    counts = _truth_counts(truth)
+    matched = _match(detections, truth)
     # The highest threshold reached. Flooring 100 times the confidence is off for 0.29 and others.
-    nearest = "INT(least(confidence, 1) * 100 + 0.5)"
-    reached = f"{nearest} - INT(confidence < {nearest} / 100) AS threshold_percent"
-    events = _hits_at_half(detections.where(f"map_contains_key({counts}, class_id)"), truth)
-    thresholds = _curves(detections, counts).selectExpr(
-        "*", f"{_EACH_PERCENT} AS threshold_percent", "0 AS seen", "0 AS hit"
-    )
-    above = f"OVER (PARTITION BY {', '.join(_CURVE)} ORDER BY threshold_percent DESC)"
+    nearest = F.expr("INT(least(confidence, 1) * 100 + 0.5)")
+    reached = nearest - (F.col("confidence") < nearest / 100).cast("int")
+    thresholds = matched.curves.withColumn("threshold_percent", _each_percent())
+    at_or_above = Window.partitionBy(*_CURVE).orderBy(F.desc("threshold_percent"))
     return (
-        events.where("confidence >= 0")
-        .selectExpr(*_CURVE, reached, "seen", "hit")
-        .unionByName(thresholds)
+        _seen_and_hit(matched.ranked, matched.claims)
+        .where("confidence >= 0")
+        .withColumn("threshold_percent", reached)
+        .unionByName(thresholds, allowMissingColumns=True)
         .groupBy(*_CURVE, "threshold_percent")
-        .agg(
-            F.expr(f"sum(sum(seen)) {above} AS n_kept"),
-            F.expr(f"sum(sum(hit)) {above} AS n_true_positive"),
+        .agg(F.sum("seen").alias("seen"), F.sum("hit").alias("hit"))
+        .withColumns(
+            {
+                "n_kept": F.sum(F.zeroifnull("seen")).over(at_or_above),
+                "n_true_positive": F.sum(F.zeroifnull("hit")).over(at_or_above),
+                "n_truth": matched.n_truth,
+            }
         )
         .selectExpr(
-            "*",
+            *_CURVE,
+            "threshold_percent",
+            "n_kept",
+            "n_true_positive",
             "try_divide(n_true_positive, n_kept) AS precision",
-            f"n_true_positive / {counts}[class_id] AS recall",
-            f"2 * n_true_positive / (n_kept + {counts}[class_id]) AS f1",
+            "n_true_positive / n_truth AS recall",
+            "2 * n_true_positive / (n_kept + n_truth) AS f1",
         )
     )
 
@@ -231,26 +270,28 @@ def confusion_matrix(
 
     Missed boxes and false alarms count under ``background``. ``share`` is of the true class.
     """
-    background = len(names)
+    labels, background = [*names, BACKGROUND], len(names)
     confident = rankable(detections).where(
-        f"class_id BETWEEN 0 AND {background - 1} AND confidence >= {min_confidence}D"
+        F.col("class_id").between(0, background - 1) & (F.col("confidence") >= min_confidence)
     )
-    pairs = first_claimants(best_claims(confident, truth, scene=["image_id"]))
-
-    # Every box starts as missed and every detection as a false alarm; a pair takes one of each back.
-    labels = [*names, BACKGROUND]
-    missed = f"IF(predicted = {background}, coalesce({_truth_counts(truth)}[actual], 0), 0) AS n"
+    counts, claims = concurrently(
+        truth.sparkSession,
+        lambda: _truth_counts(truth),
+        lambda: best_claims(confident, truth, scene=["image_id"]),
+    )
+    # Every box starts as missed and every detection as a false alarm. A pair takes both back.
+    missed = F.when(F.col("predicted") == background, lookup(counts, "actual").cast("bigint"))
     grid = (
         detections.select("model_id")
         .distinct()
         .withColumn("actual", each_class_id(labels))
         .withColumn("predicted", each_class_id(labels))
-        .selectExpr("*", missed)
+        .withColumn("n", F.zeroifnull(missed))
     )
     alarms = confident.selectExpr(
         "model_id", f"{background} AS actual", "class_id AS predicted", "1 AS n"
     )
-    corrections = pairs.selectExpr(
+    corrections = first_claimants(claims).selectExpr(
         "model_id",
         f"""stack(3, box.class_id, class_id, 1,
                      box.class_id, {background}, -1,
@@ -260,14 +301,14 @@ def confusion_matrix(
         grid.unionByName(alarms)
         .unionByName(corrections)
         .groupBy("model_id", "actual", "predicted")
-        .agg(F.expr("sum(n) AS n"))
+        .agg(F.sum("n").alias("n"))
     )
     return cells.select(
         "model_id",
         class_name_of("actual", labels).alias("true_class"),
         class_name_of("predicted", labels).alias("predicted_class"),
         "n",
-        F.expr("try_divide(n, sum(n) OVER (PARTITION BY model_id, actual)) AS share"),
+        F.try_divide("n", F.sum("n").over(Window.partitionBy("model_id", "actual"))).alias("share"),
     )
 
 
@@ -275,12 +316,11 @@ def precision_and_recall(
     detections: DataFrame, truth: DataFrame, names: Sequence[str] = CLASS_INDEX
 ) -> DataFrame:
     """Return one model's totals at IoU 0.5 for every class, whether it occurs or not."""
-    classes = truth.sparkSession.range(1, numPartitions=1).select(
-        each_class_id(names).alias("class_id")
-    )
+    ranked = rankable(detections)
+    classes = one_row(truth.sparkSession).withColumn("class_id", each_class_id(names))
     return (
-        _hits_at_half(detections, truth)
-        .unionByName(truth.selectExpr("class_id", "1 AS box"), allowMissingColumns=True)
+        _seen_and_hit(ranked, best_claims(ranked, truth))
+        .unionByName(truth.select("class_id", "box"), allowMissingColumns=True)
         .unionByName(classes, allowMissingColumns=True)
         .groupBy("class_id")
         .agg(

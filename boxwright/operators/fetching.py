@@ -3,23 +3,23 @@
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import nullcontext
 from http.client import HTTPException
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import download_name
+from boxwright.rowwise import map_rows
 from boxwright.runtime import task_count
-from boxwright.schemas import TABLES
 
 TIMEOUT_SECONDS = 10.0
 PAUSE_SECONDS = 0.2
 DOWNLOADS_PER_SEARCH = 50
 
-# Takes distinct ``url`` rows and returns, for each, the ``outcome`` of its request and, if that
-# is ``ok``, the ``payload``. Write the result to a table before using it twice.
+# Takes rows with distinct ``url``s and adds to each the ``outcome`` of its request and, if that is
+# ``ok``, the ``payload``. Write the result to a table before using it twice.
 Fetcher = Callable[[DataFrame], DataFrame]
 
 # Takes a URL and a timeout in seconds, and returns the status and the body.
@@ -27,14 +27,14 @@ Request = Callable[[str, float], tuple[int, bytes]]
 
 
 def _judge(responses: DataFrame, timeout: float) -> DataFrame:
-    outcome = f"""
-        CASE WHEN http_status IS NULL THEN 'no_connection'
-             WHEN elapsed_ms > {timeout * 1000} THEN 'timeout'
-             WHEN http_status >= 400 THEN 'http_error'
-             ELSE 'ok' END
-    """
-    judged = responses.withColumn("outcome", F.expr(outcome))
-    return judged.selectExpr("url", "outcome", "IF(outcome = 'ok', payload, NULL) AS payload")
+    outcome = (
+        F.when(F.isnull("http_status"), "no_connection")
+        .when(F.col("elapsed_ms") > timeout * 1000, "timeout")
+        .when(F.col("http_status") >= 400, "http_error")
+        .otherwise("ok")
+    )
+    verdict = {"outcome": outcome, "payload": F.when(outcome == "ok", F.col("payload"))}
+    return responses.withColumns(verdict).drop("http_status", "elapsed_ms")
 
 
 def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) -> Fetcher:
@@ -42,8 +42,8 @@ def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
 
     def fetch(urls: DataFrame) -> DataFrame:
         # URLs are small and payloads are not, so the number of tasks is not left to their size.
-        spread = urls.repartition(task_count(urls.sparkSession), "url")
-        return _judge(spread.join(responses, "url", "left"), timeout)
+        dealt = urls.repartition(task_count(urls.sparkSession))
+        return _judge(dealt.join(responses, "url", "left"), timeout)
 
     return fetch
 
@@ -70,27 +70,23 @@ def live_fetcher(
     A host's URLs are shared among ``connections_per_host`` tasks at most, which both spreads a
     frequent host and limits the load on it.
     """
-    schema = pa.schema(
-        dict(url=pa.string(), http_status=pa.int32(), elapsed_ms=pa.int32(), payload=pa.binary())
-    )
 
-    def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for url in batch["url"].to_pylist():
-                started = time.monotonic()
-                try:
-                    status, payload = request(url, timeout)
-                except (OSError, ValueError, HTTPException):
-                    status, payload = None, None
-                elapsed_ms = int(1000 * (time.monotonic() - started))
-                yield pa.record_batch([[url], [status], [elapsed_ms], [payload]], schema=schema)
-                time.sleep(pause)
+    def attempt(url: str) -> dict:
+        started = time.monotonic()
+        try:
+            status, payload = request(url, timeout)
+        except (OSError, ValueError, HTTPException):
+            status, payload = None, None
+        elapsed_ms = int(1000 * (time.monotonic() - started))
+        time.sleep(pause)
+        return {"http_status": status, "elapsed_ms": elapsed_ms, "payload": payload}
 
     def fetch(urls: DataFrame) -> DataFrame:
-        host = F.expr("lower(try_parse_url(url, 'HOST'))")
-        connection = F.expr(f"pmod(xxhash64(url), {connections_per_host})")
-        spread = urls.select("url").repartition(task_count(urls.sparkSession), host, connection)
-        return _judge(spread.mapInArrow(request_all, TABLES["web_responses"]), timeout)
+        host = F.lower(F.try_parse_url("url", F.lit("HOST")))
+        connection = F.pmod(F.xxhash64("url"), connections_per_host)
+        dealt = urls.repartition(task_count(urls.sparkSession), host, connection)
+        fields = "http_status INT, elapsed_ms INT, payload BINARY"
+        return _judge(map_rows(dealt, lambda: nullcontext(attempt), ["url"], fields), timeout)
 
     return fetch
 
@@ -103,7 +99,11 @@ def number_downloads(
     The quota counts successes. With ``count_failures`` it counts attempts, and failures leave gaps.
     """
     # All hits of a search come from one response, so this window is small.
-    by_success = "row_number() OVER (PARTITION BY search_id ORDER BY hit_no)"
-    number = F.expr("hit_no" if count_failures else by_success)
-    numbered = hits.where("outcome = 'ok'").withColumn("number", number).where(f"number <= {limit}")
-    return numbered.withColumn("file_name", download_name("number")).drop("number")
+    by_success = F.row_number().over(Window.partitionBy("search_id").orderBy("hit_no"))
+    return (
+        hits.where("outcome = 'ok'")
+        .withColumn("number", F.col("hit_no") if count_failures else by_success)
+        .where(F.col("number") <= limit)
+        .withColumn("file_name", download_name("number"))
+        .drop("number")
+    )

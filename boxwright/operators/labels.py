@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from boxwright.functions.boxes import centre_format, has_coordinates
 from boxwright.functions.classes import CLASS_INDEX, class_id_of, class_name_of
 from boxwright.operators.skew import repeat_rows
+from boxwright.runtime import one_row
 from boxwright.schemas import COORDINATES, LABEL_COLUMNS, MEASURES
 
 ALL_SPLITS = "(all)"
@@ -84,11 +85,17 @@ def training_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> Dat
     return converted.select("image_id", "class_id", *MEASURES)
 
 
-def label_lines(boxes: DataFrame, images: DataFrame) -> DataFrame:
-    """Return the ``line`` of each training box, and a null line per image to keep empty files."""
-    fields = ", ".join(f"STRING({name})" for name in ("class_id", *MEASURES))
-    lines = boxes.selectExpr("image_id", "class_id", f"concat_ws(' ', {fields}) AS line")
-    return lines.unionByName(images.select("image_id"), allowMissingColumns=True)
+def label_lines(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:
+    """Return the ``class_id`` and ``line`` of each distinct trainable label.
+
+    All other labels of an image become one null line, which keeps an empty file for it.
+    """
+    edges = [F.when(F.isnotnull("class_id"), F.col(name)).alias(name) for name in COORDINATES]
+    classified = labels.withColumn("class_id", training_class_id(names))
+    boxes = classified.select("image_id", "class_id", *edges).distinct()
+    tokens = [value.cast("string") for value in (F.col("class_id"), *centre_format().values())]
+    line = F.when(F.isnotnull("class_id"), F.concat_ws(" ", *tokens))
+    return boxes.select("image_id", "class_id", line.alias("line"))
 
 
 def label_file_texts(lines: DataFrame) -> DataFrame:
@@ -114,9 +121,12 @@ def exported_class_counts(
     items = files.selectExpr("split", "NULL AS class_id", "true AS is_file").unionByName(
         lines.selectExpr("split", "class_id", "false AS is_file")
     )
-    per_class = ", ".join(f"count_if(class_id = {class_id})" for class_id in range(len(names)))
-    totals = items.rollup("split").agg(
-        F.expr(f"array({per_class}) AS boxes"),
+    counted_twice = items.withColumn("split", F.explode(F.array("split", F.lit(ALL_SPLITS))))
+    even_if_empty = one_row(files.sparkSession).withColumn("split", F.lit(ALL_SPLITS))
+    splits = counted_twice.unionByName(even_if_empty, allowMissingColumns=True).groupBy("split")
+    per_class = [F.count_if(F.col("class_id") == class_id) for class_id in range(len(names))]
+    totals = splits.agg(
+        F.array(*per_class).alias("boxes"),
         F.expr("count_if(is_file) AS n_images"),
         F.expr("count_if(NOT is_file) AS n_lines"),
     )

@@ -18,15 +18,16 @@ from boxwright.functions.boxes import edge_format
 from boxwright.functions.classes import CLASS_INDEX, lookup
 from boxwright.imaging.regions import median_colour, propose_regions
 from boxwright.operators.matching import MATCH_IOU
-from boxwright.operators.overlap import overlapping_pairs
+from boxwright.operators.overlap import best_overlaps
 from boxwright.operators.pictures import map_pictures, readable
-from boxwright.schemas import COORDINATES
+from boxwright.schemas import COORDINATES, CORNERS
 from boxwright.sources.dataset import IMAGE_KEY
 
 ITERATIONS = 20
 REGULARIZATION = 0.001
 
 _BOXES_PER_ROW = 1024
+_EXAMPLES_PER_TASK = 1_000_000
 _COLOUR = "rgb[0], rgb[1], rgb[2], array_max(rgb) - array_min(rgb)"
 REGION_FEATURES = f"{_COLOUR}, x2 - x1, y2 - y1, fill"
 BOX_FEATURES = f"{_COLOUR}, least(abs(x_max - x_min), 1), least(abs(y_max - y_min), 1)"
@@ -54,9 +55,9 @@ def label_regions(
     regions: DataFrame, truth: DataFrame, names: Sequence[str] = CLASS_INDEX
 ) -> DataFrame:
     """Give each region the ``class_id`` of the box it matches; the next id means background."""
-    pairs = overlapping_pairs(regions, truth, IMAGE_KEY, MATCH_IOU, best_only=True)
-    best = F.expr("max(struct(iou, class_id)).class_id AS class_id")
-    labelled = regions.join(pairs.groupBy("detection_id").agg(best), "detection_id", "left")
+    outlines = regions.select("detection_id", *IMAGE_KEY, *CORNERS)
+    matched = best_overlaps(outlines, truth, IMAGE_KEY, MATCH_IOU)
+    labelled = regions.join(matched.select("detection_id", "box.class_id"), "detection_id", "left")
     return labelled.fillna(len(names), ["class_id"])
 
 
@@ -86,7 +87,9 @@ def _with_features(rows: DataFrame, features: str) -> DataFrame:
 def fit_classifier(
     examples: DataFrame, features: str, weight: str = "1", iterations: int = ITERATIONS
 ) -> LogisticRegressionModel:
-    """Fit a softmax regression of ``class_id`` on a list of feature expressions."""
+    """Fit a softmax regression of a written table's ``class_id`` on some feature expressions."""
+    # Every iteration is a job over all partitions, so there should be no more than needed.
+    examples = examples.coalesce(examples.count() // _EXAMPLES_PER_TASK + 1)
     data = _with_features(examples, features).selectExpr(
         "features", "DOUBLE(class_id) AS label", f"DOUBLE({weight}) AS weight"
     )
@@ -147,16 +150,15 @@ def finetune_colours(
     def toward(value: float, goal: float) -> int:
         return round(value + learning_rate * (goal - value))
 
+    medians = [F.approx_percentile(F.get("rgb", channel), 0.5) for channel in range(3)]
+    gap = F.array_max(F.zip_with("rgb", "colour", lambda seen, expected: F.abs(seen - expected)))
     for epoch in range(epochs):
-        noise = f"pmod(xxhash64({seed}, {epoch}, image_id, line_no), 2001) / 1000 - 1"
-        lit = f"transform(rgb, value -> least(value * (1 + {brightness}D * ({noise})), 255))"
         colours = {class_id: entry["rgb"] for class_id, entry in enumerate(tuned)}
-        gap = "array_max(zip_with(rgb, colour, (seen, expected) -> abs(seen - expected)))"
-        medians = ", ".join(f"approx_percentile(rgb[{channel}], 0.5)" for channel in range(3))
         per_class = (
-            examples.withColumns({"rgb": F.expr(lit), "colour": lookup(colours, "class_id")})
+            _relit(examples, brightness, seed, epoch)
+            .withColumn("colour", lookup(colours, "class_id"))
             .groupBy("class_id")
-            .agg(F.expr(f"array({medians}) AS rgb"), F.expr(f"approx_percentile({gap}, 0.9) AS gap"))
+            .agg(F.array(*medians).alias("rgb"), F.approx_percentile(gap, 0.9).alias("gap"))
             .collect()
         )
         for found in per_class:
@@ -166,3 +168,10 @@ def finetune_colours(
             typical_gap = float(np.median([found.gap for found in per_class]))
             weights["tolerance"] = toward(weights["tolerance"], typical_gap)
         yield copy.deepcopy(weights)
+
+
+def _relit(examples: DataFrame, brightness: float, seed: int, epoch: int) -> DataFrame:
+    """Scale each box's ``rgb`` by a factor that looks random but is the same on a retry."""
+    noise = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "image_id", "line_no"), 2001) / 1000 - 1
+    factor = 1 + brightness * noise
+    return examples.withColumn("rgb", F.transform("rgb", lambda v: F.least(v * factor, F.lit(255))))

@@ -1,32 +1,27 @@
 """Deciding which detections are true positives.
 
 Each model's detections are ranked by falling confidence, then by id, and models never compete.
+A detection claims its best box only; ``assignment`` lets it move on to a free one instead.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.functions.boxes import IOU_SLACK, normalized_corners
+from boxwright.functions.boxes import normalized_corners
 from boxwright.functions.classes import CLASS_INDEX
 from boxwright.operators.labels import distinct_boxes
-from boxwright.operators.overlap import CROWD_SIZE, overlapping_pairs
-from boxwright.operators.skew import oversized_groups
+from boxwright.operators.overlap import SceneLimits, best_overlaps, iou_floor
+from boxwright.operators.skew import first_by
 from boxwright.runtime import materialize
-from boxwright.schemas import COORDINATES
+from boxwright.schemas import COORDINATES, CORNERS
 
 MATCH_IOU = 0.5
 SCENE = ("image_id", "class_id")
-PAIRS_PER_TASK = 500_000
 
-# Sorts a model's detections, the most confident first.
-RANK = "struct(-confidence AS doubt, detection_id)"
-
-_CONTEST = ["model_id", *SCENE]
+# Sorts a model's ``rankable`` detections, the most confident first.
+RANK = ("doubt", "detection_id")
 
 
 def truth_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:
@@ -35,9 +30,10 @@ def truth_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFr
 
 
 def rankable(detections: DataFrame) -> DataFrame:
-    """Drop NaN confidences and express the corners as shares of the picture."""
+    """Prepare raw detections: drop NaN confidences, normalise the corners and add ``doubt``."""
     corners = normalized_corners("image_width", "image_height")
-    return detections.where("NOT isnan(confidence)").withColumns(corners)
+    scored = detections.where(~F.isnan("confidence"))
+    return scored.withColumns({**corners, "doubt": -F.col("confidence")})
 
 
 def best_claims(
@@ -45,100 +41,33 @@ def best_claims(
     truth: DataFrame,
     min_iou: float = MATCH_IOU,
     scene: Sequence[str] = SCENE,
-    crowd_size: int = CROWD_SIZE,
+    limits: SceneLimits = SceneLimits(),
 ) -> DataFrame:
     """Return the ``box`` that each detection overlaps most, if its ``iou`` is high enough."""
-    boxes = truth.select(*scene, *COORDINATES, "box")
-    pairs = overlapping_pairs(detections, boxes, scene, min_iou, True, crowd_size)
-    details = "box, iou, model_id, image_id, class_id, confidence"
-    # Grouping by the id alone lets Spark split the join if one image has most detections.
-    best = pairs.groupBy("detection_id").agg(F.expr(f"min(struct(-iou AS gap, {details})) AS claim"))
-    return best.selectExpr("detection_id", "claim.*").drop("gap")
+    claimants = detections.select("model_id", *SCENE, *RANK, *CORNERS)
+    return best_overlaps(claimants, truth, scene, min_iou, limits).drop(*CORNERS)
 
 
 def first_claimants(claims: DataFrame) -> DataFrame:
-    """Return the highest-ranked claimant of each box, per model."""
-    first = F.expr("min(struct(-confidence AS doubt, detection_id, confidence, class_id)) AS first")
-    winners = claims.groupBy("model_id", "image_id", "box").agg(first)
-    return winners.selectExpr("model_id", "box", "first.*").drop("doubt")
+    """Return the highest-ranked claim on each box, per model."""
+    return first_by(claims, ["model_id", "image_id", "box"], RANK).drop("n_rows")
 
 
 def match_detections(
-    detections: DataFrame, truth: DataFrame, min_iou: float = MATCH_IOU, crowd_size: int = CROWD_SIZE
+    detections: DataFrame,
+    truth: DataFrame,
+    min_iou: float = MATCH_IOU,
+    limits: SceneLimits = SceneLimits(),
 ) -> DataFrame:
     """Add the ``iou`` of each detection's best box, and ``is_true_positive``.
 
-    Only the first detection to claim a box is true; the others do not try another box.
+    Only the first detection to claim a box with at least ``min_iou`` is true.
     """
-    claims = materialize(best_claims(detections, truth, 0.0, crowd_size=crowd_size))
-    winners = first_claimants(claims.where(F.col("iou") >= min_iou - IOU_SLACK))
+    claims = materialize(best_claims(detections, truth, 0.0, limits=limits))
+    winners = first_claimants(claims.where(F.col("iou") >= iou_floor(min_iou)))
+    verdicts = winners.selectExpr("detection_id", "true AS is_true_positive")
     return (
         detections.join(claims.select("detection_id", "iou"), "detection_id", "left")
-        .join(winners.selectExpr("detection_id", "true AS is_true_positive"), "detection_id", "left")
+        .join(verdicts, "detection_id", "left")
         .fillna({"iou": 0.0, "is_true_positive": False})
     )
-
-
-def match_one_to_one(
-    detections: DataFrame,
-    truth: DataFrame,
-    min_iou: float = MATCH_IOU,
-    crowd_size: int = CROWD_SIZE,
-    pairs_per_task: int = PAIRS_PER_TASK,
-) -> DataFrame:
-    """Let detections, in rank order, each take the best box that is still free.
-
-    Adds ``is_matched`` and the ``iou`` and edges of the box taken.
-
-    A *contest*, the pairs of one model, image and class, is settled in one task if it is small.
-    A large one is cut into ranges of rank that are settled side by side. A box that any range
-    hands to a detection can never go to a later one, so such pairs are struck out and the contest
-    is settled again, until no box is handed out twice. That is the sequential result exactly.
-    """
-    pairs = overlapping_pairs(detections, truth, SCENE, min_iou, crowd_size=crowd_size)
-    pairs = materialize(pairs.selectExpr(*_CONTEST, f"{RANK} AS rank", "iou", *COORDINATES))
-    box = [*_CONTEST, *COORDINATES]
-    settled = []
-    while (large := oversized_groups(pairs, _CONTEST, pairs_per_task)) is not None:
-        settled.append(_take_boxes(pairs.join(large, _CONTEST, "left_anti").repartition(*_CONTEST)))
-        pairs = pairs.join(large, _CONTEST, "left_semi")
-        n_ranges = math.ceil(large.agg(F.sum("n_rows")).first()[0] / pairs_per_task)
-        taken = materialize(_take_boxes(pairs.repartitionByRange(n_ranges, *_CONTEST, "rank")))
-        holders = materialize(
-            taken.groupBy(*box).agg(F.expr("min(rank) AS holder"), F.expr("count(*) AS n_takers"))
-        )
-        disputed = materialize(holders.where("n_takers > 1").select(*_CONTEST).distinct())
-        settled.append(taken.join(disputed, _CONTEST, "left_anti"))
-        still_open = pairs.join(disputed, _CONTEST, "left_semi").join(holders, box, "left")
-        pairs = materialize(
-            still_open.where("holder IS NULL OR rank <= holder").select(*pairs.columns)
-        )
-    settled.append(_take_boxes(pairs.repartition(*_CONTEST)))
-
-    matches = reduce(DataFrame.unionByName, settled).select("rank.detection_id", "iou", *COORDINATES)
-    return detections.join(matches, "detection_id", "left").withColumn(
-        "is_matched", F.isnotnull("iou")
-    )
-
-
-def _take_boxes(pairs: DataFrame) -> DataFrame:
-    """Within each partition, keep every detection's best pair whose box is still free."""
-
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, served, gone = None, None, set()
-        for batch in batches:
-            contests = zip(*[batch[name].to_pylist() for name in _CONTEST])
-            detection_ids = batch["rank"].field("detection_id").to_pylist()
-            boxes = zip(*[batch[name].to_numpy().tolist() for name in COORDINATES])
-            kept = []
-            for contest, detection_id, box in zip(contests, detection_ids, boxes):
-                if contest != current:
-                    current, gone = contest, set()
-                kept.append(detection_id != served and box not in gone)
-                if kept[-1]:
-                    served = detection_id
-                    gone.add(box)
-            yield batch.filter(pa.array(kept, pa.bool_()))
-
-    ordered = pairs.sortWithinPartitions(*_CONTEST, "rank", F.desc("iou"), *COORDINATES)
-    return ordered.mapInArrow(sweep, pairs.schema)

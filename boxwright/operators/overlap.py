@@ -1,120 +1,160 @@
-"""A spatial join: which truth boxes does each detection overlap, and by how much?
+"""A spatial join: which truth box does each detection overlap most?
 
-Detections have a unique ``detection_id`` and corners, truth boxes have edges, and both are shares
-of the picture. Only boxes that agree in the ``scene`` columns, such as image and class, are
-compared. An ordinary scene has few boxes, so each detection tests them directly. A crowded one is
-divided into cells by box size and position, and a detection visits only the cells that can hold a
-good enough partner. Both ways are exact.
+Detections have a unique ``detection_id`` and corners. Truth boxes have edges and a struct ``box``
+that tells them apart and settles ties. Both are shares of the picture, and only those that agree
+in the ``scene`` columns, such as image and class, are compared.
+
+An ordinary scene has few boxes, so each detection tests them inside a plain join. A crowded one is
+cut into blocks of similar boxes. A detection is sent only to the blocks that can hold its best
+box, where a task looks it up in an index, so pairs are never listed. Both ways are exact.
 """
 
+import sys
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from boxwright.functions.boxes import IOU_SLACK, iou
-from boxwright.operators.skew import oversized_groups
+from boxwright.imaging.box_index import CEILING_MARGIN, BoxIndex
+from boxwright.operators.ranking import number_rows
+from boxwright.operators.skew import as_lookup, divide, first_by, oversized_groups
 from boxwright.runtime import materialize, task_count
+from boxwright.schemas import COORDINATES
+
+# A detection's corners in the order of the edges that they correspond to.
+DETECTION_EDGES = ("x1", "x2", "y1", "y2")
+LOOKUPS_PER_BATCH = 256
+
+
+@dataclass(frozen=True)
+class SceneLimits:
+    """When a scene is divided, and how finely. No result depends on these."""
+
+    crowd: int = 512
+    block: int = 250_000
+    lookups_per_task: int = 20_000
 
-CROWD_SIZE = 512
 
-_BOXES_PER_CELL = 32
-_CLOSE_IOU = 0.95
-# Search windows are widened by this much, so that rounding never hides a partner.
-_MARGIN = 1e-6
+def iou_floor(min_iou: float) -> float:
+    """Return the least IoU that counts as reaching ``min_iou``. No overlap never does."""
+    return max(min_iou - IOU_SLACK, sys.float_info.min)
 
 
 def overlapping_pairs(
+    detections: DataFrame, truth: DataFrame, scene: Sequence[str], min_iou: float
+) -> DataFrame:
+    """Join detections to the boxes with enough ``iou``. Only for scenes of a checked size."""
+    pairs = detections.join(truth, list(scene)).withColumn("iou", iou())
+    return pairs.where(F.col("iou") >= iou_floor(min_iou))
+
+
+def best_overlaps(
     detections: DataFrame,
     truth: DataFrame,
     scene: Sequence[str],
-    min_iou: float = 0.0,
-    best_only: bool = False,
-    crowd_size: int = CROWD_SIZE,
+    min_iou: float,
+    limits: SceneLimits = SceneLimits(),
 ) -> DataFrame:
-    """Join detections to the truth boxes with a positive ``iou`` of at least ``min_iou``.
-
-    With ``best_only``, pairs that cannot be a detection's best may be left out.
-    """
-    scene = list(scene)
-    wanted = detections.withColumn("_floor", F.lit(max(min_iou - IOU_SLACK, 0.0)))
-    crowded = oversized_groups(truth, scene, crowd_size)
+    """Keep the detections that overlap a box by ``min_iou``, with the best ``box`` and ``iou``."""
+    truth = truth.select(*scene, *COORDINATES, "box")
+    columns = [*detections.columns, "box", "iou"]
+    crowded = oversized_groups(truth, scene, limits.crowd)
     if crowded is None:
-        return _scored(wanted.join(truth, scene))
-
-    def part(rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(crowded, scene, how)
-
-    ordinary = _scored(part(wanted, "left_anti").join(part(truth, "left_anti"), scene))
-    cells = _BoxCells(part(truth, "left_semi"), scene)
-    seekers = part(wanted, "left_semi").where("x2 > x1 AND y2 > y1")
-    seekers = seekers.repartition(task_count(detections.sparkSession), "detection_id")
-    if best_only:
-        # Any box nearby sets a bar that the best one must reach, which rules out most cells.
-        nearby = cells.visit(seekers.withColumn("_floor", F.lit(_CLOSE_IOU)))
-        bars = nearby.groupBy("detection_id").agg(F.max(iou()).alias("_bar"))
-        seekers = seekers.join(bars, "detection_id", "left")
-        seekers = seekers.withColumn("_floor", F.greatest("_floor", "_bar"))
-    return ordinary.unionByName(_scored(cells.visit(seekers)).select(*ordinary.columns))
-
-
-def _scored(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumn("iou", iou()).where("iou > 0 AND iou >= _floor").drop("_floor")
-
-
-class _BoxCells:
-    """The truth boxes of crowded scenes, each filed in exactly one cell.
-
-    Boxes of similar width and height form a *shelf*. Each shelf lays a grid over the centres of
-    its boxes, as fine as their number calls for.
-    """
-
-    def __init__(self, truth: DataFrame, scene: list[str]):
-        self._scene = scene
-        shelf = [*scene, "_x_level", "_y_level"]
-        self._cell_key = [*shelf, "_x_cell", "_y_cell"]
-
-        placed = truth.where("x_max > x_min AND y_max > y_min").selectExpr(
-            "*",
-            *_per_axis("{a}_max - {a}_min AS _{a}_size"),
-            *_per_axis("({a}_min + {a}_max) / 2 AS _{a}_mid"),
-            # Two levels per doubling of size; the clamp bounds the shelves of a scene.
-            *_per_axis("least(greatest(floor(2 * log2({a}_max - {a}_min)), -24), 0) AS _{a}_level"),
+        found = overlapping_pairs(detections, truth, scene, min_iou).select(columns)
+    else:
+        seekers, other_detections = divide(detections, crowded, scene)
+        crowd, other_boxes = divide(truth, crowded, scene)
+        found = overlapping_pairs(other_detections, other_boxes, scene, min_iou).select(columns)
+        found = found.unionByName(BoxBlocks(crowd, scene, limits).search(seekers, min_iou))
+    ranked = found.withColumn("_gap", -F.col("iou"))
+    return first_by(ranked, ["detection_id"], ["_gap", "box"]).select(columns)
+
+
+class BoxBlocks:
+    """The truth boxes of crowded scenes, in blocks that each fit one task."""
+
+    def __init__(self, truth: DataFrame, scene: Sequence[str], limits: SceneLimits):
+        self._scene, self._limits = list(scene), limits
+        self.key = [*scene, "_block"]
+        solid = truth.where("x_max > x_min AND y_max > y_min").withColumn("_z", _z_order())
+        numbered = number_rows(solid, scene, ["_z", "box"], "_place")
+        block = F.floor((F.col("_place") - 1) / limits.block)
+        self.boxes = materialize(numbered.select(*truth.columns, block.alias("_block")))
+
+    def visits(self, detections: DataFrame, min_iou: float) -> DataFrame:
+        """Pair each detection with the blocks whose ``_ceiling`` on its IoU reaches ``min_iou``."""
+        spans = [F.array(F.min(edge), F.max(edge)).alias(edge) for edge in COORDINATES]
+        ranges = materialize(self.boxes.groupBy(*self.key).agg(*spans))
+        closest = {
+            edge: F.least(F.greatest(own, F.col(edge)[0]), F.col(edge)[1])
+            for edge, own in zip(COORDINATES, DETECTION_EDGES)
+        }
+        return (
+            detections.join(ranges, self._scene)
+            .withColumns(closest)
+            .withColumn("_ceiling", F.nullifzero(iou()) + CEILING_MARGIN)
+            .where(F.col("_ceiling") >= iou_floor(min_iou))
+            .select(*detections.columns, "_block", "_ceiling")
         )
-        extents = [
-            f"ceil(sqrt(count(*) / {_BOXES_PER_CELL})) AS _side",
-            *_per_axis("min(_{a}_size) AS _{a}_smallest"),
-            *_per_axis("max(_{a}_size) AS _{a}_largest"),
-            # Percentiles instead of extremes, so that a few strays cannot stretch the grid.
-            *_per_axis("approx_percentile(_{a}_mid, array(0.001D, 0.999D)) AS _{a}_span"),
-        ]
-        self._shelves = materialize(placed.groupBy(*shelf).agg(*map(F.expr, extents)))
-        cells = _per_axis(_cell_of("_{a}_mid") + " AS _{a}_cell")
-        filed = placed.join(self._shelves, shelf)
-        self._boxes = materialize(filed.selectExpr(*truth.columns, *shelf[-2:], *cells))
-
-    def visit(self, detections: DataFrame) -> DataFrame:
-        """Join each detection to the boxes of every cell where its ``_floor`` can be reached."""
-        floor = f"(_floor * {1 - _MARGIN}D)"
-        size = "({a}2 - {a}1)"
-        # Sides that differ by factors p and q allow an IoU of 1 / (p + q - 1) at most.
-        factors = _per_axis(f"greatest(1, _{{a}}_smallest / {size}, {size} / _{{a}}_largest)")
-        sizes_fit = f"({' + '.join(factors)} - 1) * {floor} <= 1"
-        # At an IoU of t, two centres lie at most (1 - t) / (1 + t) of the mean side apart.
-        reach = f"({size} + _{{a}}_largest) / 2 * ((1 - {floor}) / (1 + {floor}) + {_MARGIN}D)"
-        first, last = (_cell_of(f"({{a}}1 + {{a}}2) / 2 {sign} {reach}") for sign in "-+")
-
-        visits = detections.join(self._shelves, self._scene).where(sizes_fit)
-        for cell in _per_axis(f"explode(sequence({first}, {last})) AS _{{a}}_cell"):
-            visits = visits.selectExpr("*", cell)
-        return visits.join(self._boxes, self._cell_key)
-
-
-def _per_axis(template: str) -> list[str]:
-    return [template.format(a=axis) for axis in "xy"]
-
-
-def _cell_of(position: str) -> str:
-    """The grid cell of a position on axis ``{a}``; the outer cells extend without end."""
-    share = f"coalesce(try_divide({position} - _{{a}}_span[0], _{{a}}_span[1] - _{{a}}_span[0]), 0)"
-    return f"INT(least(greatest({share} * _side, 0), _side - 1))"
+
+    def search(self, detections: DataFrame, min_iou: float) -> DataFrame:
+        """Return candidates, with ``box`` and ``iou``, among which is each detection's best.
+
+        The most promising block is searched first. What it holds rules most other blocks out.
+        """
+        by_promise = Window.partitionBy("detection_id").orderBy(F.desc("_ceiling"), "_block")
+        visits = self.visits(detections, min_iou)
+        visits = materialize(visits.withColumn("_is_first", F.row_number().over(by_promise) == 1))
+        found = materialize(self._look_up(visits.where("_is_first"), min_iou))
+        others = visits.where("NOT _is_first")
+        if not others.isEmpty():
+            bars = others.join(found.select("detection_id", "iou"), "detection_id", "left")
+            hopeful = materialize(bars.where("iou IS NULL OR _ceiling >= iou").drop("iou"))
+            found = found.unionByName(self._look_up(hopeful, min_iou))
+        return found.select(*detections.columns, "box", "iou")
+
+    def _look_up(self, visits: DataFrame, min_iou: float) -> DataFrame:
+        """Find each visit's best box. A block with many visitors is copied to several tasks."""
+        floor = iou_floor(min_iou)
+
+        def look_up(visitors: pa.Table, boxes: pa.Table) -> pa.Table:
+            boxes = boxes.sort_by("box")
+            index = BoxIndex(edge_array(boxes, COORDINATES))
+            batches = visitors.to_batches(LOOKUPS_PER_BATCH)
+            results = [index.best(edge_array(batch, DETECTION_EDGES), floor) for batch in batches]
+            positions, ious = map(np.concatenate, zip(*results))
+            answered = visitors.append_column("box", boxes["box"].take(positions.clip(0)))
+            return answered.append_column("iou", pa.array(ious)).filter(positions >= 0)
+
+        n_lanes = F.ceil(F.count("*") / self._limits.lookups_per_task).alias("_n_lanes")
+        loads = as_lookup(visits.groupBy(*self.key).agg(n_lanes))
+        lane = F.pmod(F.xxhash64("detection_id"), "_n_lanes")
+        each_lane = F.explode(F.sequence(F.lit(0), F.col("_n_lanes") - 1))
+        visitors = visits.join(loads, self.key).select(*visits.columns, lane.alias("_lane"))
+        copies = self.boxes.join(loads, self.key).withColumn("_lane", each_lane)
+        schema = StructType([*visitors.schema, self.boxes.schema["box"]]).add("iou", "double")
+        return cogroup(visitors, copies, [*self.key, "_lane"]).applyInArrow(look_up, schema)
+
+
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str]):
+    """Pair up the groups of two tables, over more tasks than their few bytes would be given."""
+    tasks = task_count(left.sparkSession)
+    left, right = (rows.repartition(tasks, *keys).groupBy(*keys) for rows in (left, right))
+    return left.cogroup(right)
+
+
+def edge_array(rows: pa.Table | pa.RecordBatch, edges: Sequence[str]) -> np.ndarray:
+    """Return four columns in the layout that ``BoxIndex`` takes."""
+    return np.array([rows[edge].to_numpy() for edge in edges])
+
+
+def _z_order() -> Column:
+    """Interleave 15 bits of each edge, so that similar boxes sort close together."""
+    bits = [F.bin(F.least(F.greatest(edge, F.lit(0)), F.lit(1)) * 32767) for edge in COORDINATES]
+    # Reading binary digits as hexadecimal ones sets them four bits apart.
+    return sum(F.conv(digits, 16, 10).cast("bigint") * 2**n for n, digits in enumerate(bits))

@@ -5,15 +5,17 @@ Nothing here shuffles. An unreadable picture costs only its own row, which says
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from boxwright.imaging.codec import UnreadablePicture, decode, encode_png
-from boxwright.imaging.raster import stretch
+from boxwright.imaging.raster import Stretcher
+from boxwright.rowwise import RowFunction, map_rows
+from boxwright.sinks.files import FileTarget
+from boxwright.storage import OutputFolder
 
 # Width and height of stored training pictures, and of stored crawled ones.
 TRAINING_SIZE = (224, 224)
@@ -22,8 +24,6 @@ CRAWL_SIZE = (256, 256)
 Encoder = Callable[[np.ndarray], bytes]
 Step = Callable[..., dict]
 
-_ROWS_PER_BATCH = 256
-
 
 def map_pictures(
     pictures: DataFrame,
@@ -31,51 +31,64 @@ def map_pictures(
     fields: str = "",
     inputs: Sequence[str] = (),
     keep: Sequence[str] = (),
+    save: FileTarget | None = None,
 ) -> DataFrame:
     """Decode each picture and add ``width``, ``height``, ``error`` and what a step makes of it.
 
     ``make_step`` is called once per task. Its step gets the pixels and the ``inputs`` columns, and
     returns the values of ``fields`` by name. The bytes and the inputs are dropped unless ``keep``
-    names them; all other columns pass through, so select the ones you need first.
+    names them.
+
+    With ``save``, the task also writes each readable picture as a file: the ``image_data`` that
+    the step returns, or else the original. Write such a result to a table before using it twice.
     """
-    added = StructType.fromDDL(f"width INT, height INT, error STRING, {fields}".rstrip(", "))
-    arrow_type = pa.struct(to_arrow_schema(added))
-    consumed = ["image_data", *inputs]
-    passed = [name for name in pictures.columns if name not in consumed or name in keep]
-
-    def apply(step: Step, data: bytes | None, *values) -> dict:
-        try:
-            pixels = decode(data)
-        except UnreadablePicture as error:
-            return {"error": str(error)}
-        return {"width": pixels.shape[1], "height": pixels.shape[0], **step(pixels, *values)}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    open_writer = OutputFolder(save.folder).writer if save else nullcontext
+
+    @contextmanager
+    def open_task() -> Iterator[RowFunction]:
         step = make_step()
-        for batch in batches:
-            # Results can be far larger than their inputs, so they leave in small batches.
-            for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                rows = batch.slice(start, _ROWS_PER_BATCH)
-                arguments = zip(*[rows[name].to_pylist() for name in consumed])
-                results = pa.array([apply(step, *row) for row in arguments], arrow_type)
-                columns = [rows[name] for name in passed] + results.flatten()
-                yield pa.record_batch(columns, names=passed + arrow_type.names)
 
-    schema = StructType([pictures.schema[name] for name in passed] + added.fields)
-    return pictures.mapInArrow(run, schema)
+        def process(path: str, data: bytes | None, *values) -> dict:
+            try:
+                pixels = decode(data)
+            except UnreadablePicture as error:
+                return {"error": str(error)}
+            result = {"width": pixels.shape[1], "height": pixels.shape[0], **step(pixels, *values)}
+            if write:
+                write(path, [result.get("image_data", data)])
+            return result
+
+        with open_writer() as write:
+            yield process
+
+    consumed = ["_path", "image_data", *inputs]
+    return map_rows(
+        pictures.withColumn("_path", save.path if save else F.lit("")),
+        open_task,
+        consumed,
+        f"width INT, height INT, error STRING, {fields}".rstrip(", "),
+        drop=[name for name in consumed if name not in keep],
+    )
+
+
+def check_pictures(
+    pictures: DataFrame, keep_data: bool = False, save: FileTarget | None = None
+) -> DataFrame:
+    """Decode each picture completely, to learn its size or why it is unreadable."""
 
+    def step(pixels: np.ndarray) -> dict:
+        return {}
 
-def check_pictures(pictures: DataFrame, keep_data: bool = False) -> DataFrame:
-    """Decode each picture completely, to learn its size or why it is unreadable."""
-    keep = ["image_data"] if keep_data else []
-    return map_pictures(pictures, lambda: lambda pixels: {}, keep=keep)
+    return map_pictures(pictures, lambda: step, keep=["image_data"] if keep_data else [], save=save)
 
 
 def readable(checked: DataFrame) -> DataFrame:
+    """Keep the rows whose picture decoded."""
     return checked.where("error IS NULL").drop("error")
 
 
 def unreadable(checked: DataFrame, *key: str) -> DataFrame:
+    """Return the key and the ``error`` of the rows whose picture did not decode."""
     return checked.where("error IS NOT NULL").select(*key, "error")
 
 
@@ -84,19 +97,22 @@ def pixel_digest(pixels: np.ndarray) -> str:
     return hashlib.md5(pixels.tobytes(), usedforsecurity=False).hexdigest()
 
 
-def fingerprint_pictures(pictures: DataFrame, keep_data: bool = False) -> DataFrame:
+def fingerprint_pictures(pictures: DataFrame, save: FileTarget | None = None) -> DataFrame:
     """Like ``check_pictures``, adding ``pixel_md5``."""
 
     def step(pixels: np.ndarray) -> dict:
         return {"pixel_md5": pixel_digest(pixels)}
 
-    keep = ["image_data"] if keep_data else []
-    return map_pictures(pictures, lambda: step, "pixel_md5 STRING", keep=keep)
+    return map_pictures(pictures, lambda: step, "pixel_md5 STRING", save=save)
 
 
 def decode_pictures(pictures: DataFrame) -> DataFrame:
     """Replace the encoded bytes by ``pixels``: RGB, row by row from the top left."""
-    return map_pictures(pictures, lambda: lambda rgb: {"pixels": rgb.tobytes()}, "pixels BINARY")
+
+    def step(pixels: np.ndarray) -> dict:
+        return {"pixels": pixels.tobytes()}
+
+    return map_pictures(pictures, lambda: step, "pixels BINARY")
 
 
 def resize_pictures(
@@ -108,18 +124,23 @@ def resize_pictures(
     """
     width, height = size
 
-    def step(pixels: np.ndarray) -> dict:
-        resized = stretch(pixels, width, height)
-        means = resized.sum(axis=0, dtype=np.uint32).sum(axis=0) / (width * height)
-        return {
-            "source_width": pixels.shape[1],
-            "source_height": pixels.shape[0],
-            "width": resized.shape[1],
-            "height": resized.shape[0],
-            **dict(zip(("mean_r", "mean_g", "mean_b"), means.tolist())),
-            "image_data": encoder(resized),
-        }
+    def make_step() -> Step:
+        stretch = Stretcher(width, height)
+
+        def step(pixels: np.ndarray) -> dict:
+            resized = stretch(pixels)
+            means = resized.sum(axis=0, dtype=np.uint32).sum(axis=0) / (width * height)
+            return {
+                "source_width": pixels.shape[1],
+                "source_height": pixels.shape[0],
+                "width": resized.shape[1],
+                "height": resized.shape[0],
+                **dict(zip(("mean_r", "mean_g", "mean_b"), means.tolist())),
+                "image_data": encoder(resized),
+            }
+
+        return step
 
     fields = """source_width INT, source_height INT,
                 mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, image_data BINARY"""
-    return map_pictures(pictures, lambda: step, fields)
+    return map_pictures(pictures, make_step, fields)

@@ -6,13 +6,12 @@ whole table through a handful of tasks. ``order`` names ascending columns that l
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.runtime import materialize, task_count
 
-SINGLE_TASK_ROWS = 200_000
-_ROWS_PER_RANGE = 2_000_000
+ROWS_PER_TASK = 1_000_000
 _LANES = 128
 
 
@@ -20,65 +19,62 @@ def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    totals: Mapping[str, str],
-    single_task_rows: int = SINGLE_TASK_ROWS,
+    totals: Mapping[str, Column],
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Add, for each ``name: expression`` of ``totals``, its sum up to and including each row.
+    """Add, for each ``name: value`` of ``totals``, the value's sum up to and including each row.
 
-    The ordered rows are cut into even ranges. Each range sums its own rows and starts from the
-    totals of the ranges before it.
+    A table of more than ``rows_per_task`` is cut into even ranges of the order. Each range sums
+    its own rows and starts from the totals of the ranges before it.
     """
 
-    def sums(values: Mapping[str, str], window: str) -> list[str]:
-        return [f"sum({value}) {window} AS {name}" for name, value in values.items()]
-
-    def within(groups: Sequence[str], ordering: Sequence[str], end: str = "CURRENT ROW") -> str:
-        return f"""
-            OVER (PARTITION BY {", ".join(groups)} ORDER BY {", ".join(ordering)}
-                  ROWS BETWEEN UNBOUNDED PRECEDING AND {end})
-        """
+    def summed_within(table: DataFrame, groups: Sequence[str]) -> DataFrame:
+        ordered = Window.partitionBy(*groups).orderBy(*order)
+        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return table.withColumns({name: F.sum(totals[name]).over(so_far) for name in totals})
 
     rows = materialize(rows)
     n_rows = rows.count()
-    if n_rows <= single_task_rows:
-        return rows.selectExpr("*", *sums(totals, within(keys, order)))
+    if n_rows <= rows_per_task:
+        return summed_within(rows, keys)
 
-    n_ranges = max(task_count(rows.sparkSession), n_rows // _ROWS_PER_RANGE)
+    n_ranges = max(task_count(rows.sparkSession), n_rows // rows_per_task)
     # Range bounds come from a sample, so the ranges are written down before they are used twice.
     ranged = rows.repartitionByRange(n_ranges, *keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     part = [*keys, "_range"]
-    earlier = {f"_before_{name}": name for name in totals}
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.struct(*[F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in totals])
     offsets = (
         ranged.groupBy(*part)
-        .agg(*map(F.expr, sums(totals, "")))
-        .selectExpr(*part, *sums(earlier, within(keys, ["_range"], "1 PRECEDING")))
+        .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
+        .select(*part, before.alias("_before"))
     )
-    local = ranged.selectExpr("*", *sums(totals, within(part, order))).join(offsets, part)
-    shifted = [f"{name} + coalesce({offset}, 0) AS {name}" for offset, name in earlier.items()]
-    return local.selectExpr(*rows.columns, *shifted)
+    shifted = [(F.col(name) + F.col("_before")[name]).alias(name) for name in totals]
+    return summed_within(ranged, part).join(offsets, part).select(*rows.columns, *shifted)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in a new column."""
-    return running_totals(rows, keys, order, {name: "1"})
+    return running_totals(rows, keys, order, {name: F.lit(1)})
 
 
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, name: str
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows, numbered from 1 in a new column."""
+    spark = rows.sparkSession
     # Up to this limit Spark drops the surplus rows in every task before shuffling.
-    early_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if limit > early_limit:
-        numbered = number_rows(rows, keys, order, name).where(f"{name} <= {limit}")
-        return numbered.withColumn(name, F.expr(f"INT({name})"))
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = number_rows(rows, keys, order, name).where(F.col(name) <= limit)
+        return numbered.withColumn(name, F.col(name).cast("int"))
 
     def head(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
-        window = f"PARTITION BY {', '.join(groups)} ORDER BY {', '.join(order)}"
-        numbered = candidates.withColumn(name, F.expr(f"row_number() OVER ({window})"))
-        return numbered.where(f"{name} <= {limit}")
-
-    # Two levels, so that the last one sees a fixed number of rows however many tasks there are.
-    laned = rows.withColumn("_lane", F.expr(f"spark_partition_id() % {_LANES}"))
-    return head(head(laned, [*keys, "_lane"]).drop("_lane", name), keys)
+        number = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return candidates.withColumn(name, number).where(F.col(name) <= limit)
+
+    if task_count(spark) > _LANES:
+        # A level in between, so that the last one sees few rows however many tasks there are.
+        laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+        rows = head(laned, [*keys, "_lane"]).drop("_lane", name)
+    return head(rows, keys)

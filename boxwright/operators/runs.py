@@ -45,20 +45,14 @@ def passes_gate(threshold: float = PROMOTION_THRESHOLD) -> Column:
 
 
 def final_metrics(runs: DataFrame) -> DataFrame:
-    """Return every run folder with its final metrics, or the ``status`` that explains their lack."""
+    """Return every run folder with its final metrics, or a ``status`` that explains their lack."""
     folders = runs.select(*RUN_KEY).distinct()
     return folders.join(scan_final_results(runs), RUN_KEY, "left").fillna("missing", ["status"])
 
 
 def summarize_runs(runs: DataFrame) -> DataFrame:
     """Add the ``experiment``, ``run_name`` and map of ``params`` to ``final_metrics``."""
-    described = scan_run_settings(runs).selectExpr(
-        *RUN_KEY,
-        "settings['experiment'] AS experiment",
-        "settings['name'] AS run_name",
-        f"map_filter(settings, (key, value) -> key IN {LOGGED_PARAMS}) AS params",
-    )
-    return final_metrics(runs).join(described, RUN_KEY, "left")
+    return final_metrics(runs).join(scan_run_settings(runs, LOGGED_PARAMS), RUN_KEY, "left")
 
 
 def metric_rows(summaries: DataFrame) -> DataFrame:
@@ -117,7 +111,10 @@ def metric_history(logs: DataFrame) -> DataFrame:
         *TRACKED_RUN_KEY, "size(history) AS n", "posexplode(IF(problem IS NULL, history, NULL))"
     )
     return values.selectExpr(
-        *TRACKED_RUN_KEY, "pos + 1 AS row_no", "nanvl(col, NULL) AS map50", "pos + 1 = n AS is_final"
+        *TRACKED_RUN_KEY,
+        "pos + 1 AS row_no",
+        "nanvl(col, NULL) AS map50",
+        "pos + 1 = n AS is_final",
     )
 
 
@@ -139,9 +136,8 @@ def best_run(runs: DataFrame, fallback: str = DEFAULT_WEIGHTS) -> DataFrame:
         "min(struct(deficit, experiment_id, run_id, map50, weights_path)) AS best",
         "count(*) AS n_qualified",
     )
-    return summary.selectExpr("best.*", "n_qualified").drop("deficit").fillna(
-        fallback, ["weights_path"]
-    )
+    best = summary.select("best.*", "n_qualified").drop("deficit")
+    return best.fillna(fallback, ["weights_path"])
 
 
 def best_run_per_experiment(runs: DataFrame) -> DataFrame:

@@ -1,21 +1,27 @@
 """Building blocks that keep working when one key holds a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.runtime import materialize
+from boxwright.runtime import materialize, task_count
 
+ROWS_PER_LANE = 2048
 _COPIES_PER_ROW = 10_000
 
 
 def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """Return the keys that have more than ``limit`` rows, with ``n_rows``; None if none has."""
-    groups = rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows")).where(f"n_rows > {limit}")
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > limit)
     return None if groups.isEmpty() else materialize(groups)
 
 
+def divide(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Return the rows whose key is among ``groups``, and the others."""
+    return rows.join(groups, list(keys), "left_semi"), rows.join(groups, list(keys), "left_anti")
+
+
 def as_lookup(aggregated: DataFrame) -> DataFrame:
     """Prepare a per-key aggregate for a join with rows among which one key may be hot.
 
@@ -25,29 +31,59 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, lane: int = ROWS_PER_LANE
+) -> DataFrame:
+    """Join rows to a table with unique keys, dealing a hot key's rows out over many tasks.
+
+    Both sides carry the key's number of rows in column ``size``. This is for joins whose cost
+    lies in what follows, such as a file per row, which adaptive execution cannot see.
+    """
+    n_lanes = F.ceil(F.col(size) / lane)
+    salted = rows.withColumn("_lane", F.pmod(F.xxhash64(*rows.columns), n_lanes))
+    copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    salted_key = [*keys, "_lane"]
+    dealt = salted.repartition(task_count(rows.sparkSession), *salted_key)
+    return dealt.join(copied.drop(size).hint("merge"), salted_key).drop("_lane")
+
+
 def first_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's smallest row by ``order``, with the number of rivals as ``n_rows``."""
-    return _extreme_row("min_by", rows, keys, order)
+    """Keep each key's smallest row by ``order``, with the number of its rows as ``n_rows``."""
+    return _extreme_row(F.min_by, rows, keys, order)
 
 
 def last_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's greatest row by ``order``, with the number of rivals as ``n_rows``."""
-    return _extreme_row("max_by", rows, keys, order)
+    """Keep each key's greatest row by ``order``, with the number of its rows as ``n_rows``."""
+    return _extreme_row(F.max_by, rows, keys, order)
 
 
-def _extreme_row(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+def _extreme_row(
+    pick: Callable[..., Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> DataFrame:
     # Unlike a window, an aggregate thins a hot key out in every task before the shuffle.
-    others = ", ".join(name for name in rows.columns if name not in keys)
-    winner = F.expr(f"{pick}(struct({others}), struct({', '.join(order)})) AS winner")
-    picked = rows.groupBy(*keys).agg(winner, F.expr("count(*) AS n_rows"))
-    return picked.selectExpr(*keys, "winner.*", "n_rows")
+    winner = pick(F.struct(*rows.drop(*keys).columns), F.struct(*order))
+    picked = rows.groupBy(*keys).agg(winner.alias("winner"), F.count("*").alias("n_rows"))
+    return picked.select(*keys, "winner.*", "n_rows")
+
+
+def drop_superseded(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """Keep each key's row with the greatest ``version``, for rows that are costly to move.
+
+    Only keys and versions are shuffled. The keys with several rows are usually few, and then Spark
+    broadcasts them and filters the rows where they lie.
+    """
+    versions = rows.groupBy(F.col(key).alias("_key")).agg(
+        F.max(version).alias("_latest"), F.count("*").alias("_n_rows")
+    )
+    contested = materialize(versions.where("_n_rows > 1"))
+    is_superseded = (F.col(key) == F.col("_key")) & (F.col(version) < F.col("_latest"))
+    return rows.join(contested, is_superseded, "left_anti")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Repeat each row as often as column ``times`` says, spreading a huge count over tasks."""
-    portions = rows.where(f"{times} > 0").withColumn(
-        times, F.expr(f"explode(sequence({times}, 1, -{_COPIES_PER_ROW}))")
-    )
-    copies = F.expr(f"explode(sequence(1, least({times}, {_COPIES_PER_ROW})))")
+    remaining = F.sequence(times, F.lit(1), F.lit(-_COPIES_PER_ROW))
+    portions = rows.where(F.col(times) > 0).withColumn(times, F.explode(remaining))
+    copies = F.sequence(F.lit(1), F.least(times, F.lit(_COPIES_PER_ROW)))
     tasks = rows.sparkSession.sparkContext.defaultParallelism
-    return portions.repartition(tasks).withColumn(times, copies).drop(times)
+    return portions.repartition(tasks).withColumn(times, F.explode(copies)).drop(times)

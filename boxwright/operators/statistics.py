@@ -42,7 +42,8 @@ def top_classes(boxes: DataFrame, limit: int = 10) -> DataFrame:
 
 def with_class_weights(counts: DataFrame) -> DataFrame:
     """Add to per-class counts the ``weight`` that makes every class count equally in training."""
-    return counts.withColumn("weight", F.expr("sum(n_boxes) OVER () / (count(*) OVER () * n_boxes)"))
+    weight = F.expr("sum(n_boxes) OVER () / (count(*) OVER () * n_boxes)")
+    return counts.withColumn("weight", weight)
 
 
 def images_per_class(class_sets: DataFrame, targets: Sequence[str] = TARGET_CLASSES) -> DataFrame:

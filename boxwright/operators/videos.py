@@ -1,12 +1,13 @@
 """Choosing videos from searches, and evenly spaced frames from videos."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from contextlib import nullcontext
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import video_name
+from boxwright.rowwise import map_rows
 from boxwright.runtime import task_count
 
 FRAMES_PER_VIDEO = 6
@@ -65,17 +66,11 @@ def key_frames(
 
 
 def _read_from_files(planned: DataFrame, read_frames: FrameReader) -> DataFrame:
-    def read(path: str, indices: list[int] | None) -> list[bytes | None] | None:
+    def read(path: str, indices: list[int] | None) -> dict:
         try:
-            return indices and read_frames(path, indices)
+            return {"pictures": indices and read_frames(path, indices)}
         except OSError:
-            return [None] * len(indices)
+            return {"pictures": [None] * len(indices)}
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for position, video in enumerate(batch.to_pylist()):
-                pictures = pa.array([read(video["path"], video["indices"])], pa.list_(pa.binary()))
-                yield batch.slice(position, 1).append_column("pictures", pictures)
-
-    spread = planned.repartition(task_count(planned.sparkSession))
-    return spread.mapInArrow(read_all, f"{planned.schema.toDDL()}, pictures ARRAY<BINARY>")
+    dealt = planned.repartition(task_count(planned.sparkSession))
+    return map_rows(dealt, lambda: nullcontext(read), ["path", "indices"], "pictures ARRAY<BINARY>")

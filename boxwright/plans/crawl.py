@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import download_name, frame_name, in_folder, video_name
+from boxwright.imaging.codec import encode_png
 from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher, number_downloads
 from boxwright.operators.pictures import (
     CRAWL_SIZE,
+    Encoder,
     check_pictures,
     fingerprint_pictures,
     readable,
     resize_pictures,
 )
-from boxwright.operators.skew import as_lookup, first_by
+from boxwright.operators.skew import as_lookup, first_by, salted_join
 from boxwright.operators.videos import (
     FRAMES_PER_VIDEO,
     VIDEOS_PER_SEARCH,
@@ -24,7 +26,7 @@ from boxwright.operators.videos import (
     key_frames,
 )
 from boxwright.runtime import concurrently, materialize, task_count
-from boxwright.sinks.files import save_files
+from boxwright.sinks.files import FileTarget, save_files
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.searches import parse_searches, search_hits, search_result_urls
@@ -37,32 +39,32 @@ CRAWLED_MEDIA = """
     image_data BINARY
 """
 
+_SEARCH_ORDER = ["searched_at", "search_id"]
 _SOURCE = ["media", "origin"]
 # A download counts as frame 0 of its URL.
 _PICTURE = [*_SOURCE, "frame_no"]
 
 
+def _sources(hits: DataFrame, media: str) -> DataFrame:
+    """Return each distinct URL or video that the hits lead to, with its ``n_hits``."""
+    return hits.where(F.col("media") == media).groupBy(*_SOURCE).agg(F.count("*").alias("n_hits"))
+
+
 def _downloads(hits: DataFrame, fetch: Fetcher) -> DataFrame:
-    urls = hits.where("media = 'images'").selectExpr("origin AS url").distinct()
-    return fetch(urls).selectExpr(
-        "'images' AS media", "url AS origin", "0 AS frame_no", "outcome", "payload AS image_data"
-    )
+    responses = fetch(_sources(hits, "images").withColumnRenamed("origin", "url"))
+    renamed = responses.withColumnsRenamed({"url": "origin", "payload": "image_data"})
+    return renamed.withColumn("frame_no", F.lit(0))
 
 
 def _media(hits: DataFrame, fetch: Fetcher, frames: DataFrame) -> DataFrame:
     """Return every download and key frame that the hits lead to, with the ``outcome``."""
-    wanted = hits.where("media = 'videos'").selectExpr("origin AS video_id").distinct()
-    spread = wanted.repartition(task_count(hits.sparkSession), "video_id")
+    wanted = _sources(hits, "videos").repartition(task_count(hits.sparkSession))
     judged = frames.selectExpr("*", "IF(frame_no IS NULL, 'too_short', 'ok') AS outcome")
-    found = spread.join(judged, "video_id", "left").selectExpr(
-        "'videos' AS media",
-        "video_id AS origin",
-        "frame_no",
-        "frame_index",
-        "coalesce(outcome, 'unknown_video') AS outcome",
-        "image_data",
+    return (
+        wanted.join(judged.withColumnRenamed("video_id", "origin"), "origin", "left")
+        .fillna("unknown_video", ["outcome"])
+        .unionByName(_downloads(hits, fetch), allowMissingColumns=True)
     )
-    return found.unionByName(_downloads(hits, fetch), allowMissingColumns=True)
 
 
 def _attempts(parsed: DataFrame, n_downloads: int, n_videos: int) -> DataFrame:
@@ -76,20 +78,21 @@ def _report_failures(media: DataFrame, output: str) -> None:
 
 
 def _save_pictures(named: DataFrame, media: DataFrame, output: str, path: Column) -> DataFrame:
-    pictures = media.selectExpr(*_PICTURE, "coalesce(image_data, X'') AS content")
-    saved = save_files(named.join(pictures, _PICTURE), output, path, "content")
-    return write_table(saved, f"{output}/saved")
+    pictures = media.selectExpr(*_PICTURE, "n_hits", "coalesce(image_data, X'') AS content")
+    files = salted_join(named, pictures, _PICTURE, "n_hits")
+    return write_table(save_files(files, FileTarget(output, path), "content"), f"{output}/saved")
 
 
 def fetch_urls(searches: DataFrame, fetch: Fetcher, output: str) -> DataFrame:
     """Request each distinct URL of the image searches and keep the answers in ``responses``."""
-    urls = search_result_urls(searches).groupBy("url").agg(F.expr("count(*) AS n_hits"))
-    urls = materialize(urls)
-    responses = write_table(fetch(urls.select("url")), f"{output}/responses")
-    summary = responses.selectExpr(
-        "url", "outcome", "BIGINT(length(payload)) AS n_bytes", "md5(payload) AS payload_md5"
+    urls = search_result_urls(searches).groupBy("url").agg(F.count("*").alias("n_hits"))
+    return write_table(fetch(urls), f"{output}/responses").selectExpr(
+        "url",
+        "n_hits",
+        "outcome",
+        "BIGINT(length(payload)) AS n_bytes",
+        "md5(payload) AS payload_md5",
     )
-    return urls.join(summary, "url")
 
 
 def download_search_images(
@@ -112,13 +115,12 @@ def download_search_images(
     media = materialize(
         _downloads(hits, fetch).selectExpr("*", "BIGINT(length(image_data)) AS n_bytes")
     )
-    answered = hits.join(media.drop("image_data"), _SOURCE)
-    answered = answered.repartition(task_count(spark), "search_id")
-    named = number_downloads(answered, limit, count_failures)
+    named = number_downloads(hits.join(media.drop("image_data"), _SOURCE), limit, count_failures)
     failed = media.where("outcome != 'ok'").selectExpr("origin AS url", "outcome")
+    path = in_folder("searches", "search_id", "file_name")
     saved, _ = concurrently(
         spark,
-        lambda: _save_pictures(named, media, output, in_folder("searches", "search_id", "file_name")),
+        lambda: _save_pictures(named, media, output, path),
         lambda: write_report(failed, output, "failures"),
     )
     return saved.selectExpr("search_id", "file_name", "hit_no", "origin AS url", "n_bytes")
@@ -143,8 +145,8 @@ def crawl_test_media(
     media = materialize(check_pictures(_media(hits, fetch, frames), keep_data=True))
 
     def answered(condition: str) -> DataFrame:
-        outcomes = media.where(condition).select(*_PICTURE, "frame_index", "outcome")
-        return hits.join(outcomes, _SOURCE).repartition(task_count(spark), "search_id")
+        outcomes = media.where(condition).select(*_PICTURE, "frame_index", "outcome", "n_hits")
+        return hits.join(outcomes, _SOURCE)
 
     name = frame_name(video_name("hit_no", with_extension=False), "frame_no")
     named = number_downloads(answered("media = 'images'"), n_downloads).unionByName(
@@ -167,6 +169,7 @@ def crawl_and_store_media(
     n_downloads: int = DOWNLOADS_PER_SEARCH,
     n_videos: int = VIDEOS_PER_SEARCH,
     size: tuple[int, int] = CRAWL_SIZE,
+    encoder: Encoder = encode_png,
 ) -> DataFrame:
     """Insert the readable downloads and ``key_frames`` of the searches, resized, into a store.
 
@@ -176,15 +179,16 @@ def crawl_and_store_media(
     spark = searches.sparkSession
     store = Store(spark, f"{folder}/images", CRAWLED_MEDIA)
     hits = materialize(_attempts(parse_searches(searches), n_downloads, n_videos))
-    media = materialize(resize_pictures(_media(hits, fetch, frames), size))
+    media = materialize(resize_pictures(_media(hits, fetch, frames), size, encoder))
 
     def insert() -> None:
         name = F.when(F.expr("media = 'images'"), download_name("hit_no")).otherwise(
             frame_name(video_name("hit_no"), "frame_no")
         )
-        offers = hits.join(readable(media).select(*_PICTURE), _SOURCE).withColumn("image_id", name)
-        winners = store.unknown(first_by(offers, CRAWL_KEY, ["searched_at", "search_id"]), CRAWL_KEY)
-        store.append(winners.join(readable(media), _PICTURE))
+        pictures = readable(media).select(*_PICTURE, "n_hits", "width", "height", "image_data")
+        offers = hits.join(pictures.select(*_PICTURE, "n_hits"), _SOURCE)
+        firsts = first_by(offers.withColumn("image_id", name), CRAWL_KEY, _SEARCH_ORDER)
+        store.append(salted_join(store.unknown(firsts, CRAWL_KEY), pictures, _PICTURE, "n_hits"))
 
     concurrently(spark, insert, lambda: _report_failures(media, folder))
     return store.read().drop("image_data")
@@ -226,12 +230,10 @@ def extract_key_frames(
 ) -> DataFrame:
     """Save evenly spaced frames of every video in ``frames/``. An unreadable one leaves a gap."""
     claim_folder(output, "extract_key_frames", count=count)
-    frames = (
-        fingerprint_pictures(key_frames(videos, count, read_frames), keep_data=True)
-        .withColumn("file_name", frame_name("video_id", "frame_no"))
-        .withColumn("image_data", F.expr("IF(error IS NULL, image_data, NULL)"))
-    )
-    saved = materialize(save_files(frames, output, in_folder("frames", "file_name"), "image_data"))
+    frames = key_frames(videos, count, read_frames)
+    named = frames.withColumn("file_name", frame_name("video_id", "frame_no"))
+    target = FileTarget(output, in_folder("frames", "file_name"))
+    saved = write_table(fingerprint_pictures(named, save=target), f"{output}/saved")
     problems = saved.where("error IS NOT NULL").selectExpr(
         "video_id", "frame_no", "IF(frame_no IS NULL, 'too_short', error) AS problem"
     )

@@ -28,7 +28,7 @@ from boxwright.operators.sampling import (
 )
 from boxwright.operators.skew import as_lookup
 from boxwright.runtime import concurrently, materialize
-from boxwright.sinks.files import save_files, write_line_files
+from boxwright.sinks.files import FileTarget, save_files, write_line_files
 from boxwright.sinks.tables import (
     write_labels_csv,
     write_manifest,
@@ -54,7 +54,8 @@ def fetch_objects(images: DataFrame, objects: ObjectStore, output: str, path: Co
     """Copy the object of each distinct split and id to ``path``; returns those that exist."""
     found = objects(images.select(*IMAGE_KEY, object_key(*IMAGE_KEY).alias("file_path")))
     sized = found.selectExpr(*IMAGE_KEY, "BIGINT(length(file_data)) AS n_bytes", "file_data")
-    return write_table(save_files(sized, output, path, "file_data"), f"{output}/fetched")
+    saved = save_files(sized, FileTarget(output, path), "file_data")
+    return write_table(saved, f"{output}/fetched")
 
 
 def _report_missing(images: DataFrame, fetched: DataFrame, output: str) -> None:
@@ -88,7 +89,8 @@ def curate_balanced_dataset(
     spark = boxes.sparkSession
     wanted = filter_by_class(boxes, resolve_classes(classes, targets), required=True)
     claim_folder(output, "curate_balanced_dataset", targets=list(targets), quota=quota, seed=seed)
-    picks = write_table(balanced_picks(class_members(wanted), quota, seed), f"{output}/{PICKS_TABLE}")
+    drawn = balanced_picks(class_members(wanted), quota, seed)
+    picks = write_table(drawn, f"{output}/{PICKS_TABLE}")
     selected = selected_images(picks).withColumn("split", F.lit("train"))
     fetched = _download_selection(selected, objects, output)
 
@@ -168,26 +170,28 @@ def download_listed_images(lines: DataFrame, objects: ObjectStore, output: str)
     it, into ``data/<split>/``, as two splits may use one id. Returns one row per manifest.
     """
     claim_folder(output, "download_listed_images")
-    entries = materialize(validate_manifest(lines).drop("cleaned", "is_strict"))
-    first_bad_line = F.expr("min(line_no) AS first_bad_line")
-    rejected = entries.where("NOT is_valid").groupBy("file_path").agg(first_bad_line)
-    accepted = entries.join(as_lookup(rejected), "file_path", "left_anti")
+    # Repeated lines are folded first, so one object that fills the manifests stays a few rows.
+    entries = materialize(
+        validate_manifest(lines)
+        .groupBy("file_path", *IMAGE_KEY, "is_valid")
+        .agg(F.count("line_no").alias("n_lines"), F.min("line_no").alias("line_no"))
+    )
+    rejected = entries.where("NOT is_valid").selectExpr("file_path", "line_no AS first_bad_line")
+    accepted = entries.join(rejected, "file_path", "left_anti")
     requests = materialize(accepted.where("is_valid").select(*IMAGE_KEY).distinct())
 
     path = in_folder(PICTURE_FOLDER, "split", file_name("image_id", "jpg"))
     fetched = fetch_objects(requests, objects, output, path)
     results = accepted.join(fetched, IMAGE_KEY, "left")
-    success_file = F.format_string("lists/%s_successful.txt", stem("file_path"))
+    success_file = FileTarget(output, F.format_string("lists/%s_successful.txt", stem("file_path")))
     success_line = F.expr("IF(n_bytes IS NULL, NULL, concat(split, '/', image_id))")
     concurrently(
         lines.sparkSession,
-        lambda: write_line_files(results, output, success_file, success_line),
+        lambda: write_line_files(results, success_file, success_line),
         lambda: _report_missing(requests, fetched, output),
     )
     totals = (
-        results.groupBy("file_path", *IMAGE_KEY, "n_bytes")
-        .agg(F.expr("count(line_no) AS n_lines"))
-        .unionByName(rejected, allowMissingColumns=True)
+        results.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_path")
         .agg(
             F.expr("min(first_bad_line) AS first_bad_line"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
+from boxwright.functions.boxes import has_coordinates
 from boxwright.functions.classes import CLASS_INDEX
 from boxwright.functions.paths import file_name, in_folder
 from boxwright.operators import labels as label_ops
@@ -16,12 +17,12 @@ from boxwright.operators.sampling import (
     CURATION_SEED,
     SPLIT_SEED,
     TRAIN_SHARE,
+    remaining_images,
     sample_n,
     training_draw,
 )
 from boxwright.runtime import concurrently, materialize
-from boxwright.schemas import COORDINATES
-from boxwright.sinks.files import write_files, write_line_files
+from boxwright.sinks.files import FileTarget, write_files, write_line_files
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.dataset import IMAGE_KEY, scan_yolo_labels
 from boxwright.sources.files import as_text, folder_objects
@@ -48,10 +49,12 @@ AUGMENTATION = {
 
 
 def picture_path() -> Column:
+    """Return where a row's picture lies in a training folder."""
     return in_folder("images", "split", file_name("image_id", "jpg"))
 
 
 def label_path() -> Column:
+    """Return where a row's label file lies in a training folder."""
     return in_folder("labels", "split", file_name("image_id", "txt"))
 
 
@@ -73,6 +76,11 @@ def write_descriptor(
     write_text(output, DESCRIPTOR, content)
 
 
+def _checksum(images: DataFrame) -> int | None:
+    """Return a number that tells one set of distinct images from another."""
+    return images.agg(F.bit_xor(F.xxhash64("image_id"))).first()[0]
+
+
 def export_dataset(
     pictures: DataFrame,
     labels: DataFrame,
@@ -82,37 +90,37 @@ def export_dataset(
     share: float = TRAIN_SHARE,
     names: Sequence[str] = CLASS_INDEX,
 ) -> DataFrame:
-    """Split ``members``, a written table of distinct images, and lay out their files.
+    """Split ``members``, a written table of distinct labelled images, and lay out their files.
 
-    ``pictures`` holds exactly the members. The folder is tied to this very split, so no rerun can
-    leave an image in both halves. Returns the members with their ``split``.
+    The folder is tied to this very split, so no rerun can leave an image in both halves. Returns
+    the members with their ``split``.
     """
     spark = members.sparkSession
-    draw, [checksum] = concurrently(
-        spark,
-        lambda: training_draw(members, seed, share),
-        lambda: members.selectExpr("bit_xor(xxhash64(image_id))").first(),
+    draw, checksum = concurrently(
+        spark, lambda: training_draw(members, seed, share), lambda: _checksum(members)
     )
     claim_folder(output, "export_dataset", members=checksum, **asdict(draw))
 
     def with_split(rows: DataFrame) -> DataFrame:
         return rows.withColumn("split", draw.split())
 
-    def write_label_files() -> None:
-        boxes = label_ops.labels_of(label_ops.training_boxes(labels, names), members)
-        lines = with_split(label_ops.label_lines(boxes, members))
-        write_line_files(lines, output, label_path(), F.col("line"))
+    def write_pictures() -> None:
+        # Those left out are usually the few, and if Spark can broadcast them no picture moves.
+        left_out = materialize(remaining_images(pictures.select("image_id"), members))
+        exported = with_split(remaining_images(pictures, left_out))
+        write_files(exported, FileTarget(output, picture_path()), "image_data")
 
-    def report_dropped_boxes() -> None:
-        incomplete = labels.where(" OR ".join(f"{name} IS NULL" for name in COORDINATES))
-        write_report(label_ops.labels_of(incomplete, members), output, "boxes_without_coordinates")
+    def write_label_files() -> None:
+        lines = with_split(label_ops.labels_of(label_ops.label_lines(labels, names), members))
+        write_line_files(lines, FileTarget(output, label_path()), F.col("line"))
 
+    dropped = label_ops.labels_of(labels.where(~has_coordinates()), members)
     splits, *_ = concurrently(
         spark,
         lambda: write_table(with_split(members), f"{output}/{SPLITS_TABLE}"),
-        lambda: write_files(with_split(pictures), output, picture_path(), "image_data"),
+        write_pictures,
         write_label_files,
-        report_dropped_boxes,
+        lambda: write_report(dropped, output, "boxes_without_coordinates"),
     )
     write_descriptor(output, f"{output}/images/val", names, AUGMENTATION)
     return splits
@@ -140,12 +148,9 @@ def export_training_dataset(
     pictures = images.select("image_id", "image_data")
     checked = check_pictures(pictures).select("image_id", "error")
     verdicts = materialize(checked.join(label_ops.label_counts(labels), "image_id", "left"))
-    is_eligible = "error IS NULL AND n_labels IS NOT NULL"
-    # The excluded images are the few, so they are the side that may spare the pictures a shuffle.
-    excluded = materialize(verdicts.where(f"NOT ({is_eligible})").select("image_id", "error"))
-    eligible = pictures.join(excluded, "image_id", "left_anti")
-    splits = export_dataset(eligible, labels, verdicts.where(is_eligible).drop("error"), output, seed)
-    write_report(unreadable(excluded, "image_id"), output, "unreadable_images")
+    members = verdicts.where("error IS NULL AND n_labels IS NOT NULL").drop("error")
+    splits = export_dataset(pictures, labels, members, output, seed)
+    write_report(unreadable(verdicts, "image_id"), output, "unreadable_images")
     return splits
 
 
@@ -159,9 +164,7 @@ def export_clean_dataset(
     trainable = label_ops.labelled_images(labels, require_boxes=True)
     sizes = pictures.selectExpr("image_id", "BIGINT(length(image_data)) AS n_bytes")
     members = materialize(sizes.join(trainable, "image_id", "left_semi"))
-    splits = export_dataset(
-        pictures.join(members, "image_id", "left_semi"), labels, members, output, seed
-    )
+    splits = export_dataset(pictures, labels, members, output, seed)
     written = materialize(read_exported_labels(splits, output))
     audit_dataset(written, output)
     per_class = {
@@ -208,8 +211,7 @@ def export_subset_dataset(
         .where("split = 'val' OR (split = 'train' AND n_lines IS NOT NULL)")
     )
     drawn = materialize(sample_n(inventory.where("split = 'train'").select(*IMAGE_KEY), size, seed))
-    [checksum] = drawn.selectExpr("bit_xor(xxhash64(image_id))").first()
-    claim_folder(output, "export_subset_dataset", members=checksum)
+    claim_folder(output, "export_subset_dataset", members=_checksum(drawn))
 
     def copies(files: DataFrame, path: Column, content: str) -> DataFrame:
         chosen = files.join(drawn, IMAGE_KEY, "left_semi")
@@ -218,7 +220,7 @@ def export_subset_dataset(
     files = copies(pictures, picture_path(), "image_data").unionByName(
         copies(label_files, label_path(), "BINARY(coalesce(file_text, ''))")
     )
-    write_files(files, output, F.col("name"), "content")
+    write_files(files, FileTarget(output, F.col("name")), "content")
     write_descriptor(output, f"{source}/images/val", CLASS_INDEX, {})
     flagged = inventory.join(drawn.selectExpr("*", "true AS is_drawn"), IMAGE_KEY, "left")
     return flagged.selectExpr(
@@ -229,8 +231,8 @@ def export_subset_dataset(
 def write_yolo_labels(labels: DataFrame, output: str) -> DataFrame:
     """Write ``labels/<id>.txt`` for every labelled image, and return each file with its text."""
     claim_folder(output, "write_yolo_labels")
-    lines = label_ops.label_lines(label_ops.training_boxes(labels), label_ops.labelled_images(labels))
+    lines = materialize(label_ops.label_lines(labels))
     name = file_name("image_id", "txt")
-    write_line_files(lines, output, in_folder("labels", name), F.col("line"))
+    write_line_files(lines, FileTarget(output, in_folder("labels", name)), F.col("line"))
     files = label_ops.label_file_texts(lines).withColumn("file_name", name)
     return files.select("image_id", "file_name", "n_lines", "class_ids", "file_text")

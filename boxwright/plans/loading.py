@@ -1,23 +1,25 @@
 """Moving pictures and labels into their stores, and out again."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxwright.functions.paths import base_name, file_name, in_folder
+from boxwright.imaging.codec import encode_png
 from boxwright.operators.labels import labels_of, unstored_labels
 from boxwright.operators.pictures import (
     CRAWL_SIZE,
     TRAINING_SIZE,
+    Encoder,
     check_pictures,
     readable,
     resize_pictures,
     unreadable,
 )
-from boxwright.operators.skew import first_by, last_by
-from boxwright.operators.statistics import count_boxes
+from boxwright.operators.skew import drop_superseded, first_by
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
-from boxwright.sinks.files import save_files
+from boxwright.sinks.files import FileTarget
 from boxwright.sinks.stores import ImageStore, Store, with_new_ids
 from boxwright.sinks.tables import write_labels_csv, write_report
 from boxwright.storage import claim_folder
@@ -45,16 +47,13 @@ def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
 
     Returns each image of the store with its ``action`` and the winning picture's other columns.
     """
-
-    def winners(files: DataFrame) -> DataFrame:
-        return last_by(files, ["image_id"], ["file_path"]).drop("n_rows")
-
+    winners = drop_superseded(pictures, "image_id", "file_path")
     before = store.read().selectExpr("image_id", "true AS was_stored")
-    store.upsert(winners(pictures.select("image_id", "file_path", "image_data")))
+    store.upsert(store.changed(winners))
     action = """
         CASE WHEN file_path IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END
     """
-    merged = before.join(winners(pictures.drop("image_data")), "image_id", "full")
+    merged = before.join(winners.drop("image_data"), "image_id", "full")
     return merged.selectExpr("*", f"{action} AS action").drop("was_stored")
 
 
@@ -69,13 +68,14 @@ def load_image_store(
     labels: DataFrame,
     store: DatasetStore,
     size: tuple[int, int] = TRAINING_SIZE,
+    encoder: Encoder = encode_png,
 ) -> DataFrame:
     """Resize the readable pictures into the image store, then append their labels.
 
     Images go first, so no label is ever stored without its image, and both steps can be repeated
     without effect. Returns each stored image with what happened to it and its label counts.
     """
-    resized = resize_pictures(pictures.select("image_id", "file_path", "image_data"), size)
+    resized = resize_pictures(pictures.select("image_id", "file_path", "image_data"), size, encoder)
     resized = materialize(
         resized.select("image_id", "file_path", "width", "height", "error", "image_data")
     )
@@ -84,30 +84,24 @@ def load_image_store(
         lambda: upsert_images(readable(resized), store.images),
         lambda: write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files"),
     )
-    earlier = count_boxes(store.labels.read(), "image_id").withColumnRenamed("n_boxes", "n_earlier")
+    earlier = store.labels.read().selectExpr("image_id", "0 AS held", "-1 AS gained")
     append_labels(labels, readable(resized), store.labels)
-    return (
-        actions.join(count_boxes(store.labels.read(), "image_id"), "image_id", "left")
-        .join(earlier, "image_id", "left")
-        .selectExpr(
-            "image_id",
-            "action",
-            "file_path",
-            "width",
-            "height",
-            "coalesce(n_boxes, 0) AS n_labels",
-            "coalesce(n_boxes, 0) - coalesce(n_earlier, 0) AS n_added",
-        )
+    counts = (
+        store.labels.read()
+        .selectExpr("image_id", "1 AS held", "1 AS gained")
+        .unionByName(earlier)
+        .groupBy("image_id")
+        .agg(F.sum("held").alias("n_labels"), F.sum("gained").alias("n_added"))
     )
+    outcomes = actions.select("image_id", "action", "file_path", "width", "height")
+    return outcomes.join(counts, "image_id", "left").fillna(0, ["n_labels", "n_added"])
 
 
 def unload_image_store(images: DataFrame, labels: DataFrame, output: str) -> DataFrame:
     """Write each readable stored picture to ``data/`` and their labels to ``labels.csv``."""
     claim_folder(output, "unload_image_store")
-    checked = check_pictures(images.select("image_id", "image_data"), keep_data=True)
-    sound = checked.selectExpr("image_id", "error", "IF(error IS NULL, image_data, NULL) AS data")
-    path = in_folder(PICTURE_FOLDER, file_name("image_id", "jpg"))
-    written = materialize(save_files(sound, output, path, "data"))
+    target = FileTarget(output, in_folder(PICTURE_FOLDER, file_name("image_id", "jpg")))
+    written = materialize(check_pictures(images.select("image_id", "image_data"), save=target))
     unloaded, _ = concurrently(
         images.sparkSession,
         lambda: write_labels_csv(labels_of(labels, readable(written)), f"{output}/{LABEL_FILE}"),
@@ -117,7 +111,10 @@ def unload_image_store(images: DataFrame, labels: DataFrame, output: str) -> Dat
 
 
 def insert_new_images(
-    pictures: DataFrame, folder: str, size: tuple[int, int] = CRAWL_SIZE
+    pictures: DataFrame,
+    folder: str,
+    size: tuple[int, int] = CRAWL_SIZE,
+    encoder: Encoder = encode_png,
 ) -> DataFrame:
     """Store the earliest readable picture of each file name that the store does not know yet.
 
@@ -133,9 +130,9 @@ def insert_new_images(
 
     def insert() -> None:
         firsts = first_by(offers, ["image_id"], ["modified_at", "file_path"])
-        winners = store.unknown(firsts, ["image_id"]).select("file_path", "image_id")
+        winners = materialize(store.unknown(firsts, ["image_id"]).select("file_path", "image_id"))
         chosen = pictures.select("file_path", "image_data").join(winners, "file_path")
-        store.append(resize_pictures(chosen, size))
+        store.append(resize_pictures(chosen, size, encoder))
 
     concurrently(
         spark,

@@ -3,108 +3,53 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.functions.boxes import has_coordinates, normalized_edges, pixel_corners
-from boxwright.functions.classes import MIN_CONFIDENCE, is_chosen, reaches
-from boxwright.functions.paths import (
-    PICTURE_EXTENSIONS,
-    file_name,
-    has_extension,
-    in_folder,
-    stem,
-)
+from boxwright.functions.classes import MIN_CONFIDENCE
+from boxwright.functions.paths import file_name, in_folder
 from boxwright.imaging.detector import ModelLoader
+from boxwright.operators import uploads as upload_ops
 from boxwright.operators.detection import detect_objects, filter_detections
-from boxwright.operators.drawing import box_mark, draw_boxes, paint_marks
+from boxwright.operators.drawing import attach_marks, detection_marks, paint_marks
 from boxwright.operators.pictures import readable, unreadable
-from boxwright.operators.skew import as_lookup
 from boxwright.runtime import concurrently, materialize
-from boxwright.schemas import CORNERS
 from boxwright.sinks.feedback import FeedbackLog
-from boxwright.sinks.files import save_files, write_files
+from boxwright.sinks.files import FileTarget
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.storage import claim_folder
 
-ANNOTATED_FOLDER = "annotated"
 
-
-def score_uploads(uploads: DataFrame, labels: DataFrame, load_model: ModelLoader) -> DataFrame:
-    """Check each distinct upload, and show it to the model unless its image has stored boxes.
-
-    The result is a written table without picture bytes, so the model runs once.
-    """
-    named = uploads.withColumn("image_id", stem("file_name"))
-    labelled = as_lookup(labels.where(has_coordinates()).select("image_id").distinct())
-    # Many uploads share a name, so names are looked up without the pictures in tow.
-    known = named.select("upload_id", "image_id").join(labelled, "image_id", "left_semi")
-    requests = (
-        named.dropDuplicates(["upload_id"])
-        .join(known.select("upload_id").distinct().selectExpr("*", "true AS is_known"), "upload_id", "left")
-        .withColumn("is_accepted", has_extension("file_name", PICTURE_EXTENSIONS))
-        .withColumn("image_data", F.expr("IF(is_accepted, file_data, NULL)"))
-        .drop("file_data", "uploaded_at")
-    )
-    scored = detect_objects(requests, load_model, skip="is_known")
-    error = F.expr("IF(is_accepted, error, 'file type is not accepted')")
-    return materialize(scored.withColumn("error", error).drop("is_accepted"))
-
-
-def kept_detections(scored: DataFrame) -> DataFrame:
-    """Return the detections that pass their upload's own threshold and choice of classes."""
-    threshold = F.coalesce("min_confidence", F.lit(MIN_CONFIDENCE))
-    detections = scored.selectExpr("*", "inline(detections)")
-    return detections.where(
-        reaches("confidence", threshold) & is_chosen("label_name", "selected_objects")
-    )
-
-
-def boxes_or_predictions(scored: DataFrame, labels: DataFrame) -> DataFrame:
-    """Answer each upload with all its image's stored boxes, or else with the kept detections."""
-    box = ["label_name", "coalesce(confidence, 1) AS confidence", *CORNERS]
-    stored = (
-        readable(scored)
-        .where("is_known")
-        .join(labels.where(has_coordinates()), "image_id")
-        .withColumns(pixel_corners())
-        .selectExpr("upload_id", "image_id", "'stored' AS origin", *box)
-    )
-    predicted = kept_detections(scored).selectExpr("upload_id", "image_id", "'model' AS origin", *box)
-    return stored.unionByName(predicted)
-
-
-def log_feedback(scored: DataFrame, feedback: FeedbackLog) -> None:
-    feedback.append(kept_detections(scored).withColumns(normalized_edges()), "upload_id")
+def _annotated_file(output: str, key: str) -> FileTarget:
+    return FileTarget(output, in_folder("annotated", file_name(F.col(key).cast("string"), "png")))
 
 
 def serve_uploads(
     uploads: DataFrame, labels: DataFrame, load_model: ModelLoader, output: str
 ) -> DataFrame:
-    """Answer uploads, log the model's detections and save ``annotated/<upload_id>.png``."""
+    """Answer uploads, log the model's detections and save ``annotated/<upload_id>.png``.
+
+    The pictures are shuffled once, by upload, to drop redeliveries and meet their stored boxes.
+    """
     spark = uploads.sparkSession
     claim_folder(output, "serve_uploads")
-    scored = score_uploads(uploads, labels, load_model)
-    answers = boxes_or_predictions(scored, labels)
-
-    def annotate() -> None:
-        pictures = (
-            uploads.where(has_extension("file_name", PICTURE_EXTENSIONS))
-            .selectExpr("upload_id", "file_data AS image_data")
-            .dropDuplicates(["upload_id"])
-        )
-        path = F.format_string(f"{ANNOTATED_FOLDER}/%d.png", "upload_id")
-        write_files(draw_boxes(pictures, answers, "upload_id"), output, path, "image_data")
-
+    stored_boxes = upload_ops.upload_names(uploads).join(labels, "image_id")
+    requests = attach_marks(upload_ops.distinct_uploads(uploads), stored_boxes, "upload_id")
+    requests = requests.withColumn("is_known", F.col("n_boxes") > 0)
+    marked = (
+        upload_ops.score_uploads(requests, load_model, keep_data=True)
+        .withColumn("marks", F.coalesce("marks", detection_marks("detections")))
+        .drop("width", "height", "error")
+    )
+    scored = materialize(paint_marks(marked, _annotated_file(output, "upload_id")))
     concurrently(
         spark,
-        annotate,
-        lambda: log_feedback(scored, FeedbackLog(spark, output)),
-        lambda: write_report(unreadable(scored, "upload_id", "file_name"), output, "refused_uploads"),
+        lambda: FeedbackLog(spark, output).append(upload_ops.predicted_boxes(scored), "upload_id"),
+        lambda: write_report(upload_ops.refused_uploads(scored), output, "refused_uploads"),
     )
-    return answers
+    return upload_ops.boxes_or_predictions(scored, labels)
 
 
-def _save_annotated(drawn: DataFrame, output: str) -> DataFrame:
-    path = in_folder(ANNOTATED_FOLDER, file_name("image_id", "png"))
-    saved = write_table(save_files(drawn, output, path, "image_data"), f"{output}/pictures")
+def _save_annotated(marked: DataFrame, output: str) -> DataFrame:
+    drawn = paint_marks(marked, _annotated_file(output, "image_id"))
+    saved = write_table(drawn, f"{output}/pictures")
     write_report(unreadable(saved, "image_id"), output, "unreadable_pictures")
     return readable(saved)
 
@@ -114,7 +59,7 @@ def annotate_pictures(
 ) -> DataFrame:
     """Save ``annotated/<image_id>.png``, a copy of each readable picture with its labels drawn."""
     claim_folder(output, "annotate_pictures")
-    return _save_annotated(draw_boxes(pictures, labels, captions=captions), output)
+    return _save_annotated(attach_marks(pictures, labels, captions=captions), output)
 
 
 def predict_and_annotate(pictures: DataFrame, load_model: ModelLoader, output: str) -> DataFrame:
@@ -124,18 +69,20 @@ def predict_and_annotate(pictures: DataFrame, load_model: ModelLoader, output: s
     """
     claim_folder(output, "predict_and_annotate")
     scored = detect_objects(pictures.select("image_id", "image_data"), load_model, keep_data=True)
-    marks = F.sort_array(F.transform("detections", lambda found: box_mark(found)))
-    marked = scored.select("image_id", "image_data", "detections", marks.alias("marks"))
-    saved = _save_annotated(paint_marks(marked), output)
-    return saved.selectExpr("image_id", "inline_outer(detections)")
+    marks = detection_marks("detections").alias("marks")
+    saved = _save_annotated(scored.select("image_id", "image_data", "detections", marks), output)
+    return saved.select("image_id", F.inline_outer("detections"))
 
 
 def score_pictures(
-    pictures: DataFrame, load_model: ModelLoader, output: str, min_confidence: float = MIN_CONFIDENCE
+    pictures: DataFrame,
+    load_model: ModelLoader,
+    output: str,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """Write the confident detections of picture files to the table ``detections``."""
     scored = materialize(detect_objects(pictures.select("file_path", "image_data"), load_model))
-    found = filter_detections(scored.selectExpr("file_path", "inline(detections)"), min_confidence)
+    found = filter_detections(scored.select("file_path", F.inline("detections")), min_confidence)
     detections, _ = concurrently(
         pictures.sparkSession,
         lambda: write_table(found, f"{output}/detections"),

@@ -58,7 +58,7 @@ def _write_results(folder: str, epochs: Sequence[Mapping[str, float]]) -> None:
     """Write ``results.csv`` with the column names that run logging reads."""
     metrics = [name for name in RESULT_COLUMNS if name in epochs[0]]
     table = [["epoch", *[RESULT_COLUMNS[name] for name in metrics]]]
-    table += [[number, *[epoch[name] for name in metrics]] for number, epoch in enumerate(epochs, 1)]
+    table += [[number, *map(epoch.get, metrics)] for number, epoch in enumerate(epochs, 1)]
     write_text(folder, "results.csv", "".join(",".join(map(str, row)) + "\n" for row in table))
 
 
@@ -104,9 +104,8 @@ def train_detector(
     regions = learning.region_rows(proposed)
     examples = materialize(learning.label_regions(regions.where(_TRAIN), truth.where(_TRAIN)))
 
-    learning.fit_classifier(examples, learning.REGION_FEATURES, iterations=iterations).save(
-        f"{output}/model"
-    )
+    fitted = learning.fit_classifier(examples, learning.REGION_FEATURES, iterations=iterations)
+    fitted.save(f"{output}/model")
     _write_settings(
         output,
         names=list(CLASS_INDEX),
@@ -116,7 +115,8 @@ def train_detector(
         regularization=learning.REGULARIZATION,
     )
     model = LogisticRegressionModel.load(f"{output}/model")
-    found = write_table(learning.detect_in_regions(regions.where(_VAL), model), f"{output}/detections")
+    found = learning.detect_in_regions(regions.where(_VAL), model)
+    found = write_table(found, f"{output}/detections")
 
     raw = found.selectExpr("*", "'' AS model_id", "1 AS image_width", "1 AS image_height")
     expected = truth.where(_VAL).join(proposed, IMAGE_KEY, "left_semi")
@@ -179,9 +179,10 @@ def finetune_and_register_detector(
     splits = export.export_training_dataset(images, labels, dataset, seed)
     pictures = export.read_exported_pictures(splits, dataset)
     label_files = materialize(export.read_exported_labels(splits, dataset))
+    training_boxes = usable_boxes(label_files.where(_TRAIN))
     examples, truth = concurrently(
         spark,
-        lambda: materialize(learning.box_colours(pictures, usable_boxes(label_files.where(_TRAIN)))),
+        lambda: materialize(learning.box_colours(pictures, training_boxes)),
         lambda: materialize(_truth(label_files).drop("split")),
     )
     tuning = learning.finetune_colours(
@@ -201,7 +202,12 @@ def finetune_and_register_detector(
     log_training_runs(run_files(files), registry, log)
     registered = scan_training_results(run_files(files)).join(log.versions.read(), RUN_KEY)
     return registered.selectExpr(
-        *RUN_KEY, "row_no AS epoch", *RESULT_COLUMNS, f"row_no = {best + 1} AS is_best", "version", "stage"
+        *RUN_KEY,
+        "row_no AS epoch",
+        *RESULT_COLUMNS,
+        f"row_no = {best + 1} AS is_best",
+        "version",
+        "stage",
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxwright.operators import evaluation, matching
+from boxwright.operators import assignment, evaluation, matching
 from boxwright.operators.runs import passes_gate
 from boxwright.queries.sql_parts import CLASS_NAMES, COMPLETE, HAS_CONFIDENCE
 from boxwright.schemas import COORDINATES
@@ -71,7 +71,7 @@ def match_detections(spark: SparkSession, data_dir: str, **settings) -> DataFram
     """Mark every detection as a true or a false positive."""
     detections, truth = _detections_and_truth(spark, data_dir)
     marked = matching.match_detections(matching.rankable(detections), truth, **settings)
-    return marked.select("detection_id", "model_id", "image_id", "class_id", "iou", "is_true_positive")
+    return marked.select("detection_id", "model_id", *matching.SCENE, "iou", "is_true_positive")
 
 
 MATCH_DETECTIONS_SQL = f"""
@@ -85,7 +85,7 @@ MATCH_DETECTIONS_SQL = f"""
 def match_detections_one_to_one(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Pair detections and boxes one to one; a detection whose best box is taken tries the next."""
     detections, truth = _detections_and_truth(spark, data_dir)
-    paired = matching.match_one_to_one(matching.rankable(detections), truth, **settings)
+    paired = assignment.match_one_to_one(matching.rankable(detections), truth, **settings)
     return paired.select("detection_id", "model_id", "image_id", "is_matched", "iou", *COORDINATES)
 
 

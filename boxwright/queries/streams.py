@@ -36,8 +36,8 @@ def stream_upload_feedback(
         model_loader(read_table(spark, data_dir, "text_files"), model),
         output,
     ).awaitTermination()
-    logged = FeedbackLog(spark, output).read("upload_id")
-    return logged.select("upload_id", "image_id", "source", "label_name", "confidence", *COORDINATES)
+    columns = ["upload_id", "image_id", "source", "label_name", "confidence", *COORDINATES]
+    return FeedbackLog(spark, output).read("upload_id").select(columns)
 
 
 def stream_image_store(
@@ -74,7 +74,7 @@ def stream_class_balance(
     output = output or new_folder(spark, "stream_class_balance")
     chosen = resolve_classes(read_table(spark, data_dir, "class_descriptions"), targets)
     boxes = filter_by_class(stream_table(spark, data_dir, "box_annotations"), chosen)
-    reports.stream_class_balance(boxes, output).awaitTermination()
+    reports.stream_class_balance(boxes, output, targets).awaitTermination()
     return reports.class_balance_report(spark, output).latest()
 
 
@@ -92,7 +92,8 @@ STREAM_CLASS_BALANCE_SQL = f"""
 def stream_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each experiment's best servable run current as logs and weights arrive."""
     output = output or new_folder(spark, "stream_best_model")
-    reports.stream_best_model(stream_table(spark, data_dir, "text_files"), output).awaitTermination()
+    files = stream_table(spark, data_dir, "text_files")
+    reports.stream_best_model(files, output).awaitTermination()
     return reports.best_model_report(spark, output).latest()
 
 

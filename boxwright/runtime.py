@@ -1,30 +1,45 @@
 """Session set-up, the shared working folder, and helpers for running Spark actions."""
 
 import atexit
+import contextvars
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, suppress
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwright.storage import locate
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default of 4,096 rows per batch is gigabytes when each row holds a photograph.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Streams keep a row per image or run, which is more than fits on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FEW_SPLITS = 16
+
 _folder_lock = threading.Lock()
+_scratch_tables = contextvars.ContextVar("scratch_tables")
 
 
-def get_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+def get_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Return a session with the recommended settings. Any other session works as well."""
     builder = SparkSession.builder.appName("boxwright")
     if master:
@@ -57,30 +72,67 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder and return that table.
+    """Compute ``rows`` once into a scratch table in the shared folder and return that table.
 
     The result survives the loss of executors, later steps read only the columns they need, and
     Spark sees its true size when it decides whether to broadcast it.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(spark, "scratch")
+    _scratch_tables.get([]).append(path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that the block made when it ends.
+
+    A job's result may read from such tables, so use or write it inside the block.
+    """
+    made = []
+    token = _scratch_tables.set(made)
+    try:
+        yield
+    finally:
+        _scratch_tables.reset(token)
+        for filesystem, path in map(locate, made):
+            with suppress(FileNotFoundError):
+                filesystem.delete_dir(path)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """Return a table that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """Return a single row without columns, to select constants from."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to use for work whose cost is not shown by its size in bytes."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Give every core a share of a scan whose rows are costly to process, such as pictures.
+
+    Only a scan of a few splits is shuffled, by its first column, and filters still reach the
+    files. A large one stays where it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= min(cores, _FEW_SPLITS)
+    return scan.repartition(cores, scan.columns[0]) if is_small else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in futures]

@@ -14,6 +14,13 @@ LABEL_COLUMNS = ("image_id", *COORDINATES, "label_name")
 _COORDINATE_HEADERS = {"x_min": "XMin", "x_max": "XMax", "y_min": "YMin", "y_max": "YMax"}
 ANNOTATION_HEADERS = {"image_id": "ImageID", "label_id": "LabelName", **_COORDINATE_HEADERS}
 LABEL_HEADERS = {"image_id": "ImageID", **_COORDINATE_HEADERS, "label_name": "LabelName_Text"}
+FLAG_HEADERS = {
+    "is_occluded": "IsOccluded",
+    "is_truncated": "IsTruncated",
+    "is_group_of": "IsGroupOf",
+    "is_depiction": "IsDepiction",
+    "is_inside": "IsInside",
+}
 
 _EDGES = "x_min DOUBLE, x_max DOUBLE, y_min DOUBLE, y_max DOUBLE"
 
@@ -22,7 +29,7 @@ LABELS = f"image_id STRING, {_EDGES}, label_name STRING"
 STORED_LABELS = f"id BIGINT, {LABELS}"
 STORED_IMAGES = "image_id STRING, image_data BINARY"
 
-FEEDBACK_FLAGS = ("is_occluded", "is_truncated", "is_group_of", "is_depiction", "is_inside")
+FEEDBACK_FLAGS = tuple(FLAG_HEADERS)
 FEEDBACK = f"""
     id BIGINT, image_id STRING, source STRING, label_name STRING, confidence DOUBLE, {_EDGES},
     is_occluded BOOLEAN, is_truncated BOOLEAN, is_group_of BOOLEAN, is_depiction BOOLEAN,

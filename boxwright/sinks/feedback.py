@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import click_points
 from boxwright.schemas import FEEDBACK, FEEDBACK_FLAGS, LABELS
-from boxwright.sinks.stores import Store, with_new_ids
+from boxwright.sinks.stores import Store, with_new_ids, without_known
 
 FEEDBACK_SOURCE = "user_upload"
 
@@ -43,10 +43,10 @@ class FeedbackLog:
     def append(self, boxes: DataFrame, event: str, now: datetime | None = None) -> None:
         """Log boxes unless their event, a column such as ``upload_id``, is logged already."""
         events = boxes.withColumns({"event_kind": F.lit(event), "event_id": F.col(event)})
-        fresh = events.join(self._entries().select(*_EVENT_KEY), _EVENT_KEY, "left_anti")
+        load = self.table.next_load()
+        fresh = without_known(events, self._entries(), _EVENT_KEY) if load else events
         stamp = F.localtimestamp() if now is None else F.lit(str(now)).cast("timestamp_ntz")
         entries = with_new_ids(fresh, self.table.read()).withColumn("timestamp", stamp)
-        load = self.table.next_load()
         self.table.put(feedback_rows(self._journal.put(entries, load)), load)
 
     def read(self, event: str) -> DataFrame:

@@ -5,60 +5,77 @@ a rerun simply writes the same files again.
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from contextlib import contextmanager
+from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.storage import FolderWriter
+from boxwright.rowwise import RowFunction, map_rows
+from boxwright.runtime import task_count
+from boxwright.storage import OutputFolder
 
+_LINES_PER_WRITE = 4096
 
-def save_files(rows: DataFrame, folder: str, path: Column, content: str) -> DataFrame:
-    """Write column ``content`` to ``<folder>/<path>`` while passing the other columns on.
+
+class FileTarget(NamedTuple):
+    """Where each row's file goes: ``<folder>/<path>``."""
+
+    folder: str
+    path: Column
+
+
+def save_files(rows: DataFrame, target: FileTarget, content: str) -> DataFrame:
+    """Write the bytes in column ``content`` as files while passing the other columns on.
 
     Rows with null content write nothing. The files appear when the result is computed, so write
     it to a table before using it twice.
     """
-    writer = FolderWriter(folder)
+    folder = OutputFolder(target.folder)
+
+    @contextmanager
+    def open_task() -> Iterator[RowFunction]:
+        with folder.writer() as write:
+
+            def save(path: str, data: bytes | None) -> dict:
+                if data is not None:
+                    write(path, [data])
+                return {}
 
-    def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, data in zip(batch["_path"].to_pylist(), batch[content]):
-                if data.is_valid:
-                    with writer.open(name) as file:
-                        file.write(data.as_buffer())
-            yield batch.drop_columns(["_path", content])
+            yield save
 
-    return rows.withColumn("_path", path).mapInArrow(save, rows.drop(content).schema)
+    inputs = ["_path", content]
+    return map_rows(rows.withColumn("_path", target.path), open_task, inputs, drop=inputs)
 
 
-def write_files(rows: DataFrame, folder: str, path: Column, content: str) -> None:
-    """Write column ``content``, bytes or text, to ``<folder>/<path>`` now."""
-    named = rows.select(path.alias("path"), content)
-    _run(save_files(named, folder, F.col("path"), content))
+def write_files(rows: DataFrame, target: FileTarget, content: str) -> None:
+    """Write the bytes in column ``content`` as files now."""
+    named = rows.select(target.path.alias("path"), content)
+    _run(save_files(named, FileTarget(target.folder, F.col("path")), content))
 
 
-def write_line_files(rows: DataFrame, folder: str, path: Column, line: Column) -> None:
+def write_line_files(rows: DataFrame, target: FileTarget, line: Column) -> None:
     """Write each row's line to the file it names, in sorted order.
 
-    A null line adds nothing but makes sure that the file exists. Lines are streamed from Spark's
-    spilling sort, so no file has to fit in memory.
+    A null line adds nothing but makes sure that the file exists. A file has one writer, but its
+    lines are streamed from Spark's spilling sort, so it does not have to fit in memory.
     """
-    writer = FolderWriter(folder)
+    folder = OutputFolder(target.folder)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        for name, group in groupby(pairs, key=itemgetter(0)):
-            with writer.open(name) as file, pa.BufferedOutputStream(file, 1 << 16) as buffered:
-                for _, text in group:
-                    if text is not None:
-                        buffered.write(f"{text}\n".encode())
+        with folder.writer() as write:
+            for path, group in groupby(pairs, key=itemgetter(0)):
+                texts = (f"{text}\n" for _, text in group if text is not None)
+                write(path, ("".join(some).encode() for some in batched(texts, _LINES_PER_WRITE)))
         return iter(())
 
-    lines = rows.select(path.alias("path"), line.alias("line")).repartition("path")
-    _run(lines.sortWithinPartitions("path", "line").mapInArrow(write, "path STRING"))
+    lines = rows.select(target.path.alias("path"), line.alias("line"))
+    by_file = lines.repartition(task_count(rows.sparkSession), "path")
+    _run(by_file.sortWithinPartitions("path", "line").mapInArrow(write_all, "path STRING"))
 
 
 def _run(rows: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Stores: Parquet tables that outlive a job and grow by whole loads.
 
 A store is a folder of ``load=<n>`` partitions. A load counts once Spark has marked it complete,
-so a job that stops midway leaves the store as it was, and a load costs what it adds, not what the
+so a job that stops midway leaves the store as it was, and a load writes what it adds, not what the
 store holds. A store has one writer at a time.
 """
 
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwright.operators.skew import drop_superseded, last_by
 from boxwright.runtime import empty_table, materialize
 from boxwright.schemas import STORED_IMAGES
 from boxwright.sinks.tables import write_table
@@ -41,6 +42,7 @@ class Store:
         return sorted(int(name.removeprefix("load=")) for name in complete)
 
     def next_load(self) -> int:
+        """Return the number of the load to write next, in place of any that was left unfinished."""
         return max(self.loads(), default=-1) + 1
 
     def read(self) -> DataFrame:
@@ -52,11 +54,18 @@ class Store:
         """Return the rows that some of the loads added."""
         return self._scan(loads).drop("load") if loads else self._empty
 
-    def latest(self) -> DataFrame:
+    def latest(self, before: int | None = None) -> DataFrame:
         """Return the last load alone, for stores whose every load is a full report."""
-        return self.read_loads(self.loads()[-1:])
+        return self.read_loads([n for n in self.loads() if before is None or n < before][-1:])
+
+    def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Return the rows whose key is not stored yet."""
+        if not self.loads():
+            return rows.join(self._initial, list(key), "left_anti")
+        return without_known(rows, self.read(), key)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows as the next load."""
         load = self.next_load()
         rows = self._conform(rows)
         self.put(rows if load else self._initial.unionByName(rows), load)
@@ -65,10 +74,6 @@ class Store:
         """Append the rows whose key is not stored yet."""
         self.append(self.unknown(rows, key))
 
-    def unknown(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Return the rows whose key is not stored yet."""
-        return rows.join(self.read().select(*key), list(key), "left_anti")
-
     def put(self, rows: DataFrame, load: int) -> DataFrame:
         """Write one load by number, such as a stream's batch id, and return its rows."""
         return write_table(self._conform(rows), f"{self.path}/load={load}")
@@ -103,32 +108,47 @@ class ImageStore(Store):
         loads = self.loads()
         if len(loads) < 2:
             return super().read()
-        rows = self._scan(loads)
-        # Which rows are out of date is settled on the keys, so that the pictures stay in place.
-        replaced = (
-            rows.groupBy("image_id")
-            .agg(F.collect_list("load").alias("loads"))
-            .selectExpr("image_id", "explode(array_remove(loads, array_max(loads))) AS load")
-        )
-        return rows.join(materialize(replaced), ["image_id", "load"], "left_anti").drop("load")
+        return drop_superseded(self._scan(loads), "image_id", "load").drop("load")
+
+    def describe(self, images: DataFrame) -> DataFrame:
+        """Return the current rows of some images, without their bytes."""
+        loads = self.loads()
+        if not loads:
+            return self._initial.drop("image_data").join(images, "image_id", "left_semi")
+        history = _matching(self._scan(loads).drop("image_data"), images, ["image_id"])
+        return materialize(last_by(history, ["image_id"], ["load"]).drop("load", "n_rows"))
+
+    def changed(self, pictures: DataFrame) -> DataFrame:
+        """Leave out the pictures that an earlier load has stored with the same bytes."""
+        if not self.loads():
+            return pictures
+        digested = _with_digest(pictures)
+        return digested.join(self.describe(pictures), ["image_id", "data_md5"], "left_anti")
 
     def upsert(self, pictures: DataFrame) -> None:
-        """Insert or replace one picture per id. Rows that are stored already are not rewritten."""
+        """Insert or replace pictures, of which there must be one per id."""
         pictures = self._conform(_with_digest(pictures))
         load = self.next_load()
         if load == 0:
-            kept = self._initial.join(pictures.select("image_id"), "image_id", "left_anti")
-            self.put(kept.unionByName(pictures), load)
-            return
-        compared = [name for name in pictures.columns if name != "image_data"]
-        is_same = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in compared))
-        self.put(pictures.alias("new").join(self.read().alias("old"), is_same, "left_anti"), load)
+            pictures = self._initial.join(pictures, "image_id", "left_anti").unionByName(pictures)
+        self.put(pictures, load)
 
 
 def _with_digest(pictures: DataFrame) -> DataFrame:
     return pictures.withColumn("data_md5", F.md5("image_data"))
 
 
+def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # Written down, a small batch's keys are broadcast, so the store is scanned but not shuffled.
+    return stored.join(materialize(rows.select(*key).distinct()), list(key), "left_semi")
+
+
+def without_known(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Return the rows whose key is not in a table that may be far larger."""
+    known = materialize(_matching(stored.select(*key), rows, key))
+    return rows.join(known, list(key), "left_anti")
+
+
 def with_new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Give each row a unique ``id`` above every stored one. The ids have gaps."""
     last_id = stored.agg(F.max("id")).first()[0] or 0

@@ -71,8 +71,8 @@ def read_written_labels(spark: SparkSession, path: str) -> DataFrame:
         for name, header in LABEL_HEADERS.items()
     )
     # With a null marker that no cell holds, an empty cell reads as null and "" as empty text.
-    written = spark.read.csv(path, schema, header=True, multiLine=True, nullValue="\0", **CSV_DIALECT)
-    return written.toDF(*LABEL_HEADERS)
+    dialect = {**CSV_DIALECT, "header": True, "multiLine": True, "nullValue": "\0"}
+    return spark.read.csv(path, schema, **dialect).toDF(*LABEL_HEADERS)
 
 
 def write_manifest(images: DataFrame, path: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
-from boxwright.schemas import ANNOTATION_HEADERS, CLASSES, COORDINATES, LABEL_HEADERS
+from boxwright.schemas import ANNOTATION_HEADERS, CLASSES, COORDINATES, FLAG_HEADERS, LABEL_HEADERS
 from boxwright.sources.files import files_like
 
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -19,21 +19,25 @@ def read_classes_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_annotations_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read raw boxes from large CSV files that share one header; other columns pass through."""
-    return _read_headed_csv(spark, path, ANNOTATION_HEADERS)
+    headers = {**ANNOTATION_HEADERS, **FLAG_HEADERS, "box_source": "Source"}
+    boxes = _read_headed_csv(spark, path, headers)
+    flags = [name for name in boxes.columns if name in FLAG_HEADERS]
+    return boxes.withColumns({name: text.integer(name) for name in flags})
 
 
 def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a curated label file. Without a ``Confidence`` column every box is certain."""
-    labels = _read_headed_csv(spark, path, LABEL_HEADERS)
-    confidence = text.finite_number("Confidence") if "Confidence" in labels.columns else F.lit(1.0)
-    return labels.select(*LABEL_HEADERS, confidence.alias("confidence"))
+    """Read a curated label file."""
+    return _read_headed_csv(spark, path, LABEL_HEADERS).select(*LABEL_HEADERS, "confidence")
 
 
 def _read_headed_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
-    # Cells are read as text and bound by name. A file with another header fails the read.
+    """Read cells as text and bind them by name. Without ``Confidence`` every box is certain."""
+    # With enforceSchema off, a file with another header fails the read.
     cells = spark.read.csv(path, header=True, enforceSchema=False, **CSV_DIALECT)
+    confidence = text.finite_number("Confidence") if "Confidence" in cells.columns else F.lit(1.0)
     named = cells.withColumnsRenamed({header: name for name, header in headers.items()})
-    return named.withColumns({name: text.finite_number(name) for name in COORDINATES})
+    edges = {name: text.finite_number(name) for name in COORDINATES}
+    return named.withColumns({**edges, "confidence": confidence})
 
 
 def scan_annotations(files: DataFrame, folder: str = "annotations") -> DataFrame:

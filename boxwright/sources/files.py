@@ -6,6 +6,7 @@ they are packed into Parquet. ``scan_folder`` builds one from a real folder.
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import nullcontext
 from functools import reduce
 
 import pyarrow as pa
@@ -14,14 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import PICTURE_EXTENSIONS, base_name, has_extension, stem
-from boxwright.runtime import materialize, task_count
+from boxwright.rowwise import map_rows
+from boxwright.runtime import materialize, one_row, task_count
 from boxwright.storage import STAGING_FOLDER, locate
 
 # Takes rows with a ``file_path`` and returns those that exist, with their ``file_data``.
 ObjectStore = Callable[[DataFrame], DataFrame]
 
 _WILDCARD = re.compile(r"(<\w+>|\*\*|\*)")
-_BATCH_BYTES = 32 << 20
 
 
 def _path_regex(template: str) -> str:
@@ -100,36 +101,31 @@ def folder_objects(folder: str) -> ObjectStore:
     """Use a folder or bucket as the object store. Objects are read by key, without a listing."""
     filesystem, root = locate(folder)
 
-    def read(path: str) -> bytes | None:
+    def read(path: str) -> dict:
         if ".." in path.split("/"):
-            return None
+            return {}
         try:
             with filesystem.open_input_file(f"{root}/{path}") as file:
-                return file.read()
+                return {"file_data": file.read()}
         except (FileNotFoundError, NotADirectoryError, PermissionError):
-            return None
-
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, size = [], 0
-            for done, path in enumerate(batch["file_path"].to_pylist(), 1):
-                contents.append(read(path))
-                size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or done == batch.num_rows:
-                    requests = batch.slice(done - len(contents), len(contents))
-                    yield requests.append_column("file_data", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+            return {}
 
     def fetch(requests: DataFrame) -> DataFrame:
-        spread = requests.repartition(task_count(requests.sparkSession))
-        fetched = spread.mapInArrow(read_all, f"{requests.schema.toDDL()}, file_data BINARY")
+        dealt = requests.repartition(task_count(requests.sparkSession))
+        fetched = map_rows(dealt, lambda: nullcontext(read), ["file_path"], "file_data BINARY")
         return fetched.where("file_data IS NOT NULL")
 
     return fetch
 
 
 def scan_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
-    """Build a file table from everything below a folder, or below some of its subfolders.
+    """Build a file table from everything below a folder, or below some of its subfolders."""
+    files = folder_objects(folder)(list_folder(spark, folder, subfolders))
+    return files.select("file_path", "file_data", "modified_at")
+
+
+def list_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+    """Return ``file_path``, relative to the folder, and ``modified_at`` of every file below it.
 
     Spark's ``binaryFile`` source passes over empty files and names that start with ``.`` or
     ``_``. Both are legitimate in a dataset, so the tasks list the tree instead, a level at a time.
@@ -149,9 +145,7 @@ def scan_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("
                 )
                 yield pa.record_batch(list(columns), schema=arrow_schema)
 
-    parents = spark.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(subfolders))).alias("file_path")
-    )
+    parents = one_row(spark).withColumn("file_path", F.explode(F.lit(list(subfolders))))
     levels = []
     while not levels or not parents.isEmpty():
         children = parents.repartition(task_count(spark)).mapInArrow(
@@ -161,8 +155,7 @@ def scan_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("
         parents = levels[-1].where(f"NOT is_file AND file_path != '{STAGING_FOLDER}'")
     listed = reduce(DataFrame.unionByName, levels).where("is_file")
     modified_at = "timestampadd(MICROSECOND, ns DIV 1000, TIMESTAMP_NTZ '1970-01-01')"
-    files = folder_objects(folder)(listed.selectExpr("file_path", f"{modified_at} AS modified_at"))
-    return files.select("file_path", "file_data", "modified_at")
+    return listed.selectExpr("file_path", f"{modified_at} AS modified_at")
 
 
 def as_text(files: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """What trainers and experiment trackers leave on storage: results, settings, logs and weights."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +72,25 @@ def scan_final_results(runs: DataFrame) -> DataFrame:
     return _with_metrics(last_lines).select(*RUN_KEY, "status", *RESULT_COLUMNS, "modified_at")
 
 
-def scan_run_settings(runs: DataFrame) -> DataFrame:
-    """Return each run's ``args.yaml`` as a map named ``settings``."""
-    return _named(runs, "args.yaml").select(*RUN_KEY, text.settings("file_text").alias("settings"))
+def scan_run_settings(runs: DataFrame, params: Sequence[str]) -> DataFrame:
+    """Return the ``experiment``, ``run_name`` and map of ``params`` in each run's ``args.yaml``."""
+    values = F.array(*[text.setting("file_text", key) for key in params])
+    wanted = F.map_from_arrays(F.lit(list(params)), values)
+    return _named(runs, "args.yaml").select(
+        *RUN_KEY,
+        text.setting("file_text", "experiment").alias("experiment"),
+        text.setting("file_text", "name").alias("run_name"),
+        F.map_filter(wanted, lambda _, value: value.isNotNull()).alias("params"),
+    )
 
 
 def scan_registry(files: DataFrame, folder: str = "tracking/models") -> DataFrame:
     """Return the registered versions of each model with the run they name."""
     entries = files_like(files, f"{folder}/<model_name>/version-<version>/meta.yaml")
-    return (
-        entries.where(F.col("version").rlike(r"^\d+\z"))
-        .withColumn("settings", text.settings("file_text"))
-        .selectExpr("model_name", "settings['run_id'] AS run_id", "BIGINT(version) AS version")
+    return entries.where(F.col("version").rlike(r"^\d+\z")).select(
+        "model_name",
+        text.setting("file_text", "run_id").alias("run_id"),
+        F.col("version").cast("bigint"),
     )
 
 

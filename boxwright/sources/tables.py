@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwright.runtime import spread
 from boxwright.schemas import TABLES
 
-_FEW_SPLITS = 16
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
@@ -13,15 +12,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, such as pictures, using every core.
-
-    Only a table of a few splits is shuffled, by its key, and filters still reach the scan. A large
-    table stays where it is.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    is_small = table.rdd.getNumPartitions() <= min(cores, _FEW_SPLITS)
-    return table.repartition(cores, table.columns[0]) if is_small else table
+    """Read a table whose rows are costly to process, such as pictures, using every core."""
+    return spread(read_table(spark, data_dir, name))
 
 
 def stream_table(

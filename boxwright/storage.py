@@ -3,7 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -55,8 +55,8 @@ def read_text(location: str) -> str:
 
 def write_text(folder: str, name: str, text: str) -> None:
     """Write one small file, such as a descriptor."""
-    with FolderWriter(folder).open(name) as file:
-        file.write(text.encode())
+    with OutputFolder(folder).writer() as write:
+        write(name, [text.encode()])
 
 
 def claim_folder(folder: str, job: str, **settings) -> None:
@@ -73,32 +73,36 @@ def claim_folder(folder: str, job: str, **settings) -> None:
         raise FileExistsError(f"{folder} holds other content; choose a new output folder")
 
 
-class FolderWriter:
-    """Writes files below one folder so that each appears whole or not at all."""
+class OutputFolder:
+    """A folder in which every file appears whole or not at all. It can be sent to tasks."""
 
-    def __init__(self, folder: str):
-        self._filesystem, self._root = locate(folder)
-        self._made_folders = set()
+    def __init__(self, location: str):
+        self._filesystem, self._root = locate(location)
 
     @contextmanager
-    def open(self, relative_path: str) -> Iterator[pa.NativeFile]:
-        """Yield a stream whose content takes the file's name once it is complete."""
-        if {"", ".", ".."} & set(relative_path.split("/")):
-            raise ValueError(f"{relative_path!r} does not name a file inside the output folder")
-        draft = self._prepare(f"{STAGING_FOLDER}/{uuid.uuid4().hex}")
-        stream = self._filesystem.open_output_stream(draft, compression=None)
+    def writer(self) -> Iterator[Callable[[str, Iterable[bytes]], None]]:
+        """Yield ``write(relative_path, chunks)``, which drafts a file and then gives it its name.
+
+        Each writer drafts in a folder of its own, so rival attempts of a task never share a file
+        and tasks do not queue for one folder's lock.
+        """
+        drafts = f"{self._root}/{STAGING_FOLDER}/{uuid.uuid4().hex}"
+        draft = f"{drafts}/draft"
+        prepared = set()
+
+        def write(relative_path: str, chunks: Iterable[bytes]) -> None:
+            if {"", ".", ".."} & set(relative_path.split("/")):
+                raise ValueError(f"{relative_path!r} does not name a file inside the output folder")
+            target = f"{self._root}/{relative_path}"
+            for folder in {drafts, target.rpartition("/")[0]} - prepared:
+                self._filesystem.create_dir(folder)
+                prepared.add(folder)
+            with self._filesystem.open_output_stream(draft, compression=None) as file:
+                file.writelines(chunks)
+            self._filesystem.move(draft, target)
+
         try:
-            with stream:
-                yield stream
-            self._filesystem.move(draft, self._prepare(relative_path))
-        except Exception:
-            self._filesystem.delete_file(draft)
-            raise
-
-    def _prepare(self, relative_path: str) -> str:
-        path = f"{self._root}/{relative_path}"
-        parent = path.rpartition("/")[0]
-        if parent not in self._made_folders:
-            self._filesystem.create_dir(parent)
-            self._made_folders.add(parent)
-        return path
+            yield write
+        finally:
+            if drafts in prepared:
+                self._filesystem.delete_dir(drafts)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from boxwright.runtime import scratch_scope
 from boxwright.sinks.tables import write_table
 
 
@@ -20,8 +21,13 @@ def start_stream(
     With an ``interval`` such as ``"30 seconds"`` the stream keeps running; without one it ends
     when it has caught up. A restart may replay the last batch, so ``handle`` must be repeatable.
     """
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).outputMode(mode).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_tidily).outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 

@@ -1,11 +1,14 @@
 """Reports that are republished after every batch. ``Store.latest`` reads the current one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxwright.functions.classes import TARGET_CLASSES, class_name_of
 from boxwright.operators.runs import best_run_per_experiment, gather_evidence
-from boxwright.operators.statistics import count_boxes, with_class_weights
+from boxwright.operators.statistics import with_class_weights
 from boxwright.sinks.stores import Store
 from boxwright.sources.runs import scan_serving_evidence
 from boxwright.streaming.batches import start_stream
@@ -14,64 +17,65 @@ _COUNTS = ("n_boxes", "n_images", "n_exclusive")
 
 
 def class_balance_report(spark: SparkSession, folder: str) -> Store:
+    """Open what ``stream_class_balance`` publishes."""
     schema = "class_name STRING, n_boxes BIGINT, n_images BIGINT, n_exclusive BIGINT, weight DOUBLE"
     return Store(spark, f"{folder}/class_balance", schema)
 
 
 def stream_class_balance(
-    boxes: DataFrame, folder: str, interval: str | None = None
+    boxes: DataFrame,
+    folder: str,
+    targets: Sequence[str] = TARGET_CLASSES,
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the boxes, images, exclusive images and weight of each ``class_name`` current.
+    """Keep the boxes, images, exclusive images and weight of each target ``class_name`` current.
 
-    Which classes an image has shown must be remembered for good, so that lives in a table instead
-    of executor memory. A batch looks up only its own images there and adds the difference it makes
-    to the previous report.
+    The stream's state is each image's box count per class, kept without a deadline because a late
+    box can end its exclusivity. A batch carries its boxes along with their images' new counts, and
+    adds the difference to the previous report, so its cost does not grow with the history.
     """
-    spark = boxes.sparkSession
-    report = class_balance_report(spark, folder)
-    sightings = Store(
-        spark, f"{folder}/sightings", "image_id STRING, class_name STRING, n_boxes BIGINT"
-    )
+    report = class_balance_report(boxes.sparkSession, folder)
+    names = sorted({target.lower() for target in targets})
+    counts = F.array(*[F.count_if(F.col("class_name") == name) for name in names])
+    arrivals = boxes.select("image_id", "class_name")
+    state = arrivals.groupBy("image_id").agg(counts.alias("after"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier = [load for load in report.loads() if load < batch_id]
-        new = sightings.put(count_boxes(batch, "image_id", "class_name"), batch_id)
-        old = sightings.read_loads(earlier).join(new, "image_id", "left_semi")
-        previous = report.read_loads(earlier[-1:]).drop("weight")
+        after = F.array(*[F.max(F.get("after", position)) for position in range(len(names))])
+        images = batch.groupBy("image_id").agg(counts.alias("arrived"), after.alias("after"))
         totals = (
-            previous.unionByName(_changes(old, new))
+            _changes(images, names)
+            .unionByName(report.latest(before=batch_id).drop("weight"))
             .groupBy("class_name")
-            .agg(*[F.expr(f"sum({name}) AS {name}") for name in _COUNTS])
+            .agg(*[F.sum(name).alias(name) for name in _COUNTS])
         )
-        report.put(with_class_weights(totals), batch_id)
+        report.put(with_class_weights(totals.where("n_boxes > 0")), batch_id)
 
-    return start_stream(boxes.select("image_id", "class_name"), handle, folder, interval)
+    both = state.unionByName(arrivals, allowMissingColumns=True)
+    return start_stream(both, handle, folder, interval, mode="update")
 
 
-def _changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Return what new sightings add to each class, given their images' old sightings."""
-    sightings = old.selectExpr("image_id", "class_name", "true AS is_old").unionByName(
-        new.selectExpr("image_id", "class_name", "false AS is_old")
+def _changes(images: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Return what each image adds to each class, from its counts that ``arrived`` and ``after``."""
+    per_class = images.selectExpr(
+        "aggregate(after, 0L, (total, n) -> total + n) AS all_after",
+        "aggregate(arrived, 0L, (total, n) -> total + n) AS all_arrived",
+        "posexplode(arrays_zip(arrived, after)) AS (position, own)",
     )
-    images = (
-        sightings.groupBy("image_id")
-        .agg(
-            F.expr("collect_set(class_name) FILTER (WHERE is_old) AS before"),
-            F.expr("collect_set(class_name) AS after"),
-        )
-        .selectExpr("before", "after", "explode(after) AS class_name")
-        .selectExpr(
-            "class_name",
-            "0 AS n_boxes",
-            "INT(NOT array_contains(before, class_name)) AS n_images",
-            "INT(size(after) = 1) - INT(before = array(class_name)) AS n_exclusive",
-        )
+    was_shown = F.expr("own.after > own.arrived")
+    was_alone = was_shown & F.expr("own.after - own.arrived = all_after - all_arrived")
+    is_shown = F.expr("own.after > 0")
+    is_alone = is_shown & F.expr("own.after = all_after")
+    return per_class.select(
+        class_name_of("position", names).alias("class_name"),
+        F.col("own.arrived").alias("n_boxes"),
+        (is_shown.cast("int") - was_shown.cast("int")).alias("n_images"),
+        (is_alone.cast("int") - was_alone.cast("int")).alias("n_exclusive"),
     )
-    boxes = new.selectExpr("class_name", "n_boxes", "0 AS n_images", "0 AS n_exclusive")
-    return images.unionByName(boxes)
 
 
 def best_model_report(spark: SparkSession, folder: str) -> Store:
+    """Open what ``stream_best_model`` publishes."""
     schema = """
         experiment_id STRING, run_id STRING, map50 DOUBLE, weights_path STRING, n_qualified BIGINT
     """

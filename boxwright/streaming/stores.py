@@ -1,16 +1,19 @@
 """Keeping picture stores current as files and search responses arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher
 from boxwright.operators.pictures import check_pictures, readable, unreadable
 from boxwright.operators.skew import last_by
-from boxwright.runtime import concurrently, materialize
+from boxwright.runtime import concurrently, materialize, spread
 from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sources.searches import search_result_urls
 from boxwright.streaming.batches import start_stream, write_batch
 
+_FILE_VERSION = ["modified_at", "file_path"]
+
 
 def live_image_store(
     spark: SparkSession, folder: str, initial: DataFrame | None = None
@@ -35,17 +38,18 @@ def stream_image_store(
     spark = pictures.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = materialize(check_pictures(batch))
-        held = store.read().selectExpr("image_id", "struct(modified_at, file_path) AS held")
+        checked = materialize(check_pictures(spread(batch)))
+        failures = materialize(unreadable(checked, *_FILE_VERSION))
+        sound = batch.join(failures, _FILE_VERSION, "left_anti")
+        held = store.describe(checked).select("image_id", F.struct(*_FILE_VERSION).alias("held"))
         winners = (
-            last_by(readable(checked), ["image_id"], ["modified_at", "file_path"])
+            last_by(sound, ["image_id"], _FILE_VERSION)
             .join(held, "image_id", "left")
-            .where("held IS NULL OR struct(modified_at, file_path) > held")
+            .where(F.isnull("held") | (F.struct(*_FILE_VERSION) > F.col("held")))
         )
-        failures = unreadable(checked, "file_path")
         concurrently(
             spark,
-            lambda: store.upsert(batch.join(winners, ["file_path", "modified_at"], "left_semi")),
+            lambda: store.upsert(winners),
             lambda: write_batch(failures, f"{folder}/reports/unreadable_files", batch_id),
         )
 

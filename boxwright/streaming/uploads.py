@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from boxwright.functions.boxes import has_coordinates
 from boxwright.imaging.detector import ModelLoader
-from boxwright.operators.pictures import unreadable
-from boxwright.plans.serving import boxes_or_predictions, log_feedback, score_uploads
-from boxwright.runtime import concurrently
+from boxwright.operators import uploads as upload_ops
+from boxwright.runtime import concurrently, materialize, spread
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.streaming.batches import start_stream, write_batch
 
@@ -21,18 +21,23 @@ def stream_upload_feedback(
     """Write each delivery's boxes to ``answers`` and log the model's detections exactly once.
 
     The feedback log itself remembers which uploads it holds. There is no watermark, so a
-    redelivery is recognised however late it comes.
+    redelivery is recognised however late it comes. ``labels`` counts as it is at the start.
     """
     spark = uploads.sparkSession
     feedback = FeedbackLog(spark, folder)
+    labelled = materialize(labels.where(has_coordinates()).select("image_id").distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_uploads(batch, labels, load_model)
-        refused = unreadable(scored, "upload_id", "file_name")
+        known = upload_ops.upload_names(batch).join(labelled, "image_id")
+        flags = known.selectExpr("upload_id", "true AS is_known")
+        requests = upload_ops.distinct_uploads(spread(batch)).join(flags, "upload_id", "left")
+        scored = materialize(upload_ops.score_uploads(requests, load_model))
+        answers = upload_ops.boxes_or_predictions(scored, labels)
+        refused = upload_ops.refused_uploads(scored)
         concurrently(
             spark,
-            lambda: log_feedback(scored, feedback),
-            lambda: write_batch(boxes_or_predictions(scored, labels), f"{folder}/answers", batch_id),
+            lambda: feedback.append(upload_ops.predicted_boxes(scored), "upload_id"),
+            lambda: write_batch(answers, f"{folder}/answers", batch_id),
             lambda: write_batch(refused, f"{folder}/reports/refused_uploads", batch_id),
         )
 
