@@ -18,6 +18,7 @@ def _columns(**expressions: str) -> dict[str, Column]:
 
 
 def has_coordinates() -> Column:
+    """Tell whether none of the four edges is null."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in COORDINATES))
 
 
@@ -89,7 +90,7 @@ def iou() -> Column:
 
     It is 0 if they share no area, and a flat or inverted box shares none.
     """
-    across = "(least(x2, x_max) - greatest(x1, x_min))"
-    down = "(least(y2, y_max) - greatest(y1, y_min))"
+    across = "greatest(least(x2, x_max) - greatest(x1, x_min), 0)"
+    down = "greatest(least(y2, y_max) - greatest(y1, y_min), 0)"
     union = f"(x2 - x1) * (y2 - y1) + (x_max - x_min) * (y_max - y_min) - {across} * {down}"
-    return F.expr(f"IF({across} > 0 AND {down} > 0, try_divide({across} * {down}, {union}), 0D)")
+    return F.expr(f"greatest(0, try_divide({across} * {down}, {union}))")

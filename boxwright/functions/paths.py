@@ -10,6 +10,7 @@ PICTURE_EXTENSIONS = ("png", "jpg", "jpeg")
 
 
 def base_name(path: Column | str) -> Column:
+    """Return what follows the last slash."""
     return F.substring_index(path, "/", -1)
 
 
@@ -43,12 +44,15 @@ def object_key(split: Column | str, image_id: Column | str) -> Column:
 
 
 def download_name(number: Column | str) -> Column:
+    """Name a search's download by its number."""
     return F.format_string("image_%d.png", number)
 
 
 def video_name(number: Column | str, with_extension: bool = True) -> Column:
+    """Name a search's video by its number."""
     return F.format_string("source%d.mp4" if with_extension else "source%d", number)
 
 
 def frame_name(video: Column | str, frame_no: Column | str) -> Column:
+    """Name a frame after its video."""
     return F.format_string("%s_frame_%d.jpg", video, frame_no)

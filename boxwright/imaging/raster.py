@@ -47,7 +47,7 @@ class Stretcher:
         top, _, down = _neighbours(pixels.shape[0], self._height)
         rows = pixels.take(left, axis=1).astype(np.float32)
         rows += (pixels.take(right, axis=1) - rows) * across.repeat(3).reshape(-1, 3)
-        # The final cast truncates, so this makes it round.
+        # The final cast truncates, so this makes it pick the nearest level.
         rows += 0.5
         rows.take(top, axis=0, out=self._upper, mode="clip")
         np.diff(rows, axis=0, append=rows[-1:]).take(top, axis=0, out=self._rise, mode="clip")

@@ -10,13 +10,16 @@ _MIN_FILL = 0.2
 def propose_regions(pixels: np.ndarray) -> list[dict]:
     """Return a candidate box, as shares of the picture, for each compact patch of one shade."""
     height, width, _ = pixels.shape
-    colours = pixels.reshape(-1, 3)
-    shades = (colours >> (8 - _SHADE_BITS)) @ (1 << _SHADE_BITS * np.arange(3, dtype=np.uint16))
-    by_shade = np.argsort(shades, kind="stable")
-    _, starts, sizes = np.unique(shades[by_shade], return_index=True, return_counts=True)
-    rows, columns = np.divmod(by_shade, width)
-    left, right = np.minimum.reduceat(columns, starts), np.maximum.reduceat(columns, starts) + 1
-    top, bottom = rows[starts], rows[starts + sizes - 1] + 1
+    shades = (pixels >> (8 - _SHADE_BITS)) @ (1 << _SHADE_BITS * np.arange(3, dtype=np.uint16))
+    starts, patches = _connected_runs(shades)
+    lengths = np.diff(starts, append=shades.size)
+    order = np.argsort(patches, kind="stable")
+    firsts = np.flatnonzero(np.diff(patches[order], prepend=-1))
+    rows, columns = np.divmod(starts[order], width)
+    top, bottom = rows[firsts], np.maximum.reduceat(rows, firsts) + 1
+    left = np.minimum.reduceat(columns, firsts)
+    right = np.maximum.reduceat(columns + lengths[order], firsts)
+    sizes = np.add.reduceat(lengths[order], firsts)
     fills = sizes / ((right - left) * (bottom - top))
     return [
         {
@@ -25,12 +28,29 @@ def propose_regions(pixels: np.ndarray) -> list[dict]:
             "x2": right[i] / width,
             "y2": bottom[i] / height,
             "fill": fills[i],
-            "rgb": colours[by_shade[starts[i]]].tolist(),
+            "rgb": pixels[top[i], columns[firsts[i]]].tolist(),
         }
         for i in np.flatnonzero((sizes >= _MIN_PIXELS) & (fills >= _MIN_FILL))
     ]
 
 
+def _connected_runs(shades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where each horizontal run of one shade starts, and the number of its patch."""
+    is_start = np.ones(shades.shape, bool)
+    is_start[:, 1:] = shades[:, 1:] != shades[:, :-1]
+    runs = is_start.cumsum().reshape(shades.shape) - 1
+    touches = (shades[1:] == shades[:-1]) & (is_start[1:] | is_start[:-1])
+    links = np.array([runs[:-1][touches], runs[1:][touches]])
+    patches = np.arange(runs[-1, -1] + 1)
+    while links.size:
+        patches[links.max(axis=0)] = links.min(axis=0)
+        while not np.array_equal(patches, patches[patches]):
+            patches = patches[patches]
+        links = patches[links]
+        links = links[:, links[0] != links[1]]
+    return np.flatnonzero(is_start), patches
+
+
 def median_colour(pixels: np.ndarray, box: dict) -> list[int]:
     """Return the median of each channel within a box's edges, which cover a pixel at least."""
 
@@ -38,7 +58,7 @@ def median_colour(pixels: np.ndarray, box: dict) -> list[int]:
         first, last = sorted(round(min(max(edge, 0), 1) * size) for edge in (low, high))
         return slice(min(first, size - 1), max(last, first + 1))
 
-    height, width, _ = pixels.shape
-    inside = pixels[span(box["y_min"], box["y_max"], height), span(box["x_min"], box["x_max"], width)]
-    ordered = np.sort(inside.reshape(-1, 3), axis=0, kind="stable")
+    rows = span(box["y_min"], box["y_max"], pixels.shape[0])
+    columns = span(box["x_min"], box["x_max"], pixels.shape[1])
+    ordered = np.sort(pixels[rows, columns].reshape(-1, 3), axis=0, kind="stable")
     return ordered[len(ordered) // 2].tolist()

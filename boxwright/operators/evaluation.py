@@ -142,7 +142,8 @@ def precision_recall_curves(
     points = (
         progress.where("is_verdict OR n_seen = 1")
         .select(*_CURVE, "doubt", "n_seen", F.posexplode(F.array(*hits)))
-        .withColumns({"n_true_positive": F.zeroifnull("col"), "n_truth": matched.n_truth})
+        .withColumnRenamed("col", "n_true_positive")
+        .withColumn("n_truth", matched.n_truth)
         .withColumns(
             {
                 "iou_percent": F.get(F.lit(list(iou_percents)), "pos"),

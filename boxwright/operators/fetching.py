@@ -26,24 +26,22 @@ Fetcher = Callable[[DataFrame], DataFrame]
 Request = Callable[[str, float], tuple[int, bytes]]
 
 
-def _judge(responses: DataFrame, timeout: float) -> DataFrame:
-    outcome = (
-        F.when(F.isnull("http_status"), "no_connection")
-        .when(F.col("elapsed_ms") > timeout * 1000, "timeout")
-        .when(F.col("http_status") >= 400, "http_error")
-        .otherwise("ok")
-    )
+def _with_outcome(responses: DataFrame) -> DataFrame:
+    """Sum up a request's ``failure``, if it got no answer in time, and its ``http_status``."""
+    outcome = F.expr("coalesce(failure, IF(http_status >= 400, 'http_error', 'ok'))")
     verdict = {"outcome": outcome, "payload": F.when(outcome == "ok", F.col("payload"))}
-    return responses.withColumns(verdict).drop("http_status", "elapsed_ms")
+    return responses.withColumns(verdict).drop("failure", "http_status")
 
 
 def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) -> Fetcher:
     """Answer requests from a table of recorded responses; an unlisted URL has no connection."""
+    is_late = F.col("elapsed_ms") > timeout * 1000
+    failure = F.when(F.isnull("http_status"), "no_connection").when(is_late, "timeout")
 
     def fetch(urls: DataFrame) -> DataFrame:
         # URLs are small and payloads are not, so the number of tasks is not left to their size.
-        dealt = urls.repartition(task_count(urls.sparkSession))
-        return _judge(dealt.join(responses, "url", "left"), timeout)
+        answered = urls.repartition(task_count(urls.sparkSession)).join(responses, "url", "left")
+        return _with_outcome(answered.withColumn("failure", failure).drop("elapsed_ms"))
 
     return fetch
 
@@ -57,6 +55,10 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
             return response.status, response.read()
     except urllib.error.HTTPError as error:
         return error.code, b""
+    except urllib.error.URLError as error:
+        if isinstance(error.reason, TimeoutError):
+            raise error.reason from None
+        raise
 
 
 def live_fetcher(
@@ -65,28 +67,28 @@ def live_fetcher(
     pause: float = PAUSE_SECONDS,
     connections_per_host: int = 64,
 ) -> Fetcher:
-    """Make real requests from the executors, pausing after each.
+    """Make real requests from the executors, pausing before each.
 
     A host's URLs are shared among ``connections_per_host`` tasks at most, which both spreads a
     frequent host and limits the load on it.
     """
 
     def attempt(url: str) -> dict:
-        started = time.monotonic()
+        time.sleep(pause)
         try:
             status, payload = request(url, timeout)
+        except TimeoutError:
+            return {"failure": "timeout"}
         except (OSError, ValueError, HTTPException):
-            status, payload = None, None
-        elapsed_ms = int(1000 * (time.monotonic() - started))
-        time.sleep(pause)
-        return {"http_status": status, "elapsed_ms": elapsed_ms, "payload": payload}
+            return {"failure": "no_connection"}
+        return {"http_status": status, "payload": payload}
 
     def fetch(urls: DataFrame) -> DataFrame:
         host = F.lower(F.try_parse_url("url", F.lit("HOST")))
         connection = F.pmod(F.xxhash64("url"), connections_per_host)
         dealt = urls.repartition(task_count(urls.sparkSession), host, connection)
-        fields = "http_status INT, elapsed_ms INT, payload BINARY"
-        return _judge(map_rows(dealt, lambda: nullcontext(attempt), ["url"], fields), timeout)
+        fields = "failure STRING, http_status INT, payload BINARY"
+        return _with_outcome(map_rows(dealt, lambda: nullcontext(attempt), ["url"], fields))
 
     return fetch
 

@@ -90,13 +90,14 @@ class BoxBlocks:
         """Pair each detection with the blocks whose ``_ceiling`` on its IoU reaches ``min_iou``."""
         spans = [F.array(F.min(edge), F.max(edge)).alias(edge) for edge in COORDINATES]
         ranges = materialize(self.boxes.groupBy(*self.key).agg(*spans))
-        closest = {
-            edge: F.least(F.greatest(own, F.col(edge)[0]), F.col(edge)[1])
+        closest = [
+            F.least(F.greatest(own, F.get(edge, 0)), F.get(edge, 1)).alias(edge)
             for edge, own in zip(COORDINATES, DETECTION_EDGES)
-        }
+        ]
         return (
             detections.join(ranges, self._scene)
-            .withColumns(closest)
+            # Plain columns would be pasted into the formula, making its code too long to compile.
+            .select(*detections.columns, "_block", F.inline(F.array(F.struct(*closest))))
             .withColumn("_ceiling", F.nullifzero(iou()) + CEILING_MARGIN)
             .where(F.col("_ceiling") >= iou_floor(min_iou))
             .select(*detections.columns, "_block", "_ceiling")

@@ -25,8 +25,9 @@ def running_totals(
     """Add, for each ``name: value`` of ``totals``, the value's sum up to and including each row.
 
     A table of more than ``rows_per_task`` is cut into even ranges of the order. Each range sums
-    its own rows and starts from the totals of the ranges before it.
+    its own rows and starts from the totals of the ranges before it. A null value counts as 0.
     """
+    totals = {name: F.zeroifnull(value) for name, value in totals.items()}
 
     def summed_within(table: DataFrame, groups: Sequence[str]) -> DataFrame:
         ordered = Window.partitionBy(*groups).orderBy(*order)
@@ -48,10 +49,12 @@ def running_totals(
     offsets = (
         ranged.groupBy(*part)
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
-        .select(*part, before.alias("_before"))
+        .select(F.struct(*part).alias("_part"), before.alias("_before"))
     )
-    shifted = [(F.col(name) + F.col("_before")[name]).alias(name) for name in totals]
-    return summed_within(ranged, part).join(offsets, part).select(*rows.columns, *shifted)
+    # Compared as structs, null keys match too.
+    local = summed_within(ranged, part).withColumn("_part", F.struct(*part))
+    shifted = [F.expr(f"{name} + _before.{name} AS {name}") for name in totals]
+    return local.join(materialize(offsets), "_part").select(*rows.columns, *shifted)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

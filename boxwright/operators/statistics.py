@@ -18,6 +18,7 @@ SIZE_PERCENTS = (5, 25, 50, 75, 95)
 
 
 def count_boxes(boxes: DataFrame, *keys: str) -> DataFrame:
+    """Count the rows of each key as ``n_boxes``."""
     return boxes.groupBy(*keys).agg(F.expr("count(*) AS n_boxes"))
 
 

@@ -39,6 +39,11 @@ def _start_run(output: str) -> None:
         raise FileExistsError(f"{output} is in use; every training run needs its own folder")
 
 
+def _require_examples(examples: DataFrame) -> None:
+    if examples.isEmpty():
+        raise ValueError("nothing to learn from: no readable training picture has a usable box")
+
+
 def _truth(label_files: DataFrame) -> DataFrame:
     """Return the distinct usable boxes of label files, in the form that matching expects."""
     boxes = usable_boxes(label_files).drop("line_no").distinct().withColumns(edge_format())
@@ -103,6 +108,7 @@ def train_detector(
     )
     regions = learning.region_rows(proposed)
     examples = materialize(learning.label_regions(regions.where(_TRAIN), truth.where(_TRAIN)))
+    _require_examples(examples)
 
     fitted = learning.fit_classifier(examples, learning.REGION_FEATURES, iterations=iterations)
     fitted.save(f"{output}/model")
@@ -136,9 +142,8 @@ def train_weighted_box_classifier(
     _start_run(output)
     boxes = usable_boxes(label_files.where(f"{_TRAIN} OR {_VAL}"))
     examples = materialize(learning.box_colours(pictures, boxes))
+    _require_examples(examples.where(_TRAIN))
     balance = with_class_weights(count_boxes(examples.where(_TRAIN), "class_id")).collect()
-    if not balance:
-        raise ValueError("the training split has no usable box on a readable picture")
     weights = {row.class_id: row.weight for row in sorted(balance)}
     weighted = examples.withColumn("class_weight", lookup(weights, "class_id"))
 
@@ -185,6 +190,7 @@ def finetune_and_register_detector(
         lambda: materialize(learning.box_colours(pictures, training_boxes)),
         lambda: materialize(_truth(label_files).drop("split")),
     )
+    _require_examples(examples)
     tuning = learning.finetune_colours(
         examples, json.loads(pretrained), epochs, learning_rate, brightness, seed
     )

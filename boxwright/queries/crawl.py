@@ -110,8 +110,9 @@ FIRST_N_VIDEOS_SQL = f"""
     WITH hits AS (
         SELECT search_id, generate_subscripts(ids, 1)::INT AS hit_no,
                trim(unnest(ids), {WHITE_SPACE}) AS video_id
-        FROM (SELECT search_id, list_filter({lines_of("response_text")},
-                                            lambda line: regexp_matches(line, '[^[:space:]]')) AS ids
+        FROM (SELECT search_id, list_filter(
+                  {lines_of("response_text")},
+                  lambda line: regexp_matches(line, '[^[:space:]]')) AS ids
               FROM search_responses WHERE media = 'videos'))
     SELECT *, 'https://video.example/watch?v=' || video_id AS watch_url,
            'source' || hit_no || '.mp4' AS file_name,

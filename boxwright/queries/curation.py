@@ -86,7 +86,8 @@ BALANCED_CLASS_REPORT_SQL = f"""
 def train_val_split(spark: SparkSession, data_dir: str, **draw) -> DataFrame:
     """Split all annotated images into training and validation sets of exact size."""
     images = statistics.count_boxes(read_table(spark, data_dir, "box_annotations"), "image_id")
-    return sampling.train_val_split(materialize(images), **draw).select("image_id", "split", "n_boxes")
+    divided = sampling.train_val_split(materialize(images), **draw)
+    return divided.select("image_id", "split", "n_boxes")
 
 
 TRAIN_VAL_SPLIT_SQL = """

@@ -76,8 +76,8 @@ def export_subset_dataset(
 
 EXPORT_SUBSET_DATASET_SQL = f"""
     WITH pictures AS (
-        SELECT split_part(file_path, '/', 3) AS split, split_part(file_path, '/', 4)[:-5] AS image_id,
-               octet_length(file_data) AS n_bytes
+        SELECT split_part(file_path, '/', 3) AS split,
+               split_part(file_path, '/', 4)[:-5] AS image_id, octet_length(file_data) AS n_bytes
         FROM image_files WHERE regexp_full_match(file_path, 'dataset/images/[^/]*/[^/]*[.]jpg')),
     label_files AS (
         SELECT file_path, count(line_no) AS n_lines

@@ -19,8 +19,9 @@ def decode_images(spark: SparkSession, data_dir: str, output: str | None = None)
     """Decode every picture file, putting the unreadable ones in quarantine with the reason."""
     output = output or new_folder(spark, "decode_images")
     files = read_spread(spark, data_dir, "image_files")
-    named_so = files.where(has_extension("file_path", PICTURE_EXTENSIONS))
-    decoded = pictures.fingerprint_pictures(named_so.selectExpr("file_path", "file_data AS image_data"))
+    content = files.selectExpr("file_path", "file_data AS image_data")
+    named_so = content.where(has_extension("file_path", PICTURE_EXTENSIONS))
+    decoded = pictures.fingerprint_pictures(named_so)
     written = write_with_quarantine(decoded, f"{output}/pictures", F.isnull("error"))
     return written.selectExpr(
         "file_path", "error IS NULL AS is_readable", "width", "height", "pixel_md5"
@@ -63,7 +64,8 @@ def style_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def draw_box_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a copy of each downloaded picture with its known boxes outlined."""
     output = output or new_folder(spark, "draw_box_outlines")
-    drawn = serving.annotate_pictures(*_pictures_and_labels(spark, data_dir), output, captions=False)
+    downloads, labels = _pictures_and_labels(spark, data_dir)
+    drawn = serving.annotate_pictures(downloads, labels, output, captions=False)
     return drawn.select("image_id", "n_boxes", "n_painted", "pixel_md5")
 
 

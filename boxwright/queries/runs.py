@@ -36,7 +36,7 @@ _RESULTS_SQL = f"""
     result_lines AS (
         SELECT parts[2] AS model_name, parts[3] AS run_id, line_no, tokens,
                string_split(line, ',') AS cells,
-               first(string_split(line, ',')) OVER (PARTITION BY file_path ORDER BY line_no) AS header
+               first(cells) OVER (PARTITION BY file_path ORDER BY line_no) AS header
         FROM {file_lines("runs/[^/]*/[^/]*/results[.]csv")}),
     results AS (
         SELECT model_name, run_id,
@@ -73,7 +73,8 @@ FINAL_METRICS_SQL = f"""
            map50, map50_95, train_box_loss, val_box_loss,
            coalesce(map50 >= 0.7, false) AS passes_gate
     FROM folders LEFT JOIN finals USING (model_name, run_id)
-    LEFT JOIN (SELECT DISTINCT model_name, run_id, is_usable FROM results) USING (model_name, run_id)
+    LEFT JOIN (SELECT DISTINCT model_name, run_id, is_usable FROM results)
+    USING (model_name, run_id)
 """
 
 
@@ -108,7 +109,8 @@ RECORD_RUNS_SQL = f"""
         SELECT parts[2] AS model_name, parts[3] AS run_id,
                trim(split_part(line, ':', 1), {WHITE_SPACE}) AS name,
                max_by(trim(line[instr(line, ':') + 1:], {WHITE_SPACE}), line_no) AS setting
-        FROM {file_lines("runs/[^/]*/[^/]*/args[.]yaml")} WHERE contains(line, ':') GROUP BY 1, 2, 3),
+        FROM {file_lines("runs/[^/]*/[^/]*/args[.]yaml")} WHERE contains(line, ':')
+        GROUP BY 1, 2, 3),
     titles AS (
         SELECT model_name, run_id, max(setting) FILTER (name = 'experiment') AS experiment,
                max(setting) FILTER (name = 'name') AS run_name

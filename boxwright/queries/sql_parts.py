@@ -15,6 +15,7 @@ TARGET_BOXES = """
 
 
 def lines_of(text: str) -> str:
+    """The list of lines of a text."""
     return rf"regexp_split_to_array(regexp_replace(nullif({text}, ''), '\r?\n$', ''), '\r?\n')"
 
 
@@ -30,17 +31,21 @@ def file_lines(path_pattern: str) -> str:
 
 
 def number(text: str) -> str:
+    """A decimal or ``nan`` as a double, or null."""
     pattern = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|nan"
     return f"IF(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS DOUBLE), NULL)"
 
 
 def finite(text: str) -> str:
+    """A finite decimal as a double, or null."""
     return f"IF(isfinite({number(text)}), {number(text)}, NULL)"
 
 
 def integer(text: str) -> str:
+    """Digits with an optional sign as an INT, or null."""
     return rf"IF(regexp_full_match({text}, '[+-]?\d+'), TRY_CAST({text} AS INT), NULL)"
 
 
 def stem(path: str) -> str:
+    """The base name of a path without its last extension."""
     return rf"regexp_replace(string_split({path}, '/')[-1], '^(\.*[^.].*)\.[^.]*$', '\1')"

@@ -14,7 +14,8 @@ from boxwright.sources.tables import read_spread, read_table
 
 
 def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "stored_images"), read_table(spark, data_dir, "stored_labels")
+    images = read_table(spark, data_dir, "stored_images")
+    return images, read_table(spark, data_dir, "stored_labels")
 
 
 def load_image_store(
@@ -47,8 +48,8 @@ def upsert_images(
     store = loading.DatasetStore(spark, output, read_table(spark, data_dir, "stored_images")).images
     pictures = downloaded_pictures(read_table(spark, data_dir, "image_files"), folder)
     actions = loading.upsert_images(pictures.drop("modified_at"), store)
-    stored = store.read().selectExpr("image_id", "BIGINT(length(image_data)) AS n_bytes", "data_md5")
-    return actions.select("image_id", "action").join(stored, "image_id")
+    summary = ["image_id", "BIGINT(length(image_data)) AS n_bytes", "data_md5"]
+    return actions.select("image_id", "action").join(store.read().selectExpr(summary), "image_id")
 
 
 UPSERT_IMAGES_SQL = f"""

@@ -86,8 +86,8 @@ class Store:
         return rows.selectExpr(*self._empty.columns)
 
     def _scan(self, loads: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self._schema}, load BIGINT")
-        return reader.parquet(*[f"{self.path}/load={load}" for load in loads], basePath=self.path)
+        reader = self.spark.read.schema(f"{self._schema}, load BIGINT").options(basePath=self.path)
+        return reader.parquet(*[f"{self.path}/load={load}" for load in loads])
 
 
 class ImageStore(Store):

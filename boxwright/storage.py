@@ -6,7 +6,6 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -36,6 +35,7 @@ def plain_path(location: str) -> str:
 
 
 def exists(location: str) -> bool:
+    """Tell whether there is a file or folder at ``location``."""
     filesystem, path = locate(location)
     return filesystem.get_file_info(path).type != fs.FileType.NotFound
 
@@ -48,6 +48,7 @@ def list_names(folder: str) -> list[str]:
 
 
 def read_text(location: str) -> str:
+    """Read one small file, such as a descriptor."""
     filesystem, path = locate(location)
     with filesystem.open_input_file(path) as file:
         return file.read().decode()

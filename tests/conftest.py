@@ -13,15 +13,17 @@ from tests.support import made_up
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Thousands of tiny jobs finish sooner without the optimising compiler.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = get_session(
-        "local[*]",
+        # A task gets two attempts, so that tests can make the first one fail.
+        "local[4,2]",
         {
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": java_options,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -29,11 +31,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory):
-    """The folders that jobs are checked on: made-up awkward rows, and the sample tables."""
-    awkward = made_up.write_folder(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables())
-    return {"awkward": awkward, "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01"}
+    """The folders that jobs are checked on: made-up awkward rows, no rows, and the samples."""
+    folder = tmp_path_factory.mktemp
+    return {
+        "awkward": made_up.write_folder(folder("awkward"), **made_up.awkward_tables()),
+        "empty": made_up.write_folder(folder("empty"), **made_up.empty_tables()),
+        "sample": f"{os.environ['TEST_DATA_DIR']}/sf0.01",
+    }
 
 
 @dataclass
@@ -46,33 +66,41 @@ class Run:
 
 
 @pytest.fixture(scope="session")
-def run(spark, data_dirs, tmp_path_factory, request):
+def run(spark, data_dirs, tmp_path_factory):
     """Run a job on a data folder once, and share the outcome among the tests that look at it.
 
-    The runs that selected tests are parametrised with start early and side by side, because small
-    Spark jobs spend most of their time waiting.
+    With ``times``, the job is run that often into one output folder.
     """
     available, futures = jobs(), {}
     outputs = tmp_path_factory.mktemp("outputs")
 
     @inheritable_thread_target(spark)
-    def execute(job, data):
-        output = outputs / data / job
-        writes = "output" in available[job].__annotations__
-        result = available[job](spark, data_dirs[data], **({"output": str(output)} if writes else {}))
+    def execute(job, data, times):
+        output = outputs / f"{data}_{times}" / job
+        settings = {"output": str(output)} if "output" in available[job].__annotations__ else {}
+        for _ in range(times):
+            result = available[job](spark, data_dirs[data], **settings)
         rows = result.collect()
         plan = result._jdf.queryExecution().executedPlan().toString()
         return Run(data_dirs[data], output, result.columns, rows, plan)
 
-    def start(job, data):
-        if (job, data) not in futures:
-            futures[job, data] = pool.submit(execute, job, data)
-        return futures[job, data]
+    def outcome(job, data="awkward", times=1, wait=True):
+        if (job, data, times) not in futures:
+            futures[job, data, times] = pool.submit(execute, job, data, times)
+        return futures[job, data, times].result() if wait else None
 
-    pool = ThreadPoolExecutor(4)
-    for item in request.session.items:
-        parameters = item.callspec.params if hasattr(item, "callspec") else {}
-        if "job" in parameters and "data" in parameters:
-            start(parameters["job"], parameters["data"])
-    yield lambda job, data="awkward": start(job, data).result()
+    pool = ThreadPoolExecutor(6)
+    yield outcome
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def runs_ahead(run, request):
+    """Start the runs that a module's tests are parametrised with, side by side.
+
+    Small Spark jobs spend most of their time waiting.
+    """
+    for item in request.session.items:
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        if item.module is request.module and "job" in given:
+            run(given["job"], given.get("data", "awkward"), given.get("times", 1), wait=False)

@@ -58,7 +58,8 @@ def label(row):
 
 def corners(row, pixels):
     height, width, _ = pixels.shape
-    return tuple(map(int, (row.x_min * width, row.y_min * height, row.x_max * width, row.y_max * height)))
+    exact = (row.x_min * width, row.y_min * height, row.x_max * width, row.y_max * height)
+    return tuple(map(int, exact))
 
 
 def colour(name):
@@ -141,7 +142,7 @@ class BruteForce:
 
     def texts(self, pattern):
         rows = self.table("text_files")
-        return {row.file_path: row.file_text for row in rows if re.fullmatch(pattern, row.file_path)}
+        return {path: text for path, text, _ in rows if re.fullmatch(pattern, path)}
 
     def downloads(self):
         return self.pictures(r"data/[^/]*\.(?i:jpg)")
@@ -160,7 +161,8 @@ class BruteForce:
             image = os.path.basename(row.file_path)[:-4]
             if (path := f"dataset/labels/{part}/{image}.txt") in texts:
                 parsed = [(n, line.split() + [""] * 5) for n, line in enumerate(lines(texts[path]))]
-                boxes = [(n, int(t[0]), *map(finite, t[1:5])) for n, t in parsed if t[0] in list("0123")]
+                known = [(n, tokens) for n, tokens in parsed if tokens[0] in list("0123")]
+                boxes = [(n, int(tokens[0]), *map(finite, tokens[1:5])) for n, tokens in known]
                 yield image, pixels, [box for box in boxes if None not in box]
 
     # Text files
@@ -203,8 +205,8 @@ class BruteForce:
         n_classes = Counter(image for _, image in members)
         picks = []
         for name, images in grouped(members).items():
-            drawn = sorted((n_classes[image] > 1, md5(f"1610:{name}:{image}"), image) for image in images)
-            picks += [(name, n, image, not shared) for n, (shared, _, image) in enumerate(drawn[:1000], 1)]
+            images.sort(key=lambda image: (n_classes[image] > 1, md5(f"1610:{name}:{image}")))
+            picks += [(name, n, i, n_classes[i] == 1) for n, i in enumerate(images[:1000], 1)]
         objects = {row.file_path[6:-4]: row.file_data for row in self.files(r"train/[^/]*\.jpg")}
         splits = split({p[2] for p in picks if png.read(objects.get(p[2])) is not None}, 42)
         written = label_lines(row for row in labels if row[0] in splits)
@@ -213,11 +215,11 @@ class BruteForce:
             yield *pick, outcome, len(written[pick[2]])
 
     def _added_labels(self, images):
-        incoming = Counter(label(row) for row in self.table("vehicle_labels") if row.image_id in images)
+        incoming = Counter(label(r) for r in self.table("vehicle_labels") if r.image_id in images)
         return list((incoming - Counter(map(label, self.table("stored_labels")))).elements())
 
     def load_image_store(self):
-        winners = {stem(path): path for path in sorted(row.file_path for row, _ in self.downloads())}
+        winners = {stem(path): path for path in sorted(r.file_path for r, _ in self.downloads())}
         stored = {row.image_id for row in self.table("stored_images")}
         old = Counter(row.image_id for row in self.table("stored_labels"))
         new = Counter(row[0] for row in self._added_labels(winners))
@@ -231,7 +233,8 @@ class BruteForce:
         return [label(row) for row in self.table("stored_labels") if row.image_id in sound]
 
     def insert_new_images(self):
-        offers = sorted((row.modified_at, row.file_path) for row, _ in self.pictures(f"crawl/{PICTURE_NAME}"))
+        crawled = self.pictures(f"crawl/{PICTURE_NAME}")
+        offers = sorted((row.modified_at, row.file_path) for row, _ in crawled)
         for name, paths in grouped((os.path.basename(path), path) for _, path in offers).items():
             yield name, paths[0], 256, 256, len(paths) - 1
 
@@ -259,7 +262,8 @@ class BruteForce:
         labels = list(map(label, self.table("vehicle_labels")))
         written = label_lines(labels)
         for image in {row[0] for row in labels}:
-            yield image, f"{image}.txt", len(written[image]), sorted(line[0] for line in written[image])
+            class_ids = sorted(line[0] for line in written[image])
+            yield image, f"{image}.txt", len(class_ids), class_ids
 
     def labels_for_images(self):
         labels = list(map(label, self.table("vehicle_labels")))
@@ -270,7 +274,8 @@ class BruteForce:
 
     def stream_image_store(self):
         store = {image: (None, md5(data)) for image, data in self.table("stored_images")}
-        for _, path, data in sorted((r.modified_at, r.file_path, r.file_data) for r, _ in self.downloads()):
+        files = [row for row, _ in self.downloads()]
+        for path, data, _ in sorted(files, key=lambda row: (row.modified_at, row.file_path)):
             store[stem(path)] = path, md5(data)
         return [(image, *entry) for image, entry in store.items()]
 
@@ -312,13 +317,14 @@ class BruteForce:
             yield image, len(boxes), int(painted.sum()), md5(drawn.tobytes())
 
     def draw_box_captions(self):
-        return [(i, p.shape[1], p.shape[0], len(boxes)) for i, p, boxes in self._labelled_pictures()]
+        return [(i, p.shape[1], p.shape[0], len(own)) for i, p, own in self._labelled_pictures()]
 
     # Crawls
 
     def searches(self):
         """Each search, earliest first, with its URLs or video ids."""
-        for row in sorted(self.table("search_responses"), key=lambda r: (r.searched_at, r.search_id)):
+        rows = self.table("search_responses")
+        for row in sorted(rows, key=lambda row: (row.searched_at, row.search_id)):
             if row.media == "videos":
                 yield row, [line.strip() for line in filled(row.response_text)]
                 continue
@@ -348,7 +354,8 @@ class BruteForce:
     def extract_key_frames(self):
         for video, frames in self.frames().items():
             for n, at, p in frames:
-                yield video, n, at, f"{video}_frame_{n}.jpg", p.shape[1], p.shape[0], md5(p.tobytes())
+                name = f"{video}_frame_{n}.jpg"
+                yield video, n, at, name, p.shape[1], p.shape[0], md5(p.tobytes())
 
     def crawl_test_media(self):
         payloads, frames = self.payloads(), self.frames()
@@ -440,7 +447,8 @@ class BruteForce:
                 ranked.append((-float(values[-1]), experiment, run, weights))
         best = min(ranked)[-1] if ranked else "weights/default.pt"
         for row, pixels in self.pictures(f"crawl/{PICTURE_NAME}"):
-            yield from ((row.file_path, *d, best) for d in detect(texts[best], pixels) if d[2] >= 0.5)
+            found = detect(texts[best], pixels)
+            yield from ((row.file_path, *d, best) for d in found if d[2] >= 0.5)
 
     def _vehicles(self, weights, pixels):
         found = detect(weights, pixels)
@@ -460,8 +468,9 @@ class BruteForce:
             truth.update(box[0] for box in boxes)
             for name, _, x1, y1, x2, y2 in self._vehicles(weights, pixels):
                 class_id = NAMES.index(name.capitalize())
+                own = (x1 / w, x2 / w, y1 / h, y2 / h)
                 overlaps = [
-                    iou((x1 / w, x2 / w, y1 / h, y2 / h), (x - a / 2, x + a / 2, y - b / 2, y + b / 2))
+                    iou(own, (x - a / 2, x + a / 2, y - b / 2, y + b / 2))
                     for c, x, y, a, b in boxes
                     if c == class_id
                 ]
@@ -489,8 +498,8 @@ class BruteForce:
             w, h = row.image_width, row.image_height
             own = (row.x1 / w, row.x2 / w, row.y1 / h, row.y2 / h)
             contest = (row.model_id, row.image_id, row.class_id)
-            free = [(-iou(own, box), box) for box in truth[contest[1:]] if (contest, box) not in taken]
-            gap, box = min(free, default=(0, None))
+            free = [box for box in truth[contest[1:]] if (contest, box) not in taken]
+            gap, box = min(((-iou(own, box), box) for box in free), default=(0, None))
             if -gap >= 0.5 - 1e-9:
                 taken.add((contest, box))
                 yield row.detection_id, row.model_id, row.image_id, True, -gap, *box

@@ -22,8 +22,8 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(actual, expected):
         if got != wanted:
             close = [pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted]
-            assert list(got) == close
-    assert len(actual) == len(expected)
+            assert list(got) == close, f"{got} is not {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
 def run_sql(data_dir, sql):

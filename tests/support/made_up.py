@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -44,11 +45,21 @@ def image_search(*urls):
     return json.dumps({"images_results": [{"original": url, "position": 9} for url in urls]})
 
 
+def _arrow_table(rows, columns):
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def frame(rows, columns):
+    """A DataFrame of tuples. ``columns`` declares them, or names one of the tables."""
+    columns = TABLES.get(columns, columns)
+    return SparkSession.active().createDataFrame(_arrow_table(rows, columns), columns)
+
+
 def write_rows(path, table, rows):
     """Write tuples as one Parquet file with the declared schema of a table."""
-    schema = to_arrow_schema(StructType.fromDDL(TABLES[table]))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    pq.write_table(_arrow_table(rows, TABLES[table]), path)
 
 
 def write_folder(folder, **tables):
@@ -184,7 +195,8 @@ def _text_files():
         "dataset/labels/train/old/x.txt": "9\n",
         "dataset/labels/train/x.txt.bak": "9\n",
         "weights/default.pt": weights(),
-        "lists/good.txt": "train/a1\r\n  train/a2.jpg\t\ntrain/a1\ntest/a1\ntrain/\ntrain/a3xy/0\ntrain/FF",
+        "lists/good.txt": "train/a1\r\n  train/a2.jpg\t\ntrain/a1\ntest/a1\n"
+        "train/\ntrain/a3xy/0\ntrain/FF",
         "lists/blank_line.txt": "train/a4\n\ntrain/00000000000012e3\n",
         "lists/bad.txt": "val/a5\nx/train/a6\nTrain/a7\ntr.jpgain/a8",
         "lists/one_blank.txt": "\n",
@@ -197,7 +209,8 @@ def _text_files():
         "annotations/b.csv": "ImageID,LabelName,XMin\n0123,/m/1,0\n0123,/m/1,0",
         "annotations/header_only.csv": "ImageID",
         "annotations/null.csv": None,
-        "classes/a.csv": '/w/1,"Van, ""mini"""\n/w/2, Padded ,old\n \n/w/3\n,Nameless\n/w/4,NA\n/w/3,Three',
+        "classes/a.csv": '/w/1,"Van, ""mini"""\n/w/2, Padded ,old\n \n'
+        "/w/3\n,Nameless\n/w/4,NA\n/w/3,Three",
         "classes/b.csv": '/w/2,Again\r\n/w/5,""\r\n/w/6,Twice\r\n/w/6,Twice\r\n',
         "runs/m/late/results.csv": f"{RESULTS_HEADER}\n1,1,0.9,0.5,2\n\n1,1.5,0.7,0.4,2.5\n \n",
         "runs/m/late/args.yaml": "experiment: a: b\r\nepochs: 1\nno colon\n epochs :  5 \nlr0:\n",
@@ -350,3 +363,11 @@ def awkward_tables():
         "uploads": _uploads(),
         "model_detections": _model_detections(),
     }
+
+
+def empty_tables():
+    """No rows but the class dictionary and the default weights, which jobs may insist on."""
+    return dict.fromkeys(TABLES, []) | {
+        "class_descriptions": _class_descriptions(),
+        "text_files": [("weights/default.pt", weights(), day(0))],
+    }

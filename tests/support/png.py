@@ -60,7 +60,8 @@ def read(data):
     width, height, _, colour_type = struct.unpack_from(">IIBB", bodies[b"IHDR"])
     step = CHANNELS[colour_type]
     rows = [[0] * (width * step)]
-    for kind, *row in np.frombuffer(zlib.decompress(bodies[b"IDAT"]), "B").reshape(height, -1).tolist():
+    filtered = np.frombuffer(zlib.decompress(bodies[b"IDAT"]), "B").reshape(height, -1)
+    for kind, *row in filtered.tolist():
         for x in range(len(row) if kind else 0):
             row[x] = (row[x] + _prediction(kind, row, rows[-1], x, step)) % 256
         rows.append(row)

@@ -7,6 +7,7 @@ import pytest
 from boxwright.cli import jobs
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.made_up import NAMES
 
 STATEMENTS = {
     name: statement
@@ -23,6 +24,7 @@ BOUNDED = {
     "train_detector",
 }
 
+pytestmark = pytest.mark.usefixtures("runs_ahead")
 both_folders = pytest.mark.parametrize("data", ["awkward", "sample"])
 
 
@@ -50,8 +52,35 @@ def test_result_equals_brute_force(run, job, data):
     assert_same_rows([[row[name] for name in fixed] for row in result.rows], expected)
 
 
-@pytest.mark.parametrize("data", ["awkward"])
 @pytest.mark.parametrize("job", jobs())
-def test_plan_has_no_cross_join_or_row_udf(run, job, data):
+def test_plan_has_no_cross_join_or_row_udf(run, job):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in run(job, data).plan
+        assert operator not in run(job).plan
+
+
+ROWS_WITHOUT_INPUT = {
+    "audit_exported_dataset": [("(all)", n, name, 0, 0, 0) for n, name in enumerate(NAMES)],
+    "dataset_stats": [(0, 0, {})],
+    "images_per_class": [(name.lower(), 0, 0, 0) for name in NAMES],
+    "select_best_model": [(None, None, None, "weights/default.pt", 0)],
+    "validate_detector": [(class_id, 0, 0, 0, None, None) for class_id in range(4)],
+}
+NEED_EXAMPLES = [
+    "finetune_and_register_detector",
+    "train_detector",
+    "train_weighted_box_classifier",
+]
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("job", [name for name in jobs() if name not in NEED_EXAMPLES])
+def test_empty_tables_give_an_empty_result(run, job, data):
+    assert run(job, data).columns == run(job).columns
+    assert_same_rows(run(job, data).rows, ROWS_WITHOUT_INPUT.get(job, []))
+
+
+@pytest.mark.parametrize("data", ["empty"])
+@pytest.mark.parametrize("job", NEED_EXAMPLES)
+def test_training_without_examples_is_refused(run, job, data):
+    with pytest.raises(ValueError, match="nothing to learn from"):
+        run(job, data)
