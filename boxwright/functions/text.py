@@ -1,7 +1,7 @@
 """Lines, tokens, cells and numbers of text files. White space means ASCII white space."""
 
+import math
 import re
-import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,20 +59,25 @@ def csv_cells(line: Column | str) -> Column:
     return F.when(has_quotes, F.transform(raw_cells, unquote)).otherwise(F.split(line, ","))
 
 
+def _parse(text: Column | str, pattern: str, data_type: str) -> Column:
+    value = F.col(text) if isinstance(text, str) else text
+    return F.when(value.rlike(rf"^(?:{pattern})\z"), value.try_cast(data_type))
+
+
 def integer(text: Column | str) -> Column:
     """Parse an optional sign and ASCII digits as INT; anything else, ``1.0`` too, is null."""
-    return F.regexp_extract(text, r"^[+-]?\d+\z", 0).try_cast("int")
+    return _parse(text, r"[+-]?\d+", "int")
 
 
 def number(text: Column | str) -> Column:
     """Parse a decimal or ``nan``. Unlike a cast, it gives null for ``1d`` or ``Infinity``."""
-    return F.regexp_extract(text, rf"^(?:{_DECIMAL}|nan)\z", 0).try_cast("double")
+    return _parse(text, f"{_DECIMAL}|nan", "double")
 
 
 def finite_number(text: Column | str) -> Column:
     """Parse a decimal; ``nan``, overflow and anything else are null."""
-    value = number(text)
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    value = _parse(text, _DECIMAL, "double")
+    return F.nullif(F.nullif(value, F.lit(math.inf)), F.lit(-math.inf))
 
 
 def setting(text: Column | str, key: str) -> Column:

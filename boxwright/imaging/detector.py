@@ -1,4 +1,4 @@
-"""What a detection model looks like to the jobs, and the built-in colour detector."""
+"""What a detection model looks like to the jobs, and the two built-in kinds."""
 
 import json
 from collections.abc import Callable
@@ -6,6 +6,9 @@ from typing import TypedDict
 
 import numpy as np
 
+from boxwright.imaging.network import Network
+from boxwright.imaging.regions import N_FEATURES, propose_regions
+
 
 class Detection(TypedDict):
     """One object found in a picture. ``x2`` and ``y2`` lie one past its last pixel."""
@@ -25,6 +28,38 @@ Model = Callable[[np.ndarray], list[Detection]]
 ModelLoader = Callable[[], Model]
 
 
+def built_in_detector(weights: str) -> ModelLoader:
+    """Return a loader for the content of a weights file of either built-in kind."""
+    return region_detector(weights) if "layers" in json.loads(weights) else colour_detector(weights)
+
+
+def region_detector(weights: str) -> ModelLoader:
+    """Return a loader for a trained ``Network`` that classifies the patches of a picture."""
+
+    def load() -> Model:
+        network = Network.from_json(weights)
+
+        def detect(pixels: np.ndarray) -> list[Detection]:
+            height, width, _ = pixels.shape
+            units = {"x1": width, "y1": height, "x2": width, "y2": height}
+            regions = propose_regions(pixels)
+            features = np.reshape([region["features"] for region in regions], (-1, N_FEATURES))
+            return [
+                Detection(
+                    class_id=int(class_id),
+                    label_name=network.names[class_id],
+                    confidence=float(probability * region["objectness"]),
+                    **{corner: round(region[corner] * unit) for corner, unit in units.items()},
+                )
+                for region, class_id, probability in zip(regions, *network.classify(features))
+                if class_id < len(network.names)
+            ]
+
+        return detect
+
+    return load
+
+
 def colour_detector(weights: str) -> ModelLoader:
     """Return a loader for JSON weights ``{"tolerance": t, "classes": [{"name", "rgb"}]}``.
 

@@ -1,7 +1,15 @@
-"""Regions of a picture and their colours: what the trainable models get to see."""
+"""Regions of a picture and their features: what the trainable models get to see.
+
+The features are red, green and blue around mid-grey, width and height as shares of the picture,
+and the share of the box that has that colour.
+"""
 
 import numpy as np
 
+N_FEATURES = 6
+MID_GREY = 128
+COLOUR_UNIT = 32
+
 _SHADE_BITS = 5
 _MIN_PIXELS = 2
 _MIN_FILL = 0.2
@@ -21,14 +29,17 @@ def propose_regions(pixels: np.ndarray) -> list[dict]:
     right = np.maximum.reduceat(columns + lengths[order], firsts)
     sizes = np.add.reduceat(lengths[order], firsts)
     fills = sizes / ((right - left) * (bottom - top))
+    colours = (pixels[top, columns[firsts]] - float(MID_GREY)) / COLOUR_UNIT
+    features = np.column_stack([colours, (right - left) / width, (bottom - top) / height, fills])
     return [
         {
             "x1": left[i] / width,
             "y1": top[i] / height,
             "x2": right[i] / width,
             "y2": bottom[i] / height,
-            "fill": fills[i],
-            "rgb": pixels[top[i], columns[firsts[i]]].tolist(),
+            # A patch that fills its box is likelier to be a whole object.
+            "objectness": fills[i] ** 0.5,
+            "features": features[i],
         }
         for i in np.flatnonzero((sizes >= _MIN_PIXELS) & (fills >= _MIN_FILL))
     ]
@@ -51,14 +62,18 @@ def _connected_runs(shades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(is_start), patches
 
 
-def median_colour(pixels: np.ndarray, box: dict) -> list[int]:
-    """Return the median of each channel within a box's edges, which cover a pixel at least."""
+def box_features(pixels: np.ndarray, box: dict) -> list[float]:
+    """Describe a given box, which covers a pixel at least, by the median of each channel."""
 
     def span(low: float, high: float, size: int) -> slice:
         first, last = sorted(round(min(max(edge, 0), 1) * size) for edge in (low, high))
         return slice(min(first, size - 1), max(last, first + 1))
 
-    rows = span(box["y_min"], box["y_max"], pixels.shape[0])
-    columns = span(box["x_min"], box["x_max"], pixels.shape[1])
-    ordered = np.sort(pixels[rows, columns].reshape(-1, 3), axis=0, kind="stable")
-    return ordered[len(ordered) // 2].tolist()
+    height, width, _ = pixels.shape
+    rows = span(box["y_min"], box["y_max"], height)
+    inside = pixels[rows, span(box["x_min"], box["x_max"], width)]
+    ordered = np.sort(inside.reshape(-1, 3), axis=0, kind="stable")
+    median = ordered[len(ordered) // 2]
+    fill = np.count_nonzero(ordered == median) / ordered.size
+    colour = [(value - MID_GREY) / COLOUR_UNIT for value in median.tolist()]
+    return [*colour, inside.shape[1] / width, inside.shape[0] / height, fill]

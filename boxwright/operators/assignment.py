@@ -28,12 +28,13 @@ from boxwright.operators.overlap import (
     BoxBlocks,
     SceneLimits,
     cogroup,
+    crowded_scenes,
     edge_array,
     iou_floor,
     overlapping_pairs,
 )
 from boxwright.operators.ranking import number_rows
-from boxwright.operators.skew import as_lookup, divide, oversized_groups
+from boxwright.operators.skew import as_lookup, divide
 from boxwright.runtime import materialize
 from boxwright.schemas import COORDINATES, CORNERS
 
@@ -49,9 +50,7 @@ def match_one_to_one(
 ) -> DataFrame:
     """Add to ``rankable`` detections the ``iou`` and edges of the box taken, and ``is_matched``."""
     players = detections.select(*_CONTEST, *RANK, *CORNERS)
-    # A scene has several detections per box, and either kind can make it too large for one task.
-    members = truth.select(*SCENE).unionByName(players.select(*SCENE))
-    crowded = oversized_groups(members, SCENE, 4 * limits.crowd)
+    crowded = crowded_scenes(players, truth, SCENE, limits)
     if crowded is None:
         matches = _settle_small(players, truth, min_iou)
     else:
@@ -81,7 +80,7 @@ def _settle_small(players: DataFrame, truth: DataFrame, min_iou: float) -> DataF
             yield batch.select(_MATCH).filter(pa.array(kept, pa.bool_()))
 
     pairs = overlapping_pairs(players, truth, SCENE, min_iou)
-    pairs = pairs.select(*_CONTEST, "doubt", *_MATCH).repartition(*_CONTEST)
+    pairs = pairs.select(*_CONTEST, "doubt", *_MATCH).repartition(*SCENE)
     ordered = pairs.sortWithinPartitions(*_CONTEST, *RANK, F.desc("iou"), *COORDINATES)
     return ordered.mapInArrow(sweep, pairs.select(_MATCH).schema)
 

@@ -292,7 +292,7 @@ def confusion_matrix(
     alarms = confident.selectExpr(
         "model_id", f"{background} AS actual", "class_id AS predicted", "1 AS n"
     )
-    corrections = first_claimants(claims).selectExpr(
+    corrections = first_claimants(claims, scene=["image_id"]).selectExpr(
         "model_id",
         f"""stack(3, box.class_id, class_id, 1,
                      box.class_id, {background}, -1,

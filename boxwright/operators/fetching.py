@@ -40,7 +40,8 @@ def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
 
     def fetch(urls: DataFrame) -> DataFrame:
         # URLs are small and payloads are not, so the number of tasks is not left to their size.
-        answered = urls.repartition(task_count(urls.sparkSession)).join(responses, "url", "left")
+        dealt = urls.repartition(task_count(urls.sparkSession), "url")
+        answered = dealt.join(responses, "url", "left")
         return _with_outcome(answered.withColumn("failure", failure).drop("elapsed_ms"))
 
     return fetch

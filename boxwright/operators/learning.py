@@ -1,42 +1,48 @@
 """Training small colour-based models on Spark.
 
-Tasks reduce each picture to a few numbers per region; labelling, fitting and scoring are joins,
-MLlib and aggregates. These are baselines that exercise a dataset from end to end. A neural network
-is trained elsewhere, on an exported folder, and comes back as a model loader.
+Tasks reduce each picture to an array of ``features`` per region. Labelling the regions is a spatial
+join, augmenting them is a projection, and MLlib fits the weights. These are baselines that exercise
+a dataset from end to end; a deep network is trained elsewhere and comes back as a model loader.
 """
 
-import copy
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import edge_format
-from boxwright.functions.classes import CLASS_INDEX, lookup
-from boxwright.imaging.regions import median_colour, propose_regions
+from boxwright.functions.classes import CLASS_INDEX
+from boxwright.functions.planning import once
+from boxwright.imaging.network import Network
+from boxwright.imaging.regions import (
+    COLOUR_UNIT,
+    MID_GREY,
+    N_FEATURES,
+    box_features,
+    propose_regions,
+)
 from boxwright.operators.matching import MATCH_IOU
 from boxwright.operators.overlap import best_overlaps
 from boxwright.operators.pictures import map_pictures, readable
 from boxwright.schemas import COORDINATES, CORNERS
 from boxwright.sources.dataset import IMAGE_KEY
 
-ITERATIONS = 20
+ITERATIONS = 15
+ITERATIONS_PER_EPOCH = 5
 REGULARIZATION = 0.001
 
 _BOXES_PER_ROW = 1024
-_EXAMPLES_PER_TASK = 1_000_000
-_COLOUR = "rgb[0], rgb[1], rgb[2], array_max(rgb) - array_min(rgb)"
-REGION_FEATURES = f"{_COLOUR}, x2 - x1, y2 - y1, fill"
-BOX_FEATURES = f"{_COLOUR}, least(abs(x_max - x_min), 1), least(abs(y_max - y_min), 1)"
+_FEWEST_EXAMPLES_PER_TASK = 20_000
 
 
 def picture_regions(pictures: DataFrame) -> DataFrame:
     """Return every readable picture with its array of candidate ``regions``."""
     fields = """regions ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE,
-                                     fill: DOUBLE, rgb: ARRAY<INT>>>"""
+                                     objectness: DOUBLE, features: ARRAY<DOUBLE>>>"""
 
     def step(pixels: np.ndarray) -> dict:
         return {"regions": propose_regions(pixels)}
@@ -54,124 +60,137 @@ def region_rows(proposed: DataFrame) -> DataFrame:
 def label_regions(
     regions: DataFrame, truth: DataFrame, names: Sequence[str] = CLASS_INDEX
 ) -> DataFrame:
-    """Give each region the ``class_id`` of the box it matches; the next id means background."""
+    """Add the ``class_id`` and ``iou`` of the box that a region matches, or else background."""
     outlines = regions.select("detection_id", *IMAGE_KEY, *CORNERS)
     matched = best_overlaps(outlines, truth, IMAGE_KEY, MATCH_IOU)
-    labelled = regions.join(matched.select("detection_id", "box.class_id"), "detection_id", "left")
-    return labelled.fillna(len(names), ["class_id"])
+    labels = matched.select("detection_id", "box.class_id", "iou")
+    return regions.join(labels, "detection_id", "left").fillna({"class_id": len(names), "iou": 0})
 
 
-def box_colours(pictures: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Return the label lines of readable pictures with their edges and median colour ``rgb``."""
-    edges = ", ".join(f"{name}: DOUBLE" for name in COORDINATES)
-    fields = f"coloured ARRAY<STRUCT<line_no: INT, class_id: INT, {edges}, rgb: ARRAY<INT>>>"
+def describe_boxes(pictures: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Return the label lines of readable pictures with the ``features`` of what they enclose."""
+    fields = "lines ARRAY<STRUCT<line_no: INT, class_id: INT, features: ARRAY<DOUBLE>>>"
 
     def step(pixels: np.ndarray, portion: list[dict]) -> dict:
-        return {"coloured": [{**box, "rgb": median_colour(pixels, box)} for box in portion]}
+        return {"lines": [{**box, "features": box_features(pixels, box)} for box in portion]}
 
     # A picture with very many boxes is repeated, so that no row holds them all.
     portions = (
         boxes.withColumns(edge_format())
-        .groupBy(*IMAGE_KEY, F.expr(f"line_no DIV {_BOXES_PER_ROW}"))
+        .groupBy(*IMAGE_KEY, F.floor(F.col("line_no") / _BOXES_PER_ROW))
         .agg(F.collect_list(F.struct("line_no", "class_id", *COORDINATES)).alias("portion"))
         .select(*IMAGE_KEY, "portion")
     )
     described = map_pictures(pictures.join(portions, IMAGE_KEY), lambda: step, fields, ["portion"])
-    return described.selectExpr(*IMAGE_KEY, "inline(coloured)")
+    return described.select(*IMAGE_KEY, F.inline("lines"))
 
 
-def _with_features(rows: DataFrame, features: str) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({features})")))
+def augment(examples: DataFrame, settings: Mapping[str, float], seed: int, epoch: int) -> DataFrame:
+    """Show each picture's regions as if it had another saturation, brightness and scale.
 
+    ``hsv_s``, ``hsv_v`` and ``scale`` give the largest change of each, as a share. Flips and shifts
+    would leave the features as they are. The draw is a hash, so a retried task repeats it.
+    """
 
-def fit_classifier(
-    examples: DataFrame, features: str, weight: str = "1", iterations: int = ITERATIONS
-) -> LogisticRegressionModel:
-    """Fit a softmax regression of a written table's ``class_id`` on some feature expressions."""
-    # Every iteration is a job over all partitions, so there should be no more than needed.
-    examples = examples.coalesce(examples.count() // _EXAMPLES_PER_TASK + 1)
-    data = _with_features(examples, features).selectExpr(
-        "features", "DOUBLE(class_id) AS label", f"DOUBLE({weight}) AS weight"
-    )
-    learner = LogisticRegression(
-        family="multinomial", weightCol="weight", maxIter=iterations, regParam=REGULARIZATION
-    )
-    return learner.fit(data)
+    def gain(name: str) -> Column:
+        noise = F.pmod(F.xxhash64(F.lit(f"{seed}:{epoch}:{name}"), "image_id"), 2001) / 1000 - 1
+        return (1 + settings[name] * noise).alias(name)
 
+    white = MID_GREY / COLOUR_UNIT
+    brightest = "greatest(features[0], features[1], features[2])"
+    saturated = [f"{brightest} - ({brightest} - features[{i}]) * gains.hsv_s" for i in range(3)]
+    lit = [f"greatest({channel} + {white}, 0) * gains.hsv_v - {white}" for channel in saturated]
+    colour = [f"least({channel}, {white})" for channel in lit]
+    size = [f"least(features[{i}] * gains.scale, 1)" for i in (3, 4)]
+    drawn = examples.withColumn("gains", once(F.struct(*map(gain, ("hsv_s", "hsv_v", "scale")))))
+    features = F.array(*map(F.expr, [*colour, *size, "features[5]"]))
+    return drawn.withColumn("features", features).drop("gains")
 
-def classify(rows: DataFrame, model: LogisticRegressionModel, features: str) -> DataFrame:
-    """Add the ``predicted_class`` and its ``probability``."""
-    verdict = {
-        "predicted_class": F.expr("INT(prediction)"),
-        "probability": F.nanvl(F.array_max(vector_to_array("probability")), F.lit(1.0)),
-    }
-    scored = model.transform(_with_features(rows, features)).withColumns(verdict)
-    return scored.select(*rows.columns, *verdict)
 
+def _for_fitting(examples: DataFrame) -> DataFrame:
+    """Every iteration is a job over all partitions, so a small table is given few."""
+    n_examples = examples.count()
+    if not n_examples:
+        raise ValueError("nothing to learn from: no readable training picture is labelled")
+    return examples.coalesce(n_examples // _FEWEST_EXAMPLES_PER_TASK + 1)
 
-def detect_in_regions(
-    regions: DataFrame, model: LogisticRegressionModel, names: Sequence[str] = CLASS_INDEX
-) -> DataFrame:
-    """Keep the regions that are not background; a region that fills its box ranks higher."""
-    found = classify(regions, model, REGION_FEATURES).where(f"predicted_class < {len(names)}")
-    return found.selectExpr(
-        "detection_id",
-        "image_id",
-        "predicted_class AS class_id",
-        "probability * sqrt(fill) AS confidence",
-        "x1",
-        "y1",
-        "x2",
-        "y2",
+
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("features"))
+
+
+def fit_classifier(
+    examples: DataFrame,
+    weight: Column | None = None,
+    iterations: int = ITERATIONS,
+    names: Sequence[str] = CLASS_INDEX,
+) -> Network:
+    """Fit a softmax regression of a written table's ``class_id`` on its ``features``."""
+    learner = LogisticRegression(
+        family="multinomial",
+        labelCol="class_id",
+        weightCol="_weight",
+        maxIter=iterations,
+        regParam=REGULARIZATION,
     )
+    weighted = _for_fitting(examples).withColumn("_weight", F.lit(1) if weight is None else weight)
+    model = learner.fit(_as_vectors(weighted))
+    # If all examples share one class, MLlib gives it an infinite bias.
+    biases = model.interceptVector.toArray().clip(-1e6, 1e6)
+    return Network(names, [(model.coefficientMatrix.toArray().T, biases)])
 
 
-def finetune_colours(
+def finetune(
+    network: Network,
     examples: DataFrame,
-    weights: dict,
     epochs: int,
-    learning_rate: float,
-    brightness: float,
+    augmentation: Mapping[str, float],
     seed: int,
-    names: Sequence[str] = CLASS_INDEX,
-) -> Iterator[dict]:
-    """Yield a colour detector's weights after each epoch over ``box_colours``.
+    iterations: int = ITERATIONS_PER_EPOCH,
+) -> Iterator[Network]:
+    """Yield the network after each epoch: some L-BFGS steps on newly augmented examples."""
+    examples = _for_fitting(examples)
+    parts = [part for layer in network.layers for part in layer]
+    weights = np.concatenate([part.ravel() for part in parts])
+    ends = np.cumsum([part.size for part in parts])
+    learner = MultilayerPerceptronClassifier(
+        labelCol="class_id",
+        layers=[N_FEATURES, *[len(biases) for _, biases in network.layers]],
+        maxIter=iterations,
+    )
+    for epoch in range(epochs):
+        shown = _as_vectors(augment(examples, augmentation, seed, epoch))
+        weights = learner.setInitialWeights(weights).fit(shown).weights.toArray()
+        parts = [new.reshape(old.shape) for new, old in zip(np.split(weights, ends), parts)]
+        yield Network(network.names, list(zip(parts[::2], parts[1::2])))
 
-    Every epoch shows each box at a new brightness, up to that share darker or lighter. It moves
-    each class's colour toward the median of its boxes, and the tolerance toward covering nine
-    boxes in ten. Pretrained classes outside ``names`` keep their colours.
-    """
-    weights = copy.deepcopy(weights)
-    known = {entry["name"].lower() for entry in weights["classes"]}
-    weights["classes"] += [{"name": n, "rgb": [128] * 3} for n in names if n.lower() not in known]
-    by_name = {entry["name"].lower(): entry for entry in weights["classes"]}
-    tuned = [by_name[name.lower()] for name in names]
 
-    def toward(value: float, goal: float) -> int:
-        return round(value + learning_rate * (goal - value))
+def classify(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:
+    """Replace ``features`` by ``predicted_class`` and ``probability``, once per ``model_id``."""
 
-    medians = [F.approx_percentile(F.get("rgb", channel), 0.5) for channel in range(3)]
-    gap = F.array_max(F.zip_with("rgb", "colour", lambda seen, expected: F.abs(seen - expected)))
-    for epoch in range(epochs):
-        colours = {class_id: entry["rgb"] for class_id, entry in enumerate(tuned)}
-        per_class = (
-            _relit(examples, brightness, seed, epoch)
-            .withColumn("colour", lookup(colours, "class_id"))
-            .groupBy("class_id")
-            .agg(F.array(*medians).alias("rgb"), F.approx_percentile(gap, 0.9).alias("gap"))
-            .collect()
-        )
-        for found in per_class:
-            entry = tuned[found.class_id]
-            entry["rgb"] = [toward(old, goal) for old, goal in zip(entry["rgb"], found.rgb)]
-        if per_class:
-            typical_gap = float(np.median([found.gap for found in per_class]))
-            weights["tolerance"] = toward(weights["tolerance"], typical_gap)
-        yield copy.deepcopy(weights)
-
-
-def _relit(examples: DataFrame, brightness: float, seed: int, epoch: int) -> DataFrame:
-    """Scale each box's ``rgb`` by a factor that looks random but is the same on a retry."""
-    noise = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "image_id", "line_no"), 2001) / 1000 - 1
-    factor = 1 + brightness * noise
-    return examples.withColumn("rgb", F.transform("rgb", lambda v: F.least(v * factor, F.lit(255))))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = batch["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+            passed = batch.drop_columns("features")
+            for model_id, network in networks.items():
+                classes, probabilities = network.classify(features)
+                yield (
+                    passed.append_column("model_id", pa.repeat(model_id, batch.num_rows))
+                    .append_column("predicted_class", pa.array(classes, pa.int32()))
+                    .append_column("probability", pa.array(probabilities))
+                )
+
+    added = "model_id STRING, predicted_class INT, probability DOUBLE"
+    return rows.mapInArrow(apply, f"{rows.drop('features').schema.toDDL()}, {added}")
+
+
+def detect_in_regions(
+    regions: DataFrame, networks: Mapping[str, Network], names: Sequence[str] = CLASS_INDEX
+) -> DataFrame:
+    """Keep the regions that a network does not call background, with a ``confidence``."""
+    found = classify(regions, networks).where(F.col("predicted_class") < len(names))
+    verdict = {
+        "detection_id": F.concat_ws("/", "model_id", "detection_id"),
+        "confidence": F.col("probability") * F.col("objectness"),
+    }
+    return found.withColumns(verdict).drop("probability", "objectness")

@@ -45,12 +45,12 @@ def best_claims(
 ) -> DataFrame:
     """Return the ``box`` that each detection overlaps most, if its ``iou`` is high enough."""
     claimants = detections.select("model_id", *SCENE, *RANK, *CORNERS)
-    return best_overlaps(claimants, truth, scene, min_iou, limits).drop(*CORNERS)
+    return best_overlaps(claimants, truth, scene, min_iou, limits)
 
 
-def first_claimants(claims: DataFrame) -> DataFrame:
+def first_claimants(claims: DataFrame, scene: Sequence[str] = SCENE) -> DataFrame:
     """Return the highest-ranked claim on each box, per model."""
-    return first_by(claims, ["model_id", "image_id", "box"], RANK).drop("n_rows")
+    return first_by(claims, ["model_id", *scene, "box"], RANK).drop("n_rows")
 
 
 def match_detections(

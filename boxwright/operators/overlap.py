@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from boxwright.functions.boxes import IOU_SLACK, iou
+from boxwright.functions.planning import once
 from boxwright.imaging.box_index import CEILING_MARGIN, BoxIndex
 from boxwright.operators.ranking import number_rows
 from boxwright.operators.skew import as_lookup, divide, first_by, oversized_groups
@@ -29,14 +30,15 @@ from boxwright.schemas import COORDINATES
 # A detection's corners in the order of the edges that they correspond to.
 DETECTION_EDGES = ("x1", "x2", "y1", "y2")
 LOOKUPS_PER_BATCH = 256
+_DETECTIONS_PER_BOX = 8
 
 
 @dataclass(frozen=True)
 class SceneLimits:
     """When a scene is divided, and how finely. No result depends on these."""
 
-    crowd: int = 512
-    block: int = 250_000
+    crowd: int = 1024  # boxes in a scene that is still joined directly
+    block: int = 250_000  # boxes that one task holds
     lookups_per_task: int = 20_000
 
 
@@ -45,11 +47,24 @@ def iou_floor(min_iou: float) -> float:
     return max(min_iou - IOU_SLACK, sys.float_info.min)
 
 
+def crowded_scenes(
+    detections: DataFrame, truth: DataFrame, scene: Sequence[str], limits: SceneLimits
+) -> DataFrame | None:
+    """Return the scenes with too many boxes, or several times too many detections, if any."""
+    members = truth.select(*scene, F.lit(_DETECTIONS_PER_BOX).alias("weight")).unionByName(
+        detections.select(*scene, F.lit(1).alias("weight"))
+    )
+    return oversized_groups(members, scene, _DETECTIONS_PER_BOX * limits.crowd, "weight")
+
+
 def overlapping_pairs(
     detections: DataFrame, truth: DataFrame, scene: Sequence[str], min_iou: float
 ) -> DataFrame:
-    """Join detections to the boxes with enough ``iou``. Only for scenes of a checked size."""
-    pairs = detections.join(truth, list(scene)).withColumn("iou", iou())
+    """Join detections to the boxes with enough ``iou``, in scenes that are not crowded.
+
+    The pairs come partitioned by scene, so whatever groups them within a scene needs no shuffle.
+    """
+    pairs = detections.repartition(*scene).join(truth, list(scene)).withColumn("iou", iou())
     return pairs.where(F.col("iou") >= iou_floor(min_iou))
 
 
@@ -60,19 +75,22 @@ def best_overlaps(
     min_iou: float,
     limits: SceneLimits = SceneLimits(),
 ) -> DataFrame:
-    """Keep the detections that overlap a box by ``min_iou``, with the best ``box`` and ``iou``."""
+    """Keep the detections that reach ``min_iou``; the best ``box`` and ``iou`` replace corners."""
     truth = truth.select(*scene, *COORDINATES, "box")
-    columns = [*detections.columns, "box", "iou"]
-    crowded = oversized_groups(truth, scene, limits.crowd)
+    columns = [*detections.drop(*DETECTION_EDGES).columns, "box", "iou"]
+
+    def best(candidates: DataFrame) -> DataFrame:
+        ranked = candidates.select(*columns, (-F.col("iou")).alias("_gap"))
+        return first_by(ranked, [*scene, "detection_id"], ["_gap", "box"]).select(columns)
+
+    crowded = crowded_scenes(detections, truth, scene, limits)
     if crowded is None:
-        found = overlapping_pairs(detections, truth, scene, min_iou).select(columns)
-    else:
-        seekers, other_detections = divide(detections, crowded, scene)
-        crowd, other_boxes = divide(truth, crowded, scene)
-        found = overlapping_pairs(other_detections, other_boxes, scene, min_iou).select(columns)
-        found = found.unionByName(BoxBlocks(crowd, scene, limits).search(seekers, min_iou))
-    ranked = found.withColumn("_gap", -F.col("iou"))
-    return first_by(ranked, ["detection_id"], ["_gap", "box"]).select(columns)
+        return best(overlapping_pairs(detections, truth, scene, min_iou))
+    many_detections, few_detections = divide(detections, crowded, scene)
+    many_boxes, few_boxes = divide(truth, crowded, scene)
+    return best(overlapping_pairs(few_detections, few_boxes, scene, min_iou)).unionByName(
+        best(BoxBlocks(many_boxes, scene, limits).search(many_detections, min_iou))
+    )
 
 
 class BoxBlocks:
@@ -96,8 +114,8 @@ class BoxBlocks:
         ]
         return (
             detections.join(ranges, self._scene)
-            # Plain columns would be pasted into the formula, making its code too long to compile.
-            .select(*detections.columns, "_block", F.inline(F.array(F.struct(*closest))))
+            .withColumn("closest", once(F.struct(*closest)))
+            .select(*detections.columns, "_block", "closest.*")
             .withColumn("_ceiling", F.nullifzero(iou()) + CEILING_MARGIN)
             .where(F.col("_ceiling") >= iou_floor(min_iou))
             .select(*detections.columns, "_block", "_ceiling")

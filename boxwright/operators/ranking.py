@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from boxwright.runtime import materialize, task_count
 
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 200_000
+_MOST_ROWS_PER_RANGE = 5_000_000
 _LANES = 128
 
 
@@ -39,7 +40,7 @@ def running_totals(
     if n_rows <= rows_per_task:
         return summed_within(rows, keys)
 
-    n_ranges = max(task_count(rows.sparkSession), n_rows // rows_per_task)
+    n_ranges = max(task_count(rows.sparkSession), n_rows // _MOST_ROWS_PER_RANGE)
     # Range bounds come from a sample, so the ranges are written down before they are used twice.
     ranged = rows.repartitionByRange(n_ranges, *keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))

@@ -8,13 +8,23 @@ from pyspark.sql import functions as F
 from boxwright.runtime import materialize, task_count
 
 ROWS_PER_LANE = 2048
+_FEW_GROUPS = 1000
 _COPIES_PER_ROW = 10_000
 
 
-def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
-    """Return the keys that have more than ``limit`` rows, with ``n_rows``; None if none has."""
-    groups = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > limit)
-    return None if groups.isEmpty() else materialize(groups)
+def oversized_groups(
+    rows: DataFrame, keys: Sequence[str], limit: int, weight: str | None = None
+) -> DataFrame | None:
+    """Return the keys that have more than ``limit`` rows, with ``n_rows``; None if none has.
+
+    Given a ``weight`` column, each row counts that many times.
+    """
+    size = F.sum(weight) if weight else F.count("*")
+    groups = rows.groupBy(*keys).agg(size.alias("n_rows")).where(F.col("n_rows") > limit)
+    first = groups.limit(_FEW_GROUPS).toArrow()
+    if first.num_rows == _FEW_GROUPS:
+        return materialize(groups)
+    return rows.sparkSession.createDataFrame(first, groups.schema) if first.num_rows else None
 
 
 def divide(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

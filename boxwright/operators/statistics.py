@@ -102,10 +102,13 @@ def _one_row_per_measure(measures: Sequence[str], value: str = "value") -> str:
 
 
 def approx_size_quantiles(boxes: DataFrame, percents: Sequence[int] = SIZE_PERCENTS) -> DataFrame:
-    """Estimate quantiles of width and height per ``label_id``, to about 0.1% in rank."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
+    """Estimate quantiles of width and height per ``label_id``, to about 0.3% in rank.
+
+    Tasks exchange one KLL sketch (Karnin, Lang and Liberty, 2016) per class and measure.
+    """
+    shares = F.lit([percent / 100 for percent in percents])
     sketches = [
-        F.expr(f"approx_percentile({name}, array({shares}), 1000) AS {name}")
+        F.kll_sketch_get_quantile_double(F.kll_sketch_agg_double(name, 1024), shares).alias(name)
         for name in ("width", "height")
     ]
     return (

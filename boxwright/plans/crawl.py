@@ -58,7 +58,7 @@ def _downloads(hits: DataFrame, fetch: Fetcher) -> DataFrame:
 
 def _media(hits: DataFrame, fetch: Fetcher, frames: DataFrame) -> DataFrame:
     """Return every download and key frame that the hits lead to, with the ``outcome``."""
-    wanted = _sources(hits, "videos").repartition(task_count(hits.sparkSession))
+    wanted = _sources(hits, "videos").repartition(task_count(hits.sparkSession), "origin")
     judged = frames.selectExpr("*", "IF(frame_no IS NULL, 'too_short', 'ok') AS outcome")
     return (
         wanted.join(judged.withColumnRenamed("video_id", "origin"), "origin", "left")

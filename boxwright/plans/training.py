@@ -1,23 +1,22 @@
 """Training and validating models on a dataset folder.
 
-``pictures`` and ``label_files`` are those of ``boxwright.sources.dataset``. Every training run
-needs a folder of its own.
+``pictures`` and ``label_files`` are those of ``boxwright.sources.dataset``. A run folder holds
+``args.yaml``, ``results.csv`` and ``weights/best.pt``, which the serving jobs accept as a model.
 """
 
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import edge_format
 from boxwright.functions.classes import CLASS_INDEX, MIN_CONFIDENCE, class_id_of, lookup
-from boxwright.imaging.detector import ModelLoader, colour_detector
+from boxwright.imaging.detector import ModelLoader
+from boxwright.imaging.network import Network
 from boxwright.operators import learning
-from boxwright.operators.detection import detect_objects, detect_with_each, filter_detections
+from boxwright.operators.detection import detect_objects, filter_detections
 from boxwright.operators.evaluation import mean_average_precision, precision_and_recall
-from boxwright.operators.matching import best_claims, rankable
 from boxwright.operators.pictures import readable
 from boxwright.operators.sampling import SPLIT_SEED
 from boxwright.operators.statistics import count_boxes, with_class_weights
@@ -29,7 +28,9 @@ from boxwright.sinks.tables import write_table
 from boxwright.sources.dataset import IMAGE_KEY, usable_boxes
 from boxwright.sources.files import as_text, scan_folder
 from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY, run_files, scan_training_results
-from boxwright.storage import claim_folder, list_names, write_text
+from boxwright.storage import claim_folder, list_names, read_text, write_text
+
+BEST_WEIGHTS = "weights/best.pt"
 
 _TRAIN, _VAL = "split = 'train'", "split = 'val'"
 
@@ -39,11 +40,6 @@ def _start_run(output: str) -> None:
         raise FileExistsError(f"{output} is in use; every training run needs its own folder")
 
 
-def _require_examples(examples: DataFrame) -> None:
-    if examples.isEmpty():
-        raise ValueError("nothing to learn from: no readable training picture has a usable box")
-
-
 def _truth(label_files: DataFrame) -> DataFrame:
     """Return the distinct usable boxes of label files, in the form that matching expects."""
     boxes = usable_boxes(label_files).drop("line_no").distinct().withColumns(edge_format())
@@ -51,12 +47,40 @@ def _truth(label_files: DataFrame) -> DataFrame:
     return boxes.select(*IMAGE_KEY, "class_id", *COORDINATES, box)
 
 
-def _as_raw_detections(found: DataFrame) -> DataFrame:
-    """Give a detector's own classes their training ids, dropping the others, and write them."""
-    class_id = class_id_of(F.lower("label_name"), [name.lower() for name in CLASS_INDEX])
-    known = found.withColumn("class_id", class_id).where("class_id IS NOT NULL")
-    sized = known.withColumnsRenamed({"width": "image_width", "height": "image_height"})
-    return materialize(sized.withColumn("detection_id", F.monotonically_increasing_id()))
+def _regions_and_truth(pictures: DataFrame, label_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the candidate regions and the boxes of the readable, labelled pictures."""
+    proposed = learning.picture_regions(pictures).join(label_files, IMAGE_KEY, "left_semi")
+    proposed, truth = concurrently(
+        pictures.sparkSession,
+        lambda: materialize(proposed),
+        lambda: materialize(_truth(label_files)),
+    )
+    return learning.region_rows(proposed), truth.join(proposed, IMAGE_KEY, "left_semi")
+
+
+def _validation_scores(found: DataFrame, truth: DataFrame, model_ids: Sequence[str]) -> list[dict]:
+    """Return each model's mAP, given what ``detect_in_regions`` found."""
+    unit_size = {"image_width": F.lit(1), "image_height": F.lit(1)}
+    raw = found.where(_VAL).withColumns({"class_id": F.col("predicted_class"), **unit_size})
+    scores = mean_average_precision(raw, truth.where(_VAL))
+    return _per_model(scores, model_ids, default=0.0)
+
+
+def _box_losses(found: DataFrame, model_ids: Sequence[str]) -> list[dict]:
+    """Return one minus the mean IoU of each model's detections, a wrong one counting as 0."""
+    loss = "1 - avg(IF(predicted_class = class_id, iou, 0))"
+    losses = found.groupBy("model_id").agg(
+        F.expr(f"{loss} FILTER (WHERE {_TRAIN}) AS train_box_loss"),
+        F.expr(f"{loss} FILTER (WHERE {_VAL}) AS val_box_loss"),
+    )
+    return _per_model(losses, model_ids, default=1.0)
+
+
+def _per_model(metrics: DataFrame, model_ids: Sequence[str], default: float) -> list[dict]:
+    """Fetch a row of metrics per model. One that found nothing gets the default."""
+    names = metrics.drop("model_id").columns
+    rows = {row.model_id: row for row in metrics.fillna(default).collect()}
+    return [{n: rows[key][n] if key in rows else default for n in names} for key in model_ids]
 
 
 def _write_results(folder: str, epochs: Sequence[Mapping[str, float]]) -> None:
@@ -68,7 +92,8 @@ def _write_results(folder: str, epochs: Sequence[Mapping[str, float]]) -> None:
 
 
 def _write_settings(folder: str, **settings) -> None:
-    write_text(folder, "args.yaml", "".join(f"{key}: {value}\n" for key, value in settings.items()))
+    entries = {"names": list(CLASS_INDEX), "optimizer": "L-BFGS", **settings}
+    write_text(folder, "args.yaml", "".join(f"{key}: {value}\n" for key, value in entries.items()))
 
 
 def validate_detector(
@@ -77,59 +102,52 @@ def validate_detector(
     load_model: ModelLoader,
     min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Return precision and recall per class on the readable, labelled validation pictures."""
+    """Return precision and recall per class on the readable, labelled validation pictures.
+
+    The model's own classes are matched to the dataset's by name, ignoring case.
+    """
     labels = label_files.where(_VAL)
     scored = readable(detect_objects(pictures.where(_VAL), load_model))
-    scored = materialize(scored.join(labels, IMAGE_KEY, "left_semi"))
-    found = scored.selectExpr("image_id", "width", "height", "'' AS model_id", "inline(detections)")
-    detections, truth = concurrently(
+    scored, truth = concurrently(
         pictures.sparkSession,
-        lambda: _as_raw_detections(filter_detections(found, min_confidence)),
-        lambda: materialize(_truth(labels.join(scored, IMAGE_KEY, "left_semi"))),
+        lambda: materialize(scored.join(labels, IMAGE_KEY, "left_semi")),
+        lambda: materialize(_truth(labels)),
+    )
+    found = scored.selectExpr("*", "posexplode(detections) AS (position, found)").selectExpr(
+        "concat(image_id, '/', position) AS detection_id",
+        "'' AS model_id",
+        "image_id",
+        "width AS image_width",
+        "height AS image_height",
+        "found.*",
     )
-    return precision_and_recall(detections, truth)
+    class_id = class_id_of(F.lower("label_name"), [name.lower() for name in CLASS_INDEX])
+    kept = filter_detections(found, min_confidence, CLASS_INDEX).withColumn("class_id", class_id)
+    return precision_and_recall(materialize(kept), truth.join(scored, IMAGE_KEY, "left_semi"))
 
 
 def train_detector(
     pictures: DataFrame, label_files: DataFrame, output: str, iterations: int = learning.ITERATIONS
 ) -> DataFrame:
-    """Train a two-stage detector and return its detections on the validation split.
+    """Train a two-stage detector from scratch and return its detections on the validation split.
 
     Patches of one shade are proposed as regions, and a classifier learns from the training split
-    which are vehicles. Writes ``model``, ``args.yaml``, ``detections`` and ``results.csv``. The
-    detections come from the model as reloaded from storage.
+    which are vehicles. ``output`` becomes the run folder. The detections come from the weights as
+    read back from it.
     """
-    spark = pictures.sparkSession
     _start_run(output)
-    pictures = pictures.where(f"{_TRAIN} OR {_VAL}")
-    proposed = learning.picture_regions(pictures).join(label_files, IMAGE_KEY, "left_semi")
-    proposed, truth = concurrently(
-        spark, lambda: materialize(proposed), lambda: materialize(_truth(label_files))
-    )
-    regions = learning.region_rows(proposed)
+    regions, truth = _regions_and_truth(pictures.where(f"{_TRAIN} OR {_VAL}"), label_files)
     examples = materialize(learning.label_regions(regions.where(_TRAIN), truth.where(_TRAIN)))
-    _require_examples(examples)
-
-    fitted = learning.fit_classifier(examples, learning.REGION_FEATURES, iterations=iterations)
-    fitted.save(f"{output}/model")
-    _write_settings(
-        output,
-        names=list(CLASS_INDEX),
-        features=learning.REGION_FEATURES,
-        optimizer="L-BFGS",
-        iterations=iterations,
-        regularization=learning.REGULARIZATION,
-    )
-    model = LogisticRegressionModel.load(f"{output}/model")
-    found = learning.detect_in_regions(regions.where(_VAL), model)
-    found = write_table(found, f"{output}/detections")
+    network = learning.fit_classifier(examples, iterations=iterations)
+    write_text(output, BEST_WEIGHTS, network.to_json())
+    _write_settings(output, iterations=iterations, regularization=learning.REGULARIZATION)
 
-    raw = found.selectExpr("*", "'' AS model_id", "1 AS image_width", "1 AS image_height")
-    expected = truth.where(_VAL).join(proposed, IMAGE_KEY, "left_semi")
-    scores = [row.asDict() for row in mean_average_precision(raw, expected).collect()]
-    _write_results(output, scores or [{"map50": 0.0, "map50_95": 0.0}])
+    reloaded = {"best": Network.from_json(read_text(f"{output}/{BEST_WEIGHTS}"))}
+    found = learning.detect_in_regions(regions.where(_VAL), reloaded)
+    found = write_table(found, f"{output}/detections")
+    _write_results(output, _validation_scores(found, truth, list(reloaded)))
     edges = ["x1 AS x_min", "x2 AS x_max", "y1 AS y_min", "y2 AS y_max"]
-    return found.selectExpr("image_id", "class_id", "confidence", *edges)
+    return found.selectExpr("image_id", "predicted_class AS class_id", "confidence", *edges)
 
 
 def train_weighted_box_classifier(
@@ -137,24 +155,60 @@ def train_weighted_box_classifier(
 ) -> DataFrame:
     """Learn a box's class from its colour and size, weighting rare classes up.
 
-    Writes ``model`` and ``class_weights.json``, and returns the validation boxes as classified.
+    Writes ``classifier.json`` and ``class_weights.json``, and returns the validation boxes as
+    classified.
     """
     _start_run(output)
     boxes = usable_boxes(label_files.where(f"{_TRAIN} OR {_VAL}"))
-    examples = materialize(learning.box_colours(pictures, boxes))
-    _require_examples(examples.where(_TRAIN))
-    balance = with_class_weights(count_boxes(examples.where(_TRAIN), "class_id")).collect()
-    weights = {row.class_id: row.weight for row in sorted(balance)}
-    weighted = examples.withColumn("class_weight", lookup(weights, "class_id"))
-
-    features = learning.BOX_FEATURES
-    model = learning.fit_classifier(weighted.where(_TRAIN), features, "class_weight", iterations)
-    model.save(f"{output}/model")
+    examples = materialize(learning.describe_boxes(pictures, boxes))
+    balance = with_class_weights(count_boxes(examples.where(_TRAIN), "class_id"))
+    weights = {row.class_id: row.weight for row in sorted(balance.collect())}
+    class_weight = lookup(weights, "class_id").alias("class_weight")
+
+    network = learning.fit_classifier(examples.where(_TRAIN), class_weight, iterations)
+    write_text(output, "classifier.json", network.to_json())
     named = {CLASS_INDEX[class_id]: weight for class_id, weight in weights.items()}
     write_text(output, "class_weights.json", json.dumps(named))
-    return learning.classify(weighted.where(_VAL), model, features).selectExpr(
-        "image_id", "line_no", "class_id AS true_class", "class_weight", "predicted_class"
+    verdicts = learning.classify(examples.where(_VAL), {"best": network})
+    true_class = F.col("class_id").alias("true_class")
+    return verdicts.select("image_id", "line_no", true_class, class_weight, "predicted_class")
+
+
+def finetune_detector(
+    pictures: DataFrame,
+    label_files: DataFrame,
+    pretrained: str,
+    run: str,
+    epochs: int,
+    iterations: int,
+    seed: int,
+) -> int:
+    """Tune pretrained weights on a dataset, with its augmentation, and return the best epoch.
+
+    ``weights/last.pt`` is renewed after every epoch. The epochs are then validated together, as
+    rival models, which takes one pass instead of one each.
+    """
+    regions, truth = _regions_and_truth(pictures, label_files)
+    examples = materialize(learning.label_regions(regions, truth))
+    start = Network.pretrained(pretrained, CLASS_INDEX)
+    tuning = learning.finetune(
+        start, examples.where(_TRAIN), epochs, export.AUGMENTATION, seed, iterations
     )
+    history = {}
+    for epoch, network in enumerate(tuning, 1):
+        history[str(epoch)] = network
+        write_text(run, "weights/last.pt", network.to_json())
+
+    found = materialize(learning.detect_in_regions(examples, history))
+    scores, losses = concurrently(
+        pictures.sparkSession,
+        lambda: _validation_scores(found, truth, list(history)),
+        lambda: _box_losses(found, list(history)),
+    )
+    best = max(range(1, epochs + 1), key=lambda epoch: scores[epoch - 1]["map50_95"])
+    write_text(run, BEST_WEIGHTS, history[str(best)].to_json())
+    _write_results(run, [score | loss for score, loss in zip(scores, losses)])
+    return best
 
 
 def finetune_and_register_detector(
@@ -165,85 +219,35 @@ def finetune_and_register_detector(
     output: str,
     model_name: str = "vehicle_detector",
     run_id: str = "finetune",
-    epochs: int = 5,
-    learning_rate: float = 0.5,
-    brightness: float = 0.05,
+    epochs: int = 3,
+    iterations: int = learning.ITERATIONS_PER_EPOCH,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Export the stores, fine-tune a colour detector on that export, and register the run.
+    """Export the stores, fine-tune a detector on that export, and register the run.
 
-    The run folder ``runs/<model_name>/<run_id>`` gets ``args.yaml``, a line of ``results.csv``
-    per epoch, and servable ``weights/best.pt`` and ``last.pt``. Returns each epoch's results with
-    the ``version`` and ``stage`` that the run was registered under.
+    Writes ``dataset/``, the run folder ``runs/<model_name>/<run_id>`` and ``tracking/``. Returns
+    each epoch's results with the ``version`` and ``stage`` that the run was registered under.
     """
     spark = images.sparkSession
-    settings = dict(epochs=epochs, lr0=learning_rate, brightness=brightness, seed=seed)
+    settings = dict(epochs=epochs, iterations=iterations, seed=seed)
     claim_folder(output, "finetune_and_register_detector", **settings)
-    dataset, run = f"{output}/dataset", f"{output}/runs/{model_name}/{run_id}"
+    dataset, run = f"{output}/dataset", f"runs/{model_name}/{run_id}"
 
     splits = export.export_training_dataset(images, labels, dataset, seed)
     pictures = export.read_exported_pictures(splits, dataset)
     label_files = materialize(export.read_exported_labels(splits, dataset))
-    training_boxes = usable_boxes(label_files.where(_TRAIN))
-    examples, truth = concurrently(
-        spark,
-        lambda: materialize(learning.box_colours(pictures, training_boxes)),
-        lambda: materialize(_truth(label_files).drop("split")),
-    )
-    _require_examples(examples)
-    tuning = learning.finetune_colours(
-        examples, json.loads(pretrained), epochs, learning_rate, brightness, seed
-    )
-    history = [json.dumps(weights) for weights in tuning]
-    results = _score_epochs(pictures, truth, splits, history)
-
-    best = max(range(epochs), key=lambda epoch: results[epoch]["map50_95"])
-    write_text(run, "weights/best.pt", history[best])
-    write_text(run, "weights/last.pt", history[-1])
-    _write_settings(run, experiment="finetune", name=run_id, optimizer="median_step", **settings)
-    _write_results(run, results)
+    _write_settings(f"{output}/{run}", experiment="finetune", name=run_id, **settings)
+    best = finetune_detector(pictures, label_files, pretrained, f"{output}/{run}", **settings)
 
     log = RunLog(spark, f"{output}/tracking")
-    files = materialize(as_text(scan_folder(spark, output, [f"runs/{model_name}/{run_id}"])))
-    log_training_runs(run_files(files), registry, log)
-    registered = scan_training_results(run_files(files)).join(log.versions.read(), RUN_KEY)
-    return registered.selectExpr(
+    files = run_files(materialize(as_text(scan_folder(spark, output, [run]))))
+    log_training_runs(files, registry, log)
+    registered = scan_training_results(files).join(log.versions.read(), RUN_KEY)
+    return registered.select(
         *RUN_KEY,
-        "row_no AS epoch",
+        F.col("row_no").alias("epoch"),
         *RESULT_COLUMNS,
-        f"row_no = {best + 1} AS is_best",
+        (F.col("row_no") == best).alias("is_best"),
         "version",
         "stage",
     )
-
-
-def _score_epochs(
-    pictures: DataFrame, truth: DataFrame, splits: DataFrame, history: Sequence[str]
-) -> list[dict[str, float]]:
-    """Evaluate the weights of all epochs as rival models, in one pass over the pictures.
-
-    The box loss is the mean, over a split's detections, of one minus the IoU of their best box.
-    """
-    loaders = {str(epoch): colour_detector(weights) for epoch, weights in enumerate(history)}
-    detections = _as_raw_detections(detect_with_each(pictures, loaders))
-
-    def losses() -> list:
-        claims = best_claims(rankable(detections), truth, 0.0).select("detection_id", "iou")
-        loss = "1 - avg(coalesce(iou, 0)) FILTER (WHERE {})"
-        per_epoch = detections.join(claims, "detection_id", "left").groupBy("model_id")
-        return per_epoch.agg(
-            F.expr(f"{loss.format(_TRAIN)} AS train_box_loss"),
-            F.expr(f"{loss.format(_VAL)} AS val_box_loss"),
-        ).collect()
-
-    def precisions() -> list:
-        expected = truth.join(splits.where(_VAL), "image_id", "left_semi")
-        return mean_average_precision(detections.where(_VAL), expected).collect()
-
-    nothing_found = dict(map50=0.0, map50_95=0.0, train_box_loss=1.0, val_box_loss=1.0)
-    results = [dict(nothing_found) for _ in history]
-    for rows in concurrently(pictures.sparkSession, losses, precisions):
-        for row in rows:
-            measured = {name: value for name, value in row.asDict().items() if value is not None}
-            results[int(measured.pop("model_id"))].update(measured)
-    return results

@@ -46,7 +46,7 @@ def finetune_and_register_detector(
     pretrained: str = DEFAULT_WEIGHTS,
     **settings,
 ) -> DataFrame:
-    """Export the stores, fine-tune a colour detector on them and register it as a new version."""
+    """Export the stores, fine-tune a detector on them and register it as a new version."""
     files = read_table(spark, data_dir, "text_files")
     return training.finetune_and_register_detector(
         read_spread(spark, data_dir, "stored_images"),

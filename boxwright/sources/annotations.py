@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
+from boxwright.functions.planning import once
 from boxwright.schemas import ANNOTATION_HEADERS, CLASSES, COORDINATES, FLAG_HEADERS, LABEL_HEADERS
 from boxwright.sources.files import files_like
 
@@ -42,23 +43,21 @@ def _read_headed_csv(spark: SparkSession, path: str, headers: Mapping[str, str])
 
 def scan_annotations(files: DataFrame, folder: str = "annotations") -> DataFrame:
     """Parse CSV shards that each have their own header into boxes, flagged ``is_complete``."""
-    headers = F.lit(list(ANNOTATION_HEADERS.values()))
-    positions = F.transform(headers, lambda name: F.array_position("header", name))
-    rows = (
+    positions = [F.array_position("header", header) for header in ANNOTATION_HEADERS.values()]
+    values = []
+    for index, name in enumerate(ANNOTATION_HEADERS):
+        cell = F.expr(f"get(cells, INT(positions[{index}]) - 1)")
+        value = text.finite_number(cell) if name in COORDINATES else F.nullif(cell, F.lit(""))
+        values.append(value.alias(name))
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ANNOTATION_HEADERS)
+    return (
         files_like(files, f"{folder}/*.csv")
         .withColumn("header", text.csv_cells(text.header_line("file_text")))
-        .withColumn("positions", positions)
-        .select("file_path", "positions", F.explode(text.data_lines("file_text")).alias("line"))
+        .withColumn("positions", F.array(*positions))
+        .withColumn("line", F.explode(text.data_lines("file_text")))
         .withColumn("cells", text.csv_cells("line"))
-    )
-    cells = [
-        f"nullif(get(cells, INT(positions[{index}]) - 1), '') AS {name}"
-        for index, name in enumerate(ANNOTATION_HEADERS)
-    ]
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ANNOTATION_HEADERS)
-    return (
-        rows.selectExpr("file_path", *cells)
-        .withColumns({name: text.finite_number(name) for name in COORDINATES})
+        .withColumn("box", once(F.struct(*values)))
+        .select("file_path", "box.*")
         .withColumn("is_complete", F.expr(is_complete))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxwright.functions import text
 from boxwright.functions.classes import CLASS_INDEX
+from boxwright.functions.planning import once
 from boxwright.schemas import MEASURES
 from boxwright.sources.files import files_like, pictures_like
 
@@ -36,8 +37,8 @@ def scan_yolo_labels(labels: DataFrame) -> DataFrame:
         fields[name] = text.finite_number(F.get("tokens", position))
     return (
         labels.select("file_path", *IMAGE_KEY, numbered)
-        .where(text.is_filled("line"))
-        .withColumn("tokens", text.tokens("line"))
+        .withColumn("tokens", once(text.tokens("line")))
+        .where("size(tokens) > 0")
         .withColumns(fields)
         .drop("line", "tokens")
     )
@@ -47,4 +48,5 @@ def usable_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataF
     """Return the label lines that have a plainly written class id and four finite measures."""
     plain_ids = [str(class_id) for class_id in range(len(names))]
     boxes = scan_yolo_labels(labels).where(F.col("token").isin(plain_ids))
-    return boxes.dropna(subset=list(MEASURES)).select(*IMAGE_KEY, "line_no", "class_id", *MEASURES)
+    measured = boxes.withColumn("measures", once(F.struct(*MEASURES)))
+    return measured.select(*IMAGE_KEY, "line_no", "class_id", "measures.*").dropna()

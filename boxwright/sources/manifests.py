@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
+from boxwright.functions.planning import once
 from boxwright.sources.files import files_like
 
 # How a valid line starts: a split of the object store, a slash and a hexadecimal id.
@@ -44,5 +45,5 @@ def validate_manifest(lines: DataFrame) -> DataFrame:
 
 def manifest_ids(lines: DataFrame) -> DataFrame:
     """Read ids leniently: whatever follows the slash of a line that has exactly one."""
-    parts = lines.withColumn("parts", F.split(text.strip("line"), "/")).where("size(parts) = 2")
-    return parts.selectExpr("file_path", "parts[1] AS image_id")
+    parts = lines.withColumn("parts", once(F.split(text.strip("line"), "/")))
+    return parts.where("size(parts) = 2").selectExpr("file_path", "parts[1] AS image_id")

@@ -12,9 +12,10 @@ from hypothesis.extra.numpy import arrays
 
 from boxwright.imaging.box_index import BoxIndex
 from boxwright.imaging.codec import UnreadablePicture, decode, encode_jpeg, encode_png
-from boxwright.imaging.detector import colour_detector
+from boxwright.imaging.detector import built_in_detector, colour_detector
+from boxwright.imaging.network import Network
 from boxwright.imaging.raster import WHITE, Stretcher, strokes
-from boxwright.imaging.regions import median_colour, propose_regions
+from boxwright.imaging.regions import box_features, propose_regions
 from tests.support import brute_force, made_up, png
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=60)
@@ -122,20 +123,32 @@ def test_any_caption_stays_inside_the_picture(caption, corners):
     assert set("".join(painted(caption, *corners))) <= set("." if is_outside else ".o#")
 
 
-def test_regions_are_the_patches_of_one_shade():
+def test_a_patch_and_its_box_have_the_same_features():
     pixels = png.read(made_up.CAR)
-    [car] = [region for region in propose_regions(pixels) if region["rgb"] == [200, 50, 50]]
-    assert [car[name] for name in ("x1", "x2", "y1", "y2", "fill")] == [0.25, 0.75, 0.25, 0.5, 1]
-    inverted = dict(x_min=0.75, x_max=0.2, y_min=0.25, y_max=0.5)
-    assert median_colour(pixels, inverted) == [200, 50, 50]
-    assert median_colour(pixels, dict(x_min=2, x_max=2, y_min=-1, y_max=-1)) == [100] * 3
+    _, car = propose_regions(pixels)
+    assert [car[corner] for corner in ("x1", "x2", "y1", "y2")] == [0.25, 0.75, 0.25, 0.5]
+    inverted = dict(x_min=0.75, x_max=0.25, y_min=0.25, y_max=0.5)
+    assert box_features(pixels, inverted) == car["features"].tolist()
+    outside = dict(x_min=2, x_max=2, y_min=-1, y_max=-1)
+    assert box_features(pixels, outside)[3:] == [1 / 24, 1 / 16, 1]
 
 
 def test_patches_are_one_region_only_if_they_touch():
     drawing = ["#.#.#.##", "#.#.#.##", "#####..."]
     pixels = np.array([[[255 * (mark == "#")] * 3 for mark in row] for row in drawing], np.uint8)
-    white = [region for region in propose_regions(pixels) if region["rgb"] == [255] * 3]
-    assert [(r["x1"] * 8, r["x2"] * 8, r["fill"]) for r in white] == [(0, 5, 11 / 15), (6, 8, 1)]
+    white = [region for region in propose_regions(pixels) if region["features"][0] > 0]
+    extents = [(region["x1"] * 8, region["x2"] * 8, region["features"][-1]) for region in white]
+    assert extents == [(0, 5, 11 / 15), (6, 8, 1)]
+
+
+def test_a_colour_detector_keeps_its_knowledge_as_a_network():
+    weights = Network.pretrained(made_up.weights(tolerance=30), made_up.NAMES).to_json()
+    assert Network.pretrained(weights, made_up.NAMES).to_json() == weights
+    found = built_in_detector(weights)()(png.read(made_up.TWO_CARS_AND_TAXI))
+    boxes = [(detection["label_name"], detection["x1"], detection["x2"]) for detection in found]
+    assert boxes == [("Car", 0, 6), ("Taxi", 12, 18), ("Car", 18, 24)]
+    with pytest.raises(ValueError):
+        Network.pretrained(weights, ["Bicycle"])
 
 
 @pytest.mark.parametrize("floor", [1e-300, 0.5])

@@ -29,6 +29,14 @@ def test_running_totals_keep_null_keys_and_pass_over_null_values(spark):
     assert_same_rows(totals.collect(), [(None, n, 5 * (n >= 3)) for n in range(100)])
 
 
+def test_oversized_groups_are_all_found_however_many_there_are(spark):
+    rows = spark.range(5000).selectExpr("id % 2000 AS key", "IF(id = 7, 10, 1) AS weight")
+    assert skew.oversized_groups(rows, ["key"], 3) is None
+    assert skew.oversized_groups(rows, ["key"], 3, "weight").collect() == [(7, 12)]
+    found = skew.oversized_groups(rows, ["key"], 2).collect()
+    assert_same_rows(found, [(key, 3) for key in range(1000)])
+
+
 def test_salted_join_deals_a_hot_key_out(spark):
     rows = spark.range(1001).selectExpr("id", "id > 0 AS key", "IF(id > 0, 1000, 1) AS size")
     lookup = frame([(True, 1000, "hot"), (False, 1, "rare")], "key BOOLEAN, size INT, name STRING")

@@ -7,9 +7,10 @@ import shutil
 import numpy as np
 import pytest
 import yaml
-from pyspark.ml.classification import LogisticRegressionModel
 
-from boxwright.operators import learning
+from boxwright.imaging.detector import built_in_detector
+from boxwright.imaging.network import Network
+from boxwright.operators.learning import augment
 from boxwright.queries import training
 from tests.support import made_up, png
 from tests.support.brute_force import BruteForce, average_precision, detect, grouped, iou
@@ -19,14 +20,36 @@ from tests.support.made_up import NAMES, PAINT, frame
 pytestmark = pytest.mark.usefixtures("runs_ahead")
 
 
-def held_out_map50(detections, data_dir):
+def held_out(data_dir):
+    """The validation split as (image, pixels, boxes in centre format)."""
+    for image, pixels, lines in BruteForce(data_dir).dataset_boxes("val"):
+        yield image, pixels, {line[1:] for line in lines}
+
+
+def exported_held_out(dataset):
+    for file in (dataset / "labels/val").iterdir():
+        pixels = png.read((dataset / f"images/val/{file.stem}.jpg").read_bytes())
+        lines = file.read_text().splitlines()
+        yield file.stem, pixels, [tuple(map(float, line.split())) for line in lines]
+
+
+def served_detections(weights, split):
+    model = built_in_detector(weights)()
+    for image, pixels, _ in split:
+        height, width, _ = pixels.shape
+        for d in model(pixels):
+            edges = d["x1"] / width, d["x2"] / width, d["y1"] / height, d["y2"] / height
+            yield image, d["class_id"], d["confidence"], *edges
+
+
+def map50_of(detections, split):
     truth = grouped(
         ((class_id, image), (x - w / 2, x + w / 2, y - h / 2, y + h / 2))
-        for image, _, lines in BruteForce(data_dir).dataset_boxes("val")
-        for class_id, x, y, w, h in {line[1:] for line in lines}
+        for image, _, boxes in split
+        for class_id, x, y, w, h in boxes
     )
     found, verdicts = set(), grouped([])
-    for image, class_id, _, *own in sorted(detections, key=lambda row: -row.confidence):
+    for image, class_id, _, *own in sorted(detections, key=lambda row: -row[2]):
         overlaps = [(iou(own, box), box) for box in truth.get((class_id, image), [])]
         overlap, box = max(overlaps, default=(0, None))
         verdicts[class_id].append(overlap >= 0.5 - 1e-9 and (class_id, image, box) not in found)
@@ -42,7 +65,7 @@ def test_detector_finds_held_out_vehicles(run, job, data):
     for row in result.rows:
         assert row.class_id in range(4) and 0 <= row.confidence <= 1
         assert 0 <= row.x_min < row.x_max <= 1 and 0 <= row.y_min < row.y_max <= 1
-    map50 = held_out_map50(result.rows, result.data_dir)
+    map50 = map50_of(result.rows, held_out(result.data_dir))
     assert map50 >= 0.6
     [written] = csv.DictReader((result.output / "results.csv").read_text().splitlines())
     assert float(written["metrics/mAP50(B)"]) == pytest.approx(map50, abs=0.02)
@@ -50,13 +73,40 @@ def test_detector_finds_held_out_vehicles(run, job, data):
     assert yaml.safe_load((result.output / "args.yaml").read_text())["names"] == NAMES
 
 
-def test_saved_detector_works_on_new_pictures(run):
-    model = LogisticRegressionModel.load(str(run("train_detector").output / "model"))
-    picture = made_up.scene((2, 0.125, 0.5, 0.5, 1.0))
-    pictures = frame([("new", "x", picture)], "split STRING, image_id STRING, image_data BINARY")
-    regions = learning.region_rows(learning.picture_regions(pictures))
-    found = learning.detect_in_regions(regions, model).select("class_id", "x1", "x2", "y1", "y2")
-    assert_same_rows(found.collect(), [(2, 0.125, 0.5, 0.5, 1.0)])
+def test_saved_weights_serve_the_same_detections(run):
+    result = run("train_detector")
+    weights = (result.output / "weights/best.pt").read_text()
+    assert_same_rows(served_detections(weights, held_out(result.data_dir)), result.rows)
+
+
+@pytest.mark.parametrize("job, data", [("finetune_and_register_detector", "sample")])
+def test_finetuning_beats_the_pretrained_weights(run, job, data):
+    result = run(job, data)
+    split = list(exported_held_out(result.output / "dataset"))
+    pretrained = Network.pretrained(BruteForce(result.data_dir).default_weights(), NAMES)
+    before = map50_of(served_detections(pretrained.to_json(), split), split)
+    assert [row.epoch for row in result.rows] == [1, 2, 3]
+    assert all(row.map50 > before for row in result.rows)
+
+    [best] = [row for row in result.rows if row.is_best]
+    weights = (result.output / "runs/vehicle_detector/finetune/weights/best.pt").read_text()
+    assert map50_of(served_detections(weights, split), split) == pytest.approx(best.map50, abs=0.02)
+
+
+def test_augmentation_is_repeatable_and_changes_with_the_epoch(spark):
+    features = [1.0, -1.0, 0.0, 0.5, 0.25, 0.9]
+    rows = [(str(number), features) for number in range(50)]
+    examples = frame(rows, "image_id STRING, features ARRAY<DOUBLE>")
+
+    def shown(strength, epoch):
+        settings = dict.fromkeys(("hsv_s", "hsv_v", "scale"), strength)
+        return np.array([row.features for row in augment(examples, settings, 1, epoch).collect()])
+
+    assert (shown(0, 0) == features).all()
+    varied = shown(0.5, 0)
+    assert (varied == shown(0.5, 0)).all() and (varied != shown(0.5, 1)).any()
+    assert (varied[:, 0] > varied[:, 2]).all() and (varied[:, 2] > varied[:, 1]).all()
+    assert (varied[:, 3] == 2 * varied[:, 4]).all() and 0.3 < np.ptp(varied[:, 3]) <= 0.5
 
 
 @pytest.mark.parametrize("job, data", [("train_weighted_box_classifier", "sample")])
@@ -112,7 +162,3 @@ def test_finetuning_recovers_from_wrong_colours_and_is_promoted(spark, tmp_path)
     assert (epochs[-1].map50, epochs[-1].map50_95, epochs[-1].val_box_loss) == (1, 1, 0)
     versions = table_rows(output / "tracking/versions", "version", "stage")
     assert sorted(versions) == [(4, None), (5, "Production")]
-    best = json.loads((output / "runs/vehicle_detector/finetune/weights/best.pt").read_text())
-    assert best["classes"][-1] == pretrained["classes"][-1]
-    errors = np.abs(np.array([entry["rgb"] for entry in best["classes"][:4]]) - PAINT)
-    assert errors.max() <= best["tolerance"]
