@@ -34,8 +34,8 @@ from boxwright.operators.overlap import (
     overlapping_pairs,
 )
 from boxwright.operators.ranking import number_rows
-from boxwright.operators.skew import as_lookup, divide
-from boxwright.runtime import materialize
+from boxwright.operators.skew import divide
+from boxwright.runtime import broadcast_if_small, materialize
 from boxwright.schemas import COORDINATES, CORNERS
 
 _CONTEST = ["model_id", *SCENE]
@@ -101,7 +101,7 @@ def _settle_large(
     settled = []
     while True:
         offers = materialize(_play_turns(offers, blocks, min_iou).where("hope IS NOT NULL"))
-        unsettled = materialize(_unsettled_contests(offers))
+        unsettled = broadcast_if_small(_unsettled_contests(offers))
         offers, finished = divide(offers, unsettled, _CONTEST)
         settled.append(_taken_boxes(finished).select(_MATCH))
         if unsettled.isEmpty():
@@ -125,7 +125,7 @@ def _play_turns(offers: DataFrame, blocks: BoxBlocks, min_iou: float) -> DataFra
     box = [*_CONTEST, *COORDINATES]
     taken = _taken_boxes(offers).groupBy(*box).agg(F.min("_turn").alias("_taken_in"))
     free = (
-        blocks.boxes.join(as_lookup(offers.select(turn).distinct()), blocks.key)
+        blocks.boxes.join(broadcast_if_small(offers.select(turn).distinct()), blocks.key)
         .join(taken, box, "left")
         .where("_taken_in IS NULL OR _taken_in >= _turn")
         .select(*turn, *COORDINATES)

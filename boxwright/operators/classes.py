@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.classes import TARGET_CLASSES, lookup
 from boxwright.operators.skew import as_lookup
+from boxwright.runtime import broadcast_if_small
 
 UNKNOWN_CLASS = "Unknown"
 _INLINE_CLASSES = 64
@@ -31,15 +32,15 @@ def resolve_classes_like(classes: DataFrame, words: Sequence[str] = TARGET_CLASS
 def filter_by_class(boxes: DataFrame, chosen: DataFrame, required: bool = False) -> DataFrame:
     """Keep the boxes of the chosen dictionary entries and add those entries' columns.
 
-    A short choice becomes a filter that reaches the scan. A long one is joined, and Spark picks
-    the strategy by its size. With ``required``, an empty choice is an error.
+    A short choice becomes a filter that reaches the scan. A long one is joined. With
+    ``required``, an empty choice is an error.
     """
     entries = chosen.take(_INLINE_CLASSES + 1)
     if required and not entries:
         raise NoSuchClass("the class dictionary has none of the requested classes")
     added = chosen.drop("label_id").columns
     if not 0 < len(entries) <= _INLINE_CLASSES:
-        return boxes.join(chosen, "label_id").select(*boxes.columns, *added)
+        return boxes.join(broadcast_if_small(chosen), "label_id").select(*boxes.columns, *added)
     details = {
         name: lookup({entry.label_id: entry[name] for entry in entries}, "label_id")
         for name in added
@@ -50,8 +51,8 @@ def filter_by_class(boxes: DataFrame, chosen: DataFrame, required: bool = False)
 
 def attach_class_names(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add each ``label_id``'s display name, or Unknown if the dictionary has none."""
-    named = rows.join(classes.select("label_id", "label_name"), "label_id", "left")
-    return named.fillna(UNKNOWN_CLASS, ["label_name"])
+    names = broadcast_if_small(classes.select("label_id", "label_name"))
+    return rows.join(names, "label_id", "left").fillna(UNKNOWN_CLASS, ["label_name"])
 
 
 def image_class_sets(boxes: DataFrame) -> DataFrame:

@@ -62,9 +62,9 @@ def attach_marks(
         F.count("*").alias("n_boxes"), F.sort_array(F.collect_list("mark")).alias("marks")
     )
     if crowded is not None:
-        visible = _visible_marks(pictures, marks.join(crowded, key), key, marks_per_row)
-        counted = crowded.withColumnRenamed("n_rows", "n_boxes").join(visible, key, "left")
-        gathered = gathered.unionByName(counted)
+        gathered = gathered.unionByName(
+            _visible_marks(pictures, marks, crowded, key, marks_per_row)
+        )
     return pictures.join(gathered, key, "left").fillna(0, ["n_boxes"])
 
 
@@ -93,8 +93,10 @@ def paint_marks(
     return map_pictures(pictures, lambda: step, fields, inputs=["marks"], save=save)
 
 
-def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_row: int) -> DataFrame:
-    """Keep the marks that are on top at some pixel, so at most one per pixel of the picture."""
+def _visible_marks(
+    pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: str, per_row: int
+) -> DataFrame:
+    """Gather the marks of crowded pictures that are on top somewhere: one per pixel at most."""
 
     def top_marks(pixels: np.ndarray, portion: list) -> dict:
         height, width, _ = pixels.shape
@@ -107,22 +109,27 @@ def _visible_marks(pictures: DataFrame, marks: DataFrame, key: str, per_row: int
         owned = zip(numbers.tolist(), np.split(by_owner, starts[1:]))
         return {"tops": [{"mark": portion[n], "pixels": at} for n, at in owned if n >= 0]}
 
+    n_portions = F.ceil(F.col("n_rows") / per_row)
+    copies = (
+        pictures.select(key, "image_data")
+        .join(crowded, key)
+        .withColumn("portion_no", F.explode(F.sequence(F.lit(0), n_portions - 1)))
+        .repartition(task_count(marks.sparkSession), key, "portion_no")
+    )
     portions = (
-        marks.distinct()
-        .groupBy(key, F.pmod(F.xxhash64("mark"), F.ceil(F.col("n_rows") / per_row)))
-        .agg(F.sort_array(F.collect_list("mark")).alias("portion"))
-        .select(key, "portion")
-        .join(pictures.select(key, "image_data"), key)
-        .repartition(task_count(marks.sparkSession))
+        marks.join(crowded, key)
+        .groupBy(key, F.pmod(F.xxhash64("mark"), n_portions).alias("portion_no"))
+        .agg(F.sort_array(F.collect_set("mark")).alias("portion"))
     )
+    canvases = copies.join(portions.hint("merge"), [key, "portion_no"])
     mark_type = marks.schema["mark"].dataType.simpleString()
     fields = f"tops ARRAY<STRUCT<mark: {mark_type}, pixels: ARRAY<BIGINT>>>"
     return (
-        map_pictures(portions, lambda: top_marks, fields, inputs=["portion"])
-        .select(key, F.inline("tops"))
-        .select(key, "mark", F.explode("pixels").alias("pixel"))
-        .groupBy(key, "pixel")
+        map_pictures(canvases, lambda: top_marks, fields, inputs=["portion"])
+        .select(key, "n_rows", F.inline_outer("tops"))
+        .select(key, "n_rows", "mark", F.explode_outer("pixels").alias("pixel"))
+        .groupBy(key, "n_rows", "pixel")
         .agg(F.max("mark").alias("mark"))
-        .groupBy(key)
+        .groupBy(key, F.col("n_rows").alias("n_boxes"))
         .agg(F.sort_array(F.collect_set("mark")).alias("marks"))
     )

@@ -23,8 +23,8 @@ from boxwright.functions.boxes import IOU_SLACK, iou
 from boxwright.functions.planning import once
 from boxwright.imaging.box_index import CEILING_MARGIN, BoxIndex
 from boxwright.operators.ranking import number_rows
-from boxwright.operators.skew import as_lookup, divide, first_by, oversized_groups
-from boxwright.runtime import materialize, task_count
+from boxwright.operators.skew import divide, first_by, oversized_groups
+from boxwright.runtime import broadcast_if_small, materialize, task_count
 from boxwright.schemas import COORDINATES
 
 # A detection's corners in the order of the edges that they correspond to.
@@ -107,7 +107,7 @@ class BoxBlocks:
     def visits(self, detections: DataFrame, min_iou: float) -> DataFrame:
         """Pair each detection with the blocks whose ``_ceiling`` on its IoU reaches ``min_iou``."""
         spans = [F.array(F.min(edge), F.max(edge)).alias(edge) for edge in COORDINATES]
-        ranges = materialize(self.boxes.groupBy(*self.key).agg(*spans))
+        ranges = broadcast_if_small(self.boxes.groupBy(*self.key).agg(*spans))
         closest = [
             F.least(F.greatest(own, F.get(edge, 0)), F.get(edge, 1)).alias(edge)
             for edge, own in zip(COORDINATES, DETECTION_EDGES)
@@ -151,7 +151,7 @@ class BoxBlocks:
             return answered.append_column("iou", pa.array(ious)).filter(positions >= 0)
 
         n_lanes = F.ceil(F.count("*") / self._limits.lookups_per_task).alias("_n_lanes")
-        loads = as_lookup(visits.groupBy(*self.key).agg(n_lanes))
+        loads = broadcast_if_small(visits.groupBy(*self.key).agg(n_lanes))
         lane = F.pmod(F.xxhash64("detection_id"), "_n_lanes")
         each_lane = F.explode(F.sequence(F.lit(0), F.col("_n_lanes") - 1))
         visitors = visits.join(loads, self.key).select(*visits.columns, lane.alias("_lane"))

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from boxwright.runtime import materialize, task_count
+from boxwright.runtime import broadcast_if_small, materialize, task_count
 
 ROWS_PER_TASK = 200_000
 _MOST_ROWS_PER_RANGE = 5_000_000
@@ -55,7 +55,7 @@ def running_totals(
     # Compared as structs, null keys match too.
     local = summed_within(ranged, part).withColumn("_part", F.struct(*part))
     shifted = [F.expr(f"{name} + _before.{name} AS {name}") for name in totals]
-    return local.join(materialize(offsets), "_part").select(*rows.columns, *shifted)
+    return local.join(broadcast_if_small(offsets), "_part").select(*rows.columns, *shifted)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.runtime import materialize, task_count
+from boxwright.runtime import broadcast_if_small, materialize, task_count
 
 ROWS_PER_LANE = 2048
-_FEW_GROUPS = 1000
 _COPIES_PER_ROW = 10_000
 
 
@@ -21,10 +20,8 @@ def oversized_groups(
     """
     size = F.sum(weight) if weight else F.count("*")
     groups = rows.groupBy(*keys).agg(size.alias("n_rows")).where(F.col("n_rows") > limit)
-    first = groups.limit(_FEW_GROUPS).toArrow()
-    if first.num_rows == _FEW_GROUPS:
-        return materialize(groups)
-    return rows.sparkSession.createDataFrame(first, groups.schema) if first.num_rows else None
+    groups = broadcast_if_small(groups)
+    return None if groups.isEmpty() else groups
 
 
 def divide(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:

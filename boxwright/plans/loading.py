@@ -20,7 +20,7 @@ from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
 from boxwright.sinks.files import FileTarget
-from boxwright.sinks.stores import ImageStore, Store, with_new_ids
+from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_report
 from boxwright.storage import claim_folder
 
@@ -59,8 +59,7 @@ def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
 
 def append_labels(labels: DataFrame, images: DataFrame, store: Store) -> None:
     """Append, under new ids, the labels of the given images that the store does not hold yet."""
-    stored = store.read()
-    store.append(with_new_ids(unstored_labels(labels, stored, images), stored))
+    store.append(store.with_new_ids(unstored_labels(labels, store.read(), images)))
 
 
 def load_image_store(

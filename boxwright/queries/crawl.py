@@ -1,10 +1,11 @@
-"""Crawling saved searches. Requests are answered from the table of recorded responses."""
+"""Crawling saved searches. Requests are answered from recordings unless ``fetch`` is ``live``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.operators import videos
-from boxwright.operators.fetching import Fetcher, recorded_fetcher
+from boxwright.operators.fetching import Fetcher
 from boxwright.plans import crawl
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import WHITE_SPACE, lines_of
 from boxwright.runtime import materialize, new_folder
 from boxwright.sinks.tables import write_report
@@ -12,9 +13,10 @@ from boxwright.sources.searches import parse_searches, search_hits
 from boxwright.sources.tables import read_spread, read_table
 
 
-def _searches_and_fetcher(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Fetcher]:
-    searches = read_table(spark, data_dir, "search_responses")
-    return searches, recorded_fetcher(read_table(spark, data_dir, "web_responses"))
+def _searches_and_fetcher(
+    spark: SparkSession, data_dir: str, fetch: Fetcher | str
+) -> tuple[DataFrame, Fetcher]:
+    return read_table(spark, data_dir, "search_responses"), Inputs(spark, data_dir).fetcher(fetch)
 
 
 def _key_frames(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +52,14 @@ _REQUESTS_SQL = f"""
 
 
 def fetch_urls(
-    spark: SparkSession, data_dir: str, output: str | None = None, fetch: Fetcher | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fetch: Fetcher | str = "recorded",
 ) -> DataFrame:
-    """Request every distinct URL of the image searches; pass ``live_fetcher()`` to go online."""
-    searches, recorded = _searches_and_fetcher(spark, data_dir)
-    return crawl.fetch_urls(searches, fetch or recorded, output or new_folder(spark, "fetch_urls"))
+    """Request every distinct URL of the image searches once, keeping payloads and errors."""
+    output = output or new_folder(spark, "fetch_urls")
+    return crawl.fetch_urls(*_searches_and_fetcher(spark, data_dir, fetch), output)
 
 
 FETCH_URLS_SQL = f"""
@@ -66,11 +71,16 @@ FETCH_URLS_SQL = f"""
 
 
 def download_search_images(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fetch: Fetcher | str = "recorded",
+    **settings,
 ) -> DataFrame:
     """Download each image search's hits until its ``limit`` have succeeded."""
     output = output or new_folder(spark, "download_search_images")
-    return crawl.download_search_images(*_searches_and_fetcher(spark, data_dir), output, **settings)
+    searches, fetcher = _searches_and_fetcher(spark, data_dir, fetch)
+    return crawl.download_search_images(searches, fetcher, output, **settings)
 
 
 DOWNLOAD_SEARCH_IMAGES_SQL = f"""
@@ -141,11 +151,15 @@ def extract_key_frames(
 
 
 def crawl_test_media(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fetch: Fetcher | str = "recorded",
+    **settings,
 ) -> DataFrame:
     """Collect unlabelled downloads and video frames in a folder per search."""
     return crawl.crawl_test_media(
-        *_searches_and_fetcher(spark, data_dir),
+        *_searches_and_fetcher(spark, data_dir, fetch),
         _key_frames(spark, data_dir),
         output or new_folder(spark, "crawl_test_media"),
         **settings,
@@ -153,18 +167,24 @@ def crawl_test_media(
 
 
 def crawl_and_store_media(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fetch: Fetcher | str = "recorded",
+    **settings,
 ) -> DataFrame:
     """Insert the searches' readable downloads and frames, resized, into the crawl store."""
     return crawl.crawl_and_store_media(
-        *_searches_and_fetcher(spark, data_dir),
+        *_searches_and_fetcher(spark, data_dir, fetch),
         _key_frames(spark, data_dir),
         output or new_folder(spark, "crawl_and_store_media"),
         **settings,
     )
 
 
-def crawl_stage_counts(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
+def crawl_stage_counts(
+    spark: SparkSession, data_dir: str, fetch: Fetcher | str = "recorded", **settings
+) -> DataFrame:
     """Show how many hits, attempts, fetches and usable pictures each search yields."""
-    frames = _key_frames(spark, data_dir)
-    return crawl.crawl_stage_counts(*_searches_and_fetcher(spark, data_dir), frames, **settings)
+    searches, fetcher = _searches_and_fetcher(spark, data_dir, fetch)
+    return crawl.crawl_stage_counts(searches, fetcher, _key_frames(spark, data_dir), **settings)

@@ -9,26 +9,13 @@ from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.operators import classes, sampling, statistics
 from boxwright.operators.labels import labels_of
 from boxwright.plans import curation, end_to_end
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.scans import VALIDATE_MANIFESTS_SQL
 from boxwright.queries.sql_parts import TARGET_BOXES, WHITE_SPACE, file_lines
-from boxwright.runtime import materialize, new_folder
-from boxwright.sources.files import table_objects
+from boxwright.runtime import broadcast_if_small, materialize, new_folder
 from boxwright.sources.manifests import manifest_ids, scan_manifests
 from boxwright.sources.tables import read_table
 
-
-def _boxes_and_classes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return (
-        read_table(spark, data_dir, "box_annotations"),
-        read_table(spark, data_dir, "class_descriptions"),
-    )
-
-
-def _target_boxes(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> DataFrame:
-    boxes, dictionary = _boxes_and_classes(spark, data_dir)
-    return classes.filter_by_class(boxes, classes.resolve_classes(dictionary, targets))
-
-
 _DRAWN_SQL = f"""
     {TARGET_BOXES},
     members AS (
@@ -47,10 +34,10 @@ def balanced_sample(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
     """Show which images of each class a balanced draw picks, and which any class picked."""
-    members = materialize(classes.class_members(_target_boxes(spark, data_dir, targets)))
+    members = materialize(classes.class_members(Inputs(spark, data_dir).target_boxes(targets)))
     picks = sampling.balanced_picks(members, **draw)
     pickers = picks.groupBy("image_id").agg(F.expr("collect_list(class_name) AS picked_by"))
-    return members.join(pickers, "image_id", "left").selectExpr(
+    return members.join(broadcast_if_small(pickers), "image_id", "left").selectExpr(
         *members.columns,
         "coalesce(array_contains(picked_by, class_name), false) AS is_picked",
         "picked_by IS NOT NULL AS is_selected",
@@ -69,9 +56,10 @@ def balanced_class_report(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
     """Report the boxes, images and class weights that a balanced draw would yield."""
-    boxes = _target_boxes(spark, data_dir, targets)
-    picks = materialize(sampling.balanced_picks(classes.class_members(boxes), **draw))
-    return statistics.with_class_weights(statistics.class_distribution(labels_of(boxes, picks)))
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    picks = sampling.balanced_picks(classes.class_members(boxes), **draw)
+    sample = labels_of(boxes, broadcast_if_small(picks.select("image_id")))
+    return statistics.with_class_weights(statistics.class_distribution(sample))
 
 
 BALANCED_CLASS_REPORT_SQL = f"""
@@ -100,12 +88,16 @@ TRAIN_VAL_SPLIT_SQL = """
 
 
 def curate_balanced_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    objects: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Pick a quota of images per class, fetch them and write manifests, labels and statistics."""
     return curation.curate_balanced_dataset(
-        *_boxes_and_classes(spark, data_dir),
-        table_objects(read_table(spark, data_dir, "image_files")),
+        *Inputs(spark, data_dir).boxes_and_classes(),
+        Inputs(spark, data_dir).objects(objects),
         output or new_folder(spark, "curate_balanced_dataset"),
         **settings,
     )
@@ -121,12 +113,16 @@ CURATE_BALANCED_DATASET_SQL = f"""
 
 
 def curate_multi_car_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    objects: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Sample images with several cars, fetch them and write their vehicle-like labels."""
     return curation.curate_multi_car_dataset(
-        *_boxes_and_classes(spark, data_dir),
-        table_objects(read_table(spark, data_dir, "image_files")),
+        *Inputs(spark, data_dir).boxes_and_classes(),
+        Inputs(spark, data_dir).objects(objects),
         output or new_folder(spark, "curate_multi_car_dataset"),
         **settings,
     )
@@ -148,12 +144,12 @@ CURATE_MULTI_CAR_DATASET_SQL = f"""
 
 
 def download_listed_images(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, objects: str | None = None
 ) -> DataFrame:
     """Validate each manifest, fetch what it lists and record the successes."""
     return curation.download_listed_images(
         scan_manifests(read_table(spark, data_dir, "text_files")),
-        table_objects(read_table(spark, data_dir, "image_files")),
+        Inputs(spark, data_dir).objects(objects),
         output or new_folder(spark, "download_listed_images"),
     )
 
@@ -186,7 +182,7 @@ def extract_listed_labels(
 ) -> DataFrame:
     """Write the target boxes of all images that the manifests name as a label file."""
     return curation.extract_listed_labels(
-        *_boxes_and_classes(spark, data_dir),
+        *Inputs(spark, data_dir).boxes_and_classes(),
         scan_manifests(read_table(spark, data_dir, "text_files")),
         output or new_folder(spark, "extract_listed_labels"),
         **settings,
@@ -204,7 +200,7 @@ def remaining_images(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """List the images with target boxes that no manifest names yet: the pool for a holdout."""
-    images = statistics.count_boxes(_target_boxes(spark, data_dir, targets), "image_id")
+    images = statistics.count_boxes(Inputs(spark, data_dir).target_boxes(targets), "image_id")
     listed = manifest_ids(scan_manifests(read_table(spark, data_dir, "text_files")))
     return sampling.remaining_images(images, sampling.selected_images(listed))
 
@@ -217,12 +213,16 @@ REMAINING_IMAGES_SQL = f"""
 
 
 def curate_load_export(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    objects: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Go from the raw boxes to a training folder in three restartable stages."""
     return end_to_end.curate_load_export(
-        *_boxes_and_classes(spark, data_dir),
-        table_objects(read_table(spark, data_dir, "image_files")),
+        *Inputs(spark, data_dir).boxes_and_classes(),
+        Inputs(spark, data_dir).objects(objects),
         output or new_folder(spark, "curate_load_export"),
         **settings,
     )

@@ -11,11 +11,12 @@ from boxwright.operators import detection
 from boxwright.operators.runs import best_run, gather_evidence
 from boxwright.operators.videos import key_frames
 from boxwright.plans import serving
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import CLASS_NAMES, HAS_CONFIDENCE
 from boxwright.runtime import new_folder
 from boxwright.schemas import CORNERS
 from boxwright.sources.files import crawled_pictures, named_pictures
-from boxwright.sources.runs import DEFAULT_WEIGHTS, model_loader, scan_serving_evidence
+from boxwright.sources.runs import DEFAULT_WEIGHTS, scan_serving_evidence
 from boxwright.sources.tables import read_spread, read_table
 
 
@@ -29,7 +30,7 @@ def serve_uploads(
     return serving.serve_uploads(
         read_spread(spark, data_dir, "uploads"),
         read_table(spark, data_dir, "vehicle_labels"),
-        model_loader(read_table(spark, data_dir, "text_files"), model),
+        Inputs(spark, data_dir).model(model),
         output or new_folder(spark, "serve_uploads"),
     )
 
@@ -44,7 +45,7 @@ def predict_validation_images(
     """Score the validation pictures and save each with its detections drawn."""
     return serving.predict_and_annotate(
         named_pictures(read_spread(spark, data_dir, "image_files"), folder),
-        model_loader(read_table(spark, data_dir, "text_files"), model),
+        Inputs(spark, data_dir).model(model),
         output or new_folder(spark, "predict_validation_images"),
     )
 
@@ -57,7 +58,7 @@ def score_with_best_model(
     [best] = best_run(gather_evidence(scan_serving_evidence(files))).collect()
     detections = serving.score_pictures(
         crawled_pictures(read_spread(spark, data_dir, "image_files"), folder),
-        model_loader(files, best.weights_path),
+        Inputs(spark, data_dir).model(best.weights_path),
         output or new_folder(spark, "score_with_best_model"),
         **settings,
     )
@@ -73,7 +74,7 @@ def detect_in_video_frames(
 ) -> DataFrame:
     """Detect vehicles in the key frames of every video."""
     frames = key_frames(read_spread(spark, data_dir, "videos")).where("image_data IS NOT NULL")
-    load_model = model_loader(read_table(spark, data_dir, "text_files"), model)
+    load_model = Inputs(spark, data_dir).model(model)
     found = detection.detect_objects(frames, load_model).selectExpr(
         "video_id", "frame_no", "frame_index", "inline(detections)"
     )

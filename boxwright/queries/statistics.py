@@ -6,24 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.operators import classes, labels, statistics
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import COMPLETE, TARGET_BOXES
 from boxwright.runtime import materialize, new_folder
 from boxwright.sinks.tables import write_stats_json
 from boxwright.sources.tables import read_table
 
 
-def _target_boxes(
-    spark: SparkSession, data_dir: str, targets: Sequence[str], required: bool = False
-) -> DataFrame:
-    chosen = classes.resolve_classes(read_table(spark, data_dir, "class_descriptions"), targets)
-    return classes.filter_by_class(read_table(spark, data_dir, "box_annotations"), chosen, required)
-
-
 def filter_boxes_by_class(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """Reduce the raw boxes to the target classes and attach their names."""
-    return _target_boxes(spark, data_dir, targets, required=True)
+    return Inputs(spark, data_dir).target_boxes(targets, required=True)
 
 
 FILTER_BOXES_BY_CLASS_SQL = f"WITH {TARGET_BOXES} SELECT * FROM target_boxes"
@@ -33,7 +27,8 @@ def image_class_sets(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """List the target classes of each image, and whether it shows only one."""
-    return classes.image_class_sets(_target_boxes(spark, data_dir, targets))
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    return classes.image_class_sets(boxes)
 
 
 IMAGE_CLASS_SETS_SQL = f"""
@@ -81,7 +76,8 @@ def class_weights(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """Compute the weights that would balance training on all target boxes."""
-    counts = statistics.count_boxes(_target_boxes(spark, data_dir, targets), "label_name")
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    counts = statistics.count_boxes(boxes, "label_name")
     return statistics.with_class_weights(counts)
 
 
@@ -115,7 +111,8 @@ def images_with_min_boxes(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, minimum: int = 2
 ) -> DataFrame:
     """Find the images with several boxes of one target class."""
-    return statistics.images_with_min_boxes(_target_boxes(spark, data_dir, targets), minimum)
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    return statistics.images_with_min_boxes(boxes, minimum)
 
 
 IMAGES_WITH_MIN_BOXES_SQL = f"""
@@ -170,7 +167,8 @@ def label_geometry_histograms(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """Show where each class's boxes lie and how large they are."""
-    return statistics.geometry_histograms(_target_boxes(spark, data_dir, targets))
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    return statistics.geometry_histograms(boxes)
 
 
 LABEL_GEOMETRY_HISTOGRAMS_SQL = f"""
@@ -183,7 +181,8 @@ def label_geometry_correlogram(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """Count each class's boxes on a grid for every pair of centre and size measures."""
-    return statistics.geometry_correlogram(_target_boxes(spark, data_dir, targets))
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    return statistics.geometry_correlogram(boxes)
 
 
 LABEL_GEOMETRY_CORRELOGRAM_SQL = f"""
@@ -197,7 +196,8 @@ def label_geometry_correlations(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
     """Measure how box centre and size go together in each class."""
-    return statistics.geometry_correlations(_target_boxes(spark, data_dir, targets))
+    boxes = Inputs(spark, data_dir).target_boxes(targets)
+    return statistics.geometry_correlations(boxes)
 
 
 LABEL_GEOMETRY_CORRELATIONS_SQL = f"""

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators.classes import filter_by_class, resolve_classes
-from boxwright.operators.fetching import recorded_fetcher
+from boxwright.operators.fetching import Fetcher
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.runs import SERVABLE_RUNS_SQL
 from boxwright.queries.sql_parts import TARGET_BOXES
 from boxwright.runtime import new_folder
 from boxwright.schemas import COORDINATES
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sources.files import downloaded_pictures
-from boxwright.sources.runs import DEFAULT_WEIGHTS, model_loader
+from boxwright.sources.runs import DEFAULT_WEIGHTS
 from boxwright.sources.tables import read_table, stream_table
 from boxwright.streaming import reports, stores, uploads
 
@@ -33,7 +34,7 @@ def stream_upload_feedback(
     uploads.stream_upload_feedback(
         stream_table(spark, data_dir, "uploads"),
         read_table(spark, data_dir, "vehicle_labels"),
-        model_loader(read_table(spark, data_dir, "text_files"), model),
+        Inputs(spark, data_dir).model(model),
         output,
     ).awaitTermination()
     columns = ["upload_id", "image_id", "source", "label_name", "confidence", *COORDINATES]
@@ -52,13 +53,16 @@ def stream_image_store(
 
 
 def stream_search_downloads(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fetch: Fetcher | str = "recorded",
 ) -> DataFrame:
     """Download the hits of image searches as they arrive, storing each URL once."""
     output = output or new_folder(spark, "stream_search_downloads")
     stores.stream_search_downloads(
         stream_table(spark, data_dir, "search_responses"),
-        recorded_fetcher(read_table(spark, data_dir, "web_responses")),
+        Inputs(spark, data_dir).fetcher(fetch),
         output,
     ).awaitTermination()
     return stores.download_store(spark, output).read().drop("image_data")

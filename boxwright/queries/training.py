@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.imaging.detector import ModelLoader
 from boxwright.plans import training
+from boxwright.queries.inputs import Inputs
 from boxwright.runtime import new_folder
 from boxwright.sources.dataset import dataset_pictures, label_files
-from boxwright.sources.runs import DEFAULT_WEIGHTS, model_loader, read_weights, scan_registry
+from boxwright.sources.runs import DEFAULT_WEIGHTS, read_weights, scan_registry
 from boxwright.sources.tables import read_spread, read_table
 
 
@@ -19,7 +20,7 @@ def validate_detector(
     spark: SparkSession, data_dir: str, model: str | ModelLoader = DEFAULT_WEIGHTS, **settings
 ) -> DataFrame:
     """Measure a detector's precision and recall per class on the validation split."""
-    load_model = model_loader(read_table(spark, data_dir, "text_files"), model)
+    load_model = Inputs(spark, data_dir).model(model)
     return training.validate_detector(*_dataset(spark, data_dir), load_model, **settings)
 
 

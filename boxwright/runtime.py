@@ -13,6 +13,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxwright.storage import locate
 
@@ -33,6 +34,7 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+BROADCAST_ROWS = 50_000
 _FEW_SPLITS = 16
 
 _folder_lock = threading.Lock()
@@ -86,6 +88,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """Compute a table of short rows for use in joins.
+
+    If it proves to have ``limit`` rows at most it is broadcast. Otherwise it is materialized, and
+    its joins are shuffled like any other.
+    """
+    first = rows.limit(limit + 1).toArrow()
+    if first.num_rows > limit:
+        return materialize(rows)
+    return F.broadcast(rows.sparkSession.createDataFrame(first, rows.schema))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables that the block made when it ends.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import click_points
 from boxwright.schemas import FEEDBACK, FEEDBACK_FLAGS, LABELS
-from boxwright.sinks.stores import Store, with_new_ids, without_known
+from boxwright.sinks.stores import Store, without_known
 
 FEEDBACK_SOURCE = "user_upload"
 
@@ -46,7 +46,7 @@ class FeedbackLog:
         load = self.table.next_load()
         fresh = without_known(events, self._entries(), _EVENT_KEY) if load else events
         stamp = F.localtimestamp() if now is None else F.lit(str(now)).cast("timestamp_ntz")
-        entries = with_new_ids(fresh, self.table.read()).withColumn("timestamp", stamp)
+        entries = self.table.with_new_ids(fresh).withColumn("timestamp", stamp)
         self.table.put(feedback_rows(self._journal.put(entries, load)), load)
 
     def read(self, event: str) -> DataFrame:

@@ -64,6 +64,16 @@ class Store:
             return rows.join(self._initial, list(key), "left_anti")
         return without_known(rows, self.read(), key)
 
+    def with_new_ids(self, rows: DataFrame) -> DataFrame:
+        """Give each row a unique ``id`` above every stored one. The ids have gaps."""
+
+        def highest(stored: DataFrame) -> int | None:
+            return None if stored is self._empty else stored.agg(F.max("id")).first()[0]
+
+        # Ids rise from load to load, so the rest is only read if the last load added nothing.
+        last_id = highest(self.latest()) or highest(self.read()) or 0
+        return rows.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows as the next load."""
         load = self.next_load()
@@ -139,17 +149,18 @@ def _with_digest(pictures: DataFrame) -> DataFrame:
 
 
 def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    # Written down, a small batch's keys are broadcast, so the store is scanned but not shuffled.
-    return stored.join(materialize(rows.select(*key).distinct()), list(key), "left_semi")
+    """Return the stored rows whose key is among ``rows``, touching the store as little as may be.
+
+    A small batch's keys are broadcast, so the store is not shuffled. Where keys rise over time,
+    their range also lets Parquet skip the older loads.
+    """
+    wanted = materialize(rows.select(*key).distinct())
+    lowest, highest = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
+    in_range = stored.where(F.col(key[-1]).between(F.lit(lowest), F.lit(highest)))
+    return in_range.join(wanted, list(key), "left_semi")
 
 
 def without_known(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the rows whose key is not in a table that may be far larger."""
     known = materialize(_matching(stored.select(*key), rows, key))
     return rows.join(known, list(key), "left_anti")
-
-
-def with_new_ids(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give each row a unique ``id`` above every stored one. The ids have gaps."""
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    return rows.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))

@@ -39,7 +39,9 @@ def _make_room(location: str) -> None:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as read from storage."""
     _make_room(path)
-    rows.write.parquet(path, mode="append")
+    # Stores tell a complete load by the success marker, which a cluster may have switched off.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, mode="append")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
-from boxwright.imaging.detector import ModelLoader, built_in_detector
 from boxwright.sources.files import files_like
 
 RUN_KEY = ["model_name", "run_id"]
@@ -144,8 +143,3 @@ def read_weights(files: DataFrame, path: str = DEFAULT_WEIGHTS) -> str:
     if not found:
         raise FileNotFoundError(f"no weights at {path}")
     return found[0].file_text
-
-
-def model_loader(files: DataFrame, model: str | ModelLoader = DEFAULT_WEIGHTS) -> ModelLoader:
-    """Return a loader for the weights file at a path; a caller's own loader passes through."""
-    return built_in_detector(read_weights(files, model)) if isinstance(model, str) else model

@@ -7,7 +7,14 @@ import pytest
 
 from boxwright import cli
 from boxwright.queries import scans, statistics
-from boxwright.runtime import concurrently, materialize, scratch_scope, shared_folder, spread
+from boxwright.runtime import (
+    broadcast_if_small,
+    concurrently,
+    materialize,
+    scratch_scope,
+    shared_folder,
+    spread,
+)
 from boxwright.sources.files import downloaded_pictures
 from boxwright.sources.tables import read_spread
 from boxwright.storage import plain_path
@@ -34,6 +41,14 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.exists() and not any(file.parent.exists() for file in inside)
 
 
+@pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (11, False)])
+def test_only_a_table_that_proves_small_is_broadcast(spark, configure, n_rows, is_broadcast):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    joined = spark.range(50).join(broadcast_if_small(spark.range(n_rows), limit=10), "id")
+    assert len(joined.collect()) == n_rows
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
+
+
 def test_a_scan_of_many_splits_is_not_shuffled(spark):
     large = spark.range(100, numPartitions=50)
     assert spread(large) is large

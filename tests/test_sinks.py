@@ -7,6 +7,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from boxwright.imaging.detector import colour_detector
 from boxwright.plans import end_to_end, loading
 from boxwright.queries import curation, export, serving, stores
 from boxwright.schemas import LABELS
@@ -14,8 +15,6 @@ from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sinks.files import FileTarget, write_line_files
 from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_table
-from boxwright.sources.runs import model_loader
-from boxwright.sources.tables import read_table
 from boxwright.storage import OutputFolder, claim_folder
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, files_in, table_rows
@@ -106,6 +105,13 @@ def test_an_unfinished_load_does_not_count(spark, tmp_path):
     assert sorted(store.read().collect()) == [(0,), (1,), (2,)]
 
 
+def test_new_ids_stay_above_the_old_after_a_load_that_added_nothing(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "id BIGINT", initial=spark.range(1, 3))
+    for count in (2, 0, 2):
+        store.append(store.with_new_ids(spark.range(count, numPartitions=1)))
+    assert sorted(row.id for row in store.read().collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_a_later_load_replaces_pictures_and_writes_only_changes(spark, tmp_path):
     def pictures(**content):
         return frame(content.items(), "stored_images")
@@ -169,7 +175,7 @@ def test_a_restart_skips_the_finished_stages(spark, run, tmp_path, monkeypatch):
 
 def test_tasks_that_fail_once_change_nothing(spark, run, tmp_path):
     whole = run("serve_uploads")
-    load_model = model_loader(read_table(spark, whole.data_dir, "text_files"))
+    load_model = colour_detector(made_up.weights())
 
     def load_on_second_attempt():
         if TaskContext.get().attemptNumber() == 0:

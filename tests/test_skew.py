@@ -29,7 +29,7 @@ def test_running_totals_keep_null_keys_and_pass_over_null_values(spark):
     assert_same_rows(totals.collect(), [(None, n, 5 * (n >= 3)) for n in range(100)])
 
 
-def test_oversized_groups_are_all_found_however_many_there_are(spark):
+def test_oversized_groups(spark):
     rows = spark.range(5000).selectExpr("id % 2000 AS key", "IF(id = 7, 10, 1) AS weight")
     assert skew.oversized_groups(rows, ["key"], 3) is None
     assert skew.oversized_groups(rows, ["key"], 3, "weight").collect() == [(7, 12)]

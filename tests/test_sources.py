@@ -12,10 +12,11 @@ from boxwright.operators import fetching
 from boxwright.operators.pictures import decode_pictures, resize_pictures
 from boxwright.operators.videos import key_frames
 from boxwright.plans.importing import import_tables
+from boxwright.queries import crawl, curation, serving
 from boxwright.sources.database import id_ranges, read_database
 from boxwright.sources.files import folder_objects
 from boxwright.sources.tables import read_table
-from tests.support import made_up, png
+from tests.support import made_up, onnx, png
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame
 
@@ -84,6 +85,13 @@ def test_objects_are_read_by_key_from_inside_their_folder(spark, tmp_path):
     assert found.collect() == [("train/a.jpg", b"a")]
 
 
+def test_curation_can_fetch_from_a_real_folder(spark, run, tmp_path):
+    from_table = run("curate_balanced_dataset")
+    write_tree(tmp_path, {path: data for path, data, _ in made_up.awkward_tables()["image_files"]})
+    result = curation.curate_balanced_dataset(spark, from_table.data_dir, objects=str(tmp_path))
+    assert_same_rows(result.collect(), from_table.rows)
+
+
 @pytest.mark.parametrize("count", [1, 2, 16])
 def test_database_ranges_cover_every_id_once(spark, count):
     ids = [None, "", "8", "8000", "zebra", "Z"] + [f"{n * 257:04x}" for n in range(256)]
@@ -130,6 +138,18 @@ def test_a_failed_request_costs_only_its_own_row(spark):
     )
 
 
+def test_a_crawl_requests_each_url_once(spark, data_dirs, tmp_path):
+    def request(url, timeout):
+        with open(tmp_path / "requests", "a", encoding="utf-8") as log:
+            log.write(f"{url}\n")
+        return 200, b"made-up payload"
+
+    fetch = fetching.live_fetcher(request, pause=0)
+    saved = crawl.download_search_images(spark, data_dirs["awkward"], fetch=fetch).collect()
+    requested = (tmp_path / "requests").read_text(encoding="utf-8").splitlines()
+    assert sorted(requested) == sorted({row.url for row in saved})
+
+
 def test_search_results_cannot_open_local_files(tmp_path):
     (tmp_path / "private").write_text("x")
     with pytest.raises(ValueError):
@@ -161,3 +181,14 @@ def test_pixels_can_be_had_raw_or_through_a_supplied_encoder(spark):
     assert decode_pictures(pictures).first().pixels == png.read(made_up.CAR).tobytes()
     resized = resize_pictures(pictures, (5, 3), lambda pixels: pixels.tobytes()).first()
     assert (resized.width, resized.height, len(resized.image_data)) == (5, 3, 45)
+
+
+def test_an_exported_network_scores_pictures_at_their_own_size(spark, data_dirs, tmp_path):
+    pytest.importorskip("onnxruntime")
+    model = tmp_path / "network.onnx"
+    model.write_bytes(onnx.redness_network())
+    found = serving.predict_validation_images(spark, data_dirs["awkward"], model=str(model))
+    stretched = png.ideal_stretch(png.read(made_up.CAR), 8, 4)
+    redness = pytest.approx(stretched[..., 0].max() / 255, abs=0.003)
+    [row] = found.where("image_id = 'odd'").collect()
+    assert tuple(row) == ("odd", 2, "Truck", redness, 12, 4, 24, 12)
