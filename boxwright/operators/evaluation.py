@@ -19,7 +19,14 @@ from boxwright.functions.classes import (
     each_class_id,
     lookup,
 )
-from boxwright.operators.matching import MATCH_IOU, RANK, best_claims, first_claimants, rankable
+from boxwright.operators.matching import (
+    MATCH_IOU,
+    RANK,
+    best_claims,
+    first_claimants,
+    has_confidence,
+    rankable,
+)
 from boxwright.operators.overlap import iou_floor
 from boxwright.operators.ranking import ROWS_PER_TASK, running_totals
 from boxwright.runtime import concurrently, materialize, one_row
@@ -52,8 +59,9 @@ def _match(detections: DataFrame, truth: DataFrame, min_iou: float = MATCH_IOU)
         lambda: _truth_counts(truth),
         lambda: best_claims(ranked, truth, min_iou),
     )
+    ranked_class = F.when(has_confidence(), F.col("class_id"))
     totals = [
-        F.expr(f"({class_id}, {n_truth}L, count_if(class_id = {class_id} AND !isnan(confidence)))")
+        F.struct(F.lit(class_id), F.lit(n_truth), F.count_if(ranked_class == class_id))
         for class_id, n_truth in counts.items()
     ]
     fields = "ARRAY<STRUCT<class_id: INT, n_truth: BIGINT, n_detections: BIGINT>>"

@@ -6,7 +6,7 @@ A detection claims its best box only; ``assignment`` lets it move on to a free o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import normalized_corners
@@ -29,10 +29,15 @@ def truth_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFr
     return distinct_boxes(labels, names).withColumn("box", F.struct("class_id", *COORDINATES))
 
 
+def has_confidence() -> Column:
+    """Tell whether a detection can be ranked: its confidence is neither null nor NaN."""
+    return F.expr("confidence IS NOT NULL AND NOT isnan(confidence)")
+
+
 def rankable(detections: DataFrame) -> DataFrame:
-    """Prepare raw detections: drop NaN confidences, normalise the corners and add ``doubt``."""
+    """Keep the raw detections with a confidence, normalising the corners and adding ``doubt``."""
     corners = normalized_corners("image_width", "image_height")
-    scored = detections.where(~F.isnan("confidence"))
+    scored = detections.where(has_confidence())
     return scored.withColumns({**corners, "doubt": -F.col("confidence")})
 
 

@@ -104,7 +104,8 @@ def _one_row_per_measure(measures: Sequence[str], value: str = "value") -> str:
 def approx_size_quantiles(boxes: DataFrame, percents: Sequence[int] = SIZE_PERCENTS) -> DataFrame:
     """Estimate quantiles of width and height per ``label_id``, to about 0.3% in rank.
 
-    Tasks exchange one KLL sketch (Karnin, Lang and Liberty, 2016) per class and measure.
+    Tasks exchange one KLL sketch (Karnin, Lang and Liberty, 2016) per class and measure. It is
+    randomised, so two runs may differ within that error.
     """
     shares = F.lit([percent / 100 for percent in percents])
     sketches = [

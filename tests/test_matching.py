@@ -91,6 +91,12 @@ def test_average_precision_worked_by_hand(spark):
     assert_same_rows(scores.collect(), [("m", HIT_MISS_HIT_AP, HIT_MISS_HIT_AP)])
 
 
+@pytest.mark.parametrize("confidence", [None, NAN])
+def test_a_detection_without_a_confidence_is_left_out(spark, confidence):
+    curves = evaluation.precision_recall_curves(*hit_miss_hit(0.9, confidence, 0.7), [50])
+    assert_same_rows(evaluation.average_precision(curves).collect(), [("m", 0, 50, 2, 2, 2, 1.0)])
+
+
 def test_an_estimate_that_ties_leave_open_is_computed_exactly(spark):
     estimates = evaluation.approx_average_precision(*hit_miss_hit(0.5, 0.5, 0.5))
     assert_same_rows(estimates.collect(), [("m", 0, 2, 3, HIT_MISS_HIT_AP)])
