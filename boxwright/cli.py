@@ -4,8 +4,10 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+import textwrap
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +15,8 @@ from boxwright import queries
 from boxwright.plans.importing import import_tables
 from boxwright.runtime import get_session, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job of ``boxwright.queries`` by name."""
@@ -36,10 +40,13 @@ def _setting(argument: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names, and show or write its result."""
-    available = {"import_tables": import_tables, **jobs()}
-    summaries = [f"  {name}\n    {job.__doc__.splitlines()[0]}" for name, job in available.items()]
+def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
+    summaries = []
+    for name, job in available.items():
+        parameters = inspect.signature(job).parameters.values()
+        optional = [f" [{p.name}=]" for p in parameters if p.default is not p.empty]
+        description = textwrap.indent(inspect.getdoc(job), "    ")
+        summaries.append(f"  {name}{''.join(optional)}\n{description}\n")
     parser = argparse.ArgumentParser(
         prog="boxwright",
         description="Run a job over a folder of Parquet tables.",
@@ -56,10 +63,21 @@ def main(arguments: Sequence[str] | None = None) -> None:
         help="""arguments of the job, such as output=/data/out quota=500 'targets=["car"]'""",
     )
     parser.add_argument("--result", help="write the result here as Parquet instead of showing it")
-    options = parser.parse_args(arguments)
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names, and show or write its result."""
+    available = {"import_tables": import_tables, **jobs()}
+    options = _parser(available).parse_args(arguments)
+    job, settings = available[options.job], dict(options.settings)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("boxwright").setLevel(logging.INFO)
+    if "output" in inspect.signature(job).parameters and "output" not in settings:
+        logger.warning("without output=, files go to spark.checkpoint.dir or a temporary folder")
 
     with scratch_scope():
-        result = available[options.job](get_session(), options.data_dir, **dict(options.settings))
+        result = job(get_session(), options.data_dir, **settings)
         if options.result:
             result.write.parquet(options.result)
         else:

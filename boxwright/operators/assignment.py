@@ -56,8 +56,9 @@ def match_one_to_one(
     else:
         many_players, few_players = divide(players, crowded, SCENE)
         many_boxes, few_boxes = divide(truth, crowded, SCENE)
+        blocks = BoxBlocks(many_boxes, crowded, limits)
         matches = _settle_small(few_players, few_boxes, min_iou).unionByName(
-            _settle_large(many_players, many_boxes, min_iou, limits)
+            _settle_large(many_players, blocks, min_iou, turn_size=limits.block)
         )
     matched = detections.join(matches, "detection_id", "left")
     return matched.withColumn("is_matched", F.isnotnull("iou"))
@@ -86,15 +87,14 @@ def _settle_small(players: DataFrame, truth: DataFrame, min_iou: float) -> DataF
 
 
 def _settle_large(
-    players: DataFrame, truth: DataFrame, min_iou: float, limits: SceneLimits
+    players: DataFrame, blocks: BoxBlocks, min_iou: float, turn_size: int
 ) -> DataFrame:
-    blocks = BoxBlocks(truth, SCENE, limits)
     queued = number_rows(blocks.visits(players, min_iou), ["model_id", *blocks.key], RANK, "_place")
     # A hope is [-iou, *edges], so that the better one sorts first. It starts as a bare ceiling.
     offers = queued.select(
         *players.columns,
         "_block",
-        F.floor((F.col("_place") - 1) / limits.block).alias("_turn"),
+        F.floor((F.col("_place") - 1) / turn_size).alias("_turn"),
         F.array(-F.col("_ceiling")).alias("hope"),
         F.lit(False).alias("is_taken"),
     )

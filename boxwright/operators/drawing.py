@@ -11,7 +11,7 @@ from boxwright.operators.pictures import Encoder, map_pictures, pixel_digest
 from boxwright.operators.skew import oversized_groups
 from boxwright.runtime import task_count
 from boxwright.schemas import CORNERS
-from boxwright.sinks.files import FileTarget
+from boxwright.storage import FileTarget
 
 MARKS_PER_ROW = 4096
 

@@ -25,8 +25,12 @@ RANK = ("doubt", "detection_id")
 
 
 def truth_boxes(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:
-    """Return the distinct trainable labels. ``box`` tells an image's apart and settles ties."""
-    return distinct_boxes(labels, names).withColumn("box", F.struct("class_id", *COORDINATES))
+    """Return the distinct trainable labels. ``box`` tells an image's apart and settles ties.
+
+    Matching reads them several times, so they are written down.
+    """
+    boxes = materialize(distinct_boxes(labels, names))
+    return boxes.withColumn("box", F.struct("class_id", *COORDINATES))
 
 
 def has_confidence() -> Column:

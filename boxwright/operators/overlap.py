@@ -89,23 +89,31 @@ def best_overlaps(
     many_detections, few_detections = divide(detections, crowded, scene)
     many_boxes, few_boxes = divide(truth, crowded, scene)
     return best(overlapping_pairs(few_detections, few_boxes, scene, min_iou)).unionByName(
-        best(BoxBlocks(many_boxes, scene, limits).search(many_detections, min_iou))
+        best(BoxBlocks(many_boxes, crowded, limits).search(many_detections, min_iou))
     )
 
 
 class BoxBlocks:
-    """The truth boxes of crowded scenes, in blocks that each fit one task."""
-
-    def __init__(self, truth: DataFrame, scene: Sequence[str], limits: SceneLimits):
-        self._scene, self._limits = list(scene), limits
-        self.key = [*scene, "_block"]
-        solid = truth.where("x_max > x_min AND y_max > y_min").withColumn("_z", _z_order())
-        numbered = number_rows(solid, scene, ["_z", "box"], "_place")
-        block = F.floor((F.col("_place") - 1) / limits.block)
-        self.boxes = materialize(numbered.select(*truth.columns, block.alias("_block")))
+    """The truth boxes of the ``crowded_scenes``, in blocks that each fit one task."""
+
+    def __init__(self, truth: DataFrame, crowded: DataFrame, limits: SceneLimits):
+        self._scene, self._limits = crowded.drop("n_rows").columns, limits
+        self.key = [*self._scene, "_block"]
+        too_large = crowded.where(F.col("n_rows") > _DETECTIONS_PER_BOX * limits.block)
+        self._is_one_each = too_large.isEmpty()
+        solid = truth.where("x_max > x_min AND y_max > y_min")
+        if self._is_one_each:
+            self.boxes = solid.selectExpr("*", "0L AS _block")
+        else:
+            keyed = solid.withColumn("_z", _z_order())
+            numbered = number_rows(keyed, self._scene, ["_z", "box"], "_place")
+            block = F.floor((F.col("_place") - 1) / limits.block)
+            self.boxes = materialize(numbered.select(*truth.columns, block.alias("_block")))
 
     def visits(self, detections: DataFrame, min_iou: float) -> DataFrame:
         """Pair each detection with the blocks whose ``_ceiling`` on its IoU reaches ``min_iou``."""
+        if self._is_one_each:
+            return detections.selectExpr("*", "0L AS _block", "1D AS _ceiling")
         spans = [F.array(F.min(edge), F.max(edge)).alias(edge) for edge in COORDINATES]
         ranges = broadcast_if_small(self.boxes.groupBy(*self.key).agg(*spans))
         closest = [
@@ -126,22 +134,24 @@ class BoxBlocks:
 
         The most promising block is searched first. What it holds rules most other blocks out.
         """
-        by_promise = Window.partitionBy("detection_id").orderBy(F.desc("_ceiling"), "_block")
         visits = self.visits(detections, min_iou)
+        if self._is_one_each:
+            return self._look_up(visits, min_iou)
+        by_promise = Window.partitionBy("detection_id").orderBy(F.desc("_ceiling"), "_block")
         visits = materialize(visits.withColumn("_is_first", F.row_number().over(by_promise) == 1))
         found = materialize(self._look_up(visits.where("_is_first"), min_iou))
-        others = visits.where("NOT _is_first")
-        if not others.isEmpty():
-            bars = others.join(found.select("detection_id", "iou"), "detection_id", "left")
-            hopeful = materialize(bars.where("iou IS NULL OR _ceiling >= iou").drop("iou"))
-            found = found.unionByName(self._look_up(hopeful, min_iou))
-        return found.select(*detections.columns, "box", "iou")
+        bars = found.select("detection_id", "iou")
+        others = visits.where("NOT _is_first").join(bars, "detection_id", "left")
+        hopeful = materialize(others.where("iou IS NULL OR _ceiling >= iou").drop("iou"))
+        return found.unionByName(self._look_up(hopeful, min_iou))
 
     def _look_up(self, visits: DataFrame, min_iou: float) -> DataFrame:
         """Find each visit's best box. A block with many visitors is copied to several tasks."""
         floor = iou_floor(min_iou)
 
         def look_up(visitors: pa.Table, boxes: pa.Table) -> pa.Table:
+            if not visitors.num_rows or not boxes.num_rows:
+                return pa.table({})
             boxes = boxes.sort_by("box")
             index = BoxIndex(edge_array(boxes, COORDINATES))
             batches = visitors.to_batches(LOOKUPS_PER_BATCH)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from boxwright.imaging.codec import UnreadablePicture, decode, encode_png
 from boxwright.imaging.raster import Stretcher
 from boxwright.rowwise import RowFunction, map_rows
-from boxwright.sinks.files import FileTarget
-from boxwright.storage import OutputFolder
+from boxwright.storage import FileTarget, OutputFolder
 
 # Width and height of stored training pictures, and of stored crawled ones.
 TRAINING_SIZE = (224, 224)
@@ -55,7 +54,7 @@ def map_pictures(
                 return {"error": str(error)}
             result = {"width": pixels.shape[1], "height": pixels.shape[0], **step(pixels, *values)}
             if write:
-                write(path, [result.get("image_data", data)])
+                write(path, [result.pop("image_data", data)])
             return result
 
         with open_writer() as write:

@@ -75,7 +75,8 @@ def artifact_catalog(runs: DataFrame) -> DataFrame:
         IF(kind IN ('results', 'weights'), substring_index(name, '/', -1), concat(kind, '/', name))
     """
     kept = runs.withColumn("kind", F.expr(kind)).where("kind IS NOT NULL")
-    return kept.selectExpr("file_path", *RUN_KEY, "kind", f"{artifact_path} AS artifact_path")
+    placed = kept.withColumn("artifact_path", F.expr(artifact_path))
+    return placed.select("file_path", *RUN_KEY, "kind", "artifact_path", "file_text")
 
 
 def next_versions(

@@ -5,6 +5,7 @@ that gives exact sizes, ignores partitioning and task retries, and can be redone
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -18,6 +19,7 @@ IMAGES_PER_CLASS = 1000
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.9
 
+_KEY_DIGITS = 32
 _DIGITS_PER_PASS = 3
 _SORTABLE_KEYS = 10_000
 
@@ -98,7 +100,7 @@ def train_val_split(
     return images.withColumn("split", training_draw(images, seed, share).split())
 
 
-def _find_draw(images: DataFrame, seed: int, size_of) -> Draw:
+def _find_draw(images: DataFrame, seed: int, size_of: Callable[[int], int]) -> Draw:
     """Find the image at a given rank without sorting the table.
 
     A histogram of the leading digits, 4,096 counts at most, shows which bucket holds the rank.
@@ -106,22 +108,29 @@ def _find_draw(images: DataFrame, seed: int, size_of) -> Draw:
     """
     keys = images.select(draw_key(seed, "image_id").alias("key"), "image_id")
 
-    def histogram(prefix: str) -> list:
-        bucket = F.substring("key", 1, len(prefix) + _DIGITS_PER_PASS)
-        return sorted(keys.where(f"key LIKE '{prefix}%'").groupBy(bucket).count().collect())
+    def bucket(prefix: str) -> DataFrame:
+        return keys.where(F.col("key").startswith(prefix))
 
-    buckets = histogram("")
-    total = sum(count for _, count in buckets)
-    size = rank = size_of(total)
+    def histogram(prefix: str) -> list[tuple[str, int]]:
+        longer = F.substring("key", 1, len(prefix) + _DIGITS_PER_PASS)
+        return sorted(bucket(prefix).groupBy(longer).count().collect())
+
+    counts = histogram("")
+    total = sum(count for _, count in counts)
+    size = size_of(total)
     if size == 0:
         return Draw(seed, total, 0)
-    while True:
-        for prefix, count in buckets:
-            if rank <= count:
-                break
-            rank -= count
-        if count <= _SORTABLE_KEYS or len(prefix) == 32:
-            break
-        buckets = histogram(prefix)
-    in_bucket = keys.where(f"key LIKE '{prefix}%'").orderBy("key", "image_id")
-    return Draw(seed, total, size, *in_bucket.offset(rank - 1).first())
+    prefix, count, rank = _bucket_at(counts, size)
+    while count > _SORTABLE_KEYS and len(prefix) < _KEY_DIGITS:
+        prefix, count, rank = _bucket_at(histogram(prefix), rank)
+    last = bucket(prefix).orderBy("key", "image_id").offset(rank - 1).first()
+    return Draw(seed, total, size, last.key, last.image_id)
+
+
+def _bucket_at(counts: list[tuple[str, int]], rank: int) -> tuple[str, int, int]:
+    """Return the bucket that holds a rank from 1, its count, and the rank within it."""
+    for prefix, count in counts:
+        if rank <= count:
+            return prefix, count, rank
+        rank -= count
+    raise RuntimeError("the images changed while they were being drawn")

@@ -26,11 +26,11 @@ from boxwright.operators.videos import (
     key_frames,
 )
 from boxwright.runtime import concurrently, materialize, task_count
-from boxwright.sinks.files import FileTarget, save_files
+from boxwright.sinks.files import save_files
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.searches import parse_searches, search_hits, search_result_urls
-from boxwright.storage import claim_folder
+from boxwright.storage import FileTarget, claim_folder
 
 TEST_VIDEOS_PER_SEARCH = 5
 CRAWL_KEY = ["query_text", "image_id"]

@@ -28,7 +28,7 @@ from boxwright.operators.sampling import (
 )
 from boxwright.operators.skew import as_lookup
 from boxwright.runtime import concurrently, materialize
-from boxwright.sinks.files import FileTarget, save_files, write_line_files
+from boxwright.sinks.files import save_files, write_line_files
 from boxwright.sinks.tables import (
     write_labels_csv,
     write_manifest,
@@ -39,7 +39,7 @@ from boxwright.sinks.tables import (
 from boxwright.sources.dataset import IMAGE_KEY
 from boxwright.sources.files import ObjectStore
 from boxwright.sources.manifests import manifest_ids, validate_manifest
-from boxwright.storage import claim_folder
+from boxwright.storage import FileTarget, claim_folder
 
 PICTURE_FOLDER = "data"
 PICKS_TABLE = "picks"

@@ -1,12 +1,15 @@
 """From the raw box table to a training folder in one restartable job."""
 
+import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.functions.paths import file_name, in_folder
+from boxwright.imaging.codec import encode_png
 from boxwright.operators.labels import distinct_boxes
+from boxwright.operators.pictures import Encoder
 from boxwright.operators.sampling import CURATION_SEED, IMAGES_PER_CLASS, SPLIT_SEED
 from boxwright.operators.statistics import count_boxes
 from boxwright.plans import curation, export, loading
@@ -15,6 +18,8 @@ from boxwright.sources.files import ObjectStore, folder_objects
 from boxwright.sources.manifests import manifest_ids, read_manifest
 from boxwright.storage import claim_folder, exists, write_text
 
+logger = logging.getLogger(__name__)
+
 
 def curate_load_export(
     boxes: DataFrame,
@@ -25,6 +30,7 @@ def curate_load_export(
     quota: int = IMAGES_PER_CLASS,
     curation_seed: int = CURATION_SEED,
     split_seed: int = SPLIT_SEED,
+    encoder: Encoder = encode_png,
 ) -> DataFrame:
     """Curate into ``curated/``, load that into ``store/`` and export that to ``dataset/``.
 
@@ -37,29 +43,30 @@ def curate_load_export(
     curated, dataset = f"{output}/curated", f"{output}/dataset"
     store = loading.DatasetStore(spark, f"{output}/store")
 
-    def once(name: str, stage: Callable[..., DataFrame], *arguments) -> None:
-        if not exists(f"{output}/{name}.done"):
-            stage(*arguments)
-            write_text(output, f"{name}.done", "")
+    def curate() -> None:
+        curation.curate_balanced_dataset(
+            boxes, classes, objects, curated, targets, quota, curation_seed
+        )
 
-    curate = curation.curate_balanced_dataset
-    once("curate", curate, boxes, classes, objects, curated, targets, quota, curation_seed)
+    def load() -> None:
+        files = folder_objects(curated)(_fetched_files(spark, curated))
+        pictures = files.withColumnRenamed("file_data", "image_data")
+        labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
+        loading.load_image_store(pictures, labels, store, encoder=encoder)
 
-    fetched = manifest_ids(read_manifest(spark, f"{curated}/{curation.FETCHED_MANIFEST}"))
-    path = in_folder(curation.PICTURE_FOLDER, file_name("image_id", "jpg"))
-    fetched = fetched.withColumn("file_path", path)
-    pictures = folder_objects(curated)(fetched).withColumnRenamed("file_data", "image_data")
-    labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
-    once("load", loading.load_image_store, pictures, labels, store)
+    def lay_out() -> None:
+        stored = store.images.read(), store.labels.read()
+        export.export_training_dataset(*stored, dataset, split_seed)
 
-    stored = store.images.read(), store.labels.read()
-    once("export", export.export_training_dataset, *stored, dataset, split_seed)
+    _run_stage(output, "curate", curate)
+    _run_stage(output, "load", load)
+    _run_stage(output, "export", lay_out)
 
     splits = spark.read.parquet(f"{dataset}/{export.SPLITS_TABLE}")
     lines = count_boxes(distinct_boxes(store.labels.read()), "image_id")
     return (
         spark.read.parquet(f"{curated}/{curation.PICKS_TABLE}")
-        .join(fetched, "image_id", "left")
+        .join(_fetched_files(spark, curated), "image_id", "left")
         .join(splits, "image_id", "left")
         .join(lines, "image_id", "left")
         .selectExpr(
@@ -71,3 +78,18 @@ def curate_load_export(
             "coalesce(n_boxes, 0) AS n_lines",
         )
     )
+
+
+def _run_stage(output: str, name: str, stage: Callable[[], None]) -> None:
+    if exists(f"{output}/{name}.done"):
+        logger.info("stage %s is finished already", name)
+        return
+    stage()
+    write_text(output, f"{name}.done", "")
+
+
+def _fetched_files(spark: SparkSession, curated: str) -> DataFrame:
+    """Return ``image_id`` and ``file_path`` of the pictures that a curation has fetched."""
+    fetched = manifest_ids(read_manifest(spark, f"{curated}/{curation.FETCHED_MANIFEST}"))
+    path = in_folder(curation.PICTURE_FOLDER, file_name("image_id", "jpg"))
+    return fetched.withColumn("file_path", path)

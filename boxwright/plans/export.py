@@ -22,11 +22,11 @@ from boxwright.operators.sampling import (
     training_draw,
 )
 from boxwright.runtime import concurrently, materialize
-from boxwright.sinks.files import FileTarget, write_files, write_line_files
+from boxwright.sinks.files import write_files, write_line_files
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.dataset import IMAGE_KEY, scan_yolo_labels
 from boxwright.sources.files import as_text, folder_objects
-from boxwright.storage import claim_folder, plain_path, write_text
+from boxwright.storage import FileTarget, claim_folder, plain_path, write_text
 
 DESCRIPTOR = "data.yaml"
 SPLITS_TABLE = "splits"

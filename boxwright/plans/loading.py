@@ -19,10 +19,9 @@ from boxwright.operators.skew import drop_superseded, first_by
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
-from boxwright.sinks.files import FileTarget
 from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_report
-from boxwright.storage import claim_folder
+from boxwright.storage import FileTarget, claim_folder
 
 CRAWLED_IMAGES = f"{STORED_IMAGES}, file_path STRING, width INT, height INT"
 

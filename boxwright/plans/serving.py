@@ -12,9 +12,8 @@ from boxwright.operators.drawing import attach_marks, detection_marks, paint_mar
 from boxwright.operators.pictures import readable, unreadable
 from boxwright.runtime import concurrently, materialize
 from boxwright.sinks.feedback import FeedbackLog
-from boxwright.sinks.files import FileTarget
 from boxwright.sinks.tables import write_report, write_table
-from boxwright.storage import claim_folder
+from boxwright.storage import FileTarget, claim_folder
 
 
 def _annotated_file(output: str, key: str) -> FileTarget:

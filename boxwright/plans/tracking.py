@@ -27,7 +27,9 @@ class RunLog:
         self.folder = folder
         self.runs = table("runs", "experiment STRING, run_name STRING, params MAP<STRING, STRING>")
         self.metrics = table("metrics", "name STRING, metric_value DOUBLE")
-        self.artifacts = table("artifacts", "kind STRING, artifact_path STRING, file_path STRING")
+        self.artifacts = table(
+            "artifacts", "kind STRING, artifact_path STRING, file_path STRING, file_text STRING"
+        )
         self.versions = table("versions", "version BIGINT, stage STRING, tags MAP<STRING, STRING>")
 
     def search_table(self) -> DataFrame:

@@ -4,7 +4,9 @@
 ``args.yaml``, ``results.csv`` and ``weights/best.pt``, which the serving jobs accept as a model.
 """
 
+import hashlib
 import json
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -28,18 +30,15 @@ from boxwright.sinks.tables import write_table
 from boxwright.sources.dataset import IMAGE_KEY, usable_boxes
 from boxwright.sources.files import as_text, scan_folder
 from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY, run_files, scan_training_results
-from boxwright.storage import claim_folder, list_names, read_text, write_text
+from boxwright.storage import claim_folder, read_text, write_text
+
+logger = logging.getLogger(__name__)
 
 BEST_WEIGHTS = "weights/best.pt"
 
 _TRAIN, _VAL = "split = 'train'", "split = 'val'"
 
 
-def _start_run(output: str) -> None:
-    if list_names(output):
-        raise FileExistsError(f"{output} is in use; every training run needs its own folder")
-
-
 def _truth(label_files: DataFrame) -> DataFrame:
     """Return the distinct usable boxes of label files, in the form that matching expects."""
     boxes = usable_boxes(label_files).drop("line_no").distinct().withColumns(edge_format())
@@ -135,7 +134,7 @@ def train_detector(
     which are vehicles. ``output`` becomes the run folder. The detections come from the weights as
     read back from it.
     """
-    _start_run(output)
+    claim_folder(output, "train_detector", iterations=iterations)
     regions, truth = _regions_and_truth(pictures.where(f"{_TRAIN} OR {_VAL}"), label_files)
     examples = materialize(learning.label_regions(regions.where(_TRAIN), truth.where(_TRAIN)))
     network = learning.fit_classifier(examples, iterations=iterations)
@@ -158,7 +157,7 @@ def train_weighted_box_classifier(
     Writes ``classifier.json`` and ``class_weights.json``, and returns the validation boxes as
     classified.
     """
-    _start_run(output)
+    claim_folder(output, "train_weighted_box_classifier", iterations=iterations)
     boxes = usable_boxes(label_files.where(f"{_TRAIN} OR {_VAL}"))
     examples = materialize(learning.describe_boxes(pictures, boxes))
     balance = with_class_weights(count_boxes(examples.where(_TRAIN), "class_id"))
@@ -198,6 +197,7 @@ def finetune_detector(
     for epoch, network in enumerate(tuning, 1):
         history[str(epoch)] = network
         write_text(run, "weights/last.pt", network.to_json())
+        logger.info("finished epoch %d of %d", epoch, epochs)
 
     found = materialize(learning.detect_in_regions(examples, history))
     scores, losses = concurrently(
@@ -230,8 +230,11 @@ def finetune_and_register_detector(
     """
     spark = images.sparkSession
     settings = dict(epochs=epochs, iterations=iterations, seed=seed)
-    claim_folder(output, "finetune_and_register_detector", **settings)
     dataset, run = f"{output}/dataset", f"runs/{model_name}/{run_id}"
+    claim_folder(output, "finetune_and_register_detector")
+    # A registered run must not change, so other settings or weights need another run id.
+    start = hashlib.sha256(pretrained.encode()).hexdigest()
+    claim_folder(f"{output}/{run}", "finetune_detector", pretrained=start, **settings)
 
     splits = export.export_training_dataset(images, labels, dataset, seed)
     pictures = export.read_exported_pictures(splits, dataset)

@@ -3,7 +3,7 @@
 Every public function in these modules takes ``(spark, data_dir)`` and returns a DataFrame. Those
 that write also take ``output``, which defaults to a new folder under ``spark.checkpoint.dir``, and
 pass further keyword arguments on to the plan or operator they run. ``inputs`` explains the
-arguments ``objects``, ``fetch`` and ``model``.
+arguments ``store``, ``objects``, ``fetch`` and ``model``.
 
 A constant ``<NAME>_SQL`` beside a job states the same result in DuckDB SQL; the tests compare the
 two.

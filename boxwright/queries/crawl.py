@@ -24,7 +24,10 @@ def _key_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_result_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """List the picture URLs of the image searches in order, reporting damaged responses."""
+    """List the picture URLs of the image searches in order, reporting damaged responses.
+
+    ``hit_no`` counts a search's entries that have a URL from 1; repeated URLs stay.
+    """
     searches = read_table(spark, data_dir, "search_responses").where("media = 'images'")
     parsed = materialize(parse_searches(searches))
     problems = parsed.where("problem IS NOT NULL").select("search_id", "problem")
@@ -57,7 +60,10 @@ def fetch_urls(
     output: str | None = None,
     fetch: Fetcher | str = "recorded",
 ) -> DataFrame:
-    """Request every distinct URL of the image searches once, keeping payloads and errors."""
+    """Request every distinct URL of the image searches once, keeping payloads and errors.
+
+    Returns each URL's ``outcome``: ok, http_error, timeout or no_connection.
+    """
     output = output or new_folder(spark, "fetch_urls")
     return crawl.fetch_urls(*_searches_and_fetcher(spark, data_dir, fetch), output)
 
@@ -77,7 +83,11 @@ def download_search_images(
     fetch: Fetcher | str = "recorded",
     **settings,
 ) -> DataFrame:
-    """Download each image search's hits until its ``limit`` have succeeded."""
+    """Download each image search's hits until its ``limit`` have succeeded.
+
+    The files of a search are numbered without gaps and are not checked. Returns one row per file.
+    Settings: ``limit``.
+    """
     output = output or new_folder(spark, "download_search_images")
     searches, fetcher = _searches_and_fetcher(spark, data_dir, fetch)
     return crawl.download_search_images(searches, fetcher, output, **settings)
@@ -95,7 +105,11 @@ DOWNLOAD_SEARCH_IMAGES_SQL = f"""
 def download_first_hits(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Try only each image search's first hits, so that a failure leaves a gap in the numbers."""
+    """Try only each image search's first hits, so that a failure leaves a gap in the numbers.
+
+    This bounds the requests instead of the files.
+    Settings: ``limit``, ``fetch``.
+    """
     return download_search_images(spark, data_dir, output, count_failures=True, **settings)
 
 
@@ -107,7 +121,11 @@ DOWNLOAD_FIRST_HITS_SQL = f"""
 
 
 def first_n_videos(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """List the first hits of each video search for download, and whether they are available."""
+    """List the first hits of each video search for download, and whether they are available.
+
+    An unavailable video keeps its place.
+    Settings: ``limit``, ``watch_url``.
+    """
     searches = read_table(spark, data_dir, "search_responses").where("media = 'videos'")
     listed = videos.first_n_videos(search_hits(parse_searches(searches)), **settings)
     known = read_table(spark, data_dir, "videos").selectExpr("video_id", "true AS is_known")
@@ -132,7 +150,10 @@ FIRST_N_VIDEOS_SQL = f"""
 
 
 def frame_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """List which frames would be taken from each video, without reading any."""
+    """List which frames would be taken from each video, without reading any.
+
+    Settings: ``count``.
+    """
     return videos.frame_plan(read_table(spark, data_dir, "videos"), **settings)
 
 
@@ -145,7 +166,12 @@ FRAME_PLAN_SQL = """
 def extract_key_frames(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Save ``count`` evenly spaced frames of every video."""
+    """Save ``count`` evenly spaced frames of every video.
+
+    Spacing follows the frame count that a video claims. Videos that are too short and frames that
+    are absent or unreadable are reported.
+    Settings: ``count``.
+    """
     output = output or new_folder(spark, "extract_key_frames")
     return crawl.extract_key_frames(read_spread(spark, data_dir, "videos"), output, **settings)
 
@@ -157,7 +183,12 @@ def crawl_test_media(
     fetch: Fetcher | str = "recorded",
     **settings,
 ) -> DataFrame:
-    """Collect unlabelled downloads and video frames in a folder per search."""
+    """Collect unlabelled downloads and video frames in a folder per search.
+
+    The files keep their size, for trying a model on unseen material. Returns each with the URL or
+    video it came from.
+    Settings: ``n_downloads``, ``n_videos``.
+    """
     return crawl.crawl_test_media(
         *_searches_and_fetcher(spark, data_dir, fetch),
         _key_frames(spark, data_dir),
@@ -173,7 +204,12 @@ def crawl_and_store_media(
     fetch: Fetcher | str = "recorded",
     **settings,
 ) -> DataFrame:
-    """Insert the searches' readable downloads and frames, resized, into the crawl store."""
+    """Insert the searches' readable downloads and frames, resized, into the crawl store.
+
+    The key is the query and a positional file name, so repeating a search only fills the gaps that
+    earlier ones left.
+    Settings: ``n_downloads``, ``n_videos``, ``size``, ``encoder``.
+    """
     return crawl.crawl_and_store_media(
         *_searches_and_fetcher(spark, data_dir, fetch),
         _key_frames(spark, data_dir),
@@ -185,6 +221,10 @@ def crawl_and_store_media(
 def crawl_stage_counts(
     spark: SparkSession, data_dir: str, fetch: Fetcher | str = "recorded", **settings
 ) -> DataFrame:
-    """Show how many hits, attempts, fetches and usable pictures each search yields."""
+    """Show how many hits, attempts, fetches and usable pictures each search yields.
+
+    This finds the stage at which a crawl loses its material.
+    Settings: ``n_downloads``, ``n_videos``.
+    """
     searches, fetcher = _searches_and_fetcher(spark, data_dir, fetch)
     return crawl.crawl_stage_counts(searches, fetcher, _key_frames(spark, data_dir), **settings)

@@ -33,7 +33,12 @@ _IS_FETCHED_SQL = "'train/' || image_id || '.jpg' IN (SELECT file_path FROM imag
 def balanced_sample(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
-    """Show which images of each class a balanced draw picks, and which any class picked."""
+    """Show which images of each class a balanced draw picks, and which any class picked.
+
+    Each class takes its exclusive images before shared ones, so that filling one quota inflates the
+    others as little as possible.
+    Settings: ``quota``, ``seed``.
+    """
     members = materialize(classes.class_members(Inputs(spark, data_dir).target_boxes(targets)))
     picks = sampling.balanced_picks(members, **draw)
     pickers = picks.groupBy("image_id").agg(F.expr("collect_list(class_name) AS picked_by"))
@@ -55,7 +60,12 @@ BALANCED_SAMPLE_SQL = f"""
 def balanced_class_report(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
-    """Report the boxes, images and class weights that a balanced draw would yield."""
+    """Report the boxes, images and class weights that a balanced draw would yield.
+
+    A picked image brings all its target boxes, so equal quotas still give unequal box counts; the
+    weights make up for that.
+    Settings: ``quota``, ``seed``.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     picks = sampling.balanced_picks(classes.class_members(boxes), **draw)
     sample = labels_of(boxes, broadcast_if_small(picks.select("image_id")))
@@ -72,7 +82,11 @@ BALANCED_CLASS_REPORT_SQL = f"""
 
 
 def train_val_split(spark: SparkSession, data_dir: str, **draw) -> DataFrame:
-    """Split all annotated images into training and validation sets of exact size."""
+    """Split all annotated images into training and validation sets of exact size.
+
+    Every image has the same chance, whatever its boxes.
+    Settings: ``seed``, ``share``.
+    """
     images = statistics.count_boxes(read_table(spark, data_dir, "box_annotations"), "image_id")
     divided = sampling.train_val_split(materialize(images), **draw)
     return divided.select("image_id", "split", "n_boxes")
@@ -94,7 +108,12 @@ def curate_balanced_dataset(
     objects: str | None = None,
     **settings,
 ) -> DataFrame:
-    """Pick a quota of images per class, fetch them and write manifests, labels and statistics."""
+    """Pick a quota of images per class, fetch them and write manifests, labels and statistics.
+
+    Returns each class's picks in order, with whether the picture was found and how many boxes were
+    written for it.
+    Settings: ``targets``, ``quota``, ``seed``.
+    """
     return curation.curate_balanced_dataset(
         *Inputs(spark, data_dir).boxes_and_classes(),
         Inputs(spark, data_dir).objects(objects),
@@ -119,7 +138,11 @@ def curate_multi_car_dataset(
     objects: str | None = None,
     **settings,
 ) -> DataFrame:
-    """Sample images with several cars, fetch them and write their vehicle-like labels."""
+    """Sample images with several cars, fetch them and write their vehicle-like labels.
+
+    This collects busy street scenes. Returns every candidate with what became of it.
+    Settings: ``size``, ``min_cars``, ``seed``.
+    """
     return curation.curate_multi_car_dataset(
         *Inputs(spark, data_dir).boxes_and_classes(),
         Inputs(spark, data_dir).objects(objects),
@@ -146,7 +169,11 @@ CURATE_MULTI_CAR_DATASET_SQL = f"""
 def download_listed_images(
     spark: SparkSession, data_dir: str, output: str | None = None, objects: str | None = None
 ) -> DataFrame:
-    """Validate each manifest, fetch what it lists and record the successes."""
+    """Validate each manifest, fetch what it lists and record the successes.
+
+    A manifest with a bad line fetches nothing, as it was probably made wrongly, while a missing
+    object is only reported. Returns the counts of each manifest.
+    """
     return curation.download_listed_images(
         scan_manifests(read_table(spark, data_dir, "text_files")),
         Inputs(spark, data_dir).objects(objects),
@@ -180,7 +207,10 @@ _LISTED_SQL = rf"""
 def extract_listed_labels(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Write the target boxes of all images that the manifests name as a label file."""
+    """Write the target boxes of all images that the manifests name as a label file.
+
+    An image that is listed twice still gives its boxes once. Returns the file as read back.
+    """
     return curation.extract_listed_labels(
         *Inputs(spark, data_dir).boxes_and_classes(),
         scan_manifests(read_table(spark, data_dir, "text_files")),
@@ -199,7 +229,10 @@ EXTRACT_LISTED_LABELS_SQL = f"""
 def remaining_images(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """List the images with target boxes that no manifest names yet: the pool for a holdout."""
+    """List the images with target boxes that no manifest names yet: the pool for a holdout.
+
+    Returns each with its number of target boxes.
+    """
     images = statistics.count_boxes(Inputs(spark, data_dir).target_boxes(targets), "image_id")
     listed = manifest_ids(scan_manifests(read_table(spark, data_dir, "text_files")))
     return sampling.remaining_images(images, sampling.selected_images(listed))
@@ -219,7 +252,11 @@ def curate_load_export(
     objects: str | None = None,
     **settings,
 ) -> DataFrame:
-    """Go from the raw boxes to a training folder in three restartable stages."""
+    """Go from the raw boxes to a training folder in three restartable stages.
+
+    Returns each pick with its ``outcome``, which is missing, unreadable, train or val.
+    Settings: ``targets``, ``quota``, ``curation_seed``, ``split_seed``, ``encoder``.
+    """
     return end_to_end.curate_load_export(
         *Inputs(spark, data_dir).boxes_and_classes(),
         Inputs(spark, data_dir).objects(objects),

@@ -68,7 +68,12 @@ _VERDICTS_SQL = f"""
 
 
 def match_detections(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Mark every detection as a true or a false positive."""
+    """Mark every detection as a true or a false positive.
+
+    A detection claims its best box of the same image and class, and each box rewards only its most
+    confident claimant.
+    Settings: ``min_iou``.
+    """
     detections, truth = _detections_and_truth(spark, data_dir)
     marked = matching.match_detections(matching.rankable(detections), truth, **settings)
     return marked.select("detection_id", "model_id", *matching.SCENE, "iou", "is_true_positive")
@@ -83,14 +88,21 @@ MATCH_DETECTIONS_SQL = f"""
 
 
 def match_detections_one_to_one(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Pair detections and boxes one to one; a detection whose best box is taken tries the next."""
+    """Pair detections and boxes one to one; a detection whose best box is taken tries the next.
+
+    This is fairer than ``match_detections`` where objects overlap, as in a queue of cars.
+    Settings: ``min_iou``.
+    """
     detections, truth = _detections_and_truth(spark, data_dir)
     paired = assignment.match_one_to_one(matching.rankable(detections), truth, **settings)
     return paired.select("detection_id", "model_id", "image_id", "is_matched", "iou", *COORDINATES)
 
 
 def class_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute average precision per model and class at ten IoU thresholds."""
+    """Compute average precision per model and class at ten IoU thresholds.
+
+    A score that falls quickly from 50 to 95 percent means that objects are found but boxed loosely.
+    """
     curves = evaluation.precision_recall_curves(*_detections_and_truth(spark, data_dir))
     return evaluation.average_precision(curves)
 
@@ -104,7 +116,11 @@ CLASS_AVERAGE_PRECISION_SQL = f"""
 
 
 def mean_average_precision(spark: SparkSession, data_dir: str, **gate) -> DataFrame:
-    """Score each model by mAP50 and mAP50-95, and apply the promotion gate."""
+    """Score each model by mAP50 and mAP50-95, and apply the promotion gate.
+
+    Every class with labelled boxes counts equally, even one that a model never reports.
+    Settings: ``threshold``.
+    """
     scores = evaluation.mean_average_precision(*_detections_and_truth(spark, data_dir))
     return scores.withColumn("passes_gate", passes_gate(**gate))
 
@@ -118,7 +134,10 @@ MEAN_AVERAGE_PRECISION_SQL = f"""
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str, iou_percent: int = 50) -> DataFrame:
-    """Tabulate interpolated precision, and the confidence needed, at each recall level."""
+    """Tabulate interpolated precision, and the confidence needed, at each recall level.
+
+    A level that a model never reaches has precision 0 and no confidence.
+    """
     detections, truth = _detections_and_truth(spark, data_dir)
     curves = evaluation.precision_recall_curves(detections, truth, [iou_percent])
     return curves.select("model_id", "class_id", "recall_percent", "precision", "confidence")
@@ -132,7 +151,10 @@ PRECISION_RECALL_CURVE_SQL = f"""
 
 
 def confidence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate precision, recall and F1 against the confidence threshold."""
+    """Tabulate precision, recall and F1 against the confidence threshold.
+
+    The peak of F1 is a good threshold to serve a class with.
+    """
     return evaluation.confidence_curves(*_detections_and_truth(spark, data_dir))
 
 
@@ -150,7 +172,11 @@ CONFIDENCE_CURVES_SQL = f"""
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Count true against predicted classes per model, with background for the unmatched."""
+    """Count true against predicted classes per model, with background for the unmatched.
+
+    Boxes are matched whatever their class, which tells mix-ups from misses.
+    Settings: ``min_confidence``.
+    """
     return evaluation.confusion_matrix(*_detections_and_truth(spark, data_dir), **settings)
 
 
@@ -183,5 +209,9 @@ CONFUSION_MATRIX_SQL = f"""
 
 
 def approx_average_precision(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Estimate AP50 per model and class within a ``tolerance``, without ranking detections."""
+    """Estimate AP50 per model and class within a ``tolerance``, without ranking detections.
+
+    The counts are exact, and the error is bounded, not just likely to be small.
+    Settings: ``tolerance``, ``bins``.
+    """
     return evaluation.approx_average_precision(*_detections_and_truth(spark, data_dir), **settings)

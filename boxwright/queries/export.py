@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.operators.labels import label_counts, training_boxes
 from boxwright.operators.pictures import check_pictures, readable
 from boxwright.plans import export
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.scans import LABEL_LINES_SQL
 from boxwright.queries.sql_parts import CLASS_NAMES, COMPLETE
 from boxwright.runtime import new_folder
@@ -15,16 +16,21 @@ from boxwright.sources.tables import read_spread, read_table
 
 
 def export_training_dataset(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    store: str | None = None,
+    **settings,
 ) -> DataFrame:
-    """Turn the stores into a training folder; returns its label lines and empty label files."""
-    labels = read_table(spark, data_dir, "stored_labels")
-    splits = export.export_training_dataset(
-        read_spread(spark, data_dir, "stored_images"),
-        labels,
-        output or new_folder(spark, "export_training_dataset"),
-        **settings,
-    )
+    """Turn the stores into a training folder; returns its label lines and empty label files.
+
+    An image whose labels are all of other classes gets an empty file and so serves as background;
+    it appears as one row of nulls.
+    Settings: ``seed``.
+    """
+    output = output or new_folder(spark, "export_training_dataset")
+    images, labels = Inputs(spark, data_dir).stored(store)
+    splits = export.export_training_dataset(images, labels, output, **settings)
     lines = training_boxes(labels).join(splits, "image_id")
     contents = lines.unionByName(splits.where("NOT has_boxes"), allowMissingColumns=True)
     return contents.select("image_id", "split", "class_id", *MEASURES)
@@ -33,7 +39,12 @@ def export_training_dataset(
 def export_clean_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
-    """Build and audit a training folder straight from a download folder and the label file."""
+    """Build and audit a training folder straight from a download folder and the label file.
+
+    This skips the stores: pictures are copied as they are, and only those with a trainable box.
+    Returns each with its split and written lines per class.
+    Settings: ``seed``.
+    """
     return export.export_clean_dataset(
         named_pictures(read_table(spark, data_dir, "image_files"), folder),
         read_table(spark, data_dir, "vehicle_labels"),
@@ -64,7 +75,12 @@ def export_subset_dataset(
     folder: str = "dataset",
     **settings,
 ) -> DataFrame:
-    """Cut a small trial dataset out of a training folder, leaving its validation split whole."""
+    """Cut a small trial dataset out of a training folder, leaving its validation split whole.
+
+    A trainer can be tried on it in minutes while scores stay comparable. Returns the candidates and
+    validation images, flagged ``in_subset``.
+    Settings: ``size``, ``seed``.
+    """
     return export.export_subset_dataset(
         dataset_pictures(read_table(spark, data_dir, "image_files"), f"{folder}/images"),
         label_files(read_table(spark, data_dir, "text_files"), f"{folder}/labels"),
@@ -95,7 +111,11 @@ EXPORT_SUBSET_DATASET_SQL = f"""
 def audit_exported_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "dataset"
 ) -> DataFrame:
-    """Count a training folder's boxes per class and split, and report its invalid lines."""
+    """Count a training folder's boxes per class and split, and report its invalid lines.
+
+    Run it before training to see whether a class is missing from a split. Every class has a row for
+    each split and for ``(all)``.
+    """
     labels = label_files(read_table(spark, data_dir, "text_files"), f"{folder}/labels")
     return export.audit_dataset(labels, output or new_folder(spark, "audit_exported_dataset"))
 
@@ -114,13 +134,20 @@ AUDIT_EXPORTED_DATASET_SQL = f"""
 
 
 def write_yolo_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write one training label file per image of the label file."""
+    """Write one training label file per image of the label file.
+
+    A line is a class id and a box in centre format. Repeated boxes are written once, and an image
+    without a trainable box gets an empty file. Returns each file with its text.
+    """
     labels = read_table(spark, data_dir, "vehicle_labels")
     return export.write_yolo_labels(labels, output or new_folder(spark, "write_yolo_labels"))
 
 
 def labels_for_images(spark: SparkSession, data_dir: str, folder: str = "data") -> DataFrame:
-    """Show which readable downloads would get a label file, and which a non-empty one."""
+    """Show which readable downloads would get a label file, and which a non-empty one.
+
+    This previews what the two kinds of export would keep. Labels without a picture do not appear.
+    """
     pictures = downloaded_pictures(read_spread(spark, data_dir, "image_files"), folder)
     counts = label_counts(read_table(spark, data_dir, "vehicle_labels"))
     return (

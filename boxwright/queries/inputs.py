@@ -10,8 +10,11 @@ from boxwright.imaging.detector import ModelLoader, built_in_detector
 from boxwright.imaging.onnx_model import onnx_detector
 from boxwright.operators.classes import filter_by_class, resolve_classes
 from boxwright.operators.fetching import Fetcher, live_fetcher, recorded_fetcher
+from boxwright.operators.runs import best_run, gather_evidence
+from boxwright.plans.loading import DatasetStore
+from boxwright.runtime import spread
 from boxwright.sources.files import ObjectStore, folder_objects, table_objects
-from boxwright.sources.runs import read_weights
+from boxwright.sources.runs import read_weights, scan_serving_evidence
 from boxwright.sources.tables import read_table
 
 
@@ -31,6 +34,15 @@ class Inputs:
         boxes, classes = self.boxes_and_classes()
         return filter_by_class(boxes, resolve_classes(classes, targets), required)
 
+    def stored(self, store: str | None = None) -> tuple[DataFrame, DataFrame]:
+        """Return the images and labels in the ``output`` of earlier loads, or else the tables."""
+        if store is None:
+            return spread(self._table("stored_images")), self._table("stored_labels")
+        loaded = DatasetStore(self.spark, store)
+        if not loaded.images.loads():
+            raise FileNotFoundError(f"nothing has been loaded into {store}")
+        return loaded.images.read(), loaded.labels.read()
+
     def objects(self, folder: str | None) -> ObjectStore:
         """Fetch ``<split>/<id>.jpg`` from a folder or bucket, or else from ``image_files``."""
         return folder_objects(folder) if folder else table_objects(self._table("image_files"))
@@ -44,12 +56,21 @@ class Inputs:
         return live_fetcher() if fetch == "live" else recorded_fetcher(self._table("web_responses"))
 
     def model(self, model: ModelLoader | str) -> ModelLoader:
-        """Open an ``.onnx`` file on storage or weights in ``text_files``; a loader passes as is."""
+        """Open an ``.onnx`` file on storage, weights in ``text_files``, or the ``best`` of those.
+
+        A caller's own loader is returned as it is.
+        """
         if callable(model):
             return model
         if model.endswith(".onnx"):
             return onnx_detector(model, CLASS_INDEX)
-        return built_in_detector(read_weights(self._table("text_files"), model))
+        path = self.best_weights() if model == "best" else model
+        return built_in_detector(read_weights(self._table("text_files"), path))
+
+    def best_weights(self) -> str:
+        """Return the path of the best tracked run's weights, or else of the default ones."""
+        runs = gather_evidence(scan_serving_evidence(self._table("text_files")))
+        return best_run(runs).first().weights_path
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -16,7 +16,10 @@ from boxwright.sources.tables import read_spread, read_table
 
 
 def decode_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode every picture file, putting the unreadable ones in quarantine with the reason."""
+    """Decode every picture file, putting the unreadable ones in quarantine with the reason.
+
+    Content decides, not the name. ``pixel_md5`` is equal for equal pixels in any encoding.
+    """
     output = output or new_folder(spark, "decode_images")
     files = read_spread(spark, data_dir, "image_files")
     content = files.selectExpr("file_path", "file_data AS image_data")
@@ -31,7 +34,12 @@ def decode_images(spark: SparkSession, data_dir: str, output: str | None = None)
 def resize_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
-    """Stretch the downloaded pictures to the training ``size`` and re-encode them."""
+    """Stretch the downloaded pictures to the training ``size`` and re-encode them.
+
+    Nothing is cropped or padded, so normalised boxes stay valid. Returns the new bytes of each
+    readable file.
+    Settings: ``size``, ``encoder``.
+    """
     output = output or new_folder(spark, "resize_images")
     files = downloaded_pictures(read_spread(spark, data_dir, "image_files"), folder)
     resized = pictures.resize_pictures(files.select("file_path", "image_data"), **settings)
@@ -48,7 +56,10 @@ def _pictures_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def style_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each known box of a readable picture its pixel corners, colour and caption."""
+    """Give each known box of a readable picture its pixel corners, colour and caption.
+
+    This is all that a viewer needs to draw the boxes itself. Corners are truncated, not clamped.
+    """
     downloads, labels = _pictures_and_labels(spark, data_dir)
     sizes = pictures.readable(pictures.check_pictures(downloads))
     style = {"rgb": box_colour("label_name"), "caption": box_caption("label_name", "confidence")}
@@ -62,7 +73,11 @@ def style_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def draw_box_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a copy of each downloaded picture with its known boxes outlined."""
+    """Save a copy of each downloaded picture with its known boxes outlined.
+
+    This is for checking labels by eye. Boxes are painted in order of name, so the result does not
+    depend on the order of the rows.
+    """
     output = output or new_folder(spark, "draw_box_outlines")
     downloads, labels = _pictures_and_labels(spark, data_dir)
     drawn = serving.annotate_pictures(downloads, labels, output, captions=False)
@@ -70,7 +85,11 @@ def draw_box_outlines(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def draw_box_captions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Save a copy of each downloaded picture with its boxes outlined and captioned."""
+    """Save a copy of each downloaded picture with its boxes outlined and captioned.
+
+    The name and confidence stand in white on a bar of the class's colour, which moves inward where
+    it would leave the picture.
+    """
     output = output or new_folder(spark, "draw_box_captions")
     drawn = serving.annotate_pictures(*_pictures_and_labels(spark, data_dir), output)
     return drawn.select("image_id", "width", "height", "n_boxes", "n_painted", "pixel_md5")

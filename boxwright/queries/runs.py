@@ -24,7 +24,11 @@ def _report_damaged_logs(logs: DataFrame, output: str) -> None:
 def scan_training_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Read every run's per-epoch results as one table, reporting the runs that have none."""
+    """Read every run's per-epoch results as one table, reporting the runs that have none.
+
+    ``row_no`` follows the file, because epoch numbers start again when a run is resumed. A cell
+    that is absent or no finite number is null.
+    """
     files = _run_files(spark, data_dir)
     folders = files.groupBy(*runs.RUN_KEY).agg(F.expr("any(name = 'results.csv') AS has_results"))
     lacking = folders.where("NOT has_results").drop("has_results")
@@ -56,7 +60,11 @@ SCAN_TRAINING_RESULTS_SQL = f"WITH {_RESULTS_SQL} SELECT * EXCLUDE (is_usable) F
 
 
 def final_metrics(spark: SparkSession, data_dir: str, **gate) -> DataFrame:
-    """Report each run's final metrics and whether they pass the gate, or why it has none."""
+    """Report each run's final metrics and whether they pass the gate, or why it has none.
+
+    Final means the last line of ``results.csv``, not the best.
+    Settings: ``threshold``.
+    """
     finals = run_ops.final_metrics(_run_files(spark, data_dir)).drop("modified_at")
     return finals.withColumn("passes_gate", run_ops.passes_gate(**gate))
 
@@ -79,8 +87,11 @@ FINAL_METRICS_SQL = f"""
 
 
 def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue which files of each run are kept as artifacts, and where they go."""
-    return run_ops.artifact_catalog(_run_files(spark, data_dir))
+    """Catalogue which files of each run are kept as artifacts, and where they go.
+
+    Results, best weights, the known plots and validation examples are kept. No content is read.
+    """
+    return run_ops.artifact_catalog(_run_files(spark, data_dir)).drop("file_text")
 
 
 ARTIFACT_CATALOG_SQL = """
@@ -98,7 +109,11 @@ ARTIFACT_CATALOG_SQL = """
 
 
 def record_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Record the runs' parameters and final metrics, and return them as one long table."""
+    """Record the runs' parameters and final metrics, and return them as one long table.
+
+    One row per run and name makes runs easy to search. A run that is recorded already is skipped,
+    and one without usable results is reported.
+    """
     log = tracking.RunLog(spark, output or new_folder(spark, "record_runs"))
     return tracking.record_runs(_run_files(spark, data_dir), log)
 
@@ -133,7 +148,12 @@ RECORD_RUNS_SQL = f"""
 def log_training_runs(
     spark: SparkSession, data_dir: str, output: str | None = None, **gate
 ) -> DataFrame:
-    """Log the unregistered runs, give each its model's next version and promote the good ones."""
+    """Log the unregistered runs, give each its model's next version and promote the good ones.
+
+    Versions follow the order in which runs finished. A run goes to Production on its own final
+    mAP50, and no earlier version is demoted. Returns the newly logged runs.
+    Settings: ``threshold``.
+    """
     files = read_table(spark, data_dir, "text_files")
     log = tracking.RunLog(spark, output or new_folder(spark, "log_training_runs"))
     return tracking.log_training_runs(runs.run_files(files), runs.scan_registry(files), log, **gate)
@@ -160,7 +180,10 @@ LOG_TRAINING_RUNS_SQL = f"""
 
 
 def scan_metric_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read every tracked run's mAP50 history; one damaged line drops and reports its log."""
+    """Read every tracked run's mAP50 history; one damaged line drops and reports its log.
+
+    ``is_final`` marks the value by which ``select_best_model`` judges the run.
+    """
     logs = runs.scan_metric_logs(read_table(spark, data_dir, "text_files"))
     _report_damaged_logs(logs, output or new_folder(spark, "scan_metric_logs"))
     return run_ops.metric_history(logs)
@@ -187,7 +210,11 @@ SERVABLE_RUNS_SQL = f"""
 
 
 def select_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Name the weights to serve: those of the best tracked run, or else the default ones."""
+    """Name the weights to serve: those of the best tracked run, or else the default ones.
+
+    A run competes with its last mAP50, and only if its log is sound and its weights exist. Always
+    returns one row.
+    """
     files = read_table(spark, data_dir, "text_files")
     output = output or new_folder(spark, "select_best_model")
     _report_damaged_logs(runs.scan_metric_logs(files), output)

@@ -14,14 +14,22 @@ from boxwright.sources.tables import read_table
 def scan_annotation_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Parse the CSV shards of boxes into a table, with incomplete rows in quarantine."""
+    """Parse the CSV shards of boxes into a table, with incomplete rows in quarantine.
+
+    Every file in ``annotations/`` has its own header, so cells are bound by name. Ids stay text and
+    a bad number becomes null. Returns all rows, flagged ``is_complete``.
+    """
     output = output or new_folder(spark, "scan_annotation_files")
     boxes = annotations.scan_annotations(read_table(spark, data_dir, "text_files"))
     return write_with_quarantine(boxes, f"{output}/annotations", F.col("is_complete"))
 
 
 def scan_class_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Parse the dictionary shards, with incomplete entries and repeated ids in quarantine."""
+    """Parse the dictionary shards, with incomplete entries and repeated ids in quarantine.
+
+    If two lines in ``classes/`` give one id, neither is trusted. Returns every line with its
+    ``status``.
+    """
     output = output or new_folder(spark, "scan_class_files")
     entries = annotations.scan_classes(read_table(spark, data_dir, "text_files"))
     checked = classes.check_class_entries(entries)
@@ -29,7 +37,10 @@ def scan_class_files(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stack the raw boxes and the complete rows of the CSV shards as one set of named labels."""
+    """Stack the raw boxes and the complete rows of the CSV shards as one set of named labels.
+
+    Repeats stay, and a class that the dictionary lacks is named Unknown.
+    """
     shards = annotations.scan_annotations(read_table(spark, data_dir, "text_files"))
     boxes = labels.concat_labels(
         read_table(spark, data_dir, "box_annotations"), shards.where("is_complete")
@@ -39,7 +50,11 @@ def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every manifest line, showing which are invalid or pass only by their start."""
+    """Parse every manifest line, showing which are invalid or pass only by their start.
+
+    Run it on ``lists/`` to learn why ``download_listed_images`` rejects a manifest, or fetches an
+    unexpected id.
+    """
     lines = manifests.scan_manifests(read_table(spark, data_dir, "text_files"))
     return manifests.validate_manifest(lines.where("line_no IS NOT NULL"))
 
@@ -57,7 +72,11 @@ VALIDATE_MANIFESTS_SQL = f"""
 
 
 def scan_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the media files that each stage would pick up."""
+    """List the media files that each stage would pick up.
+
+    The stages differ in depth and in the case of the extension: ``A.JPG`` is loaded but not
+    exported directly. A file has a row per listing that takes it, whatever its content.
+    """
     return files.scan_media_files(read_table(spark, data_dir, "image_files"))
 
 
@@ -82,7 +101,10 @@ def _label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_yolo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the label files of the training folder as a typed box table."""
+    """Read the label files of the training folder as a typed box table.
+
+    Every non-blank line gives a row. A token that does not parse is null, so damage stays visible.
+    """
     return _label_lines(spark, data_dir).drop("file_path", "token")
 
 
@@ -95,7 +117,10 @@ SCAN_YOLO_LABELS_SQL = f"""
 
 
 def invalid_class_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the label lines of the training folder that a trainer would reject for their class."""
+    """List the label lines of the training folder that a trainer would reject for their class.
+
+    ``reason`` tells an id outside the class index from a token that is no integer.
+    """
     return labels.invalid_class_ids(_label_lines(spark, data_dir))
 
 

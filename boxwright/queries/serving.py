@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from boxwright.functions.classes import MIN_CONFIDENCE, TARGET_CLASSES
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import detection
-from boxwright.operators.runs import best_run, gather_evidence
 from boxwright.operators.videos import key_frames
 from boxwright.plans import serving
 from boxwright.queries.inputs import Inputs
@@ -16,7 +15,7 @@ from boxwright.queries.sql_parts import CLASS_NAMES, HAS_CONFIDENCE
 from boxwright.runtime import new_folder
 from boxwright.schemas import CORNERS
 from boxwright.sources.files import crawled_pictures, named_pictures
-from boxwright.sources.runs import DEFAULT_WEIGHTS, scan_serving_evidence
+from boxwright.sources.runs import DEFAULT_WEIGHTS
 from boxwright.sources.tables import read_spread, read_table
 
 
@@ -26,7 +25,11 @@ def serve_uploads(
     output: str | None = None,
     model: str | ModelLoader = DEFAULT_WEIGHTS,
 ) -> DataFrame:
-    """Answer each upload with its stored boxes, or else with detections that are also logged."""
+    """Answer each upload with its stored boxes, or else with detections that are also logged.
+
+    Stored boxes are returned unfiltered and spare the model. Detections must pass the upload's own
+    threshold and choice of classes. Returns one row per box, with its ``origin``.
+    """
     return serving.serve_uploads(
         read_spread(spark, data_dir, "uploads"),
         read_table(spark, data_dir, "vehicle_labels"),
@@ -42,7 +45,10 @@ def predict_validation_images(
     model: str | ModelLoader = DEFAULT_WEIGHTS,
     folder: str = "dataset/images/val",
 ) -> DataFrame:
-    """Score the validation pictures and save each with its detections drawn."""
+    """Score the validation pictures and save each with its detections drawn.
+
+    No threshold applies. A picture in which nothing is found gives one row of nulls.
+    """
     return serving.predict_and_annotate(
         named_pictures(read_spread(spark, data_dir, "image_files"), folder),
         Inputs(spark, data_dir).model(model),
@@ -53,16 +59,19 @@ def predict_validation_images(
 def score_with_best_model(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "crawl", **settings
 ) -> DataFrame:
-    """Score the crawled pictures with the weights of the best tracked run."""
-    files = read_table(spark, data_dir, "text_files")
-    [best] = best_run(gather_evidence(scan_serving_evidence(files))).collect()
+    """Score the crawled pictures with the weights of the best tracked run.
+
+    Returns the confident detections with the ``weights_path`` that made them.
+    Settings: ``min_confidence``.
+    """
+    weights_path = Inputs(spark, data_dir).best_weights()
     detections = serving.score_pictures(
         crawled_pictures(read_spread(spark, data_dir, "image_files"), folder),
-        Inputs(spark, data_dir).model(best.weights_path),
+        Inputs(spark, data_dir).model(weights_path),
         output or new_folder(spark, "score_with_best_model"),
         **settings,
     )
-    return detections.withColumn("weights_path", F.lit(best.weights_path))
+    return detections.withColumn("weights_path", F.lit(weights_path))
 
 
 def detect_in_video_frames(
@@ -72,7 +81,10 @@ def detect_in_video_frames(
     min_confidence: float = MIN_CONFIDENCE,
     chosen: Sequence[str] = TARGET_CLASSES,
 ) -> DataFrame:
-    """Detect vehicles in the key frames of every video."""
+    """Detect vehicles in the key frames of every video.
+
+    Frames are scored where their video is read, and nothing is written.
+    """
     frames = key_frames(read_spread(spark, data_dir, "videos")).where("image_data IS NOT NULL")
     load_model = Inputs(spark, data_dir).model(model)
     found = detection.detect_objects(frames, load_model).selectExpr(
@@ -87,7 +99,10 @@ def filter_detections(
     min_confidence: float = MIN_CONFIDENCE,
     chosen: Sequence[str] = ("car", "bus", "taxi"),
 ) -> DataFrame:
-    """Keep the confident raw detections of the chosen classes, as named boxes on whole pixels."""
+    """Keep the confident raw detections of the chosen classes, as named boxes on whole pixels.
+
+    An empty ``chosen`` keeps every class of the index. Overlapping boxes are not merged.
+    """
     named = detection.name_detections(read_table(spark, data_dir, "model_detections"))
     kept = detection.filter_detections(named, min_confidence, chosen)
     return kept.select("detection_id", "model_id", "image_id", "label_name", "confidence", *CORNERS)

@@ -16,7 +16,11 @@ from boxwright.sources.tables import read_table
 def filter_boxes_by_class(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Reduce the raw boxes to the target classes and attach their names."""
+    """Reduce the raw boxes to the target classes and attach their names.
+
+    A class is a target if its dictionary name equals one but for case, so several ids may count as
+    one ``class_name``. Fails if the dictionary has no target, which is usually a misspelling.
+    """
     return Inputs(spark, data_dir).target_boxes(targets, required=True)
 
 
@@ -26,7 +30,11 @@ FILTER_BOXES_BY_CLASS_SQL = f"WITH {TARGET_BOXES} SELECT * FROM target_boxes"
 def image_class_sets(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """List the target classes of each image, and whether it shows only one."""
+    """List the target classes of each image, and whether it shows only one.
+
+    Other classes are ignored, so a car among people is still exclusive. Such images are the
+    cleanest way to fill one class's quota.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     return classes.image_class_sets(boxes)
 
@@ -42,7 +50,10 @@ IMAGE_CLASS_SETS_SQL = f"""
 def images_per_class(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Count the images that each target class could fill a quota from."""
+    """Count the images that each target class could fill a quota from.
+
+    An image counts under every target that it shows. A target without boxes gets a row of zeros.
+    """
     return statistics.images_per_class(image_class_sets(spark, data_dir, targets), targets)
 
 
@@ -58,7 +69,11 @@ IMAGES_PER_CLASS_SQL = f"""
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and rank boxes and images per display name over all raw boxes."""
+    """Count and rank boxes and images per display name over all raw boxes.
+
+    Names are compared exactly, ids that share one are merged, and ids that the dictionary lacks
+    count as Unknown.
+    """
     boxes = read_table(spark, data_dir, "box_annotations")
     named = classes.attach_class_names(boxes, read_table(spark, data_dir, "class_descriptions"))
     return statistics.rank_classes(statistics.class_distribution(named))
@@ -75,7 +90,10 @@ CLASS_DISTRIBUTION_SQL = """
 def class_weights(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Compute the weights that would balance training on all target boxes."""
+    """Compute the weights that would balance training on all target boxes.
+
+    Weight times box count is the same for every spelling of a name that occurs.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     counts = statistics.count_boxes(boxes, "label_name")
     return statistics.with_class_weights(counts)
@@ -92,7 +110,10 @@ CLASS_WEIGHTS_SQL = f"""
 def top_classes(
     spark: SparkSession, data_dir: str, words: Sequence[str] = TARGET_CLASSES, limit: int = 10
 ) -> DataFrame:
-    """List the most frequent classes whose name contains one of the words."""
+    """List the most frequent classes whose name contains one of the words.
+
+    This shows what a loose search would take in: ``car`` also finds Cart and Scarf.
+    """
     chosen = classes.resolve_classes_like(read_table(spark, data_dir, "class_descriptions"), words)
     boxes = classes.filter_by_class(read_table(spark, data_dir, "box_annotations"), chosen)
     return statistics.top_classes(boxes, limit)
@@ -110,7 +131,10 @@ TOP_CLASSES_SQL = """
 def images_with_min_boxes(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, minimum: int = 2
 ) -> DataFrame:
-    """Find the images with several boxes of one target class."""
+    """Find the images with several boxes of one target class.
+
+    Returns a row per image and class with at least ``minimum`` boxes, repeated rows included.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     return statistics.images_with_min_boxes(boxes, minimum)
 
@@ -123,7 +147,10 @@ IMAGES_WITH_MIN_BOXES_SQL = f"""
 
 
 def dataset_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Summarise the label file in one record, also written as ``dataset_stats.json``."""
+    """Summarise the label file in one record, also written as ``dataset_stats.json``.
+
+    Rows without a name count in the totals but not in ``class_distribution``.
+    """
     stats = materialize(statistics.dataset_stats(read_table(spark, data_dir, "vehicle_labels")))
     write_stats_json(stats, output or new_folder(spark, "dataset_stats"))
     return stats
@@ -137,7 +164,11 @@ DATASET_STATS_SQL = """
 
 
 def dedupe_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the label file's repeated boxes and count the repeats."""
+    """Collapse the label file's repeated boxes and count the repeats.
+
+    Confidence does not make a box different; ``n_variants`` shows how many confidences it came
+    with.
+    """
     return labels.dedupe_labels(read_table(spark, data_dir, "vehicle_labels"))
 
 
@@ -166,7 +197,11 @@ _MEASURED_SQL = f"""
 def label_geometry_histograms(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Show where each class's boxes lie and how large they are."""
+    """Show where each class's boxes lie and how large they are.
+
+    Centre and size are each counted in 50 bins, which reveals a set that has only large or only
+    central objects. Boxes with a missing edge are left out.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     return statistics.geometry_histograms(boxes)
 
@@ -180,7 +215,10 @@ LABEL_GEOMETRY_HISTOGRAMS_SQL = f"""
 def label_geometry_correlogram(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Count each class's boxes on a grid for every pair of centre and size measures."""
+    """Count each class's boxes on a grid for every pair of centre and size measures.
+
+    These are the numbers behind a scatter-plot matrix; empty cells have no row.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     return statistics.geometry_correlogram(boxes)
 
@@ -195,7 +233,11 @@ LABEL_GEOMETRY_CORRELOGRAM_SQL = f"""
 def label_geometry_correlations(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
-    """Measure how box centre and size go together in each class."""
+    """Measure how box centre and size go together in each class.
+
+    A strong correlation, such as large boxes always lying low, is a shortcut that a model may
+    learn.
+    """
     boxes = Inputs(spark, data_dir).target_boxes(targets)
     return statistics.geometry_correlations(boxes)
 
@@ -209,12 +251,19 @@ LABEL_GEOMETRY_CORRELATIONS_SQL = f"""
 
 
 def approx_images_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every class's distinct images cheaply, to help choose targets and quotas."""
+    """Estimate every class's distinct images cheaply, to help choose targets and quotas.
+
+    Box counts are exact. Only sketches are shuffled, where ``class_distribution`` shuffles every
+    image id.
+    """
     counts = statistics.approx_images_per_class(read_table(spark, data_dir, "box_annotations"))
     named = classes.attach_class_names(counts, read_table(spark, data_dir, "class_descriptions"))
     return named.select("label_id", "label_name", "n_boxes", "approx_images")
 
 
 def approx_box_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of box width and height for every class."""
+    """Estimate quantiles of box width and height for every class.
+
+    The 5th to 95th percentiles show which input size a class's smallest objects need.
+    """
     return statistics.approx_size_quantiles(read_table(spark, data_dir, "box_annotations"))

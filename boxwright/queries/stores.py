@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.functions.boxes import normalized_edges
 from boxwright.operators.detection import filter_detections, name_detections
 from boxwright.plans import loading
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import stem
 from boxwright.runtime import new_folder
 from boxwright.schemas import LABEL_COLUMNS
@@ -21,7 +22,12 @@ def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def load_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
-    """Resize the pictures of a download folder into the stores, together with their labels."""
+    """Resize the pictures of a download folder into the stores, together with their labels.
+
+    An unreadable file is reported and brings no labels. Returns every stored image with what this
+    load did to it.
+    Settings: ``size``, ``encoder``.
+    """
     output = output or new_folder(spark, "load_image_store")
     return loading.load_image_store(
         downloaded_pictures(read_spread(spark, data_dir, "image_files"), folder),
@@ -31,19 +37,26 @@ def load_image_store(
     )
 
 
-def unload_image_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the readable stored pictures as files and their labels as one CSV."""
-    return loading.unload_image_store(
-        read_spread(spark, data_dir, "stored_images"),
-        read_table(spark, data_dir, "stored_labels"),
-        output or new_folder(spark, "unload_image_store"),
-    )
+def unload_image_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
+) -> DataFrame:
+    """Write the readable stored pictures as files and their labels as one CSV.
+
+    This is for tools that cannot read the stores. A picture that no longer decodes is reported, and
+    its labels are left out. Returns the label file as read back.
+    """
+    output = output or new_folder(spark, "unload_image_store")
+    return loading.unload_image_store(*Inputs(spark, data_dir).stored(store), output)
 
 
 def upsert_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
 ) -> DataFrame:
-    """Merge a folder's files into the image store as they are, new bytes replacing old."""
+    """Merge a folder's files into the image store as they are, new bytes replacing old.
+
+    Nothing is decoded or resized. Returns every stored image with whether it was inserted, updated
+    or kept.
+    """
     output = output or new_folder(spark, "upsert_images")
     store = loading.DatasetStore(spark, output, read_table(spark, data_dir, "stored_images")).images
     pictures = downloaded_pictures(read_table(spark, data_dir, "image_files"), folder)
@@ -67,14 +80,23 @@ UPSERT_IMAGES_SQL = f"""
 def insert_new_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "crawl", **settings
 ) -> DataFrame:
-    """Add crawled pictures to their store, keeping the first under each file name."""
+    """Add crawled pictures to their store, keeping the first under each file name.
+
+    Crawls reuse names such as ``image_1.png``; the earliest readable file wins, and ``n_ignored``
+    shows how many that hides.
+    Settings: ``size``, ``encoder``.
+    """
     pictures = crawled_pictures(read_spread(spark, data_dir, "image_files"), folder)
     output = output or new_folder(spark, "insert_new_images")
     return loading.insert_new_images(pictures, output, **settings)
 
 
 def append_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the label file to the label store, skipping orphans and rows that it holds."""
+    """Append the label file to the label store, skipping orphans and rows that it holds.
+
+    Appending a file twice adds nothing, and stored rows keep their ids. Returns the whole store
+    with the new rows flagged.
+    """
     images, labels = _stored(spark, data_dir)
     output = output or new_folder(spark, "append_labels")
     store = loading.DatasetStore(spark, output, labels=labels).labels
@@ -87,7 +109,12 @@ def append_labels(spark: SparkSession, data_dir: str, output: str | None = None)
 def append_feedback(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Append the confident raw detections to the feedback log as normalised boxes."""
+    """Append the confident raw detections to the feedback log as normalised boxes.
+
+    A detection is logged once however often this runs. Returns the log with each row's
+    ``detection_id``.
+    Settings: ``min_confidence``, ``chosen``.
+    """
     named = name_detections(read_table(spark, data_dir, "model_detections"))
     boxes = filter_detections(named, **settings)
     log = FeedbackLog(spark, output or new_folder(spark, "append_feedback"))

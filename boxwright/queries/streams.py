@@ -29,7 +29,11 @@ def stream_upload_feedback(
     output: str | None = None,
     model: str | ModelLoader = DEFAULT_WEIGHTS,
 ) -> DataFrame:
-    """Score uploads as they arrive and return the feedback log."""
+    """Score uploads as they arrive and return the feedback log.
+
+    The rules are those of ``serve_uploads``. An upload is logged once, however often or late it is
+    delivered.
+    """
     output = output or new_folder(spark, "stream_upload_feedback")
     uploads.stream_upload_feedback(
         stream_table(spark, data_dir, "uploads"),
@@ -44,7 +48,11 @@ def stream_upload_feedback(
 def stream_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
 ) -> DataFrame:
-    """Keep the image store current as files land in a folder; the newest readable one wins."""
+    """Keep the image store current as files land in a folder; the newest readable one wins.
+
+    Bytes are stored as they are. Returns each image with the file that it came from, or null if it
+    is still the initial picture.
+    """
     output = output or new_folder(spark, "stream_image_store")
     store = stores.live_image_store(spark, output, read_table(spark, data_dir, "stored_images"))
     pictures = downloaded_pictures(stream_table(spark, data_dir, "image_files"), folder)
@@ -58,7 +66,11 @@ def stream_search_downloads(
     output: str | None = None,
     fetch: Fetcher | str = "recorded",
 ) -> DataFrame:
-    """Download the hits of image searches as they arrive, storing each URL once."""
+    """Download the hits of image searches as they arrive, storing each URL once.
+
+    Only the first hits of a search are tried, and only readable pictures are kept. Returns the
+    store without its bytes.
+    """
     output = output or new_folder(spark, "stream_search_downloads")
     stores.stream_search_downloads(
         stream_table(spark, data_dir, "search_responses"),
@@ -74,7 +86,10 @@ def stream_class_balance(
     output: str | None = None,
     targets: Sequence[str] = TARGET_CLASSES,
 ) -> DataFrame:
-    """Keep the target classes' counts and weights current as annotations arrive."""
+    """Keep the target classes' counts and weights current as annotations arrive.
+
+    This lets a team watch a class fill up while it is being annotated. Returns the latest report.
+    """
     output = output or new_folder(spark, "stream_class_balance")
     chosen = resolve_classes(read_table(spark, data_dir, "class_descriptions"), targets)
     boxes = filter_by_class(stream_table(spark, data_dir, "box_annotations"), chosen)
@@ -94,7 +109,11 @@ STREAM_CLASS_BALANCE_SQL = f"""
 
 
 def stream_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Keep each experiment's best servable run current as logs and weights arrive."""
+    """Keep each experiment's best servable run current as logs and weights arrive.
+
+    The rules are those of ``select_best_model``. A run counts once both files are there, in either
+    order.
+    """
     output = output or new_folder(spark, "stream_best_model")
     files = stream_table(spark, data_dir, "text_files")
     reports.stream_best_model(files, output).awaitTermination()

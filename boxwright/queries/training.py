@@ -19,7 +19,11 @@ def _dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def validate_detector(
     spark: SparkSession, data_dir: str, model: str | ModelLoader = DEFAULT_WEIGHTS, **settings
 ) -> DataFrame:
-    """Measure a detector's precision and recall per class on the validation split."""
+    """Measure a detector's precision and recall per class on the validation split.
+
+    It goes from pictures and label files to the figures, so no stored detections are needed.
+    Settings: ``min_confidence``.
+    """
     load_model = Inputs(spark, data_dir).model(model)
     return training.validate_detector(*_dataset(spark, data_dir), load_model, **settings)
 
@@ -27,7 +31,12 @@ def validate_detector(
 def train_detector(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Train a detector on the training split and return what it finds in the validation split."""
+    """Train a detector on the training split and return what it finds in the validation split.
+
+    ``output`` gets servable ``weights/best.pt``, ``args.yaml`` and the validation mAP in
+    ``results.csv``.
+    Settings: ``iterations``.
+    """
     output = output or new_folder(spark, "train_detector")
     return training.train_detector(*_dataset(spark, data_dir), output, **settings)
 
@@ -35,7 +44,11 @@ def train_detector(
 def train_weighted_box_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
-    """Train a class-weighted box classifier and return its verdicts on the validation boxes."""
+    """Train a class-weighted box classifier and return its verdicts on the validation boxes.
+
+    Without the weights, a model could score well by calling every vehicle a car.
+    Settings: ``iterations``.
+    """
     output = output or new_folder(spark, "train_weighted_box_classifier")
     return training.train_weighted_box_classifier(*_dataset(spark, data_dir), output, **settings)
 
@@ -44,14 +57,18 @@ def finetune_and_register_detector(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    store: str | None = None,
     pretrained: str = DEFAULT_WEIGHTS,
     **settings,
 ) -> DataFrame:
-    """Export the stores, fine-tune a detector on them and register it as a new version."""
+    """Export the stores, fine-tune a detector on them and register it as a new version.
+
+    Returns one row per epoch, with the version and stage of the run.
+    Settings: ``model_name``, ``run_id``, ``epochs``, ``iterations``, ``seed``.
+    """
     files = read_table(spark, data_dir, "text_files")
     return training.finetune_and_register_detector(
-        read_spread(spark, data_dir, "stored_images"),
-        read_table(spark, data_dir, "stored_labels"),
+        *Inputs(spark, data_dir).stored(store),
         read_weights(files, pretrained),
         scan_registry(files),
         output or new_folder(spark, "finetune_and_register_detector"),

@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 RowFunction = Callable[..., dict]
 
 # A row may grow from a short key to megabytes, so results leave a task in small batches.
-_ROWS_PER_BATCH = 128
+_ROWS_PER_BATCH = 256
+_BYTES_PER_BATCH = 32 << 20
 
 
 def map_rows(
@@ -34,11 +35,31 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with open_task() as compute:
             for batch in batches:
-                for start in range(0, batch.num_rows, _ROWS_PER_BATCH):
-                    part = batch.slice(start, _ROWS_PER_BATCH)
-                    arguments = [part[name].to_pylist() for name in inputs]
-                    results = pa.array(list(map(compute, *arguments)), result_type)
-                    columns = [part[name] for name in passed] + results.flatten()
+                for part, results in _computed_parts(batch, compute, inputs):
+                    columns = part.select(passed).columns + pa.array(results, result_type).flatten()
                     yield pa.record_batch(columns, names=passed + result_type.names)
 
     return rows.mapInArrow(run, StructType([rows.schema[name] for name in passed] + added.fields))
+
+
+def _computed_parts(
+    batch: pa.RecordBatch, compute: RowFunction, inputs: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
+    """Yield consecutive parts of a batch with their results."""
+    start = 0
+    while start < batch.num_rows:
+        part = batch.slice(start, _ROWS_PER_BATCH)
+        results, size = [], 0
+        for result in map(compute, *[part[name].to_pylist() for name in inputs]):
+            results.append(result)
+            size += sum(map(_bytes_in, result.values()))
+            if size >= _BYTES_PER_BATCH:
+                break
+        yield part.slice(0, len(results)), results
+        start += len(results)
+
+
+def _bytes_in(value: object) -> int:
+    if isinstance(value, list):
+        return sum(map(_bytes_in, value))
+    return len(value) if isinstance(value, bytes) else 0

@@ -51,6 +51,10 @@ def get_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
@@ -62,7 +66,7 @@ def shared_folder(spark: SparkSession) -> str:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
             return folder.rstrip("/")
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         temporary = tempfile.mkdtemp(prefix="boxwright-")
         atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -129,8 +133,10 @@ def one_row(spark: SparkSession) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Return how many tasks to use for work whose cost is not shown by its size in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    # Spark's default of 200 suits a cluster that may still grow, but not a single machine.
+    chosen = spark.conf.get(setting, "1") if _is_one_machine(spark) else spark.conf.get(setting)
+    return max(int(chosen), context.defaultParallelism)
 
 
 def spread(scan: DataFrame) -> DataFrame:

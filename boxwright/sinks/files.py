@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import batched, groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,18 +15,11 @@ from pyspark.sql import functions as F
 
 from boxwright.rowwise import RowFunction, map_rows
 from boxwright.runtime import task_count
-from boxwright.storage import OutputFolder
+from boxwright.storage import FileTarget, OutputFolder
 
 _LINES_PER_WRITE = 4096
 
 
-class FileTarget(NamedTuple):
-    """Where each row's file goes: ``<folder>/<path>``."""
-
-    folder: str
-    path: Column
-
-
 def save_files(rows: DataFrame, target: FileTarget, content: str) -> DataFrame:
     """Write the bytes in column ``content`` as files while passing the other columns on.
 

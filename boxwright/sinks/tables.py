@@ -4,6 +4,7 @@ Writing one again replaces it. The earlier content is moved to ``_replaced`` bes
 being deleted, so a mistaken path or a failed rerun loses nothing.
 """
 
+import logging
 import re
 import uuid
 
@@ -15,6 +16,8 @@ from boxwright.schemas import COORDINATES, LABEL_HEADERS
 from boxwright.sources.annotations import CSV_DIALECT
 from boxwright.storage import locate, write_text
 
+logger = logging.getLogger(__name__)
+
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d+.*|_SUCCESS.*)")
 
 
@@ -29,6 +32,9 @@ def _make_room(location: str) -> None:
         raise FileExistsError(f"{location} holds files that are not an earlier output")
     parent, _, name = path.rpartition("/")
     shelf = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
+    logger.info("writing %s", location)
+    if files:
+        logger.info("its earlier content moves to %s", shelf)
     # The success marker goes first, so that a half-moved table never looks complete.
     for file in sorted(files, key=lambda file: file.base_name != "_SUCCESS"):
         target = shelf + file.path[len(path) :]

@@ -1,4 +1,5 @@
 import os
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
@@ -69,7 +70,7 @@ class Run:
 def run(spark, data_dirs, tmp_path_factory):
     """Run a job on a data folder once, and share the outcome among the tests that look at it.
 
-    With ``times``, the job is run that often into one output folder.
+    With ``times`` above 1, the job is run again on a copy of what it wrote before.
     """
     available, futures = jobs(), {}
     outputs = tmp_path_factory.mktemp("outputs")
@@ -78,15 +79,17 @@ def run(spark, data_dirs, tmp_path_factory):
     def execute(job, data, times):
         output = outputs / f"{data}_{times}" / job
         settings = {"output": str(output)} if "output" in available[job].__annotations__ else {}
-        for _ in range(times):
-            result = available[job](spark, data_dirs[data], **settings)
+        if times > 1:
+            shutil.copytree(outcome(job, data, times - 1).output, output)
+        result = available[job](spark, data_dirs[data], **settings)
         rows = result.collect()
         plan = result._jdf.queryExecution().executedPlan().toString()
         return Run(data_dirs[data], output, result.columns, rows, plan)
 
     def outcome(job, data="awkward", times=1, wait=True):
-        if (job, data, times) not in futures:
-            futures[job, data, times] = pool.submit(execute, job, data, times)
+        for turn in range(1, times + 1):
+            if (job, data, turn) not in futures:
+                futures[job, data, turn] = pool.submit(execute, job, data, turn)
         return futures[job, data, times].result() if wait else None
 
     pool = ThreadPoolExecutor(6)

@@ -305,14 +305,15 @@ def test_runs_are_logged_once_beside_the_registered_versions(run, job, times):
     runs = table_rows(result.output / "runs", "run_id", "experiment", "params")
     assert len(runs) == 4 and ("late", "a: b", [("epochs", "5"), ("lr0", "")]) in runs
     assert len(table_rows(result.output / "metrics", "name")) == 16
-    assert ("late", "best.pt") in table_rows(result.output / "artifacts", "run_id", "artifact_path")
+    artifacts = table_rows(result.output / "artifacts", "run_id", "artifact_path", "file_text")
+    assert ("late", "best.pt", made_up.weights()) in artifacts
 
 
-# Logging returns only what is new, and a training run needs a folder of its own.
+# Logging returns only what is new, and has its own test above.
 REPEATABLE = [
     name
     for name, job in jobs().items()
-    if "output" in job.__annotations__ and not name.startswith(("train_", "log_"))
+    if "output" in job.__annotations__ and name != "log_training_runs"
 ]
 # These columns compare a store with its state before the run, so a rerun must show no gain.
 NOTHING_GAINED = {

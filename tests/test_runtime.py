@@ -1,5 +1,6 @@
 """The shared folder, scratch tables, query plans and the command line."""
 
+from contextlib import nullcontext
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,6 +8,7 @@ import pytest
 
 from boxwright import cli
 from boxwright.queries import scans, statistics
+from boxwright.rowwise import map_rows
 from boxwright.runtime import (
     broadcast_if_small,
     concurrently,
@@ -17,7 +19,7 @@ from boxwright.runtime import (
 )
 from boxwright.sources.files import downloaded_pictures
 from boxwright.sources.tables import read_spread
-from boxwright.storage import plain_path
+from boxwright.storage import locate, plain_path
 from tests.support.compare import table_rows
 
 
@@ -29,6 +31,11 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == "hdfs:///shared"
 
 
+@pytest.mark.parametrize("location", ["file:{}/a b", "file://{}/a b/", "{}/x/../a b", "./a b"])
+def test_locations_mean_what_they_mean_to_spark(spark, location):
+    assert locate(location.format(Path.cwd()))[1] == f"{Path.cwd()}/a b"
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     def scratch_file():
         return Path(plain_path(materialize(spark.range(1)).inputFiles()[0]))
@@ -49,6 +56,15 @@ def test_only_a_table_that_proves_small_is_broadcast(spark, configure, n_rows, i
     assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
 
+def test_rows_keep_their_results_when_large_ones_cut_a_batch_short(spark):
+    def grow(number):
+        return {"data": bytes(40 << 20 if number == 100 else number)}
+
+    grown = map_rows(spark.range(600).coalesce(1), lambda: nullcontext(grow), ["id"], "data BINARY")
+    sizes = grown.selectExpr("id", "length(data)").collect()
+    assert sizes == [(number, 40 << 20 if number == 100 else number) for number in range(600)]
+
+
 def test_a_scan_of_many_splits_is_not_shuffled(spark):
     large = spark.range(100, numPartitions=50)
     assert spread(large) is large

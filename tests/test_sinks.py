@@ -12,10 +12,10 @@ from boxwright.plans import end_to_end, loading
 from boxwright.queries import curation, export, serving, stores
 from boxwright.schemas import LABELS
 from boxwright.sinks.feedback import FeedbackLog
-from boxwright.sinks.files import FileTarget, write_line_files
+from boxwright.sinks.files import write_line_files
 from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_table
-from boxwright.storage import OutputFolder, claim_folder
+from boxwright.storage import FileTarget, OutputFolder, claim_folder
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, files_in, table_rows
 from tests.support.made_up import frame
@@ -159,6 +159,15 @@ def test_a_load_that_stops_before_its_labels_heals(spark, run, tmp_path, monkeyp
         assert_same_rows(table_rows(tmp_path / table, "image_id", column), expected)
 
 
+def test_an_export_can_read_what_a_load_wrote(spark, run, tmp_path):
+    load = run("load_image_store")
+    exported = export.export_training_dataset(spark, load.data_dir, store=str(load.output))
+    labelled = {row.image_id for row in load.rows if row.n_labels}
+    assert {row.image_id for row in exported.collect()} == labelled
+    with pytest.raises(FileNotFoundError):
+        export.export_training_dataset(spark, load.data_dir, store=f"{tmp_path}/misspelt")
+
+
 def test_a_restart_skips_the_finished_stages(spark, run, tmp_path, monkeypatch):
     whole = run("curate_load_export")
     with monkeypatch.context() as patch, pytest.raises(Stop):

@@ -192,3 +192,9 @@ def test_an_exported_network_scores_pictures_at_their_own_size(spark, data_dirs,
     redness = pytest.approx(stretched[..., 0].max() / 255, abs=0.003)
     [row] = found.where("image_id = 'odd'").collect()
     assert tuple(row) == ("odd", 2, "Truck", redness, 12, 4, 24, 12)
+
+
+def test_uploads_can_be_served_by_the_best_tracked_run(spark, data_dirs):
+    answers = serving.serve_uploads(spark, data_dirs["awkward"], model="best")
+    # Each made-up run's weights name their first class after the run.
+    assert "1/tied_b" in {row.label_name for row in answers.collect()}

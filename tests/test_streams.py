@@ -9,6 +9,8 @@ import pytest
 from boxwright.cli import jobs
 from boxwright.queries import streams
 from boxwright.runtime import concurrently
+from boxwright.sources.tables import stream_table
+from boxwright.streaming import reports
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import day, write_rows
@@ -93,3 +95,26 @@ def test_a_run_waits_across_restarts_for_its_weights(deliver):
     assert deliver(streams.stream_best_model, (log, "1 0.8 0", day(0))) == []
     best = deliver(streams.stream_best_model, (weights, made_up.weights(), day(150)))
     assert_same_rows(best, [("1", "r", 0.8, weights, 1)])
+
+
+def test_a_stream_with_an_interval_keeps_running_and_follows_a_falling_score(spark, tmp_path):
+    def run_files(run, score, when):
+        folder = f"tracking/1/{run}"
+        log = f"{folder}/metrics/mAP50", f"1 {score} 0", day(when)
+        return [log, (f"{folder}/artifacts/best.pt", made_up.weights(), day(when))]
+
+    def deliver(name, rows):
+        write_rows(tmp_path / name, "text_files", rows)
+        (tmp_path / name).rename(tmp_path / "text_files.parquet" / name)
+        query.processAllAvailable()
+        return report.latest().select("run_id", "n_qualified").collect()
+
+    (tmp_path / "text_files.parquet").mkdir()
+    files, output = stream_table(spark, str(tmp_path), "text_files"), f"{tmp_path}/output"
+    report = reports.best_model_report(spark, output)
+    query = reports.stream_best_model(files, output, interval="100 milliseconds")
+    try:
+        assert deliver("first", run_files("a", 0.9, 0) + run_files("b", 0.5, 0)) == [("a", 2)]
+        assert deliver("second", run_files("a", 0.4, 1)) == [("b", 2)]
+    finally:
+        query.stop()

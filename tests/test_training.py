@@ -135,10 +135,13 @@ def test_validation_labels_do_not_leak_into_predictions(spark, run, tmp_path):
     )
 
 
-def test_a_training_run_needs_its_own_folder(spark, run):
+def test_other_settings_need_another_run_folder(spark, run):
     earlier = run("train_detector")
     with pytest.raises(FileExistsError):
-        training.train_detector(spark, earlier.data_dir, str(earlier.output))
+        training.train_detector(spark, earlier.data_dir, str(earlier.output), iterations=1)
+    tuned = run("finetune_and_register_detector")
+    with pytest.raises(FileExistsError):
+        training.finetune_and_register_detector(spark, tuned.data_dir, str(tuned.output), epochs=1)
 
 
 def test_finetuning_recovers_from_wrong_colours_and_is_promoted(spark, tmp_path):
