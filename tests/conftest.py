@@ -1,11 +1,11 @@
 import os
 import shutil
+import threading
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
 import pytest
-from pyspark import inheritable_thread_target
 
 from boxwright.cli import jobs
 from boxwright.runtime import get_session
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = get_session(
         # A task gets two attempts, so that tests can make the first one fail.
-        "local[4,2]",
+        "local[6,2]",
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def configure(spark):
-    """Change session settings for one test."""
+    """Change session settings for one test. Runs in the background must not depend on them."""
     before = {}
 
     def change(key, value):
@@ -66,16 +66,28 @@ class Run:
     plan: str
 
 
+def _wanted_run(item):
+    """Return the run that a test is parametrised with, if any."""
+    given = item.callspec.params if hasattr(item, "callspec") else {}
+    return "job" in given and (given["job"], given.get("data", "awkward"), given.get("times", 1))
+
+
+def pytest_collection_modifyitems(items):
+    """Put the tests that wait for runs last, so that the others work meanwhile."""
+    items.sort(key=lambda item: bool(_wanted_run(item)))
+
+
 @pytest.fixture(scope="session")
-def run(spark, data_dirs, tmp_path_factory):
+def run(spark, data_dirs, tmp_path_factory, request):
     """Run a job on a data folder once, and share the outcome among the tests that look at it.
 
-    With ``times`` above 1, the job is run again on a copy of what it wrote before.
+    With ``times`` above 1, the job is run again on a copy of what it wrote before. The runs that
+    tests are parametrised with start at once in the background, because small Spark jobs spend
+    most of their time waiting.
     """
-    available, futures = jobs(), {}
-    outputs = tmp_path_factory.mktemp("outputs")
+    available, outputs = jobs(), tmp_path_factory.mktemp("outputs")
+    locks, outcomes = {}, {}
 
-    @inheritable_thread_target(spark)
     def execute(job, data, times):
         output = outputs / f"{data}_{times}" / job
         settings = {"output": str(output)} if "output" in available[job].__annotations__ else {}
@@ -86,24 +98,20 @@ def run(spark, data_dirs, tmp_path_factory):
         plan = result._jdf.queryExecution().executedPlan().toString()
         return Run(data_dirs[data], output, result.columns, rows, plan)
 
-    def outcome(job, data="awkward", times=1, wait=True):
-        for turn in range(1, times + 1):
-            if (job, data, turn) not in futures:
-                futures[job, data, turn] = pool.submit(execute, job, data, turn)
-        return futures[job, data, times].result() if wait else None
-
-    pool = ThreadPoolExecutor(6)
+    def outcome(job, data="awkward", times=1):
+        key = job, data, times
+        with locks.setdefault(key, threading.Lock()):
+            if key not in outcomes:
+                try:
+                    outcomes[key] = execute(*key)
+                except Exception as error:
+                    outcomes[key] = error
+        if isinstance(outcomes[key], Exception):
+            raise outcomes[key]
+        return outcomes[key]
+
+    pool = ThreadPoolExecutor(4)
+    for key in dict.fromkeys(filter(None, map(_wanted_run, request.session.items))):
+        pool.submit(outcome, *key)
     yield outcome
     pool.shutdown(cancel_futures=True)
-
-
-@pytest.fixture(scope="module")
-def runs_ahead(run, request):
-    """Start the runs that a module's tests are parametrised with, side by side.
-
-    Small Spark jobs spend most of their time waiting.
-    """
-    for item in request.session.items:
-        given = item.callspec.params if hasattr(item, "callspec") else {}
-        if item.module is request.module and "job" in given:
-            run(given["job"], given.get("data", "awkward"), given.get("times", 1), wait=False)

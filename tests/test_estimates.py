@@ -6,10 +6,7 @@ import pytest
 
 from tests.support.brute_force import BruteForce, edges, grouped
 
-pytestmark = [
-    pytest.mark.usefixtures("runs_ahead"),
-    pytest.mark.parametrize("data", ["awkward", "sample"]),
-]
+pytestmark = pytest.mark.parametrize("data", ["awkward", "sample"])
 
 
 @pytest.mark.parametrize("job", ["approx_images_per_class"])

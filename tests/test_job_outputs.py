@@ -14,8 +14,6 @@ from tests.support import made_up, png
 from tests.support.brute_force import BruteForce, label, label_lines, md5
 from tests.support.compare import assert_same_rows, files_in, part_lines, table_rows
 
-pytestmark = pytest.mark.usefixtures("runs_ahead")
-
 TABLES = made_up.awkward_tables()
 FILES = {path: data for path, data, _ in TABLES["image_files"]}
 TEXTS = {path: text for path, text, _ in TABLES["text_files"]}

@@ -24,7 +24,6 @@ BOUNDED = {
     "train_detector",
 }
 
-pytestmark = pytest.mark.usefixtures("runs_ahead")
 both_folders = pytest.mark.parametrize("data", ["awkward", "sample"])
 
 

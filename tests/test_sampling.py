@@ -4,7 +4,7 @@ from collections import Counter
 
 import pytest
 
-from boxwright.operators import sampling
+from boxwright.operators import ranking, sampling
 from boxwright.operators.classes import NoSuchClass, filter_by_class
 from boxwright.queries import curation, statistics
 from tests.support import made_up
@@ -42,9 +42,9 @@ def test_a_large_draw_narrows_down_over_several_passes(spark, monkeypatch):
     assert sum(int(row.image_id) < 10_000 for row in drawn) == pytest.approx(3000, abs=150)
 
 
-@pytest.mark.parametrize("quota, shuffle_partitions", [(700, 4), (700, 200), (1500, 4)])
-def test_balanced_picks_take_exclusive_images_first(spark, configure, quota, shuffle_partitions):
-    configure("spark.sql.shuffle.partitions", shuffle_partitions)
+@pytest.mark.parametrize("quota, lanes", [(700, 128), (700, 2), (1500, 128)])
+def test_balanced_picks_take_exclusive_images_first(spark, monkeypatch, quota, lanes):
+    monkeypatch.setattr(ranking, "_LANES", lanes)
     members = [("car", f"{n:x}", n % 3 == 0) for n in range(3000)] + [("bus", "1", False)]
     table = frame(members, "class_name STRING, image_id STRING, is_exclusive BOOLEAN")
     cars = sorted(members[:-1], key=lambda row: (not row[2], md5(f"1610:car:{row[1]}")))

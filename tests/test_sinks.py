@@ -1,5 +1,6 @@
 """Writers survive stops, retries and reruns, and never destroy what they did not make."""
 
+import threading
 from datetime import datetime
 
 import pytest
@@ -29,6 +30,18 @@ def stop(*arguments):
     raise Stop
 
 
+def stop_at(patch, module, name):
+    """Make a function stop this test's job, but not the runs in the background."""
+    original, own_thread = getattr(module, name), threading.current_thread()
+
+    def stopping(*arguments, **settings):
+        if threading.current_thread() is own_thread:
+            stop()
+        return original(*arguments, **settings)
+
+    patch.setattr(module, name, stopping)
+
+
 def test_a_failed_write_leaves_the_earlier_file_and_no_draft(spark, tmp_path):
     def half():
         yield b"ne"
@@ -149,7 +162,7 @@ def test_feedback_is_logged_once_despite_a_stop_between_its_two_writes(spark, tm
 def test_a_load_that_stops_before_its_labels_heals(spark, run, tmp_path, monkeypatch):
     whole = run("load_image_store")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(loading, "append_labels", stop)
+        stop_at(patch, loading, "append_labels")
         stores.load_image_store(spark, whole.data_dir, str(tmp_path))
     assert (tmp_path / "images").exists() and not (tmp_path / "labels").exists()
 
@@ -171,11 +184,11 @@ def test_an_export_can_read_what_a_load_wrote(spark, run, tmp_path):
 def test_a_restart_skips_the_finished_stages(spark, run, tmp_path, monkeypatch):
     whole = run("curate_load_export")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(end_to_end.export, "write_descriptor", stop)
+        stop_at(patch, end_to_end.export, "write_descriptor")
         curation.curate_load_export(spark, whole.data_dir, str(tmp_path))
 
-    monkeypatch.setattr(end_to_end.curation, "curate_balanced_dataset", stop)
-    monkeypatch.setattr(end_to_end.loading, "load_image_store", stop)
+    stop_at(monkeypatch, end_to_end.curation, "curate_balanced_dataset")
+    stop_at(monkeypatch, end_to_end.loading, "load_image_store")
     result = curation.curate_load_export(spark, whole.data_dir, str(tmp_path))
     assert_same_rows(result.collect(), whole.rows)
     for part in ("dataset/images", "dataset/labels"):

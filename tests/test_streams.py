@@ -53,7 +53,7 @@ def in_pieces(spark, data_dirs, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", STREAMED_TABLES)
-def test_batches_restarts_and_replays_do_not_matter(run, runs_ahead, in_pieces, job):
+def test_batches_restarts_and_replays_do_not_matter(run, in_pieces, job):
     assert_same_rows(in_pieces[job], run(job).rows)
 
 

@@ -17,8 +17,6 @@ from tests.support.brute_force import BruteForce, average_precision, detect, gro
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.made_up import NAMES, PAINT, frame
 
-pytestmark = pytest.mark.usefixtures("runs_ahead")
-
 
 def held_out(data_dir):
     """The validation split as (image, pixels, boxes in centre format)."""
