@@ -1,16 +1,13 @@
 """Access to single files on shared storage, for what Spark's own writers cannot name."""
 
 import json
-import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import lru_cache
 from typing import NamedTuple
 
 from pyarrow import fs
-from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 
 STAGING_FOLDER = "_staging"
@@ -24,13 +21,11 @@ class FileTarget(NamedTuple):
     path: Column
 
 
-@lru_cache(maxsize=1)
-def _working_folder(context: SparkContext) -> tuple[str, str]:
-    """Return the default file system, such as ``hdfs://host``, and the current folder in it."""
-    settings = context._jsc.hadoopConfiguration()
-    folder = context._jvm.org.apache.hadoop.fs.FileSystem.get(settings).getWorkingDirectory()
-    path = folder.toUri().getPath()
-    return folder.toString().removesuffix(path), path
+def _qualified(path: str) -> str:
+    """Return the URI that a path has on the session's default file system."""
+    spark = SparkSession.active()
+    plain = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return plain.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(plain).toString()
 
 
 def locate(location: str) -> tuple[fs.FileSystem, str]:
@@ -40,8 +35,7 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     session's default file system, which a task cannot look up.
     """
     if not re.match(r"[a-zA-Z][\w+.-]*:/", location):
-        default, current = _working_folder(SparkSession.active().sparkContext)
-        location = default + posixpath.normpath(posixpath.join(current, location))
+        location = _qualified(location)
     if location.startswith("file:"):
         return fs.LocalFileSystem(), plain_path(location)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location.rstrip("/")))

@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # As on a cluster, workers do not find the package in their working folder.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
