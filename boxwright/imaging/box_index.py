@@ -5,7 +5,7 @@ import numpy as np
 # Added to an upper bound of the IoU, so that rounding never hides a box.
 CEILING_MARGIN = 1e-9
 
-_BOXES_PER_LEAF = 128
+_SMALLEST_LEAF_LIMIT = 128
 
 
 class BoxIndex:
@@ -18,7 +18,8 @@ class BoxIndex:
 
     def __init__(self, boxes: np.ndarray):
         leaves = [np.arange(boxes.shape[1])]
-        while len(leaves[0]) > _BOXES_PER_LEAF:
+        # A search tests all leaves and the boxes of a few, so the two counts are kept in balance.
+        while len(leaves[0]) > max(_SMALLEST_LEAF_LIMIT, len(leaves)):
             leaves = [half for leaf in leaves for half in _halves(boxes, leaf)]
         # A shorter leaf repeats a member, so that all leaves fit one array.
         self._members = np.array([np.resize(np.sort(leaf), len(leaves[0])) for leaf in leaves])

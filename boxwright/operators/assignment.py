@@ -16,6 +16,7 @@ as if it had been played in order. With one block and one turn, that is after th
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -133,17 +134,16 @@ def _play_turns(offers: DataFrame, blocks: BoxBlocks, min_iou: float) -> DataFra
     by_hope = Window.partitionBy("detection_id").orderBy("hope", "_block")
     runner_up = F.when(F.row_number().over(by_hope) == 1, F.lead("hope").over(by_hope))
     best_elsewhere = runner_up.otherwise(F.first("hope").over(by_hope))
-    players = offers.withColumn("rival", best_elsewhere).drop("hope", "is_taken")
-    floor = iou_floor(min_iou)
+    players = offers.withColumn("rival", best_elsewhere)
+    floor, columns = iou_floor(min_iou), offers.columns
 
     def play(queue: pa.Table, boxes: pa.Table) -> pa.Table:
         queue = queue.sort_by([(name, "ascending") for name in RANK])
         hopes, takes = zip(*_take_in_order(queue, boxes, floor))
-        played = queue.drop_columns("rival").append_column("is_taken", pa.array(takes))
-        return played.append_column("hope", pa.array(hopes, pa.list_(pa.float64())))
+        renewed = {"hope": pa.array(hopes, pa.list_(pa.float64())), "is_taken": pa.array(takes)}
+        return pa.table({name: renewed.get(name, queue[name]) for name in columns})
 
-    schema = f"{players.drop('rival').schema.toDDL()}, is_taken BOOLEAN, hope ARRAY<DOUBLE>"
-    return cogroup(players, materialize(free), turn).applyInArrow(play, schema)
+    return cogroup(players, materialize(free), turn).applyInArrow(play, offers.schema.toNullable())
 
 
 def _take_in_order(
@@ -155,9 +155,15 @@ def _take_in_order(
         return
     edges = edge_array(boxes.sort_by([(edge, "ascending") for edge in COORDINATES]), COORDINATES)
     index, gone = BoxIndex(edges), set()
+    position_of = {box: position for position, box in enumerate(zip(*edges.tolist()))}
     for batch in queue.to_batches(LOOKUPS_PER_BATCH):
-        own = edge_array(batch, DETECTION_EDGES)
-        choices = zip(*index.best(own, floor), batch["rival"].to_pylist())
+        own, hopes = edge_array(batch, DETECTION_EDGES), batch["hope"].to_pylist()
+        # A box that was a detection's best in the last pass still is, if it is free.
+        positions = np.array([position_of.get(tuple(hope[1:]), -1) for hope in hopes])
+        ious = np.array([-hope[0] for hope in hopes])
+        is_stale = [position < 0 or position in gone for position in positions.tolist()]
+        positions[is_stale], ious[is_stale] = index.best(own[:, is_stale], floor)
+        choices = zip(positions, ious, batch["rival"].to_pylist())
         for row, (position, iou, rival) in enumerate(choices):
             if position in gone:
                 [position], [iou] = index.best(own[:, [row]], floor)

@@ -8,7 +8,7 @@ from boxwright.functions.classes import box_caption
 from boxwright.imaging.codec import encode_png
 from boxwright.imaging.raster import strokes
 from boxwright.operators.pictures import Encoder, map_pictures, pixel_digest
-from boxwright.operators.skew import oversized_groups
+from boxwright.operators.skew import as_lookup, oversized_groups
 from boxwright.runtime import task_count
 from boxwright.schemas import CORNERS
 from boxwright.storage import FileTarget
@@ -47,24 +47,29 @@ def attach_marks(
     captions: bool = True,
     marks_per_row: int = MARKS_PER_ROW,
 ) -> DataFrame:
-    """Give each picture ``n_boxes`` and the ``marks`` of the boxes that share its ``key``.
+    """Give each picture ``n_boxes`` and the ``marks`` of the boxes of its ``image_id``.
 
-    Boxes have either pixel corners or edges. A picture with more than ``marks_per_row`` gets only
-    those that stay visible, found in parallel, which paints the same pixels.
+    ``key`` is the column that tells the pictures apart. Boxes have either pixel corners or edges.
+    A picture with more than ``marks_per_row`` gets only those that stay visible, found in parallel,
+    which paints the same pixels.
     """
     is_relative = "x1" not in boxes.columns
     drawable = boxes.dropna(subset=list(_EDGES_AS_CORNERS if is_relative else CORNERS))
-    marks = drawable.select(key, box_mark(F.struct("*"), captions, is_relative).alias("mark"))
+    mark = box_mark(F.struct("*"), captions, is_relative)
+    marks = drawable.select("image_id", mark.alias("mark"))
 
-    crowded = oversized_groups(marks, [key], marks_per_row)
-    ordinary = marks if crowded is None else marks.join(crowded, key, "left_anti")
-    gathered = ordinary.groupBy(key).agg(
+    crowded = oversized_groups(marks, ["image_id"], marks_per_row)
+    ordinary = marks if crowded is None else marks.join(crowded, "image_id", "left_anti")
+    gathered = ordinary.groupBy("image_id").agg(
         F.count("*").alias("n_boxes"), F.sort_array(F.collect_list("mark")).alias("marks")
     )
+    if key != "image_id":
+        # Very many pictures may share an id, so it is looked up without their bytes in tow.
+        ids = pictures.select(key, "image_id")
+        gathered = ids.join(as_lookup(gathered), "image_id").drop("image_id")
     if crowded is not None:
-        gathered = gathered.unionByName(
-            _visible_marks(pictures, marks, crowded, key, marks_per_row)
-        )
+        visible = _visible_marks(pictures, marks, crowded, key, marks_per_row)
+        gathered = gathered.unionByName(visible)
     return pictures.join(gathered, key, "left").fillna(0, ["n_boxes"])
 
 
@@ -110,26 +115,29 @@ def _visible_marks(
         return {"tops": [{"mark": portion[n], "pixels": at} for n, at in owned if n >= 0]}
 
     n_portions = F.ceil(F.col("n_rows") / per_row)
+    portion_key = ["image_id", "portion_no"]
     copies = (
-        pictures.select(key, "image_data")
-        .join(crowded, key)
+        pictures.select(F.col(key).alias("picture"), "image_id", "image_data")
+        .join(crowded, "image_id")
         .withColumn("portion_no", F.explode(F.sequence(F.lit(0), n_portions - 1)))
-        .repartition(task_count(marks.sparkSession), key, "portion_no")
+        .repartition(task_count(marks.sparkSession), *portion_key)
     )
     portions = (
-        marks.join(crowded, key)
-        .groupBy(key, F.pmod(F.xxhash64("mark"), n_portions).alias("portion_no"))
-        .agg(F.sort_array(F.collect_set("mark")).alias("portion"))
+        marks.join(crowded, "image_id")
+        .distinct()
+        .withColumn("portion_no", F.pmod(F.xxhash64("mark"), n_portions))
+        .groupBy(*portion_key)
+        .agg(F.sort_array(F.collect_list("mark")).alias("portion"))
     )
-    canvases = copies.join(portions.hint("merge"), [key, "portion_no"])
+    canvases = copies.join(portions.hint("merge"), portion_key)
     mark_type = marks.schema["mark"].dataType.simpleString()
     fields = f"tops ARRAY<STRUCT<mark: {mark_type}, pixels: ARRAY<BIGINT>>>"
     return (
         map_pictures(canvases, lambda: top_marks, fields, inputs=["portion"])
-        .select(key, "n_rows", F.inline_outer("tops"))
-        .select(key, "n_rows", "mark", F.explode_outer("pixels").alias("pixel"))
-        .groupBy(key, "n_rows", "pixel")
+        .select("picture", "n_rows", F.inline_outer("tops"))
+        .select("picture", "n_rows", "mark", F.explode_outer("pixels").alias("pixel"))
+        .groupBy("picture", "n_rows", "pixel")
         .agg(F.max("mark").alias("mark"))
-        .groupBy(key, F.col("n_rows").alias("n_boxes"))
+        .groupBy(F.col("picture").alias(key), F.col("n_rows").alias("n_boxes"))
         .agg(F.sort_array(F.collect_set("mark")).alias("marks"))
     )

@@ -29,8 +29,7 @@ def serve_uploads(
     """
     spark = uploads.sparkSession
     claim_folder(output, "serve_uploads")
-    stored_boxes = upload_ops.upload_names(uploads).join(labels, "image_id")
-    requests = attach_marks(upload_ops.distinct_uploads(uploads), stored_boxes, "upload_id")
+    requests = attach_marks(upload_ops.distinct_uploads(uploads), labels, "upload_id")
     requests = requests.withColumn("is_known", F.col("n_boxes") > 0)
     marked = (
         upload_ops.score_uploads(requests, load_model, keep_data=True)

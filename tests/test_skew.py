@@ -65,12 +65,16 @@ def test_a_crowded_picture_is_painted_from_its_visible_boxes_alone(spark):
     names = [None, "Bus", "car", "Taxi", "Truck"]
     boxes = [("crowded", *box, names[n % 5], n / 400) for n, box in enumerate(edges)]
     boxes += [("quiet", *edges[0], "Car", None), *[("unseen", 2, 3, 2, 3, "Car", 1)] * 40]
-    pictures = [(name, made_up.TRUCK_AND_BUS) for name in ("crowded", "quiet", "unseen", "bare")]
-    tables = frame(pictures, "stored_images"), frame(boxes + boxes[:9], "vehicle_labels")
-
-    thinned = attach_marks(*tables, marks_per_row=30).withColumn("n_marks", F.array_size("marks"))
-    drawn = {row.image_id: row for row in paint_marks(thinned).collect()}
-    assert 0 < drawn["crowded"].n_marks < 200
-    for row in paint_marks(attach_marks(*tables)).collect():
-        assert row.asDict().items() <= drawn.pop(row.image_id).asDict().items()
-    assert not drawn
+    names = ["crowded", "quiet", "quiet", "unseen", "bare"]
+    pictures = [(n, name, made_up.TRUCK_AND_BUS) for n, name in enumerate(names)]
+    pictures.append((5, "crowded", made_up.CAR))
+    uploads = frame(pictures, "upload_id BIGINT, image_id STRING, image_data BINARY")
+    arguments = uploads, frame(boxes + boxes[:9], "vehicle_labels"), "upload_id"
+
+    thinned = attach_marks(*arguments, marks_per_row=30)
+    drawn = sorted(paint_marks(thinned.withColumn("n_marks", F.array_size("marks"))).collect())
+    assert [row.n_boxes for row in drawn] == [409, 1, 1, 40, 0, 409]
+    assert 0 < drawn[0].n_marks < 200
+    in_full = sorted(paint_marks(attach_marks(*arguments)).collect())
+    for row, expected in zip(drawn, in_full, strict=True):
+        assert expected.asDict().items() <= row.asDict().items()
