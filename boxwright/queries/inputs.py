@@ -16,6 +16,7 @@ from boxwright.runtime import spread
 from boxwright.sources.files import ObjectStore, folder_objects, table_objects
 from boxwright.sources.runs import read_weights, scan_serving_evidence
 from boxwright.sources.tables import read_table
+from boxwright.storage import exists
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,15 @@ class Inputs:
         boxes, classes = self.boxes_and_classes()
         return filter_by_class(boxes, resolve_classes(classes, targets), required)
 
+    def initial(self, name: str) -> DataFrame | None:
+        """Return the table that a new store starts from, or None to start it empty."""
+        return self._table(name) if exists(f"{self.data_dir}/{name}.parquet") else None
+
+    def store_at(self, folder: str) -> DatasetStore:
+        """Open the stores that a job loads into."""
+        initial = self.initial("stored_images"), self.initial("stored_labels")
+        return DatasetStore(self.spark, folder, *initial)
+
     def stored(self, store: str | None = None) -> tuple[DataFrame, DataFrame]:
         """Return the images and labels in the ``output`` of earlier loads, or else the tables."""
         if store is None:

@@ -14,11 +14,6 @@ from boxwright.sources.files import crawled_pictures, downloaded_pictures
 from boxwright.sources.tables import read_spread, read_table
 
 
-def _stored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    images = read_table(spark, data_dir, "stored_images")
-    return images, read_table(spark, data_dir, "stored_labels")
-
-
 def load_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
@@ -32,7 +27,7 @@ def load_image_store(
     return loading.load_image_store(
         downloaded_pictures(read_spread(spark, data_dir, "image_files"), folder),
         read_table(spark, data_dir, "vehicle_labels"),
-        loading.DatasetStore(spark, output, *_stored(spark, data_dir)),
+        Inputs(spark, data_dir).store_at(output),
         **settings,
     )
 
@@ -58,7 +53,7 @@ def upsert_images(
     or kept.
     """
     output = output or new_folder(spark, "upsert_images")
-    store = loading.DatasetStore(spark, output, read_table(spark, data_dir, "stored_images")).images
+    store = Inputs(spark, data_dir).store_at(output).images
     pictures = downloaded_pictures(read_table(spark, data_dir, "image_files"), folder)
     actions = loading.upsert_images(pictures.drop("modified_at"), store)
     summary = ["image_id", "BIGINT(length(image_data)) AS n_bytes", "data_md5"]
@@ -97,9 +92,9 @@ def append_labels(spark: SparkSession, data_dir: str, output: str | None = None)
     Appending a file twice adds nothing, and stored rows keep their ids. Returns the whole store
     with the new rows flagged.
     """
-    images, labels = _stored(spark, data_dir)
+    images = read_table(spark, data_dir, "stored_images")
     output = output or new_folder(spark, "append_labels")
-    store = loading.DatasetStore(spark, output, labels=labels).labels
+    store = Inputs(spark, data_dir).store_at(output).labels
     old_ids = store.read().selectExpr("id", "id AS old_id")
     loading.append_labels(read_table(spark, data_dir, "vehicle_labels"), images, store)
     final = store.read().join(old_ids, "id", "left")

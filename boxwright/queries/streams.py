@@ -54,7 +54,8 @@ def stream_image_store(
     is still the initial picture.
     """
     output = output or new_folder(spark, "stream_image_store")
-    store = stores.live_image_store(spark, output, read_table(spark, data_dir, "stored_images"))
+    initial = Inputs(spark, data_dir).initial("stored_images")
+    store = stores.live_image_store(spark, output, initial)
     pictures = downloaded_pictures(stream_table(spark, data_dir, "image_files"), folder)
     stores.stream_image_store(pictures, store, output).awaitTermination()
     return store.read().select("image_id", "file_path", "data_md5")

@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from boxwright.storage import locate
 
-SESSION_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streams and training loops plan the same steps again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,9 +34,6 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Streams and training loops plan the same steps again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 BROADCAST_ROWS = 50_000
@@ -44,11 +46,17 @@ _scratch_tables = contextvars.ContextVar("scratch_tables")
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings. Any other session works as well."""
+    """Return a session with the ``SESSION_SETTINGS`` that nothing else has set.
+
+    Jobs work in any other session as well.
+    """
     builder = SparkSession.builder.appName("boxwright")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in SESSION_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def _is_one_machine(spark: SparkSession) -> bool:

@@ -12,6 +12,7 @@ from boxwright.rowwise import map_rows
 from boxwright.runtime import (
     broadcast_if_small,
     concurrently,
+    get_session,
     materialize,
     scratch_scope,
     shared_folder,
@@ -23,6 +24,13 @@ from boxwright.storage import locate, plain_path
 from tests.support.compare import table_rows
 
 
+def test_recommended_settings_yield_to_those_of_the_user(spark, configure):
+    configure("spark.sql.parquet.columnarReaderBatchSize", "64")
+    settings = get_session().conf
+    assert settings.get("spark.sql.parquet.columnarReaderBatchSize") == "64"
+    assert settings.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -172,6 +172,16 @@ def test_a_load_that_stops_before_its_labels_heals(spark, run, tmp_path, monkeyp
         assert_same_rows(table_rows(tmp_path / table, "image_id", column), expected)
 
 
+def test_a_first_load_needs_no_earlier_store(spark, tmp_path):
+    data_dir = made_up.write_folder(
+        tmp_path,
+        image_files=[("data/a.jpg", made_up.CAR, made_up.day(0))],
+        vehicle_labels=[("a", 0.0, 1.0, 0.0, 1.0, "Car", 1.0)],
+    )
+    loaded = stores.load_image_store(spark, data_dir).collect()
+    assert loaded == [("a", "inserted", "data/a.jpg", 224, 224, 1, 1)]
+
+
 def test_an_export_can_read_what_a_load_wrote(spark, run, tmp_path):
     load = run("load_image_store")
     exported = export.export_training_dataset(spark, load.data_dir, store=str(load.output))

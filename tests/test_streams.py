@@ -78,8 +78,7 @@ def test_a_late_box_ends_exclusivity(deliver, tmp_path):
     assert_same_rows(second, [("car", 3, 2, 1, 2 / 3), ("bus", 1, 1, 0, 2.0)])
 
 
-def test_only_a_newer_readable_file_replaces_a_picture(deliver, tmp_path):
-    made_up.write_folder(tmp_path, stored_images=[])
+def test_only_a_newer_readable_file_replaces_a_picture(deliver):
     deliver(streams.stream_image_store, *[(f"data/{i}.jpg", made_up.CAR, day(5)) for i in "abc"])
     store = deliver(
         streams.stream_image_store,
