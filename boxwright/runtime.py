@@ -2,21 +2,20 @@
 
 import atexit
 import contextvars
+import functools
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwright.storage import locate
-
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams and training loops plan the same steps again and again.
@@ -91,15 +90,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and return that table.
 
     The result survives the loss of executors, later steps read only the columns they need, and
-    Spark sees its true size when it decides whether to broadcast it.
+    Spark sees its true size when it decides whether to broadcast it. The shuffle files that led
+    to it are removed at once, so a long job needs disk for its largest step, not for all steps.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "scratch")
     _scratch_tables.get([]).append(path)
-    rows.write.parquet(path)
+    with _shuffle_cleanup(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Let the block's actions remove their shuffle files, unless the session says otherwise."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with ExitStack() as afterwards:
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, "true")
+            afterwards.callback(spark.conf.unset, setting)
+        yield
+
+
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """Compute a table of short rows for use in joins.
 
@@ -124,9 +136,33 @@ def scratch_scope() -> Iterator[None]:
         yield
     finally:
         _scratch_tables.reset(token)
-        for filesystem, path in map(locate, made):
-            with suppress(FileNotFoundError):
-                filesystem.delete_dir(path)
+        _remove_scratch(made)
+
+
+def releases_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a job remove, as it returns, those of its scratch tables that its result does not read.
+
+    The others stay until the surrounding ``scratch_scope`` ends, if there is one.
+    """
+
+    @functools.wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer = _scratch_tables.get([])
+        with scratch_scope():
+            result, made = job(*args, **kwargs), _scratch_tables.get()
+            folders = {file.split("/")[-2] for file in result.inputFiles()} if made else set()
+            for path in [path for path in made if path.split("/")[-1] in folders]:
+                made.remove(path)
+                outer.append(path)
+            return result
+
+    return run
+
+
+def _remove_scratch(tables: Iterable[str]) -> None:
+    spark = SparkSession.active()
+    for table in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), tables):
+        table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
