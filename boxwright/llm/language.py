@@ -108,15 +108,10 @@ def fit_language_identifier(
     ``bytes_per_language`` per language. Each weighs 256 kB and travels to every task, so labels
     that need more than ``max_machines`` are refused: give them ``families``.
     """
-    text = whole_text(text_column)
-    rows = documents.where(text.rlike(r"\p{L}")).select(
-        F.xxhash64(text).alias("key"),
-        text.alias("text"),
-        F.col(label_column).cast("string").alias("label"),
-    )
-    sample = materialize(
-        draw_examples(rows.drop("label"), rows.drop("text"), rows_per_language, bytes_per_language)
-    )
+    rows = documents.select(
+        whole_text(text_column).alias("text"), F.col(label_column).cast("string").alias("label")
+    ).where(F.col("text").rlike(r"\p{L}"))
+    sample = materialize(draw_examples(rows, rows_per_language, bytes_per_language))
     family_of = {language: family for family, members in families.items() for language in members}
     members = {}
     for (language,) in sorted(sample.select("label").distinct().limit(max_machines + 2).collect()):

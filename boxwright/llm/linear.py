@@ -15,19 +15,19 @@ _CALIBRATION_FOLDS = 5
 
 
 def draw_examples(
-    texts: DataFrame, labels: DataFrame, rows_per_class: int, bytes_per_class: int
+    texts: DataFrame, rows_per_class: int, bytes_per_class: int, labels: DataFrame | None = None
 ) -> DataFrame:
-    """Draw a repeatable sample of whole texts, within both bounds for each class.
+    """Draw a repeatable sample of ``label`` and whole ``text``, within both bounds for each class.
 
-    ``texts`` has ``key`` and ``text``, ``labels`` has ``key`` and ``label``, and the result has
-    ``label`` and ``text``. Copies of a text count once per label. The draw is made on digests, so
-    no text is shuffled, and only the digests of the bounded sample are broadcast.
+    The label is a column of ``texts``, or else of ``labels``, which is joined on ``key``. Copies of
+    a text count once per label, and null is no label. The draw is made on digests, so no text is
+    shuffled, and only the digests of the bounded sample are broadcast.
     """
     digest = F.xxhash64("text").alias("digest")
-    sized = texts.select("key", digest, F.octet_length("text").alias("size"))
+    sized = texts.select("*", digest, F.octet_length("text").alias("size")).drop("text")
     candidates = materialize(
-        sized.where(F.col("size") <= bytes_per_class)
-        .join(labels.where(F.col("label").isNotNull()).distinct(), "key")
+        (sized if labels is None else sized.join(labels.distinct(), "key"))
+        .where(F.col("label").isNotNull() & (F.col("size") <= bytes_per_class))
         .select("label", "digest", "size")
         .distinct()
     )
@@ -41,8 +41,8 @@ def draw_examples(
         .withColumns({"rows": F.count("*").over(so_far), "bytes": F.sum("size").over(so_far)})
         .where((F.col("rows") <= rows_per_class) & (F.col("bytes") <= bytes_per_class))
     )
-    found = texts.select(digest, "text").join(F.broadcast(drawn.select("label", "digest")), "digest")
-    return found.select("label", "text").distinct()
+    wanted = F.broadcast(drawn.select("label", "digest"))
+    return texts.select(digest, "text").join(wanted, "digest").select("label", "text").distinct()
 
 
 @dataclass

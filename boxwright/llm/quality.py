@@ -10,12 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.llm.arrays import hash_grams, mix, starts_run
 from boxwright.llm.linear import SparseRows, draw_examples, fit_log_odds, sigmoid
 from boxwright.llm.texts import Words, portion_udf, portions, whole_text
+from boxwright.runtime import scratch_scope
 
 _FEATURE_BITS = 19
 _WORD_ORDERS, _SHAPE_ORDERS = (1, 2), (1, 2, 3, 4)
@@ -28,7 +29,15 @@ class QualityModel:
     ratios: np.ndarray
     weights: np.ndarray
 
+    def score(self, text: Column | str) -> Column:
+        """Return the probability that a whole text has label 1."""
+        return portion_udf(self._probabilities, "double")(whole_text(text))
 
+    def _probabilities(self, texts: pa.Array) -> pa.Array:
+        return pa.array(sigmoid(_scaled(_indicators(texts), self.ratios).margins(self.weights)))
+
+
+@scratch_scope()
 def fit_quality_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -50,9 +59,9 @@ def fit_quality_model(
     label = F.col(label_column).cast("int")
     sample = draw_examples(
         documents.select(F.col(id_column).alias("key"), whole_text(text_column).alias("text")),
-        labels.where(label.isin(0, 1)).select(F.col(id_column).alias("key"), label.alias("label")),
         rows_per_class,
         bytes_per_class,
+        labels.where(label.isin(0, 1)).select(F.col(id_column).alias("key"), label.alias("label")),
     ).toArrow()
     sample = sample.sort_by([("text", "ascending"), ("label", "ascending")])
     texts, is_good = sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
@@ -72,12 +81,15 @@ def score_quality(
     Each row is scored on its whole text alone, without a shuffle, so repeated rows stay and equal
     texts score alike. A null or empty text has no features and gets the score of the bias.
     """
+    score = model.score(text_column)
+    return documents.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
 
-    def probabilities(texts: pa.Array) -> pa.Array:
-        return pa.array(sigmoid(_scaled(_indicators(texts), model.ratios).margins(model.weights)))
 
-    score = portion_udf(probabilities, "double")(whole_text(text_column))
-    return documents.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})
+def drop_low_quality(
+    documents: DataFrame, model: QualityModel, text_column: str = "text", threshold: float = 0.5
+) -> DataFrame:
+    """Return the rows whose score reaches ``threshold``, with their own columns."""
+    return documents.where(model.score(text_column) >= threshold)
 
 
 def log_count_ratios(indicators: SparseRows, is_good: np.ndarray, smoothing: float) -> np.ndarray:

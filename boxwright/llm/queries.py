@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.llm.bpe import BpeTokenizer
+from boxwright.llm.decontamination import flag_contamination
+from boxwright.llm.extraction import extract_main_text, fit_extractor
 from boxwright.llm.language import fit_language_identifier, identify_languages
+from boxwright.llm.language_model import fit_language_model, score_texts
+from boxwright.llm.near_duplicates import group_near_duplicates
 from boxwright.llm.quality import fit_quality_model, score_quality
+from boxwright.llm.repeats import remove_repeats
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
+from boxwright.runtime import releases_scratch
+
+# White space other than a single space.
+_ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -51,3 +60,51 @@ def bpe_round_trip(
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 2, threshold: float = 0.8
+) -> DataFrame:
+    """Give every document the smallest id among its near duplicates, and keep that one."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return group_near_duplicates(documents, shingle_words=shingle_words, threshold=threshold)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:
+    """Count the words of every document that repeat earlier text, and digest those that stay."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=min_words)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), _ODD_SPACING, " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every document which benchmark items it holds, as they are or with other values."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return flag_contamination(documents, benchmark).drop("text")
+
+
+@releases_scratch
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by a language model of the corpus. A seventh is held out."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(2, 7)
+    model = fit_language_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article from every web page, by a model fitted on the pages themselves."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return extract_main_text(pages, fit_extractor(pages)).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )

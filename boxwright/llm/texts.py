@@ -50,7 +50,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.Array:
 
 
 def portions(values: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
-    """Cut rows into slices of about ``limit`` bytes. A longer value stays whole."""
+    """Cut rows into slices of about ``limit`` bytes. A longer value stays whole.
+
+    Lists are measured by their elements, and structs by their field ``text``.
+    """
+    if pa.types.is_struct(values.type):
+        values = values.field("text")
     is_list = pa.types.is_list(values.type)
     sizes = (pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0)
     offsets, start = offsets_of(sizes.to_numpy() + _ROW_BYTES), 0
@@ -112,10 +117,10 @@ class Words:
         return cls.from_marks(data, bounds, (data != 0x20) & ((data < 0x09) | (data > 0x0D)))
 
     @classmethod
-    def from_marks(cls, data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> "Words":
-        """Take the runs of bytes marked ``inside`` as words, never across the texts' bounds."""
-        joined = np.zeros(len(data) + 1, bool)
-        joined[1:-1] = inside[1:] & inside[:-1]
+    def from_marks(cls, data: np.ndarray, bounds: np.ndarray, marks: np.ndarray) -> "Words":
+        """Take the runs of bytes with one mark other than 0 as words, each within its text."""
+        inside, joined = marks.astype(bool, copy=False), np.zeros(len(data) + 1, bool)
+        joined[1:-1] = marks[1:] == marks[:-1]
         joined[bounds] = False
         starts = np.flatnonzero(inside & ~joined[:-1])
         ends = np.flatnonzero(inside & ~joined[1:]) + 1
