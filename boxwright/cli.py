@@ -8,6 +8,7 @@ import logging
 import pkgutil
 import textwrap
 from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,14 +23,21 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Return every job of ``boxwright.queries`` by name."""
     found = {}
     for info in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        module = importlib.import_module(info.name)
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            is_job = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_job and function.__module__ == info.name and not name.startswith("_"):
-                found[name] = function
+        found |= jobs_in(importlib.import_module(info.name))
     return dict(sorted(found.items()))
 
 
+def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Return the public functions of ``(spark, data_dir)`` that a module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and function.__module__ == module.__name__
+        and not name.startswith("_")
+    }
+
+
 def _setting(argument: str) -> tuple[str, object]:
     name, separator, value = argument.partition("=")
     if not separator:
@@ -66,9 +74,12 @@ def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None,
+    available: Mapping[str, Callable[..., DataFrame]] | None = None,
+) -> None:
     """Run the job that the command line names, and show or write its result."""
-    available = {"import_tables": import_tables, **jobs()}
+    available = available or {"import_tables": import_tables, **jobs()}
     options = _parser(available).parse_args(arguments)
     job, settings = available[options.job], dict(options.settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
