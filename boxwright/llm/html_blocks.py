@@ -159,8 +159,14 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     for block in blocks:
         prose[block.element.division] += len(block.text) * (1 - block.link_share)
     most = max(prose.values(), default=0) or 1
-    headlines = [n for n, block in enumerate(blocks) if block.element.tag == "h1"]
-    headed = {blocks[n].element.division for n in headlines}
+    # The headline is the last first-level heading before the page's main run of prose gets going.
+    headline = None
+    for number, block in enumerate(blocks):
+        if block.element.tag == "h1":
+            headline = number
+        elif prose[block.element.division] == most and headline is not None:
+            break
+    headed = None if headline is None else blocks[headline].element.division
     features = []
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
@@ -171,14 +177,15 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
                 f"nearest {element.nearest_region}",
                 f"tag {element.tag}",
                 f"tag {element.tag} in {element.nearest_region}",
+                f"{element.nearest_region} within article {'article' in element.regions}",
                 f"parent {element.parent and element.parent.tag}",
                 f"length {min(len(text).bit_length(), 10)}",
                 f"links {round(block.link_share * 3)}",
                 f"ends sentence {text[-1] in '.!?'}",
                 f"copyright {'©' in text}",
                 f"prose {int(4 * prose[element.division] / most)}",
-                f"beside headline {element.division in headed}",
-                f"above headline {bool(headlines) and number < headlines[0]}",
+                f"beside headline {headline is not None and element.division is headed}",
+                f"from headline {headline is not None and max(-1, min(number - headline, 1))}",
             ]
         )
     return features

@@ -80,10 +80,11 @@ class Layout:
             tag = "article" if self._chance(self._by_tag / 3) else "div"
             posts = (f"<{tag}>{self._leaf('div', 3)}{self._leaf('p', 90)}</{tag}>" for _ in times)
             return self._part(region, title + "".join(posts))
+        menu = self._part("menu", links) if self._chance(0.5) else links
         contents = {
             "menu": [links, " | ".join(self._link(2) for _ in times)],
-            "header": [self._leaf(self._random.choice(["h1", "div"]), 3) + links, note],
-            "footer": [f"&copy; {self._text(12)}", links + note, note],
+            "header": [self._leaf(self._random.choice(["h1", "div"]), 3) + menu, note],
+            "footer": [f"&copy; {self._text(12)} {self._link(3)}", links + note, note],
             "sidebar": [title + links, title + note, title + note + links],
             "form": [note + "<input>" + self._leaf("button", 2), self._leaf("label", 4) + "<input>"],
         }
@@ -94,8 +95,9 @@ class Layout:
             return f"<{_SEMANTIC_TAGS[region]}>{content}</{_SEMANTIC_TAGS[region]}>"
         is_named = region == "hidden" or self._chance(self._by_class)
         name = self._random.choice(REGION_WORDS[region].split()) if is_named else "box"
-        tag = self._random.choice(["div", "div", "section"])
-        return f'<{tag} class="{name}">{content}</{tag}>'
+        tag = self._random.choice(["div", "div", "div", "section", "td"])
+        part = f'<{tag} class="{name}">{content}</{tag}>'
+        return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
     def _some(self, chance: float, *regions: str) -> str:
         return "".join(self._clutter(region) for region in regions if self._chance(chance))
