@@ -11,6 +11,7 @@ import math
 import re
 from array import array
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -127,8 +128,13 @@ class BpeTokenizer:
         """Return the pre-tokens of texts, and each text's offset in them."""
         data, bounds = flat_bytes(texts)
         longest_first = sorted(self._special_tokens, key=len, reverse=True)
-        pattern = b"|".join(map(re.escape, longest_first))
-        specials = [found.span() for found in re.finditer(pattern, data.data)] if pattern else []
+        pattern = re.compile(b"|".join(map(re.escape, longest_first)))
+        # Each text is searched on its own, as a special token cannot reach into the next.
+        specials = [
+            found.span()
+            for start, end in (pairwise(bounds.tolist()) if longest_first else ())
+            for found in pattern.finditer(data.data, start, end)
+        ]
         starts = self._pre_tokenizer.starts(data, bounds, specials)
         return binary_array(data, np.append(starts, len(data))), np.searchsorted(starts, bounds)
 
