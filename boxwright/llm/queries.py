@@ -1,5 +1,7 @@
 """Ready-made jobs over a folder with the tables of a text corpus."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from boxwright.llm.tables import read_corpus_table, tokenizer_path
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
 from boxwright.runtime import releases_scratch
 
+# DuckDB statements of the same results, which the tests compare with.
+NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text()
+REPEATED_PASSAGES_SQL = (files(__package__) / "sql/repeated_passages.sql").read_text()
+
 # White space other than a single space.
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
