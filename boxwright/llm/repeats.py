@@ -42,6 +42,7 @@ from boxwright.llm.texts import (
     struct_array,
     whole_text,
 )
+from boxwright.operators.skew import as_lookup
 from boxwright.runtime import materialize, releases_scratch
 
 # Seeds are chained within stretches of this many words, which bounds what one chain fetches.
@@ -165,14 +166,14 @@ def _seeds(texts: DataFrame, length: int) -> DataFrame:
 
     anchors = materialize(map_portions(texts, winnow, "anchor bigint, doc bigint, start int"))
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    return materialize(anchors.join(shared.hint("shuffle_hash"), "anchor", "left_semi"))
+    return materialize(anchors.join(as_lookup(shared).hint("shuffle_hash"), "anchor", "left_semi"))
 
 
 def _after_the_first(occurrences: DataFrame, key: str) -> DataFrame:
     """Return all but the earliest occurrence of each key, with that ``first`` and their count."""
     place = F.struct("doc", "start")
     keys = occurrences.groupBy(key).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    shared = keys.where(F.col("count") > 1).hint("shuffle_hash")
+    shared = as_lookup(keys.where(F.col("count") > 1)).hint("shuffle_hash")
     return occurrences.join(shared, key).where(place != F.col("first"))
 
 
