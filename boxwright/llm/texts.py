@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,15 @@ def whole_text(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 16 MB, unless the session says otherwise.
+
+    Chained Python steps each hold a batch, so Spark's default of 64 MB adds up on small executors.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, spark.conf.get(setting, "16m"))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of a string or binary array, and each value's offset in them."""
     values = values.cast(pa.large_binary())
