@@ -17,6 +17,7 @@ from boxwright.llm.near_duplicates import drop_near_duplicates
 from boxwright.llm.quality import drop_low_quality, fit_quality_model
 from boxwright.llm.repeats import drop_repeats
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
+from boxwright.llm.texts import bound_arrow_batches
 from boxwright.runtime import get_session, materialize, releases_scratch, scratch_scope
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -57,6 +58,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is encoded as the empty one, without tokens.
     """
+    bound_arrow_batches(spark)
     codec = BpeTokenizer.from_file(tokenizer_path(TOKENIZER))
     return docs.withColumn("token_ids", codec.encode("text")).withColumns(
         {
