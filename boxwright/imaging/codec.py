@@ -1,38 +1,48 @@
 """Picture bytes to RGB pixels and back.
 
-Plain 8-bit PNG needs only NumPy. Every other format, JPEG included, is handed to Pillow if that
-is installed, and is otherwise reported as unreadable with that reason.
+Only damage makes a picture unreadable, never its size or format. Decoding is left to ``native``,
+except for plain PNG that NumPy unpacks in less time than a child process would take to start.
 """
 
-import io
+import re
 import struct
 import zlib
 
 import numpy as np
 
+from boxwright.imaging.native import MissingDecoder, NativeCodecs, UnreadablePicture
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
+# How JPEG, GIF, BMP and TIFF files start, and then WebP, AVIF, HEIF and JPEG 2000 files.
+_JAVA_FORMATS = re.compile(rb"(?s)\xff\xd8\xff|GIF8[79]a|BM....\0{4}|II\*\0|MM\0\*")
+_PILLOW_FORMATS = re.compile(rb"(?s)RIFF....WEBP|....ftyp(avi|hei|mif)|....jP  ")
 _PALETTE = 3
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+# Two row filters are undone byte by byte, which is only worth it for this many bytes.
+_FEW_SERIAL_BYTES = 320_000
 
-# A file of a few kilobytes can claim to unpack to more memory than an executor has.
-MAX_PIXELS = 1 << 28
-
-
-class UnreadablePicture(ValueError):
-    """The bytes do not decode completely as a picture."""
+_NATIVE = NativeCodecs()
 
 
 def decode(data: bytes | None) -> np.ndarray:
-    """Return (height, width, 3) RGB bytes: grey is repeated and alpha is dropped."""
+    """Return (height, width, 3) RGB bytes: grey is repeated and alpha is dropped.
+
+    Raises ``UnreadablePicture`` for damage or junk, and ``MissingDecoder`` for a known format that
+    needs Pillow where that is not installed.
+    """
     if not data:
         raise UnreadablePicture("no content")
-    if not data.startswith(_SIGNATURE):
-        return _decode_with_pillow(data)
-    try:
-        return _decode_png(data)
-    except (KeyError, IndexError, ValueError, struct.error, zlib.error) as error:
-        raise UnreadablePicture(f"bad PNG: {error}") from error
+    if data.startswith(_SIGNATURE):
+        try:
+            return _decode_png(data)
+        except (LookupError, OverflowError, ValueError, struct.error, zlib.error) as error:
+            raise UnreadablePicture(f"bad PNG: {error}") from error
+    if _NATIVE.has_pillow or _JAVA_FORMATS.match(data):
+        return _NATIVE.decode(data)
+    if _PILLOW_FORMATS.match(data):
+        raise MissingDecoder(f"install Pillow to decode pictures that start with {data[:12]!r}")
+    raise UnreadablePicture("not a picture")
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
@@ -55,21 +65,17 @@ def encode_png(pixels: np.ndarray) -> bytes:
 
 
 def encode_jpeg(pixels: np.ndarray, quality: int = 95) -> bytes:
-    """Encode RGB pixels as JPEG, which is far smaller for photographs. Needs Pillow."""
-    from PIL import Image
-
-    encoded = io.BytesIO()
-    Image.fromarray(pixels).save(encoded, "JPEG", quality=quality)
-    return encoded.getvalue()
+    """Encode RGB pixels as JPEG, which is far smaller for photographs."""
+    return _NATIVE.encode_jpeg(pixels, quality)
 
 
 def _decode_png(data: bytes) -> np.ndarray:
     chunks = _read_chunks(data)
     width, height, depth, colour_type, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS:
-        raise ValueError(f"size {width}x{height} is out of range")
-    if depth != 8 or interlace:
-        return _decode_with_pillow(data)
+    if not width * height:
+        raise ValueError("picture has no pixels")
+    if _NATIVE.has_pillow or depth != 8 or interlace:
+        return _NATIVE.decode(data)
     channels = _CHANNELS_BY_COLOUR_TYPE[colour_type]
     size = height * (1 + width * channels)
     unpacker = zlib.decompressobj()
@@ -77,6 +83,8 @@ def _decode_png(data: bytes) -> np.ndarray:
     if len(raw) != size or not unpacker.eof:
         raise ValueError("pixel data does not fit the size")
     rows = np.frombuffer(raw, np.uint8).reshape(height, -1)
+    if np.count_nonzero(rows[:, 0] >= _AVERAGE) * rows.shape[1] > _FEW_SERIAL_BYTES:
+        return _NATIVE.decode(data)
     samples = _unfilter(rows[:, 0], rows[:, 1:].copy(), channels).reshape(height, width, channels)
     if colour_type == _PALETTE:
         return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3).take(samples[..., 0], 0)
@@ -135,15 +143,3 @@ def _undo_serial_filter(kind: int, residuals: list[int], above: list[int]) -> li
         left, corner = (residual + guess) & 255, up
         values.append(left)
     return values
-
-
-def _decode_with_pillow(data: bytes) -> np.ndarray:
-    try:
-        from PIL import Image
-    except ImportError:
-        raise UnreadablePicture("not a plain PNG, and Pillow is not installed") from None
-    try:
-        with Image.open(io.BytesIO(data)) as picture:
-            return np.array(picture.convert("RGB"))
-    except (OSError, SyntaxError, ValueError, Image.DecompressionBombError) as error:
-        raise UnreadablePicture(f"not a picture: {type(error).__name__}") from error
