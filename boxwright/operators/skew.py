@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.runtime import broadcast_if_small, materialize, task_count
 
 ROWS_PER_LANE = 2048
 _COPIES_PER_ROW = 10_000
+_FILTER_WORDS = 1 << 21
 
 
 def oversized_groups(
@@ -38,6 +39,30 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, where they lie, most rows whose key is not wanted, so that a join need not move them.
+
+    The wanted keys are broadcast as a Bloom filter of two million words at most, however many they
+    are. With ten million of them, about one other row in a hundred slips through.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = [f"shiftleft(1L, INT(shiftright(xxhash64({key}), {n}) & 63))" for n in (32, 40, 48)]
+    mask = F.expr(" | ".join(bits))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep any one row of each key, for rows that are costly to move. Only copies are shuffled."""
+    copied = oversized_groups(rows, [key], 1)
+    if copied is None:
+        return rows
+    copies, singles = divide(rows, copied, [key])
+    numbered = copies.withColumn("_copy", F.row_number().over(Window.partitionBy(key).orderBy(key)))
+    return singles.unionByName(numbered.where("_copy = 1").drop("_copy"))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], size: str, lane: int = ROWS_PER_LANE
 ) -> DataFrame:
