@@ -1,7 +1,8 @@
 """One-to-one matching: detections, in rank order, each take the best box that is still free.
 
-A *contest* is one model's detections of one image and class. A small contest is settled by one
-pass over its overlapping pairs. In a large one, the boxes are cut into blocks and each block's
+A *contest* is one model's detections of one image and class. A crowded one is first cut into
+neighbourhoods, which are independent contests. A small contest is settled by one pass over its
+overlapping pairs. In one that is still large, the boxes are cut into blocks and each block's
 detections into *turns* of consecutive ranks, and all turns are played side by side:
 
 - A detection's *hope* in a block is the best box that may still be free there. It takes that box
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from boxwright.imaging.box_index import BoxIndex
 from boxwright.operators.matching import MATCH_IOU, RANK, SCENE
+from boxwright.operators.neighbourhoods import LEAST_IOU, with_neighbourhoods
 from boxwright.operators.overlap import (
     DETECTION_EDGES,
     LOOKUPS_PER_BATCH,
@@ -52,6 +54,9 @@ def match_one_to_one(
     """Add to ``rankable`` detections the ``iou`` and edges of the box taken, and ``is_matched``."""
     players = detections.select(*_CONTEST, *RANK, *CORNERS)
     crowded = crowded_scenes(players, truth, SCENE, limits)
+    if crowded is not None and min_iou >= LEAST_IOU:
+        players, truth = _cut_up(players, truth, crowded, min_iou)
+        crowded = crowded_scenes(players, truth, SCENE, limits)
     if crowded is None:
         matches = _settle_small(players, truth, min_iou)
     else:
@@ -65,6 +70,20 @@ def match_one_to_one(
     return matched.withColumn("is_matched", F.isnotnull("iou"))
 
 
+def _cut_up(
+    players: DataFrame, truth: DataFrame, crowded: DataFrame, min_iou: float
+) -> list[DataFrame]:
+    """Let each neighbourhood of the crowded scenes pass for an image of its own."""
+    many, few = zip(divide(players, crowded, SCENE), divide(truth, crowded, SCENE))
+    image = F.expr("concat(coalesce(STRING(neighbourhood), ''), '/', image_id)")
+    return [
+        placed.unionByName(others, allowMissingColumns=True)
+        .withColumn("image_id", image)
+        .drop("neighbourhood")
+        for placed, others in zip(with_neighbourhoods(*many, SCENE, min_iou), few)
+    ]
+
+
 def _settle_small(players: DataFrame, truth: DataFrame, min_iou: float) -> DataFrame:
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, served, gone = None, None, set()

@@ -28,7 +28,7 @@ from boxwright.operators.matching import (
     rankable,
 )
 from boxwright.operators.overlap import iou_floor
-from boxwright.operators.ranking import ROWS_PER_TASK, running_totals
+from boxwright.operators.ranking import running_totals
 from boxwright.runtime import concurrently, materialize, one_row
 
 IOU_PERCENTS = tuple(range(50, 100, 5))
@@ -123,10 +123,7 @@ def _true_positives(claims: DataFrame, iou_percents: Sequence[int]) -> DataFrame
 
 
 def precision_recall_curves(
-    detections: DataFrame,
-    truth: DataFrame,
-    iou_percents: Sequence[int] = IOU_PERCENTS,
-    rows_per_task: int = ROWS_PER_TASK,
+    detections: DataFrame, truth: DataFrame, iou_percents: Sequence[int] = IOU_PERCENTS
 ) -> DataFrame:
     """Return the interpolated curve per model, class and IoU threshold, at 101 recall levels.
 
@@ -144,7 +141,6 @@ def precision_recall_curves(
         _CURVE,
         [*RANK, "is_verdict"],
         {"n_seen": F.expr("INT(NOT is_verdict)"), **hits},
-        rows_per_task,
     )
     # Precision peaks at true detections; the very first one adds the curve's highest confidence.
     points = (

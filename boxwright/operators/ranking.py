@@ -11,38 +11,20 @@ from pyspark.sql import functions as F
 
 from boxwright.runtime import broadcast_if_small, materialize, task_count
 
-ROWS_PER_TASK = 200_000
-_MOST_ROWS_PER_RANGE = 5_000_000
 _LANES = 128
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Column],
-    rows_per_task: int = ROWS_PER_TASK,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each ``name: value`` of ``totals``, the value's sum up to and including each row.
 
-    A table of more than ``rows_per_task`` is cut into even ranges of the order. Each range sums
-    its own rows and starts from the totals of the ranges before it. A null value counts as 0.
+    The table is cut into even ranges of the order. Each range sums its own rows and starts from
+    the totals of the ranges before it. A null value counts as 0.
     """
     totals = {name: F.zeroifnull(value) for name, value in totals.items()}
-
-    def summed_within(table: DataFrame, groups: Sequence[str]) -> DataFrame:
-        ordered = Window.partitionBy(*groups).orderBy(*order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return table.withColumns({name: F.sum(totals[name]).over(so_far) for name in totals})
-
-    rows = materialize(rows)
-    n_rows = rows.count()
-    if n_rows <= rows_per_task:
-        return summed_within(rows, keys)
-
-    n_ranges = max(task_count(rows.sparkSession), n_rows // _MOST_ROWS_PER_RANGE)
     # Range bounds come from a sample, so the ranges are written down before they are used twice.
-    ranged = rows.repartitionByRange(n_ranges, *keys, *order)
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *keys, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     part = [*keys, "_range"]
     earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
@@ -52,8 +34,10 @@ def running_totals(
         .agg(*[F.sum(value).alias(name) for name, value in totals.items()])
         .select(F.struct(*part).alias("_part"), before.alias("_before"))
     )
+    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {name: F.sum(value).over(so_far) for name, value in totals.items()}
     # Compared as structs, null keys match too.
-    local = summed_within(ranged, part).withColumn("_part", F.struct(*part))
+    local = ranged.withColumns({**sums, "_part": F.struct(*part)})
     shifted = [F.expr(f"{name} + _before.{name} AS {name}") for name in totals]
     return local.join(broadcast_if_small(offsets), "_part").select(*rows.columns, *shifted)
 

@@ -6,7 +6,8 @@ import pytest
 
 from boxwright.operators import evaluation
 from boxwright.operators.assignment import match_one_to_one
-from boxwright.operators.matching import match_detections, rankable, truth_boxes
+from boxwright.operators.matching import SCENE, match_detections, rankable, truth_boxes
+from boxwright.operators.neighbourhoods import with_neighbourhoods
 from boxwright.operators.overlap import SceneLimits
 from boxwright.queries.evaluation import CLASS_AVERAGE_PRECISION_SQL, MATCH_DETECTIONS_SQL
 from boxwright.schemas import COORDINATES
@@ -68,8 +69,35 @@ def test_turns_played_side_by_side_equal_playing_in_order(spark, crowd, limits):
     assert_same_rows(paired.select(columns).collect(), expected)
 
 
+def test_a_wide_crowd_falls_into_neighbourhoods_with_the_same_matches(spark, tmp_path):
+    chance = random.Random(4)
+
+    def near(x, y, size):
+        left, top = (edge + size * chance.uniform(-0.2, 0.2) for edge in (x, y))
+        return left, top, *(edge + size * chance.uniform(0.6, 1.5) for edge in (left, top))
+
+    spots = [(chance.uniform(-50, 999), chance.uniform(0, 999), chance.uniform(2, 40)) for _ in range(99)]
+    spots += spots[:1] * 60
+    boxes = [near(*spot) for spot in spots * 2]
+    data_dir = write_folder(
+        tmp_path,
+        vehicle_labels=[("lot", *(box[n] / 999 for n in (0, 2, 1, 3)), "Car") for box in boxes],
+        model_detections=[
+            (number, "m", "lot", 999, 999, 0, chance.random(), *near(*spot))
+            for number, spot in enumerate(spots * 3)
+        ],
+    )
+    detections, truth = inputs(spark, data_dir)
+    placed, _ = with_neighbourhoods(rankable(detections), truth, SCENE, 0.5)
+    assert placed.select("neighbourhood").distinct().count() > 60
+    paired = match_one_to_one(rankable(detections), truth, limits=SceneLimits(crowd=32))
+    columns = ["detection_id", "model_id", "image_id", "is_matched", "iou", *COORDINATES]
+    expected = BruteForce(data_dir).match_detections_one_to_one()
+    assert_same_rows(paired.select(columns).collect(), expected)
+
+
 def test_ranking_in_ranges_gives_the_same_precision(spark, crowd):
-    curves = evaluation.precision_recall_curves(*inputs(spark, crowd), rows_per_task=20)
+    curves = evaluation.precision_recall_curves(*inputs(spark, crowd))
     _, expected = run_sql(crowd, CLASS_AVERAGE_PRECISION_SQL)
     assert_same_rows(evaluation.average_precision(curves).collect(), expected)
 
