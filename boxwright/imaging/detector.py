@@ -42,7 +42,7 @@ def region_detector(weights: str) -> ModelLoader:
         def detect(pixels: np.ndarray) -> list[Detection]:
             height, width, _ = pixels.shape
             units = {"x1": width, "y1": height, "x2": width, "y2": height}
-            regions = propose_regions(pixels)
+            regions = propose_regions(pixels, network.proposals)
             features = np.reshape([region["features"] for region in regions], (-1, N_FEATURES))
             return [
                 Detection(

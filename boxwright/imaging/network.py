@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from boxwright.imaging.regions import COLOUR_UNIT, MID_GREY, N_FEATURES
+from boxwright.imaging.regions import COLOUR_UNIT, MID_GREY, N_FEATURES, Proposals
 
 _EDGE_SHARPNESS = 3.0
 _VOTE_WEIGHT = 3.0
@@ -16,11 +16,12 @@ _VOTE_WEIGHT = 3.0
 class Network:
     """Fully connected layers of (weights, biases): sigmoid ones, then a softmax over classes.
 
-    An output beyond ``names`` stands for background.
+    An output beyond ``names`` stands for background. ``proposals`` chooses what it is shown.
     """
 
     names: Sequence[str]
     layers: Sequence[tuple[np.ndarray, np.ndarray]]
+    proposals: Proposals = Proposals()
 
     def classify(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the likeliest class of each row of features, and its probability."""
@@ -33,13 +34,15 @@ class Network:
     def to_json(self) -> str:
         """Return the content of a weights file."""
         layers = [[weights.tolist(), biases.tolist()] for weights, biases in self.layers]
-        return json.dumps({"names": list(self.names), "layers": layers})
+        proposals = self.proposals._asdict()
+        return json.dumps({"names": list(self.names), "layers": layers, "proposals": proposals})
 
     @classmethod
     def from_json(cls, text: str) -> "Network":
         """Read what ``to_json`` wrote."""
         parsed = json.loads(text)
-        return cls(parsed["names"], [tuple(map(np.array, layer)) for layer in parsed["layers"]])
+        layers = [tuple(map(np.array, layer)) for layer in parsed["layers"]]
+        return cls(parsed["names"], layers, Proposals(**parsed.get("proposals", {})))
 
     @classmethod
     def pretrained(cls, text: str, names: Sequence[str]) -> "Network":

@@ -4,6 +4,8 @@ The features are red, green and blue around mid-grey, width and height as shares
 and the share of the box that has that colour.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 
 N_FEATURES = 6
@@ -11,11 +13,16 @@ MID_GREY = 128
 COLOUR_UNIT = 32
 
 _SHADE_BITS = 5
-_MIN_PIXELS = 2
-_MIN_FILL = 0.2
 
 
-def propose_regions(pixels: np.ndarray) -> list[dict]:
+class Proposals(NamedTuple):
+    """Which patches a detector looks at. These settings are saved with its weights."""
+
+    min_pixels: int = 2  # 1 admits single pixels too
+    min_fill: float = 0.2  # the share of its own box that a patch covers; 0 admits every shape
+
+
+def propose_regions(pixels: np.ndarray, proposals: Proposals = Proposals()) -> list[dict]:
     """Return a candidate box, as shares of the picture, for each compact patch of one shade."""
     height, width, _ = pixels.shape
     shades = (pixels >> (8 - _SHADE_BITS)) @ (1 << _SHADE_BITS * np.arange(3, dtype=np.uint16))
@@ -41,7 +48,7 @@ def propose_regions(pixels: np.ndarray) -> list[dict]:
             "objectness": fills[i] ** 0.5,
             "features": features[i],
         }
-        for i in np.flatnonzero((sizes >= _MIN_PIXELS) & (fills >= _MIN_FILL))
+        for i in np.flatnonzero((sizes >= proposals.min_pixels) & (fills >= proposals.min_fill))
     ]
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,28 +14,35 @@ from boxwright.functions.classes import (
     is_chosen,
     reaches,
 )
+from boxwright.imaging.codec import encode_png
 from boxwright.imaging.detector import ModelLoader
+from boxwright.operators.drawing import detection_marks, paint
 from boxwright.operators.pictures import Step, map_pictures
+from boxwright.storage import FileTarget
 
-_DETECTIONS = """ARRAY<STRUCT<class_id: INT, label_name: STRING, confidence: DOUBLE,
-                              x1: INT, y1: INT, x2: INT, y2: INT>>"""
+DETECTIONS = """detections ARRAY<STRUCT<class_id: INT, label_name: STRING, confidence: DOUBLE,
+                                        x1: INT, y1: INT, x2: INT, y2: INT>>"""
 
 
 def detect_objects(
-    pictures: DataFrame, load_model: ModelLoader, skip: str | None = None, keep_data: bool = False
+    pictures: DataFrame, load_model: ModelLoader, save: FileTarget | None = None
 ) -> DataFrame:
-    """Add each readable picture's array of ``detections``.
-
-    Where the column named by ``skip`` is true, the picture is checked but not shown to the model.
-    """
+    """Add each readable picture's array of ``detections``; ``save`` keeps a copy with them drawn."""
 
     def make_step() -> Step:
         model = load_model()
-        return lambda pixels, skipped=False: {} if skipped else {"detections": model(pixels)}
 
-    inputs = [skip] if skip else []
-    keep = [*inputs, "image_data"] if keep_data else inputs
-    return map_pictures(pictures, make_step, f"detections {_DETECTIONS}", inputs, keep)
+        def step(pixels: np.ndarray) -> dict:
+            detections = model(pixels)
+            if not is_saved:
+                return {"detections": detections}
+            paint(pixels, detection_marks(detections))
+            return {"detections": detections, "image_data": encode_png(pixels)}
+
+        return step
+
+    is_saved = save is not None
+    return map_pictures(pictures, make_step, DETECTIONS, save=save)
 
 
 def name_detections(detections: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:

@@ -1,21 +1,31 @@
 """Drawing boxes on copies of pictures."""
 
+import zlib
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.classes import box_caption
 from boxwright.imaging.codec import encode_png
+from boxwright.imaging.detector import Detection
 from boxwright.imaging.raster import strokes
-from boxwright.operators.pictures import Encoder, map_pictures, pixel_digest
-from boxwright.operators.skew import as_lookup, oversized_groups
-from boxwright.runtime import task_count
+from boxwright.operators.pictures import Encoder, check_pictures, map_pictures, pixel_digest
+from boxwright.operators.skew import as_lookup, divide, oversized_groups
+from boxwright.runtime import materialize, task_count
 from boxwright.schemas import CORNERS
 from boxwright.storage import FileTarget
 
 MARKS_PER_ROW = 4096
 
 _EDGES_AS_CORNERS = ("x_min", "y_min", "x_max", "y_max")
+_CANVAS = ["image_id", "width", "height"]
+# An overlay holds a 64-bit number per pixel: its layer above the three bytes of its colour, or -1.
+_OVERLAYS = "image_id STRING, width BIGINT, height BIGINT, overlay BINARY"
 
 
 def box_mark(box: Column, captions: bool = True, is_relative: bool = False) -> Column:
@@ -35,9 +45,13 @@ def box_mark(box: Column, captions: bool = True, is_relative: bool = False) -> C
     )
 
 
-def detection_marks(detections: Column | str) -> Column:
-    """Turn a picture's array of detections into its ``marks``."""
-    return F.sort_array(F.transform(detections, lambda detection: box_mark(detection)))
+def detection_marks(detections: Sequence[Detection]) -> list[dict]:
+    """Return the marks of a picture's detections, in the order in which they are painted."""
+    marks = [
+        {**box, "caption": f"{box['label_name']} {box['confidence']:.2f}", "is_relative": False}
+        for box in detections
+    ]
+    return sorted(marks, key=itemgetter("caption", *CORNERS))
 
 
 def attach_marks(
@@ -50,8 +64,8 @@ def attach_marks(
     """Give each picture ``n_boxes`` and the ``marks`` of the boxes of its ``image_id``.
 
     ``key`` is the column that tells the pictures apart. Boxes have either pixel corners or edges.
-    A picture with more than ``marks_per_row`` gets only those that stay visible, found in parallel,
-    which paints the same pixels.
+    A picture with more than ``marks_per_row`` gets an ``overlay`` instead, which is painted in
+    parallel, once for all pictures of that id and size, and shows the same pixels.
     """
     is_relative = "x1" not in boxes.columns
     drawable = boxes.dropna(subset=list(_EDGES_AS_CORNERS if is_relative else CORNERS))
@@ -59,7 +73,7 @@ def attach_marks(
     marks = drawable.select("image_id", mark.alias("mark"))
 
     crowded = oversized_groups(marks, ["image_id"], marks_per_row)
-    ordinary = marks if crowded is None else marks.join(crowded, "image_id", "left_anti")
+    many, ordinary = (None, marks) if crowded is None else divide(marks, crowded, ["image_id"])
     gathered = ordinary.groupBy("image_id").agg(
         F.count("*").alias("n_boxes"), F.sort_array(F.collect_list("mark")).alias("marks")
     )
@@ -67,77 +81,84 @@ def attach_marks(
         # Very many pictures may share an id, so it is looked up without their bytes in tow.
         ids = pictures.select(key, "image_id")
         gathered = ids.join(as_lookup(gathered), "image_id").drop("image_id")
+    gathered = gathered.withColumn("overlay", F.lit(None).cast("binary"))
     if crowded is not None:
-        visible = _visible_marks(pictures, marks, crowded, key, marks_per_row)
-        gathered = gathered.unionByName(visible)
+        overlays = _overlays(pictures, many, crowded, key)
+        gathered = gathered.unionByName(overlays, allowMissingColumns=True)
     return pictures.join(gathered, key, "left").fillna(0, ["n_boxes"])
 
 
+def paint(pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None = None) -> int:
+    """Paint marks or an overlay on pixels, and return how many pixels that touched."""
+    height, width, _ = pixels.shape
+    painted = np.zeros((height, width), bool)
+    if overlay:
+        layers = _unpacked(overlay).reshape(height, width)
+        painted = layers >= 0
+        pixels[painted] = layers[painted, None].view(np.uint8)[:, :3]
+    for mark in marks or ():
+        for index, colour in strokes(mark, width, height):
+            pixels[index] = colour
+            painted[index] = True
+    return np.count_nonzero(painted)
+
+
 def paint_marks(
     pictures: DataFrame, save: FileTarget | None = None, encoder: Encoder = encode_png
 ) -> DataFrame:
-    """Paint each row's ``marks`` on its picture, adding ``n_painted`` and ``pixel_md5``.
+    """Paint what ``attach_marks`` gave each picture, adding ``n_painted`` and ``pixel_md5``.
 
     The new picture replaces ``image_data`` or, with ``save``, goes straight to its file.
     """
 
-    def step(pixels: np.ndarray, marks: list | None) -> dict:
-        height, width, _ = pixels.shape
-        painted = np.zeros((height, width), bool)
-        for mark in marks or ():
-            for index, colour in strokes(mark, width, height):
-                pixels[index] = colour
-                painted[index] = True
+    def step(pixels: np.ndarray, marks: list | None, overlay: bytes | None) -> dict:
         return {
-            "n_painted": np.count_nonzero(painted),
+            "n_painted": paint(pixels, marks, overlay),
             "pixel_md5": pixel_digest(pixels),
             "image_data": encoder(pixels),
         }
 
     fields = "n_painted BIGINT, pixel_md5 STRING" + ("" if save else ", image_data BINARY")
-    return map_pictures(pictures, lambda: step, fields, inputs=["marks"], save=save)
-
-
-def _visible_marks(
-    pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: str, per_row: int
-) -> DataFrame:
-    """Gather the marks of crowded pictures that are on top somewhere: one per pixel at most."""
-
-    def top_marks(pixels: np.ndarray, portion: list) -> dict:
-        height, width, _ = pixels.shape
-        owner = np.full((height, width), -1, np.int32)
-        for number, mark in enumerate(portion):
-            for index, _ in strokes(mark, width, height):
-                owner[index] = number
-        by_owner = np.argsort(owner, axis=None)
-        numbers, starts = np.unique(owner.ravel()[by_owner], return_index=True)
-        owned = zip(numbers.tolist(), np.split(by_owner, starts[1:]))
-        return {"tops": [{"mark": portion[n], "pixels": at} for n, at in owned if n >= 0]}
-
-    n_portions = F.ceil(F.col("n_rows") / per_row)
-    portion_key = ["image_id", "portion_no"]
-    copies = (
-        pictures.select(F.col(key).alias("picture"), "image_id", "image_data")
-        .join(crowded, "image_id")
-        .withColumn("portion_no", F.explode(F.sequence(F.lit(0), n_portions - 1)))
-        .repartition(task_count(marks.sparkSession), *portion_key)
+    return map_pictures(pictures, lambda: step, fields, inputs=["marks", "overlay"], save=save)
+
+
+def _overlays(pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: str) -> DataFrame:
+    """Paint each range of a crowded picture's marks as a layer, and merge the layers."""
+
+    def paint_layers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (image_id, width, height), group in groupby(rows, key=itemgetter(*_CANVAS)):
+            layer = np.full((height, width), -1, "<i8")
+            for row in group:
+                for index, colour in strokes(row["mark"], width, height):
+                    layer[index] = row["layer"] << 24 | int.from_bytes(colour, "little")
+            yield _packed((image_id, width, height), layer)
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = -1
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            top = np.maximum(top, _unpacked(row["overlay"]))
+        yield _packed(itemgetter(*_CANVAS)(row), top)
+
+    named = pictures.select(F.col(key).alias("picture"), "image_id", "image_data")
+    sized = materialize(check_pictures(named.join(crowded, "image_id")))
+    layers = (
+        marks.join(sized.select(_CANVAS).dropna().distinct(), "image_id")
+        .repartitionByRange(task_count(marks.sparkSession), *_CANVAS, "mark")
+        .sortWithinPartitions(*_CANVAS, "mark")
+        .withColumn("layer", F.spark_partition_id())
+        .mapInArrow(paint_layers, _OVERLAYS)
     )
-    portions = (
-        marks.join(crowded, "image_id")
-        .distinct()
-        .withColumn("portion_no", F.pmod(F.xxhash64("mark"), n_portions))
-        .groupBy(*portion_key)
-        .agg(F.sort_array(F.collect_list("mark")).alias("portion"))
-    )
-    canvases = copies.join(portions.hint("merge"), portion_key)
-    mark_type = marks.schema["mark"].dataType.simpleString()
-    fields = f"tops ARRAY<STRUCT<mark: {mark_type}, pixels: ARRAY<BIGINT>>>"
-    return (
-        map_pictures(canvases, lambda: top_marks, fields, inputs=["portion"])
-        .select("picture", "n_rows", F.inline_outer("tops"))
-        .select("picture", "n_rows", "mark", F.explode_outer("pixels").alias("pixel"))
-        .groupBy("picture", "n_rows", "pixel")
-        .agg(F.max("mark").alias("mark"))
-        .groupBy(F.col("picture").alias(key), F.col("n_rows").alias("n_boxes"))
-        .agg(F.sort_array(F.collect_set("mark")).alias("marks"))
+    merged = materialize(layers.groupBy(*_CANVAS).applyInArrow(merge, _OVERLAYS))
+    return sized.join(merged, _CANVAS, "left").selectExpr(
+        f"picture AS {key}", "n_rows AS n_boxes", "overlay"
     )
+
+
+def _packed(canvas: tuple, layers: np.ndarray) -> pa.RecordBatch:
+    row = {**dict(zip(_CANVAS, canvas)), "overlay": zlib.compress(layers, level=1)}
+    return pa.RecordBatch.from_pylist([row])
+
+
+def _unpacked(overlay: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(overlay), "<i8")

@@ -5,18 +5,21 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable
 from contextlib import nullcontext
+from functools import reduce
 from http.client import HTTPException
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import download_name
+from boxwright.operators.skew import likely_among
 from boxwright.rowwise import map_rows
-from boxwright.runtime import task_count
+from boxwright.runtime import materialize, task_count
 
 TIMEOUT_SECONDS = 10.0
 PAUSE_SECONDS = 0.2
 DOWNLOADS_PER_SEARCH = 50
+_BYTES_PER_READ = 1 << 16
 
 # Takes rows with distinct ``url``s and adds to each the ``outcome`` of its request and, if that is
 # ``ok``, the ``payload``. Write the result to a table before using it twice.
@@ -41,19 +44,29 @@ def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
     def fetch(urls: DataFrame) -> DataFrame:
         # URLs are small and payloads are not, so the number of tasks is not left to their size.
         dealt = urls.repartition(task_count(urls.sparkSession), "url")
-        answered = dealt.join(responses, "url", "left")
+        answered = dealt.join(likely_among(responses, urls, "url"), "url", "left")
         return _with_outcome(answered.withColumn("failure", failure).drop("elapsed_ms"))
 
     return fetch
 
 
 def http_get(url: str, timeout: float) -> tuple[int, bytes]:
-    """Request a web address. Search results are untrusted, so no other scheme is opened."""
+    """Request a web address. Search results are untrusted, so no other scheme is opened.
+
+    The timeout also holds for the body as a whole, so a host cannot trickle it out for ever.
+    """
+    deadline = time.monotonic() + timeout
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError(f"not a web address: {url}")
     try:
         with urllib.request.urlopen(url, timeout=timeout) as response:
-            return response.status, response.read()
+            body = bytearray()
+            while part := response.read1(_BYTES_PER_READ):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"no complete answer from {url}")
+                body += part
+            # Reading on raises an error if the body was shorter than announced.
+            return response.status, bytes(body + response.read())
     except urllib.error.HTTPError as error:
         return error.code, b""
     except urllib.error.URLError as error:
@@ -94,6 +107,23 @@ def live_fetcher(
     return fetch
 
 
+def fetch_until_quota(hits: DataFrame, fetch: Fetcher, limit: int) -> DataFrame:
+    """Request the ``url`` of each search's hits in order, until ``limit`` of them have succeeded.
+
+    Every round asks for just as many further hits as each search is short of, so none is requested
+    past a search's last needed success. Returns one written answer per URL.
+    """
+    place = F.row_number().over(Window.partitionBy("search_id").orderBy("hit_no"))
+    due, rounds = hits.where(F.col("hit_no") <= limit), []
+    while not rounds or not due.isEmpty():
+        rounds.append(materialize(fetch(due.select("url").distinct())))
+        answers = reduce(DataFrame.unionByName, rounds)
+        hopeful = hits.join(answers, "url", "left").where("outcome IS NULL OR outcome = 'ok'")
+        queued = hopeful.withColumn("place", place).where(f"place <= {limit} AND outcome IS NULL")
+        due = materialize(queued.select("url"))
+    return answers
+
+
 def number_downloads(
     hits: DataFrame, limit: int = DOWNLOADS_PER_SEARCH, count_failures: bool = False
 ) -> DataFrame:

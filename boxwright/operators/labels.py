@@ -98,12 +98,11 @@ def label_lines(labels: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFr
     return boxes.select("image_id", "class_id", line.alias("line"))
 
 
-def label_file_texts(lines: DataFrame) -> DataFrame:
-    """Return each image's whole label file as a value; sinks stream ``label_lines`` instead."""
+def label_file_classes(lines: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:
+    """Return each image's ``n_lines`` and their ascending ``class_ids``, from a count per class."""
+    per_class = [f"array_repeat({n}, INT(count_if(class_id = {n})))" for n in range(len(names))]
     return lines.groupBy("image_id").agg(
-        F.expr("INT(count(line)) AS n_lines"),
-        F.expr("sort_array(collect_list(class_id)) AS class_ids"),
-        F.expr(r"array_join(sort_array(collect_list(concat(line, '\n'))), '') AS file_text"),
+        F.expr("INT(count(line)) AS n_lines"), F.concat(*map(F.expr, per_class)).alias("class_ids")
     )
 
 

@@ -22,6 +22,7 @@ from boxwright.imaging.regions import (
     COLOUR_UNIT,
     MID_GREY,
     N_FEATURES,
+    Proposals,
     box_features,
     propose_regions,
 )
@@ -39,13 +40,13 @@ _BOXES_PER_ROW = 1024
 _FEWEST_EXAMPLES_PER_TASK = 20_000
 
 
-def picture_regions(pictures: DataFrame) -> DataFrame:
+def picture_regions(pictures: DataFrame, proposals: Proposals = Proposals()) -> DataFrame:
     """Return every readable picture with its array of candidate ``regions``."""
     fields = """regions ARRAY<STRUCT<x1: DOUBLE, y1: DOUBLE, x2: DOUBLE, y2: DOUBLE,
                                      objectness: DOUBLE, features: ARRAY<DOUBLE>>>"""
 
     def step(pixels: np.ndarray) -> dict:
-        return {"regions": propose_regions(pixels)}
+        return {"regions": propose_regions(pixels, proposals)}
 
     return readable(map_pictures(pictures, lambda: step, fields)).select(*IMAGE_KEY, "regions")
 
@@ -162,7 +163,7 @@ def finetune(
         shown = _as_vectors(augment(examples, augmentation, seed, epoch))
         weights = learner.setInitialWeights(weights).fit(shown).weights.toArray()
         parts = [new.reshape(old.shape) for new, old in zip(np.split(weights, ends), parts)]
-        yield Network(network.names, list(zip(parts[::2], parts[1::2])))
+        yield Network(network.names, list(zip(parts[::2], parts[1::2])), network.proposals)
 
 
 def classify(rows: DataFrame, networks: Mapping[str, Network]) -> DataFrame:

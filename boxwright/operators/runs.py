@@ -1,5 +1,7 @@
 """Training runs: their final metrics, artifacts, versions and which one to serve."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,10 @@ from boxwright.sources.runs import (
 
 PROMOTION_THRESHOLD = 0.7
 
+# What the registry says of every version, and of every model.
+VERSION_TAGS = {"model_type": "YOLOv11", "task": "vehicle_detection"}
+MODEL_DESCRIPTION = "YOLOv11 model for vehicle detection"
+
 # What is recorded of a run: its settings, the names of its metrics, and its plots.
 LOGGED_PARAMS = ("epochs", "imgsz", "batch", "optimizer", "lr0")
 TAGGED_PARAMS = ("imgsz", "epochs", "optimizer")
@@ -79,27 +85,28 @@ def artifact_catalog(runs: DataFrame) -> DataFrame:
     return placed.select("file_path", *RUN_KEY, "kind", "artifact_path", "file_text")
 
 
+def version_tags(fixed: Mapping[str, str] = VERSION_TAGS) -> Column:
+    """Return fixed tags together with those of a row's ``params`` that are worth searching by."""
+    tagged = F.expr(f"map_filter(coalesce(params, map()), (key, value) -> key IN {TAGGED_PARAMS})")
+    return F.map_concat(F.create_map(*[F.lit(x) for entry in fixed.items() for x in entry]), tagged)
+
+
 def next_versions(
-    new_runs: DataFrame,
-    registered: DataFrame,
-    threshold: float = PROMOTION_THRESHOLD,
-    task: str = "vehicle_detection",
+    new_runs: DataFrame, registered: DataFrame, threshold: float = PROMOTION_THRESHOLD
 ) -> DataFrame:
-    """Give each new run's summary the next ``version`` of its model, with ``stage`` and ``tags``.
+    """Give each new run's summary the next ``version`` of its model, and a ``stage``.
 
     Runs are taken in the order they finished. Promotion looks at the run alone: earlier versions
     are neither compared nor demoted.
     """
     queued = number_rows(new_runs, ["model_name"], ["modified_at", "run_id"], "place")
     highest = registered.groupBy("model_name").agg(F.expr("max(version) AS highest"))
-    tagged = F.expr(f"map_filter(coalesce(params, map()), (key, value) -> key IN {TAGGED_PARAMS})")
     return (
         queued.join(as_lookup(highest), "model_name", "left")
         .withColumns(
             {
                 "version": F.expr("coalesce(highest, 0) + place"),
                 "stage": F.when(passes_gate(threshold), "Production").otherwise("None"),
-                "tags": F.map_concat(F.create_map(F.lit("task"), F.lit(task)), tagged),
             }
         )
         .drop("place", "highest")

@@ -1,58 +1,65 @@
 """Answering uploaded pictures: with the stored boxes of their name, or else with a model."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import has_coordinates, normalized_edges, pixel_corners
-from boxwright.functions.classes import MIN_CONFIDENCE, is_chosen, reaches
+from boxwright.functions.classes import MIN_CONFIDENCE
 from boxwright.functions.paths import PICTURE_EXTENSIONS, has_extension, stem
+from boxwright.imaging.codec import encode_png
 from boxwright.imaging.detector import ModelLoader
-from boxwright.operators.detection import detect_objects
-from boxwright.operators.pictures import readable, unreadable
+from boxwright.operators.detection import DETECTIONS
+from boxwright.operators.drawing import detection_marks, paint
+from boxwright.operators.pictures import Step, map_pictures, readable, unreadable
 from boxwright.schemas import CORNERS
+from boxwright.storage import FileTarget
 
 
 def _is_accepted() -> Column:
     return has_extension("file_name", PICTURE_EXTENSIONS)
 
 
-def upload_names(uploads: DataFrame) -> DataFrame:
-    """Return each accepted upload's ``image_id``.
-
-    Many uploads share a name, so labels are looked up from this, without the pictures in tow.
-    """
-    accepted = uploads.where(_is_accepted())
-    return accepted.select("upload_id", stem("file_name").alias("image_id")).distinct()
-
-
-def distinct_uploads(uploads: DataFrame) -> DataFrame:
-    """Return each upload once, with ``image_id``; a refused file type has null ``image_data``."""
+def as_requests(uploads: DataFrame) -> DataFrame:
+    """Give uploads their ``image_id`` and ``image_data``, which is null for a refused file type."""
     picture = F.when(_is_accepted(), F.col("file_data"))
-    return (
-        uploads.drop("uploaded_at")
-        .dropDuplicates(["upload_id"])
-        .withColumns({"image_id": stem("file_name"), "image_data": picture})
-        .drop("file_data")
-    )
+    named = uploads.withColumns({"image_id": stem("file_name"), "image_data": picture})
+    return named.drop("uploaded_at", "file_data")
 
 
 def score_uploads(
-    requests: DataFrame, load_model: ModelLoader, keep_data: bool = False
+    requests: DataFrame, load_model: ModelLoader, save: FileTarget | None = None
 ) -> DataFrame:
-    """Check ``distinct_uploads``, and show the model those that are not flagged ``is_known``.
+    """Decode each request once, and show the model those that are not flagged ``is_known``.
 
-    ``detections`` holds what passes the upload's own threshold and choice of classes. Write the
-    result to a table before using it twice, so that the model runs once.
+    ``detections`` holds what passes the upload's own threshold and choice of classes. ``save``
+    keeps a copy with those drawn, or with what ``attach_marks`` gave it. Write the result to a
+    table before using it twice, so that the model runs once.
     """
 
-    def is_wanted(detection: Column) -> Column:
-        threshold = F.coalesce("min_confidence", F.lit(MIN_CONFIDENCE))
-        is_confident = reaches(detection["confidence"], threshold)
-        return is_confident & is_chosen(detection["label_name"], "selected_objects")
-
-    scored = detect_objects(requests, load_model, skip="is_known", keep_data=keep_data)
-    kept = scored.withColumn("detections", F.filter("detections", is_wanted))
-    return kept.drop("min_confidence", "selected_objects")
+    def make_step() -> Step:
+        model = load_model()
+
+        def step(pixels: np.ndarray, request: dict) -> dict:
+            chosen = {name and name.lower() for name in request["selected_objects"] or ()}
+            kept = [
+                box
+                for box in ([] if request["is_known"] else model(pixels))
+                if box["confidence"] >= request["threshold"]
+                and (not chosen or box["label_name"].lower() in chosen)
+            ]
+            if not drawing:
+                return {"detections": kept}
+            paint(pixels, request["marks"] or detection_marks(kept), request["overlay"])
+            return {"detections": kept, "image_data": encode_png(pixels)}
+
+        return step
+
+    drawing = ["marks", "overlay"] if save else []
+    threshold = F.coalesce("min_confidence", F.lit(MIN_CONFIDENCE)).alias("threshold")
+    request = F.struct("is_known", threshold, "selected_objects", *drawing)
+    packed = requests.withColumn("request", request).drop("selected_objects", *drawing)
+    return map_pictures(packed, make_step, DETECTIONS, ["request"], save=save)
 
 
 def predicted_boxes(scored: DataFrame) -> DataFrame:

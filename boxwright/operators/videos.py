@@ -1,7 +1,8 @@
 """Choosing videos from searches, and evenly spaced frames from videos."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from contextlib import AbstractContextManager, nullcontext
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,18 @@ FRAMES_PER_VIDEO = 6
 VIDEOS_PER_SEARCH = 2
 WATCH_URL = "https://video.example/watch?v=%s"
 
-# Takes a video's path and frame indices, and returns each frame as picture bytes or None.
-FrameReader = Callable[[str, list[int]], list[bytes | None]]
+
+class Video(Protocol):
+    """An open video file, as a caller's reader presents it."""
+
+    frame_count: int | None
+
+    def frame(self, index: int) -> bytes | None:
+        """Return the frame at an index from 0 as picture bytes, or None if there is none."""
+
+
+# Opens the video at a path, in a task. It raises OSError or ValueError if it cannot.
+VideoReader = Callable[[str], AbstractContextManager[Video]]
 
 
 def first_n_videos(
@@ -31,9 +42,13 @@ def first_n_videos(
     )
 
 
-def _frame_indices(count: int) -> str:
+def _require_frames(count: int) -> None:
     if count < 1:
         raise ValueError(f"at least one frame per video is needed, not {count}")
+
+
+def _frame_indices(count: int) -> str:
+    _require_frames(count)
     indices = f"transform(sequence(1, {count}), i -> total_frames DIV {count + 1} * i)"
     return f"IF(total_frames >= {count}, {indices}, NULL)"
 
@@ -44,33 +59,44 @@ def frame_plan(videos: DataFrame, count: int = FRAMES_PER_VIDEO) -> DataFrame:
     return planned.selectExpr("video_id", "pos + 1 AS frame_no", "col AS frame_index")
 
 
-def key_frames(
-    videos: DataFrame, count: int = FRAMES_PER_VIDEO, read_frames: FrameReader | None = None
-) -> DataFrame:
-    """Return ``frame_no``, ``frame_index`` and ``image_data`` of each video's planned frames.
+def key_frames(videos: DataFrame, count: int = FRAMES_PER_VIDEO) -> DataFrame:
+    """Return ``frame_no``, ``frame_index`` and ``image_data`` of each video's planned ``frames``.
 
-    Frames come from the ``frames`` column or, given ``read_frames``, from the file at ``path``.
-    An absent frame has null bytes, and a video that is too short gives one row of nulls. The
-    frames are picked where the video is read, so no whole video is ever shuffled.
+    An absent frame has null bytes. A video that gives no frames has one row of nulls with the
+    ``outcome`` that says why. Frames are picked where the video is read, so none is shuffled whole.
     """
     planned = videos.withColumn("indices", F.expr(_frame_indices(count)))
-    if read_frames is None:
-        pictures = "transform(indices, index -> get(frames, try_cast(index AS INT)))"
-        picked = planned.selectExpr("video_id", "indices", f"{pictures} AS pictures")
-    else:
-        picked = _read_from_files(planned.select("video_id", "indices", "path"), read_frames)
-    frames = picked.selectExpr("video_id", "indices", "posexplode_outer(pictures)")
-    return frames.selectExpr(
-        "video_id", "pos + 1 AS frame_no", "indices[pos] AS frame_index", "col AS image_data"
-    )
+    pictures = "transform(indices, index -> get(frames, try_cast(index AS INT))) AS pictures"
+    outcome = "IF(indices IS NULL, 'too_short', 'ok') AS outcome"
+    return _frame_rows(planned.selectExpr("video_id", "indices", pictures, outcome))
 
 
-def _read_from_files(planned: DataFrame, read_frames: FrameReader) -> DataFrame:
-    def read(path: str, indices: list[int] | None) -> dict:
-        try:
-            return {"pictures": indices and read_frames(path, indices)}
-        except OSError:
-            return {"pictures": [None] * len(indices)}
+def key_frames_of_files(
+    files: DataFrame, open_video: VideoReader, count: int = FRAMES_PER_VIDEO
+) -> DataFrame:
+    """Like ``key_frames``, for the file at each video's ``path``.
+
+    Each file is opened once, and asked only for its frame count and the wanted frames.
+    """
+    _require_frames(count)
 
-    dealt = planned.repartition(task_count(planned.sparkSession))
-    return map_rows(dealt, lambda: nullcontext(read), ["path", "indices"], "pictures ARRAY<BINARY>")
+    def read(path: str) -> dict:
+        try:
+            with open_video(path) as video:
+                if (video.frame_count or 0) < count:
+                    return {"outcome": "too_short"}
+                indices = [video.frame_count // (count + 1) * n for n in range(1, count + 1)]
+                frames = {index: video.frame(index) for index in sorted(set(indices))}
+        except (OSError, ValueError) as error:
+            return {"outcome": f"cannot be opened: {error}"}
+        return {"outcome": "ok", "indices": indices, "pictures": [frames[n] for n in indices]}
+
+    dealt = files.select("video_id", "path").repartition(task_count(files.sparkSession))
+    fields = "outcome STRING, indices ARRAY<BIGINT>, pictures ARRAY<BINARY>"
+    return _frame_rows(map_rows(dealt, lambda: nullcontext(read), ["path"], fields))
+
+
+def _frame_rows(picked: DataFrame) -> DataFrame:
+    frames = picked.selectExpr("video_id", "outcome", "indices", "posexplode_outer(pictures)")
+    numbers = "pos + 1 AS frame_no", "indices[pos] AS frame_index"
+    return frames.selectExpr("video_id", *numbers, "col AS image_data", "outcome")

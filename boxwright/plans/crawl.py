@@ -4,12 +4,17 @@ Each distinct URL and video is fetched and decoded once, however many searches f
 and winners are settled on the hits alone, and picture bytes are attached last.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwright.functions.paths import download_name, frame_name, in_folder, video_name
+from boxwright.functions.paths import download_name, file_name, frame_name, in_folder, video_name
 from boxwright.imaging.codec import encode_png
-from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher, number_downloads
+from boxwright.operators.fetching import (
+    DOWNLOADS_PER_SEARCH,
+    Fetcher,
+    fetch_until_quota,
+    number_downloads,
+)
 from boxwright.operators.pictures import (
     CRAWL_SIZE,
     Encoder,
@@ -18,17 +23,19 @@ from boxwright.operators.pictures import (
     readable,
     resize_pictures,
 )
-from boxwright.operators.skew import as_lookup, first_by, salted_join
+from boxwright.operators.skew import as_lookup, first_by, likely_among, salted_join
 from boxwright.operators.videos import (
     FRAMES_PER_VIDEO,
     VIDEOS_PER_SEARCH,
-    FrameReader,
+    VideoReader,
     key_frames,
+    key_frames_of_files,
 )
-from boxwright.runtime import concurrently, materialize, task_count
+from boxwright.runtime import concurrently, materialize, releases_scratch, task_count
 from boxwright.sinks.files import save_files
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report, write_table
+from boxwright.sources.files import read_files, video_files
 from boxwright.sources.searches import parse_searches, search_hits, search_result_urls
 from boxwright.storage import FileTarget, claim_folder
 
@@ -38,6 +45,10 @@ CRAWLED_MEDIA = """
     query_text STRING, image_id STRING, search_id BIGINT, origin STRING, width INT, height INT,
     image_data BINARY
 """
+VIDEO_FRAMES = """
+    image_id STRING, file_name STRING, frame_no INT, frame_index BIGINT, frame_md5 STRING,
+    width INT, height INT, image_data BINARY
+"""
 
 _SEARCH_ORDER = ["searched_at", "search_id"]
 _SOURCE = ["media", "origin"]
@@ -45,26 +56,27 @@ _SOURCE = ["media", "origin"]
 _PICTURE = [*_SOURCE, "frame_no"]
 
 
-def _sources(hits: DataFrame, media: str) -> DataFrame:
-    """Return each distinct URL or video that the hits lead to, with its ``n_hits``."""
-    return hits.where(F.col("media") == media).groupBy(*_SOURCE).agg(F.count("*").alias("n_hits"))
+def _image_hits(hits: DataFrame) -> DataFrame:
+    return hits.where("media = 'images'").withColumnRenamed("origin", "url")
+
 
+def _downloads(answers: DataFrame) -> DataFrame:
+    source = "'images' AS media", "url AS origin", "0 AS frame_no"
+    return answers.selectExpr(*source, "outcome", "payload AS image_data")
 
-def _downloads(hits: DataFrame, fetch: Fetcher) -> DataFrame:
-    responses = fetch(_sources(hits, "images").withColumnRenamed("origin", "url"))
-    renamed = responses.withColumnsRenamed({"url": "origin", "payload": "image_data"})
-    return renamed.withColumn("frame_no", F.lit(0))
+
+def _frames(hits: DataFrame, frames: DataFrame) -> DataFrame:
+    """Return the key frames of the videos that the hits lead to. No other frame is shuffled."""
+    wanted = hits.where("media = 'videos'").select(*_SOURCE).distinct()
+    offered = likely_among(frames.withColumnRenamed("video_id", "origin"), wanted, "origin")
+    dealt = wanted.repartition(task_count(hits.sparkSession), "origin")
+    return dealt.join(offered, "origin", "left").fillna("unknown_video", ["outcome"])
 
 
 def _media(hits: DataFrame, fetch: Fetcher, frames: DataFrame) -> DataFrame:
     """Return every download and key frame that the hits lead to, with the ``outcome``."""
-    wanted = _sources(hits, "videos").repartition(task_count(hits.sparkSession), "origin")
-    judged = frames.selectExpr("*", "IF(frame_no IS NULL, 'too_short', 'ok') AS outcome")
-    return (
-        wanted.join(judged.withColumnRenamed("video_id", "origin"), "origin", "left")
-        .fillna("unknown_video", ["outcome"])
-        .unionByName(_downloads(hits, fetch), allowMissingColumns=True)
-    )
+    downloads = _downloads(fetch(_image_hits(hits).select("url").distinct()))
+    return _frames(hits, frames).unionByName(downloads, allowMissingColumns=True)
 
 
 def _attempts(parsed: DataFrame, n_downloads: int, n_videos: int) -> DataFrame:
@@ -72,15 +84,21 @@ def _attempts(parsed: DataFrame, n_downloads: int, n_videos: int) -> DataFrame:
 
 
 def _report_failures(media: DataFrame, output: str) -> None:
-    failed = media.where("error IS NOT NULL")
+    failed = media.where("outcome != 'ok' OR error IS NOT NULL")
     problem = "IF(outcome = 'ok', error, outcome) AS problem"
     write_report(failed.selectExpr(*_PICTURE, problem), output, "failures")
 
 
+def _with_uses(takers: DataFrame, media: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Count each picture's takers as ``n_uses`` on both sides, dropping pictures without any."""
+    uses = materialize(takers.groupBy(*_PICTURE).agg(F.count("*").alias("n_uses")))
+    return takers.join(uses, _PICTURE), media.select(*_PICTURE, "image_data").join(uses, _PICTURE)
+
+
 def _save_pictures(named: DataFrame, media: DataFrame, output: str, path: Column) -> DataFrame:
-    pictures = media.selectExpr(*_PICTURE, "n_hits", "coalesce(image_data, X'') AS content")
-    files = salted_join(named, pictures, _PICTURE, "n_hits")
-    return write_table(save_files(files, FileTarget(output, path), "content"), f"{output}/saved")
+    files = salted_join(*_with_uses(named, media), _PICTURE, "n_uses")
+    files = files.withColumn("image_data", F.expr("coalesce(image_data, X'')"))
+    return write_table(save_files(files, FileTarget(output, path), "image_data"), f"{output}/saved")
 
 
 def fetch_urls(searches: DataFrame, fetch: Fetcher, output: str) -> DataFrame:
@@ -112,9 +130,8 @@ def download_search_images(
     if count_failures:
         hits = hits.where(f"hit_no <= {limit}")
     hits = materialize(hits.select("search_id", "hit_no", *_SOURCE))
-    media = materialize(
-        _downloads(hits, fetch).selectExpr("*", "BIGINT(length(image_data)) AS n_bytes")
-    )
+    answers = fetch_until_quota(_image_hits(hits), fetch, limit)
+    media = _downloads(answers).selectExpr("*", "BIGINT(length(image_data)) AS n_bytes")
     named = number_downloads(hits.join(media.drop("image_data"), _SOURCE), limit, count_failures)
     failed = media.where("outcome != 'ok'").selectExpr("origin AS url", "outcome")
     path = in_folder("searches", "search_id", "file_name")
@@ -142,10 +159,15 @@ def crawl_test_media(
     claim_folder(output, "crawl_test_media", n_downloads=n_downloads, n_videos=n_videos)
     hits = search_hits(parse_searches(searches)).where(f"media = 'images' OR hit_no <= {n_videos}")
     hits = materialize(hits.select("search_id", "hit_no", *_SOURCE))
-    media = materialize(check_pictures(_media(hits, fetch, frames), keep_data=True))
+    answers, checked = concurrently(
+        spark,
+        lambda: fetch_until_quota(_image_hits(hits), fetch, n_downloads),
+        lambda: materialize(check_pictures(_frames(hits, frames), keep_data=True)),
+    )
+    media = checked.unionByName(_downloads(answers), allowMissingColumns=True)
 
     def answered(condition: str) -> DataFrame:
-        outcomes = media.where(condition).select(*_PICTURE, "frame_index", "outcome", "n_hits")
+        outcomes = media.where(condition).select(*_PICTURE, "frame_index", "outcome")
         return hits.join(outcomes, _SOURCE)
 
     name = frame_name(video_name("hit_no", with_extension=False), "frame_no")
@@ -174,21 +196,22 @@ def crawl_and_store_media(
     """Insert the readable downloads and ``key_frames`` of the searches, resized, into a store.
 
     Pictures are keyed by query and positional file name. The earliest search wins and a stored
-    key is never replaced. Returns the store without its bytes.
+    key is never replaced, so only winners are resized. Returns the store without its bytes.
     """
     spark = searches.sparkSession
     store = Store(spark, f"{folder}/images", CRAWLED_MEDIA)
     hits = materialize(_attempts(parse_searches(searches), n_downloads, n_videos))
-    media = materialize(resize_pictures(_media(hits, fetch, frames), size, encoder))
+    media = materialize(check_pictures(_media(hits, fetch, frames), keep_data=True))
 
     def insert() -> None:
         name = F.when(F.expr("media = 'images'"), download_name("hit_no")).otherwise(
             frame_name(video_name("hit_no"), "frame_no")
         )
-        pictures = readable(media).select(*_PICTURE, "n_hits", "width", "height", "image_data")
-        offers = hits.join(pictures.select(*_PICTURE, "n_hits"), _SOURCE)
+        offers = hits.join(readable(media).select(*_PICTURE), _SOURCE)
         firsts = first_by(offers.withColumn("image_id", name), CRAWL_KEY, _SEARCH_ORDER)
-        store.append(salted_join(store.unknown(firsts, CRAWL_KEY), pictures, _PICTURE, "n_hits"))
+        winners, pictures = _with_uses(materialize(store.unknown(firsts, CRAWL_KEY)), media)
+        resized = resize_pictures(pictures, size, encoder)
+        store.append(salted_join(winners, resized, _PICTURE, "n_uses"))
 
     concurrently(spark, insert, lambda: _report_failures(media, folder))
     return store.read().drop("image_data")
@@ -222,22 +245,67 @@ def crawl_stage_counts(
     return found.join(totals, "search_id", "left").fillna(0)
 
 
+def _save_frames(frames: DataFrame, name: Column, output: str) -> DataFrame:
+    """Write the readable frames to ``frames/`` and return them; report all that gave none."""
+    named = frames.withColumn("file_name", name)
+    target = FileTarget(output, in_folder("frames", "file_name"))
+    saved = write_table(fingerprint_pictures(named, save=target), f"{output}/saved")
+    problems = saved.where("error IS NOT NULL").selectExpr(
+        "video_id", "frame_no", "IF(outcome = 'ok', error, outcome) AS problem"
+    )
+    write_report(problems, output, "failures")
+    return readable(saved)
+
+
 def extract_key_frames(
     videos: DataFrame,
     output: str,
     count: int = FRAMES_PER_VIDEO,
-    read_frames: FrameReader | None = None,
+    open_video: VideoReader | None = None,
 ) -> DataFrame:
-    """Save evenly spaced frames of every video in ``frames/``. An unreadable one leaves a gap."""
+    """Save evenly spaced frames of every video in ``frames/``. An unreadable one leaves a gap.
+
+    Videos hold their ``frames`` or, given ``open_video``, name their file by ``path``.
+    """
     claim_folder(output, "extract_key_frames", count=count)
-    frames = key_frames(videos, count, read_frames)
-    named = frames.withColumn("file_name", frame_name("video_id", "frame_no"))
-    target = FileTarget(output, in_folder("frames", "file_name"))
-    saved = write_table(fingerprint_pictures(named, save=target), f"{output}/saved")
-    problems = saved.where("error IS NOT NULL").selectExpr(
-        "video_id", "frame_no", "IF(frame_no IS NULL, 'too_short', error) AS problem"
-    )
-    write_report(problems, output, "failures")
-    return readable(saved).select(
+    if open_video is None:
+        frames = key_frames(videos, count)
+    else:
+        frames = key_frames_of_files(videos, open_video, count)
+    return _save_frames(frames, frame_name("video_id", "frame_no"), output).select(
         "video_id", "frame_no", "frame_index", "file_name", "width", "height", "pixel_md5"
     )
+
+
+@releases_scratch
+def ingest_video_folder(
+    spark: SparkSession,
+    folder: str,
+    open_video: VideoReader,
+    frame_folder: str,
+    store_folder: str,
+    count: int = FRAMES_PER_VIDEO,
+    size: tuple[int, int] = CRAWL_SIZE,
+    encoder: Encoder = encode_png,
+) -> DataFrame:
+    """Save key frames of the ``.mp4`` files in a folder, and insert them, resized, into a store.
+
+    A frame's key is its file name, and a stored key is neither replaced nor resized again. Files
+    that cannot be opened, short videos and unreadable frames are reported in ``frame_folder``.
+    Returns the store without its bytes.
+    """
+    claim_folder(frame_folder, "ingest_video_folder", count=count)
+    store = Store(spark, f"{store_folder}/images", VIDEO_FRAMES)
+    frames = key_frames_of_files(video_files(spark, folder), open_video, count)
+    video = file_name("video_id", "mp4")
+    saved = _save_frames(frames, frame_name(video, "frame_no"), frame_folder).select(
+        F.col("file_name").alias("image_id"),
+        in_folder("frames", "file_name").alias("file_path"),
+        video.alias("file_name"),
+        "frame_no",
+        "frame_index",
+        F.col("pixel_md5").alias("frame_md5"),
+    )
+    new = read_files(frame_folder, store.unknown(saved, ["image_id"]))
+    store.append(resize_pictures(new.withColumnRenamed("file_data", "image_data"), size, encoder))
+    return store.read().drop("image_data")

@@ -26,7 +26,7 @@ from boxwright.operators.sampling import (
     sample_n,
     selected_images,
 )
-from boxwright.operators.skew import as_lookup
+from boxwright.operators.skew import as_lookup, divide, oversized_groups
 from boxwright.runtime import concurrently, materialize
 from boxwright.sinks.files import save_files, write_line_files
 from boxwright.sinks.tables import (
@@ -50,23 +50,40 @@ LABEL_FILE = "labels.csv"
 MULTI_CAR_IMAGES = 5000
 
 
-def fetch_objects(images: DataFrame, objects: ObjectStore, output: str, path: Column) -> DataFrame:
-    """Copy the object of each distinct split and id to ``path``; returns those that exist."""
-    found = objects(images.select(*IMAGE_KEY, object_key(*IMAGE_KEY).alias("file_path")))
-    sized = found.selectExpr(*IMAGE_KEY, "BIGINT(length(file_data)) AS n_bytes", "file_data")
-    saved = save_files(sized, FileTarget(output, path), "file_data")
-    return write_table(saved, f"{output}/fetched")
-
+def fetch_objects(
+    images: DataFrame, objects: ObjectStore, output: str, namesakes: DataFrame | None = None
+) -> DataFrame:
+    """Copy the object of each distinct split and id to ``data/<id>.jpg``; returns those fetched.
 
-def _report_missing(images: DataFrame, fetched: DataFrame, output: str) -> None:
-    write_report(images.join(fetched, IMAGE_KEY, "left_anti"), output, "missing_objects")
+    The others are reported with the reason. ``namesakes`` are the ids that several splits may
+    hold. Of such an id's objects, all but that of the first split go to ``data/<split>/``.
+    """
+    name = file_name("image_id", "jpg")
+
+    def fetch(wanted: DataFrame, path: Column) -> DataFrame:
+        found = objects(wanted.select(*IMAGE_KEY, object_key(*IMAGE_KEY).alias("file_path")))
+        size = F.expr("BIGINT(length(file_data)) AS n_bytes")
+        return found.select(*IMAGE_KEY, "error", size, "file_data", path.alias("saved_as"))
+
+    if namesakes is None:
+        files = fetch(images, name)
+    else:
+        shared, own = divide(images, namesakes, ["image_id"])
+        first = F.expr("min(IF(error IS NULL, split, NULL)) OVER (PARTITION BY image_id)")
+        path = F.concat_ws("/", F.nullif("split", first), name)
+        files = fetch(own, name).unionByName(fetch(shared, path))
+    saved = save_files(files, FileTarget(output, in_folder(PICTURE_FOLDER, "saved_as")), "file_data")
+    answers = write_table(saved, f"{output}/fetched")
+    failed = images.join(answers, IMAGE_KEY, "left").where("n_bytes IS NULL")
+    reasons = failed.selectExpr(*IMAGE_KEY, "coalesce(error, 'no such object') AS error")
+    write_report(reasons, output, "missing_objects")
+    return answers.where("error IS NULL").select(*IMAGE_KEY, "n_bytes")
 
 
 def _download_selection(selected: DataFrame, objects: ObjectStore, output: str) -> DataFrame:
-    path = in_folder(PICTURE_FOLDER, file_name("image_id", "jpg"))
     fetched, _ = concurrently(
         selected.sparkSession,
-        lambda: fetch_objects(selected, objects, output, path),
+        lambda: fetch_objects(selected, objects, output),
         lambda: write_manifest(selected, f"{output}/{SELECTED_MANIFEST}"),
     )
     return fetched
@@ -99,11 +116,8 @@ def curate_balanced_dataset(
         write_stats_json(statistics.dataset_stats(labels), output)
         return labels
 
-    labels, *_ = concurrently(
-        spark,
-        write_labels,
-        lambda: write_manifest(fetched, f"{output}/{FETCHED_MANIFEST}"),
-        lambda: _report_missing(selected, fetched, output),
+    labels, _ = concurrently(
+        spark, write_labels, lambda: write_manifest(fetched, f"{output}/{FETCHED_MANIFEST}")
     )
     # An image is picked for a target box, so it has labels exactly if it was fetched.
     return picks.join(statistics.count_boxes(labels, "image_id"), "image_id", "left").selectExpr(
@@ -139,18 +153,15 @@ def curate_multi_car_dataset(
     drawn = sample_n(candidates, size, seed).selectExpr("'train' AS split", "image_id")
     picks = write_table(drawn, f"{output}/{PICKS_TABLE}")
 
-    def download() -> DataFrame:
-        fetched = _download_selection(picks, objects, output)
-        _report_missing(picks, fetched, output)
-        return fetched
-
     def write_labels() -> DataFrame:
         vehicles = filter_by_class(boxes, resolve_classes_like(classes))
         labels = write_labels_csv(labels_of(vehicles, picks), f"{output}/{LABEL_FILE}")
         write_report(statistics.top_classes(labels), output, "top_classes")
         return labels
 
-    fetched, labels = concurrently(spark, download, write_labels)
+    fetched, labels = concurrently(
+        spark, lambda: _download_selection(picks, objects, output), write_labels
+    )
     outcomes = picks.join(fetched, IMAGE_KEY, "left").join(
         statistics.count_boxes(labels, "image_id"), "image_id", "left"
     )
@@ -167,7 +178,7 @@ def download_listed_images(lines: DataFrame, objects: ObjectStore, output: str)
     """Fetch what valid manifests list, and write ``<manifest>_successful.txt`` for each of them.
 
     One bad line rejects its whole manifest. An object is fetched once however many lines ask for
-    it, into ``data/<split>/``, as two splits may use one id. Returns one row per manifest.
+    it, and each of those lines is a success. Returns one row per manifest.
     """
     claim_folder(output, "download_listed_images")
     # Repeated lines are folded first, so one object that fills the manifests stays a few rows.
@@ -180,16 +191,11 @@ def download_listed_images(lines: DataFrame, objects: ObjectStore, output: str)
     accepted = entries.join(rejected, "file_path", "left_anti")
     requests = materialize(accepted.where("is_valid").select(*IMAGE_KEY).distinct())
 
-    path = in_folder(PICTURE_FOLDER, "split", file_name("image_id", "jpg"))
-    fetched = fetch_objects(requests, objects, output, path)
-    results = accepted.join(fetched, IMAGE_KEY, "left")
+    fetched = fetch_objects(requests, objects, output, oversized_groups(requests, ["image_id"], 1))
+    results = materialize(accepted.join(fetched, IMAGE_KEY, "left"))
     success_file = FileTarget(output, F.format_string("lists/%s_successful.txt", stem("file_path")))
-    success_line = F.expr("IF(n_bytes IS NULL, NULL, concat(split, '/', image_id))")
-    concurrently(
-        lines.sparkSession,
-        lambda: write_line_files(results, success_file, success_line),
-        lambda: _report_missing(requests, fetched, output),
-    )
+    repeats = F.array_repeat(F.concat_ws("/", *IMAGE_KEY), F.col("n_lines").cast("int"))
+    write_line_files(results, success_file, F.when(F.isnotnull("n_bytes"), F.concat_ws("\n", repeats)))
     totals = (
         results.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_path")

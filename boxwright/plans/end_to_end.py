@@ -5,16 +5,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from boxwright.functions.classes import TARGET_CLASSES
+from boxwright.functions.classes import CLASS_INDEX, TARGET_CLASSES
 from boxwright.functions.paths import file_name, in_folder
-from boxwright.imaging.codec import encode_png
+from boxwright.imaging.codec import encode_jpeg
+from boxwright.operators.classes import resolve_classes
 from boxwright.operators.labels import distinct_boxes
 from boxwright.operators.pictures import Encoder
 from boxwright.operators.sampling import CURATION_SEED, IMAGES_PER_CLASS, SPLIT_SEED
 from boxwright.operators.statistics import count_boxes
 from boxwright.plans import curation, export, loading
 from boxwright.sinks.tables import read_written_labels
-from boxwright.sources.files import ObjectStore, folder_objects
+from boxwright.sources.files import ObjectStore, read_files
 from boxwright.sources.manifests import manifest_ids, read_manifest
 from boxwright.storage import claim_folder, exists, write_text
 
@@ -30,16 +31,20 @@ def curate_load_export(
     quota: int = IMAGES_PER_CLASS,
     curation_seed: int = CURATION_SEED,
     split_seed: int = SPLIT_SEED,
-    encoder: Encoder = encode_png,
+    encoder: Encoder = encode_jpeg,
+    names: Sequence[str] | None = None,
 ) -> DataFrame:
     """Curate into ``curated/``, load that into ``store/`` and export that to ``dataset/``.
 
     Each stage reads only what the one before it wrote, and a restart skips the finished stages.
+    ``names`` are the classes to train; by default the vehicle classes if those cover the targets,
+    and otherwise the targets as the dictionary spells them.
     Returns each pick with its ``outcome``, which is missing, unreadable, train or val.
     """
     spark = boxes.sparkSession
-    seeds = [curation_seed, split_seed]
-    claim_folder(output, "curate_load_export", targets=list(targets), quota=quota, seeds=seeds)
+    names = list(names or _training_names(classes, targets))
+    settings = dict(targets=list(targets), quota=quota, seeds=[curation_seed, split_seed])
+    claim_folder(output, "curate_load_export", names=names, **settings)
     curated, dataset = f"{output}/curated", f"{output}/dataset"
     store = loading.DatasetStore(spark, f"{output}/store")
 
@@ -49,21 +54,21 @@ def curate_load_export(
         )
 
     def load() -> None:
-        files = folder_objects(curated)(_fetched_files(spark, curated))
+        files = read_files(curated, _fetched_files(spark, curated))
         pictures = files.withColumnRenamed("file_data", "image_data")
         labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
         loading.load_image_store(pictures, labels, store, encoder=encoder)
 
     def lay_out() -> None:
         stored = store.images.read(), store.labels.read()
-        export.export_training_dataset(*stored, dataset, split_seed)
+        export.export_training_dataset(*stored, dataset, split_seed, names)
 
     _run_stage(output, "curate", curate)
     _run_stage(output, "load", load)
     _run_stage(output, "export", lay_out)
 
     splits = spark.read.parquet(f"{dataset}/{export.SPLITS_TABLE}")
-    lines = count_boxes(distinct_boxes(store.labels.read()), "image_id")
+    lines = count_boxes(distinct_boxes(store.labels.read(), names), "image_id")
     return (
         spark.read.parquet(f"{curated}/{curation.PICKS_TABLE}")
         .join(_fetched_files(spark, curated), "image_id", "left")
@@ -80,6 +85,14 @@ def curate_load_export(
     )
 
 
+def _training_names(classes: DataFrame, targets: Sequence[str]) -> Sequence[str]:
+    order = [target.lower() for target in targets]
+    if set(order) <= {name.lower() for name in CLASS_INDEX}:
+        return CLASS_INDEX
+    spellings = resolve_classes(classes, targets).select("class_name", "label_name").distinct()
+    return [name for _, name in sorted((order.index(c), name) for c, name in spellings.collect())]
+
+
 def _run_stage(output: str, name: str, stage: Callable[[], None]) -> None:
     if exists(f"{output}/{name}.done"):
         logger.info("stage %s is finished already", name)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from boxwright.functions import text
 from boxwright.functions.boxes import has_coordinates
-from boxwright.functions.classes import CLASS_INDEX
-from boxwright.functions.paths import file_name, in_folder
+from boxwright.functions.classes import CLASS_INDEX, class_id_of
+from boxwright.functions.paths import base_name, file_name, in_folder
 from boxwright.operators import labels as label_ops
 from boxwright.operators.pictures import check_pictures, unreadable
 from boxwright.operators.sampling import (
@@ -22,11 +22,11 @@ from boxwright.operators.sampling import (
     training_draw,
 )
 from boxwright.runtime import concurrently, materialize
-from boxwright.sinks.files import write_files, write_line_files
+from boxwright.sinks.files import line_chunks, write_chunks, write_files, write_line_files
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.dataset import IMAGE_KEY, scan_yolo_labels
-from boxwright.sources.files import as_text, folder_objects
-from boxwright.storage import FileTarget, claim_folder, plain_path, write_text
+from boxwright.sources.files import as_text, read_files
+from boxwright.storage import FileTarget, claim_folder, full_path, write_text
 
 DESCRIPTOR = "data.yaml"
 SPLITS_TABLE = "splits"
@@ -63,8 +63,8 @@ def write_descriptor(
 ) -> None:
     """Write ``data.yaml``. Exports do this last, so its presence marks a complete folder."""
     entries = {
-        "train": f"{plain_path(output)}/images/train",
-        "val": plain_path(val_folder),
+        "train": full_path(f"{output}/images/train"),
+        "val": full_path(val_folder),
         "nc": len(names),
         "names": list(names),
         **augmentation,
@@ -81,7 +81,7 @@ def _checksum(images: DataFrame) -> int | None:
     return images.agg(F.bit_xor(F.xxhash64("image_id"))).first()[0]
 
 
-def export_dataset(
+def lay_out_dataset(
     pictures: DataFrame,
     labels: DataFrame,
     members: DataFrame,
@@ -93,7 +93,7 @@ def export_dataset(
     """Split ``members``, a written table of distinct labelled images, and lay out their files.
 
     The folder is tied to this very split, so no rerun can leave an image in both halves. Returns
-    the members with their ``split``.
+    the members with their ``split``. The folder is complete after ``write_descriptor``.
     """
     spark = members.sparkSession
     draw, checksum = concurrently(
@@ -114,43 +114,51 @@ def export_dataset(
         lines = with_split(label_ops.labels_of(label_ops.label_lines(labels, names), members))
         write_line_files(lines, FileTarget(output, label_path()), F.col("line"))
 
-    dropped = label_ops.labels_of(labels.where(~has_coordinates()), members)
+    def report_dropped(name: str, is_dropped: Column) -> None:
+        write_report(label_ops.labels_of(labels.where(is_dropped), members), output, name)
+
     splits, *_ = concurrently(
         spark,
         lambda: write_table(with_split(members), f"{output}/{SPLITS_TABLE}"),
         write_pictures,
         write_label_files,
-        lambda: write_report(dropped, output, "boxes_without_coordinates"),
+        lambda: report_dropped("boxes_without_coordinates", ~has_coordinates()),
+        lambda: report_dropped("boxes_of_other_classes", class_id_of("label_name", names).isNull()),
     )
-    write_descriptor(output, f"{output}/images/val", names, AUGMENTATION)
     return splits
 
 
 def read_exported_pictures(splits: DataFrame, folder: str) -> DataFrame:
     """Read an export's pictures back by name."""
-    files = folder_objects(folder)(splits.select(*IMAGE_KEY, picture_path().alias("file_path")))
+    files = read_files(folder, splits.select(*IMAGE_KEY, picture_path().alias("file_path")))
     return files.selectExpr(*IMAGE_KEY, "file_data AS image_data")
 
 
 def read_exported_labels(splits: DataFrame, folder: str) -> DataFrame:
     """Read an export's label files back by name."""
     requests = splits.select(*IMAGE_KEY, label_path().alias("file_path"))
-    return as_text(folder_objects(folder)(requests))
+    return as_text(read_files(folder, requests))
 
 
 def export_training_dataset(
-    images: DataFrame, labels: DataFrame, output: str, seed: int = SPLIT_SEED
+    images: DataFrame,
+    labels: DataFrame,
+    output: str,
+    seed: int = SPLIT_SEED,
+    names: Sequence[str] = CLASS_INDEX,
 ) -> DataFrame:
     """Export the readable stored pictures that have any label, even if none is trainable.
 
-    Returns each exported image with its ``split``, ``n_labels`` and ``has_boxes``.
+    ``names`` are the classes to train, in order of their ids. Returns each exported image with its
+    ``split``, ``n_labels`` and ``has_boxes``.
     """
     pictures = images.select("image_id", "image_data")
     checked = check_pictures(pictures).select("image_id", "error")
-    verdicts = materialize(checked.join(label_ops.label_counts(labels), "image_id", "left"))
+    verdicts = materialize(checked.join(label_ops.label_counts(labels, names), "image_id", "left"))
     members = verdicts.where("error IS NULL AND n_labels IS NOT NULL").drop("error")
-    splits = export_dataset(pictures, labels, members, output, seed)
+    splits = lay_out_dataset(pictures, labels, members, output, seed, names=names)
     write_report(unreadable(verdicts, "image_id"), output, "unreadable_images")
+    write_descriptor(output, f"{output}/images/val", names, AUGMENTATION)
     return splits
 
 
@@ -164,9 +172,10 @@ def export_clean_dataset(
     trainable = label_ops.labelled_images(labels, require_boxes=True)
     sizes = pictures.selectExpr("image_id", "BIGINT(length(image_data)) AS n_bytes")
     members = materialize(sizes.join(trainable, "image_id", "left_semi"))
-    splits = export_dataset(pictures, labels, members, output, seed)
+    splits = lay_out_dataset(pictures, labels, members, output, seed)
     written = materialize(read_exported_labels(splits, output))
     audit_dataset(written, output)
+    write_descriptor(output, f"{output}/images/val", CLASS_INDEX, AUGMENTATION)
     per_class = {
         f"n_{name.lower()}": f"count_if(class_id = {class_id})"
         for class_id, name in enumerate(CLASS_INDEX)
@@ -194,14 +203,15 @@ def audit_dataset(label_files: DataFrame, output: str) -> DataFrame:
 def export_subset_dataset(
     pictures: DataFrame,
     label_files: DataFrame,
-    source: str,
+    source: str | None,
     output: str,
     size: int = SUBSET_SIZE,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Copy a few labelled training images of the dataset at ``source`` for a trial run.
+    """Copy a few labelled training images of a dataset for a trial run.
 
-    The descriptor points to the source's whole validation split. Returns every candidate and
+    The descriptor points to the whole validation split in the dataset's folder ``source``. If the
+    dataset exists only as rows, that split is written out too. Returns every candidate and
     validation image with ``in_subset``.
     """
     n_lines = F.coalesce(F.array_size(text.filled_lines("file_text")), F.lit(0)).cast("bigint")
@@ -212,16 +222,19 @@ def export_subset_dataset(
     )
     drawn = materialize(sample_n(inventory.where("split = 'train'").select(*IMAGE_KEY), size, seed))
     claim_folder(output, "export_subset_dataset", members=_checksum(drawn))
+    validation = inventory.where("split = 'val'")
 
     def copies(files: DataFrame, path: Column, content: str) -> DataFrame:
         chosen = files.join(drawn, IMAGE_KEY, "left_semi")
+        if source is None:
+            chosen = chosen.unionByName(files.join(validation, IMAGE_KEY, "left_semi"))
         return chosen.select(path.alias("name"), F.expr(f"{content} AS content"))
 
     files = copies(pictures, picture_path(), "image_data").unionByName(
         copies(label_files, label_path(), "BINARY(coalesce(file_text, ''))")
     )
     write_files(files, FileTarget(output, F.col("name")), "content")
-    write_descriptor(output, f"{source}/images/val", CLASS_INDEX, {})
+    write_descriptor(output, f"{source or output}/images/val", CLASS_INDEX, {})
     flagged = inventory.join(drawn.selectExpr("*", "true AS is_drawn"), IMAGE_KEY, "left")
     return flagged.selectExpr(
         *IMAGE_KEY, "coalesce(is_drawn, split = 'val') AS in_subset", "n_bytes", "n_lines"
@@ -233,6 +246,11 @@ def write_yolo_labels(labels: DataFrame, output: str) -> DataFrame:
     claim_folder(output, "write_yolo_labels")
     lines = materialize(label_ops.label_lines(labels))
     name = file_name("image_id", "txt")
-    write_line_files(lines, FileTarget(output, in_folder("labels", name)), F.col("line"))
-    files = label_ops.label_file_texts(lines).withColumn("file_name", name)
+    chunks = materialize(line_chunks(lines, in_folder("labels", name), F.col("line")))
+    write_chunks(chunks, output)
+    in_order = F.sort_array(F.collect_list(F.struct("chunk_no", "text")))["text"]
+    texts = chunks.groupBy(base_name("path").alias("file_name")).agg(
+        F.array_join(in_order, "").alias("file_text")
+    )
+    files = label_ops.label_file_classes(lines).withColumn("file_name", name).join(texts, "file_name")
     return files.select("image_id", "file_name", "n_lines", "class_ids", "file_text")

@@ -7,7 +7,7 @@ from boxwright.runtime import empty_table
 from boxwright.schemas import TABLES
 from boxwright.sources.annotations import read_annotations_csv, read_classes_csv, read_labels_csv
 from boxwright.sources.database import read_database
-from boxwright.sources.files import as_text, folder_objects, list_folder, path_matches
+from boxwright.sources.files import as_text, list_folder, path_matches, read_files
 from boxwright.sources.tables import read_table
 
 _MEDIA_EXTENSIONS = (*PICTURE_EXTENSIONS, "mp4")
@@ -36,12 +36,12 @@ def import_tables(
     if labels:
         tables["vehicle_labels"] = read_labels_csv(spark, labels)
     if files:
-        listed, read = list_folder(spark, files), folder_objects(files)
+        listed = list_folder(spark, files)
         is_media = has_extension("file_path", _MEDIA_EXTENSIONS)
-        tables["image_files"] = read(listed.where(is_media))
+        tables["image_files"] = read_files(files, listed.where(is_media))
         # A run's plots are catalogued along with its text files, by name alone.
         plots = listed.where(is_media & path_matches("runs/**"))
-        texts = as_text(read(listed.where(~is_media)))
+        texts = as_text(read_files(files, listed.where(~is_media)))
         tables["text_files"] = texts.unionByName(plots, allowMissingColumns=True)
     if database:
         tables["stored_images"], tables["stored_labels"] = read_database(spark, database)

@@ -1,6 +1,9 @@
 """Moving pictures and labels into their stores, and out again."""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import base_name, file_name, in_folder
@@ -15,7 +18,7 @@ from boxwright.operators.pictures import (
     resize_pictures,
     unreadable,
 )
-from boxwright.operators.skew import drop_superseded, first_by
+from boxwright.operators.skew import drop_superseded, first_by, last_by
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
@@ -24,6 +27,9 @@ from boxwright.sinks.tables import write_labels_csv, write_report
 from boxwright.storage import FileTarget, claim_folder
 
 CRAWLED_IMAGES = f"{STORED_IMAGES}, file_path STRING, width INT, height INT"
+# ``source_md5`` stands for the file that a picture was made from, and for how it was made.
+_LOAD_DETAILS = "width INT, height INT, source_md5 STRING"
+_SOURCE = ["image_id", "source_md5"]
 
 
 class DatasetStore:
@@ -37,7 +43,7 @@ class DatasetStore:
         labels: DataFrame | None = None,
     ):
         self.folder = folder
-        self.images = ImageStore(spark, f"{folder}/images", images)
+        self.images = ImageStore(spark, f"{folder}/images", images, _LOAD_DETAILS)
         self.labels = Store(spark, f"{folder}/labels", STORED_LABELS, labels)
 
 
@@ -47,12 +53,16 @@ def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
     Returns each image of the store with its ``action`` and the winning picture's other columns.
     """
     winners = drop_superseded(pictures, "image_id", "file_path")
-    before = store.read().selectExpr("image_id", "true AS was_stored")
+    before = store.read()
     store.upsert(store.changed(winners))
+    return _actions(before, winners.drop("image_data"))
+
+
+def _actions(before: DataFrame, loaded: DataFrame) -> DataFrame:
     action = """
         CASE WHEN file_path IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END
     """
-    merged = before.join(winners.drop("image_data"), "image_id", "full")
+    merged = before.selectExpr("image_id", "true AS was_stored").join(loaded, "image_id", "full")
     return merged.selectExpr("*", f"{action} AS action").drop("was_stored")
 
 
@@ -71,19 +81,37 @@ def load_image_store(
     """Resize the readable pictures into the image store, then append their labels.
 
     Images go first, so no label is ever stored without its image, and both steps can be repeated
-    without effect. Returns each stored image with what happened to it and its label counts.
+    without effect. A file that an earlier load has stored is not even decoded, and the others are
+    resized straight into the store. Returns each stored image with what happened to it and its
+    label counts.
     """
-    resized = resize_pictures(pictures.select("image_id", "file_path", "image_data"), size, encoder)
-    resized = materialize(
-        resized.select("image_id", "file_path", "width", "height", "error", "image_data")
+    files = pictures.select("file_path", "image_data")
+    before = store.images.read().select(*_SOURCE)
+    recipe = hashlib.sha256(encoder(np.zeros((*reversed(size), 3), np.uint8))).hexdigest()
+    digest = F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
+    offers = materialize(
+        pictures.select("image_id", "file_path", digest)
+        .join(before.withColumn("is_stored", F.lit(True)), _SOURCE, "left")
+        .withColumn("has_twin", F.count("*").over(Window.partitionBy("image_id")) > 1)
     )
-    actions, _ = concurrently(
+
+    def damaged(among: DataFrame) -> DataFrame:
+        return unreadable(check_pictures(files.join(among, "file_path", "left_semi")), "file_path")
+
+    damaged_twins = materialize(damaged(offers.where("has_twin AND is_stored IS NULL")))
+    contenders = offers.join(damaged_twins, "file_path", "left_anti")
+    winners = materialize(last_by(contenders, ["image_id"], ["file_path"]))
+    changed = files.join(winners.where("is_stored IS NULL"), "file_path")
+    store.images.upsert(readable(resize_pictures(changed, size, encoder)))
+
+    loaded = winners.join(store.images.read().drop("image_data"), _SOURCE)
+    failures = damaged(winners.join(loaded, "file_path", "left_anti")).unionByName(damaged_twins)
+    earlier = store.labels.read().selectExpr("image_id", "0 AS held", "-1 AS gained")
+    concurrently(
         pictures.sparkSession,
-        lambda: upsert_images(readable(resized), store.images),
-        lambda: write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files"),
+        lambda: append_labels(labels, loaded, store.labels),
+        lambda: write_report(failures, store.folder, "unreadable_files"),
     )
-    earlier = store.labels.read().selectExpr("image_id", "0 AS held", "-1 AS gained")
-    append_labels(labels, readable(resized), store.labels)
     counts = (
         store.labels.read()
         .selectExpr("image_id", "1 AS held", "1 AS gained")
@@ -91,7 +119,7 @@ def load_image_store(
         .groupBy("image_id")
         .agg(F.sum("held").alias("n_labels"), F.sum("gained").alias("n_added"))
     )
-    outcomes = actions.select("image_id", "action", "file_path", "width", "height")
+    outcomes = _actions(before, loaded).select("image_id", "action", "file_path", "width", "height")
     return outcomes.join(counts, "image_id", "left").fillna(0, ["n_labels", "n_added"])
 
 

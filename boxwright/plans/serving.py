@@ -8,8 +8,9 @@ from boxwright.functions.paths import file_name, in_folder
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import uploads as upload_ops
 from boxwright.operators.detection import detect_objects, filter_detections
-from boxwright.operators.drawing import attach_marks, detection_marks, paint_marks
+from boxwright.operators.drawing import attach_marks, paint_marks
 from boxwright.operators.pictures import readable, unreadable
+from boxwright.operators.skew import drop_copies
 from boxwright.runtime import concurrently, materialize
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sinks.tables import write_report, write_table
@@ -25,18 +26,14 @@ def serve_uploads(
 ) -> DataFrame:
     """Answer uploads, log the model's detections and save ``annotated/<upload_id>.png``.
 
-    The pictures are shuffled once, by upload, to drop redeliveries and meet their stored boxes.
+    Redeliveries are found on ids alone, and one pass decodes, scores and paints each picture.
     """
     spark = uploads.sparkSession
     claim_folder(output, "serve_uploads")
-    requests = attach_marks(upload_ops.distinct_uploads(uploads), labels, "upload_id")
-    requests = requests.withColumn("is_known", F.col("n_boxes") > 0)
-    marked = (
-        upload_ops.score_uploads(requests, load_model, keep_data=True)
-        .withColumn("marks", F.coalesce("marks", detection_marks("detections")))
-        .drop("width", "height", "error")
-    )
-    scored = materialize(paint_marks(marked, _annotated_file(output, "upload_id")))
+    requests = upload_ops.as_requests(drop_copies(uploads, "upload_id"))
+    marked = attach_marks(requests, labels, "upload_id").withColumn("is_known", F.col("n_boxes") > 0)
+    copies = _annotated_file(output, "upload_id")
+    scored = materialize(upload_ops.score_uploads(marked, load_model, copies))
     concurrently(
         spark,
         lambda: FeedbackLog(spark, output).append(upload_ops.predicted_boxes(scored), "upload_id"),
@@ -45,8 +42,7 @@ def serve_uploads(
     return upload_ops.boxes_or_predictions(scored, labels)
 
 
-def _save_annotated(marked: DataFrame, output: str) -> DataFrame:
-    drawn = paint_marks(marked, _annotated_file(output, "image_id"))
+def _record_annotated(drawn: DataFrame, output: str) -> DataFrame:
     saved = write_table(drawn, f"{output}/pictures")
     write_report(unreadable(saved, "image_id"), output, "unreadable_pictures")
     return readable(saved)
@@ -57,7 +53,8 @@ def annotate_pictures(
 ) -> DataFrame:
     """Save ``annotated/<image_id>.png``, a copy of each readable picture with its labels drawn."""
     claim_folder(output, "annotate_pictures")
-    return _save_annotated(attach_marks(pictures, labels, captions=captions), output)
+    marked = attach_marks(pictures, labels, captions=captions)
+    return _record_annotated(paint_marks(marked, _annotated_file(output, "image_id")), output)
 
 
 def predict_and_annotate(pictures: DataFrame, load_model: ModelLoader, output: str) -> DataFrame:
@@ -66,10 +63,9 @@ def predict_and_annotate(pictures: DataFrame, load_model: ModelLoader, output: s
     Returns one row per detection, and a row of nulls for a picture without any.
     """
     claim_folder(output, "predict_and_annotate")
-    scored = detect_objects(pictures.select("image_id", "image_data"), load_model, keep_data=True)
-    marks = detection_marks("detections").alias("marks")
-    saved = _save_annotated(scored.select("image_id", "image_data", "detections", marks), output)
-    return saved.select("image_id", F.inline_outer("detections"))
+    copies = _annotated_file(output, "image_id")
+    scored = detect_objects(pictures.select("image_id", "image_data"), load_model, copies)
+    return _record_annotated(scored, output).select("image_id", F.inline_outer("detections"))
 
 
 def score_pictures(

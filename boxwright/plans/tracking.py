@@ -1,13 +1,20 @@
 """Recording finished training runs, and registering them as model versions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from boxwright.operators.runs import (
+    METRIC_NAMES,
+    MODEL_DESCRIPTION,
     PROMOTION_THRESHOLD,
+    VERSION_TAGS,
     artifact_catalog,
     metric_rows,
     next_versions,
     summarize_runs,
+    version_tags,
 )
 from boxwright.runtime import concurrently, materialize
 from boxwright.sinks.stores import Store
@@ -18,7 +25,7 @@ _RUN = "model_name STRING, run_id STRING"
 
 
 class RunLog:
-    """The tables ``runs``, ``metrics``, ``artifacts`` and ``versions`` in one folder."""
+    """The tables ``runs``, ``metrics``, ``artifacts``, ``versions`` and ``models`` of a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, columns: str) -> Store:
@@ -31,6 +38,25 @@ class RunLog:
             "artifacts", "kind STRING, artifact_path STRING, file_path STRING, file_text STRING"
         )
         self.versions = table("versions", "version BIGINT, stage STRING, tags MAP<STRING, STRING>")
+        self.models = Store(spark, f"{folder}/models", "model_name STRING, description STRING")
+
+    def weights(self) -> DataFrame:
+        """Return the logged weights as a table of text files."""
+        return self.artifacts.read().where("kind = 'weights' AND file_text IS NOT NULL")
+
+    def candidates(self) -> DataFrame:
+        """Return the logged runs as ``best_run`` takes them. A model stands for an experiment."""
+        scores = self.metrics.read().where(F.col("name") == METRIC_NAMES["map50"])
+        return (
+            scores.where("metric_value > -1")
+            .join(self.weights(), RUN_KEY)
+            .selectExpr(
+                "model_name AS experiment_id",
+                "run_id",
+                "metric_value AS map50",
+                "file_path AS weights_path",
+            )
+        )
 
     def search_table(self) -> DataFrame:
         """Return one row per run and parameter or metric, with the run's experiment and name."""
@@ -62,24 +88,41 @@ def record_runs(runs: DataFrame, log: RunLog) -> DataFrame:
 
 
 def log_training_runs(
-    runs: DataFrame, registry: DataFrame, log: RunLog, threshold: float = PROMOTION_THRESHOLD
+    runs: DataFrame,
+    registry: DataFrame | None,
+    log: RunLog,
+    threshold: float = PROMOTION_THRESHOLD,
+    tags: Mapping[str, str] = VERSION_TAGS,
+    description: str = MODEL_DESCRIPTION,
 ) -> DataFrame:
     """Record unregistered runs with their artifacts, version them and promote the good ones.
 
     ``registry`` lists versions that were registered elsewhere; the versions table takes them over.
+    Every version gets ``tags`` beside its run's settings, and every new model the ``description``.
     Versions are written last, so a run only counts as logged once all of it is. Returns the runs
     that this call registered.
     """
-    imported = log.versions.unknown(registry, ["model_name", "version"])
-    registered = log.versions.read().select(*registry.columns).unionByName(registry)
-    summaries = materialize(summarize_runs(runs).join(registered, RUN_KEY, "left_anti"))
-    usable = summaries.where("status = 'ok'")
+    spark = runs.sparkSession
+    own = log.versions.read().select(*RUN_KEY, "version")
+    registry = own.limit(0) if registry is None else registry
+    imported, summaries = concurrently(
+        spark,
+        lambda: materialize(log.versions.unknown(registry, ["model_name", "version"])),
+        lambda: materialize(summarize_runs(runs)),
+    )
+    registered = own.unionByName(registry)
+    unregistered = summaries.join(registered, RUN_KEY, "left_anti")
+    usable = unregistered.where("status = 'ok'")
     artifacts = artifact_catalog(runs).join(usable, RUN_KEY, "left_semi")
+    models = usable.select("model_name").union(imported.select("model_name")).distinct()
+    described = models.withColumn("description", F.lit(description))
     versions, *_ = concurrently(
-        runs.sparkSession,
+        spark,
         lambda: materialize(next_versions(usable, registered, threshold)),
-        lambda: _record(summaries, log),
+        lambda: _record(unregistered, log),
         lambda: log.artifacts.insert_new(artifacts, RUN_KEY),
+        lambda: log.models.insert_new(described, ["model_name"]),
     )
-    log.versions.append(versions.unionByName(imported, allowMissingColumns=True))
+    added = versions.unionByName(imported.join(summaries, RUN_KEY, "left"), allowMissingColumns=True)
+    log.versions.append(added.withColumn("tags", version_tags(tags)))
     return versions.select(*RUN_KEY, "version", "stage", *RESULT_COLUMNS)

@@ -8,6 +8,7 @@ import hashlib
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from boxwright.functions.boxes import edge_format
 from boxwright.functions.classes import CLASS_INDEX, MIN_CONFIDENCE, class_id_of, lookup
 from boxwright.imaging.detector import ModelLoader
 from boxwright.imaging.network import Network
+from boxwright.imaging.regions import Proposals
 from boxwright.operators import learning
 from boxwright.operators.detection import detect_objects, filter_detections
 from boxwright.operators.evaluation import mean_average_precision, precision_and_recall
 from boxwright.operators.pictures import readable
+from boxwright.operators.runs import VERSION_TAGS
 from boxwright.operators.sampling import SPLIT_SEED
 from boxwright.operators.statistics import count_boxes, with_class_weights
 from boxwright.plans import export
@@ -36,6 +39,8 @@ logger = logging.getLogger(__name__)
 
 BEST_WEIGHTS = "weights/best.pt"
 
+_TAGS = {**VERSION_TAGS, "model_type": "region_classifier"}
+_DESCRIPTION = "Classifier of colour regions for vehicle detection"
 _TRAIN, _VAL = "split = 'train'", "split = 'val'"
 
 
@@ -46,9 +51,12 @@ def _truth(label_files: DataFrame) -> DataFrame:
     return boxes.select(*IMAGE_KEY, "class_id", *COORDINATES, box)
 
 
-def _regions_and_truth(pictures: DataFrame, label_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _regions_and_truth(
+    pictures: DataFrame, label_files: DataFrame, proposals: Proposals
+) -> tuple[DataFrame, DataFrame]:
     """Return the candidate regions and the boxes of the readable, labelled pictures."""
-    proposed = learning.picture_regions(pictures).join(label_files, IMAGE_KEY, "left_semi")
+    regions = learning.picture_regions(pictures, proposals)
+    proposed = regions.join(label_files, IMAGE_KEY, "left_semi")
     proposed, truth = concurrently(
         pictures.sparkSession,
         lambda: materialize(proposed),
@@ -66,7 +74,10 @@ def _validation_scores(found: DataFrame, truth: DataFrame, model_ids: Sequence[s
 
 
 def _box_losses(found: DataFrame, model_ids: Sequence[str]) -> list[dict]:
-    """Return one minus the mean IoU of each model's detections, a wrong one counting as 0."""
+    """Return one minus the mean IoU of each model's detections, a wrong one counting as 0.
+
+    This is measured for the run log only; what training minimises is the classification loss.
+    """
     loss = "1 - avg(IF(predicted_class = class_id, iou, 0))"
     losses = found.groupBy("model_id").agg(
         F.expr(f"{loss} FILTER (WHERE {_TRAIN}) AS train_box_loss"),
@@ -75,6 +86,16 @@ def _box_losses(found: DataFrame, model_ids: Sequence[str]) -> list[dict]:
     return _per_model(losses, model_ids, default=1.0)
 
 
+def _results(found: DataFrame, truth: DataFrame, model_ids: Sequence[str]) -> list[dict]:
+    """Return each model's line of ``results.csv``."""
+    scores, losses = concurrently(
+        found.sparkSession,
+        lambda: _validation_scores(found, truth, model_ids),
+        lambda: _box_losses(found, model_ids),
+    )
+    return [score | loss for score, loss in zip(scores, losses)]
+
+
 def _per_model(metrics: DataFrame, model_ids: Sequence[str], default: float) -> list[dict]:
     """Fetch a row of metrics per model. One that found nothing gets the default."""
     names = metrics.drop("model_id").columns
@@ -126,25 +147,32 @@ def validate_detector(
 
 
 def train_detector(
-    pictures: DataFrame, label_files: DataFrame, output: str, iterations: int = learning.ITERATIONS
+    pictures: DataFrame,
+    label_files: DataFrame,
+    output: str,
+    iterations: int = learning.ITERATIONS,
+    **proposal_settings,
 ) -> DataFrame:
     """Train a two-stage detector from scratch and return its detections on the validation split.
 
-    Patches of one shade are proposed as regions, and a classifier learns from the training split
-    which are vehicles. ``output`` becomes the run folder. The detections come from the weights as
-    read back from it.
+    Patches of one shade are proposed as regions, by the settings of ``Proposals``, and a classifier
+    learns from the training split which are vehicles. ``output`` becomes a run folder that can be
+    logged. The detections come from the weights as read back from it.
     """
-    claim_folder(output, "train_detector", iterations=iterations)
-    regions, truth = _regions_and_truth(pictures.where(f"{_TRAIN} OR {_VAL}"), label_files)
-    examples = materialize(learning.label_regions(regions.where(_TRAIN), truth.where(_TRAIN)))
-    network = learning.fit_classifier(examples, iterations=iterations)
-    write_text(output, BEST_WEIGHTS, network.to_json())
-    _write_settings(output, iterations=iterations, regularization=learning.REGULARIZATION)
+    proposals = Proposals(**proposal_settings)
+    settings = {"iterations": iterations, **proposals._asdict()}
+    claim_folder(output, "train_detector", **settings)
+    pictures = pictures.where(f"{_TRAIN} OR {_VAL}")
+    regions, truth = _regions_and_truth(pictures, label_files, proposals)
+    examples = materialize(learning.label_regions(regions, truth))
+    network = learning.fit_classifier(examples.where(_TRAIN), iterations=iterations)
+    write_text(output, BEST_WEIGHTS, replace(network, proposals=proposals).to_json())
+    _write_settings(output, **settings, regularization=learning.REGULARIZATION)
 
     reloaded = {"best": Network.from_json(read_text(f"{output}/{BEST_WEIGHTS}"))}
-    found = learning.detect_in_regions(regions.where(_VAL), reloaded)
-    found = write_table(found, f"{output}/detections")
-    _write_results(output, _validation_scores(found, truth, list(reloaded)))
+    found = materialize(learning.detect_in_regions(examples, reloaded))
+    _write_results(output, _results(found, truth, list(reloaded)))
+    found = write_table(found.where(_VAL).drop("class_id", "iou"), f"{output}/detections")
     edges = ["x1 AS x_min", "x2 AS x_max", "y1 AS y_min", "y2 AS y_max"]
     return found.selectExpr("image_id", "predicted_class AS class_id", "confidence", *edges)
 
@@ -182,14 +210,14 @@ def finetune_detector(
     iterations: int,
     seed: int,
 ) -> int:
-    """Tune pretrained weights on a dataset, with its augmentation, and return the best epoch.
+    """Tune the classifier of a detector on augmented region features; returns the best epoch.
 
     ``weights/last.pt`` is renewed after every epoch. The epochs are then validated together, as
     rival models, which takes one pass instead of one each.
     """
-    regions, truth = _regions_and_truth(pictures, label_files)
-    examples = materialize(learning.label_regions(regions, truth))
     start = Network.pretrained(pretrained, CLASS_INDEX)
+    regions, truth = _regions_and_truth(pictures, label_files, start.proposals)
+    examples = materialize(learning.label_regions(regions, truth))
     tuning = learning.finetune(
         start, examples.where(_TRAIN), epochs, export.AUGMENTATION, seed, iterations
     )
@@ -200,14 +228,10 @@ def finetune_detector(
         logger.info("finished epoch %d of %d", epoch, epochs)
 
     found = materialize(learning.detect_in_regions(examples, history))
-    scores, losses = concurrently(
-        pictures.sparkSession,
-        lambda: _validation_scores(found, truth, list(history)),
-        lambda: _box_losses(found, list(history)),
-    )
-    best = max(range(1, epochs + 1), key=lambda epoch: scores[epoch - 1]["map50_95"])
+    results = _results(found, truth, list(history))
+    best = max(range(1, epochs + 1), key=lambda epoch: results[epoch - 1]["map50_95"])
     write_text(run, BEST_WEIGHTS, history[str(best)].to_json())
-    _write_results(run, [score | loss for score, loss in zip(scores, losses)])
+    _write_results(run, results)
     return best
 
 
@@ -223,7 +247,7 @@ def finetune_and_register_detector(
     iterations: int = learning.ITERATIONS_PER_EPOCH,
     seed: int = SPLIT_SEED,
 ) -> DataFrame:
-    """Export the stores, fine-tune a detector on that export, and register the run.
+    """Export the stores, tune a detector's classifier on that export, and register the run.
 
     Writes ``dataset/``, the run folder ``runs/<model_name>/<run_id>`` and ``tracking/``. Returns
     each epoch's results with the ``version`` and ``stage`` that the run was registered under.
@@ -244,7 +268,7 @@ def finetune_and_register_detector(
 
     log = RunLog(spark, f"{output}/tracking")
     files = run_files(materialize(as_text(scan_folder(spark, output, [run]))))
-    log_training_runs(files, registry, log)
+    log_training_runs(files, registry, log, tags=_TAGS, description=_DESCRIPTION)
     registered = scan_training_results(files).join(log.versions.read(), RUN_KEY)
     return registered.select(
         *RUN_KEY,

@@ -3,7 +3,7 @@
 Every job takes ``(spark, data_dir)`` and returns a DataFrame. Those that write also take
 ``output``, which defaults to a new folder under ``spark.checkpoint.dir``. The settings that a job
 lists are keyword arguments of the plan or operator it runs. ``inputs`` explains the arguments
-``store``, ``objects``, ``fetch`` and ``model``.
+``store``, ``objects``, ``fetch``, ``run_folders``, ``tracking`` and ``model``.
 
 A constant ``<NAME>_SQL`` beside a job states the same result in DuckDB SQL; the tests compare the
 two.

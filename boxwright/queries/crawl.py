@@ -7,8 +7,9 @@ from boxwright.operators.fetching import Fetcher
 from boxwright.plans import crawl
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import WHITE_SPACE, lines_of
-from boxwright.runtime import materialize, new_folder
+from boxwright.runtime import materialize, new_folder, releases_scratch
 from boxwright.sinks.tables import write_report
+from boxwright.sources.files import video_files
 from boxwright.sources.searches import parse_searches, search_hits
 from boxwright.sources.tables import read_spread, read_table
 
@@ -23,6 +24,7 @@ def _key_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return videos.key_frames(read_table(spark, data_dir, "videos"))
 
 
+@releases_scratch
 def search_result_urls(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the picture URLs of the image searches in order, reporting damaged responses.
 
@@ -54,6 +56,7 @@ _REQUESTS_SQL = f"""
 """
 
 
+@releases_scratch
 def fetch_urls(
     spark: SparkSession,
     data_dir: str,
@@ -76,6 +79,7 @@ FETCH_URLS_SQL = f"""
 """
 
 
+@releases_scratch
 def download_search_images(
     spark: SparkSession,
     data_dir: str,
@@ -102,6 +106,7 @@ DOWNLOAD_SEARCH_IMAGES_SQL = f"""
 """
 
 
+@releases_scratch
 def download_first_hits(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
@@ -120,6 +125,7 @@ DOWNLOAD_FIRST_HITS_SQL = f"""
 """
 
 
+@releases_scratch
 def first_n_videos(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List the first hits of each video search for download, and whether they are available.
 
@@ -149,6 +155,7 @@ FIRST_N_VIDEOS_SQL = f"""
 """
 
 
+@releases_scratch
 def frame_plan(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """List which frames would be taken from each video, without reading any.
 
@@ -163,19 +170,30 @@ FRAME_PLAN_SQL = """
 """
 
 
+@releases_scratch
 def extract_key_frames(
-    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    folder: str | None = None,
+    open_video: videos.VideoReader | None = None,
+    **settings,
 ) -> DataFrame:
     """Save ``count`` evenly spaced frames of every video.
 
-    Spacing follows the frame count that a video claims. Videos that are too short and frames that
-    are absent or unreadable are reported.
+    Videos are those of the table, or the ``.mp4`` files in a ``folder`` as ``open_video`` reads
+    them. Spacing follows the frame count that a video claims. Videos that are too short and frames
+    that are absent or unreadable are reported.
     Settings: ``count``.
     """
+    if (folder is None) != (open_video is None):
+        raise ValueError("give both a folder of videos and the reader for them, or neither")
+    source = video_files(spark, folder) if folder else read_spread(spark, data_dir, "videos")
     output = output or new_folder(spark, "extract_key_frames")
-    return crawl.extract_key_frames(read_spread(spark, data_dir, "videos"), output, **settings)
+    return crawl.extract_key_frames(source, output, open_video=open_video, **settings)
 
 
+@releases_scratch
 def crawl_test_media(
     spark: SparkSession,
     data_dir: str,
@@ -197,6 +215,7 @@ def crawl_test_media(
     )
 
 
+@releases_scratch
 def crawl_and_store_media(
     spark: SparkSession,
     data_dir: str,
@@ -218,6 +237,7 @@ def crawl_and_store_media(
     )
 
 
+@releases_scratch
 def crawl_stage_counts(
     spark: SparkSession, data_dir: str, fetch: Fetcher | str = "recorded", **settings
 ) -> DataFrame:

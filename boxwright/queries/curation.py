@@ -12,7 +12,7 @@ from boxwright.plans import curation, end_to_end
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.scans import VALIDATE_MANIFESTS_SQL
 from boxwright.queries.sql_parts import TARGET_BOXES, WHITE_SPACE, file_lines
-from boxwright.runtime import broadcast_if_small, materialize, new_folder
+from boxwright.runtime import broadcast_if_small, materialize, new_folder, releases_scratch
 from boxwright.sources.manifests import manifest_ids, scan_manifests
 from boxwright.sources.tables import read_table
 
@@ -30,6 +30,7 @@ _DRAWN_SQL = f"""
 _IS_FETCHED_SQL = "'train/' || image_id || '.jpg' IN (SELECT file_path FROM image_files)"
 
 
+@releases_scratch
 def balanced_sample(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
@@ -57,6 +58,7 @@ BALANCED_SAMPLE_SQL = f"""
 """
 
 
+@releases_scratch
 def balanced_class_report(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, **draw
 ) -> DataFrame:
@@ -81,6 +83,7 @@ BALANCED_CLASS_REPORT_SQL = f"""
 """
 
 
+@releases_scratch
 def train_val_split(spark: SparkSession, data_dir: str, **draw) -> DataFrame:
     """Split all annotated images into training and validation sets of exact size.
 
@@ -101,6 +104,7 @@ TRAIN_VAL_SPLIT_SQL = """
 """
 
 
+@releases_scratch
 def curate_balanced_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +135,7 @@ CURATE_BALANCED_DATASET_SQL = f"""
 """
 
 
+@releases_scratch
 def curate_multi_car_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -166,6 +171,7 @@ CURATE_MULTI_CAR_DATASET_SQL = f"""
 """
 
 
+@releases_scratch
 def download_listed_images(
     spark: SparkSession, data_dir: str, output: str | None = None, objects: str | None = None
 ) -> DataFrame:
@@ -204,6 +210,7 @@ _LISTED_SQL = rf"""
 """
 
 
+@releases_scratch
 def extract_listed_labels(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
@@ -226,6 +233,7 @@ EXTRACT_LISTED_LABELS_SQL = f"""
 """
 
 
+@releases_scratch
 def remaining_images(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -245,6 +253,7 @@ REMAINING_IMAGES_SQL = f"""
 """
 
 
+@releases_scratch
 def curate_load_export(
     spark: SparkSession,
     data_dir: str,
@@ -255,7 +264,7 @@ def curate_load_export(
     """Go from the raw boxes to a training folder in three restartable stages.
 
     Returns each pick with its ``outcome``, which is missing, unreadable, train or val.
-    Settings: ``targets``, ``quota``, ``curation_seed``, ``split_seed``, ``encoder``.
+    Settings: ``targets``, ``quota``, ``curation_seed``, ``split_seed``, ``encoder``, ``names``.
     """
     return end_to_end.curate_load_export(
         *Inputs(spark, data_dir).boxes_and_classes(),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.operators import assignment, evaluation, matching
 from boxwright.operators.runs import passes_gate
 from boxwright.queries.sql_parts import CLASS_NAMES, COMPLETE, HAS_CONFIDENCE
+from boxwright.runtime import releases_scratch
 from boxwright.schemas import COORDINATES
 from boxwright.sources.tables import read_table
 
@@ -67,6 +68,7 @@ _VERDICTS_SQL = f"""
 """
 
 
+@releases_scratch
 def match_detections(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Mark every detection as a true or a false positive.
 
@@ -87,6 +89,7 @@ MATCH_DETECTIONS_SQL = f"""
 """
 
 
+@releases_scratch
 def match_detections_one_to_one(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Pair detections and boxes one to one; a detection whose best box is taken tries the next.
 
@@ -98,6 +101,7 @@ def match_detections_one_to_one(spark: SparkSession, data_dir: str, **settings)
     return paired.select("detection_id", "model_id", "image_id", "is_matched", "iou", *COORDINATES)
 
 
+@releases_scratch
 def class_average_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute average precision per model and class at ten IoU thresholds.
 
@@ -115,6 +119,7 @@ CLASS_AVERAGE_PRECISION_SQL = f"""
 """
 
 
+@releases_scratch
 def mean_average_precision(spark: SparkSession, data_dir: str, **gate) -> DataFrame:
     """Score each model by mAP50 and mAP50-95, and apply the promotion gate.
 
@@ -133,6 +138,7 @@ MEAN_AVERAGE_PRECISION_SQL = f"""
 """
 
 
+@releases_scratch
 def precision_recall_curve(spark: SparkSession, data_dir: str, iou_percent: int = 50) -> DataFrame:
     """Tabulate interpolated precision, and the confidence needed, at each recall level.
 
@@ -150,6 +156,7 @@ PRECISION_RECALL_CURVE_SQL = f"""
 """
 
 
+@releases_scratch
 def confidence_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate precision, recall and F1 against the confidence threshold.
 
@@ -171,6 +178,7 @@ CONFIDENCE_CURVES_SQL = f"""
 """
 
 
+@releases_scratch
 def confusion_matrix(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Count true against predicted classes per model, with background for the unmatched.
 
@@ -208,6 +216,7 @@ CONFUSION_MATRIX_SQL = f"""
 """
 
 
+@releases_scratch
 def approx_average_precision(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
     """Estimate AP50 per model and class within a ``tolerance``, without ranking detections.
 

@@ -1,41 +1,47 @@
 """Writing and auditing training folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwright.functions.classes import CLASS_INDEX
 from boxwright.operators.labels import label_counts, training_boxes
 from boxwright.operators.pictures import check_pictures, readable
 from boxwright.plans import export
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.scans import LABEL_LINES_SQL
 from boxwright.queries.sql_parts import CLASS_NAMES, COMPLETE
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import MEASURES
 from boxwright.sources.dataset import dataset_pictures, label_files
-from boxwright.sources.files import downloaded_pictures, named_pictures
+from boxwright.sources.files import as_text, downloaded_pictures, named_pictures, scan_folder
 from boxwright.sources.tables import read_spread, read_table
 
 
+@releases_scratch
 def export_training_dataset(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     store: str | None = None,
+    names: Sequence[str] = CLASS_INDEX,
     **settings,
 ) -> DataFrame:
     """Turn the stores into a training folder; returns its label lines and empty label files.
 
     An image whose labels are all of other classes gets an empty file and so serves as background;
-    it appears as one row of nulls.
+    it appears as one row of nulls. ``names`` are the classes to train, in order of their ids.
     Settings: ``seed``.
     """
     output = output or new_folder(spark, "export_training_dataset")
     images, labels = Inputs(spark, data_dir).stored(store)
-    splits = export.export_training_dataset(images, labels, output, **settings)
-    lines = training_boxes(labels).join(splits, "image_id")
+    splits = export.export_training_dataset(images, labels, output, names=names, **settings)
+    lines = training_boxes(labels, names).join(splits, "image_id")
     contents = lines.unionByName(splits.where("NOT has_boxes"), allowMissingColumns=True)
     return contents.select("image_id", "split", "class_id", *MEASURES)
 
 
+@releases_scratch
 def export_clean_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
@@ -68,26 +74,30 @@ EXPORT_CLEAN_DATASET_SQL = f"""
 """
 
 
+@releases_scratch
 def export_subset_dataset(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     folder: str = "dataset",
+    source: str | None = None,
     **settings,
 ) -> DataFrame:
     """Cut a small trial dataset out of a training folder, leaving its validation split whole.
 
-    A trainer can be tried on it in minutes while scores stay comparable. Returns the candidates and
-    validation images, flagged ``in_subset``.
+    A trainer can be tried on it in minutes while scores stay comparable. The dataset is the folder
+    ``source`` on storage, or else the rows below ``folder`` in the file tables. Returns the
+    candidates and validation images, flagged ``in_subset``.
     Settings: ``size``, ``seed``.
     """
-    return export.export_subset_dataset(
-        dataset_pictures(read_table(spark, data_dir, "image_files"), f"{folder}/images"),
-        label_files(read_table(spark, data_dir, "text_files"), f"{folder}/labels"),
-        folder,
-        output or new_folder(spark, "export_subset_dataset"),
-        **settings,
-    )
+    if source is None:
+        pictures = dataset_pictures(read_table(spark, data_dir, "image_files"), f"{folder}/images")
+        labels = label_files(read_table(spark, data_dir, "text_files"), f"{folder}/labels")
+    else:
+        pictures = dataset_pictures(scan_folder(spark, source, ["images"]), "images")
+        labels = label_files(as_text(scan_folder(spark, source, ["labels"])), "labels")
+    output = output or new_folder(spark, "export_subset_dataset")
+    return export.export_subset_dataset(pictures, labels, source, output, **settings)
 
 
 EXPORT_SUBSET_DATASET_SQL = f"""
@@ -108,6 +118,7 @@ EXPORT_SUBSET_DATASET_SQL = f"""
 """
 
 
+@releases_scratch
 def audit_exported_dataset(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "dataset"
 ) -> DataFrame:
@@ -133,6 +144,7 @@ AUDIT_EXPORTED_DATASET_SQL = f"""
 """
 
 
+@releases_scratch
 def write_yolo_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one training label file per image of the label file.
 
@@ -143,6 +155,7 @@ def write_yolo_labels(spark: SparkSession, data_dir: str, output: str | None = N
     return export.write_yolo_labels(labels, output or new_folder(spark, "write_yolo_labels"))
 
 
+@releases_scratch
 def labels_for_images(spark: SparkSession, data_dir: str, folder: str = "data") -> DataFrame:
     """Show which readable downloads would get a label file, and which a non-empty one.
 

@@ -3,20 +3,22 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from boxwright.functions.classes import CLASS_INDEX
+from boxwright.functions.paths import in_folder
 from boxwright.imaging.detector import ModelLoader, built_in_detector
 from boxwright.imaging.onnx_model import onnx_detector
 from boxwright.operators.classes import filter_by_class, resolve_classes
 from boxwright.operators.fetching import Fetcher, live_fetcher, recorded_fetcher
 from boxwright.operators.runs import best_run, gather_evidence
 from boxwright.plans.loading import DatasetStore
-from boxwright.runtime import spread
-from boxwright.sources.files import ObjectStore, folder_objects, table_objects
-from boxwright.sources.runs import read_weights, scan_serving_evidence
+from boxwright.plans.tracking import RunLog
+from boxwright.runtime import materialize, spread
+from boxwright.sources.files import ObjectStore, as_text, folder_objects, scan_folder, table_objects
+from boxwright.sources.runs import read_weights, run_files, scan_serving_evidence
 from boxwright.sources.tables import read_table
-from boxwright.storage import exists
+from boxwright.storage import exists, read_text
 
 
 @dataclass(frozen=True)
@@ -65,8 +67,15 @@ class Inputs:
             raise ValueError(f"fetch must be 'recorded', 'live' or a function, not {fetch!r}")
         return live_fetcher() if fetch == "live" else recorded_fetcher(self._table("web_responses"))
 
-    def model(self, model: ModelLoader | str) -> ModelLoader:
-        """Open an ``.onnx`` file on storage, weights in ``text_files``, or the ``best`` of those.
+    def run_files(self, run_folders: str | None = None) -> DataFrame:
+        """Return the runs in a folder of ``<model_name>/<run_id>``, or else in ``text_files``."""
+        if run_folders is None:
+            return run_files(self._table("text_files"))
+        files = as_text(scan_folder(self.spark, run_folders))
+        return run_files(materialize(files.withColumn("file_path", in_folder("runs", "file_path"))))
+
+    def model(self, model: ModelLoader | str, tracking: str | None = None) -> ModelLoader:
+        """Open an ``.onnx`` file, other ``weights``, or those of the ``best`` run.
 
         A caller's own loader is returned as it is.
         """
@@ -74,13 +83,30 @@ class Inputs:
             return model
         if model.endswith(".onnx"):
             return onnx_detector(model, CLASS_INDEX)
-        path = self.best_weights() if model == "best" else model
-        return built_in_detector(read_weights(self._table("text_files"), path))
-
-    def best_weights(self) -> str:
-        """Return the path of the best tracked run's weights, or else of the default ones."""
-        runs = gather_evidence(scan_serving_evidence(self._table("text_files")))
-        return best_run(runs).first().weights_path
+        if model == "best":
+            return self.model_of(self.best_run(tracking).first(), tracking)
+        return built_in_detector(self.weights(model))
+
+    def model_of(self, best: Row, tracking: str | None = None) -> ModelLoader:
+        """Open the weights that the row of ``best_run`` names."""
+        if tracking is None or best.run_id is None:
+            return self.model(best.weights_path)
+        logged = RunLog(self.spark, tracking).weights()
+        return built_in_detector(read_weights(logged, best.weights_path))
+
+    def weights(self, path: str) -> str:
+        """Read weights from storage if the path is a full one, and else from ``text_files``."""
+        is_full = path.startswith(("/", "./", "../")) or ":/" in path
+        return read_text(path) if is_full else read_weights(self._table("text_files"), path)
+
+    def best_run(self, tracking: str | None = None) -> DataFrame:
+        """Choose among the runs logged to the folder ``tracking``, or else in ``text_files``."""
+        if tracking is None:
+            return best_run(gather_evidence(scan_serving_evidence(self._table("text_files"))))
+        log = RunLog(self.spark, tracking)
+        if not log.versions.loads():
+            raise FileNotFoundError(f"nothing has been logged to {tracking}")
+        return best_run(log.candidates())
 
     def _table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)

@@ -8,13 +8,14 @@ from boxwright.functions.classes import box_caption, box_colour
 from boxwright.functions.paths import PICTURE_EXTENSIONS, has_extension
 from boxwright.operators import pictures
 from boxwright.plans import serving
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import CORNERS
 from boxwright.sinks.tables import write_report, write_table, write_with_quarantine
 from boxwright.sources.files import downloaded_pictures, named_pictures
 from boxwright.sources.tables import read_spread, read_table
 
 
+@releases_scratch
 def decode_images(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode every picture file, putting the unreadable ones in quarantine with the reason.
 
@@ -31,6 +32,7 @@ def decode_images(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+@releases_scratch
 def resize_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
@@ -55,6 +57,7 @@ def _pictures_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return downloads, read_table(spark, data_dir, "vehicle_labels")
 
 
+@releases_scratch
 def style_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each known box of a readable picture its pixel corners, colour and caption.
 
@@ -72,6 +75,7 @@ def style_stored_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_scratch
 def draw_box_outlines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a copy of each downloaded picture with its known boxes outlined.
 
@@ -84,6 +88,7 @@ def draw_box_outlines(spark: SparkSession, data_dir: str, output: str | None = N
     return drawn.select("image_id", "n_boxes", "n_painted", "pixel_md5")
 
 
+@releases_scratch
 def draw_box_captions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save a copy of each downloaded picture with its boxes outlined and captioned.
 

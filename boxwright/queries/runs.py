@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.operators import runs as run_ops
-from boxwright.plans import tracking
+from boxwright.plans import tracking as run_log
+from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import WHITE_SPACE, file_lines, finite, number
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.sinks.tables import write_report
 from boxwright.sources import runs
 from boxwright.sources.tables import read_table
@@ -21,6 +22,7 @@ def _report_damaged_logs(logs: DataFrame, output: str) -> None:
     write_report(damaged, output, "damaged_logs")
 
 
+@releases_scratch
 def scan_training_results(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -59,6 +61,7 @@ _RESULTS_SQL = f"""
 SCAN_TRAINING_RESULTS_SQL = f"WITH {_RESULTS_SQL} SELECT * EXCLUDE (is_usable) FROM results"
 
 
+@releases_scratch
 def final_metrics(spark: SparkSession, data_dir: str, **gate) -> DataFrame:
     """Report each run's final metrics and whether they pass the gate, or why it has none.
 
@@ -86,6 +89,7 @@ FINAL_METRICS_SQL = f"""
 """
 
 
+@releases_scratch
 def artifact_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue which files of each run are kept as artifacts, and where they go.
 
@@ -108,24 +112,28 @@ ARTIFACT_CATALOG_SQL = """
 """
 
 
+@releases_scratch
 def record_runs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Record the runs' parameters and final metrics, and return them as one long table.
 
     One row per run and name makes runs easy to search. A run that is recorded already is skipped,
     and one without usable results is reported.
     """
-    log = tracking.RunLog(spark, output or new_folder(spark, "record_runs"))
-    return tracking.record_runs(_run_files(spark, data_dir), log)
+    log = run_log.RunLog(spark, output or new_folder(spark, "record_runs"))
+    return run_log.record_runs(_run_files(spark, data_dir), log)
 
 
-RECORD_RUNS_SQL = f"""
-    WITH {_RESULTS_SQL},
+_SETTINGS_SQL = f"""
     settings AS (
         SELECT parts[2] AS model_name, parts[3] AS run_id,
                trim(split_part(line, ':', 1), {WHITE_SPACE}) AS name,
                max_by(trim(line[instr(line, ':') + 1:], {WHITE_SPACE}), line_no) AS setting
         FROM {file_lines("runs/[^/]*/[^/]*/args[.]yaml")} WHERE contains(line, ':')
-        GROUP BY 1, 2, 3),
+        GROUP BY 1, 2, 3)
+"""
+RECORD_RUNS_SQL = f"""
+    WITH {_RESULTS_SQL},
+    {_SETTINGS_SQL},
     titles AS (
         SELECT model_name, run_id, max(setting) FILTER (name = 'experiment') AS experiment,
                max(setting) FILTER (name = 'name') AS run_name
@@ -145,18 +153,26 @@ RECORD_RUNS_SQL = f"""
 """
 
 
+@releases_scratch
 def log_training_runs(
-    spark: SparkSession, data_dir: str, output: str | None = None, **gate
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_folders: str | None = None,
+    **settings,
 ) -> DataFrame:
     """Log the unregistered runs, give each its model's next version and promote the good ones.
 
     Versions follow the order in which runs finished. A run goes to Production on its own final
     mAP50, and no earlier version is demoted. Returns the newly logged runs.
-    Settings: ``threshold``.
+    Settings: ``threshold``, ``tags``, ``description``.
     """
-    files = read_table(spark, data_dir, "text_files")
-    log = tracking.RunLog(spark, output or new_folder(spark, "log_training_runs"))
-    return tracking.log_training_runs(runs.run_files(files), runs.scan_registry(files), log, **gate)
+    return run_log.log_training_runs(
+        Inputs(spark, data_dir).run_files(run_folders),
+        runs.scan_registry(read_table(spark, data_dir, "text_files")),
+        run_log.RunLog(spark, output or new_folder(spark, "log_training_runs")),
+        **settings,
+    )
 
 
 _REGISTRY_PATH = "tracking/models/[^/]*/version-([0-9]+)/meta[.]yaml"
@@ -179,6 +195,49 @@ LOG_TRAINING_RUNS_SQL = f"""
 """
 
 
+@releases_scratch
+def tag_model_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None, **settings
+) -> DataFrame:
+    """Log the finished runs, and return the registry with its tags and descriptions.
+
+    A version's tags name its kind of model, its task and its run's main settings. ``is_new`` marks
+    the versions that logging added to those of the registry files.
+    Settings: those of ``log_training_runs``.
+    """
+    log = run_log.RunLog(spark, output or new_folder(spark, "tag_model_versions"))
+    log_training_runs(spark, data_dir, log.folder, **settings)
+    described = log.versions.read().join(log.models.read(), "model_name")
+    return described.selectExpr(
+        "model_name", "version", "run_id", "stage IS NOT NULL AS is_new", "tags", "description"
+    )
+
+
+TAG_MODEL_VERSIONS_SQL = f"""
+    WITH {_SETTINGS_SQL},
+    named AS (
+        SELECT file_path, trim(line[8:], {WHITE_SPACE}) AS run_id
+        FROM {file_lines(_REGISTRY_PATH)} WHERE starts_with(line, 'run_id:')),
+    versions AS (
+        SELECT split_part(file_path, '/', 3) AS model_name,
+               regexp_extract(file_path, '{_REGISTRY_PATH}', 1)::BIGINT AS version,
+               run_id, false AS is_new
+        FROM text_files LEFT JOIN named USING (file_path)
+        WHERE regexp_full_match(file_path, '{_REGISTRY_PATH}')
+        UNION ALL
+        SELECT model_name, version, run_id, true FROM ({LOG_TRAINING_RUNS_SQL})),
+    tagged AS (
+        SELECT model_name, run_id, list(name) AS names, list(setting) AS texts FROM settings
+        WHERE name IN ('imgsz', 'epochs', 'optimizer') GROUP BY 1, 2)
+    SELECT versions.*,
+           map(list_concat(['model_type', 'task'], names),
+               list_concat(['YOLOv11', 'vehicle_detection'], texts)) AS tags,
+           'YOLOv11 model for vehicle detection' AS description
+    FROM versions LEFT JOIN tagged USING (model_name, run_id)
+"""
+
+
+@releases_scratch
 def scan_metric_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read every tracked run's mAP50 history; one damaged line drops and reports its log.
 
@@ -209,16 +268,19 @@ SERVABLE_RUNS_SQL = f"""
 """
 
 
-def select_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+@releases_scratch
+def select_best_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, tracking: str | None = None
+) -> DataFrame:
     """Name the weights to serve: those of the best tracked run, or else the default ones.
 
     A run competes with its last mAP50, and only if its log is sound and its weights exist. Always
-    returns one row.
+    returns one row. ``tracking`` is the ``output`` of ``log_training_runs``, to choose from its runs.
     """
-    files = read_table(spark, data_dir, "text_files")
-    output = output or new_folder(spark, "select_best_model")
-    _report_damaged_logs(runs.scan_metric_logs(files), output)
-    return run_ops.best_run(run_ops.gather_evidence(runs.scan_serving_evidence(files)))
+    if tracking is None:
+        logs = runs.scan_metric_logs(read_table(spark, data_dir, "text_files"))
+        _report_damaged_logs(logs, output or new_folder(spark, "select_best_model"))
+    return Inputs(spark, data_dir).best_run(tracking)
 
 
 SELECT_BEST_MODEL_SQL = f"""

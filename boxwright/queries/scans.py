@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from boxwright.operators import classes, labels
 from boxwright.queries.sql_parts import WHITE_SPACE, file_lines, finite, integer, stem
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.sinks.tables import write_with_quarantine
 from boxwright.sources import annotations, dataset, files, manifests
 from boxwright.sources.tables import read_table
 
 
+@releases_scratch
 def scan_annotation_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -24,6 +25,7 @@ def scan_annotation_files(
     return write_with_quarantine(boxes, f"{output}/annotations", F.col("is_complete"))
 
 
+@releases_scratch
 def scan_class_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the dictionary shards, with incomplete entries and repeated ids in quarantine.
 
@@ -36,6 +38,7 @@ def scan_class_files(spark: SparkSession, data_dir: str, output: str | None = No
     return write_with_quarantine(checked, f"{output}/classes", F.expr("status = 'ok'"))
 
 
+@releases_scratch
 def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the raw boxes and the complete rows of the CSV shards as one set of named labels.
 
@@ -49,6 +52,7 @@ def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.project_labels(named)
 
 
+@releases_scratch
 def validate_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every manifest line, showing which are invalid or pass only by their start.
 
@@ -71,6 +75,7 @@ VALIDATE_MANIFESTS_SQL = f"""
 """
 
 
+@releases_scratch
 def scan_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the media files that each stage would pick up.
 
@@ -100,6 +105,7 @@ def _label_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.scan_yolo_labels(dataset.label_files(read_table(spark, data_dir, "text_files")))
 
 
+@releases_scratch
 def scan_yolo_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the label files of the training folder as a typed box table.
 
@@ -116,6 +122,7 @@ SCAN_YOLO_LABELS_SQL = f"""
 """
 
 
+@releases_scratch
 def invalid_class_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the label lines of the training folder that a trainer would reject for their class.
 

@@ -10,20 +10,23 @@ from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import detection
 from boxwright.operators.videos import key_frames
 from boxwright.plans import serving
+from boxwright.plans.tracking import RunLog, log_training_runs
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import CLASS_NAMES, HAS_CONFIDENCE
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import CORNERS
 from boxwright.sources.files import crawled_pictures, named_pictures
 from boxwright.sources.runs import DEFAULT_WEIGHTS
 from boxwright.sources.tables import read_spread, read_table
 
 
+@releases_scratch
 def serve_uploads(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     model: str | ModelLoader = DEFAULT_WEIGHTS,
+    tracking: str | None = None,
 ) -> DataFrame:
     """Answer each upload with its stored boxes, or else with detections that are also logged.
 
@@ -33,11 +36,41 @@ def serve_uploads(
     return serving.serve_uploads(
         read_spread(spark, data_dir, "uploads"),
         read_table(spark, data_dir, "vehicle_labels"),
-        Inputs(spark, data_dir).model(model),
+        Inputs(spark, data_dir).model(model, tracking),
         output or new_folder(spark, "serve_uploads"),
     )
 
 
+@releases_scratch
+def log_and_serve_best_model(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_folders: str | None = None,
+    tracking: str | None = None,
+) -> DataFrame:
+    """Log the finished runs, and answer uploads with the weights of the best run in that log.
+
+    Runs logged by earlier calls compete too, whatever their stage. The log lies in ``tracking``,
+    by default inside ``output``. Returns the detections, each with the run that made it.
+    """
+    output, inputs = output or new_folder(spark, "log_and_serve_best_model"), Inputs(spark, data_dir)
+    tracking = tracking or f"{output}/tracking"
+    log_training_runs(inputs.run_files(run_folders), None, RunLog(spark, tracking))
+    best = inputs.best_run(tracking).first()
+    answers = serve_uploads(spark, data_dir, f"{output}/served", inputs.model_of(best, tracking))
+    return answers.where("origin = 'model'").select(
+        "upload_id",
+        "label_name",
+        "confidence",
+        *CORNERS,
+        F.lit(best.experiment_id).cast("string").alias("model_name"),
+        F.lit(best.run_id).cast("string").alias("run_id"),
+        F.lit(best.map50).cast("double").alias("map50"),
+    )
+
+
+@releases_scratch
 def predict_validation_images(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +89,7 @@ def predict_validation_images(
     )
 
 
+@releases_scratch
 def score_with_best_model(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "crawl", **settings
 ) -> DataFrame:
@@ -64,7 +98,7 @@ def score_with_best_model(
     Returns the confident detections with the ``weights_path`` that made them.
     Settings: ``min_confidence``.
     """
-    weights_path = Inputs(spark, data_dir).best_weights()
+    weights_path = Inputs(spark, data_dir).best_run().first().weights_path
     detections = serving.score_pictures(
         crawled_pictures(read_spread(spark, data_dir, "image_files"), folder),
         Inputs(spark, data_dir).model(weights_path),
@@ -74,6 +108,7 @@ def score_with_best_model(
     return detections.withColumn("weights_path", F.lit(weights_path))
 
 
+@releases_scratch
 def detect_in_video_frames(
     spark: SparkSession,
     data_dir: str,
@@ -93,6 +128,7 @@ def detect_in_video_frames(
     return detection.filter_detections(found, min_confidence, chosen).drop("class_id")
 
 
+@releases_scratch
 def filter_detections(
     spark: SparkSession,
     data_dir: str,

@@ -8,11 +8,12 @@ from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.operators import classes, labels, statistics
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import COMPLETE, TARGET_BOXES
-from boxwright.runtime import materialize, new_folder
+from boxwright.runtime import materialize, new_folder, releases_scratch
 from boxwright.sinks.tables import write_stats_json
 from boxwright.sources.tables import read_table
 
 
+@releases_scratch
 def filter_boxes_by_class(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -27,6 +28,7 @@ def filter_boxes_by_class(
 FILTER_BOXES_BY_CLASS_SQL = f"WITH {TARGET_BOXES} SELECT * FROM target_boxes"
 
 
+@releases_scratch
 def image_class_sets(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -47,6 +49,7 @@ IMAGE_CLASS_SETS_SQL = f"""
 """
 
 
+@releases_scratch
 def images_per_class(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -68,6 +71,7 @@ IMAGES_PER_CLASS_SQL = f"""
 """
 
 
+@releases_scratch
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank boxes and images per display name over all raw boxes.
 
@@ -87,6 +91,7 @@ CLASS_DISTRIBUTION_SQL = """
 """
 
 
+@releases_scratch
 def class_weights(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -107,6 +112,7 @@ CLASS_WEIGHTS_SQL = f"""
 """
 
 
+@releases_scratch
 def top_classes(
     spark: SparkSession, data_dir: str, words: Sequence[str] = TARGET_CLASSES, limit: int = 10
 ) -> DataFrame:
@@ -128,6 +134,7 @@ TOP_CLASSES_SQL = """
 """
 
 
+@releases_scratch
 def images_with_min_boxes(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES, minimum: int = 2
 ) -> DataFrame:
@@ -146,6 +153,7 @@ IMAGES_WITH_MIN_BOXES_SQL = f"""
 """
 
 
+@releases_scratch
 def dataset_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarise the label file in one record, also written as ``dataset_stats.json``.
 
@@ -163,6 +171,7 @@ DATASET_STATS_SQL = """
 """
 
 
+@releases_scratch
 def dedupe_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the label file's repeated boxes and count the repeats.
 
@@ -194,6 +203,7 @@ _MEASURED_SQL = f"""
 """
 
 
+@releases_scratch
 def label_geometry_histograms(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -212,6 +222,7 @@ LABEL_GEOMETRY_HISTOGRAMS_SQL = f"""
 """
 
 
+@releases_scratch
 def label_geometry_correlogram(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -230,6 +241,7 @@ LABEL_GEOMETRY_CORRELOGRAM_SQL = f"""
 """
 
 
+@releases_scratch
 def label_geometry_correlations(
     spark: SparkSession, data_dir: str, targets: Sequence[str] = TARGET_CLASSES
 ) -> DataFrame:
@@ -250,6 +262,7 @@ LABEL_GEOMETRY_CORRELATIONS_SQL = f"""
 """
 
 
+@releases_scratch
 def approx_images_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every class's distinct images cheaply, to help choose targets and quotas.
 
@@ -261,6 +274,7 @@ def approx_images_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("label_id", "label_name", "n_boxes", "approx_images")
 
 
+@releases_scratch
 def approx_box_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of box width and height for every class.
 

@@ -7,13 +7,14 @@ from boxwright.operators.detection import filter_detections, name_detections
 from boxwright.plans import loading
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import stem
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import LABEL_COLUMNS
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sources.files import crawled_pictures, downloaded_pictures
 from boxwright.sources.tables import read_spread, read_table
 
 
+@releases_scratch
 def load_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
@@ -32,6 +33,7 @@ def load_image_store(
     )
 
 
+@releases_scratch
 def unload_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, store: str | None = None
 ) -> DataFrame:
@@ -44,6 +46,7 @@ def unload_image_store(
     return loading.unload_image_store(*Inputs(spark, data_dir).stored(store), output)
 
 
+@releases_scratch
 def upsert_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
 ) -> DataFrame:
@@ -72,6 +75,7 @@ UPSERT_IMAGES_SQL = f"""
 """
 
 
+@releases_scratch
 def insert_new_images(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "crawl", **settings
 ) -> DataFrame:
@@ -86,6 +90,7 @@ def insert_new_images(
     return loading.insert_new_images(pictures, output, **settings)
 
 
+@releases_scratch
 def append_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the label file to the label store, skipping orphans and rows that it holds.
 
@@ -101,6 +106,7 @@ def append_labels(spark: SparkSession, data_dir: str, output: str | None = None)
     return final.selectExpr("id", "old_id", *LABEL_COLUMNS, "old_id IS NULL AS is_new")
 
 
+@releases_scratch
 def append_feedback(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:

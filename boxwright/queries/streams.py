@@ -14,7 +14,7 @@ from boxwright.operators.fetching import Fetcher
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.runs import SERVABLE_RUNS_SQL
 from boxwright.queries.sql_parts import TARGET_BOXES
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import COORDINATES
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sources.files import downloaded_pictures
@@ -23,6 +23,7 @@ from boxwright.sources.tables import read_table, stream_table
 from boxwright.streaming import reports, stores, uploads
 
 
+@releases_scratch
 def stream_upload_feedback(
     spark: SparkSession,
     data_dir: str,
@@ -45,6 +46,7 @@ def stream_upload_feedback(
     return FeedbackLog(spark, output).read("upload_id").select(columns)
 
 
+@releases_scratch
 def stream_image_store(
     spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def stream_image_store(
     return store.read().select("image_id", "file_path", "data_md5")
 
 
+@releases_scratch
 def stream_search_downloads(
     spark: SparkSession,
     data_dir: str,
@@ -81,6 +84,7 @@ def stream_search_downloads(
     return stores.download_store(spark, output).read().drop("image_data")
 
 
+@releases_scratch
 def stream_class_balance(
     spark: SparkSession,
     data_dir: str,
@@ -109,6 +113,7 @@ STREAM_CLASS_BALANCE_SQL = f"""
 """
 
 
+@releases_scratch
 def stream_best_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each experiment's best servable run current as logs and weights arrive.
 

@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from boxwright.imaging.detector import ModelLoader
 from boxwright.plans import training
 from boxwright.queries.inputs import Inputs
-from boxwright.runtime import new_folder
+from boxwright.runtime import new_folder, releases_scratch
 from boxwright.sources.dataset import dataset_pictures, label_files
-from boxwright.sources.runs import DEFAULT_WEIGHTS, read_weights, scan_registry
+from boxwright.sources.runs import DEFAULT_WEIGHTS, scan_registry
 from boxwright.sources.tables import read_spread, read_table
 
 
@@ -16,6 +16,7 @@ def _dataset(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return pictures, label_files(read_table(spark, data_dir, "text_files"))
 
 
+@releases_scratch
 def validate_detector(
     spark: SparkSession, data_dir: str, model: str | ModelLoader = DEFAULT_WEIGHTS, **settings
 ) -> DataFrame:
@@ -28,6 +29,7 @@ def validate_detector(
     return training.validate_detector(*_dataset(spark, data_dir), load_model, **settings)
 
 
+@releases_scratch
 def train_detector(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
@@ -41,6 +43,7 @@ def train_detector(
     return training.train_detector(*_dataset(spark, data_dir), output, **settings)
 
 
+@releases_scratch
 def train_weighted_box_classifier(
     spark: SparkSession, data_dir: str, output: str | None = None, **settings
 ) -> DataFrame:
@@ -53,6 +56,7 @@ def train_weighted_box_classifier(
     return training.train_weighted_box_classifier(*_dataset(spark, data_dir), output, **settings)
 
 
+@releases_scratch
 def finetune_and_register_detector(
     spark: SparkSession,
     data_dir: str,
@@ -61,15 +65,17 @@ def finetune_and_register_detector(
     pretrained: str = DEFAULT_WEIGHTS,
     **settings,
 ) -> DataFrame:
-    """Export the stores, fine-tune a detector on them and register it as a new version.
+    """Export the stores, tune a detector's classifier on them and register a new version.
 
+    The classifier sees the colour and size of proposed regions, not pixels, and boxes are not
+    learned. This exercises the flow from store to registry; it is no deep-network trainer.
     Returns one row per epoch, with the version and stage of the run.
     Settings: ``model_name``, ``run_id``, ``epochs``, ``iterations``, ``seed``.
     """
     files = read_table(spark, data_dir, "text_files")
     return training.finetune_and_register_detector(
         *Inputs(spark, data_dir).stored(store),
-        read_weights(files, pretrained),
+        Inputs(spark, data_dir).weights(pretrained),
         scan_registry(files),
         output or new_folder(spark, "finetune_and_register_detector"),
         **settings,

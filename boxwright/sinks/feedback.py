@@ -11,7 +11,6 @@ from boxwright.sinks.stores import Store, without_known
 
 FEEDBACK_SOURCE = "user_upload"
 
-_EVENT_KEY = ["event_kind", "event_id"]
 _JOURNAL = f"""
     event_kind STRING, event_id BIGINT, id BIGINT, {LABELS}, confidence DOUBLE,
     timestamp TIMESTAMP_NTZ
@@ -42,11 +41,16 @@ class FeedbackLog:
 
     def append(self, boxes: DataFrame, event: str, now: datetime | None = None) -> None:
         """Log boxes unless their event, a column such as ``upload_id``, is logged already."""
+        if self.table.loads():
+            boxes = without_known(boxes, self.read(event), [event])
+        self.append_new(boxes, event, now)
+
+    def append_new(self, boxes: DataFrame, event: str, now: datetime | None = None) -> None:
+        """Log boxes whose events are known to be new, without reading earlier entries."""
         events = boxes.withColumns({"event_kind": F.lit(event), "event_id": F.col(event)})
         load = self.table.next_load()
-        fresh = without_known(events, self._entries(), _EVENT_KEY) if load else events
         stamp = F.localtimestamp() if now is None else F.lit(str(now)).cast("timestamp_ntz")
-        entries = self.table.with_new_ids(fresh).withColumn("timestamp", stamp)
+        entries = self.table.with_new_ids(events).withColumn("timestamp", stamp)
         self.table.put(feedback_rows(self._journal.put(entries, load)), load)
 
     def read(self, event: str) -> DataFrame:

@@ -6,18 +6,19 @@ a rerun simply writes the same files again.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.operators.skew import oversized_groups
 from boxwright.rowwise import RowFunction, map_rows
 from boxwright.runtime import task_count
 from boxwright.storage import FileTarget, OutputFolder
 
-_LINES_PER_WRITE = 4096
+_LINES_PER_CHUNK = 4096
 
 
 def save_files(rows: DataFrame, target: FileTarget, content: str) -> DataFrame:
@@ -50,24 +51,39 @@ def write_files(rows: DataFrame, target: FileTarget, content: str) -> None:
 
 
 def write_line_files(rows: DataFrame, target: FileTarget, line: Column) -> None:
-    """Write each row's line to the file it names, in sorted order.
+    """Write each row's line to the file it names. A null line only makes sure the file exists."""
+    write_chunks(line_chunks(rows, target.path, line), target.folder)
 
-    A null line adds nothing but makes sure that the file exists. A file has one writer, but its
-    lines are streamed from Spark's spilling sort, so it does not have to fit in memory.
+
+def line_chunks(rows: DataFrame, path: Column, line: Column) -> DataFrame:
+    """Join the lines of each ``path`` into chunks of ``text``, numbered by ``chunk_no``.
+
+    The lines of a long file are dealt to its chunks by hash, so many tasks share the work, and the
+    order of the lines depends on the rows alone.
     """
-    folder = OutputFolder(target.folder)
+    lines = rows.select(path.alias("path"), F.concat(line, F.lit("\n")).alias("line"))
+    chunk_no, long_files = F.lit(0), oversized_groups(lines, ["path"], _LINES_PER_CHUNK)
+    if long_files is not None:
+        lines = lines.join(long_files, "path", "left")
+        chunk_no = F.zeroifnull(F.pmod(F.xxhash64("line"), F.ceil(lines.n_rows / _LINES_PER_CHUNK)))
+    text = F.array_join(F.sort_array(F.collect_list("line")), "")
+    return lines.groupBy("path", chunk_no.alias("chunk_no")).agg(text.alias("text"))
+
+
+def write_chunks(chunks: DataFrame, output: str) -> None:
+    """Write ``line_chunks``. A file has one writer, which streams them and so never holds it all."""
+    folder = OutputFolder(output)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
         with folder.writer() as write:
             for path, group in groupby(pairs, key=itemgetter(0)):
-                texts = (f"{text}\n" for _, text in group if text is not None)
-                write(path, ("".join(some).encode() for some in batched(texts, _LINES_PER_WRITE)))
+                write(path, map(itemgetter(1), group))
         return iter(())
 
-    lines = rows.select(target.path.alias("path"), line.alias("line"))
-    by_file = lines.repartition(task_count(rows.sparkSession), "path")
-    _run(by_file.sortWithinPartitions("path", "line").mapInArrow(write_all, "path STRING"))
+    by_file = chunks.repartition(task_count(chunks.sparkSession), "path")
+    in_order = by_file.sortWithinPartitions("path", "chunk_no").selectExpr("path", "BINARY(text)")
+    _run(in_order.mapInArrow(write_all, "path STRING"))
 
 
 def _run(rows: DataFrame) -> None:

@@ -14,7 +14,9 @@ from boxwright.operators.skew import drop_superseded, last_by
 from boxwright.runtime import empty_table, materialize
 from boxwright.schemas import STORED_IMAGES
 from boxwright.sinks.tables import write_table
-from boxwright.storage import list_names, locate
+from boxwright.storage import exists, list_names, locate
+
+_PUSHED_KEYS = 256
 
 
 class Store:
@@ -32,18 +34,26 @@ class Store:
         self._schema = schema
         self._empty = empty_table(spark, schema)
         self._initial = self._empty if initial is None else self._conform(initial)
-
-    def loads(self) -> list[int]:
-        """Return the numbers of the complete loads, in order."""
-        filesystem, root = locate(self.path)
-        names = [name for name in list_names(self.path) if name.startswith("load=")]
-        markers = filesystem.get_file_info([f"{root}/{name}/_SUCCESS" for name in names])
-        complete = [name for name, marker in zip(names, markers) if marker.is_file]
-        return sorted(int(name.removeprefix("load=")) for name in complete)
+        self._loads, self._loads_seen, self._last_id = [], 0, 0
+
+    def loads(self) -> Sequence[int]:
+        """Return the numbers of the complete loads, in order.
+
+        Loads are numbered in sequence, so once one is known only the next is looked for.
+        """
+        if not self._loads:
+            filesystem, root = locate(self.path)
+            names = [name for name in list_names(self.path) if name.startswith("load=")]
+            markers = filesystem.get_file_info([f"{root}/{name}/_SUCCESS" for name in names])
+            complete = [name for name, marker in zip(names, markers) if marker.is_file]
+            self._loads = sorted(int(name.removeprefix("load=")) for name in complete)
+        while (known := self._loads) and exists(f"{self.path}/load={known[-1] + 1}/_SUCCESS"):
+            self._loads = [*known, known[-1] + 1]
+        return known
 
     def next_load(self) -> int:
         """Return the number of the load to write next, in place of any that was left unfinished."""
-        return max(self.loads(), default=-1) + 1
+        return max(self.loads()[-1:], default=-1) + 1
 
     def read(self) -> DataFrame:
         """Return the rows as they are now; later loads do not change the result."""
@@ -66,13 +76,13 @@ class Store:
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Give each row a unique ``id`` above every stored one. The ids have gaps."""
-
-        def highest(stored: DataFrame) -> int | None:
-            return None if stored is self._empty else stored.agg(F.max("id")).first()[0]
-
-        # Ids rise from load to load, so the rest is only read if the last load added nothing.
-        last_id = highest(self.latest()) or highest(self.read()) or 0
-        return rows.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
+        # Only the loads that have come since the last call are read.
+        loads = self.loads()
+        unseen = self.read_loads(loads[self._loads_seen :]) if loads else self._initial
+        if unseen is not self._empty:
+            self._last_id = max(self._last_id, unseen.agg(F.max("id")).first()[0] or 0)
+        self._loads_seen = len(loads)
+        return rows.withColumn("id", F.monotonically_increasing_id() + (self._last_id + 1))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as the next load."""
@@ -103,15 +113,18 @@ class Store:
 class ImageStore(Store):
     """Pictures by ``image_id``, where a later load replaces an earlier picture.
 
-    ``details`` declares further columns. Each picture's ``data_md5`` is kept beside it, so that
-    changes are found without reading the stored bytes.
+    ``details`` declares further columns, which are null where rows lack them. Each picture's
+    ``data_md5`` is kept beside it, so that changes are found without reading the stored bytes.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, initial: DataFrame | None = None, details: str = ""
     ):
         schema = ", ".join(filter(None, [STORED_IMAGES, details, "data_md5 STRING"]))
-        super().__init__(spark, path, schema, None if initial is None else _with_digest(initial))
+        if initial is not None:
+            declared = empty_table(spark, schema)
+            initial = declared.unionByName(_with_digest(initial), allowMissingColumns=True)
+        super().__init__(spark, path, schema, initial)
 
     def read(self) -> DataFrame:
         """Return the current picture of every image."""
@@ -125,7 +138,7 @@ class ImageStore(Store):
         loads = self.loads()
         if not loads:
             return self._initial.drop("image_data").join(images, "image_id", "left_semi")
-        history = _matching(self._scan(loads).drop("image_data"), images, ["image_id"])
+        history = matching(self._scan(loads).drop("image_data"), images, ["image_id"])
         return materialize(last_by(history, ["image_id"], ["load"]).drop("load", "n_rows"))
 
     def changed(self, pictures: DataFrame) -> DataFrame:
@@ -137,30 +150,37 @@ class ImageStore(Store):
 
     def upsert(self, pictures: DataFrame) -> None:
         """Insert or replace pictures, of which there must be one per id."""
-        pictures = self._conform(_with_digest(pictures))
+        pictures = self._empty.unionByName(_with_digest(pictures), allowMissingColumns=True)
         load = self.next_load()
-        if load == 0:
-            pictures = self._initial.join(pictures, "image_id", "left_anti").unionByName(pictures)
-        self.put(pictures, load)
+
+        def not_replaced(written: DataFrame) -> DataFrame:
+            return self._initial.join(written, "image_id", "left_anti")
+
+        takes_over = load == 0 and self._initial is not self._empty
+        path = f"{self.path}/load={load}"
+        write_table(self._conform(pictures), path, not_replaced if takes_over else None)
 
 
 def _with_digest(pictures: DataFrame) -> DataFrame:
     return pictures.withColumn("data_md5", F.md5("image_data"))
 
 
-def _matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the stored rows whose key is among ``rows``, touching the store as little as may be.
 
-    A small batch's keys are broadcast, so the store is not shuffled. Where keys rise over time,
-    their range also lets Parquet skip the older loads.
+    A few keys are pushed down to the files one by one, and more of them as a range, which lets
+    Parquet skip the older loads where keys rise over time.
     """
-    wanted = materialize(rows.select(*key).distinct())
-    lowest, highest = wanted.agg(F.min(key[-1]), F.max(key[-1])).first()
-    in_range = stored.where(F.col(key[-1]).between(F.lit(lowest), F.lit(highest)))
-    return in_range.join(wanted, list(key), "left_semi")
+    wanted, last = materialize(rows.select(*key).distinct()), F.col(key[-1])
+    values = [value for (value,) in wanted.select(last).take(_PUSHED_KEYS + 1)]
+    if len(values) <= _PUSHED_KEYS:
+        may_match = last.isin(values)
+    else:
+        may_match = last.between(*map(F.lit, wanted.agg(F.min(last), F.max(last)).first()))
+    return stored.where(may_match).join(wanted, list(key), "left_semi")
 
 
 def without_known(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Return the rows whose key is not in a table that may be far larger."""
-    known = materialize(_matching(stored.select(*key), rows, key))
+    known = materialize(matching(stored.select(*key), rows, key))
     return rows.join(known, list(key), "left_anti")

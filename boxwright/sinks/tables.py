@@ -7,6 +7,7 @@ being deleted, so a mistaken path or a failed rerun loses nothing.
 import logging
 import re
 import uuid
+from collections.abc import Callable
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,13 +43,22 @@ def _make_room(location: str) -> None:
         filesystem.move(file.path, target)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a Parquet table and return it as read from storage."""
+def write_table(
+    rows: DataFrame, path: str, followed_by: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Write a Parquet table and return it as read from storage.
+
+    ``followed_by`` gets the written rows and returns more, without which the table is incomplete.
+    """
+
+    def add(part: DataFrame, is_last: bool) -> DataFrame:
+        # Stores tell a complete load by the success marker, which a cluster may have switched off.
+        writer = part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_last)
+        writer.parquet(path, mode="append")
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
     _make_room(path)
-    # Stores tell a complete load by the success marker, which a cluster may have switched off.
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(path, mode="append")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return add(followed_by(add(rows, False)) if followed_by else rows, True)
 
 
 def write_report(rows: DataFrame, output: str, name: str) -> DataFrame:

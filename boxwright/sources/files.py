@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import PICTURE_EXTENSIONS, base_name, has_extension, stem
+from boxwright.operators.skew import likely_among
 from boxwright.rowwise import map_rows
 from boxwright.runtime import materialize, one_row, task_count
-from boxwright.storage import STAGING_FOLDER, locate
+from boxwright.storage import STAGING_FOLDER, full_path, locate
 
-# Takes rows with a ``file_path`` and returns those that exist, with their ``file_data``.
+# Takes rows with a ``file_path`` and returns those that exist, with their ``file_data`` or else
+# the ``error`` that kept it from being read.
 ObjectStore = Callable[[DataFrame], DataFrame]
 
 _WILDCARD = re.compile(r"(<\w+>|\*\*|\*)")
@@ -93,8 +95,13 @@ def scan_media_files(files: DataFrame, downloads: str = "data", crawls: str = "c
 
 
 def table_objects(files: DataFrame) -> ObjectStore:
-    """Use a file table as the object store. A short request list filters the scan in place."""
-    return lambda requests: files.select("file_path", "file_data").join(requests, "file_path")
+    """Use a file table as the object store. Files that nobody asks for are not shuffled."""
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        contents = files.selectExpr("file_path", "file_data", "STRING(NULL) AS error")
+        return likely_among(contents, requests, "file_path").join(requests, "file_path")
+
+    return fetch
 
 
 def folder_objects(folder: str) -> ObjectStore:
@@ -107,24 +114,35 @@ def folder_objects(folder: str) -> ObjectStore:
         try:
             with filesystem.open_input_file(f"{root}/{path}") as file:
                 return {"file_data": file.read()}
-        except (FileNotFoundError, NotADirectoryError, PermissionError):
+        except (FileNotFoundError, NotADirectoryError):
             return {}
+        except PermissionError as error:
+            return {"error": f"permission denied: {error}"}
 
     def fetch(requests: DataFrame) -> DataFrame:
         dealt = requests.repartition(task_count(requests.sparkSession))
-        fetched = map_rows(dealt, lambda: nullcontext(read), ["file_path"], "file_data BINARY")
-        return fetched.where("file_data IS NOT NULL")
+        fields = "file_data BINARY, error STRING"
+        fetched = map_rows(dealt, lambda: nullcontext(read), ["file_path"], fields)
+        return fetched.where("file_data IS NOT NULL OR error IS NOT NULL")
 
     return fetch
 
 
+def read_files(folder: str, requests: DataFrame) -> DataFrame:
+    """Add the ``file_data`` of the requested files that exist. One that is refused is an error."""
+    data = F.when(F.isnull("error"), F.col("file_data")).otherwise(F.raise_error(F.col("error")))
+    return folder_objects(folder)(requests).withColumn("file_data", data).drop("error")
+
+
 def scan_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
     """Build a file table from everything below a folder, or below some of its subfolders."""
-    files = folder_objects(folder)(list_folder(spark, folder, subfolders))
+    files = read_files(folder, list_folder(spark, folder, subfolders))
     return files.select("file_path", "file_data", "modified_at")
 
 
-def list_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",)) -> DataFrame:
+def list_folder(
+    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), recursive: bool = True
+) -> DataFrame:
     """Return ``file_path``, relative to the folder, and ``modified_at`` of every file below it.
 
     Spark's ``binaryFile`` source passes over empty files and names that start with ``.`` or
@@ -147,7 +165,7 @@ def list_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("
 
     parents = one_row(spark).withColumn("file_path", F.explode(F.lit(list(subfolders))))
     levels = []
-    while not levels or not parents.isEmpty():
+    while not levels or (recursive and not parents.isEmpty()):
         children = parents.repartition(task_count(spark)).mapInArrow(
             list_children, "file_path STRING, is_file BOOLEAN, ns BIGINT"
         )
@@ -158,6 +176,15 @@ def list_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("
     return listed.selectExpr("file_path", f"{modified_at} AS modified_at")
 
 
+def video_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the ``.mp4`` files directly in a folder, by full ``path``. The stem is the video id."""
+    files = list_folder(spark, folder, recursive=False).where(path_matches("*.mp4"))
+    return files.select(
+        F.expr("left(file_path, length(file_path) - length('.mp4')) AS video_id"),
+        F.concat(F.lit(f"{full_path(folder)}/"), "file_path").alias("path"),
+    )
+
+
 def as_text(files: DataFrame) -> DataFrame:
     """Turn ``file_data`` into ``file_text``, replacing bytes that are not UTF-8."""
     text = F.expr("make_valid_utf8(CAST(file_data AS STRING))")

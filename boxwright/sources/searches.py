@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
+from boxwright.functions.planning import once
 
-_RESPONSE = "response STRUCT<images_results: ARRAY<STRING>>, is_whole BOOLEAN"
+_URL_PATH = "$.images_results[*].original"
 
 
 def parse_searches(searches: DataFrame) -> DataFrame:
@@ -13,27 +14,28 @@ def parse_searches(searches: DataFrame) -> DataFrame:
 
     ``problem`` says why an image search lost some or all of its entries.
     """
-    # The JSON parser stops after the first value and would accept trailing junk. A field placed
-    # after the response is only reached if the whole response is valid.
-    framed = F.expr("""concat('{"response":', response_text, ',"is_whole":true}')""")
-    parsed = F.from_json(framed, _RESPONSE, {"allowSingleQuotes": "false"})
-    urls = """
-        IF(parsed.is_whole,
-           transform(parsed.response.images_results, entry -> get_json_object(entry, '$.original')),
-           NULL)
-    """
+    # The JSON parser stops after the first value and would accept trailing junk. Only a response
+    # that is exactly one value leaves the second place of this list to its own digest.
+    framed = F.expr("""concat('[', response_text, ',"', md5(response_text), '"]')""")
+    values = F.from_json(framed, "ARRAY<STRING>", {"allowSingleQuotes": "false"})
+    is_whole = F.expr("media = 'images'") & (F.get(values, 1) == F.md5("response_text"))
+    # A path that matches once gives the bare value, not a list.
+    found = F.when(F.col("is_whole"), F.get_json_object("response_text", _URL_PATH))
+    urls = F.from_json(F.regexp_replace(found, r"(?s)^[^\[].*", "[$0]"), "ARRAY<STRING>")
+    n_entries = "json_array_length(get_json_object(response_text, '$.images_results'))"
     video_ids = F.transform(text.filled_lines("response_text"), text.strip)
     hits = F.when(F.expr("media = 'videos'"), video_ids).otherwise(F.array_compact("urls"))
-    problem = """
+    problem = f"""
         CASE WHEN media != 'images' THEN NULL
-             WHEN parsed.is_whole IS NULL THEN 'response is not valid JSON'
-             WHEN exists(urls, url -> url IS NULL) THEN 'an entry has no URL' END
+             WHEN is_whole IS NOT TRUE THEN 'response is not valid JSON'
+             WHEN {n_entries} > size(hits) THEN 'an entry has no URL' END
     """
     return (
-        searches.withColumn("parsed", F.when(F.expr("media = 'images'"), parsed))
-        .withColumn("urls", F.expr(urls))
-        .withColumns({"hits": F.coalesce(hits, F.array()), "problem": F.expr(problem)})
-        .drop("response_text", "parsed", "urls")
+        searches.withColumn("is_whole", once(is_whole))
+        .withColumn("urls", urls)
+        .withColumn("hits", F.coalesce(hits, F.array()))
+        .withColumn("problem", F.expr(problem))
+        .drop("response_text", "is_whole", "urls")
     )
 
 

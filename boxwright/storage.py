@@ -46,6 +46,11 @@ def plain_path(location: str) -> str:
     return re.sub(r"^file:(//)?", "", location).rstrip("/")
 
 
+def full_path(location: str) -> str:
+    """Return the ``plain_path`` that leads to ``location`` from any working folder."""
+    return plain_path(_qualified(location))
+
+
 def exists(location: str) -> bool:
     """Tell whether there is a file or folder at ``location``."""
     filesystem, path = locate(location)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.runtime import scratch_scope
 from boxwright.sinks.tables import write_table
+from boxwright.storage import exists
 
 
 def start_stream(
@@ -34,3 +35,8 @@ def start_stream(
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Write one batch's partition of a table; a replay of the batch replaces it."""
     write_table(rows, f"{path}/batch={batch_id}")
+
+
+def has_batch(path: str, batch_id: int) -> bool:
+    """Tell whether ``write_batch`` has completed a batch's partition."""
+    return exists(f"{path}/batch={batch_id}/_SUCCESS")

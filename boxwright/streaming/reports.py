@@ -8,12 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.functions.classes import TARGET_CLASSES, class_name_of
 from boxwright.operators.runs import best_run_per_experiment, gather_evidence
+from boxwright.operators.skew import last_by
 from boxwright.operators.statistics import with_class_weights
-from boxwright.sinks.stores import Store
-from boxwright.sources.runs import scan_serving_evidence
+from boxwright.sinks.stores import Store, matching
+from boxwright.sources.runs import TRACKED_RUN_KEY, scan_serving_evidence
 from boxwright.streaming.batches import start_stream
 
 _COUNTS = ("n_boxes", "n_images", "n_exclusive")
+_RUN_HISTORY = """
+    experiment_id STRING, run_id STRING, map50 DOUBLE, weights_path STRING, batch_id BIGINT
+"""
 
 
 def class_balance_report(spark: SparkSession, folder: str) -> Store:
@@ -86,12 +90,18 @@ def stream_best_model(files: DataFrame, folder: str, interval: str | None = None
     """Keep the best servable run of each experiment current as logs and weights arrive.
 
     The stream's state is one short row per run, which waits without a deadline for whichever of
-    the two is still missing. A newer log can lower a run's score, so all runs are ranked anew.
+    the two is still missing. A batch carries only the runs that changed. A newer log can lower a
+    run's score, so their experiments are ranked anew, and the others keep their rows.
     """
     report = best_model_report(files.sparkSession, folder)
+    history = Store(files.sparkSession, f"{folder}/run_history", _RUN_HISTORY)
 
-    def publish(runs: DataFrame, batch_id: int) -> None:
-        report.put(best_run_per_experiment(runs), batch_id)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        changed = history.put(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        rivals = matching(history.read(), changed, ["experiment_id"])
+        ranked = best_run_per_experiment(last_by(rivals, TRACKED_RUN_KEY, ["batch_id"]).drop("n_rows"))
+        others = report.latest(before=batch_id).join(changed, "experiment_id", "left_anti")
+        report.put(ranked.unionByName(others), batch_id)
 
     runs = gather_evidence(scan_serving_evidence(files))
-    return start_stream(runs, publish, folder, interval, mode="complete")
+    return start_stream(runs, publish, folder, interval, mode="update")

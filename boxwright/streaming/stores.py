@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher
 from boxwright.operators.pictures import check_pictures, readable, unreadable
-from boxwright.operators.skew import last_by
+from boxwright.operators.skew import drop_copies, last_by
 from boxwright.runtime import concurrently, materialize, spread
 from boxwright.sinks.stores import ImageStore, Store
 from boxwright.sources.searches import search_result_urls
@@ -19,10 +19,6 @@ def live_image_store(
     spark: SparkSession, folder: str, initial: DataFrame | None = None
 ) -> ImageStore:
     """Open an image store that remembers which file each picture came from."""
-    if initial is not None:
-        initial = initial.selectExpr(
-            "*", "STRING(NULL) AS file_path", "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at"
-        )
     details = "file_path STRING, modified_at TIMESTAMP_NTZ"
     return ImageStore(spark, f"{folder}/images", initial, details)
 
@@ -39,14 +35,14 @@ def stream_image_store(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = materialize(check_pictures(spread(batch)))
-        failures = materialize(unreadable(checked, *_FILE_VERSION))
-        sound = batch.join(failures, _FILE_VERSION, "left_anti")
+        failures = unreadable(checked, *_FILE_VERSION)
         held = store.describe(checked).select("image_id", F.struct(*_FILE_VERSION).alias("held"))
-        winners = (
-            last_by(sound, ["image_id"], _FILE_VERSION)
+        newest = materialize(
+            last_by(readable(checked), ["image_id"], _FILE_VERSION)
             .join(held, "image_id", "left")
             .where(F.isnull("held") | (F.struct(*_FILE_VERSION) > F.col("held")))
         )
+        winners = drop_copies(batch.join(newest, _FILE_VERSION, "left_semi"), "image_id")
         concurrently(
             spark,
             lambda: store.upsert(winners),

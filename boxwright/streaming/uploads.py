@@ -1,14 +1,18 @@
 """Answering uploads as they arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.functions.boxes import has_coordinates
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import uploads as upload_ops
-from boxwright.runtime import concurrently, materialize, spread
+from boxwright.runtime import concurrently, materialize
 from boxwright.sinks.feedback import FeedbackLog
-from boxwright.streaming.batches import start_stream, write_batch
+from boxwright.sinks.stores import matching, without_known
+from boxwright.streaming.batches import has_batch, start_stream, write_batch
 
 
 def stream_upload_feedback(
@@ -18,27 +22,38 @@ def stream_upload_feedback(
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Write each delivery's boxes to ``answers`` and log the model's detections exactly once.
+    """Write each upload's boxes to ``answers`` and log the model's detections, exactly once.
 
-    The feedback log itself remembers which uploads it holds. There is no watermark, so a
-    redelivery is recognised however late it comes. ``labels`` counts as it is at the start.
+    The stream's state holds the id of every upload, without a watermark, so a redelivery is never
+    scored again however late it comes. A batch reads nothing that the batches before it wrote.
+    ``labels`` counts as it is at the start; if its files are sorted by image, a small batch reads
+    only the parts that it needs.
     """
     spark = uploads.sparkSession
     feedback = FeedbackLog(spark, folder)
-    labelled = materialize(labels.where(has_coordinates()).select("image_id").distinct())
+    # What was logged before this start includes any batch that is about to be replayed.
+    earlier = feedback.table.loads() and materialize(feedback.read("upload_id").select("upload_id"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = upload_ops.upload_names(batch).join(labelled, "image_id")
-        flags = known.selectExpr("upload_id", "true AS is_known")
-        requests = upload_ops.distinct_uploads(spread(batch)).join(flags, "upload_id", "left")
-        scored = materialize(upload_ops.score_uploads(requests, load_model))
-        answers = upload_ops.boxes_or_predictions(scored, labels)
-        refused = upload_ops.refused_uploads(scored)
-        concurrently(
-            spark,
-            lambda: feedback.append(upload_ops.predicted_boxes(scored), "upload_id"),
-            lambda: write_batch(answers, f"{folder}/answers", batch_id),
-            lambda: write_batch(refused, f"{folder}/reports/refused_uploads", batch_id),
-        )
-
-    return start_stream(uploads, handle, folder, interval)
+        requests = materialize(upload_ops.as_requests(batch))
+        if earlier:
+            requests = without_known(requests, earlier, ["upload_id"])
+        boxes = matching(labels.where(has_coordinates()), requests, ["image_id"])
+        known = requests.join(boxes, "image_id", "left_semi")
+        flags = known.select("upload_id", F.lit(True).alias("is_known"))
+        flagged = requests.join(flags, "upload_id", "left")
+        scored = materialize(upload_ops.score_uploads(flagged, load_model))
+        tables = {
+            f"{folder}/answers": upload_ops.boxes_or_predictions(scored, boxes),
+            f"{folder}/reports/refused_uploads": upload_ops.refused_uploads(scored),
+        }
+
+        def write_once(path: str) -> None:
+            if not has_batch(path, batch_id):
+                write_batch(tables[path], path, batch_id)
+
+        # The log comes last, so the answers are complete if a replay finds an upload in it.
+        concurrently(spark, *[partial(write_once, path) for path in tables])
+        feedback.append_new(upload_ops.predicted_boxes(scored), "upload_id")
+
+    return start_stream(uploads.dropDuplicates(["upload_id"]), handle, folder, interval)

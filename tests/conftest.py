@@ -24,6 +24,9 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # As on a cluster, workers do not find the package in their working folder.
             "spark.executorEnv.PYTHONSAFEPATH": "1",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.rolling.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
@@ -65,7 +68,6 @@ class Run:
     output: Path
     columns: list[str]
     rows: list
-    plan: str
 
 
 def _wanted_run(item):
@@ -97,8 +99,7 @@ def run(spark, data_dirs, tmp_path_factory, request):
             shutil.copytree(outcome(job, data, times - 1).output, output)
         result = available[job](spark, data_dirs[data], **settings)
         rows = result.collect()
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        return Run(data_dirs[data], output, result.columns, rows, plan)
+        return Run(data_dirs[data], output, result.columns, rows)
 
     def outcome(job, data="awkward", times=1):
         key = job, data, times

@@ -405,8 +405,8 @@ class BruteForce:
 
     # Detection
 
-    def _answers(self):
-        known, weights = self.known_boxes(), self.default_weights()
+    def _answers(self, weights=None):
+        known, weights = self.known_boxes(), weights or self.default_weights()
         for upload in {row.upload_id: row for row in self.table("uploads")}.values():
             pixels, image = png.read(upload.file_data), stem(upload.file_name)
             if pixels is None or not re.fullmatch(PICTURE_NAME, upload.file_name):
@@ -424,6 +424,22 @@ class BruteForce:
     def serve_uploads(self):
         return [answer for _, answer in self._answers()]
 
+    def log_and_serve_best_model(self):
+        texts, ranked = self.texts("runs/.*"), []
+        needed = {"metrics/mAP50(B)", "metrics/mAP50-95(B)", "train/box_loss", "val/box_loss"}
+        for path, text in self.texts(r"runs/[^/]*/[^/]*/results\.csv").items():
+            header, *rest = lines(text)
+            epochs, names = filled("\n".join(rest)), header.split(",")
+            weights = texts.get(path.replace("results.csv", "weights/best.pt"))
+            if epochs and weights and needed <= set(names):
+                map50 = finite(dict(zip(names, epochs[-1].split(","))).get("metrics/mAP50(B)"))
+                if map50 is not None and map50 > -1:
+                    ranked.append((-map50, *path.split("/")[1:3], weights))
+        deficit, model, run, weights = min(ranked)
+        for _, (upload, _, origin, *box) in self._answers(weights):
+            if origin == "model":
+                yield upload, *box, model, run, -deficit
+
     def stream_upload_feedback(self):
         for pixels, (upload, image, origin, name, confidence, x1, y1, x2, y2) in self._answers():
             h, w, _ = pixels.shape

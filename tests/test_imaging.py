@@ -3,6 +3,7 @@
 import json
 import struct
 import zlib
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -11,11 +12,12 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from boxwright.imaging.box_index import BoxIndex
-from boxwright.imaging.codec import UnreadablePicture, decode, encode_jpeg, encode_png
+from boxwright.imaging.codec import decode, encode_jpeg, encode_png
 from boxwright.imaging.detector import built_in_detector, colour_detector
+from boxwright.imaging.native import MissingDecoder, NativeCodecs, UnreadablePicture
 from boxwright.imaging.network import Network
 from boxwright.imaging.raster import WHITE, Stretcher, strokes
-from boxwright.imaging.regions import box_features, propose_regions
+from boxwright.imaging.regions import Proposals, box_features, propose_regions
 from tests.support import brute_force, made_up, png
 
 repeatable = settings(deadline=None, derandomize=True, database=None, max_examples=60)
@@ -41,11 +43,56 @@ def test_encoding_loses_nothing(pixels):
 
 
 def test_jpeg_round_trip():
-    pytest.importorskip("PIL")
     pixels = np.full((16, 24, 3), (200, 50, 50), np.uint8)
     assert np.abs(decode(encode_jpeg(pixels)).astype(int) - pixels).max() <= 3
 
 
+def plain_png(width, height, depth, raw, interlace=0):
+    header = struct.pack(">IIBBBBB", width, height, depth, png.GREY, 0, 0, interlace)
+    body = png.chunk(b"IHDR", header) + png.chunk(b"IDAT", zlib.compress(raw, 1))
+    return png.SIGNATURE + body + png.chunk(b"IEND")
+
+
+@pytest.mark.parametrize(
+    "data, levels",
+    [
+        (plain_png(2, 2, 1, b"\0\x80\0\x40"), [[255, 0], [0, 255]]),
+        (plain_png(2, 1, 16, b"\0\x12\x34\xab\xcd"), [[0x12, 0xAB]]),
+        (plain_png(2, 2, 8, b"\0\x0a\0\x14\0\x1e\x28", interlace=1), [[10, 20], [30, 40]]),
+    ],
+    ids=["1 bit", "16 bits", "interlaced"],
+)
+def test_every_kind_of_png_decodes(data, levels):
+    assert decode(data).tolist() == [[[level] * 3 for level in row] for row in levels]
+
+
+@pytest.mark.parametrize("colour_type", png.CHANNELS)
+def test_native_decoding_gives_the_same_pixels(colour_type, codecs=NativeCodecs()):
+    chance = np.random.default_rng(1)
+    samples = chance.integers(256, size=(7, 5, png.CHANNELS[colour_type]))
+    palette = chance.integers(256, size=(256, 3)) if colour_type == png.PALETTE else None
+    data = png.write(samples, colour_type, (4, 3), palette)
+    assert np.array_equal(codecs.decode(data), png.read(data))
+
+
+def test_size_never_makes_a_picture_unreadable():
+    side = 2**14 + 1
+    assert decode(plain_png(side, side, 8, bytes(side * (side + 1)))).shape == (side, side, 3)
+
+
+def test_a_cut_jpeg_is_unreadable():
+    whole = encode_jpeg(png.read(made_up.TRUCK_AND_BUS))
+    for damaged in (whole[:-40], whole[:100], whole[:3] + made_up.HTML):
+        with pytest.raises(UnreadablePicture):
+            decode(damaged)
+
+
+@pytest.mark.skipif(NativeCodecs().has_pillow, reason="Pillow decodes this format")
+def test_a_missing_decoder_is_not_taken_for_damage():
+    with pytest.raises(MissingDecoder, match="install Pillow"):
+        decode(b"RIFF\x24\0\0\0WEBPVP8 ")
+
+
 def test_any_cut_or_flipped_byte_is_unreadable():
     whole = made_up.CAR
     for at in range(len(whole)):
@@ -141,6 +188,15 @@ def test_patches_are_one_region_only_if_they_touch():
     assert extents == [(0, 5, 11 / 15), (6, 8, 1)]
 
 
+def test_proposal_settings_travel_with_the_weights():
+    pixels = np.full((3, 3, 3), 100, np.uint8)
+    pixels[1, 1] = made_up.PAINT[0]
+    network = Network.pretrained(made_up.weights(tolerance=30), made_up.NAMES)
+    assert built_in_detector(network.to_json())()(pixels) == []
+    keen = replace(network, proposals=Proposals(min_pixels=1)).to_json()
+    assert [found["label_name"] for found in built_in_detector(keen)()(pixels)] == ["Car"]
+
+
 def test_a_colour_detector_keeps_its_knowledge_as_a_network():
     weights = Network.pretrained(made_up.weights(tolerance=30), made_up.NAMES).to_json()
     assert Network.pretrained(weights, made_up.NAMES).to_json() == weights

@@ -24,6 +24,7 @@ DAMAGED_LOGS = {
 }
 UNUSABLE_RUNS = {"no_data", "null", "no_column", "no_results"}
 BAD_DOWNLOADS = {"data/cut.jpg", "data/empty.jpg"}
+OTHER_CLASS_IMAGES = {"a", "wide", "00000000000012e3", "a.copy"}
 REFUSED_UPLOADS = {"wide.jpg", "a.gif", "image"}
 
 
@@ -53,6 +54,7 @@ def descriptor(output):
         ("download_search_images", "failures", "url", FAILED_URLS),
         ("draw_box_outlines", "unreadable_pictures", "image_id", {"cut", "empty"}),
         ("export_training_dataset", "boxes_without_coordinates", "image_id", {"a", "no_edges"}),
+        ("export_training_dataset", "boxes_of_other_classes", "image_id", OTHER_CLASS_IMAGES),
         ("export_training_dataset", "unreadable_images", "image_id", {"cut"}),
         ("insert_new_images", "unreadable_files", "file_path", {"crawl/c1/images/image_1.png"}),
         ("load_image_store", "unreadable_files", "file_path", BAD_DOWNLOADS),
@@ -117,12 +119,16 @@ def test_multi_car_labels_cover_unfetched_picks_too(run):
 
 def test_only_accepted_manifests_are_fetched(run):
     output = run("download_listed_images").output
-    listed = ["test/a1", "train/", "train/a1", "train/a2", "train/a3"]
-    assert files_in(output / "data") == {f"{key}.jpg": FILES[f"{key}.jpg"] for key in listed}
-    assert files_in(output / "lists") == {
-        "good_successful.txt": "".join(f"{key}\n" for key in listed).encode(),
-        "empty_successful.txt": b"",
-        "null_successful.txt": b"",
+    # Two splits hold a1, so one of the two objects goes to a folder of its split.
+    places = {"test/a1": "a1", "train/a1": "train/a1", "train/": "", "train/a2": "a2"}
+    places["train/a3"] = "a3"
+    copies = {f"{place}.jpg": FILES[f"{key}.jpg"] for key, place in places.items()}
+    assert files_in(output / "data") == copies
+    lists = {name: sorted(data.decode().split()) for name, data in files_in(output / "lists").items()}
+    assert lists == {
+        "good_successful.txt": sorted([*places, "train/a1"]),
+        "empty_successful.txt": [],
+        "null_successful.txt": [],
     }
 
 
@@ -178,6 +184,15 @@ def test_export_lays_out_a_training_folder(run):
     assert (len(settings), settings["hsv_h"], settings["mosaic"]) == (11, 0.015, 1.0)
 
 
+@pytest.mark.parametrize(
+    "job", ["export_training_dataset", "export_clean_dataset", "export_subset_dataset"]
+)
+def test_the_descriptor_is_written_last(run, job):
+    output = run(job).output
+    written = {path: (output / path).stat().st_mtime_ns for path in files_in(output)}
+    assert written["data.yaml"] == max(written.values())
+
+
 def test_clean_export_copies_pictures_and_audits_clean(run):
     result = run("export_clean_dataset")
     assert files_in(result.output / "images") == {
@@ -192,13 +207,15 @@ def test_subset_copies_the_drawn_files_unchanged(run):
     result = run("export_subset_dataset")
     drawn = [f"train/{r.image_id}" for r in result.rows if r.split == "train" and r.in_subset]
     assert len(drawn) == 50
+    drawn += [f"val/{row.image_id}" for row in result.rows if row.split == "val"]
     pictures = {f"{name}.jpg": FILES[f"dataset/images/{name}.jpg"] for name in drawn}
+    drawn.remove("val/unlabelled")
     labels = {f"{name}.txt": (TEXTS[f"dataset/labels/{name}.txt"] or "").encode() for name in drawn}
     assert files_in(result.output / "images") == pictures
     assert files_in(result.output / "labels") == labels
     assert descriptor(result.output) == {
         "train": f"{result.output}/images/train",
-        "val": "dataset/images/val",
+        "val": f"{result.output}/images/val",
         "nc": 4,
         "names": made_up.NAMES,
     }
@@ -325,8 +342,11 @@ NOTHING_GAINED = {
 @pytest.mark.parametrize("times", [2])
 @pytest.mark.parametrize("job", REPEATABLE)
 def test_a_rerun_ends_with_the_same_result_and_files(run, job, times):
+    # A version is new by comparison with the registry files, which a rerun does not change.
+    relative = {} if job == "tag_model_versions" else NOTHING_GAINED
+
     def fixed_values(result):
-        fixed = sorted(set(result.columns) - {"id", "timestamp", *NOTHING_GAINED})
+        fixed = sorted(set(result.columns) - {"id", "timestamp", *relative})
         return [[row[name] for name in fixed] for row in result.rows]
 
     def named_files(result):
@@ -337,5 +357,5 @@ def test_a_rerun_ends_with_the_same_result_and_files(run, job, times):
     once, again = run(job), run(job, times=times)
     assert_same_rows(fixed_values(again), fixed_values(once))
     assert named_files(again) == named_files(once)
-    for column in NOTHING_GAINED.keys() & again.columns:
-        assert all(map(NOTHING_GAINED[column], again.rows))
+    for column in relative.keys() & again.columns:
+        assert all(map(relative[column], again.rows))

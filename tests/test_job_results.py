@@ -1,5 +1,6 @@
 """Every job's result, against its SQL statement or a brute-force version."""
 
+import re
 import sys
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from boxwright.cli import jobs
 from tests.support.brute_force import BruteForce
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.events import executed_steps
 from tests.support.made_up import NAMES
 
 STATEMENTS = {
@@ -51,10 +53,16 @@ def test_result_equals_brute_force(run, job, data):
     assert_same_rows([[row[name] for name in fixed] for row in result.rows], expected)
 
 
-@pytest.mark.parametrize("job", jobs())
-def test_plan_has_no_cross_join_or_row_udf(run, job):
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in run(job).plan
+@pytest.mark.parametrize("job", ["decode_images"])
+def test_no_step_of_any_job_has_a_plan_that_cannot_scale(spark, run, job):
+    for name in jobs():
+        run(name)
+    steps = executed_steps(spark)
+    # The result of this job is a bare scan, so its decoding shows only among the earlier steps.
+    assert any(str(run(job).output) in step and "InsertInto" in step for step in steps)
+    assert any(step.startswith("MapInArrow") and "pixel_md5" in step for step in steps)
+    forbidden = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SortAggregate.*e_data#"
+    assert [step for step in steps if re.match(forbidden, step)] == []
 
 
 ROWS_WITHOUT_INPUT = {

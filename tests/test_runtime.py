@@ -14,6 +14,7 @@ from boxwright.runtime import (
     concurrently,
     get_session,
     materialize,
+    releases_scratch,
     scratch_scope,
     shared_folder,
     spread,
@@ -56,6 +57,23 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
     assert outside.exists() and not any(file.parent.exists() for file in inside)
 
 
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    files = []
+
+    @releases_scratch
+    def job():
+        first = materialize(spark.range(3))
+        second = materialize(first.where("id > 0"))
+        files.extend(Path(plain_path(table.inputFiles()[0])) for table in (first, second))
+        return second
+
+    with scratch_scope():
+        assert job().count() == 2
+        assert [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+    assert all(hasattr(job, "__wrapped__") for job in cli.jobs().values())
+
+
 @pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (11, False)])
 def test_only_a_table_that_proves_small_is_broadcast(spark, configure, n_rows, is_broadcast):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)

@@ -1,15 +1,18 @@
 """Writers survive stops, retries and reruns, and never destroy what they did not make."""
 
-import threading
+from contextvars import ContextVar
 from datetime import datetime
 
 import pytest
+import yaml
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from boxwright.imaging.codec import encode_png
 from boxwright.imaging.detector import colour_detector
 from boxwright.plans import end_to_end, loading
+from boxwright.plans.importing import import_tables
 from boxwright.queries import curation, export, serving, stores
 from boxwright.schemas import LABELS
 from boxwright.sinks.feedback import FeedbackLog
@@ -32,10 +35,11 @@ def stop(*arguments):
 
 def stop_at(patch, module, name):
     """Make a function stop this test's job, but not the runs in the background."""
-    original, own_thread = getattr(module, name), threading.current_thread()
+    original, is_own = getattr(module, name), ContextVar("is_own", default=False)
+    is_own.set(True)
 
     def stopping(*arguments, **settings):
-        if threading.current_thread() is own_thread:
+        if is_own.get():
             stop()
         return original(*arguments, **settings)
 
@@ -68,9 +72,11 @@ def test_an_id_that_names_a_folder_is_refused(spark, tmp_path):
 
 def test_a_file_may_span_many_batches(spark, tmp_path):
     rows = spark.range(30_000).selectExpr("IF(id > 0, 'long', 'empty') AS name", "nullif(id, 0) n")
-    write_line_files(rows, FileTarget(str(tmp_path), F.col("name")), F.col("n"))
-    long = "".join(f"{n}\n" for n in range(1, 30_000)).encode()
-    assert files_in(tmp_path) == {"long": long, "empty": b""}
+    for folder, ordered in (("first", rows), ("again", rows.repartition(3))):
+        write_line_files(ordered, FileTarget(f"{tmp_path}/{folder}", F.col("name")), F.col("n"))
+    files = files_in(tmp_path / "first")
+    assert files == files_in(tmp_path / "again") and files["empty"] == b""
+    assert sorted(files["long"].splitlines(True)) == sorted(b"%d\n" % n for n in range(1, 30_000))
 
 
 def test_label_csv_round_trip(spark, tmp_path):
@@ -182,6 +188,53 @@ def test_a_first_load_needs_no_earlier_store(spark, tmp_path):
     assert loaded == [("a", "inserted", "data/a.jpg", 224, 224, 1, 1)]
 
 
+def test_a_reload_resizes_only_what_has_changed(spark, tmp_path):
+    def encoder(pixels):
+        if pixels.any():
+            with open(tmp_path / "encoded", "a") as log:
+                log.write(".")
+        return encode_png(pixels)
+
+    def load(second_picture, **settings):
+        (tmp_path / "encoded").write_text("")
+        files = {"a.jpg": made_up.CAR, "a.JPG": made_up.GREY, "b.jpg": second_picture}
+        rows = [(f"data/{name}", data, made_up.day(0)) for name, data in files.items()]
+        data_dir = made_up.write_folder(tmp_path, image_files=rows, vehicle_labels=[])
+        result = stores.load_image_store(spark, data_dir, store, encoder=encoder, **settings)
+        assert sorted(row.file_path for row in result.collect()) == ["data/a.jpg", "data/b.jpg"]
+        return len((tmp_path / "encoded").read_text())
+
+    store = f"{tmp_path}/store"
+    assert [load(made_up.GREY), load(made_up.GREY), load(made_up.CAR)] == [2, 0, 1]
+    assert load(made_up.CAR, size=(32, 32)) == 2
+
+
+def test_other_targets_are_exported_under_their_own_names(spark, data_dirs, tmp_path):
+    curation.curate_load_export(spark, data_dirs["awkward"], str(tmp_path), targets=["scarf", "person"])
+    assert yaml.safe_load((tmp_path / "dataset/data.yaml").read_text())["names"] == ["Scarf", "Person"]
+    lines = b"".join(files_in(tmp_path / "dataset/labels").values()).splitlines()
+    assert {line.split()[0] for line in lines} == {b"0", b"1"}
+    assert {data[:3] for data in files_in(tmp_path / "dataset/images").values()} == {b"\xff\xd8\xff"}
+
+
+def test_a_subset_of_a_real_folder_points_to_its_validation_split(spark, run, tmp_path):
+    whole = run("export_training_dataset")
+    subset = export.export_subset_dataset(
+        spark, whole.data_dir, str(tmp_path), source=str(whole.output), size=2
+    )
+    assert subset.count() == len(files_in(whole.output / "images"))
+    assert yaml.safe_load((tmp_path / "data.yaml").read_text())["val"] == f"{whole.output}/images/val"
+    for part in ("images", "labels"):
+        copies = files_in(tmp_path / part)
+        assert len(copies) == 2 and copies.items() <= files_in(whole.output / part).items()
+
+
+def test_a_load_finds_what_a_download_wrote(spark, run, tmp_path):
+    import_tables(spark, str(tmp_path), files=str(run("download_listed_images").output))
+    loaded = stores.load_image_store(spark, made_up.write_folder(tmp_path, vehicle_labels=[]))
+    assert {row.image_id for row in loaded.collect()} == {".jpg", "a1", "a2", "a3"}
+
+
 def test_an_export_can_read_what_a_load_wrote(spark, run, tmp_path):
     load = run("load_image_store")
     exported = export.export_training_dataset(spark, load.data_dir, store=str(load.output))

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from boxwright.operators import skew
+from boxwright.operators.components import connected_components
 from boxwright.operators.drawing import attach_marks, paint_marks
 from boxwright.operators.ranking import running_totals
 from tests.support import made_up
@@ -16,7 +17,7 @@ from tests.support.made_up import frame
 
 def test_running_totals_continue_across_ranges(spark):
     rows = spark.range(900).selectExpr("IF(id < 600, 'hot', STRING(id)) AS key", "-id AS turn")
-    totals = running_totals(rows, ["key"], ["turn"], {"total": F.col("turn")}, rows_per_task=50)
+    totals = running_totals(rows, ["key"], ["turn"], {"total": F.col("turn")})
     hot = range(-599, 1)
     expected = [("hot", turn, total) for turn, total in zip(hot, accumulate(hot))]
     assert_same_rows(totals.collect(), expected + [(str(n), -n, -n) for n in range(600, 900)])
@@ -25,7 +26,7 @@ def test_running_totals_continue_across_ranges(spark):
 def test_running_totals_keep_null_keys_and_pass_over_null_values(spark):
     rows = spark.range(100).selectExpr("STRING(NULL) AS key", "id")
     value = F.when(F.col("id") == 3, 5)
-    totals = running_totals(rows, ["key"], ["id"], {"total": value}, rows_per_task=10)
+    totals = running_totals(rows, ["key"], ["id"], {"total": value})
     assert_same_rows(totals.collect(), [(None, n, 5 * (n >= 3)) for n in range(100)])
 
 
@@ -46,6 +47,29 @@ def test_salted_join_deals_a_hot_key_out(spark):
     assert max(Counter(task for *_, task in found).values()) < 500
 
 
+def test_unwanted_rows_are_dropped_before_any_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(50_000).selectExpr("STRING(id) AS key", "BINARY('bytes') AS payload")
+    wanted = spark.range(0, 50_000, 10).selectExpr("STRING(id) AS key")
+    likely = skew.likely_among(rows, wanted, "key")
+    kept = {int(row.key) for row in likely.collect()}
+    assert set(range(0, 50_000, 10)) <= kept and len(kept) < 5010
+    assert "hashpartitioning(key" not in likely._jdf.queryExecution().executedPlan().toString()
+
+
+def test_one_of_several_copies_stays(spark):
+    rows = frame([("a", 1), ("a", 1), ("a", 1), ("b", 2)], "key STRING, value INT")
+    assert_same_rows(skew.drop_copies(rows, "key").collect(), [("a", 1), ("b", 2)])
+
+
+def test_components_of_a_long_path_and_of_a_hub(spark):
+    path = np.random.default_rng(1).permutation(60).tolist()
+    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200))] * 2
+    table = frame([(max(link), min(link)) for link in links], "high BIGINT, low BIGINT")
+    expected = [(node, 0) for node in range(1, 60)] + [(n, 100) for n in (*range(101, 200), 500)]
+    assert_same_rows(connected_components(table).collect(), expected)
+
+
 def test_repeat_rows(spark):
     counts = {"none": 0, "negative": -3, "one": 1, "even": 20_000, "huge": 25_001}
     rows = frame(counts.items(), "name STRING, times BIGINT")
@@ -60,7 +84,7 @@ def test_superseded_rows_are_dropped_without_moving_the_others(spark):
     assert "hashpartitioning" not in current._jdf.queryExecution().executedPlan().toString()
 
 
-def test_a_crowded_picture_is_painted_from_its_visible_boxes_alone(spark):
+def test_a_crowded_picture_is_painted_in_layers_to_the_same_pixels(spark):
     edges = np.random.default_rng(5).uniform(-0.2, 1.2, (400, 4)).tolist()
     names = [None, "Bus", "car", "Taxi", "Truck"]
     boxes = [("crowded", *box, names[n % 5], n / 400) for n, box in enumerate(edges)]
@@ -74,7 +98,7 @@ def test_a_crowded_picture_is_painted_from_its_visible_boxes_alone(spark):
     thinned = attach_marks(*arguments, marks_per_row=30)
     drawn = sorted(paint_marks(thinned.withColumn("n_marks", F.array_size("marks"))).collect())
     assert [row.n_boxes for row in drawn] == [409, 1, 1, 40, 0, 409]
-    assert 0 < drawn[0].n_marks < 200
+    assert drawn[0].n_marks is None
     in_full = sorted(paint_marks(attach_marks(*arguments)).collect())
     for row, expected in zip(drawn, in_full, strict=True):
         assert expected.asDict().items() <= row.asDict().items()

@@ -1,6 +1,9 @@
 """Getting real files, requests, videos and databases into DataFrames."""
 
+import json
 from collections import Counter
+from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,16 +11,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from boxwright.functions import paths, text
+from boxwright.imaging.codec import encode_jpeg
 from boxwright.operators import fetching
 from boxwright.operators.pictures import decode_pictures, resize_pictures
-from boxwright.operators.videos import key_frames
+from boxwright.plans.crawl import ingest_video_folder
+from boxwright.plans.curation import fetch_objects
 from boxwright.plans.importing import import_tables
-from boxwright.queries import crawl, curation, serving
+from boxwright.queries import crawl, curation, serving, stores
+from boxwright.sources import files
 from boxwright.sources.database import id_ranges, read_database
 from boxwright.sources.files import folder_objects
 from boxwright.sources.tables import read_table
 from tests.support import made_up, onnx, png
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, files_in, table_rows
 from tests.support.made_up import frame
 
 
@@ -82,7 +88,19 @@ def test_objects_are_read_by_key_from_inside_their_folder(spark, tmp_path):
     write_tree(tmp_path, {"store/train/a.jpg": b"a", "outside.jpg": b"no"})
     keys = ["train/a.jpg", "train/absent.jpg", "../outside.jpg", "train/a.jpg/b.jpg"]
     found = folder_objects(f"{tmp_path}/store")(frame(zip(keys), "file_path STRING"))
-    assert found.collect() == [("train/a.jpg", b"a")]
+    assert found.collect() == [("train/a.jpg", b"a", None)]
+
+
+def test_a_refused_object_is_reported_with_its_reason(spark, tmp_path, monkeypatch):
+    def refuse(path):
+        raise (PermissionError if "secret" in path else FileNotFoundError)("made-up refusal")
+
+    locate, bucket = files.locate, (SimpleNamespace(open_input_file=refuse), "")
+    monkeypatch.setattr(files, "locate", lambda path: bucket if path == "bucket" else locate(path))
+    images = frame([("train", "secret"), ("train", "absent")], "split STRING, image_id STRING")
+    assert fetch_objects(images, folder_objects("bucket"), str(tmp_path)).isEmpty()
+    reasons = dict(table_rows(tmp_path / "reports/missing_objects", "image_id", "error"))
+    assert reasons == {"secret": "permission denied: made-up refusal", "absent": "no such object"}
 
 
 def test_curation_can_fetch_from_a_real_folder(spark, run, tmp_path):
@@ -150,30 +168,96 @@ def test_a_crawl_requests_each_url_once(spark, data_dirs, tmp_path):
     assert sorted(requested) == sorted({row.url for row in saved})
 
 
+@pytest.mark.parametrize(
+    "crawler, quota",
+    [(crawl.download_search_images, "limit"), (crawl.crawl_test_media, "n_downloads")],
+)
+def test_nothing_is_requested_past_the_last_needed_success(spark, tmp_path, crawler, quota):
+    def request(url, timeout):
+        with open(tmp_path / "requests", "a") as log:
+            log.write(f"{url}\n")
+        return (404 if url.startswith("gone") else 200), b"made-up payload"
+
+    hits = [("gone1", "a", "gone2", "gone3", "b", "spare1"), ("a", "a", "spare2"), ("gone4",)]
+    searches = [
+        (number, "query", "images", made_up.day(0), made_up.image_search(*urls))
+        for number, urls in enumerate(hits)
+    ]
+    data_dir = made_up.write_folder(tmp_path, search_responses=searches, videos=[])
+    saved = crawler(spark, data_dir, fetch=fetching.live_fetcher(request, pause=0), **{quota: 2})
+    assert saved.count() == 4
+    requested = sorted((tmp_path / "requests").read_text().split())
+    assert requested == ["a", "b", "gone1", "gone2", "gone3", "gone4"]
+
+
+def test_only_a_response_that_is_one_json_value_has_hits(spark, tmp_path):
+    sound = made_up.image_search("u")
+    responses = [
+        f" {sound}\n",
+        f'{sound},"x":1',
+        f"{sound},1",
+        f"{sound}]",
+        json.dumps(sound),
+        json.dumps({"images_results": [json.dumps({"original": "u"})]}),
+        made_up.image_search("[u]"),
+    ]
+    rows = [(n, "query", "images", made_up.day(0), text) for n, text in enumerate(responses)]
+    hits = crawl.search_result_urls(spark, made_up.write_folder(tmp_path, search_responses=rows))
+    assert sorted(hits.select("search_id", "url").collect()) == [(0, "u"), (6, "[u]")]
+
+
 def test_search_results_cannot_open_local_files(tmp_path):
     (tmp_path / "private").write_text("x")
     with pytest.raises(ValueError):
         fetching.http_get((tmp_path / "private").as_uri(), 1)
 
 
-def test_frames_come_from_a_supplied_reader(spark):
-    def read_frames(path, indices):
-        if path == "broken.mp4":
-            raise OSError("made-up damaged video")
-        return [f"{path}@{index}".encode() for index in indices]
+@pytest.fixture
+def video_folder(tmp_path):
+    """Made-up videos, whose files hold just a frame count, and a reader that logs its calls."""
+    sound, damaged = made_up.CAR, made_up.CUT_OFF
 
-    videos = [("a", 100, "a.mp4"), ("broken", 9, "broken.mp4"), ("short", 1, "short.mp4")]
-    table = frame(videos, "video_id STRING, total_frames BIGINT, path STRING")
-    assert_same_rows(
-        key_frames(table, 2, read_frames).collect(),
-        [
-            ("a", 1, 33, b"a.mp4@33"),
-            ("a", 2, 66, b"a.mp4@66"),
-            ("broken", 1, 3, None),
-            ("broken", 2, 6, None),
-            ("short", None, None, None),
-        ],
-    )
+    @contextmanager
+    def open_video(path):
+        def read_frame(index):
+            with open(tmp_path / "asked", "a") as log:
+                log.write(f"{Path(path).stem}@{index}\n")
+            return damaged if index == 33 else sound
+
+        yield SimpleNamespace(frame_count=int(Path(path).read_text()), frame=read_frame)
+
+    counts = {"a.mp4": b"100", "two.mp4": b"2", "short.mp4": b"1", "broken.mp4": b"?"}
+    write_tree(tmp_path / "videos", counts | {"upper.MP4": b"9", "old/deep.mp4": b"9"})
+    return f"{tmp_path}/videos", open_video
+
+
+def test_frames_come_from_a_folder_through_a_supplied_reader(spark, video_folder, tmp_path):
+    saved = crawl.extract_key_frames(spark, "unused", f"{tmp_path}/out", *video_folder, count=2)
+    frames = saved.select("video_id", "frame_no", "frame_index").collect()
+    assert_same_rows(frames, [("a", 2, 66), ("two", 1, 0), ("two", 2, 0)])
+    assert sorted((tmp_path / "asked").read_text().split()) == ["a@33", "a@66", "two@0"]
+    problems = dict(table_rows(tmp_path / "out/reports/failures", "video_id", "problem"))
+    reasons = {video: problem.split(":")[0] for video, problem in problems.items()}
+    assert reasons == {"a": "bad PNG", "short": "too_short", "broken": "cannot be opened"}
+
+
+def test_ingesting_a_folder_again_adds_only_its_new_frames(spark, video_folder, tmp_path):
+    def ingest():
+        outputs = f"{tmp_path}/out", f"{tmp_path}/store"
+        return ingest_video_folder(spark, *video_folder, *outputs, count=1).collect()
+
+    assert len(ingest()) == 3
+    write_tree(tmp_path / "videos", {"a.mp4": b"8", "new.mp4": b"4"})
+    stored = {row.image_id: (row.frame_index, row.width, row.height) for row in ingest()}
+    assert len(table_rows(tmp_path / "store/images", "image_id")) == 4
+    assert stored.keys() == files_in(tmp_path / "out/frames").keys()
+    assert stored["a.mp4_frame_1.jpg"] == (50, 256, 256)
+
+
+def test_a_jpeg_is_loaded_in_a_task(spark, tmp_path):
+    photo = ("data/a.jpg", encode_jpeg(png.read(made_up.CAR)), made_up.day(0))
+    data_dir = made_up.write_folder(tmp_path, image_files=[photo], vehicle_labels=[])
+    assert stores.load_image_store(spark, data_dir).first().action == "inserted"
 
 
 def test_pixels_can_be_had_raw_or_through_a_supplied_encoder(spark):

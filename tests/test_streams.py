@@ -61,11 +61,11 @@ def test_batches_restarts_and_replays_do_not_matter(run, in_pieces, job):
 def deliver(spark, tmp_path):
     """Add rows to the table of a stream, let it catch up and return its state."""
 
-    def step(job, *rows):
+    def step(job, *rows, **settings):
         table = STREAMED_TABLES[job.__name__]
         folder = tmp_path / f"{table}.parquet"
         write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
-        return job(spark, str(tmp_path), str(tmp_path / "output")).collect()
+        return job(spark, str(tmp_path), str(tmp_path / "output"), **settings).collect()
 
     return step
 
@@ -89,6 +89,19 @@ def test_only_a_newer_readable_file_replaces_a_picture(deliver):
     assert sorted(row.file_path for row in store) == ["data/a.jpg", "data/b.jpg", "data/c.JPG"]
 
 
+def test_a_redelivered_upload_is_not_scored_again(deliver, tmp_path):
+    def model(pixels):
+        with open(tmp_path / "scored", "a") as log:
+            log.write(".")
+        return []
+
+    made_up.write_folder(tmp_path, vehicle_labels=[])
+    first, second = ((n, day(0), "a.png", made_up.CAR, None, None) for n in (1, 2))
+    deliver(streams.stream_upload_feedback, first, first, model=lambda: model)
+    deliver(streams.stream_upload_feedback, first, second, model=lambda: model)
+    assert (tmp_path / "scored").read_text() == ".."
+
+
 def test_a_run_waits_across_restarts_for_its_weights(deliver):
     log, weights = "tracking/1/r/metrics/mAP50", "tracking/1/r/artifacts/best.pt"
     assert deliver(streams.stream_best_model, (log, "1 0.8 0", day(0))) == []

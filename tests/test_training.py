@@ -11,7 +11,7 @@ import yaml
 from boxwright.imaging.detector import built_in_detector
 from boxwright.imaging.network import Network
 from boxwright.operators.learning import augment
-from boxwright.queries import training
+from boxwright.queries import runs, serving, training
 from tests.support import made_up, png
 from tests.support.brute_force import BruteForce, average_precision, detect, grouped, iou
 from tests.support.compare import assert_same_rows, table_rows
@@ -77,6 +77,23 @@ def test_saved_weights_serve_the_same_detections(run):
     assert_same_rows(served_detections(weights, held_out(result.data_dir)), result.rows)
 
 
+def test_a_trained_run_is_logged_selected_and_served(spark, data_dirs, tmp_path):
+    data_dir, tracking = data_dirs["awkward"], f"{tmp_path}/tracking"
+    training.train_detector(spark, data_dir, f"{tmp_path}/runs/mine/first")
+    logged = runs.log_training_runs(spark, data_dir, tracking, run_folders=f"{tmp_path}/runs")
+    assert logged.select("model_name", "run_id", "version").collect() == [("mine", "first", 1)]
+    assert runs.select_best_model(spark, data_dir, tracking=tracking).first().run_id == "first"
+
+    by_rank = serving.serve_uploads(spark, data_dir, model="best", tracking=tracking).collect()
+    # The default weights spell their classes "car" and "TAXI".
+    found = {row.label_name for row in by_rank if row.image_id == "no_edges"}
+    assert found == {"Car", "Taxi"}
+    weights = f"{tmp_path}/runs/mine/first/weights/best.pt"
+    assert_same_rows(serving.serve_uploads(spark, data_dir, model=weights).collect(), by_rank)
+    later = serving.log_and_serve_best_model(spark, data_dir, tracking=tracking)
+    assert {row.run_id for row in later.collect()} == {"first"}
+
+
 @pytest.mark.parametrize("job, data", [("finetune_and_register_detector", "sample")])
 def test_finetuning_beats_the_pretrained_weights(run, job, data):
     result = run(job, data)
