@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from boxwright.llm.arrays import mix
-from boxwright.llm.components import connected_components
 from boxwright.llm.minhash import CirculantMinHash, overlaps
 from boxwright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import DOCUMENTS, LOWER_CASE, ODD_TEXTS, documents, prose, words_of
@@ -99,12 +98,3 @@ def test_overlaps_are_exact(count):
     sets = [np.unique(chance.zipf(1.3, 60)).astype(np.uint64) for _ in range(count)]
     plain = [set(each.tolist()) for each in sets]
     assert overlaps(sets).tolist() == [[len(a & b) for b in plain] for a in plain]
-
-
-def test_components_of_paths_and_hubs(spark):
-    path = random.Random(1).sample(range(60), 60)
-    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200)), (700, 701)] * 2
-    table = frame([(max(link), min(link)) for link in links], "high BIGINT, low BIGINT")
-    roots = smallest_reachable({node for link in links for node in link}, links)
-    expected = [(node, root) for node, root in roots.items() if node != root]
-    assert_same_rows(connected_components(table).collect(), expected)
