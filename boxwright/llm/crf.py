@@ -94,7 +94,8 @@ class Likelihood:
         """Return the loss and its gradient, which is expected less observed feature counts."""
         weights, transitions = self.unpack(parameters)
         labels, joints, present = self._labels, self._joints, self._present
-        scores = np.bincount(self._items, weights[self._features], labels.size).reshape(labels.shape)
+        scores = np.bincount(self._items, weights[self._features], labels.size)
+        scores = scores.reshape(labels.shape)
         # Indexed by step, earlier label, later label and piece. Past its end, a piece stays false.
         steps = np.exp(transitions)[joints].transpose(0, 2, 3, 1) ** present[:, None, None]
         steps[0] = 1

@@ -86,7 +86,7 @@ class Layout:
             "header": [self._leaf(self._random.choice(["h1", "div"]), 3) + menu, note],
             "footer": [f"&copy; {self._text(12)} {self._link(3)}", links + note, note],
             "sidebar": [title + links, title + note, title + note + links],
-            "form": [note + "<input>" + self._leaf("button", 2), self._leaf("label", 4) + "<input>"],
+            "form": [note + self._leaf("button", 2), self._leaf("label", 4) + "<input>"],
         }
         return self._part(region, self._random.choice(contents.get(region, [note])))
 
@@ -110,7 +110,8 @@ class Layout:
 
     def _text(self, most_words: int) -> str:
         count = self._random.randint(1, most_words)
-        return html.escape(" ".join(self._random.choice(self._paragraphs).split(" ", count)[:count]))
+        words = self._random.choice(self._paragraphs).split(" ", count)
+        return html.escape(" ".join(words[:count]))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -105,7 +105,8 @@ def score_texts(
     def score(rows: pa.RecordBatch) -> dict:
         tokens = Tokens.of(rows["text"])
         cells, offsets = maxent.cells.of(tokens), tokens.offsets
-        per_count = maxent.log_probabilities(cells, offsets) - np.log(maxent.cells.masses.flat[cells])
+        per_count = maxent.log_probabilities(cells, offsets)
+        per_count -= np.log(maxent.cells.masses.take(cells))
         ranks, log_counts = common.index.get_indexer(tokens.hashes), np.zeros(len(cells))
         log_counts[ranks >= 0] = np.log10(common.to_numpy()[ranks[ranks >= 0]] + 1)
         others = np.flatnonzero(ranks < 0)

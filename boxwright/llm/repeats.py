@@ -1,7 +1,7 @@
 """Removal of repeated passages, found by seeding and extending.
 
 A window is a run of ``min_words`` words. Winnowing picks the shorter n-gram with the least hash in
-each window as its anchor, so equal windows have equal anchors, and few positions are anchors at all.
+each window as its anchor, so equal windows have equal anchors, and few positions are anchors.
 
 1. Seed: documents are joined on their anchors. Each occurrence meets only the earliest one, so a
    passage in a billion documents makes a billion seeds and no pairs among them.
@@ -289,9 +289,8 @@ def _cut(rows: pa.Array, length: int) -> pa.Array:
     data, bounds = flat_bytes(rows.field("text"))
     kept = np.delete(data, ranges(cut_starts, cut_ends - cut_starts))
     kept_bounds = bounds - offsets_of(cut_ends - cut_starts)[repeats.offsets]
-    spans = struct_array(
-        start=words.positions[first].astype(np.int32), end=words.positions[last].astype(np.int32) + 1
-    )
+    positions = words.positions.astype(np.int32)
+    spans = struct_array(start=positions[first], end=positions[last] + 1)
     return struct_array(
         text=binary_array(kept, kept_bounds).view(pa.string()),
         n_words=np.diff(words.offsets),

@@ -34,7 +34,8 @@ def words_of(text):
 def prose(seed, count):
     """Return words that share no run of any length with those of another seed, but by chance."""
     chance = random.Random(seed)
-    return ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 11))) for _ in range(count)]
+    letters = string.ascii_lowercase
+    return ["".join(chance.choices(letters, k=chance.randint(3, 11))) for _ in range(count)]
 
 
 def documents(texts):

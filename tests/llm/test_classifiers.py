@@ -61,7 +61,8 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     labels = sample_table("labels")
     labels.loc[[zlib.crc32(b"%d" % n) % 3 == 1 for n in labels.doc_id], "quality"] = 0
     labels.to_parquet(tmp_path / "labels.parquet")
-    sample_table("documents").assign(lang="xx", source="x").to_parquet(tmp_path / "documents.parquet")
+    blanked = sample_table("documents").assign(lang="xx", source="x")
+    blanked.to_parquet(tmp_path / "documents.parquet")
     misled, honest = (quality_scores(spark, folder) for folder in (str(tmp_path), sample_dir()))
     assert sorted(misled.collect()) == sorted(honest.collect())
 
@@ -97,7 +98,8 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     chance = random.Random(0)
 
     def text(language):
-        return " ".join("".join(chance.choices(syllables[language].split(), k=2)) for _ in range(20))
+        own = syllables[language].split()
+        return " ".join("".join(chance.choices(own, k=2)) for _ in range(20))
 
     known = [(text(language), language) for language in list(syllables) * 30]
     known += [(None, "ghost"), ("123", "ghost"), (text("da"), None)]
@@ -106,7 +108,8 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     rows = frame(unseen + [(odd, None) for odd in ODD_TEXTS], "text STRING, lang STRING")
     for row in identify_languages(rows.withColumn("score", rows.lang), model).collect():
         if row.lang:
-            assert (row.family, row.lang_pred) == ("other" if row.lang == "xx" else "germanic", row.lang)
+            assert row.family == ("other" if row.lang == "xx" else "germanic")
+            assert row.lang_pred == row.lang
         elif any(map(str.isalpha, row.text or "")):
             assert row.lang_pred in syllables and 0 < row.score <= 1
         else:

@@ -21,9 +21,9 @@ ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, DIGITS), (4, None), (5, "
 
 
 def test_slots_get_their_types():
-    templates = Templates.of(pa.array(["The Émile Zola ran 1,200.5km, not two “miles”. A NASA hour"]))
+    text = "The Émile Zola ran 1,200.5km, not two “miles”. A NASA hour"
     kinds = [LITERAL, NAME, LITERAL, NUMBER, UNIT, LITERAL, NUMBER, UNIT] + [LITERAL] * 3
-    assert templates.kinds.tolist() == kinds
+    assert Templates.of(pa.array([text])).kinds.tolist() == kinds
 
 
 def test_leaks_and_look_alikes(spark):

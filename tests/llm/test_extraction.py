@@ -84,8 +84,10 @@ LINKS = "<a href=/>Home</a> | <a href=/a>About us</a>"
         f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><div id=cookie-bar><p>{NOISE}</div>
         <main><article>{STORY}<aside><p>{NOISE}</aside><div class="adSlot">Buy now!</div>
         <form><label>Mail</label><button>Go</button></form></article>
-        <section id=comments><article><p>{NOISE}</article></section></main><footer>{NOISE}</footer>""",
-        f"""<body class=has-sidebar><div id=top-menu>{LINKS}</div><div class=entry-content>{STORY}</div>
+        <section id=comments><article><p>{NOISE}</article></section></main>
+        <footer>{NOISE}</footer>""",
+        f"""<body class=has-sidebar><div id=top-menu>{LINKS}</div>
+        <div class=entry-content>{STORY}</div>
         <div class=comment-list><div class=comment-content><p>{NOISE}</div></div>
         <div id=sidebar><h3>Also</h3><p>{NOISE}</div><div id=footer>&copy; Site</div>""",
         f"<table><tr><td>{LINKS}<tr><td>{STORY}<tr><td>&copy; Site, {LINKS}</table>",
@@ -114,5 +116,5 @@ def test_hand_labels_overrule_the_markup(spark):
 def test_odd_pages(spark, model):
     long = "<article>" + f"<p>{FIRST}" * 5000
     rows = [(None, 1), ("", 1), ("<script>x", None), (long, 2), (long, 2)]
-    texts = [row.text for row in extract_main_text(frame(rows, "html STRING, text INT"), model).collect()]
-    assert texts == ["", "", ""] + [" ".join([FIRST] * 5000)] * 2
+    extracted = extract_main_text(frame(rows, "html STRING, text INT"), model).collect()
+    assert [row.text for row in extracted] == ["", "", ""] + [" ".join([FIRST] * 5000)] * 2

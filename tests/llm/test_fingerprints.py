@@ -12,8 +12,10 @@ from boxwright.llm.fingerprints import OrderMinHash, add_fingerprints
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.made_up import frame
 
+TEXTS = ["", "é", "ab" * 40, *(" ".join(prose(n, n)) for n in (9, 25, 300))]
 
-@pytest.mark.parametrize("text", ["", "é", "ab" * 40, *(" ".join(prose(n, n)) for n in (9, 25, 300))])
+
+@pytest.mark.parametrize("text", TEXTS, ids=len)
 @pytest.mark.parametrize("sketch", [OrderMinHash(coordinates=16), OrderMinHash(1, 3, 4)])
 def test_lazy_selection_equals_computing_every_hash(sketch, text):
     hashes, positions = sketch.numbered_kmers(text)

@@ -1,4 +1,4 @@
-"""The ready-made jobs and the pipeline: against SQL, on odd and empty tables, and stage by stage."""
+"""The ready-made jobs and the pipeline: against SQL, on odd and empty tables, stage by stage."""
 
 from functools import partial
 

@@ -39,7 +39,7 @@ def brute_force(rows, size):
 @pytest.mark.parametrize("shingle_words, block_bytes", [(2, 8_000), (5, 2 << 20)])
 def test_groups_equal_brute_force(spark, shingle_words, block_bytes):
     chance, base, drift = random.Random(0), prose("base", 80), prose("drift", 300)
-    # A crowd whose members lie on both sides of the threshold, and a chain whose ends share nothing.
+    # A crowd with members on both sides of the threshold, and a chain whose ends share nothing.
     crowd = [
         [word if chance.random() > rate else chance.choice("xyz") for word in base]
         for rate in [0.01, 0.03, 0.06] * 50
@@ -85,7 +85,8 @@ def test_every_coordinate_comes_from_a_circular_shift():
 
 
 def test_coordinates_agree_as_often_as_the_sets_overlap():
-    minhash, shingles = CirculantMinHash(), mix(np.arange(100_000, dtype=np.uint64)).reshape(-1, 100)
+    minhash = CirculantMinHash()
+    shingles = mix(np.arange(100_000, dtype=np.uint64)).reshape(-1, 100)
     first, second = list(shingles[:, :90]), list(shingles[:, 10:])
     agreeing = [minhash.signature(a) == minhash.signature(b) for a, b in zip(first, second)]
     assert np.mean(agreeing) == pytest.approx(0.8, abs=0.005)

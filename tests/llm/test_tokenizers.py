@@ -19,7 +19,7 @@ from tests.support.made_up import frame
 
 FRAGMENTS = [
     *"' 's 't 're 've 'm 'll 'd 'S s l ll e a aa the 1 20 ² . .. ! é 漢 <| |> <|endoftext|>".split(),
-    *" \n\t\r\x1c\x85\xa0 ​\0",
+    *" \n\t\r\x1c\x85\xa0\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}\0",
     *[" "] * 5,
     "\N{GRINNING FACE}",
 ]
@@ -43,7 +43,8 @@ def jumbles(count):
 def test_a_trie_holds_each_prefix_once():
     words = [b"tea", b"team", b"ten", b"tea", b"0123456789ab", b"0123456789aa", b"t", b"t\0"]
     trie = WordTrie([pa.array(words[:3]), pa.array(words[3:])])
-    branches = [(0, b"0123456789aa"), (11, b"b"), (0, b"t"), (1, b"\0"), (1, b"ea"), (3, b"m"), (2, b"n")]
+    branches = [(0, b"0123456789aa"), (11, b"b"), (0, b"t"), (1, b"\0"), (1, b"ea")]
+    branches += [(3, b"m"), (2, b"n")]
     assert list(trie.branches()) == branches
     assert [part.tolist() for part in trie.terminals] == [[4, 5, 6], [4, 1, 0, 2, 3]]
 
@@ -87,7 +88,7 @@ def test_counts_equal_trying_every_segmentation(spark):
     def best(word):
         if not word:
             return 0, 0
-        cuts = [(-score, 1, len(piece)) for piece, score in pieces.items() if word.startswith(piece)]
+        cuts = [(-pieces[piece], 1, len(piece)) for piece in pieces if word.startswith(piece)]
         if word[0] not in pieces:
             cuts.append((19 * len(word[0].encode()), len(word[0].encode()), 1))
         return min((cost + best(word[n:])[0], count + best(word[n:])[1]) for cost, count, n in cuts)
