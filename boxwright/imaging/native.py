@@ -47,8 +47,8 @@ class Pictures {
     static void decode(byte[] data) throws IOException {
         var input = ImageIO.createImageInputStream(new ByteArrayInputStream(data));
         var reader = ImageIO.getImageReaders(input).next();
-        reader.addIIOReadWarningListener((source, warning) -> {
-            if (warning.matches("(?i).*(truncated|premature).*")) throw new RuntimeException(warning);
+        reader.addIIOReadWarningListener((source, note) -> {
+            if (note.matches("(?i).*(truncated|premature).*")) throw new RuntimeException(note);
         });
         reader.setInput(input, true, true);
         var image = reader.read(0);

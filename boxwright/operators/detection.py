@@ -27,7 +27,7 @@ DETECTIONS = """detections ARRAY<STRUCT<class_id: INT, label_name: STRING, confi
 def detect_objects(
     pictures: DataFrame, load_model: ModelLoader, save: FileTarget | None = None
 ) -> DataFrame:
-    """Add each readable picture's array of ``detections``; ``save`` keeps a copy with them drawn."""
+    """Add each readable picture's ``detections``; ``save`` keeps a copy with them drawn."""
 
     def make_step() -> Step:
         model = load_model()

@@ -52,7 +52,7 @@ def with_neighbourhoods(
 
     def placed(rows: DataFrame, columns: list[str]) -> DataFrame:
         rooted = rows.join(roots, F.col("_node") == F.col("high"), "left")
-        return materialize(rooted.select(*columns, F.coalesce("low", "_node").alias("neighbourhood")))
+        return materialize(rooted.selectExpr(*columns, "coalesce(low, _node) AS neighbourhood"))
 
     anchored = detections.join(lowest.withColumnRenamed("low", "_node"), "detection_id")
     return placed(anchored, detections.columns), placed(boxes, truth.columns)

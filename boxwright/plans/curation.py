@@ -72,8 +72,8 @@ def fetch_objects(
         first = F.expr("min(IF(error IS NULL, split, NULL)) OVER (PARTITION BY image_id)")
         path = F.concat_ws("/", F.nullif("split", first), name)
         files = fetch(own, name).unionByName(fetch(shared, path))
-    saved = save_files(files, FileTarget(output, in_folder(PICTURE_FOLDER, "saved_as")), "file_data")
-    answers = write_table(saved, f"{output}/fetched")
+    target = FileTarget(output, in_folder(PICTURE_FOLDER, "saved_as"))
+    answers = write_table(save_files(files, target, "file_data"), f"{output}/fetched")
     failed = images.join(answers, IMAGE_KEY, "left").where("n_bytes IS NULL")
     reasons = failed.selectExpr(*IMAGE_KEY, "coalesce(error, 'no such object') AS error")
     write_report(reasons, output, "missing_objects")
@@ -195,7 +195,8 @@ def download_listed_images(lines: DataFrame, objects: ObjectStore, output: str)
     results = materialize(accepted.join(fetched, IMAGE_KEY, "left"))
     success_file = FileTarget(output, F.format_string("lists/%s_successful.txt", stem("file_path")))
     repeats = F.array_repeat(F.concat_ws("/", *IMAGE_KEY), F.col("n_lines").cast("int"))
-    write_line_files(results, success_file, F.when(F.isnotnull("n_bytes"), F.concat_ws("\n", repeats)))
+    success_lines = F.when(F.isnotnull("n_bytes"), F.concat_ws("\n", repeats))
+    write_line_files(results, success_file, success_lines)
     totals = (
         results.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_path")

@@ -252,5 +252,6 @@ def write_yolo_labels(labels: DataFrame, output: str) -> DataFrame:
     texts = chunks.groupBy(base_name("path").alias("file_name")).agg(
         F.array_join(in_order, "").alias("file_text")
     )
-    files = label_ops.label_file_classes(lines).withColumn("file_name", name).join(texts, "file_name")
-    return files.select("image_id", "file_name", "n_lines", "class_ids", "file_text")
+    files = label_ops.label_file_classes(lines).withColumn("file_name", name)
+    columns = "image_id", "file_name", "n_lines", "class_ids", "file_text"
+    return files.join(texts, "file_name").select(*columns)

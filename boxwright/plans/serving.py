@@ -31,9 +31,10 @@ def serve_uploads(
     spark = uploads.sparkSession
     claim_folder(output, "serve_uploads")
     requests = upload_ops.as_requests(drop_copies(uploads, "upload_id"))
-    marked = attach_marks(requests, labels, "upload_id").withColumn("is_known", F.col("n_boxes") > 0)
+    marked = attach_marks(requests, labels, "upload_id")
+    flagged = marked.withColumn("is_known", F.col("n_boxes") > 0)
     copies = _annotated_file(output, "upload_id")
-    scored = materialize(upload_ops.score_uploads(marked, load_model, copies))
+    scored = materialize(upload_ops.score_uploads(flagged, load_model, copies))
     concurrently(
         spark,
         lambda: FeedbackLog(spark, output).append(upload_ops.predicted_boxes(scored), "upload_id"),

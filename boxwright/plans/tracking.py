@@ -123,6 +123,7 @@ def log_training_runs(
         lambda: log.artifacts.insert_new(artifacts, RUN_KEY),
         lambda: log.models.insert_new(described, ["model_name"]),
     )
-    added = versions.unionByName(imported.join(summaries, RUN_KEY, "left"), allowMissingColumns=True)
+    taken_over = imported.join(summaries, RUN_KEY, "left")
+    added = versions.unionByName(taken_over, allowMissingColumns=True)
     log.versions.append(added.withColumn("tags", version_tags(tags)))
     return versions.select(*RUN_KEY, "version", "stage", *RESULT_COLUMNS)

@@ -275,7 +275,7 @@ def select_best_model(
     """Name the weights to serve: those of the best tracked run, or else the default ones.
 
     A run competes with its last mAP50, and only if its log is sound and its weights exist. Always
-    returns one row. ``tracking`` is the ``output`` of ``log_training_runs``, to choose from its runs.
+    returns one row. To choose from what ``log_training_runs`` wrote, give that as ``tracking``.
     """
     if tracking is None:
         logs = runs.scan_metric_logs(read_table(spark, data_dir, "text_files"))

@@ -54,8 +54,8 @@ def log_and_serve_best_model(
     Runs logged by earlier calls compete too, whatever their stage. The log lies in ``tracking``,
     by default inside ``output``. Returns the detections, each with the run that made it.
     """
-    output, inputs = output or new_folder(spark, "log_and_serve_best_model"), Inputs(spark, data_dir)
-    tracking = tracking or f"{output}/tracking"
+    output = output or new_folder(spark, "log_and_serve_best_model")
+    inputs, tracking = Inputs(spark, data_dir), tracking or f"{output}/tracking"
     log_training_runs(inputs.run_files(run_folders), None, RunLog(spark, tracking))
     best = inputs.best_run(tracking).first()
     answers = serve_uploads(spark, data_dir, f"{output}/served", inputs.model_of(best, tracking))

@@ -71,7 +71,7 @@ def line_chunks(rows: DataFrame, path: Column, line: Column) -> DataFrame:
 
 
 def write_chunks(chunks: DataFrame, output: str) -> None:
-    """Write ``line_chunks``. A file has one writer, which streams them and so never holds it all."""
+    """Write ``line_chunks``. A file has one writer, which streams them and never holds it all."""
     folder = OutputFolder(output)
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -97,11 +97,11 @@ def stream_best_model(files: DataFrame, folder: str, interval: str | None = None
     history = Store(files.sparkSession, f"{folder}/run_history", _RUN_HISTORY)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = history.put(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        changed = history.put(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
         rivals = matching(history.read(), changed, ["experiment_id"])
-        ranked = best_run_per_experiment(last_by(rivals, TRACKED_RUN_KEY, ["batch_id"]).drop("n_rows"))
+        current = last_by(rivals, TRACKED_RUN_KEY, ["batch_id"]).drop("n_rows")
         others = report.latest(before=batch_id).join(changed, "experiment_id", "left_anti")
-        report.put(ranked.unionByName(others), batch_id)
+        report.put(best_run_per_experiment(current).unionByName(others), batch_id)
 
     runs = gather_evidence(scan_serving_evidence(files))
     return start_stream(runs, publish, folder, interval, mode="update")

@@ -13,8 +13,8 @@ def executed_steps(spark):
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     with log.open("rb") as packed:
         lines = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(packed))
-        starts = (line for line in lines if b"SQLExecutionStart" in line[:100] and line[-1:] == b"\n")
-        nodes = [json.loads(line)["sparkPlanInfo"] for line in starts]
+        starts = (line for line in lines if b"SQLExecutionStart" in line[:100])
+        nodes = [json.loads(line)["sparkPlanInfo"] for line in starts if line.endswith(b"\n")]
     steps = set()
     while nodes:
         node = nodes.pop()

@@ -124,8 +124,8 @@ def test_only_accepted_manifests_are_fetched(run):
     places["train/a3"] = "a3"
     copies = {f"{place}.jpg": FILES[f"{key}.jpg"] for key, place in places.items()}
     assert files_in(output / "data") == copies
-    lists = {name: sorted(data.decode().split()) for name, data in files_in(output / "lists").items()}
-    assert lists == {
+    lists = files_in(output / "lists").items()
+    assert {name: sorted(data.decode().split()) for name, data in lists} == {
         "good_successful.txt": sorted([*places, "train/a1"]),
         "empty_successful.txt": [],
         "null_successful.txt": [],

@@ -76,7 +76,7 @@ def test_a_wide_crowd_falls_into_neighbourhoods_with_the_same_matches(spark, tmp
         left, top = (edge + size * chance.uniform(-0.2, 0.2) for edge in (x, y))
         return left, top, *(edge + size * chance.uniform(0.6, 1.5) for edge in (left, top))
 
-    spots = [(chance.uniform(-50, 999), chance.uniform(0, 999), chance.uniform(2, 40)) for _ in range(99)]
+    spots = [(*chance.sample(range(-50, 999), 2), chance.uniform(2, 40)) for _ in range(99)]
     spots += spots[:1] * 60
     boxes = [near(*spot) for spot in spots * 2]
     data_dir = write_folder(

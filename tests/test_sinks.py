@@ -210,11 +210,12 @@ def test_a_reload_resizes_only_what_has_changed(spark, tmp_path):
 
 
 def test_other_targets_are_exported_under_their_own_names(spark, data_dirs, tmp_path):
-    curation.curate_load_export(spark, data_dirs["awkward"], str(tmp_path), targets=["scarf", "person"])
-    assert yaml.safe_load((tmp_path / "dataset/data.yaml").read_text())["names"] == ["Scarf", "Person"]
-    lines = b"".join(files_in(tmp_path / "dataset/labels").values()).splitlines()
+    targets, dataset = ["scarf", "person"], tmp_path / "dataset"
+    curation.curate_load_export(spark, data_dirs["awkward"], str(tmp_path), targets=targets)
+    assert yaml.safe_load((dataset / "data.yaml").read_text())["names"] == ["Scarf", "Person"]
+    lines = b"".join(files_in(dataset / "labels").values()).splitlines()
     assert {line.split()[0] for line in lines} == {b"0", b"1"}
-    assert {data[:3] for data in files_in(tmp_path / "dataset/images").values()} == {b"\xff\xd8\xff"}
+    assert {data[:3] for data in files_in(dataset / "images").values()} == {b"\xff\xd8\xff"}
 
 
 def test_a_subset_of_a_real_folder_points_to_its_validation_split(spark, run, tmp_path):
@@ -223,7 +224,8 @@ def test_a_subset_of_a_real_folder_points_to_its_validation_split(spark, run, tm
         spark, whole.data_dir, str(tmp_path), source=str(whole.output), size=2
     )
     assert subset.count() == len(files_in(whole.output / "images"))
-    assert yaml.safe_load((tmp_path / "data.yaml").read_text())["val"] == f"{whole.output}/images/val"
+    descriptor = yaml.safe_load((tmp_path / "data.yaml").read_text())
+    assert descriptor["val"] == f"{whole.output}/images/val"
     for part in ("images", "labels"):
         copies = files_in(tmp_path / part)
         assert len(copies) == 2 and copies.items() <= files_in(whole.output / part).items()

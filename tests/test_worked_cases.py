@@ -27,7 +27,7 @@ def boxes(*rows):
 
 def test_confidence_curves(result):
     truth = [("a", 0.0, 0.2, 0.0, 1.0, "Car", 1.0), ("a", 0.8, 1.0, 0.0, 1.0, "Car", 1.0)]
-    # A hit, its less confident twin, a miss, a hit on the second box, and one that cannot be ranked.
+    # A hit, its less confident twin, a miss, a hit on the second box, and one without a rank.
     found = [(0.9, 0), (0.7, 0), (0.5, 4), (0.3, 8), (NAN, 8)]
     detections = [(n, "m", "a", 10, 10, 0, c, x, 0, x + 2, 10) for n, (c, x) in enumerate(found)]
     rows = result("confidence_curves", vehicle_labels=truth, model_detections=detections)
@@ -156,7 +156,7 @@ def test_scan_media_files(result):
 def test_dedupe_labels(result):
     car, vague = ("a", 0.1, 0.2, 0.3, 0.4, "Car"), ("a", None, 0.2, 0.3, 0.4, None)
     padded = (*car[:-1], "Car ")
-    labels = [(*car, 1.0), (*car, 1.0), (*car, None), (*vague, None), (*vague, None), (*padded, 1.0)]
+    labels = [(*car, 1.0), (*vague, None)] * 2 + [(*car, None), (*padded, 1.0)]
     expected = [(*car, 3, 2), (*vague, 2, 1), (*padded, 1, 1)]
     assert_same_rows(result("dedupe_labels", vehicle_labels=labels), expected)
 
