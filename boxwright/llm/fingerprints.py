@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.llm.arrays import ODD, combine, mix, starts_run
+from boxwright.llm.arrays import ODD, combine, starts_run
 from boxwright.llm.texts import whole_text
 
 _HEX_DIGITS = 8
@@ -50,14 +50,10 @@ class OrderMinHash:
 
     def likeness(self, first: Column, second: Column) -> Column:
         """Return the share of coordinates in which two fingerprints agree; null if one is null."""
-        starts = F.lit(list(range(1, _HEX_DIGITS * self.coordinates, _HEX_DIGITS)))
-
-        def agrees(start: Column) -> Column:
-            left = F.substring(first.cast("binary"), start, _HEX_DIGITS)
-            return left == F.substring(second.cast("binary"), start, _HEX_DIGITS)
-
-        share = F.size(F.filter(starts, agrees)) / self.coordinates
-        return F.when(first.isNotNull() & second.isNotNull(), share)
+        coordinate = F.lit(f".{{{_HEX_DIGITS}}}")
+        left, right = (F.regexp_extract_all(side, coordinate, 0) for side in (first, second))
+        agreements = F.array_remove(F.zip_with(left, right, lambda a, b: a == b), False)
+        return F.array_size(agreements) / self.coordinates
 
     def of_text(self, text: str) -> str:
         """Return the fingerprint of one text, for example to look it up in a table."""

@@ -70,9 +70,10 @@ def test_odd_rows_each_get_a_result(spark, tmp_path):
         benchmark=[(None, None), (1, ""), (1, "")],
         pages=[(n, None, text) for n, text in zip(ids, texts)],
     )
-    one_per_id = {"near_duplicate_groups", "repeated_passages", "pipeline"}
+    # The jobs that compare documents fold the repeated row; the pipeline also drops the second tie.
+    folded = {"near_duplicate_groups": 1, "repeated_passages": 1, "pipeline": 2}
     counts = {name: len(rows) for name, rows in results(spark, data_dir).items()}
-    assert counts == {name: len(ids) - (name in one_per_id) for name in JOBS}
+    assert counts == {name: len(ids) - folded.get(name, 0) for name in JOBS}
 
 
 def test_each_stage_takes_out_its_own_kind_and_leaves_the_rest(spark, tmp_path):
