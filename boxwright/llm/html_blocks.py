@@ -6,8 +6,10 @@ unclosed, close twice, or be cut off.
 
 import html
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 # The attribute by which a labelled page marks its main elements. It is never a feature.
 MAIN_MARK = "data-main"
@@ -45,6 +47,7 @@ REGION_WORDS = {
     "comments": "comment comments reply replies discussion responses",
     "hidden": "hidden",
 }
+_CLUTTER = frozenset(REGION_WORDS) - {"article", "main"}
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
@@ -65,33 +68,51 @@ _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element, with what it inherits from its ancestors."""
+    """A block-level element, with what it inherits from its ancestors and the blocks it spans.
+
+    Its ``division`` is the nearest ancestor that divides the page. Siblings of the same class are
+    one division, and a nameless ``div`` with a single block is just a paragraph.
+    """
 
     tag: str = "body"
     parent: "Element | None" = field(default=None, repr=False)
-    division: "Element | None" = field(default=None, repr=False)
+    article: "Element | None" = field(default=None, repr=False)
+    division: int = 0
     regions: frozenset[str] = frozenset()
     nearest_region: str = ""
+    is_named: bool = False
     is_marked: bool = False
+    first_block: int = 0
+    end_block: int = sys.maxsize
 
-    def child(self, tag: str, attributes: str) -> "Element":
+    def child(self, tag: str, attributes: str, first_block: int) -> "Element":
         """Open an element inside this one."""
-        names, is_marked = [tag], self.is_marked
+        names, kind, is_marked = [tag], "", self.is_marked
         for name, value in _ATTRIBUTE.findall(attributes):
             name = name.lower()
             if name in ("class", "id", "role", "itemprop"):
                 names += map(str.lower, _NAME_PART.findall(value))
+                kind += value
             elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
                 names.append("hidden")
             is_marked |= name == MAIN_MARK
         # In a name such as "comment-content", the more telling word counts.
         own = sorted({_REGION_OF[name] for name in names if name in _REGION_OF})
-        own = [region for region in own if region not in ("article", "main")] or own
-        regions = self.regions.union(own, [f"<{tag}>"] * (tag in _REGION_OF))
-        nearest = own[0] if own else self.nearest_region
-        element = Element(tag, self, self.division, regions, nearest, is_marked)
-        if tag not in _TEXT_LEVEL:
-            element.division = element
+        own = [region for region in own if region in _CLUTTER] or own
+        division = hash((self.division, tag, kind or first_block))
+        element = Element(
+            tag,
+            self,
+            self.article,
+            self.division if tag in _TEXT_LEVEL else division,
+            self.regions.union(own, [f"<{tag}>"] * (tag in ("article", "main"))),
+            own[0] if own else self.nearest_region,
+            bool(kind),
+            is_marked,
+            first_block,
+        )
+        if tag == "article":
+            element.article = element
         return element
 
 
@@ -118,6 +139,9 @@ def leaf_blocks(page: str) -> list[Block]:
 
     def close() -> str:
         nonlocal current
+        current.end_block = len(blocks)
+        if current.tag == "div" and not current.is_named and len(blocks) == current.first_block + 1:
+            current.division = current.parent.division
         closed, current = current.tag, current.parent
         open_tags[closed] -= 1
         return closed
@@ -141,7 +165,7 @@ def leaf_blocks(page: str) -> list[Block]:
             elif tag not in _CHILDLESS:
                 while current.tag == "p" or current.tag in _ENDED_BY.get(tag, ()):
                     close()
-                current = current.child(tag, markup["attributes"])
+                current = current.child(tag, markup["attributes"], len(blocks))
                 open_tags[tag] += 1
     pieces.append(_decoded(page[position:]))
     end_block()
@@ -155,63 +179,89 @@ def _decoded(text: str) -> str:
 
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """Describe each block by its ancestors, its text, and its place among the others."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element.division] += len(block.text) * (1 - block.link_share)
+    sizes, prose = [len(block.text) * (1 - block.link_share) for block in blocks], Counter()
+    for block, size in zip(blocks, sizes):
+        prose[block.element.division] += size
     most = max(prose.values(), default=0) or 1
-    # The headline is the last first-level heading before the page's main run of prose gets going.
-    headline = None
-    for number, block in enumerate(blocks):
-        if block.element.tag == "h1":
-            headline = number
-        elif prose[block.element.division] == most and headline is not None:
-            break
-    headed = None if headline is None else blocks[headline].element.division
-    features = []
+    headline = _headline(blocks, [prose[block.element.division] == most for block in blocks])
+    story = None if headline is None else _story(blocks[headline].element, sizes)
+    # A name on a wrapper of the whole page, such as "with-sidebar", says nothing about a block.
+    everywhere = _CLUTTER.intersection(*(block.element.regions for block in blocks if story))
+    features, divisions = [], set()
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
+        nearest = "" if element.nearest_region in everywhere else element.nearest_region
+        if story and number >= headline:
+            divisions.add(element.division)
         features.append(
             [
                 "bias",
-                *element.regions,
-                f"nearest {element.nearest_region}",
+                *sorted(element.regions - everywhere),
+                f"nearest {nearest}",
                 f"tag {element.tag}",
-                f"tag {element.tag} in {element.nearest_region}",
-                f"{element.nearest_region} within article {'article' in element.regions}",
+                f"tag {element.tag} in {nearest}",
+                f"{nearest} within article {'article' in element.regions}",
                 f"parent {element.parent and element.parent.tag}",
                 f"length {min(len(text).bit_length(), 10)}",
                 f"links {round(block.link_share * 3)}",
                 f"ends sentence {text[-1] in '.!?'}",
                 f"copyright {'©' in text}",
                 f"prose {int(4 * prose[element.division] / most)}",
-                f"beside headline {headline is not None and element.division is headed}",
-                f"from headline {headline is not None and max(-1, min(number - headline, 1))}",
+                f"headline {number == headline}",
+                f"in story {story and story.first_block <= number < story.end_block}",
+                f"divisions since headline {story and min(len(divisions), 5)}",
             ]
         )
     return features
 
 
+def _headline(blocks: list[Block], is_densest: list[bool]) -> int | None:
+    """Find the last first-level heading before the division with the most prose gets going."""
+    headline = None
+    for number, block in enumerate(blocks):
+        if block.element.tag == "h1":
+            headline = number
+        elif is_densest[number] and headline is not None:
+            break
+    return headline
+
+
+def _story(headline: Element, sizes: list[float]) -> Element:
+    """Find the smallest element around the headline that has a fair part of the page's prose."""
+    before, story = [0, *accumulate(sizes)], headline.parent
+    while story.parent:
+        if before[min(story.end_block, len(sizes))] - before[story.first_block] >= before[-1] / 5:
+            break
+        story = story.parent
+    return story
+
+
 def block_joints(blocks: list[Block]) -> list[int]:
     """Return 1 for each block in the same division of the page as the block before, else 0."""
     divisions = [block.element.division for block in blocks]
-    return [int(n > 0 and division is divisions[n - 1]) for n, division in enumerate(divisions)]
+    return [int(n > 0 and division == divisions[n - 1]) for n, division in enumerate(divisions)]
 
 
 def block_labels(blocks: list[Block]) -> list[bool] | None:
     """Tell which blocks are main text, if the page says so.
 
-    It does by ``MAIN_MARK``, or else by an ``article`` or ``main`` element. Of what lies in that,
-    whatever names itself as another part of the page is left out, except the headline.
+    It does by ``MAIN_MARK``, or else by its longest ``article`` or its ``main`` element. Of what
+    lies in that, whatever names itself as another part of the page is left out, but the headline.
     """
-    if any(marks := [block.element.is_marked for block in blocks]):
+    elements = [block.element for block in blocks]
+    if any(marks := [element.is_marked for element in elements]):
         return marks
-    others = REGION_WORDS.keys() - {"article", "main"}
-    for holder in ("<article>", "<main>"):
-        labels = [
-            holder in element.regions
-            and element.regions.isdisjoint(others - {"header"} if element.tag == "h1" else others)
-            for element in (block.element for block in blocks)
-        ]
-        if any(labels):
-            return labels
-    return None
+    is_plain = [
+        element.regions.isdisjoint(_CLUTTER - {"header"} if element.tag == "h1" else _CLUTTER)
+        for element in elements
+    ]
+    articles = Counter()
+    for block, plain in zip(blocks, is_plain):
+        if plain and block.element.article:
+            articles[block.element.article] += len(block.text)
+    longest = max(articles, key=articles.get, default=None)
+    labels = [
+        plain and (element.article is longest if longest else "<main>" in element.regions)
+        for element, plain in zip(elements, is_plain)
+    ]
+    return labels if any(labels) else None

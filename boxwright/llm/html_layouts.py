@@ -21,6 +21,7 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_OTHER_PARAGRAPHS = ["<div>{}</div>", '<div class="text"><p>{}</p></div>']
 _FILLER = "Lorem ipsum dolor sit amet, consectetur adipiscing elit, sed do eiusmod tempor."
 
 
@@ -30,7 +31,8 @@ class Layout:
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self._paragraphs, self._random = paragraphs or [_FILLER], Random(seed)
         # How often a part is named by its tag, and otherwise by its class.
-        self._by_tag, self._by_class = self._random.choice([(1, 1), (0.5, 0.8), (0, 1), (0, 0.2)])
+        self._by_tag, self._by_class = self._random.choice([(1, 1), (0.5, 0.8), (0, 1), (0, 0.1)])
+        self._paragraph = self._random.choice(["<p>{}</p>"] * 6 + _OTHER_PARAGRAPHS)
 
     def page(self) -> str:
         """Return the page's markup."""
@@ -69,7 +71,8 @@ class Layout:
                 return f"<p {MAIN_MARK}>{self._text(12)} {self._link(6)} {self._text(12)}</p>"
             case 5:
                 return f"<section {MAIN_MARK}>{self._leaf('h2', 6)}{self._leaf('p', 400)}</section>"
-        return self._leaf("p", self._random.choice([4, 400, 400, 400]), MAIN_MARK)
+        text = self._text(self._random.choice([4, 400, 400, 400]))
+        return self._paragraph.replace(">", f" {MAIN_MARK}>", 1).format(text)
 
     def _clutter(self, region: str) -> str:
         times = range(self._random.randint(1, 4))
@@ -94,7 +97,8 @@ class Layout:
         if region in _SEMANTIC_TAGS and self._chance(self._by_tag):
             return f"<{_SEMANTIC_TAGS[region]}>{content}</{_SEMANTIC_TAGS[region]}>"
         is_named = region == "hidden" or self._chance(self._by_class)
-        name = self._random.choice(REGION_WORDS[region].split()) if is_named else "box"
+        names = REGION_WORDS[region].split() if is_named else [f"box{n}" for n in range(99)]
+        name = self._random.choice(names)
         tag = self._random.choice(["div", "div", "div", "section", "td"])
         part = f'<{tag} class="{name}">{content}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
