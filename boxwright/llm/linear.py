@@ -3,12 +3,14 @@
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.functions.classes import lookup
 from boxwright.llm.arrays import offsets_of, ranges, segment_sums, starts_run
 from boxwright.runtime import materialize
 
+_MAX_CLASSES = 1024
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
 _CALIBRATION_FOLDS = 5
@@ -21,7 +23,8 @@ def draw_examples(
 
     The label is a column of ``texts``, or else of ``labels``, which is joined on ``key``. Copies of
     a text count once per label, and null is no label. The draw is made on digests, so no text is
-    shuffled, and only the digests of the bounded sample are broadcast.
+    shuffled, and only the digests of the bounded sample are broadcast. A column with more than
+    1,024 different labels is refused.
     """
     digest = F.xxhash64("text").alias("digest")
     sized = texts.select("*", digest, F.octet_length("text").alias("size")).drop("text")
@@ -31,17 +34,17 @@ def draw_examples(
         .select("label", "digest", "size")
         .distinct()
     )
-    # Thinning a class to twice its bounds first keeps the window over it small.
+    # Each class is thinned to twice its bounds by a filter, and then cut to them exactly.
     share = F.least(rows_per_class / F.count("*"), bytes_per_class / (F.sum("size") + 1))
-    shares = candidates.groupBy("label").agg((2 * share).alias("share"))
-    so_far = Window.partitionBy("label").orderBy("digest")
-    drawn = (
-        candidates.join(shares, "label")
-        .where(F.col("digest") / 2.0**64 + 0.5 <= F.col("share"))
-        .withColumns({"rows": F.count("*").over(so_far), "bytes": F.sum("size").over(so_far)})
-        .where((F.col("rows") <= rows_per_class) & (F.col("bytes") <= bytes_per_class))
-    )
-    wanted = F.broadcast(drawn.select("label", "digest"))
+    shares = candidates.groupBy("label").agg(2 * share).take(_MAX_CLASSES + 1)
+    if len(shares) > _MAX_CLASSES:
+        raise ValueError(f"there are more than {_MAX_CLASSES} different labels")
+    thinned = candidates.where(F.col("digest") / 2.0**64 + 0.5 <= lookup(dict(shares), "label"))
+    ordered = thinned.toArrow().sort_by("digest")
+    sizes = ordered.to_pandas().groupby("label")["size"]
+    fits = (sizes.cumcount() < rows_per_class) & (sizes.cumsum() <= bytes_per_class)
+    drawn = texts.sparkSession.createDataFrame(ordered.filter(fits.to_numpy()), thinned.schema)
+    wanted = F.broadcast(drawn.drop("size"))
     return texts.select(digest, "text").join(wanted, "digest").select("label", "text").distinct()
 
 
