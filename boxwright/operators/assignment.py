@@ -1,6 +1,6 @@
 """One-to-one matching: detections, in rank order, each take the best box that is still free.
 
-A *contest* is one model's detections of one image and class. A crowded one is first cut into
+A *contest* is one model's detections of one image and class. A very large one is first cut into
 neighbourhoods, which are independent contests. A small contest is settled by one pass over its
 overlapping pairs. In one that is still large, the boxes are cut into blocks and each block's
 detections into *turns* of consecutive ranks, and all turns are played side by side:
@@ -55,8 +55,10 @@ def match_one_to_one(
     players = detections.select(*_CONTEST, *RANK, *CORNERS)
     crowded = crowded_scenes(players, truth, SCENE, limits)
     if crowded is not None and min_iou >= LEAST_IOU:
-        players, truth = _cut_up(players, truth, crowded, min_iou)
-        crowded = crowded_scenes(players, truth, SCENE, limits)
+        beyond_one_task = crowded.where(F.col("n_rows") > limits.lookups_per_task)
+        if not beyond_one_task.isEmpty():
+            players, truth = _cut_up(players, truth, beyond_one_task, min_iou)
+            crowded = crowded_scenes(players, truth, SCENE, limits)
     if crowded is None:
         matches = _settle_small(players, truth, min_iou)
     else:

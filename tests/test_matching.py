@@ -90,7 +90,8 @@ def test_a_wide_crowd_falls_into_neighbourhoods_with_the_same_matches(spark, tmp
     detections, truth = inputs(spark, data_dir)
     placed, _ = with_neighbourhoods(rankable(detections), truth, SCENE, 0.5)
     assert placed.select("neighbourhood").distinct().count() > 60
-    paired = match_one_to_one(rankable(detections), truth, limits=SceneLimits(crowd=32))
+    limits = SceneLimits(crowd=32, lookups_per_task=100)
+    paired = match_one_to_one(rankable(detections), truth, limits=limits)
     columns = ["detection_id", "model_id", "image_id", "is_matched", "iou", *COORDINATES]
     expected = BruteForce(data_dir).match_detections_one_to_one()
     assert_same_rows(paired.select(columns).collect(), expected)
