@@ -6,6 +6,7 @@ which the merges keep apart from the last token before it. The distinct pre-toke
 go into a trie, and a depth-first walk hands these last tokens down from parent to child.
 """
 
+import base64
 import json
 import math
 import re
@@ -89,6 +90,15 @@ class BpeTokenizer:
             {token["content"].encode(): token["id"] for token in added},
         )
 
+    @classmethod
+    def from_ranks(cls, path: str) -> "BpeTokenizer":
+        """Read a ``tiktoken`` file of ranks, to be used with the GPT-2 rule for pre-tokens."""
+        lines = map(bytes.split, Path(path).read_bytes().splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        # Of all ways to cut a token in two, the constructor keeps the one that encoding reaches.
+        cuts = [(t[:n], t[n:]) for t in sorted(ranks, key=ranks.get) for n in range(1, len(t))]
+        return cls(ranks, [(head, tail) for head, tail in cuts if {head, tail} <= ranks.keys()], {})
+
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """Return the token ids of a whole text; a null or empty text has none.
 

@@ -1,5 +1,6 @@
 """BPE and unigram counts against the ``tokenizers`` library and against brute force."""
 
+import base64
 import math
 import random
 import struct
@@ -8,6 +9,7 @@ from functools import cache
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from boxwright.llm.bpe import BpeTokenizer
@@ -61,6 +63,17 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(spark, bpe, library
     assert [row.text for row in rows] == texts
 
 
+def test_a_file_of_ranks_encodes_as_in_tiktoken(spark):
+    path = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    rule = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    encoding = tiktoken.Encoding("own", pat_str=rule, mergeable_ranks=ranks, special_tokens={})
+    texts = [*jumbles(1000), *sample_table("documents").text[:100]]
+    rows = documents(texts).select("doc_id", BpeTokenizer.from_ranks(path).encode("text")).collect()
+    assert [ids for _, ids in sorted(rows)] == list(map(encoding.encode_ordinary, texts))
+
+
 def test_packed_ids_are_little_endian_words(spark, bpe):
     packed = bpe.encode("text", packed=True)
     rows = documents(["Hello world", None]).select("doc_id", packed, bpe.decode(packed)).collect()
