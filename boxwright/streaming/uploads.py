@@ -32,11 +32,12 @@ def stream_upload_feedback(
     spark = uploads.sparkSession
     feedback = FeedbackLog(spark, folder)
     # What was logged before this start includes any batch that is about to be replayed.
-    earlier = feedback.table.loads() and materialize(feedback.read("upload_id").select("upload_id"))
+    logged = feedback.read("upload_id").select("upload_id")
+    earlier = materialize(logged) if feedback.table.loads() else None
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         requests = materialize(upload_ops.as_requests(batch))
-        if earlier:
+        if earlier is not None:
             requests = without_known(requests, earlier, ["upload_id"])
         boxes = matching(labels.where(has_coordinates()), requests, ["image_id"])
         known = requests.join(boxes, "image_id", "left_semi")
