@@ -53,6 +53,17 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def exactly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is wanted, for rows that are costly to move.
+
+    Few keys slip through ``likely_among`` if few are wanted or if nearly all are. Those are then
+    broadcast too, and no row is shuffled.
+    """
+    likely = likely_among(rows, wanted, key)
+    strays = broadcast_if_small(likely.select(key).join(wanted, key, "left_anti"))
+    return likely.join(strays, key, "left_anti")
+
+
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep any one row of each key, for rows that are costly to move. Only copies are shuffled."""
     copied = oversized_groups(rows, [key], 1)

@@ -18,7 +18,13 @@ from boxwright.operators.pictures import (
     resize_pictures,
     unreadable,
 )
-from boxwright.operators.skew import drop_superseded, first_by, last_by
+from boxwright.operators.skew import (
+    drop_superseded,
+    exactly_among,
+    first_by,
+    last_by,
+    likely_among,
+)
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
@@ -85,23 +91,25 @@ def load_image_store(
     resized straight into the store. Returns each stored image with what happened to it and its
     label counts.
     """
-    files = pictures.select("file_path", "image_data")
     before = store.images.read().select(*_SOURCE)
+    # What the encoder makes of a blank picture stands for the size, the format and the quality.
     recipe = hashlib.sha256(encoder(np.zeros((*reversed(size), 3), np.uint8))).hexdigest()
     digest = F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
+    files = pictures.select("image_id", "file_path", digest, "image_data")
     offers = materialize(
-        pictures.select("image_id", "file_path", digest)
+        files.drop("image_data")
         .join(before.withColumn("is_stored", F.lit(True)), _SOURCE, "left")
         .withColumn("has_twin", F.count("*").over(Window.partitionBy("image_id")) > 1)
     )
 
     def damaged(among: DataFrame) -> DataFrame:
-        return unreadable(check_pictures(files.join(among, "file_path", "left_semi")), "file_path")
+        few = likely_among(files, among, "file_path").join(among, "file_path", "left_semi")
+        return unreadable(check_pictures(few.select("file_path", "image_data")), "file_path")
 
     damaged_twins = materialize(damaged(offers.where("has_twin AND is_stored IS NULL")))
     contenders = offers.join(damaged_twins, "file_path", "left_anti")
     winners = materialize(last_by(contenders, ["image_id"], ["file_path"]))
-    changed = files.join(winners.where("is_stored IS NULL"), "file_path")
+    changed = exactly_among(files, winners.where("is_stored IS NULL"), "file_path")
     store.images.upsert(readable(resize_pictures(changed, size, encoder)))
 
     loaded = winners.join(store.images.read().drop("image_data"), _SOURCE)

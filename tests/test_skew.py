@@ -57,6 +57,12 @@ def test_unwanted_rows_are_dropped_before_any_shuffle(spark, configure):
     assert "hashpartitioning(key" not in likely._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_full_filter_still_gives_exactly_the_wanted_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_FILTER_WORDS", 2)
+    kept = skew.exactly_among(spark.range(1000), spark.range(0, 2000, 3), "id")
+    assert sorted(row.id for row in kept.collect()) == list(range(0, 1000, 3))
+
+
 def test_one_of_several_copies_stays(spark):
     rows = frame([("a", 1), ("a", 1), ("a", 1), ("b", 2)], "key STRING, value INT")
     assert_same_rows(skew.drop_copies(rows, "key").collect(), [("a", 1), ("b", 2)])
