@@ -7,13 +7,18 @@ listing those pairs:
 2. The others that share a bucket gather in crowds around their smallest bucket mate. Each crowd is
    dealt into blocks of bounded size, twice over, and verified block by block. That links up even
    a huge group of copies in time linear in its size.
-3. A bucket whose documents now lie in one component needs no more work. In the other buckets,
-   the documents outside the largest component meet everyone, a pair of blocks at a time.
+3. A bucket whose documents now lie in one component needs no more work. The others form new
+   crowds around their largest component; its members are insiders, and the rest outsiders.
+4. Crowds with many outsiders are dealt again for as long as that takes most of them in. Then the
+   outsiders leave that have too many shingles of their own to match anyone.
+5. The remaining outsiders meet everyone in their crowd, a pair of blocks at a time.
 
 A block or pair of blocks is a tile. It is one task's work and yields one link per document at most.
 """
 
+import math
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +30,14 @@ from boxwright.llm.identity import keyed_texts, one_row_per_id
 from boxwright.llm.minhash import CirculantMinHash, overlaps, shingle_sets
 from boxwright.llm.texts import list_array, map_portions
 from boxwright.operators.components import connected_components
-from boxwright.runtime import materialize, releases_scratch
+from boxwright.operators.skew import as_lookup
+from boxwright.runtime import broadcast_if_small, empty_table, materialize, releases_scratch
 
 # A block holds at most about this many documents, however short they are.
 _BLOCK_ROWS = 768
+# Up to this many blocks of outsiders, meeting them all costs a crowd less than thinning them out.
+_FEW_BLOCKS = 4
+_LINKS = "high bigint, low bigint"
 
 
 @releases_scratch
@@ -50,6 +59,7 @@ def group_near_duplicates(
     A null or blank text has no shingles and is linked with nothing. Rows that share an id count
     as one document with the smallest of their texts. A row without an id is kept, in no component.
     """
+    ratio = Fraction(threshold).limit_denominator(10_000)
     texts = keyed_texts(one_row_per_id(documents, id_column, text_column), id_column, text_column)
     sketches = materialize(_sketches(texts, shingle_words, minhash))
     comparable = sketches.where(F.col("doc").isNotNull() & (F.col("n_shingles") > 0))
@@ -63,6 +73,7 @@ def group_near_duplicates(
     )
     members = materialize(_with_first_sharer(banded, "bucket"))
     crowds = members.groupBy("doc").agg(F.min("first").alias("crowd"))
+    crowds = sketches.select("doc", "n_shingles").join(crowds.hint("shuffle_hash"), "doc")
     share_of_block = F.least(F.octet_length("text") / block_bytes + 1 / _BLOCK_ROWS, F.lit(1))
     candidates = materialize(
         texts.join(crowds.hint("shuffle_hash"), "doc").withColumn("weight", share_of_block)
@@ -70,10 +81,21 @@ def group_near_duplicates(
 
     def verified(seats: DataFrame) -> DataFrame:
         tiles = candidates.select("doc", "text").join(seats.hint("shuffle_hash"), "doc")
-        return _links_in_tiles(tiles, shingle_words, threshold)
-
-    roots = connected_components(verified(_mingling_seats(candidates)))
-    late_links = materialize(verified(_remaining_seats(members, candidates, roots)))
+        return _links_in_tiles(tiles, shingle_words, ratio)
+
+    roots = empty_table(documents.sparkSession, _LINKS)
+    large, outsiders = candidates.withColumn("component", F.col("doc")), math.inf
+    for turn in count():
+        roots = connected_components(roots.union(verified(_mingling_seats(large, turn))))
+        unsettled = _unsettled_crowds(members, candidates, roots)
+        large = _with_many_outsiders(unsettled)
+        before, outsiders = outsiders, large.where(_is_outsider()).count()
+        if not 0 < outsiders < before / 2:
+            break
+    if outsiders:
+        loners = _loners(large, candidates, shingle_words, ratio)
+        unsettled = materialize(unsettled.join(loners, ["crowd", "doc"], "left_anti"))
+    late_links = materialize(verified(_remaining_seats(unsettled)))
     if not late_links.isEmpty():
         roots = connected_components(roots.union(late_links))
 
@@ -119,7 +141,8 @@ def _sketches(texts: DataFrame, shingle_words: int, minhash: CirculantMinHash) -
 def _with_first_sharer(rows: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose key another row has too, and add its smallest ``doc`` as ``first``."""
     keys = rows.groupBy(key).agg(F.min("doc").alias("first"), F.count("*").alias("rows"))
-    return rows.join(keys.where(F.col("rows") > 1).drop("rows").hint("shuffle_hash"), key)
+    shared = as_lookup(keys.where(F.col("rows") > 1).drop("rows"))
+    return rows.join(shared.hint("shuffle_hash"), key)
 
 
 def _blocks_for(weight: Column) -> Column:
@@ -127,24 +150,26 @@ def _blocks_for(weight: Column) -> Column:
     return F.ceil(F.coalesce(F.sum(weight.cast("decimal(8, 6)")), F.lit(0))).cast("long")
 
 
-def _mingling_seats(candidates: DataFrame) -> DataFrame:
+def _is_outsider() -> Column:
+    return F.col("component") != F.col("crowd")
+
+
+def _mingling_seats(crowds: DataFrame, turn: int) -> DataFrame:
     """Seat each document in a block of its crowd, and in another if the crowd fills several."""
-    sizes = candidates.groupBy("crowd").agg(
+    sizes = crowds.groupBy("crowd").agg(
         _blocks_for(F.col("weight")).alias("blocks"), F.count("*").alias("rows")
     )
     deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    block = F.pmod(F.xxhash64("deal", "doc"), "blocks")
+    block = F.pmod(F.xxhash64(F.lit(turn), "deal", "doc"), "blocks")
     return (
-        candidates.select("doc", "crowd")
-        .join(sizes.where(F.col("rows") > 1), "crowd")
+        crowds.join(as_lookup(sizes.where(F.col("rows") > 1)), "crowd")
         .withColumn("deal", F.explode(deals))
-        .select("doc", F.xxhash64("crowd", "deal", block).alias("tile"))
-        .withColumn("component", F.col("doc"))
+        .select("doc", F.xxhash64("crowd", "deal", block).alias("tile"), "component")
     )
 
 
-def _remaining_seats(members: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
-    """Seat documents so that any two of one bucket and different components share a tile."""
+def _unsettled_crowds(members: DataFrame, candidates: DataFrame, roots: DataFrame) -> DataFrame:
+    """Gather the documents of each bucket with several components around the largest of them."""
     placed = candidates.join(roots, F.col("doc") == F.col("high"), "left").select(
         "doc", "weight", F.coalesce("low", "doc").alias("component")
     )
@@ -157,12 +182,58 @@ def _remaining_seats(members: DataFrame, candidates: DataFrame, roots: DataFrame
         .agg(largest.alias("crowd"), F.count("*").alias("components"))
         .where(F.col("components") > 1)
     )
-    crowds = materialize(
-        members.join(unsettled, "bucket").select("crowd", "doc", "component", "weight").distinct()
+    gathered = members.join(as_lookup(unsettled), "bucket")
+    return materialize(gathered.select("crowd", "doc", "component", "weight").distinct())
+
+
+def _with_many_outsiders(crowds: DataFrame) -> DataFrame:
+    blocks = _blocks_for(F.col("weight")).alias("blocks")
+    sizes = crowds.where(_is_outsider()).groupBy("crowd").agg(blocks)
+    large = broadcast_if_small(sizes.where(F.col("blocks") > _FEW_BLOCKS))
+    return crowds.join(large, "crowd", "left_semi")
+
+
+def _loners(
+    crowds: DataFrame, candidates: DataFrame, shingle_words: int, ratio: Fraction
+) -> DataFrame:
+    """Return the outsiders that provably match nobody in their crowd.
+
+    A document cannot share the shingles that it alone has in its crowd. At best it shares all its
+    others, with a partner as small as any in the crowd.
+    """
+
+    def explode(rows: pa.RecordBatch) -> dict:
+        sets = list(shingle_sets(rows["text"], shingle_words))
+        holders = rows.select(["crowd", "doc"]).take(np.repeat(range(len(sets)), [*map(len, sets)]))
+        shingles = np.concatenate(sets).view(np.int64)
+        return {"shingle": shingles, "crowd": holders["crowd"], "doc": holders["doc"]}
+
+    texts = candidates.select("doc", "text", "n_shingles")
+    members = texts.join(crowds.hint("shuffle_hash"), "doc")
+    unshared = (
+        map_portions(members, explode, "shingle bigint, crowd bigint, doc bigint")
+        .groupBy("crowd", "shingle")
+        .agg(F.min("doc").alias("doc"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("crowd", "doc")
+        .agg(F.count("*").alias("n_unshared"))
+    )
+    smallest = as_lookup(members.groupBy("crowd").agg(F.min("n_shingles").alias("smallest")))
+    shared = F.col("n_shingles") - F.col("n_unshared")
+    united = F.col("n_unshared") + F.greatest(shared, F.col("smallest"))
+    return (
+        members.where(_is_outsider())
+        .join(unshared, ["crowd", "doc"])
+        .join(smallest, "crowd")
+        .where(shared * ratio.denominator < united * ratio.numerator)
+        .select("crowd", "doc")
     )
 
+
+def _remaining_seats(crowds: DataFrame) -> DataFrame:
+    """Seat documents so that each outsider shares a tile with everyone else in its crowd."""
     # The outsiders of a crowd fill its first blocks. Two blocks of insiders need not meet.
-    is_outsider = F.col("component") != F.col("crowd")
+    is_outsider = _is_outsider()
     sizes = crowds.groupBy("crowd").agg(
         _blocks_for(F.when(is_outsider, F.col("weight"))).alias("outer"),
         _blocks_for(F.when(~is_outsider, F.col("weight"))).alias("inner"),
@@ -172,16 +243,15 @@ def _remaining_seats(members: DataFrame, candidates: DataFrame, roots: DataFrame
     partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
     tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
     return (
-        crowds.join(sizes, "crowd")
+        crowds.join(as_lookup(sizes), "crowd")
         .withColumn("partner", F.explode(partners))
         .where(F.col("partner") != block)
         .select("doc", tile.alias("tile"), "component")
     )
 
 
-def _links_in_tiles(tiles: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+def _links_in_tiles(tiles: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
     """Compare the full sets within each tile, and link the components that prove connected."""
-    ratio = Fraction(threshold).limit_denominator(10_000)
 
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("component")
@@ -191,7 +261,7 @@ def _links_in_tiles(tiles: DataFrame, shingle_words: int, threshold: float) -> D
         low = high[_first_reachable(shared * ratio.denominator >= united * ratio.numerator)]
         return pa.table({"high": high[high != low], "low": low[high != low]})
 
-    return tiles.groupBy("tile").applyInArrow(link, "high bigint, low bigint")
+    return tiles.groupBy("tile").applyInArrow(link, _LINKS)
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from boxwright.llm import near_duplicates
 from boxwright.llm.arrays import mix
 from boxwright.llm.minhash import CirculantMinHash, overlaps
 from boxwright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -54,6 +55,20 @@ def test_groups_equal_brute_force(spark, shingle_words, block_bytes):
     assert_same_rows(groups.collect(), brute_force(rows, shingle_words))
 
 
+def test_a_shared_template_does_not_make_everyone_meet_everyone(spark, monkeypatch):
+    def counted_seats(crowds):
+        seated.append(crowds.count())
+        return remaining_seats(crowds)
+
+    seated, remaining_seats = [], near_duplicates._remaining_seats
+    monkeypatch.setattr(near_duplicates, "_remaining_seats", counted_seats)
+    texts = [" ".join(prose("template", 100) + prose(n, 20)) for n in range(400)]
+    rows = list(enumerate([*texts, f"{texts[7]} and more"]))
+    groups = group_near_duplicates(frame(rows, DOCUMENTS), block_bytes=1_500)
+    assert_same_rows(groups.collect(), brute_force(rows, 5))
+    assert seated[0] < 100
+
+
 def test_the_threshold_itself_links(spark):
     at, below = prose("at", 101), prose("below", 101)
     texts = [" ".join(words) for words in (at, at[:81], below, below[:80])]
