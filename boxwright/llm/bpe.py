@@ -12,6 +12,7 @@ import math
 import re
 from array import array
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -28,6 +29,7 @@ from boxwright.llm.texts import (
     list_array,
     portion_udf,
     portions,
+    struct_array,
     whole_text,
 )
 from boxwright.llm.trie import TRIE_BYTES, PieceMatcher, WordTrie
@@ -105,13 +107,8 @@ class BpeTokenizer:
         They come as an array, or if ``packed`` as little-endian unsigned 32-bit numbers, the form
         that training shards have. A special token that stands in the text gets its own id.
         """
-
-        def compute(texts: pa.Array) -> pa.Array:
-            ids, offsets = self._encode(texts)
-            return binary_array(ids, 4 * offsets) if packed else list_array(ids, offsets)
-
-        result_type = "binary" if packed else "array<int>"
-        return portion_udf(compute, result_type, TRIE_BYTES)(whole_text(text))
+        compute = partial(self._encode, packed=packed)
+        return portion_udf(compute, _ids_type(packed), TRIE_BYTES)(whole_text(text))
 
     def decode(self, ids: Column | str) -> Column:
         """Return the text of token ids in either form, special tokens included.
@@ -121,8 +118,21 @@ class BpeTokenizer:
         """
         return F.make_valid_utf8(portion_udf(self._decode, "binary")(ids).cast("string"))
 
-    def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Return the ids of all texts, and each text's offset in them."""
+    def round_trip(self, text: Column | str, packed: bool = False) -> Column:
+        """Return a struct of a text's ``ids`` and what they give when ``decoded``.
+
+        This equals ``encode`` followed by ``decode``, but takes one Python worker instead of two.
+        """
+
+        def compute(texts: pa.Array) -> pa.Array:
+            ids = self._encode(texts, packed)
+            decoded = pa.concat_arrays([self._decode(ids[rows]) for rows in portions(ids)])
+            return struct_array(ids=ids, decoded=decoded.cast(pa.string()))
+
+        result_type = f"struct<ids: {_ids_type(packed)}, decoded: string>"
+        return portion_udf(compute, result_type, TRIE_BYTES)(whole_text(text))
+
+    def _encode(self, texts: pa.Array, packed: bool) -> pa.Array:
         words, bounds = zip(*(self._split(texts[rows]) for rows in portions(texts)))
         trie = WordTrie(list(words))
         encodings, offsets = self._encode_terminals(trie)
@@ -132,7 +142,8 @@ class BpeTokenizer:
             lengths = offsets[terminals + 1] - starts
             ids.append(encodings[ranges(starts, lengths)])
             counts.append(np.diff(offsets_of(lengths)[text_bounds]))
-        return np.concatenate(ids), offsets_of(np.concatenate(counts))
+        ids, offsets = np.concatenate(ids), offsets_of(np.concatenate(counts))
+        return binary_array(ids, 4 * offsets) if packed else list_array(ids, offsets)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Return the pre-tokens of texts, and each text's offset in them."""
@@ -209,6 +220,10 @@ class BpeTokenizer:
         return binary_array(data, bounds[offsets])
 
 
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
 def _byte_alphabet() -> dict[int, int]:
     """Map the characters that stand for unprintable bytes in a vocabulary file to those bytes."""
     unprintable = [*range(0x21), *range(0x7F, 0xA1), 0xAD]

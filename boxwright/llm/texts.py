@@ -1,5 +1,6 @@
 """Texts inside a task: portions of bounded size, and their words as arrays."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,7 +29,7 @@ def whole_text(text: Column | str) -> Column:
 def bound_arrow_batches(spark: SparkSession) -> None:
     """Send texts to Python in batches of 16 MB, unless the session says otherwise.
 
-    Chained Python steps each hold a batch, so Spark's default of 64 MB adds up on small executors.
+    A batch is held in several forms at once, so Spark's default of 64 MB strains small executors.
     """
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.set(setting, spark.conf.get(setting, "16m"))
@@ -80,9 +81,12 @@ def portion_udf(
     """Return a column function that applies ``compute`` to its values a portion at a time."""
 
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # A worker outlives its tasks, and a model of an earlier one may linger in reference cycles.
+        gc.collect()
         for values in batches:
             for rows in portions(values, limit):
                 yield compute(values[rows])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_portion, result_type)
 
