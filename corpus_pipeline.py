@@ -59,11 +59,12 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     A null text is encoded as the empty one, without tokens.
     """
     bound_arrow_batches(spark)
-    codec = BpeTokenizer.from_file(tokenizer_path(TOKENIZER))
-    return docs.withColumn("token_ids", codec.encode("text")).withColumns(
+    coded = BpeTokenizer.from_file(tokenizer_path(TOKENIZER)).round_trip("text")
+    return docs.withColumns(
         {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": codec.decode("token_ids") == F.coalesce("text", F.lit("")),
+            "token_ids": coded["ids"],
+            "n_tokens": F.size(coded["ids"]).cast("long"),
+            "round_trips": coded["decoded"] == F.coalesce("text", F.lit("")),
         }
     )
 
