@@ -14,6 +14,7 @@ from boxwright.llm.near_duplicates import group_near_duplicates
 from boxwright.llm.quality import fit_quality_model, score_quality
 from boxwright.llm.repeats import remove_repeats
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
+from boxwright.llm.texts import bound_arrow_batches
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
 from boxwright.runtime import releases_scratch
 
@@ -58,13 +59,13 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json"
 ) -> DataFrame:
     """Encode every document, decode it again, and return digests of the ids and of that text."""
-    codec = BpeTokenizer.from_file(tokenizer_path(tokenizer))
-    documents = read_corpus_table(spark, data_dir, "documents")
-    return documents.withColumn("ids", codec.encode("text", packed=True)).select(
+    bound_arrow_batches(spark)
+    coded = BpeTokenizer.from_file(tokenizer_path(tokenizer)).round_trip("text", packed=True)
+    return read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length(coded["ids"]) / 4).cast("long").alias("n_tokens"),
+        F.sha2(coded["ids"], 256).alias("ids_sha256"),
+        F.sha2(coded["decoded"], 256).alias("decoded_sha256"),
     )
 
 

@@ -6,6 +6,7 @@ import random
 import struct
 import sys
 from functools import cache
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -13,10 +14,11 @@ import tiktoken
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from boxwright.llm.bpe import BpeTokenizer
+from boxwright.llm.queries import bpe_round_trip
 from boxwright.llm.tables import tokenizer_path
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
 from boxwright.llm.trie import WordTrie
-from tests.llm.corpus import ODD_TEXTS, documents, sample_table
+from tests.llm.corpus import ODD_TEXTS, documents, sample_dir, sample_table
 from tests.support.made_up import frame
 
 FRAGMENTS = [
@@ -80,6 +82,17 @@ def test_packed_ids_are_little_endian_words(spark, bpe):
     assert sorted(rows) == [(0, struct.pack("<2I", 15496, 995), "Hello world"), (1, b"", "")]
 
 
+def test_the_job_digests_the_ids_and_the_decoded_text_in_one_python_step(spark, library):
+    digests = bpe_round_trip(spark, sample_dir())
+    rows = digests.toPandas().merge(sample_table("documents"))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("by_portion(") == 1
+    for row in rows.itertuples():
+        ids = library.encode(row.text, add_special_tokens=False).ids
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest()
+        assert row.decoded_sha256 == sha256(row.text.encode()).hexdigest()
+
+
 def test_any_ids_decode_as_in_the_library(spark, bpe, library):
     chance = random.Random(0)
     choices = [*range(300), 50256, 50257, 999_999]
