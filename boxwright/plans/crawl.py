@@ -209,7 +209,9 @@ def crawl_and_store_media(
         )
         offers = hits.join(readable(media).select(*_PICTURE), _SOURCE)
         firsts = first_by(offers.withColumn("image_id", name), CRAWL_KEY, _SEARCH_ORDER)
-        winners, pictures = _with_uses(materialize(store.unknown(firsts, CRAWL_KEY)), media)
+        # A small picture costs as much to resize as a large one, so files make uneven tasks.
+        dealt = media.repartition(task_count(spark), *_PICTURE)
+        winners, pictures = _with_uses(materialize(store.unknown(firsts, CRAWL_KEY)), dealt)
         resized = resize_pictures(pictures, size, encoder)
         store.append(salted_join(winners, resized, _PICTURE, "n_uses"))
 

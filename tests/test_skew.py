@@ -4,12 +4,17 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from boxwright.operators import skew
 from boxwright.operators.components import connected_components
 from boxwright.operators.drawing import attach_marks, paint_marks
+from boxwright.operators.fetching import recorded_fetcher
 from boxwright.operators.ranking import running_totals
+from boxwright.operators.videos import key_frames
+from boxwright.plans.crawl import crawl_and_store_media
+from boxwright.sources.tables import read_table
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame
@@ -47,6 +52,19 @@ def test_salted_join_deals_a_hot_key_out(spark):
     assert max(Counter(task for *_, task in found).values()) < 500
 
 
+def test_a_crawl_shares_its_resizing_evenly_among_tasks(spark, data_dirs, tmp_path):
+    def name_the_task(pixels):
+        return bytes([TaskContext.get().partitionId()])
+
+    names = "search_responses", "web_responses", "videos"
+    searches, responses, videos = (read_table(spark, data_dirs["sample"], name) for name in names)
+    sources = searches, recorded_fetcher(responses), key_frames(videos)
+    crawl_and_store_media(*sources, str(tmp_path), encoder=name_the_task)
+    stored = spark.read.parquet(f"{tmp_path}/images").select("origin", "image_data").distinct()
+    shares = Counter(bytes(task) for _, task in stored.collect())
+    assert max(shares.values()) < shares.total() / 4
+
+
 def test_unwanted_rows_are_dropped_before_any_shuffle(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = spark.range(50_000).selectExpr("STRING(id) AS key", "BINARY('bytes') AS payload")
