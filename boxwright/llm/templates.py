@@ -1,8 +1,9 @@
 """Texts as templates, in which numbers, names and units are typed slots.
 
-"Mia walks 3 km in two hours" and "Tom Lee walks 12 miles in 40 minutes" have the same template.
-Tokens are runs of letters or of digits; case and punctuation do not count. A name is a run of
-capitalised words, other than those that commonly open a sentence. A unit follows a number.
+"Mia walks 3 km in two hours" and "Tom Lee walks 1/2 mile in forty-five minutes" have the same
+template. Tokens are runs of letters or of digits; case and punctuation do not count. A name is a
+run of capitalised words, other than those that commonly open a sentence. A number may take several
+tokens. A unit follows a number, "many" or "per".
 """
 
 from dataclasses import dataclass
@@ -12,30 +13,35 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxwright.llm.arrays import hash_grams, offsets_of, owners, ranges
+from boxwright.llm.arrays import combine, hash_grams, offsets_of, owners, ranges
 from boxwright.llm.texts import Words, flat_bytes, list_array
 
 # A slot's value is a hash whose lowest bits are its kind.
 LITERAL, NUMBER, NAME, UNIT = range(4)
 KIND_MASK = 3
 
-_NUMBER_WORDS = """
+# In these lists, slashes join the forms that count as one word.
+_SMALL_NUMBERS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
-    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
-    hundred thousand million billion dozen half twice
+    sixteen seventeen eighteen nineteen half twice
 """
+_TENS = "twenty thirty forty fifty sixty seventy eighty ninety"
+_MULTIPLES = "dozen hundred thousand million billion"
 # Units of length, mass, volume, time, speed, money and proportion.
-_UNIT_WORDS = """
-    mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre
-    kilometres inch inches ft foot feet yard yards mile miles
-    mg g kg gram grams kilogram kilograms oz ounce ounces lb lbs pound pounds ton tons
-    ml l liter liters litre litres cup cups pint pints gallon gallons
-    second seconds min minute minutes h hour hours day days week weeks month months year years
-    mph kph cent cents dollar dollars euro euros yen rupee rupees percent degree degrees
+_UNITS = """
+    mm cm/centimeter/centimeters m/meter/meters/metre/metres
+    km/kilometer/kilometers/kilometre/kilometres inch/inches ft/foot/feet yard/yards mile/miles
+    mg g/gram/grams kg/kilogram/kilograms oz/ounce/ounces lb/lbs/pound/pounds ton/tons
+    ml l/liter/liters/litre/litres cup/cups pint/pints gallon/gallons
+    second/seconds min/minute/minutes h/hour/hours day/days week/weeks month/months year/years
+    mph kph cent/cents dollar/dollars euro/euros yen rupee/rupees percent degree/degrees
 """
+_BEFORE_UNITS = "many per"
+# These change with the name that they stand for.
+_PRONOUNS = "he/him/his/himself/she/her/hers/herself"
 # Words that are capitalised for their place in a sentence, and are no names.
 _SENTENCE_OPENERS = """
-    the an this that these those each every all some any both no there here it its he his she her
+    the an this that these those each every all some any both no there here it its
     they their we our you your my what which who whom whose when where why how if then and but or so
     because since while after before during at by for from in of on to with as is are was were do
     does did has have had can could will would should not yes now later first next finally however
@@ -44,14 +50,17 @@ _SENTENCE_OPENERS = """
 """
 
 
-def _hashes_of(words: str) -> np.ndarray:
-    return Words.of(pa.array([words])).hashes
+def _first_forms(*lists: str) -> dict[str, str]:
+    """Map each form of the listed words to the first one."""
+    words = [word.split("/") for word in " ".join(lists).split()]
+    return {form: forms[0] for forms in words for form in forms}
 
 
-_LISTS = {NUMBER: _NUMBER_WORDS, UNIT: _UNIT_WORDS, LITERAL: _SENTENCE_OPENERS}
-_LISTED_WORDS = pd.Index(np.concatenate([_hashes_of(words) for words in _LISTS.values()]))
-# The last entry is for the words in no list.
-_LISTED_KINDS = np.array([kind for kind, words in _LISTS.items() for _ in words.split()] + [NAME])
+_LISTED = _first_forms(
+    _SMALL_NUMBERS, _TENS, _MULTIPLES, _UNITS, _BEFORE_UNITS, _PRONOUNS, _SENTENCE_OPENERS
+)
+_LISTED_HASHES = pd.Index(Words.of(pa.array(list(_LISTED))).hashes)
+_FIRST_FORM_HASHES = Words.of(pa.array(list(_LISTED.values()))).hashes
 
 
 @dataclass
@@ -65,18 +74,16 @@ class Templates:
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
         """Canonicalise texts."""
-        written, lowered = _tokens(texts), _tokens(pc.utf8_lower(texts))
-        kinds = _LISTED_KINDS[_LISTED_WORDS.get_indexer(lowered.hashes)]
-        kinds[(kinds == NAME) & ~_is_capitalised(written, lowered)] = LITERAL
-        kinds[_is_digit(lowered.data[lowered.starts])] = NUMBER
-        before = np.where(lowered.positions > 0, np.roll(kinds, 1), LITERAL)
-        kinds[(kinds == UNIT) & (before != NUMBER)] = LITERAL
-        # A name of several words is one slot, filled by its last word.
-        goes_on = (kinds == NAME) & (before == NAME)
-        goes_on &= lowered.starts == np.roll(lowered.ends, 1) + 1
-        kept = np.flatnonzero(~np.roll(goes_on, -1))
-        kinds = kinds[kept].astype(np.uint64)
-        return cls(kinds, lowered.hashes[kept] << 2 | kinds, np.searchsorted(kept, lowered.offsets))
+        tokens = _Tokens(texts)
+        kinds, hashes = tokens.kinds(), tokens.hashes()
+        is_unfinished = np.roll(tokens.continuations(kinds), -1)
+        lasts = np.flatnonzero(~is_unfinished)
+        # A name's slot is filled by its last word, and a number's by all its parts.
+        values, parts = hashes[lasts], np.flatnonzero(is_unfinished & (kinds == NUMBER))
+        slots = np.searchsorted(lasts, parts)
+        np.add.at(values, slots, combine(hashes[parts], lasts[slots] - parts))
+        kinds = kinds[lasts].astype(np.uint64)
+        return cls(kinds, values << 2 | kinds, np.searchsorted(lasts, tokens.lowered.offsets))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the first token and the hash of each run of ``size`` tokens.
@@ -98,11 +105,56 @@ class Templates:
         return list_array(values.view(np.int64), offsets_of(counts))
 
 
+class _Tokens:
+    """The tokens of several texts, looked up in the word lists."""
+
+    def __init__(self, texts: pa.Array):
+        self.written, self.lowered = _split(texts), _split(pc.utf8_lower(texts))
+        self._entries = _LISTED_HASHES.get_indexer(self.lowered.hashes)
+
+    def hashes(self) -> np.ndarray:
+        """Hash each token, alike for all forms of a listed word."""
+        return np.where(self._entries < 0, self.lowered.hashes, _FIRST_FORM_HASHES[self._entries])
+
+    def kinds(self) -> np.ndarray:
+        """Return each token's kind."""
+        lowered = self.lowered
+        is_number = _is_digit(lowered.data[lowered.starts])
+        is_number |= self._among(_SMALL_NUMBERS, _TENS, _MULTIPLES)
+        is_unit = self._among(_UNITS) & self._after(is_number | self._among(_BEFORE_UNITS))
+        is_name = _is_capitalised(self.written, lowered)
+        is_name &= ~self._among(_PRONOUNS, _SENTENCE_OPENERS)
+        return np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME], LITERAL)
+
+    def continuations(self, kinds: np.ndarray) -> np.ndarray:
+        """Mark the later parts of "Tom Lee", "3/4", "9:30", "twenty-one" and "2 million"."""
+        lowered, is_name, is_number = self.lowered, kinds == NAME, kinds == NUMBER
+        is_close = lowered.starts == np.roll(lowered.ends, 1) + 1
+        gap, is_multiple = lowered.data[lowered.starts - 1], self._among(_MULTIPLES)
+        is_compound = (
+            is_close & ((gap == ord("/")) | (gap == ord(":")))
+            | self._among(_SMALL_NUMBERS) & self._after(self._among(_TENS))
+            | self._among(_SMALL_NUMBERS, _TENS) & self._after(is_multiple)
+            | is_multiple
+        )
+        in_name = is_name & self._after(is_name) & is_close
+        return in_name | is_number & self._after(is_number) & is_compound
+
+    def _among(self, *lists: str) -> np.ndarray:
+        wanted = _first_forms(*lists)
+        # The last entry is for the words in no list.
+        return np.array([form in wanted for form in _LISTED] + [False])[self._entries]
+
+    def _after(self, marks: np.ndarray) -> np.ndarray:
+        """Mark the tokens that follow a marked one in the same text."""
+        return np.roll(marks, 1) & (self.lowered.positions > 0)
+
+
 def _is_digit(data: np.ndarray) -> np.ndarray:
     return data - np.uint8(ord("0")) < 10
 
 
-def _tokens(texts: pa.Array) -> Words:
+def _split(texts: pa.Array) -> Words:
     data, bounds = flat_bytes(texts)
     is_letter = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data >= 0x80)
     # U+0080 to U+00BF and U+2000 to U+20BF are spaces, quotes, dashes and currency signs.

@@ -1,11 +1,12 @@
 """Benchmark items are found as they are and with other values, and look-alikes are left alone."""
 
 import pyarrow as pa
+import pytest
 
 from boxwright.llm.decontamination import drop_contaminated, flag_contamination
 from boxwright.llm.queries import benchmark_contamination
 from boxwright.llm.templates import LITERAL, NAME, NUMBER, UNIT, Templates
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose, sample_dir, sample_table
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, sample_dir, sample_table
 from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame
 
@@ -26,6 +27,32 @@ def test_slots_get_their_types():
     assert Templates.of(pa.array([text])).kinds.tolist() == kinds
 
 
+def test_a_number_of_several_tokens_is_one_slot_with_a_value_of_its_own():
+    numbers = ["five", "twenty-five", "forty five", "3/4", "4/3", "9:30", "2.5 million"]
+    numbers += ["two hundred thirty one", "one hundred thirty one", "twenty", "one", "dozen"]
+    templates = Templates.of(pa.array(numbers))
+    assert templates.offsets.tolist() == list(range(len(numbers) + 1))
+    assert set(templates.kinds) == {NUMBER} and len(set(templates.values)) == len(numbers)
+
+
+@pytest.mark.parametrize("text", ["one two three", "ten, twenty, thirty", "1 2 3", "1: 2 / 3"])
+def test_numbers_in_a_row_stay_apart(text):
+    assert Templates.of(pa.array([text])).kinds.tolist() == [NUMBER] * 3
+
+
+def test_grammar_that_changes_with_the_values_hides_no_leak(spark):
+    question = "{} rode {} on {} bike, then {} pushed it for {}. How many {} did {} cover per {}?"
+    item = question.format("Mia", "8 km", "her", "she", "2 km", "kilometers", "she", "hour")
+    texts = [
+        question.format("Miles", "forty-two feet", "his", "he", "1/2 foot", "feet", "he", "day"),
+        # The same phrasing, but the question asks for another unit than it gives.
+        question.format("Tom", "9 miles", "his", "he", "1 mile", "feet", "he", "day"),
+    ]
+    flagged = flag_contamination(documents(texts), frame([(1, item)], "item_id INT, text STRING"))
+    found = [(row.coverage, row.reparameterised) for row in sorted(flagged.collect())]
+    assert found == [(1, True), (0, False)]
+
+
 def test_leaks_and_look_alikes(spark):
     filler = " ".join(prose(0, 30_000))
     changed = STORY.format(a="Anna Lee", b="José", x="12.5", y="40", unit="miles")
