@@ -11,6 +11,8 @@ from boxwright.llm.arrays import offsets_of, ranges, segment_sums, starts_run
 from boxwright.runtime import materialize
 
 _MAX_CLASSES = 1024
+# A text is long if fewer than this many of its size fit the bytes of a class.
+_FEW_TEXTS = 32
 _MAX_EPOCHS = 50
 _TOLERANCE = 0.05
 _CALIBRATION_FOLDS = 5
@@ -23,8 +25,9 @@ def draw_examples(
 
     The label is a column of ``texts``, or else of ``labels``, which is joined on ``key``. Copies of
     a text count once per label, and null is no label. The draw is made on digests, so no text is
-    shuffled, and only the digests of the bounded sample are broadcast. A column with more than
-    1,024 different labels is refused.
+    shuffled, and only the digests of the bounded sample are broadcast. Long texts get the room
+    that the others leave, so that a few of them cannot crowd out a class's other examples. A column
+    with more than 1,024 different labels is refused.
     """
     digest = F.xxhash64("text").alias("digest")
     sized = texts.select("*", digest, F.octet_length("text").alias("size")).drop("text")
@@ -35,16 +38,19 @@ def draw_examples(
         .distinct()
     )
     # Each class is thinned to twice its bounds by a filter, and then cut to them exactly.
-    share = F.least(rows_per_class / F.count("*"), bytes_per_class / (F.sum("size") + 1))
+    long_size = F.lit(bytes_per_class // _FEW_TEXTS)
+    demand = F.sum(F.least("size", long_size)) + 1
+    share = F.least(rows_per_class / F.count("*"), bytes_per_class / demand)
     shares = candidates.groupBy("label").agg(2 * share).take(_MAX_CLASSES + 1)
     if len(shares) > _MAX_CLASSES:
         raise ValueError(f"there are more than {_MAX_CLASSES} different labels")
     thinned = candidates.where(F.col("digest") / 2.0**64 + 0.5 <= lookup(dict(shares), "label"))
-    ordered = thinned.toArrow().sort_by("digest")
-    sizes = ordered.to_pandas().groupby("label")["size"]
+    thinned = thinned.withColumn("turn", F.greatest("size", long_size))
+    ordered = thinned.toArrow().sort_by([("turn", "ascending"), ("digest", "ascending")])
+    sizes = ordered.to_pandas().astype({"size": np.int64}).groupby("label")["size"]
     fits = (sizes.cumcount() < rows_per_class) & (sizes.cumsum() <= bytes_per_class)
     drawn = texts.sparkSession.createDataFrame(ordered.filter(fits.to_numpy()), thinned.schema)
-    wanted = F.broadcast(drawn.drop("size"))
+    wanted = F.broadcast(drawn.select("label", "digest"))
     return texts.select(digest, "text").join(wanted, "digest").select("label", "text").distinct()
 
 

@@ -48,6 +48,12 @@ def test_a_draw_keeps_to_its_bounds_whatever_the_partitioning(spark):
     assert sorted(draw_examples(table.repartition(5), 100, 10_000).collect()) == drawn
 
 
+def test_long_texts_do_not_crowd_the_others_out_of_a_draw(spark):
+    rows = [("mixed", f"{n:0{size}}") for n in range(200) for size in (20, 9000)]
+    drawn = draw_examples(frame(rows, "label STRING, text STRING"), 100, 10_000).collect()
+    assert len(drawn) >= 40 and sum(len(text) for _, text in drawn) <= 10_000
+
+
 def test_quality_is_recognised_in_held_out_documents(spark):
     scores = quality_scores(spark, sample_dir()).toPandas()
     assert sorted(scores.doc_id) == sorted(sample_table("documents").doc_id)
