@@ -20,6 +20,8 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams and training loops plan the same steps again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A class loader per session slows code generation, and every stream would start it afresh.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 SESSION_SETTINGS = {
