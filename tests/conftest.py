@@ -8,33 +8,13 @@ from pathlib import Path
 import pytest
 
 from boxwright.cli import jobs
-from boxwright.runtime import get_session
 from tests.support import made_up
+from tests.support.session import shared_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # Thousands of tiny jobs finish sooner without the optimising compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    session = get_session(
-        # A task gets two attempts, so that tests can make the first one fail.
-        "local[6,2]",
-        {
-            "spark.sql.shuffle.partitions": "4",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # As on a cluster, workers do not find the package in their working folder.
-            "spark.executorEnv.PYTHONSAFEPATH": "1",
-            "spark.eventLog.enabled": "true",
-            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
-            "spark.eventLog.rolling.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": java_options,
-        },
-    )
-    session.sparkContext.setLogLevel("OFF")
-    yield session
-    session.stop()
+    return shared_session(tmp_path_factory)
 
 
 @pytest.fixture
