@@ -9,13 +9,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Streams and training loops plan the same steps again and again.
@@ -30,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default of 4,096 rows per batch is gigabytes when each row holds a photograph.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A batch for Python is held in several forms at once, so 64 MB strain a small executor.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    _SHUFFLE_CLEANUP: "true",
     # Streams keep a row per image or run, which is more than fits on the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,6 +45,8 @@ BROADCAST_ROWS = 50_000
 _FEW_SPLITS = 16
 
 _folder_lock = threading.Lock()
+_cleanup_lock = threading.Lock()
+_cleaning: list[SparkSession] = []
 _scratch_tables = contextvars.ContextVar("scratch_tables")
 
 
@@ -105,13 +111,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Let the block's actions remove their shuffle files, unless the session says otherwise."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with ExitStack() as afterwards:
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, "true")
-            afterwards.callback(spark.conf.unset, setting)
+    """Let the block's actions remove their shuffle files, in a session that has not said if so.
+
+    ``get_session`` has. Any other session gets the setting until the last such block has ended.
+    """
+    with _cleanup_lock:
+        borrows = spark in _cleaning or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if borrows:
+            _cleaning.append(spark)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
         yield
+    finally:
+        with _cleanup_lock:
+            if borrows:
+                _cleaning.remove(spark)
+                if spark not in _cleaning:
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
