@@ -7,6 +7,7 @@ go into a trie, and a depth-first walk hands these last tokens down from parent
 """
 
 import base64
+import copy
 import json
 import math
 import re
@@ -18,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ class BpeTokenizer:
         self._pre_tokenizer = PreTokenizer()
         spellings = {token: text for text, token in {**vocabulary, **special_tokens}.items()}
         # The extra, empty entry stands for every id outside the vocabulary.
-        self._spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
+        self.spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
         self._ranks, self._origins = {}, {}
         reachable = {vocabulary[bytes([byte])] for byte in range(256)}
         for rank, (head, tail) in enumerate(merges):
@@ -101,6 +103,16 @@ class BpeTokenizer:
         cuts = [(t[:n], t[n:]) for t in sorted(ranks, key=ranks.get) for n in range(1, len(t))]
         return cls(ranks, [(head, tail) for head, tail in cuts if {head, tail} <= ranks.keys()], {})
 
+    def without_special_tokens(self) -> "BpeTokenizer":
+        """Return a tokenizer to which the strings of special tokens are ordinary text."""
+        plain = copy.copy(self)
+        plain._special_tokens = {}
+        return plain
+
+    def ids_after_space(self, texts: pa.Array) -> pa.ListArray:
+        """Inside a task, return the ids of a space followed by each text."""
+        return self._encode(pc.binary_replace_slice(texts, 0, 0, " "), packed=False)
+
     def encode(self, text: Column | str, packed: bool = False) -> Column:
         """Return the token ids of a whole text; a null or empty text has none.
 
@@ -214,8 +226,8 @@ class BpeTokenizer:
             if (bounds % 4).any():
                 raise ValueError("packed token ids must take four bytes each")
             ids, offsets = data.view("<i4"), bounds // 4
-        unknown = len(self._spellings) - 1
-        spelled = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        unknown = len(self.spellings) - 1
+        spelled = self.spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
         data, bounds = flat_bytes(spelled)
         return binary_array(data, bounds[offsets])
 

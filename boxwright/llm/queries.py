@@ -5,14 +5,18 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwright.llm.alignment import align_tokens, score_links
 from boxwright.llm.bpe import BpeTokenizer
 from boxwright.llm.decontamination import flag_contamination
 from boxwright.llm.extraction import extract_main_text, fit_extractor
 from boxwright.llm.language import fit_language_identifier, identify_languages
 from boxwright.llm.language_model import fit_language_model, score_texts
+from boxwright.llm.lexical_search import Ranking, search
 from boxwright.llm.near_duplicates import group_near_duplicates
+from boxwright.llm.pieces import PieceTokenizer
 from boxwright.llm.quality import fit_quality_model, score_quality
 from boxwright.llm.repeats import remove_repeats
+from boxwright.llm.suffix_dedup import remove_repeated_bytes
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
 from boxwright.llm.texts import bound_arrow_batches
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
@@ -21,6 +25,8 @@ from boxwright.runtime import releases_scratch
 # DuckDB statements of the same results, which the tests compare with.
 NEAR_DUPLICATE_GROUPS_SQL = (files(__package__) / "sql/near_duplicate_groups.sql").read_text()
 REPEATED_PASSAGES_SQL = (files(__package__) / "sql/repeated_passages.sql").read_text()
+REPEATED_BYTES_SQL = (files(__package__) / "sql/repeated_bytes.sql").read_text()
+BENCHMARK_NEIGHBOURS_SQL = (files(__package__) / "sql/benchmark_neighbours.sql").read_text()
 
 # White space other than a single space.
 _ODD_SPACING = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
@@ -86,6 +92,48 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 20) -
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str, min_bytes: int = 200) -> DataFrame:
+    """Count the bytes of every document in long strings that occur twice, and digest the rest."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_bytes(documents, min_bytes=min_bytes).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """Rank all documents by BM25 for each benchmark item, to review what comes closest to it."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return search(documents, read_corpus_table(spark, data_dir, "benchmark"), ranking=Ranking(top))
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "byte_bpe_50k.json",
+    second: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """Align every document's byte-level and SentencePiece tokens, and rate how usual its links are.
+
+    The groups of tokens are returned as a digest, which is empty for a text without tokens.
+    """
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    aligned = align_tokens(
+        read_corpus_table(spark, data_dir, "documents"),
+        BpeTokenizer.from_file(tokenizer_path(first)).without_special_tokens(),
+        PieceTokenizer.from_file(tokenizer_path(second)),
+        outputs=[*counts, "n_group_links", "groups", "id_pairs"],
+    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    kept = aligned.select("doc_id", *counts, "n_group_links", "id_pairs", digest.alias("digest"))
+    return score_links(kept).selectExpr(
+        "doc_id", *counts, "n_best", "count_sum", "digest AS groups_sha256", "n_group_links"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which benchmark items it holds, as they are or with other values."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -44,12 +44,15 @@ def results(spark, data_dir):
     [
         (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+        (queries.repeated_bytes, queries.REPEATED_BYTES_SQL),
+        (queries.benchmark_neighbours, queries.BENCHMARK_NEIGHBOURS_SQL),
     ],
-    ids=["near_duplicate_groups", "repeated_passages"],
+    ids=["near_duplicate_groups", "repeated_passages", "repeated_bytes", "benchmark_neighbours"],
 )
 def test_result_equals_sql(spark, query, statement):
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir()}/documents.parquet'")
+        for name in ("documents", "benchmark"):
+            connection.execute(f"CREATE VIEW {name} AS FROM '{sample_dir()}/{name}.parquet'")
         expected = connection.sql(statement)
         result = query(spark, sample_dir())
         assert result.columns == expected.columns
@@ -73,7 +76,8 @@ def test_odd_rows_each_get_a_result(spark, tmp_path):
     # The jobs that compare documents fold the repeated row; the pipeline also drops the second tie.
     folded = {"near_duplicate_groups": 1, "repeated_passages": 1, "pipeline": 2}
     counts = {name: len(rows) for name, rows in results(spark, data_dir).items()}
-    assert counts == {name: len(ids) - folded.get(name, 0) for name in JOBS}
+    assert counts.pop("benchmark_neighbours") == 0
+    assert counts == {name: len(ids) - folded.get(name, 0) for name in counts}
 
 
 def test_each_stage_takes_out_its_own_kind_and_leaves_the_rest(spark, tmp_path):
