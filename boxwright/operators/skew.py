@@ -39,14 +39,14 @@ def as_lookup(aggregated: DataFrame) -> DataFrame:
     return aggregated.hint("rebalance")
 
 
-def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def likely_among(rows: DataFrame, wanted: DataFrame, *key: str) -> DataFrame:
     """Drop, where they lie, most rows whose key is not wanted, so that a join need not move them.
 
     The wanted keys are broadcast as a Bloom filter of two million words at most, however many they
     are. With ten million of them, about one other row in a hundred slips through.
     """
-    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
-    bits = [f"shiftleft(1L, INT(shiftright(xxhash64({key}), {n}) & 63))" for n in (32, 40, 48)]
+    word, hashed = F.pmod(F.xxhash64(*key), F.lit(_FILTER_WORDS)), f"xxhash64({', '.join(key)})"
+    bits = [f"shiftleft(1L, INT(shiftright({hashed}, {n}) & 63))" for n in (32, 40, 48)]
     mask = F.expr(" | ".join(bits))
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)

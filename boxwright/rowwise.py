@@ -1,7 +1,9 @@
 """Work on single rows that SQL cannot do: decoding, requests, and reading or writing a file."""
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
+from itertools import starmap
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 RowFunction = Callable[..., dict]
+# Gets the inputs of many rows and yields a result for each, in order. It may read ahead.
+RowStream = Callable[[Iterator[tuple]], Iterator[dict]]
 
 # A row may grow from a short key to megabytes, so results leave a task in small batches.
 _ROWS_PER_BATCH = 256
@@ -28,6 +32,23 @@ def map_rows(
     returns the new values by name; one that it leaves out is null. Columns outside ``drop`` pass
     through, and Spark cannot prune them, so select the ones you need first.
     """
+
+    @contextmanager
+    def open_stream() -> Iterator[RowStream]:
+        with open_task() as compute:
+            yield partial(starmap, compute)
+
+    return stream_rows(rows, open_stream, inputs, fields, drop)
+
+
+def stream_rows(
+    rows: DataFrame,
+    open_task: Callable[[], AbstractContextManager[RowStream]],
+    inputs: Sequence[str],
+    fields: str = "",
+    drop: Sequence[str] = (),
+) -> DataFrame:
+    """Like ``map_rows``, for work that gains from taking several rows at a time."""
     added = StructType.fromDDL(fields) if fields else StructType()
     result_type = pa.struct(to_arrow_schema(added))
     passed = [name for name in rows.columns if name not in drop]
@@ -43,22 +64,30 @@ def map_rows(
 
 
 def _computed_parts(
-    batch: pa.RecordBatch, compute: RowFunction, inputs: Sequence[str]
+    batch: pa.RecordBatch, compute: RowStream, inputs: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, list[dict]]]:
     """Yield consecutive parts of a batch with their results."""
+    parts = (batch.slice(at, _ROWS_PER_BATCH) for at in range(0, batch.num_rows, _ROWS_PER_BATCH))
+    values = (row for part in parts for row in zip(*[part[name].to_pylist() for name in inputs]))
     start = 0
-    while start < batch.num_rows:
-        part = batch.slice(start, _ROWS_PER_BATCH)
-        results, size = [], 0
-        for result in map(compute, *[part[name].to_pylist() for name in inputs]):
-            results.append(result)
-            size += sum(map(_bytes_in, result.values()))
-            if size >= _BYTES_PER_BATCH:
-                break
-        yield part.slice(0, len(results)), results
+    for results in bounded_batches(compute(values)):
+        yield batch.slice(start, len(results)), results
         start += len(results)
 
 
+def bounded_batches(rows: Iterator[dict]) -> Iterator[list[dict]]:
+    """Gather rows into lists that stay small in rows and in bytes."""
+    gathered, size = [], 0
+    for row in rows:
+        gathered.append(row)
+        size += sum(map(_bytes_in, row.values()))
+        if size >= _BYTES_PER_BATCH or len(gathered) == _ROWS_PER_BATCH:
+            yield gathered
+            gathered, size = [], 0
+    if gathered:
+        yield gathered
+
+
 def _bytes_in(value: object) -> int:
     if isinstance(value, list):
         return sum(map(_bytes_in, value))

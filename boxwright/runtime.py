@@ -7,7 +7,7 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -48,6 +48,7 @@ _folder_lock = threading.Lock()
 _cleanup_lock = threading.Lock()
 _cleaning: list[SparkSession] = []
 _scratch_tables = contextvars.ContextVar("scratch_tables")
+_outer_scratch_tables = contextvars.ContextVar("outer_scratch_tables")
 
 
 def get_session(
@@ -94,7 +95,7 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table in the shared folder and return that table.
 
     The result survives the loss of executors, later steps read only the columns they need, and
@@ -105,10 +106,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     _scratch_tables.get([]).append(path)
     with _shuffle_cleanup(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by))
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def lasting_scratch(spark: SparkSession) -> str:
+    """Name a scratch table that outlives this ``scratch_scope``, such as a stream's one batch.
+
+    It is removed with the scope around this one, if there is any.
+    """
+    path = new_folder(spark, "scratch")
+    _outer_scratch_tables.get([]).append(path)
+    return path
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Let the block's actions remove their shuffle files, in a session that has not said if so.
@@ -149,12 +160,14 @@ def scratch_scope() -> Iterator[None]:
     A job's result may read from such tables, so use or write it inside the block.
     """
     made = []
+    outer_token = _outer_scratch_tables.set(_scratch_tables.get([]))
     token = _scratch_tables.set(made)
     try:
         yield
     finally:
         _scratch_tables.reset(token)
-        _remove_scratch(made)
+        _outer_scratch_tables.reset(outer_token)
+        remove_scratch(made)
 
 
 def releases_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -177,7 +190,8 @@ def releases_scratch[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]
     return run
 
 
-def _remove_scratch(tables: Iterable[str]) -> None:
+def remove_scratch(tables: Iterable[str]) -> None:
+    """Remove scratch tables that this run has named and written."""
     spark = SparkSession.active()
     for table in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), tables):
         table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)

@@ -1,5 +1,6 @@
 """Access to single files on shared storage, for what Spark's own writers cannot name."""
 
+import io
 import json
 import re
 import uuid
@@ -7,11 +8,13 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import Column, SparkSession
 
 STAGING_FOLDER = "_staging"
 _CLAIM_FILE = "_job.json"
+_BYTES_PER_READ = 8 << 20
+_AUTHORITY = re.compile(r"[^:]*:(//[^/]*)?")
 
 
 class FileTarget(NamedTuple):
@@ -21,7 +24,7 @@ class FileTarget(NamedTuple):
     path: Column
 
 
-def _qualified(path: str) -> str:
+def qualified(path: str) -> str:
     """Return the URI that a path has on the session's default file system."""
     spark = SparkSession.active()
     plain = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -35,7 +38,7 @@ def locate(location: str) -> tuple[fs.FileSystem, str]:
     session's default file system, which a task cannot look up.
     """
     if not re.match(r"[a-zA-Z][\w+.-]*:/", location):
-        location = _qualified(location)
+        location = qualified(location)
     if location.startswith("file:"):
         return fs.LocalFileSystem(), plain_path(location)
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", location.rstrip("/")))
@@ -48,7 +51,23 @@ def plain_path(location: str) -> str:
 
 def full_path(location: str) -> str:
     """Return the ``plain_path`` that leads to ``location`` from any working folder."""
-    return plain_path(_qualified(location))
+    return plain_path(qualified(location))
+
+
+def literal_path(location: str) -> str:
+    """Keep Spark from taking any character of a file's path for part of a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
+def file_opener(location: str) -> Callable[[str], NativeFile]:
+    """Return a function for tasks that opens any URI, as Spark spells it, on a location's storage.
+
+    Compressed files are unpacked by their ending, as Spark does.
+    """
+    authority = _AUTHORITY.match(qualified(location))[0]
+    filesystem, root = locate(f"{authority}/root")
+    root = root.removesuffix("/root")
+    return lambda uri: filesystem.open_input_stream(root + uri[_AUTHORITY.match(uri).end() :])
 
 
 def exists(location: str) -> bool:
@@ -77,7 +96,7 @@ def write_text(folder: str, name: str, text: str) -> None:
         write(name, [text.encode()])
 
 
-def claim_folder(folder: str, job: str, **settings) -> None:
+def claim_folder(folder: str, job: str, /, **settings) -> None:
     """Reserve an output folder for one job with one set of settings.
 
     A rerun passes. Anything else that finds the folder in use is refused, so a job can neither
@@ -91,6 +110,53 @@ def claim_folder(folder: str, job: str, **settings) -> None:
         raise FileExistsError(f"{folder} holds other content; choose a new output folder")
 
 
+class InputFolder:
+    """A folder whose files are read in parts, by their relative path. It can be sent to tasks."""
+
+    def __init__(self, location: str):
+        self._filesystem, self._root = locate(location)
+
+    def has(self, relative_path: str) -> bool:
+        """Tell whether there is such a file."""
+        return self._filesystem.get_file_info(f"{self._root}/{relative_path}").is_file
+
+    def open(self, relative_path: str) -> "RangedFile":
+        """Open a file for reading anywhere."""
+        file = self._filesystem.open_input_file(f"{self._root}/{relative_path}")
+        return RangedFile(file, relative_path)
+
+    def chunks(self, relative_path: str) -> Iterator[bytes]:
+        """Yield a file's bytes, a few megabytes at a time."""
+        with self._filesystem.open_input_file(f"{self._root}/{relative_path}") as file:
+            while chunk := file.read(min(file.size() - file.tell(), _BYTES_PER_READ)):
+                yield chunk
+
+
+class RangedFile(io.RawIOBase):
+    """A seekable binary file that fetches just the ranges asked for, and counts ``bytes_read``."""
+
+    def __init__(self, file: NativeFile, name: str):
+        self._file, self.name, self.bytes_read = file, name, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        return self._file.seek(offset, whence)
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = self._file.readinto(buffer)
+        self.bytes_read += count
+        return count
+
+    def close(self) -> None:
+        self._file.close()
+        super().close()
+
+
 class OutputFolder:
     """A folder in which every file appears whole or not at all. It can be sent to tasks."""
 

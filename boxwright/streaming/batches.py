@@ -1,6 +1,8 @@
 """Starting a stream whose micro-batches are handled by ordinary batch code."""
 
+import contextvars
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +30,9 @@ def start_stream(
             handle(batch, batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle_tidily).outputMode(mode).trigger(**trigger)
+    # Batches run in a thread of Spark's, which would not know the caller's scratch scope.
+    in_context = partial(contextvars.copy_context().run, handle_tidily)
+    writer = stream.writeStream.foreachBatch(in_context).outputMode(mode).trigger(**trigger)
     return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
 
 

@@ -95,11 +95,12 @@ def split(ids, seed):
     return {image: "train" if n < len(drawn) * 9 // 10 else "val" for n, image in enumerate(drawn)}
 
 
-def detect(weights, pixels):
-    """(class_id, name, confidence, x1, y1, x2, y2) of each class whose colour occurs."""
+def detect(weights, pixels, view=...):
+    """(class_id, name, confidence, x1, y1, x2, y2) of each class whose colour is in the view."""
     model = json.loads(weights)
     for class_id, entry in enumerate(model["classes"]):
-        ys, xs = np.where(np.abs(pixels.astype(int) - entry["rgb"]).max(2) <= model["tolerance"])
+        distances = np.abs(pixels.astype(int) - entry["rgb"]).max(2)
+        ys, xs = np.where((distances <= model["tolerance"])[view])
         if len(xs):
             x1, y1, x2, y2 = map(int, (xs.min(), ys.min(), xs.max() + 1, ys.max() + 1))
             yield class_id, entry["name"], len(xs) / ((x2 - x1) * (y2 - y1)), x1, y1, x2, y2
@@ -194,7 +195,8 @@ class BruteForce:
 
     # Stores and exports
 
-    def curate_load_export(self):
+    def _curation(self):
+        """The target labels, the picks, and the objects by image."""
         names = dict(self.table("class_descriptions"))
         labels = [
             (row.image_id, *edges(row), names[row.label_id])
@@ -208,6 +210,34 @@ class BruteForce:
             images.sort(key=lambda image: (n_classes[image] > 1, md5(f"1610:{name}:{image}")))
             picks += [(name, n, i, n_classes[i] == 1) for n, i in enumerate(images[:1000], 1)]
         objects = {row.file_path[6:-4]: row.file_data for row in self.files(r"train/[^/]*\.jpg")}
+        return labels, picks, objects
+
+    def ingest_with_run_counts(self):
+        labels, picks, objects = self._curation()
+        picked = {pick[2] for pick in picks}
+        fetched = picked & objects.keys()
+        sound = {image for image in fetched if png.read(objects[image]) is not None}
+        sets = {"picked": picked, "fetched": fetched, "missing": picked - fetched}
+        yield from (("curate", name, len(images)) for name, images in sets.items())
+        yield from [("load", "unreadable", len(fetched - sound)), ("load", "stored", len(sound))]
+        for job, images in {"curate": fetched, "load": sound}.items():
+            yield job, "labels", sum(row[0] in images for row in labels)
+
+        usable = {video for video, total, _ in self.table("videos") if (total or 0) >= 6}
+        counts = Counter(stored=len(self.crawl_and_store_media()))
+        for search, hits, tries, offers in self._crawl_offers():
+            if search.media == "images":
+                counts.update(hits=len(tries), failed=tries.count(False))
+                counts.update(unreadable=sum(tries) - len(offers))
+            else:
+                counts.update(videos=len(tries), skipped=sum(v not in usable for v in hits[:2]))
+                counts.update(frames=len(offers))
+            counts.update(ignored=len(offers))
+        counts.subtract(ignored=counts["stored"])
+        yield from (("crawl", name, n) for name, n in counts.items())
+
+    def curate_load_export(self):
+        labels, picks, objects = self._curation()
         splits = split({p[2] for p in picks if png.read(objects.get(p[2])) is not None}, 42)
         written = label_lines(row for row in labels if row[0] in splits)
         for pick in picks:
@@ -466,6 +496,22 @@ class BruteForce:
             found = detect(texts[best], pixels)
             yield from ((row.file_path, *d, best) for d in found if d[2] >= 0.5)
 
+    def score_store_in_batches(self):
+        texts, versions = self.texts(".*"), [(0, None)]
+        for path, text in self.texts(r"tracking/models/road_detector/[^/]*/meta\.yaml").items():
+            run = re.search(r"run_id: *(\S*)", text)[1]
+            if weights := texts.get(f"runs/road_detector/{run}/weights/best.pt"):
+                versions.append((int(re.search(r"version-(\d+)", path)[1]), weights))
+        version, weights = max(versions)
+        weights, found = weights or self.default_weights(), {}
+        for image, data in self.table("stored_images"):
+            if data not in found and (pixels := png.read(data)) is not None:
+                rows, columns = ([n * side // 640 for n in range(640)] for side in pixels.shape[:2])
+                found[data] = list(detect(weights, pixels, np.ix_(rows, columns)))
+            for *head, x1, y1, x2, y2 in found.get(data, []):
+                if head[-1] >= 0.5:
+                    yield image, *head, x1 / 640, x2 / 640, y1 / 640, y2 / 640, version or None
+
     def _vehicles(self, weights, pixels):
         found = detect(weights, pixels)
         return [d[1:] for d in found if d[2] >= 0.5 and d[1].capitalize() in NAMES]

@@ -2,22 +2,77 @@
 
 import io
 import json
+import uuid
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import zstandard
 
 
-def executed_steps(spark):
-    """Return every operator of every plan so far, those of intermediate writes included."""
+def _event_lines(spark):
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(60_000)
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     with log.open("rb") as packed:
-        lines = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(packed))
-        starts = (line for line in lines if b"SQLExecutionStart" in line[:100])
-        nodes = [json.loads(line)["sparkPlanInfo"] for line in starts if line.endswith(b"\n")]
+        lines = io.BufferedReader(zstandard.ZstdDecompressor().stream_reader(packed), 1 << 20)
+        yield from (line for line in lines if line.endswith(b"\n"))
+
+
+def _steps(nodes):
     steps = set()
     while nodes:
         node = nodes.pop()
         steps.add(node["simpleString"])
         nodes += node["children"]
     return steps
+
+
+def executed_steps(spark):
+    """Return every operator of every plan so far, those of intermediate writes included."""
+    starts = (line for line in _event_lines(spark) if b"SQLExecutionStart" in line[:100])
+    return _steps([json.loads(line)["sparkPlanInfo"] for line in starts])
+
+
+@dataclass
+class Work:
+    """Some actions in the order of their start, each as its plan and the metrics of its stages."""
+
+    actions: list = field(default_factory=list)
+
+    def until(self, path):
+        """Keep the actions up to the write to a path that ends in this way."""
+        last = next(n for n, (plan, _) in enumerate(self.actions) if f"{path}, false" in str(plan))
+        return Work(self.actions[: last + 1])
+
+    def _total(self, name):
+        metrics = (metric for _, own in self.actions for metric in own)
+        return sum(m["Value"] for m in metrics if m.get("Name") == f"internal.metrics.{name}")
+
+    steps = property(lambda self: _steps([plan for plan, _ in self.actions]))
+    bytes_read = property(lambda self: self._total("input.bytesRead"))
+    rows_read = property(lambda self: self._total("input.recordsRead"))
+    bytes_shuffled = property(lambda self: self._total("shuffle.write.bytesWritten"))
+
+
+@contextmanager
+def measured(spark):
+    """Yield the ``Work`` of the block, without that of other threads. It is filled at the end."""
+    tag, work = uuid.uuid4().hex, Work()
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    actions, stages = {}, {}
+    for line in _event_lines(spark):
+        if b"SQLExecutionStart" in line[:100] and tag.encode() in line:
+            event = json.loads(line)
+            actions[str(event["executionId"])] = event["sparkPlanInfo"], []
+        elif actions and b"JobStart" in line[:100]:
+            event = json.loads(line)
+            if action := actions.get(event["Properties"].get("spark.sql.execution.id")):
+                stages |= dict.fromkeys(event["Stage IDs"], action[1])
+        elif stages and b"StageCompleted" in line[:100]:
+            stage = json.loads(line)["Stage Info"]
+            stages.get(stage["Stage ID"], []).extend(stage["Accumulables"])
+    work.actions += actions.values()

@@ -62,6 +62,13 @@ def write_rows(path, table, rows):
     pq.write_table(_arrow_table(rows, TABLES[table]), path)
 
 
+def write_tree(folder, files):
+    """Write real files, given their bytes by relative path."""
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+
+
 def write_folder(folder, **tables):
     for table, rows in tables.items():
         write_rows(f"{folder}/{table}.parquet", table, rows)
