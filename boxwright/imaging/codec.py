@@ -1,48 +1,68 @@
 """Picture bytes to RGB pixels and back.
 
 Only damage makes a picture unreadable, never its size or format. Decoding is left to ``native``,
-except for plain PNG that NumPy unpacks in less time than a child process would take to start.
+or to the decoders that a caller supplies.
 """
 
 import re
 import struct
 import zlib
+from collections.abc import Callable, Mapping
 
 import numpy as np
 
 from boxwright.imaging.native import MissingDecoder, NativeCodecs, UnreadablePicture
 
+# By the name of a format, a function from its bytes to (height, width, 3) RGB bytes. It raises
+# OSError or ValueError for a damaged file.
+Decoders = Mapping[str, Callable[[bytes], np.ndarray]]
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
-# How JPEG, GIF, BMP and TIFF files start, and then WebP, AVIF, HEIF and JPEG 2000 files.
-_JAVA_FORMATS = re.compile(rb"(?s)\xff\xd8\xff|GIF8[79]a|BM....\0{4}|II\*\0|MM\0\*")
-_PILLOW_FORMATS = re.compile(rb"(?s)RIFF....WEBP|....ftyp(avi|hei|mif)|....jP  ")
-_PALETTE = 3
-_CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
-_NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
-# Two row filters are undone byte by byte, which is only worth it for this many bytes.
-_FEW_SERIAL_BYTES = 320_000
+# How the files of each format start.
+_FORMATS = {
+    "png": re.escape(_SIGNATURE),
+    "jpeg": rb"\xff\xd8\xff",
+    "gif": rb"GIF8[79]a",
+    "bmp": rb"BM....\0{4}",
+    "tiff": rb"II\*\0|MM\0\*",
+    "webp": rb"RIFF....WEBP",
+    "avif": rb"....ftypavi",
+    "heif": rb"....ftyp(?:hei|mif)",
+    "jpeg2000": rb"....jP  ",
+}
+_CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+_FILTER_UP = 2
 
 _NATIVE = NativeCodecs()
 
 
-def decode(data: bytes | None) -> np.ndarray:
+def picture_format(data: bytes) -> str | None:
+    """Name the format that bytes claim to have by their start."""
+    return next((name for name, start in _FORMATS.items() if re.match(start, data, re.S)), None)
+
+
+def decode(data: bytes | None, decoders: Decoders | None = None) -> np.ndarray:
     """Return (height, width, 3) RGB bytes: grey is repeated and alpha is dropped.
 
     Raises ``UnreadablePicture`` for damage or junk, and ``MissingDecoder`` for a known format that
-    needs Pillow where that is not installed.
+    neither the ``decoders`` nor the installed codecs read.
     """
     if not data:
         raise UnreadablePicture("no content")
-    if data.startswith(_SIGNATURE):
+    name = picture_format(data)
+    if name in (decoders or {}):
         try:
-            return _decode_png(data)
+            return np.array(decoders[name](data), np.uint8)
+        except (OSError, ValueError) as error:
+            raise UnreadablePicture(f"damaged picture: {error}") from error
+    if not _NATIVE.reads(name):
+        raise MissingDecoder(name) if name else UnreadablePicture("not a picture")
+    if name == "png":
+        try:
+            _check_png(data)
         except (LookupError, OverflowError, ValueError, struct.error, zlib.error) as error:
             raise UnreadablePicture(f"bad PNG: {error}") from error
-    if _NATIVE.has_pillow or _JAVA_FORMATS.match(data):
-        return _NATIVE.decode(data)
-    if _PILLOW_FORMATS.match(data):
-        raise MissingDecoder(f"install Pillow to decode pictures that start with {data[:12]!r}")
-    raise UnreadablePicture("not a picture")
+    return _NATIVE.decode(data)
 
 
 def encode_png(pixels: np.ndarray) -> bytes:
@@ -50,7 +70,7 @@ def encode_png(pixels: np.ndarray) -> bytes:
     height, width, _ = pixels.shape
     flat = pixels.reshape(height, -1)
     rows = np.empty((height, 1 + 3 * width), np.uint8)
-    rows[:, 0] = _UP
+    rows[:, 0] = _FILTER_UP
     rows[0, 1:] = flat[0]
     np.subtract(flat[1:], flat[:-1], out=rows[1:, 1:])
     chunks = (
@@ -69,34 +89,9 @@ def encode_jpeg(pixels: np.ndarray, quality: int = 95) -> bytes:
     return _NATIVE.encode_jpeg(pixels, quality)
 
 
-def _decode_png(data: bytes) -> np.ndarray:
-    chunks = _read_chunks(data)
-    width, height, depth, colour_type, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not width * height:
-        raise ValueError("picture has no pixels")
-    if _NATIVE.has_pillow or depth != 8 or interlace:
-        return _NATIVE.decode(data)
-    channels = _CHANNELS_BY_COLOUR_TYPE[colour_type]
-    size = height * (1 + width * channels)
-    unpacker = zlib.decompressobj()
-    raw = unpacker.decompress(chunks[b"IDAT"], size + 1)
-    if len(raw) != size or not unpacker.eof:
-        raise ValueError("pixel data does not fit the size")
-    rows = np.frombuffer(raw, np.uint8).reshape(height, -1)
-    if np.count_nonzero(rows[:, 0] >= _AVERAGE) * rows.shape[1] > _FEW_SERIAL_BYTES:
-        return _NATIVE.decode(data)
-    samples = _unfilter(rows[:, 0], rows[:, 1:].copy(), channels).reshape(height, width, channels)
-    if colour_type == _PALETTE:
-        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3).take(samples[..., 0], 0)
-    if channels < 3:
-        return samples[..., :1].repeat(3, axis=2)
-    return np.ascontiguousarray(samples[..., :3])
-
-
-def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
-    """Return the joined content of each chunk type, checking that the file is whole."""
-    chunks = {}
-    start = len(_SIGNATURE)
+def _check_png(data: bytes) -> None:
+    """Make sure that a file is whole, since the codecs overlook checksums and a missing end."""
+    chunks, start = {}, len(_SIGNATURE)
     while b"IEND" not in chunks:
         end = start + 8 + int.from_bytes(data[start : start + 4], "big")
         if end + 4 > len(data):
@@ -105,41 +100,9 @@ def _read_chunks(data: bytes) -> dict[bytes, bytearray]:
             raise ValueError("checksum does not match")
         chunks.setdefault(data[start + 4 : start + 8], bytearray()).extend(data[start + 8 : end])
         start = end + 4
-    return chunks
-
-
-def _unfilter(filters: np.ndarray, rows: np.ndarray, channels: int) -> np.ndarray:
-    """Undo each row's prediction from its neighbours, in place."""
-    if (filters == _UP).all():
-        return rows.cumsum(axis=0, dtype=np.uint8, out=rows)
-    for y in np.flatnonzero(filters).tolist():
-        row, kind = rows[y], int(filters[y])
-        above = rows[y - 1] if y else np.zeros_like(row)
-        if kind == _UP:
-            row += above
-        elif kind == _SUB:
-            row[:] = row.reshape(-1, channels).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind in (_AVERAGE, _PAETH):
-            for channel in range(channels):
-                lane = slice(channel, None, channels)
-                row[lane] = _undo_serial_filter(kind, row[lane].tolist(), above[lane].tolist())
-        else:
-            raise ValueError(f"unknown row filter {kind}")
-    return rows
-
-
-def _undo_serial_filter(kind: int, residuals: list[int], above: list[int]) -> list[int]:
-    values, left, corner = [], 0, 0
-    for residual, up in zip(residuals, above):
-        if kind == _AVERAGE:
-            guess = (left + up) >> 1
-        else:
-            to_left, to_up = abs(up - corner), abs(left - corner)
-            to_corner = abs(left + up - 2 * corner)
-            if to_left <= to_up and to_left <= to_corner:
-                guess = left
-            else:
-                guess = up if to_up <= to_corner else corner
-        left, corner = (residual + guess) & 255, up
-        values.append(left)
-    return values
+    width, height, depth, colour_type, _, _, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    if not interlace:
+        size = height * (1 + (width * _CHANNELS_BY_COLOUR_TYPE[colour_type] * depth + 7) // 8)
+        unpacker = zlib.decompressobj()
+        if len(unpacker.decompress(chunks[b"IDAT"], size + 1)) != size or not unpacker.eof:
+            raise ValueError("pixel data does not fit the size")

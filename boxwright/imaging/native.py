@@ -1,8 +1,8 @@
 """Picture codecs in native code: Pillow's if it is installed, and otherwise those of Java.
 
 Every executor has Java, so JPEG works without installing anything. Spark offers no way to call
-ImageIO on a column, so a task that needs it talks to a small child process through pipes. That
-takes about a second to start, and ends with the task.
+ImageIO on a column, so a Python worker that needs it talks to a small child process through pipes.
+That takes about a second to start, serves all the worker's tasks and ends with it.
 """
 
 import io
@@ -10,11 +10,15 @@ import os
 import struct
 import subprocess
 import tempfile
+import threading
 from functools import cached_property
 from importlib.util import find_spec
 
 import numpy as np
 
+from boxwright.workers import worker_slot
+
+_JAVA_FORMATS = ("png", "jpeg", "gif", "bmp", "tiff")
 _DONE, _DAMAGED, _UNSUPPORTED = range(3)
 # A message either way: the JPEG quality (0 to decode) or the status, width, height, and length.
 _HEADER = ">4i"
@@ -40,6 +44,8 @@ class Pictures {
                 var reason = String.valueOf(error.getMessage());
                 var isKnown = reason.matches("Unsupported (Image Type|JPEG process).*|Sorry.*");
                 reply(isKnown ? 2 : 1, 0, 0, reason.getBytes("UTF-8"));
+            } catch (OutOfMemoryError error) {
+                reply(2, 0, 0, "not enough memory".getBytes("UTF-8"));
             }
         }
     }
@@ -100,7 +106,7 @@ class UnreadablePicture(ValueError):
 
 
 class MissingDecoder(RuntimeError):
-    """A picture may well be sound, but nothing here can decode it. This stops a job."""
+    """A picture may well be sound, but nothing here can decode it."""
 
 
 class NativeCodecs:
@@ -109,6 +115,15 @@ class NativeCodecs:
     def __getstate__(self) -> dict:
         return {}
 
+    def reads(self, name: str | None) -> bool:
+        """Tell whether there is a codec for a format. Pillow also tries files of unknown format."""
+        if not self.has_pillow:
+            return name in _JAVA_FORMATS
+        from PIL import Image
+
+        Image.init()
+        return name is None or name.upper() in Image.OPEN
+
     def decode(self, data: bytes) -> np.ndarray:
         """Return (height, width, 3) RGB bytes. No picture is refused for its size."""
         if not self.has_pillow:
@@ -140,34 +155,35 @@ class NativeCodecs:
         """Whether Pillow is installed where this runs."""
         return find_spec("PIL") is not None
 
-    @cached_property
-    def _java(self) -> subprocess.Popen:
-        home = os.environ.get("JAVA_HOME")
-        java = [f"{home}/bin/java" if home else "java", "-Djava.awt.headless=true", "-Xms16m"]
-        java += ["-XX:+UseSerialGC", "-XX:TieredStopAtLevel=1", "-XX:-UsePerfData", "-Xlog:disable"]
-        with tempfile.TemporaryFile() as program:
-            program.write(_IMAGE_IO_PROGRAM)
-            program.seek(0)
-            return subprocess.Popen(
-                [*java, "--source", "17", f"/dev/fd/{program.fileno()}"],
-                stdin=subprocess.PIPE,
-                stdout=subprocess.PIPE,
-                pass_fds=[program.fileno()],
-            )
-
     def _ask_java(self, quality: int, width: int, height: int, data: bytes) -> tuple:
+        # The process is put back only after a whole exchange, so no task finds another's answer.
+        idle, thread = worker_slot("image_io"), threading.get_ident()
+        java = idle.pop(thread, None) or _start_java()
         try:
-            self._java.stdin.write(struct.pack(_HEADER, quality, width, height, len(data)) + data)
-            self._java.stdin.flush()
-            header = self._java.stdout.read(struct.calcsize(_HEADER))
+            java.stdin.write(struct.pack(_HEADER, quality, width, height, len(data)) + data)
+            java.stdin.flush()
+            header = java.stdout.read(struct.calcsize(_HEADER))
             status, width, height, length = struct.unpack(_HEADER, header)
         except (OSError, struct.error) as error:
-            raise MissingDecoder(
-                "Java's picture codecs did not start or ran out of memory; install Pillow"
-            ) from error
-        answer = self._java.stdout.read(length)
+            raise RuntimeError("Java's picture codecs do not run; install Pillow") from error
+        answer, idle[thread] = java.stdout.read(length), java
         if status == _DAMAGED:
             raise UnreadablePicture(f"damaged picture: {answer.decode()}")
         if status == _UNSUPPORTED:
-            raise MissingDecoder(f"install Pillow to decode this picture: {answer.decode()}")
+            raise MissingDecoder(answer.decode())
         return width, height, answer
+
+
+def _start_java() -> subprocess.Popen:
+    home = os.environ.get("JAVA_HOME")
+    java = [f"{home}/bin/java" if home else "java", "-Djava.awt.headless=true", "-Xms16m"]
+    java += ["-XX:+UseSerialGC", "-XX:TieredStopAtLevel=1", "-XX:-UsePerfData", "-Xlog:disable"]
+    with tempfile.TemporaryFile() as program:
+        program.write(_IMAGE_IO_PROGRAM)
+        program.seek(0)
+        return subprocess.Popen(
+            [*java, "--source", "17", f"/dev/fd/{program.fileno()}"],
+            stdin=subprocess.PIPE,
+            stdout=subprocess.PIPE,
+            pass_fds=[program.fileno()],
+        )

@@ -1,6 +1,7 @@
 """Pixel work over a table of pictures, held in column ``image_data``.
 
 Nothing here shuffles. An unreadable picture costs only its own row, which says why in ``error``.
+So does one that may be sound but whose format nothing here decodes; ``LACKS_DECODER`` tells those.
 """
 
 import hashlib
@@ -11,15 +12,22 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boxwright.imaging.codec import UnreadablePicture, decode, encode_png
+from boxwright.imaging.codec import Decoders, decode, encode_png
+from boxwright.imaging.native import MissingDecoder, UnreadablePicture
 from boxwright.imaging.raster import Stretcher
-from boxwright.rowwise import RowFunction, map_rows
+from boxwright.rowwise import RowStream, stream_rows
 from boxwright.storage import FileTarget, OutputFolder
 
 # Width and height of stored training pictures, and of stored crawled ones.
 TRAINING_SIZE = (224, 224)
 CRAWL_SIZE = (256, 256)
 
+_NO_DECODER = "no decoder"
+LACKS_DECODER = f"startswith(error, '{_NO_DECODER}')"
+
+# A batch ends early when its pixels take this much memory.
+_BYTES_PER_STEP = 128 << 20
+
 Encoder = Callable[[np.ndarray], bytes]
 Step = Callable[..., dict]
 
@@ -31,12 +39,16 @@ def map_pictures(
     inputs: Sequence[str] = (),
     keep: Sequence[str] = (),
     save: FileTarget | None = None,
+    batch_size: int | None = None,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Decode each picture and add ``width``, ``height``, ``error`` and what a step makes of it.
 
     ``make_step`` is called once per task. Its step gets the pixels and the ``inputs`` columns, and
-    returns the values of ``fields`` by name. The bytes and the inputs are dropped unless ``keep``
-    names them.
+    returns the values of ``fields`` by name. Given a ``batch_size``, it gets these for up to that
+    many pictures, as sequences, and returns a result for each. The bytes and the inputs are dropped
+    unless ``keep`` names them. Where ``fields`` has new ``image_data``, a picture that lacks a
+    decoder keeps its bytes there.
 
     With ``save``, the task also writes each readable picture as a file: the ``image_data`` that
     the step returns, or else the original. Write such a result to a table before using it twice.
@@ -44,24 +56,24 @@ def map_pictures(
     open_writer = OutputFolder(save.folder).writer if save else nullcontext
 
     @contextmanager
-    def open_task() -> Iterator[RowFunction]:
+    def open_task() -> Iterator[RowStream]:
         step = make_step()
 
-        def process(path: str, data: bytes | None, *values) -> dict:
-            try:
-                pixels = decode(data)
-            except UnreadablePicture as error:
-                return {"error": str(error)}
-            result = {"width": pixels.shape[1], "height": pixels.shape[0], **step(pixels, *values)}
-            if write:
-                write(path, [result.pop("image_data", data)])
-            return result
+        def process(rows: Iterator[tuple]) -> Iterator[dict]:
+            for results, sound in _decoded_batches(rows, batch_size or 1, decoders):
+                columns = list(zip(*[(pixels, *row[2:]) for _, pixels, row in sound]))
+                made = sound and (step(*columns) if batch_size else map(step, *columns))
+                for (result, _, (path, data, *_)), values in zip(sound, made, strict=True):
+                    result |= values
+                    if write:
+                        write(path, [result.pop("image_data", data)])
+                yield from results
 
         with open_writer() as write:
             yield process
 
     consumed = ["_path", "image_data", *inputs]
-    return map_rows(
+    return stream_rows(
         pictures.withColumn("_path", save.path if save else F.lit("")),
         open_task,
         consumed,
@@ -70,6 +82,28 @@ def map_pictures(
     )
 
 
+def _decoded_batches(
+    rows: Iterator[tuple], size: int, decoders: Decoders | None
+) -> Iterator[tuple[list[dict], list[tuple]]]:
+    """Yield the results of some rows, and the (result, pixels, row) of the readable among them."""
+    results, sound, n_bytes = [], [], 0
+    for row in rows:
+        try:
+            pixels = decode(row[1], decoders)
+        except UnreadablePicture as error:
+            results.append({"error": str(error)})
+        except MissingDecoder as error:
+            results.append({"error": f"{_NO_DECODER}: {error}", "image_data": row[1]})
+        else:
+            results.append({"width": pixels.shape[1], "height": pixels.shape[0]})
+            sound.append((results[-1], pixels, row))
+            n_bytes += pixels.nbytes
+        if not 0 < len(sound) < size or n_bytes >= _BYTES_PER_STEP:
+            yield results, sound
+            results, sound, n_bytes = [], [], 0
+    yield results, sound
+
+
 def check_pictures(
     pictures: DataFrame, keep_data: bool = False, save: FileTarget | None = None
 ) -> DataFrame:
@@ -115,11 +149,14 @@ def decode_pictures(pictures: DataFrame) -> DataFrame:
 
 
 def resize_pictures(
-    pictures: DataFrame, size: tuple[int, int] = TRAINING_SIZE, encoder: Encoder = encode_png
+    pictures: DataFrame,
+    size: tuple[int, int] = TRAINING_SIZE,
+    encoder: Encoder = encode_png,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Stretch pictures to a fixed width and height, which leaves normalised boxes valid.
 
-    Adds the source size and the channel means of the result.
+    Adds the source's size and ``pixel_md5``, and the channel means of the result.
     """
     width, height = size
 
@@ -132,6 +169,7 @@ def resize_pictures(
             return {
                 "source_width": pixels.shape[1],
                 "source_height": pixels.shape[0],
+                "pixel_md5": pixel_digest(pixels),
                 "width": resized.shape[1],
                 "height": resized.shape[0],
                 **dict(zip(("mean_r", "mean_g", "mean_b"), means.tolist())),
@@ -140,6 +178,6 @@ def resize_pictures(
 
         return step
 
-    fields = """source_width INT, source_height INT,
+    fields = """source_width INT, source_height INT, pixel_md5 STRING,
                 mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, image_data BINARY"""
-    return map_pictures(pictures, make_step, fields)
+    return map_pictures(pictures, make_step, fields, decoders=decoders)

@@ -89,7 +89,7 @@ def test_a_cut_jpeg_is_unreadable():
 
 @pytest.mark.skipif(NativeCodecs().has_pillow, reason="Pillow decodes this format")
 def test_a_missing_decoder_is_not_taken_for_damage():
-    with pytest.raises(MissingDecoder, match="install Pillow"):
+    with pytest.raises(MissingDecoder, match="webp"):
         decode(b"RIFF\x24\0\0\0WEBPVP8 ")
 
 
