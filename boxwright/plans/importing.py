@@ -7,7 +7,8 @@ from boxwright.runtime import empty_table
 from boxwright.schemas import TABLES
 from boxwright.sources.annotations import read_annotations_csv, read_classes_csv, read_labels_csv
 from boxwright.sources.database import read_database
-from boxwright.sources.files import as_text, list_folder, path_matches, read_files
+from boxwright.sources.files import as_text, path_matches, read_files
+from boxwright.sources.listing import list_folder
 from boxwright.sources.tables import read_table
 
 _MEDIA_EXTENSIONS = (*PICTURE_EXTENSIONS, "mp4")

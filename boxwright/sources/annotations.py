@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
+from boxwright.functions.paths import base_name
 from boxwright.functions.planning import once
 from boxwright.schemas import ANNOTATION_HEADERS, CLASSES, COORDINATES, FLAG_HEADERS, LABEL_HEADERS
-from boxwright.sources.files import files_like
+from boxwright.sources.files import as_text, files_like, is_passed_over, path_matches, read_files
+from boxwright.sources.headed_csv import CSV_DIALECT, read_headed_csv
+from boxwright.sources.listing import list_folder
+from boxwright.storage import literal_path
 
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in ANNOTATION_HEADERS)
 
 
 def read_classes_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -19,7 +23,7 @@ def read_classes_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_annotations_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read raw boxes from large CSV files that share one header; other columns pass through."""
+    """Read raw boxes from large CSV files, each with its header; other columns pass through."""
     headers = {**ANNOTATION_HEADERS, **FLAG_HEADERS, "box_source": "Source"}
     boxes = _read_headed_csv(spark, path, headers)
     flags = [name for name in boxes.columns if name in FLAG_HEADERS]
@@ -33,32 +37,48 @@ def read_labels_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_headed_csv(spark: SparkSession, path: str, headers: Mapping[str, str]) -> DataFrame:
     """Read cells as text and bind them by name. Without ``Confidence`` every box is certain."""
-    # With enforceSchema off, a file with another header fails the read.
-    cells = spark.read.csv(path, header=True, enforceSchema=False, **CSV_DIALECT)
-    confidence = text.finite_number("Confidence") if "Confidence" in cells.columns else F.lit(1.0)
+    cells = read_headed_csv(spark, path, [*headers.values()], {"Confidence": "1"}, keep_others=True)
     named = cells.withColumnsRenamed({header: name for name, header in headers.items()})
-    edges = {name: text.finite_number(name) for name in COORDINATES}
-    return named.withColumns({**edges, "confidence": confidence})
+    numbers = {name: text.finite_number(name) for name in (*COORDINATES, "confidence")}
+    return named.withColumns(numbers).drop("source_path")
+
+
+def read_annotation_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``scan_annotations``, for the ``.csv`` files of any size directly in a real folder."""
+    shards = list_folder(spark, folder, recursive=False).where(path_matches("*.csv"))
+    # Spark scans no file whose name hides it, so such a one is read whole.
+    boxes = _parse_shards(as_text(read_files(folder, shards.where(is_passed_over()))))
+    if shards.where(~is_passed_over()).isEmpty():
+        return boxes
+    cells = read_headed_csv(spark, f"{literal_path(folder)}/*.csv", [*ANNOTATION_HEADERS.values()])
+    values = [
+        (text.finite_number(header) if name in COORDINATES else F.col(header)).alias(name)
+        for name, header in ANNOTATION_HEADERS.items()
+    ]
+    scanned = cells.select(base_name("source_path").alias("file_path"), *values)
+    return boxes.unionByName(scanned.withColumn("is_complete", F.expr(_IS_COMPLETE)))
 
 
 def scan_annotations(files: DataFrame, folder: str = "annotations") -> DataFrame:
     """Parse CSV shards that each have their own header into boxes, flagged ``is_complete``."""
+    return _parse_shards(files_like(files, f"{folder}/*.csv"))
+
+
+def _parse_shards(shards: DataFrame) -> DataFrame:
     positions = [F.array_position("header", header) for header in ANNOTATION_HEADERS.values()]
     values = []
     for index, name in enumerate(ANNOTATION_HEADERS):
         cell = F.expr(f"get(cells, INT(positions[{index}]) - 1)")
         value = text.finite_number(cell) if name in COORDINATES else F.nullif(cell, F.lit(""))
         values.append(value.alias(name))
-    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in ANNOTATION_HEADERS)
     return (
-        files_like(files, f"{folder}/*.csv")
-        .withColumn("header", text.csv_cells(text.header_line("file_text")))
+        shards.withColumn("header", text.csv_cells(text.header_line("file_text")))
         .withColumn("positions", F.array(*positions))
         .withColumn("line", F.explode(text.data_lines("file_text")))
         .withColumn("cells", text.csv_cells("line"))
         .withColumn("box", once(F.struct(*values)))
         .select("file_path", "box.*")
-        .withColumn("is_complete", F.expr(is_complete))
+        .withColumn("is_complete", F.expr(_IS_COMPLETE))
     )
 
 

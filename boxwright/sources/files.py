@@ -5,20 +5,19 @@ they are packed into Parquet. ``scan_folder`` builds one from a real folder.
 """
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from functools import reduce
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import PICTURE_EXTENSIONS, base_name, has_extension, stem
 from boxwright.operators.skew import likely_among
 from boxwright.rowwise import map_rows
-from boxwright.runtime import materialize, one_row, task_count
-from boxwright.storage import STAGING_FOLDER, full_path, locate
+from boxwright.runtime import task_count
+from boxwright.sources.listing import list_folder
+from boxwright.storage import locate, qualified
 
 # Takes rows with a ``file_path`` and returns those that exist, with their ``file_data`` or else
 # the ``error`` that kept it from being read.
@@ -76,7 +75,7 @@ def crawled_pictures(files: DataFrame, folder: str = "crawl") -> DataFrame:
 
 
 def scan_media_files(files: DataFrame, downloads: str = "data", crawls: str = "crawl") -> DataFrame:
-    """List which stages would pick up each file, in a single pass over the table."""
+    """List which stages would pick up each file of a table or a listing, in a single pass."""
     listings = {
         "load": path_matches(f"{downloads}/*") & has_extension("file_path", ["jpg"]),
         "split": path_matches(f"{downloads}/*.jpg"),
@@ -85,12 +84,13 @@ def scan_media_files(files: DataFrame, downloads: str = "data", crawls: str = "c
         "crawl_videos": path_matches(f"{crawls}/*/videos/*.mp4"),
     }
     memberships = F.array(*[F.when(test, name) for name, test in listings.items()])
+    size = "n_bytes" if "n_bytes" in files.columns else "BIGINT(length(file_data)) AS n_bytes"
     return files.where(reduce(lambda a, b: a | b, listings.values())).select(
         F.explode(F.array_compact(memberships)).alias("listing"),
         "file_path",
         base_name("file_path").alias("file_name"),
         stem("file_path").alias("stem"),
-        F.expr("BIGINT(length(file_data)) AS n_bytes"),
+        F.expr(size),
     )
 
 
@@ -104,8 +104,11 @@ def table_objects(files: DataFrame) -> ObjectStore:
     return fetch
 
 
-def folder_objects(folder: str) -> ObjectStore:
-    """Use a folder or bucket as the object store. Objects are read by key, without a listing."""
+def folder_objects(folder: str, keep_missing: bool = False) -> ObjectStore:
+    """Use a folder or bucket as the object store. Objects are read by key, without a listing.
+
+    With ``keep_missing``, the row of an absent object stays, without data or an error.
+    """
     filesystem, root = locate(folder)
 
     def read(path: str) -> dict:
@@ -123,7 +126,7 @@ def folder_objects(folder: str) -> ObjectStore:
         dealt = requests.repartition(task_count(requests.sparkSession))
         fields = "file_data BINARY, error STRING"
         fetched = map_rows(dealt, lambda: nullcontext(read), ["file_path"], fields)
-        return fetched.where("file_data IS NOT NULL OR error IS NOT NULL")
+        return fetched.where(f"{keep_missing} OR file_data IS NOT NULL OR error IS NOT NULL")
 
     return fetch
 
@@ -140,49 +143,21 @@ def scan_folder(spark: SparkSession, folder: str, subfolders: Sequence[str] = ("
     return files.select("file_path", "file_data", "modified_at")
 
 
-def list_folder(
-    spark: SparkSession, folder: str, subfolders: Sequence[str] = ("",), recursive: bool = True
-) -> DataFrame:
-    """Return ``file_path``, relative to the folder, and ``modified_at`` of every file below it.
+def video_files(spark: SparkSession, folder: str) -> DataFrame:
+    """List the ``.mp4`` files directly in a folder. The stem is the video id."""
+    files = list_folder(spark, folder, recursive=False)
+    return files_like(files, "<video_id>.mp4").select("video_id", "file_path")
 
-    Spark's ``binaryFile`` source passes over empty files and names that start with ``.`` or
-    ``_``. Both are legitimate in a dataset, so the tasks list the tree instead, a level at a time.
-    """
-    filesystem, root = locate(folder)
-    arrow_schema = pa.schema({"file_path": pa.string(), "is_file": pa.bool_(), "ns": pa.int64()})
-
-    def list_children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for parent in batch["file_path"].to_pylist():
-                selector = fs.FileSelector(f"{root}/{parent}".rstrip("/"), allow_not_found=True)
-                entries = filesystem.get_file_info(selector)
-                columns = (
-                    [entry.path[len(root) + 1 :] for entry in entries],
-                    [entry.is_file for entry in entries],
-                    [entry.mtime_ns for entry in entries],
-                )
-                yield pa.record_batch(list(columns), schema=arrow_schema)
-
-    parents = one_row(spark).withColumn("file_path", F.explode(F.lit(list(subfolders))))
-    levels = []
-    while not levels or (recursive and not parents.isEmpty()):
-        children = parents.repartition(task_count(spark)).mapInArrow(
-            list_children, "file_path STRING, is_file BOOLEAN, ns BIGINT"
-        )
-        levels.append(materialize(children))
-        parents = levels[-1].where(f"NOT is_file AND file_path != '{STAGING_FOLDER}'")
-    listed = reduce(DataFrame.unionByName, levels).where("is_file")
-    modified_at = "timestampadd(MICROSECOND, ns DIV 1000, TIMESTAMP_NTZ '1970-01-01')"
-    return listed.selectExpr("file_path", f"{modified_at} AS modified_at")
 
+def below_folder(uri: Column | str, folder: str) -> Column:
+    """Return a file's path within a folder, given its URI as Spark spells it."""
+    depth = re.sub(r"^[^:]*:(//[^/]*)?", "", qualified(folder)).rstrip("/").count("/")
+    return F.regexp_replace(uri, f"^[^:]*:(//[^/]*)?(/[^/]*){{{depth}}}/", "")
 
-def video_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the ``.mp4`` files directly in a folder, by full ``path``. The stem is the video id."""
-    files = list_folder(spark, folder, recursive=False).where(path_matches("*.mp4"))
-    return files.select(
-        F.expr("left(file_path, length(file_path) - length('.mp4')) AS video_id"),
-        F.concat(F.lit(f"{full_path(folder)}/"), "file_path").alias("path"),
-    )
+
+def is_passed_over() -> Column:
+    """Tell whether Spark's file sources skip a listed file, as empty or as hidden."""
+    return (F.col("n_bytes") == 0) | F.col("file_path").rlike(r"(^|/)(\.|_[^/=]*(/|\z))")
 
 
 def as_text(files: DataFrame) -> DataFrame:

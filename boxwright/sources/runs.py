@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions import text
-from boxwright.sources.files import files_like
+from boxwright.functions.paths import in_folder
+from boxwright.runtime import materialize
+from boxwright.sources.files import as_text, files_like, read_files
+from boxwright.sources.listing import list_folder
 
 RUN_KEY = ["model_name", "run_id"]
 TRACKED_RUN_KEY = ["experiment_id", "run_id"]
@@ -28,6 +31,26 @@ def run_files(files: DataFrame, folder: str = "runs") -> DataFrame:
     return matched.withColumn("name", F.get(F.split("file_path", "/", depth + 1), depth))
 
 
+def list_run_files(spark: SparkSession, folder: str, only: Sequence[str] = ("",)) -> DataFrame:
+    """List a real folder of ``<model_name>/<run_id>``, or ``only`` some, as ``run_files``."""
+    listed = list_folder(spark, folder, only)
+    return run_files(listed.withColumn("file_path", in_folder("runs", "file_path")))
+
+
+def path_in_run_folders() -> Column:
+    """Return where one of the listed ``run_files`` lies in its real folder."""
+    return F.regexp_replace("file_path", "^runs/", "")
+
+
+def scan_run_folders(spark: SparkSession, folder: str, only: Sequence[str] = ("",)) -> DataFrame:
+    """Like ``list_run_files``, with the text of results and settings. No other file is opened."""
+    files = list_run_files(spark, folder, only)
+    texts = files.where("name IN ('results.csv', 'args.yaml')")
+    wanted = texts.select(*RUN_KEY, "name", path_in_run_folders().alias("file_path"))
+    contents = as_text(read_files(folder, wanted)).drop("file_path")
+    return materialize(files.join(contents, [*RUN_KEY, "name"], "left"))
+
+
 def _named(files: DataFrame, name: str) -> DataFrame:
     # The cheap test of the ending spares most files the splitting of their path.
     return files.where(f"endswith(file_path, '/{name}') AND name = '{name}'")
