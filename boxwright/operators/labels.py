@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.boxes import centre_format, has_coordinates
 from boxwright.functions.classes import CLASS_INDEX, class_id_of, class_name_of
-from boxwright.operators.skew import repeat_rows
 from boxwright.runtime import one_row
 from boxwright.schemas import COORDINATES, LABEL_COLUMNS, MEASURES
 
@@ -38,17 +37,19 @@ def dedupe_labels(labels: DataFrame) -> DataFrame:
     )
 
 
-def unstored_labels(incoming: DataFrame, stored: DataFrame, images: DataFrame) -> DataFrame:
-    """Return the copies of the images' incoming labels that exceed those already stored.
+def label_surplus(incoming: DataFrame, stored: DataFrame, images: DataFrame) -> DataFrame:
+    """Return the images' incoming labels with ``n_incoming``, and its ``surplus`` over the stored.
 
     Labels are compared by value, nulls being equal, so loading a file twice adds nothing while a
     box that the file itself repeats is kept as often as it comes.
     """
-    signed = incoming.selectExpr(*LABEL_COLUMNS, "1 AS surplus").unionByName(
-        stored.selectExpr(*LABEL_COLUMNS, "-1 AS surplus")
+    signed = incoming.selectExpr(*LABEL_COLUMNS, "1 AS sign").unionByName(
+        stored.selectExpr(*LABEL_COLUMNS, "-1 AS sign")
     )
-    balance = signed.groupBy(*LABEL_COLUMNS).agg(F.expr("sum(surplus) AS surplus"))
-    return repeat_rows(labels_of(balance, images), "surplus")
+    balance = signed.groupBy(*LABEL_COLUMNS).agg(
+        F.expr("count_if(sign = 1) AS n_incoming"), F.expr("sum(sign) AS surplus")
+    )
+    return labels_of(balance.where("n_incoming > 0"), images)
 
 
 def training_class_id(names: Sequence[str] = CLASS_INDEX) -> Column:

@@ -1,16 +1,22 @@
-"""Moving pictures and labels into their stores, and out again."""
+"""Moving pictures and labels into their stores, and out again.
+
+A file has one of three outcomes. It is loaded, or rejected as damaged, or *parked* because nothing
+installed decodes its format. Parked files wait, with their bytes, for a replay with that decoder.
+"""
 
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwright.counting import RunCounts, materialize_counted
 from boxwright.functions.paths import base_name, file_name, in_folder
-from boxwright.imaging.codec import encode_png
-from boxwright.operators.labels import labels_of, unstored_labels
+from boxwright.imaging.codec import Decoders, encode_png
+from boxwright.operators.labels import label_surplus, labels_of
 from boxwright.operators.pictures import (
     CRAWL_SIZE,
+    LACKS_DECODER,
     TRAINING_SIZE,
     Encoder,
     check_pictures,
@@ -23,23 +29,39 @@ from boxwright.operators.skew import (
     exactly_among,
     first_by,
     last_by,
-    likely_among,
+    repeat_rows,
 )
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
-from boxwright.runtime import concurrently, materialize
+from boxwright.runtime import broadcast_if_small, concurrently, materialize
 from boxwright.schemas import STORED_IMAGES, STORED_LABELS
-from boxwright.sinks.stores import ImageStore, Store
+from boxwright.sinks.buckets import ROWS_PER_BUCKET, Bucketing
+from boxwright.sinks.stores import ImageStore, KeyedStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_report
 from boxwright.storage import FileTarget, claim_folder
 
 CRAWLED_IMAGES = f"{STORED_IMAGES}, file_path STRING, width INT, height INT"
 # ``source_md5`` stands for the file that a picture was made from, and for how it was made.
-_LOAD_DETAILS = "width INT, height INT, source_md5 STRING"
+# ``offered_in`` is the load that brought that file, which for a replayed one is the load that
+# parked it. Of two files of an image, the later offer wins, and then the greater path.
+_LOAD_DETAILS = """
+    width INT, height INT, source_md5 STRING, pixel_md5 STRING, offered_in BIGINT, file_path STRING
+"""
 _SOURCE = ["image_id", "source_md5"]
+_OFFER = ["offered_in", "file_path"]
+# A ``ticket`` stands for a path with certain bytes. A file ``is_outranked`` if a readable one with
+# a greater path came with it.
+_PARKED = f"""
+    ticket STRING, file_path STRING, {STORED_IMAGES}, data_md5 STRING, reason STRING,
+    offered_in BIGINT, is_outranked BOOLEAN
+"""
+_REPLAYED = "ticket STRING, outcome STRING, error STRING, pixel_md5 STRING"
 
 
 class DatasetStore:
-    """The image store and the label store in one folder, optionally starting from given rows."""
+    """The image store and the label store in one folder, optionally starting from given rows.
+
+    Beside them lie the dead-letter table ``parked``, and the verdicts on the ``replayed`` files.
+    """
 
     def __init__(
         self,
@@ -47,10 +69,18 @@ class DatasetStore:
         folder: str,
         images: DataFrame | None = None,
         labels: DataFrame | None = None,
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         self.folder = folder
-        self.images = ImageStore(spark, f"{folder}/images", images, _LOAD_DETAILS)
+        self.images = ImageStore(spark, f"{folder}/images", images, _LOAD_DETAILS, rows_per_bucket)
         self.labels = Store(spark, f"{folder}/labels", STORED_LABELS, labels)
+        self.parked = Store(spark, f"{folder}/parked", _PARKED)
+        self.replayed = Store(spark, f"{folder}/replayed", _REPLAYED)
+
+    def parked_files(self) -> DataFrame:
+        """Return all files ever parked, without bytes; a waiting one has the ``outcome`` parked."""
+        files = self.parked.read().drop("image_data")
+        return files.join(self.replayed.read(), "ticket", "left").fillna("parked", ["outcome"])
 
 
 def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
@@ -60,7 +90,7 @@ def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
     """
     winners = drop_superseded(pictures, "image_id", "file_path")
     before = store.read()
-    store.upsert(store.changed(winners))
+    store.upsert(*store.changed(winners))
     return _actions(before, winners.drop("image_data"))
 
 
@@ -72,9 +102,18 @@ def _actions(before: DataFrame, loaded: DataFrame) -> DataFrame:
     return merged.selectExpr("*", f"{action} AS action").drop("was_stored")
 
 
-def append_labels(labels: DataFrame, images: DataFrame, store: Store) -> None:
-    """Append, under new ids, the labels of the given images that the store does not hold yet."""
-    store.append(store.with_new_ids(unstored_labels(labels, store.read(), images)))
+def append_labels(
+    labels: DataFrame, images: DataFrame, store: Store, counts: RunCounts | None = None
+) -> DataFrame:
+    """Append, under new ids, the labels of the given images that the store does not hold yet.
+
+    Returns the images that gained labels, with ``n_added``. All their ``labels`` are counted, also
+    those that an earlier attempt has appended.
+    """
+    surplus = label_surplus(labels, store.read(), images)
+    surplus = materialize((counts or RunCounts()).watch(surplus, labels="sum(n_incoming)"))
+    store.append(store.with_new_ids(repeat_rows(surplus, "surplus")))
+    return surplus.where("surplus > 0").groupBy("image_id").agg(F.sum("surplus").alias("n_added"))
 
 
 def load_image_store(
@@ -83,52 +122,133 @@ def load_image_store(
     store: DatasetStore,
     size: tuple[int, int] = TRAINING_SIZE,
     encoder: Encoder = encode_png,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
-    """Resize the readable pictures into the image store, then append their labels.
+    """Run ``load_pictures``, append the labels of the loaded images, and report the run's counts.
 
     Images go first, so no label is ever stored without its image, and both steps can be repeated
-    without effect. A file that an earlier load has stored is not even decoded, and the others are
-    resized straight into the store. Returns each stored image with what happened to it and its
-    label counts.
+    without effect. Returns each stored image with what happened to it and its label counts.
+    """
+    before, counts = store.images.read(), RunCounts()
+    _, loaded = _load(pictures, store, size, encoder, decoders, counts)
+    added = append_labels(labels, loaded, store.labels, counts)
+    counts.write(store.folder, "load", "unreadable", "stored", "labels")
+    held = store.labels.read().groupBy("image_id").agg(F.count("*").alias("n_labels"))
+    outcomes = _actions(before, loaded).select("image_id", "action", "file_path", "width", "height")
+    counted = outcomes.join(held, "image_id", "left").join(added, "image_id", "left")
+    return counted.fillna(0, ["n_labels", "n_added"])
+
+
+def load_pictures(
+    pictures: DataFrame,
+    store: DatasetStore,
+    size: tuple[int, int] = TRAINING_SIZE,
+    encoder: Encoder = encode_png,
+    decoders: Decoders | None = None,
+) -> DataFrame:
+    """Resize each image's readable file with the greatest path into the store.
+
+    Files that lack a decoder are parked, each just once, and they and the damaged ones are
+    reported. A file that an earlier load has stored is not even decoded, and the others just once.
+    Returns every file with ``pixel_md5`` and its ``outcome``: loaded, parked or rejected.
     """
-    before = store.images.read().select(*_SOURCE)
+    return _load(pictures, store, size, encoder, decoders, RunCounts())[0].selectExpr(
+        "file_path",
+        "image_id",
+        f"IF(error IS NULL, 'loaded', IF({LACKS_DECODER}, 'parked', 'rejected')) AS outcome",
+        "pixel_md5",
+    )
+
+
+def _source_digest(size: tuple[int, int], encoder: Encoder) -> Column:
     # What the encoder makes of a blank picture stands for the size, the format and the quality.
     recipe = hashlib.sha256(encoder(np.zeros((*reversed(size), 3), np.uint8))).hexdigest()
-    digest = F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
-    files = pictures.select("image_id", "file_path", digest, "image_data")
-    offers = materialize(
-        files.drop("image_data")
-        .join(before.withColumn("is_stored", F.lit(True)), _SOURCE, "left")
-        .withColumn("has_twin", F.count("*").over(Window.partitionBy("image_id")) > 1)
-    )
+    return F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
+
+
+def _load(
+    pictures: DataFrame,
+    store: DatasetStore,
+    size: tuple[int, int],
+    encoder: Encoder,
+    decoders: Decoders | None,
+    counts: RunCounts,
+) -> tuple[DataFrame, DataFrame]:
+    """Return all files with their ``error``, and each image's winning one, without bytes."""
+    load = store.images.next_load()
+    files = pictures.select("image_id", "file_path", _source_digest(size, encoder), "image_data")
+    unchanged = files.drop("image_data").limit(0)
+    if load:
+        offers = materialize(files.drop("image_data"))
+        held = store.images.describe(offers).select(*_SOURCE, "width", "height", "pixel_md5")
+        unchanged = offers.join(held, _SOURCE)
+        files = exactly_among(files, offers.join(held, _SOURCE, "left_anti"), "file_path")
 
-    def damaged(among: DataFrame) -> DataFrame:
-        few = likely_among(files, among, "file_path").join(among, "file_path", "left_semi")
-        return unreadable(check_pictures(few.select("file_path", "image_data")), "file_path")
+    resized = resize_pictures(files, size, encoder, decoders).withColumn("offered_in", F.lit(load))
+    problems = {"unreadable": "count(error)", "parked": f"count_if({LACKS_DECODER})"}
+    resized = materialize(counts.watch(resized, **problems))
+    judged = resized.drop("image_data").unionByName(unchanged, allowMissingColumns=True)
+    contenders = readable(judged).select("image_id", "file_path", "width", "height")
+    winners = last_by(contenders, ["image_id"], ["file_path"])
+    winners = materialize(counts.watch(winners, stored="count(*)"))
 
-    damaged_twins = materialize(damaged(offers.where("has_twin AND is_stored IS NULL")))
-    contenders = offers.join(damaged_twins, "file_path", "left_anti")
-    winners = materialize(last_by(contenders, ["image_id"], ["file_path"]))
-    changed = exactly_among(files, winners.where("is_stored IS NULL"), "file_path")
-    store.images.upsert(readable(resize_pictures(changed, size, encoder)))
+    def against(rivals: DataFrame, rows: DataFrame) -> DataFrame:
+        paired = rows.join(rivals.selectExpr("image_id", "file_path AS winner"), "image_id", "left")
+        return paired.withColumn("is_outranked", F.expr("(file_path < winner) IS TRUE"))
+
+    def upsert() -> None:
+        ranked = against(broadcast_if_small(winners.where("n_rows > 1")), readable(resized))
+        store.images.upsert(ranked.where("NOT is_outranked"), counts["stored"])
+
+    def park() -> None:
+        ticket = F.sha2(F.concat("data_md5", "file_path"), 256)
+        waiting = resized.where(LACKS_DECODER).withColumn("data_md5", F.md5("image_data"))
+        waiting = waiting.withColumns({"ticket": ticket, "reason": F.col("error")})
+        store.parked.insert_new(against(winners, waiting), ["ticket"])
 
-    loaded = winners.join(store.images.read().drop("image_data"), _SOURCE)
-    failures = damaged(winners.join(loaded, "file_path", "left_anti")).unionByName(damaged_twins)
-    earlier = store.labels.read().selectExpr("image_id", "0 AS held", "-1 AS gained")
     concurrently(
         pictures.sparkSession,
-        lambda: append_labels(labels, loaded, store.labels),
-        lambda: write_report(failures, store.folder, "unreadable_files"),
-    )
-    counts = (
-        store.labels.read()
-        .selectExpr("image_id", "1 AS held", "1 AS gained")
-        .unionByName(earlier)
-        .groupBy("image_id")
-        .agg(F.sum("held").alias("n_labels"), F.sum("gained").alias("n_added"))
+        upsert,
+        lambda: write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files"),
+        *([park] if counts["parked"] else []),
     )
-    outcomes = _actions(before, loaded).select("image_id", "action", "file_path", "width", "height")
-    return outcomes.join(counts, "image_id", "left").fillna(0, ["n_labels", "n_added"])
+    return judged, winners
+
+
+def replay_parked(
+    store: DatasetStore,
+    decoders: Decoders | None = None,
+    labels: DataFrame | None = None,
+    size: tuple[int, int] = TRAINING_SIZE,
+    encoder: Encoder = encode_png,
+) -> DataFrame:
+    """Decode the waiting files of the dead-letter table, and return its ``parked_files``.
+
+    A file is ``recovered``, or ``rejected_on_replay`` and reported, or still lacks a decoder and
+    stays parked. A recovered one is stored, with its image's ``labels``, if it would be the
+    image's picture by now had its load been able to read it. Verdicts are written last, and
+    nothing is stored twice if a stop comes before them.
+    """
+    waiting = store.parked_files().where("outcome = 'parked'").select("ticket")
+    files = exactly_among(store.parked.read(), materialize(waiting), "ticket")
+    files = files.select("*", _source_digest(size, encoder))
+    resized = resize_pictures(files, size, encoder, decoders)
+    settled = materialize(resized.where(f"{LACKS_DECODER} IS NOT TRUE"))
+
+    contenders = readable(settled).where("NOT is_outranked").select("image_id", "ticket", *_OFFER)
+    held = store.images.describe(contenders).select("image_id", F.struct(*_OFFER).alias("held"))
+    latest = last_by(contenders, ["image_id"], _OFFER).join(held, "image_id", "left")
+    is_later = F.isnull("held") | (F.struct(*_OFFER) > F.col("held"))
+    winners, n_winners = materialize_counted(latest.where(is_later))
+    if n_winners:
+        store.images.upsert(exactly_among(settled, winners, "ticket"), n_winners)
+    if labels is not None:
+        append_labels(labels, readable(settled), store.labels)
+
+    outcome = F.expr("IF(error IS NULL, 'recovered', 'rejected_on_replay')")
+    store.replayed.append(settled.withColumn("outcome", outcome))
+    write_report(unreadable(store.parked_files(), "file_path"), store.folder, "rejected_on_replay")
+    return store.parked_files()
 
 
 def unload_image_store(images: DataFrame, labels: DataFrame, output: str) -> DataFrame:
@@ -149,6 +269,7 @@ def insert_new_images(
     folder: str,
     size: tuple[int, int] = CRAWL_SIZE,
     encoder: Encoder = encode_png,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Store the earliest readable picture of each file name that the store does not know yet.
 
@@ -156,17 +277,19 @@ def insert_new_images(
     details with ``n_ignored``, the other files of its name among ``pictures``.
     """
     spark = pictures.sparkSession
-    store = Store(spark, f"{folder}/images", CRAWLED_IMAGES)
+    bucketing = Bucketing(["image_id"], rows_per_bucket)
+    store = KeyedStore(spark, f"{folder}/images", CRAWLED_IMAGES, bucketing)
     checked = materialize(check_pictures(pictures.select("file_path", "modified_at", "image_data")))
     offers = readable(checked).select(
         "file_path", "modified_at", base_name("file_path").alias("image_id")
     )
 
     def insert() -> None:
-        firsts = first_by(offers, ["image_id"], ["modified_at", "file_path"])
-        winners = materialize(store.unknown(firsts, ["image_id"]).select("file_path", "image_id"))
-        chosen = pictures.select("file_path", "image_data").join(winners, "file_path")
-        store.append(resize_pictures(chosen, size, encoder))
+        firsts = first_by(store.unknown(offers), ["image_id"], ["modified_at", "file_path"])
+        winners, n_winners = materialize_counted(firsts.select("file_path"))
+        chosen = exactly_among(pictures.select("file_path", "image_data"), winners, "file_path")
+        named = chosen.withColumn("image_id", base_name("file_path"))
+        store.append(resize_pictures(named, size, encoder), n_winners)
 
     concurrently(
         spark,

@@ -20,9 +20,9 @@ def load_image_store(
 ) -> DataFrame:
     """Resize the pictures of a download folder into the stores, together with their labels.
 
-    An unreadable file is reported and brings no labels. Returns every stored image with what this
-    load did to it.
-    Settings: ``size``, ``encoder``.
+    An unreadable file is reported and brings no labels, and one that lacks a decoder is parked for
+    ``replay_parked_pictures``. Returns every stored image with what this load did to it.
+    Settings: ``size``, ``encoder``, ``decoders``.
     """
     output = output or new_folder(spark, "load_image_store")
     return loading.load_image_store(
@@ -48,15 +48,16 @@ def unload_image_store(
 
 @releases_scratch
 def upsert_images(
-    spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **layout
 ) -> DataFrame:
     """Merge a folder's files into the image store as they are, new bytes replacing old.
 
     Nothing is decoded or resized. Returns every stored image with whether it was inserted, updated
     or kept.
+    Settings: ``rows_per_bucket``.
     """
     output = output or new_folder(spark, "upsert_images")
-    store = Inputs(spark, data_dir).store_at(output).images
+    store = Inputs(spark, data_dir).store_at(output, **layout).images
     pictures = downloaded_pictures(read_table(spark, data_dir, "image_files"), folder)
     actions = loading.upsert_images(pictures.drop("modified_at"), store)
     summary = ["image_id", "BIGINT(length(image_data)) AS n_bytes", "data_md5"]
@@ -83,7 +84,7 @@ def insert_new_images(
 
     Crawls reuse names such as ``image_1.png``; the earliest readable file wins, and ``n_ignored``
     shows how many that hides.
-    Settings: ``size``, ``encoder``.
+    Settings: ``size``, ``encoder``, ``rows_per_bucket``.
     """
     pictures = crawled_pictures(read_spread(spark, data_dir, "image_files"), folder)
     output = output or new_folder(spark, "insert_new_images")

@@ -6,16 +6,26 @@ store holds. A store has one writer at a time.
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boxwright.operators.skew import drop_superseded, last_by
-from boxwright.runtime import empty_table, materialize
+from boxwright.counting import materialize_counted
+from boxwright.operators.skew import drop_superseded, exactly_among, last_by
+from boxwright.runtime import empty_table, materialize, remove_scratch
 from boxwright.schemas import STORED_IMAGES
+from boxwright.sinks.buckets import (
+    ROWS_PER_BUCKET,
+    SHORT_ROWS_PER_BUCKET,
+    WRITE_OPTIONS,
+    BucketedTable,
+    Bucketing,
+)
 from boxwright.sinks.tables import write_table
 from boxwright.storage import exists, list_names, locate
 
+_TABLES_PER_SIZE = 8
 _PUSHED_KEYS = 256
 
 
@@ -98,19 +108,103 @@ class Store:
         """Write one load by number, such as a stream's batch id, and return its rows."""
         return write_table(self._conform(rows), f"{self.path}/load={load}")
 
-    def compact(self, path: str) -> None:
-        """Copy the current rows into a single load of a new store."""
-        self.read().write.parquet(f"{path}/load=0")
-
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self._empty.columns)
+        return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in self._empty.dtypes])
 
     def _scan(self, loads: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{self._schema}, load BIGINT").options(basePath=self.path)
-        return reader.parquet(*[f"{self.path}/load={load}" for load in loads])
+        rows = reader.parquet(*[f"{self.path}/load={load}" for load in loads])
+        return rows.select(*self._empty.columns, "load")
+
+
+class KeyedStore(Store):
+    """A store whose loads are laid out in ``buckets``, so that a batch reads only those it needs.
 
+    Lookups return every column but the binary ones, and the load of each row as ``added_in``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        bucketing: Bucketing,
+        initial: DataFrame | None = None,
+    ):
+        super().__init__(spark, path, schema, initial)
+        short = [f"{name} {kind}" for name, kind in self._empty.dtypes if kind != "binary"]
+        self._bucketing, self._short_schema = bucketing, ", ".join([*short, "added_in BIGINT"])
+        self._tables, self._copies, self._loads_listed = [], set(), 0
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """Return the stored rows whose key is among ``rows``."""
+        if self.loads():
+            return self._bucketing.look_up(self._lookup_tables(), self._short_schema, rows)
+        key, short = list(self._bucketing.key), empty_table(self.spark, self._short_schema)
+        initial = self._initial.selectExpr("*", "0L AS added_in").select(short.columns)
+        return initial.join(rows.select(key), key, "left_semi")
+
+    def unknown(self, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
+        """Return the rows that no stored one equals in the store's key and any more ``key``."""
+        key = list(dict.fromkeys([*self._bucketing.key, *key]))
+        known = self.matching(rows).select(key)
+        return rows.join(materialize(known) if self.loads() else known, key, "left_anti")
+
+    def append(self, rows: DataFrame, n_rows: int | None = None) -> None:
+        """Add rows as the next load. Say about how many they are if counting them is costly."""
+        self._append(self._conform(rows), n_rows, self._initial)
+
+    def put(self, rows: DataFrame, load: int, n_rows: int | None = None) -> DataFrame:
+        """Write one load by number, such as a stream's batch id, and return its rows."""
+        return self._write(self._conform(rows), n_rows, self.path, load)
+
+    def compact(self, path: str) -> None:
+        """Copy the current rows into a single load of a new store."""
+        if list_names(path):
+            raise FileExistsError(f"{path} is not empty")
+        self._write(self.read(), None, path, self.next_load())
+
+    def gather_small_loads(self) -> None:
+        """Keep the number of files that a lookup opens from growing with that of the loads.
+
+        Where many tables of like size have piled up, this object copies their short columns into
+        one scratch table, and looks there from then on. The store itself stays as it is.
+        """
 
-class ImageStore(Store):
+        def size_class(table: BucketedTable) -> tuple[bool, int]:
+            return table in self._copies, table.n_buckets.bit_length() // 3
+
+        piles = groupby(sorted(self._lookup_tables(), key=size_class), size_class)
+        for pile in [list(tables) for _, tables in piles]:
+            if len(pile) >= _TABLES_PER_SIZE:
+                folders = [folder for table in pile for folder in table.folders()]
+                rows = self.spark.read.schema(self._short_schema).parquet(*folders)
+                copy = Bucketing(self._bucketing.key, SHORT_ROWS_PER_BUCKET).copy(rows)
+                self._tables = [table for table in self._tables if table not in pile] + [copy]
+                remove_scratch(table.path for table in self._copies.intersection(pile))
+                self._copies = self._copies.difference(pile) | {copy}
+
+    def _lookup_tables(self) -> list[BucketedTable]:
+        loads = self.loads()
+        listed = [BucketedTable.at(f"{self.path}/load={n}") for n in loads[self._loads_listed :]]
+        self._tables += [table for table in listed if table.buckets]
+        self._loads_listed = len(loads)
+        return self._tables
+
+    def _append(self, rows: DataFrame, n_rows: int | None, taken_over: DataFrame) -> None:
+        load, n_rows = self.next_load(), rows.count() if n_rows is None else n_rows
+        if not load and self._initial is not self._empty:
+            rows, n_rows = rows.unionByName(taken_over), n_rows + self._initial.count()
+        self._write(rows, n_rows, self.path, load)
+
+    def _write(self, rows: DataFrame, n_rows: int | None, path: str, load: int) -> DataFrame:
+        numbered = rows.withColumn("added_in", F.lit(load).cast("long"))
+        dealt = self._bucketing.deal(numbered, rows.count() if n_rows is None else n_rows)
+        written = write_table(dealt, f"{path}/load={load}", ["bucket"], WRITE_OPTIONS)
+        return written.select(self._empty.columns)
+
+
+class ImageStore(KeyedStore):
     """Pictures by ``image_id``, where a later load replaces an earlier picture.
 
     ``details`` declares further columns, which are null where rows lack them. Each picture's
@@ -118,13 +212,18 @@ class ImageStore(Store):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, initial: DataFrame | None = None, details: str = ""
+        self,
+        spark: SparkSession,
+        path: str,
+        initial: DataFrame | None = None,
+        details: str = "",
+        rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
         schema = ", ".join(filter(None, [STORED_IMAGES, details, "data_md5 STRING"]))
         if initial is not None:
             declared = empty_table(spark, schema)
             initial = declared.unionByName(_with_digest(initial), allowMissingColumns=True)
-        super().__init__(spark, path, schema, initial)
+        super().__init__(spark, path, schema, Bucketing(["image_id"], rows_per_bucket), initial)
 
     def read(self) -> DataFrame:
         """Return the current picture of every image."""
@@ -135,41 +234,36 @@ class ImageStore(Store):
 
     def describe(self, images: DataFrame) -> DataFrame:
         """Return the current rows of some images, without their bytes."""
-        loads = self.loads()
-        if not loads:
-            return self._initial.drop("image_data").join(images, "image_id", "left_semi")
-        history = matching(self._scan(loads).drop("image_data"), images, ["image_id"])
-        return materialize(last_by(history, ["image_id"], ["load"]).drop("load", "n_rows"))
+        history = self.matching(images)
+        if self.loads():
+            history = materialize(last_by(history, ["image_id"], ["added_in"]))
+        return history.drop("added_in", "n_rows")
 
-    def changed(self, pictures: DataFrame) -> DataFrame:
-        """Leave out the pictures that an earlier load has stored with the same bytes."""
+    def changed(self, pictures: DataFrame) -> tuple[DataFrame, int]:
+        """Return the pictures that no load has stored with the same bytes, and their number."""
         if not self.loads():
-            return pictures
-        digested = _with_digest(pictures)
-        return digested.join(self.describe(pictures), ["image_id", "data_md5"], "left_anti")
-
-    def upsert(self, pictures: DataFrame) -> None:
-        """Insert or replace pictures, of which there must be one per id."""
-        pictures = self._empty.unionByName(_with_digest(pictures), allowMissingColumns=True)
-        load = self.next_load()
-
-        def not_replaced(written: DataFrame) -> DataFrame:
-            return self._initial.join(written, "image_id", "left_anti")
+            return pictures, pictures.count()
+        digests = materialize(_with_digest(pictures).select("image_id", "data_md5"))
+        unlike = digests.join(self.describe(digests), digests.columns, "left_anti")
+        changes, n_changes = materialize_counted(unlike)
+        return exactly_among(pictures, changes, "image_id"), n_changes
 
-        takes_over = load == 0 and self._initial is not self._empty
-        path = f"{self.path}/load={load}"
-        write_table(self._conform(pictures), path, not_replaced if takes_over else None)
+    def upsert(self, pictures: DataFrame, n_rows: int | None = None) -> None:
+        """Insert or replace pictures, one per id, whose ids must be cheap to read on their own."""
+        complete = self._empty.unionByName(_with_digest(pictures), allowMissingColumns=True)
+        not_replaced = self._initial.join(pictures.select("image_id"), "image_id", "left_anti")
+        self._append(self._conform(complete), n_rows, not_replaced)
 
 
 def _with_digest(pictures: DataFrame) -> DataFrame:
     return pictures.withColumn("data_md5", F.md5("image_data"))
 
 
-def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the stored rows whose key is among ``rows``, touching the store as little as may be.
+def without_known(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Return the rows whose key is not in a table of short rows that may be far larger.
 
     A few keys are pushed down to the files one by one, and more of them as a range, which lets
-    Parquet skip the older loads where keys rise over time.
+    Parquet skip the older loads where keys rise over time. Other keys call for a ``KeyedStore``.
     """
     wanted, last = materialize(rows.select(*key).distinct()), F.col(key[-1])
     values = [value for (value,) in wanted.select(last).take(_PUSHED_KEYS + 1)]
@@ -177,10 +271,5 @@ def matching(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
         may_match = last.isin(values)
     else:
         may_match = last.between(*map(F.lit, wanted.agg(F.min(last), F.max(last)).first()))
-    return stored.where(may_match).join(wanted, list(key), "left_semi")
-
-
-def without_known(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Return the rows whose key is not in a table that may be far larger."""
-    known = materialize(matching(stored.select(*key), rows, key))
-    return rows.join(known, list(key), "left_anti")
+    known = stored.select(*key).where(may_match).join(wanted, list(key), "left_semi")
+    return rows.join(materialize(known), list(key), "left_anti")

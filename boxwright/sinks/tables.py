@@ -7,14 +7,14 @@ being deleted, so a mistaken path or a failed rerun loses nothing.
 import logging
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Mapping, Sequence
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.schemas import COORDINATES, LABEL_HEADERS
-from boxwright.sources.annotations import CSV_DIALECT
+from boxwright.sources.headed_csv import CSV_DIALECT
 from boxwright.storage import locate, write_text
 
 logger = logging.getLogger(__name__)
@@ -44,21 +44,17 @@ def _make_room(location: str) -> None:
 
 
 def write_table(
-    rows: DataFrame, path: str, followed_by: Callable[[DataFrame], DataFrame] | None = None
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Write a Parquet table and return it as read from storage.
-
-    ``followed_by`` gets the written rows and returns more, without which the table is incomplete.
-    """
-
-    def add(part: DataFrame, is_last: bool) -> DataFrame:
-        # Stores tell a complete load by the success marker, which a cluster may have switched off.
-        writer = part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", is_last)
-        writer.parquet(path, mode="append")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
+    """Write a Parquet table and return it as read from storage."""
     _make_room(path)
-    return add(followed_by(add(rows, False)) if followed_by else rows, True)
+    # Stores tell a complete load by the success marker, which a cluster may have switched off.
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.options(**(options or {})).parquet(path, "append", list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(rows: DataFrame, output: str, name: str) -> DataFrame:

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxwright.counting import materialize_counted
 from boxwright.functions.classes import TARGET_CLASSES, class_name_of
 from boxwright.operators.runs import best_run_per_experiment, gather_evidence
 from boxwright.operators.skew import last_by
 from boxwright.operators.statistics import with_class_weights
-from boxwright.sinks.stores import Store, matching
+from boxwright.sinks.buckets import SHORT_ROWS_PER_BUCKET, Bucketing
+from boxwright.sinks.stores import KeyedStore, Store
 from boxwright.sources.runs import TRACKED_RUN_KEY, scan_serving_evidence
 from boxwright.streaming.batches import start_stream
 
 _COUNTS = ("n_boxes", "n_images", "n_exclusive")
-_RUN_HISTORY = """
-    experiment_id STRING, run_id STRING, map50 DOUBLE, weights_path STRING, batch_id BIGINT
-"""
+_RUN_HISTORY = "experiment_id STRING, run_id STRING, map50 DOUBLE, weights_path STRING"
 
 
 def class_balance_report(spark: SparkSession, folder: str) -> Store:
@@ -94,12 +94,14 @@ def stream_best_model(files: DataFrame, folder: str, interval: str | None = None
     run's score, so their experiments are ranked anew, and the others keep their rows.
     """
     report = best_model_report(files.sparkSession, folder)
-    history = Store(files.sparkSession, f"{folder}/run_history", _RUN_HISTORY)
+    bucketing = Bucketing(["experiment_id"], SHORT_ROWS_PER_BUCKET)
+    history = KeyedStore(files.sparkSession, f"{folder}/run_history", _RUN_HISTORY, bucketing)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changed = history.put(batch.selectExpr("*", f"{batch_id}L AS batch_id"), batch_id)
-        rivals = matching(history.read(), changed, ["experiment_id"])
-        current = last_by(rivals, TRACKED_RUN_KEY, ["batch_id"]).drop("n_rows")
+        changed, n_changed = materialize_counted(batch)
+        history.put(changed, batch_id, n_changed)
+        history.gather_small_loads()
+        current = last_by(history.matching(changed), TRACKED_RUN_KEY, ["added_in"]).drop("n_rows")
         others = report.latest(before=batch_id).join(changed, "experiment_id", "left_anti")
         report.put(best_run_per_experiment(current).unionByName(others), batch_id)
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from boxwright.counting import materialize_counted
 from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher
 from boxwright.operators.pictures import check_pictures, readable, unreadable
 from boxwright.operators.skew import drop_copies, last_by
 from boxwright.runtime import concurrently, materialize, spread
-from boxwright.sinks.stores import ImageStore, Store
+from boxwright.sinks.buckets import Bucketing
+from boxwright.sinks.stores import ImageStore, KeyedStore
 from boxwright.sources.searches import search_result_urls
 from boxwright.streaming.batches import start_stream, write_batch
 
@@ -34,10 +36,11 @@ def stream_image_store(
     spark = pictures.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        store.gather_small_loads()
         checked = materialize(check_pictures(spread(batch)))
         failures = unreadable(checked, *_FILE_VERSION)
         held = store.describe(checked).select("image_id", F.struct(*_FILE_VERSION).alias("held"))
-        newest = materialize(
+        newest, n_newest = materialize_counted(
             last_by(readable(checked), ["image_id"], _FILE_VERSION)
             .join(held, "image_id", "left")
             .where(F.isnull("held") | (F.struct(*_FILE_VERSION) > F.col("held")))
@@ -45,17 +48,17 @@ def stream_image_store(
         winners = drop_copies(batch.join(newest, _FILE_VERSION, "left_semi"), "image_id")
         concurrently(
             spark,
-            lambda: store.upsert(winners),
+            lambda: store.upsert(winners, n_newest),
             lambda: write_batch(failures, f"{folder}/reports/unreadable_files", batch_id),
         )
 
     return start_stream(pictures, handle, folder, interval)
 
 
-def download_store(spark: SparkSession, folder: str) -> Store:
+def download_store(spark: SparkSession, folder: str) -> KeyedStore:
     """Open the store of downloaded pictures by URL."""
     schema = "url STRING, width INT, height INT, data_md5 STRING, image_data BINARY"
-    return Store(spark, f"{folder}/images", schema)
+    return KeyedStore(spark, f"{folder}/images", schema, Bucketing(["url"]))
 
 
 def stream_search_downloads(
@@ -74,8 +77,10 @@ def stream_search_downloads(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         urls = search_result_urls(batch).where(f"hit_no <= {limit}").select("url").distinct()
-        responses = fetch(store.unknown(urls, ["url"])).withColumnRenamed("payload", "image_data")
-        checked = materialize(check_pictures(responses, keep_data=True))
+        store.gather_small_loads()
+        responses = fetch(store.unknown(materialize(urls)))
+        downloads = responses.withColumnRenamed("payload", "image_data")
+        checked = materialize(check_pictures(downloads, keep_data=True))
         failures = checked.where("error IS NOT NULL").selectExpr(
             "url", "IF(outcome = 'ok', error, outcome) AS problem"
         )

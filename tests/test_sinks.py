@@ -1,6 +1,5 @@
 """Writers survive stops, retries and reruns, and never destroy what they did not make."""
 
-from contextvars import ContextVar
 from datetime import datetime
 
 import pytest
@@ -22,30 +21,10 @@ from boxwright.sinks.tables import write_labels_csv, write_table
 from boxwright.storage import FileTarget, OutputFolder, claim_folder
 from tests.support import made_up
 from tests.support.compare import assert_same_rows, files_in, table_rows
+from tests.support.failures import Stop, stop, stop_at
 from tests.support.made_up import frame
 
 
-class Stop(Exception):
-    """Stands for a job that dies midway."""
-
-
-def stop(*arguments):
-    raise Stop
-
-
-def stop_at(patch, module, name):
-    """Make a function stop this test's job, but not the runs in the background."""
-    original, is_own = getattr(module, name), ContextVar("is_own", default=False)
-    is_own.set(True)
-
-    def stopping(*arguments, **settings):
-        if is_own.get():
-            stop()
-        return original(*arguments, **settings)
-
-    patch.setattr(module, name, stopping)
-
-
 def test_a_failed_write_leaves_the_earlier_file_and_no_draft(spark, tmp_path):
     def half():
         yield b"ne"
@@ -136,10 +115,10 @@ def test_a_later_load_replaces_pictures_and_writes_only_changes(spark, tmp_path)
         return frame(content.items(), "stored_images")
 
     store = ImageStore(spark, f"{tmp_path}/store", pictures(a=b"0", b=b"0"))
-    store.upsert(store.changed(pictures(b=b"1", c=b"1")))
-    store.upsert(store.changed(pictures(b=b"1", c=b"2", d=b"2")))
+    store.upsert(*store.changed(pictures(b=b"1", c=b"1")))
+    store.upsert(*store.changed(pictures(b=b"1", c=b"2", d=b"2")))
     assert sorted(table_rows(tmp_path / "store/load=1", "image_id")) == [("c",), ("d",)]
-    store.upsert(store.changed(pictures(c=b"1")))
+    store.upsert(*store.changed(pictures(c=b"1")))
     store.compact(f"{tmp_path}/compact")
     current = table_rows(tmp_path / "compact", "image_id", "image_data")
     assert sorted(current) == [("a", b"0"), ("b", b"1"), ("c", b"1"), ("d", b"2")]
