@@ -4,20 +4,16 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable
-from contextlib import nullcontext
 from functools import reduce
-from http.client import HTTPException
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.functions.paths import download_name
+from boxwright.operators.pacing import TIMEOUT_SECONDS, Attempt, Clock, Pace, paced_rounds
 from boxwright.operators.skew import likely_among
-from boxwright.rowwise import map_rows
 from boxwright.runtime import materialize, task_count
 
-TIMEOUT_SECONDS = 10.0
-PAUSE_SECONDS = 0.2
 DOWNLOADS_PER_SEARCH = 50
 _BYTES_PER_READ = 1 << 16
 
@@ -29,7 +25,7 @@ Fetcher = Callable[[DataFrame], DataFrame]
 Request = Callable[[str, float], tuple[int, bytes]]
 
 
-def _with_outcome(responses: DataFrame) -> DataFrame:
+def with_outcome(responses: DataFrame) -> DataFrame:
     """Sum up a request's ``failure``, if it got no answer in time, and its ``http_status``."""
     outcome = F.expr("coalesce(failure, IF(http_status >= 400, 'http_error', 'ok'))")
     verdict = {"outcome": outcome, "payload": F.when(outcome == "ok", F.col("payload"))}
@@ -45,7 +41,7 @@ def recorded_fetcher(responses: DataFrame, timeout: float = TIMEOUT_SECONDS) ->
         # URLs are small and payloads are not, so the number of tasks is not left to their size.
         dealt = urls.repartition(task_count(urls.sparkSession), "url")
         answered = dealt.join(likely_among(responses, urls, "url"), "url", "left")
-        return _with_outcome(answered.withColumn("failure", failure).drop("elapsed_ms"))
+        return with_outcome(answered.withColumn("failure", failure).drop("elapsed_ms"))
 
     return fetch
 
@@ -75,38 +71,33 @@ def http_get(url: str, timeout: float) -> tuple[int, bytes]:
         raise
 
 
-def live_fetcher(
-    request: Request = http_get,
-    timeout: float = TIMEOUT_SECONDS,
-    pause: float = PAUSE_SECONDS,
-    connections_per_host: int = 64,
-) -> Fetcher:
-    """Make real requests from the executors, pausing before each.
-
-    A host's URLs are shared among ``connections_per_host`` tasks at most, which both spreads a
-    frequent host and limits the load on it.
-    """
-
-    def attempt(url: str) -> dict:
-        time.sleep(pause)
-        try:
-            status, payload = request(url, timeout)
-        except TimeoutError:
-            return {"failure": "timeout"}
-        except (OSError, ValueError, HTTPException):
-            return {"failure": "no_connection"}
-        return {"http_status": status, "payload": payload}
+def live_fetcher(request: Request = http_get, **pace) -> Fetcher:
+    """Make real requests from the executors, with the settings of a ``Pace`` towards each host."""
 
     def fetch(urls: DataFrame) -> DataFrame:
-        host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-        connection = F.pmod(F.xxhash64("url"), connections_per_host)
-        dealt = urls.repartition(task_count(urls.sparkSession), host, connection)
-        fields = "failure STRING, http_status INT, payload BINARY"
-        return _with_outcome(map_rows(dealt, lambda: nullcontext(attempt), ["url"], fields))
+        rounds = paced_rounds(materialize(urls), attempt_of(request), Pace(**pace))
+        answers = with_outcome(reduce(DataFrame.unionByName, rounds))
+        return answers.select(*urls.columns, "payload", "outcome")
 
     return fetch
 
 
+def attempt_of(request: Request) -> Attempt:
+    """Let a request make the attempts of a paced crawl."""
+    return lambda row, _, timeout: request(row["url"], timeout)
+
+
+def recorded_attempt(row: dict, clock: Clock, timeout: float) -> tuple[int, None]:
+    """Take a row's recorded ``elapsed_ms`` on the clock, and end as its ``http_status`` says."""
+    seconds = (row["elapsed_ms"] or 0) / 1000
+    clock.sleep(min(max(seconds, 0), timeout))
+    if row["http_status"] is None:
+        raise ConnectionError(row["url"])
+    if seconds > timeout:
+        raise TimeoutError(row["url"])
+    return row["http_status"], None
+
+
 def fetch_until_quota(hits: DataFrame, fetch: Fetcher, limit: int) -> DataFrame:
     """Request the ``url`` of each search's hits in order, until ``limit`` of them have succeeded.
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
-from typing import Protocol
+from typing import BinaryIO, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from boxwright.functions.paths import video_name
 from boxwright.rowwise import map_rows
 from boxwright.runtime import task_count
+from boxwright.storage import InputFolder
 
 FRAMES_PER_VIDEO = 6
 VIDEOS_PER_SEARCH = 2
@@ -25,8 +26,9 @@ class Video(Protocol):
         """Return the frame at an index from 0 as picture bytes, or None if there is none."""
 
 
-# Opens the video at a path, in a task. It raises OSError or ValueError if it cannot.
-VideoReader = Callable[[str], AbstractContextManager[Video]]
+# Opens a video in a task, given a seekable binary file on any storage, of which only the ranges
+# that it reads are fetched. It raises OSError or ValueError if it cannot.
+VideoReader = Callable[[BinaryIO], AbstractContextManager[Video]]
 
 
 def first_n_videos(
@@ -72,31 +74,37 @@ def key_frames(videos: DataFrame, count: int = FRAMES_PER_VIDEO) -> DataFrame:
 
 
 def key_frames_of_files(
-    files: DataFrame, open_video: VideoReader, count: int = FRAMES_PER_VIDEO
+    files: DataFrame, folder: str, open_video: VideoReader, count: int = FRAMES_PER_VIDEO
 ) -> DataFrame:
-    """Like ``key_frames``, for the file at each video's ``path``.
+    """Like ``key_frames``, for each video's ``file_path`` in a folder, adding its ``bytes_read``.
 
     Each file is opened once, and asked only for its frame count and the wanted frames.
     """
     _require_frames(count)
+    source = InputFolder(folder)
+
+    def pick(video: Video) -> dict:
+        if (video.frame_count or 0) < count:
+            return {"outcome": "too_short"}
+        indices = [video.frame_count // (count + 1) * n for n in range(1, count + 1)]
+        frames = {index: video.frame(index) for index in sorted(set(indices))}
+        return {"outcome": "ok", "indices": indices, "pictures": [frames[n] for n in indices]}
 
     def read(path: str) -> dict:
         try:
-            with open_video(path) as video:
-                if (video.frame_count or 0) < count:
-                    return {"outcome": "too_short"}
-                indices = [video.frame_count // (count + 1) * n for n in range(1, count + 1)]
-                frames = {index: video.frame(index) for index in sorted(set(indices))}
+            with source.open(path) as file, open_video(file) as video:
+                return pick(video) | {"bytes_read": file.bytes_read}
         except (OSError, ValueError) as error:
             return {"outcome": f"cannot be opened: {error}"}
-        return {"outcome": "ok", "indices": indices, "pictures": [frames[n] for n in indices]}
 
-    dealt = files.select("video_id", "path").repartition(task_count(files.sparkSession))
-    fields = "outcome STRING, indices ARRAY<BIGINT>, pictures ARRAY<BINARY>"
-    return _frame_rows(map_rows(dealt, lambda: nullcontext(read), ["path"], fields))
+    dealt = files.select("video_id", "file_path").repartition(task_count(files.sparkSession))
+    fields = "outcome STRING, bytes_read BIGINT, indices ARRAY<BIGINT>, pictures ARRAY<BINARY>"
+    picked = map_rows(dealt, lambda: nullcontext(read), ["file_path"], fields, ["file_path"])
+    return _frame_rows(picked)
 
 
 def _frame_rows(picked: DataFrame) -> DataFrame:
-    frames = picked.selectExpr("video_id", "outcome", "indices", "posexplode_outer(pictures)")
+    others = picked.drop("video_id", "indices", "pictures").columns
+    frames = picked.selectExpr("video_id", *others, "indices", "posexplode_outer(pictures)")
     numbers = "pos + 1 AS frame_no", "indices[pos] AS frame_index"
-    return frames.selectExpr("video_id", *numbers, "col AS image_data", "outcome")
+    return frames.selectExpr("video_id", *numbers, "col AS image_data", *others)

@@ -7,14 +7,20 @@ and winners are settled on the hits alone, and picture bytes are attached last.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boxwright.counting import RunCounts, materialize_counted
 from boxwright.functions.paths import download_name, file_name, frame_name, in_folder, video_name
 from boxwright.imaging.codec import encode_png
 from boxwright.operators.fetching import (
     DOWNLOADS_PER_SEARCH,
     Fetcher,
+    Request,
+    attempt_of,
     fetch_until_quota,
     number_downloads,
+    recorded_attempt,
+    with_outcome,
 )
+from boxwright.operators.pacing import Pace, paced_rounds
 from boxwright.operators.pictures import (
     CRAWL_SIZE,
     Encoder,
@@ -23,17 +29,23 @@ from boxwright.operators.pictures import (
     readable,
     resize_pictures,
 )
-from boxwright.operators.skew import as_lookup, first_by, likely_among, salted_join
+from boxwright.operators.skew import ROWS_PER_LANE, as_lookup, first_by, likely_among, salted_join
 from boxwright.operators.videos import (
     FRAMES_PER_VIDEO,
     VIDEOS_PER_SEARCH,
     VideoReader,
-    key_frames,
     key_frames_of_files,
 )
-from boxwright.runtime import concurrently, materialize, releases_scratch, task_count
+from boxwright.runtime import (
+    broadcast_if_small,
+    concurrently,
+    materialize,
+    releases_scratch,
+    task_count,
+)
+from boxwright.sinks.buckets import Bucketing
 from boxwright.sinks.files import save_files
-from boxwright.sinks.stores import Store
+from boxwright.sinks.stores import KeyedStore, Store
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.files import read_files, video_files
 from boxwright.sources.searches import parse_searches, search_hits, search_result_urls
@@ -49,25 +61,42 @@ VIDEO_FRAMES = """
     image_id STRING, file_name STRING, frame_no INT, frame_index BIGINT, frame_md5 STRING,
     width INT, height INT, image_data BINARY
 """
+REQUEST_LOG = """
+    url STRING, host STRING, turn BIGINT, start_ms BIGINT, end_ms BIGINT, outcome STRING,
+    n_bytes BIGINT, payload BINARY
+"""
 
 _SEARCH_ORDER = ["searched_at", "search_id"]
 _SOURCE = ["media", "origin"]
 # A download counts as frame 0 of its URL.
 _PICTURE = [*_SOURCE, "frame_no"]
+# What a crawl counts among its downloads and frames, each as often as hits lead to it.
+_MEDIA_COUNTERS = {
+    "hits": "media = 'images'",
+    "failed": "media = 'images' AND outcome != 'ok'",
+    "unreadable": "media = 'images' AND outcome = 'ok' AND error IS NOT NULL",
+    "videos": "media = 'videos' AND coalesce(frame_no, 1) = 1",
+    "skipped": "media = 'videos' AND outcome != 'ok'",
+    "frames": "media = 'videos' AND error IS NULL",
+}
 
 
 def _image_hits(hits: DataFrame) -> DataFrame:
     return hits.where("media = 'images'").withColumnRenamed("origin", "url")
 
 
-def _downloads(answers: DataFrame) -> DataFrame:
+def _downloads(answers: DataFrame, *others: str) -> DataFrame:
     source = "'images' AS media", "url AS origin", "0 AS frame_no"
-    return answers.selectExpr(*source, "outcome", "payload AS image_data")
+    return answers.selectExpr(*source, "outcome", "payload AS image_data", *others)
+
+
+def _sources(hits: DataFrame) -> DataFrame:
+    return hits.groupBy(*_SOURCE).agg(F.count("*").alias("n_hits"))
 
 
 def _frames(hits: DataFrame, frames: DataFrame) -> DataFrame:
     """Return the key frames of the videos that the hits lead to. No other frame is shuffled."""
-    wanted = hits.where("media = 'videos'").select(*_SOURCE).distinct()
+    wanted = _sources(hits.where("media = 'videos'"))
     offered = likely_among(frames.withColumnRenamed("video_id", "origin"), wanted, "origin")
     dealt = wanted.repartition(task_count(hits.sparkSession), "origin")
     return dealt.join(offered, "origin", "left").fillna("unknown_video", ["outcome"])
@@ -75,7 +104,7 @@ def _frames(hits: DataFrame, frames: DataFrame) -> DataFrame:
 
 def _media(hits: DataFrame, fetch: Fetcher, frames: DataFrame) -> DataFrame:
     """Return every download and key frame that the hits lead to, with the ``outcome``."""
-    downloads = _downloads(fetch(_image_hits(hits).select("url").distinct()))
+    downloads = _downloads(fetch(_image_hits(_sources(hits)).select("url", "n_hits")), "n_hits")
     return _frames(hits, frames).unionByName(downloads, allowMissingColumns=True)
 
 
@@ -113,6 +142,35 @@ def fetch_urls(searches: DataFrame, fetch: Fetcher, output: str) -> DataFrame:
     )
 
 
+def crawl_with_host_pace(
+    searches: DataFrame, answers: Request | DataFrame, output: str, pace: Pace = Pace()
+) -> DataFrame:
+    """Request each distinct URL of the image searches, a host's in the order they were found.
+
+    ``answers`` makes the requests, or is a table of recorded responses, each of which then takes
+    its recorded time on the host's clock. Payloads and timings go to the table ``requests``, round
+    by round, and a later call requests only what that lacks. Returns it without the payloads.
+    """
+    log = Store(searches.sparkSession, f"{output}/requests", REQUEST_LOG)
+    order, is_recorded = [*_SEARCH_ORDER, "hit_no"], isinstance(answers, DataFrame)
+    hits = _image_hits(search_hits(parse_searches(searches.where("media = 'images'"))))
+    urls = first_by(hits.select("url", *order), ["url"], order).join(log.read(), "url", "left_anti")
+    if is_recorded:
+        urls = urls.join(answers.drop("payload"), "url", "left")
+
+    def keep(answered: DataFrame) -> DataFrame:
+        if is_recorded:
+            answered = materialize(answered.drop("payload"))
+            payloads = likely_among(answers.select("url", "payload"), answered, "url")
+            answered = answered.join(payloads, "url", "left")
+        sized = with_outcome(answered).withColumn("n_bytes", F.length("payload"))
+        return log.put(sized, log.next_load())
+
+    attempt = recorded_attempt if is_recorded else attempt_of(answers)
+    paced_rounds(materialize(urls), attempt, pace, order, log.read(), keep)
+    return log.read().drop("payload")
+
+
 def download_search_images(
     searches: DataFrame,
     fetch: Fetcher,
@@ -196,29 +254,54 @@ def crawl_and_store_media(
     """Insert the readable downloads and ``key_frames`` of the searches, resized, into a store.
 
     Pictures are keyed by query and positional file name. The earliest search wins and a stored
-    key is never replaced, so only winners are resized. Returns the store without its bytes.
+    key is never replaced, so only winners are resized. What each stage kept and lost is counted on
+    the way, for the run's report. Returns the store without its bytes.
     """
-    spark = searches.sparkSession
-    store = Store(spark, f"{folder}/images", CRAWLED_MEDIA)
+    spark, counts = searches.sparkSession, RunCounts()
+    store = KeyedStore(spark, f"{folder}/images", CRAWLED_MEDIA, Bucketing(CRAWL_KEY))
     hits = materialize(_attempts(parse_searches(searches), n_downloads, n_videos))
-    media = materialize(check_pictures(_media(hits, fetch, frames), keep_data=True))
+    checked = check_pictures(_media(hits, fetch, frames), keep_data=True)
+    sums = {name: f"sum(IF({test}, n_hits, 0))" for name, test in _MEDIA_COUNTERS.items()}
+    media = materialize(counts.watch(checked, **sums))
 
     def insert() -> None:
         name = F.when(F.expr("media = 'images'"), download_name("hit_no")).otherwise(
             frame_name(video_name("hit_no"), "frame_no")
         )
-        offers = hits.join(readable(media).select(*_PICTURE), _SOURCE)
-        firsts = first_by(offers.withColumn("image_id", name), CRAWL_KEY, _SEARCH_ORDER)
-        # A small picture costs as much to resize as a large one, so files make uneven tasks.
-        dealt = media.repartition(task_count(spark), *_PICTURE)
-        winners, pictures = _with_uses(materialize(store.unknown(firsts, CRAWL_KEY)), dealt)
+        offers = hits.join(readable(media).select(*_PICTURE), _SOURCE).withColumn("image_id", name)
+        holders = store.matching(offers).selectExpr(*CRAWL_KEY, "search_id AS holder")
+        firsts = first_by(offers, CRAWL_KEY, _SEARCH_ORDER).join(holders, CRAWL_KEY, "left")
+        # An offer that an earlier attempt has stored still counts as stored.
+        stored = "count_if(coalesce(holder, search_id) = search_id)"
+        firsts = materialize(counts.watch(firsts, stored=stored, ignored=f"sum(n_rows) - {stored}"))
+        pictures = _with_takers(media, firsts.where("holder IS NULL"), [*CRAWL_KEY, "search_id"])
         resized = resize_pictures(pictures, size, encoder)
-        store.append(salted_join(winners, resized, _PICTURE, "n_uses"))
+        store.append(resized.select("*", F.inline("takers")), counts["stored"])
 
     concurrently(spark, insert, lambda: _report_failures(media, folder))
+    counts.write(folder, "crawl", *_MEDIA_COUNTERS, "stored", "ignored")
     return store.read().drop("image_data")
 
 
+def _with_takers(media: DataFrame, takers: DataFrame, columns: list[str]) -> DataFrame:
+    """Deal the taken pictures out evenly, in one shuffle, each with a list of its ``takers``.
+
+    A picture with very many takers is dealt several times, with a share of them.
+    """
+    uses = takers.groupBy(*_PICTURE).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("n_lanes"))
+    popular, n_lanes = broadcast_if_small(uses.where("n_lanes > 1")), F.expr("coalesce(n_lanes, 1)")
+    lane = F.pmod(F.xxhash64(*columns), n_lanes).alias("lane")
+    shares = takers.join(popular, _PICTURE, "left").groupBy(*_PICTURE, lane)
+    taken = likely_among(media.select(*_PICTURE, "image_data"), takers, *_PICTURE)
+    copies = taken.join(popular, _PICTURE, "left").select(
+        *taken.columns, F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
+    )
+    # A small picture costs as much to resize as a large one, so sizes must not decide on the tasks.
+    dealt = copies.repartition(task_count(media.sparkSession), *_PICTURE, "lane")
+    listed = shares.agg(F.collect_list(F.struct(*columns)).alias("takers"))
+    return dealt.join(listed, [*_PICTURE, "lane"])
+
+
 def crawl_stage_counts(
     searches: DataFrame,
     fetch: Fetcher,
@@ -259,21 +342,9 @@ def _save_frames(frames: DataFrame, name: Column, output: str) -> DataFrame:
     return readable(saved)
 
 
-def extract_key_frames(
-    videos: DataFrame,
-    output: str,
-    count: int = FRAMES_PER_VIDEO,
-    open_video: VideoReader | None = None,
-) -> DataFrame:
-    """Save evenly spaced frames of every video in ``frames/``. An unreadable one leaves a gap.
-
-    Videos hold their ``frames`` or, given ``open_video``, name their file by ``path``.
-    """
+def extract_key_frames(frames: DataFrame, output: str, count: int = FRAMES_PER_VIDEO) -> DataFrame:
+    """Save each video's ``count`` key frames in ``frames/``. An unreadable one leaves a gap."""
     claim_folder(output, "extract_key_frames", count=count)
-    if open_video is None:
-        frames = key_frames(videos, count)
-    else:
-        frames = key_frames_of_files(videos, open_video, count)
     return _save_frames(frames, frame_name("video_id", "frame_no"), output).select(
         "video_id", "frame_no", "frame_index", "file_name", "width", "height", "pixel_md5"
     )
@@ -297,8 +368,8 @@ def ingest_video_folder(
     Returns the store without its bytes.
     """
     claim_folder(frame_folder, "ingest_video_folder", count=count)
-    store = Store(spark, f"{store_folder}/images", VIDEO_FRAMES)
-    frames = key_frames_of_files(video_files(spark, folder), open_video, count)
+    store = KeyedStore(spark, f"{store_folder}/images", VIDEO_FRAMES, Bucketing(["image_id"]))
+    frames = key_frames_of_files(video_files(spark, folder), folder, open_video, count)
     video = file_name("video_id", "mp4")
     saved = _save_frames(frames, frame_name(video, "frame_no"), frame_folder).select(
         F.col("file_name").alias("image_id"),
@@ -308,6 +379,7 @@ def ingest_video_folder(
         "frame_index",
         F.col("pixel_md5").alias("frame_md5"),
     )
-    new = read_files(frame_folder, store.unknown(saved, ["image_id"]))
-    store.append(resize_pictures(new.withColumnRenamed("file_data", "image_data"), size, encoder))
+    unknown, n_unknown = materialize_counted(store.unknown(saved))
+    new = read_files(frame_folder, unknown).withColumnRenamed("file_data", "image_data")
+    store.append(resize_pictures(new, size, encoder), n_unknown)
     return store.read().drop("image_data")

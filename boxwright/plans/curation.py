@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.counting import RunCounts
 from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.functions.paths import file_name, in_folder, object_key, stem
 from boxwright.operators import statistics
@@ -51,14 +52,18 @@ MULTI_CAR_IMAGES = 5000
 
 
 def fetch_objects(
-    images: DataFrame, objects: ObjectStore, output: str, namesakes: DataFrame | None = None
+    images: DataFrame,
+    objects: ObjectStore,
+    output: str,
+    namesakes: DataFrame | None = None,
+    counts: RunCounts | None = None,
 ) -> DataFrame:
     """Copy the object of each distinct split and id to ``data/<id>.jpg``; returns those fetched.
 
     The others are reported with the reason. ``namesakes`` are the ids that several splits may
     hold. Of such an id's objects, all but that of the first split go to ``data/<split>/``.
     """
-    name = file_name("image_id", "jpg")
+    name, counts = file_name("image_id", "jpg"), counts or RunCounts()
 
     def fetch(wanted: DataFrame, path: Column) -> DataFrame:
         found = objects(wanted.select(*IMAGE_KEY, object_key(*IMAGE_KEY).alias("file_path")))
@@ -73,18 +78,22 @@ def fetch_objects(
         path = F.concat_ws("/", F.nullif("split", first), name)
         files = fetch(own, name).unionByName(fetch(shared, path))
     target = FileTarget(output, in_folder(PICTURE_FOLDER, "saved_as"))
-    answers = write_table(save_files(files, target, "file_data"), f"{output}/fetched")
+    saved = counts.watch(save_files(files, target, "file_data"), fetched="count(n_bytes)")
+    answers = write_table(saved, f"{output}/fetched")
     failed = images.join(answers, IMAGE_KEY, "left").where("n_bytes IS NULL")
     reasons = failed.selectExpr(*IMAGE_KEY, "coalesce(error, 'no such object') AS error")
-    write_report(reasons, output, "missing_objects")
+    write_report(counts.watch(reasons, missing="count(*)"), output, "missing_objects")
     return answers.where("error IS NULL").select(*IMAGE_KEY, "n_bytes")
 
 
-def _download_selection(selected: DataFrame, objects: ObjectStore, output: str) -> DataFrame:
+def _download_selection(
+    selected: DataFrame, objects: ObjectStore, output: str, counts: RunCounts
+) -> DataFrame:
+    listed = counts.watch(selected, picked="count(*)")
     fetched, _ = concurrently(
         selected.sparkSession,
-        lambda: fetch_objects(selected, objects, output),
-        lambda: write_manifest(selected, f"{output}/{SELECTED_MANIFEST}"),
+        lambda: fetch_objects(selected, objects, output, counts=counts),
+        lambda: write_manifest(listed, f"{output}/{SELECTED_MANIFEST}"),
     )
     return fetched
 
@@ -98,27 +107,29 @@ def curate_balanced_dataset(
     quota: int = IMAGES_PER_CLASS,
     seed: int = CURATION_SEED,
 ) -> DataFrame:
-    """Pick ``quota`` images per class, fetch them and write manifests, labels and statistics.
+    """Pick ``quota`` images per class, fetch them and write manifests, labels and counts.
 
     An image that cannot be fetched is not replaced. The labels hold all target boxes of the
     fetched images, whichever class picked them. Returns each pick with ``fetched`` and ``n_boxes``.
     """
-    spark = boxes.sparkSession
+    spark, counts = boxes.sparkSession, RunCounts()
     wanted = filter_by_class(boxes, resolve_classes(classes, targets), required=True)
     claim_folder(output, "curate_balanced_dataset", targets=list(targets), quota=quota, seed=seed)
     drawn = balanced_picks(class_members(wanted), quota, seed)
     picks = write_table(drawn, f"{output}/{PICKS_TABLE}")
     selected = selected_images(picks).withColumn("split", F.lit("train"))
-    fetched = _download_selection(selected, objects, output)
+    fetched = _download_selection(selected, objects, output, counts)
 
     def write_labels() -> DataFrame:
-        labels = write_labels_csv(labels_of(wanted, fetched), f"{output}/{LABEL_FILE}")
+        counted = counts.watch(labels_of(wanted, fetched), labels="count(*)")
+        labels = write_labels_csv(counted, f"{output}/{LABEL_FILE}")
         write_stats_json(statistics.dataset_stats(labels), output)
         return labels
 
     labels, _ = concurrently(
         spark, write_labels, lambda: write_manifest(fetched, f"{output}/{FETCHED_MANIFEST}")
     )
+    counts.write(output, "curate", "picked", "fetched", "missing", "labels")
     # An image is picked for a target box, so it has labels exactly if it was fetched.
     return picks.join(statistics.count_boxes(labels, "image_id"), "image_id", "left").selectExpr(
         "class_name",
@@ -160,7 +171,7 @@ def curate_multi_car_dataset(
         return labels
 
     fetched, labels = concurrently(
-        spark, lambda: _download_selection(picks, objects, output), write_labels
+        spark, lambda: _download_selection(picks, objects, output, RunCounts()), write_labels
     )
     outcomes = picks.join(fetched, IMAGE_KEY, "left").join(
         statistics.count_boxes(labels, "image_id"), "image_id", "left"

@@ -1,19 +1,21 @@
-"""From the raw box table to a training folder in one restartable job."""
+"""Several jobs in a row, as one that can be restarted: curate and load, then export or crawl."""
 
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from boxwright.counting import has_counts, read_counts
 from boxwright.functions.classes import CLASS_INDEX, TARGET_CLASSES
 from boxwright.functions.paths import file_name, in_folder
-from boxwright.imaging.codec import encode_jpeg
+from boxwright.imaging.codec import encode_jpeg, encode_png
 from boxwright.operators.classes import resolve_classes
+from boxwright.operators.fetching import Fetcher
 from boxwright.operators.labels import distinct_boxes
 from boxwright.operators.pictures import Encoder
 from boxwright.operators.sampling import CURATION_SEED, IMAGES_PER_CLASS, SPLIT_SEED
 from boxwright.operators.statistics import count_boxes
-from boxwright.plans import curation, export, loading
+from boxwright.plans import crawl, curation, export, loading
 from boxwright.sinks.tables import read_written_labels
 from boxwright.sources.files import ObjectStore, read_files
 from boxwright.sources.manifests import manifest_ids, read_manifest
@@ -53,18 +55,12 @@ def curate_load_export(
             boxes, classes, objects, curated, targets, quota, curation_seed
         )
 
-    def load() -> None:
-        files = read_files(curated, _fetched_files(spark, curated))
-        pictures = files.withColumnRenamed("file_data", "image_data")
-        labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
-        loading.load_image_store(pictures, labels, store, encoder=encoder)
-
     def lay_out() -> None:
         stored = store.images.read(), store.labels.read()
         export.export_training_dataset(*stored, dataset, split_seed, names)
 
     _run_stage(output, "curate", curate)
-    _run_stage(output, "load", load)
+    _run_stage(output, "load", lambda: _load_curated(spark, curated, store, encoder))
     _run_stage(output, "export", lay_out)
 
     splits = spark.read.parquet(f"{dataset}/{export.SPLITS_TABLE}")
@@ -85,6 +81,45 @@ def curate_load_export(
     )
 
 
+def ingest_with_run_counts(
+    boxes: DataFrame,
+    classes: DataFrame,
+    objects: ObjectStore,
+    searches: DataFrame,
+    fetch: Fetcher,
+    frames: DataFrame,
+    output: str,
+    targets: Sequence[str] = TARGET_CLASSES,
+    quota: int = IMAGES_PER_CLASS,
+    seed: int = CURATION_SEED,
+    encoder: Encoder = encode_png,
+) -> DataFrame:
+    """Curate into ``curated/``, load that into ``store/``, and crawl into ``crawled/``.
+
+    Each job counts while it works and ends by writing its report, so a restart skips the jobs that
+    have one. Returns the ``job``, ``counter`` and ``n`` of those reports.
+    """
+    spark = boxes.sparkSession
+    claim_folder(output, "ingest_with_run_counts", targets=list(targets), quota=quota, seed=seed)
+    curated, stored, crawled = (f"{output}/{name}" for name in ("curated", "store", "crawled"))
+    if not has_counts(curated):
+        curation.curate_balanced_dataset(boxes, classes, objects, curated, targets, quota, seed)
+    if not has_counts(stored):
+        _load_curated(spark, curated, loading.DatasetStore(spark, stored), encoder)
+    if not has_counts(crawled):
+        crawl.crawl_and_store_media(searches, fetch, frames, crawled, encoder=encoder)
+    return read_counts(spark, curated, stored, crawled)
+
+
+def _load_curated(
+    spark: SparkSession, curated: str, store: loading.DatasetStore, encoder: Encoder
+) -> None:
+    files = read_files(curated, _fetched_files(spark, curated))
+    pictures = files.withColumnRenamed("file_data", "image_data")
+    labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
+    loading.load_image_store(pictures, labels, store, encoder=encoder)
+
+
 def _training_names(classes: DataFrame, targets: Sequence[str]) -> Sequence[str]:
     order = [target.lower() for target in targets]
     if set(order) <= {name.lower() for name in CLASS_INDEX}:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from boxwright.operators import videos
-from boxwright.operators.fetching import Fetcher
+from boxwright.operators.fetching import Fetcher, Request, http_get
+from boxwright.operators.pacing import Pace, StandInClock
 from boxwright.plans import crawl
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.sql_parts import WHITE_SPACE, lines_of
@@ -79,6 +80,45 @@ FETCH_URLS_SQL = f"""
 """
 
 
+@releases_scratch
+def crawl_with_host_pace(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    request: Request | str = "recorded",
+    **pace,
+) -> DataFrame:
+    """Download every found URL with a pause towards its host after each, and log the timings.
+
+    A host gets one request at a time while the others go on. With ``recorded`` answers each host
+    has a stand-in clock, so nothing waits and the log shows how long a real crawl would take.
+    Settings: ``timeout``, ``pause``, ``clock``, ``hosts_per_task``, ``turns_per_round``.
+    """
+    if request == "recorded":
+        answers, pace = read_table(spark, data_dir, "web_responses"), {"clock": StandInClock} | pace
+    elif request == "live" or callable(request):
+        answers = request if callable(request) else http_get
+    else:
+        raise ValueError(f"request must be 'recorded', 'live' or a function, not {request!r}")
+    output = output or new_folder(spark, "crawl_with_host_pace")
+    searches = read_table(spark, data_dir, "search_responses")
+    return crawl.crawl_with_host_pace(searches, answers, output, Pace(**pace))
+
+
+CRAWL_WITH_HOST_PACE_SQL = f"""
+    WITH requests AS (
+        SELECT url, lower(regexp_extract(url, '://([^/:?#]*)', 1)) AS host, outcome,
+               IF(outcome = 'ok', octet_length(payload), NULL) AS n_bytes,
+               least(greatest(coalesce(elapsed_ms, 0), 0), 10000) AS lasts,
+               min((searched_at, search_id, hit_no)) AS found
+        FROM ({_REQUESTS_SQL}) JOIN search_responses USING (search_id) GROUP BY ALL)
+    SELECT url, host, row_number() OVER queue AS turn,
+           (sum(lasts + 200) OVER queue)::BIGINT - 200 - lasts AS start_ms,
+           (sum(lasts + 200) OVER queue)::BIGINT - 200 AS end_ms, outcome, n_bytes
+    FROM requests WINDOW queue AS (PARTITION BY host ORDER BY found)
+"""
+
+
 @releases_scratch
 def download_search_images(
     spark: SparkSession,
@@ -177,20 +217,22 @@ def extract_key_frames(
     output: str | None = None,
     folder: str | None = None,
     open_video: videos.VideoReader | None = None,
-    **settings,
+    count: int = videos.FRAMES_PER_VIDEO,
 ) -> DataFrame:
     """Save ``count`` evenly spaced frames of every video.
 
     Videos are those of the table, or the ``.mp4`` files in a ``folder`` as ``open_video`` reads
     them. Spacing follows the frame count that a video claims. Videos that are too short and frames
     that are absent or unreadable are reported.
-    Settings: ``count``.
     """
     if (folder is None) != (open_video is None):
         raise ValueError("give both a folder of videos and the reader for them, or neither")
-    source = video_files(spark, folder) if folder else read_spread(spark, data_dir, "videos")
+    if folder is None:
+        frames = videos.key_frames(read_spread(spark, data_dir, "videos"), count)
+    else:
+        frames = videos.key_frames_of_files(video_files(spark, folder), folder, open_video, count)
     output = output or new_folder(spark, "extract_key_frames")
-    return crawl.extract_key_frames(source, output, open_video=open_video, **settings)
+    return crawl.extract_key_frames(frames, output, count)
 
 
 @releases_scratch

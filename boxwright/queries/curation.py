@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from boxwright.functions.classes import TARGET_CLASSES
 from boxwright.operators import classes, sampling, statistics
+from boxwright.operators.fetching import Fetcher
 from boxwright.operators.labels import labels_of
+from boxwright.operators.videos import key_frames
 from boxwright.plans import curation, end_to_end
 from boxwright.queries.inputs import Inputs
 from boxwright.queries.scans import VALIDATE_MANIFESTS_SQL
@@ -272,3 +274,29 @@ def curate_load_export(
         output or new_folder(spark, "curate_load_export"),
         **settings,
     )
+
+
+@releases_scratch
+def ingest_with_run_counts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    objects: str | None = None,
+    fetch: Fetcher | str = "recorded",
+    **settings,
+) -> DataFrame:
+    """Curate, load and crawl, and report what each of the three jobs picked, lost and stored.
+
+    The counts are taken by the writes that do the work, so nothing is read or requested for them.
+    Settings: ``targets``, ``quota``, ``seed``, ``encoder``.
+    """
+    inputs = Inputs(spark, data_dir)
+    return end_to_end.ingest_with_run_counts(
+        *inputs.boxes_and_classes(),
+        inputs.objects(objects),
+        read_table(spark, data_dir, "search_responses"),
+        inputs.fetcher(fetch),
+        key_frames(read_table(spark, data_dir, "videos")),
+        output or new_folder(spark, "ingest_with_run_counts"),
+        **settings,
+    )

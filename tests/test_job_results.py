@@ -69,6 +69,15 @@ ROWS_WITHOUT_INPUT = {
     "audit_exported_dataset": [("(all)", n, name, 0, 0, 0) for n, name in enumerate(NAMES)],
     "dataset_stats": [(0, 0, {})],
     "images_per_class": [(name.lower(), 0, 0, 0) for name in NAMES],
+    "ingest_with_run_counts": [
+        (job, counter, 0)
+        for job, counters in {
+            "curate": "picked fetched missing labels",
+            "load": "unreadable stored labels",
+            "crawl": "hits failed unreadable videos skipped frames stored ignored",
+        }.items()
+        for counter in counters.split()
+    ],
     "select_best_model": [(None, None, None, "weights/default.pt", 0)],
     "validate_detector": [(class_id, 0, 0, 0, None, None) for class_id in range(4)],
 }

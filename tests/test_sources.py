@@ -24,7 +24,7 @@ from boxwright.sources.files import folder_objects
 from boxwright.sources.tables import read_table
 from tests.support import made_up, onnx, png
 from tests.support.compare import assert_same_rows, files_in, table_rows
-from tests.support.made_up import frame
+from tests.support.made_up import frame, write_tree
 
 
 @pytest.mark.parametrize(
@@ -44,12 +44,6 @@ def test_text_and_path_functions(spark, function, cases):
     assert dict(values.select("value", function("value")).collect()) == {**cases, None: None}
 
 
-def write_tree(folder, files):
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-
-
 def test_import_of_csv_files(spark, tmp_path):
     sources = {
         "classes": b'/m/1,"Van, ""mini"""\n',
@@ -218,13 +212,13 @@ def video_folder(tmp_path):
     sound, damaged = made_up.CAR, made_up.CUT_OFF
 
     @contextmanager
-    def open_video(path):
+    def open_video(file):
         def read_frame(index):
             with open(tmp_path / "asked", "a") as log:
-                log.write(f"{Path(path).stem}@{index}\n")
+                log.write(f"{Path(file.name).stem}@{index}\n")
             return damaged if index == 33 else sound
 
-        yield SimpleNamespace(frame_count=int(Path(path).read_text()), frame=read_frame)
+        yield SimpleNamespace(frame_count=int(file.read()), frame=read_frame)
 
     counts = {"a.mp4": b"100", "two.mp4": b"2", "short.mp4": b"1", "broken.mp4": b"?"}
     write_tree(tmp_path / "videos", counts | {"upper.MP4": b"9", "old/deep.mp4": b"9"})
@@ -254,6 +248,28 @@ def test_ingesting_a_folder_again_adds_only_its_new_frames(spark, video_folder,
     assert stored["a.mp4_frame_1.jpg"] == (50, 256, 256)
 
 
+def test_a_video_on_other_storage_is_read_only_where_its_key_frames_lie(spark, tmp_path):
+    # A made-up container: a line with the count and the size of the frames, and then the frames.
+    frames = [made_up.scene(size=(n + 1, 4)).ljust(2000, b"\0") for n in range(70)]
+    write_tree(tmp_path / "videos", {"long.mp4": b"70 2000\n" + b"".join(frames)})
+
+    @contextmanager
+    def open_video(file):
+        count, size = map(int, file.readline().split())
+        start = file.tell()
+
+        def read_frame(index):
+            file.seek(start + index * size)
+            return file.read(size)
+
+        yield SimpleNamespace(frame_count=count, frame=read_frame)
+
+    places = [(tmp_path / name).as_uri() for name in ("videos", "out", "store")]
+    assert ingest_video_folder(spark, places[0], open_video, *places[1:]).count() == 6
+    saved = table_rows(tmp_path / "out/saved", "frame_index", "width", "bytes_read")
+    assert sorted(saved) == [(10 * n, 10 * n + 1, 8 + 6 * 2000) for n in range(1, 7)]
+
+
 def test_a_jpeg_is_loaded_in_a_task(spark, tmp_path):
     photo = ("data/a.jpg", encode_jpeg(png.read(made_up.CAR)), made_up.day(0))
     data_dir = made_up.write_folder(tmp_path, image_files=[photo], vehicle_labels=[])
