@@ -22,15 +22,19 @@ class Detection(TypedDict):
     y2: int
 
 
-# A model takes RGB pixels. Jobs take a loader instead of a model, so that heavy weights are
-# opened once per task, where they are used.
+# A model takes RGB pixels, and may have a method ``detect_all`` for several pictures. Jobs take a
+# loader instead of a model, so that heavy weights are opened where they are used, once per worker.
 Model = Callable[[np.ndarray], list[Detection]]
 ModelLoader = Callable[[], Model]
 
 
-def built_in_detector(weights: str) -> ModelLoader:
+def built_in_detector(weights: str | bytes) -> ModelLoader:
     """Return a loader for the content of a weights file of either built-in kind."""
-    return region_detector(weights) if "layers" in json.loads(weights) else colour_detector(weights)
+    try:
+        is_network = "layers" in json.loads(weights)
+    except ValueError as error:
+        raise ValueError("these weights are of no built-in kind; supply their loader") from error
+    return region_detector(weights) if is_network else colour_detector(weights)
 
 
 def region_detector(weights: str) -> ModelLoader:

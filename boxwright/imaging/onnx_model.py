@@ -1,54 +1,80 @@
-"""Running a detection network that was trained elsewhere and exported to ONNX."""
+"""Running a detection network that was trained elsewhere and exported to ONNX.
+
+The network takes RGB from 0 to 1 in the shape (n, 3, height, width). It must drop overlapping boxes
+itself and return (n, boxes, 6): x1, y1, x2, y2, confidence and a class id that indexes the given
+names. Rows with a confidence of 0 are padding. Executors need ``onnxruntime``.
+"""
 
 from collections.abc import Sequence
 
 import numpy as np
 
-from boxwright.imaging.detector import Detection, Model, ModelLoader
+from boxwright.imaging.batching import INPUT_SIZE, FixedInput, TensorModelLoader
+from boxwright.imaging.detector import Detection, ModelLoader
 from boxwright.imaging.raster import Stretcher
 from boxwright.schemas import CORNERS
 from boxwright.storage import locate
 
-_DEFAULT_SIDE = 640
+
+def onnx_network(location: str, names: Sequence[str]) -> TensorModelLoader:
+    """Return a loader for the network in a file on shared storage."""
+    filesystem, path = locate(location)
+
+    def load() -> _Network:
+        with filesystem.open_input_file(path) as file:
+            return _Network(file.read(), names)
+
+    return load
 
 
 def onnx_detector(location: str, names: Sequence[str]) -> ModelLoader:
-    """Return a loader for a network on shared storage. Executors need ``onnxruntime``.
+    """Like ``onnx_network``, for pictures of any size and with boxes in their own pixels."""
+    load_network = onnx_network(location, names)
+    return lambda: _AnySize(load_network())
 
-    The network takes RGB from 0 to 1 in the shape (1, 3, height, width), and pictures are
-    stretched to fit. It must drop overlapping boxes itself and return (1, n, 6): x1, y1, x2, y2,
-    confidence and a class id that indexes ``names``. Rows with a confidence of 0 are padding.
-    """
-    filesystem, path = locate(location)
 
-    def load() -> Model:
+class _Network:
+    def __init__(self, content: bytes, names: Sequence[str]):
         import onnxruntime
 
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        with filesystem.open_input_file(path) as file:
-            session = onnxruntime.InferenceSession(file.read(), options)
-        [source] = session.get_inputs()
-        height, width = (n if isinstance(n, int) else _DEFAULT_SIDE for n in source.shape[2:])
-        stretch = Stretcher(width, height)
-
-        def detect(pixels: np.ndarray) -> list[Detection]:
-            tensor = stretch(pixels).transpose(2, 0, 1)[None] / np.float32(255)
-            [rows] = session.run(None, {source.name: tensor})[0]
-            own_size = np.tile([pixels.shape[1], pixels.shape[0]], 2)
-            corners = (rows[:, :4] * own_size / np.tile([width, height], 2)).clip(0, own_size)
-            return [
-                Detection(
-                    class_id=int(class_id),
-                    label_name=names[int(class_id)],
-                    confidence=confidence,
-                    **dict(zip(CORNERS, map(int, box))),
-                )
-                for box, (confidence, class_id) in zip(corners, rows[:, 4:].tolist())
-                if confidence > 0
-            ]
-
-        return detect
+        self._session, self._names = onnxruntime.InferenceSession(content, options), names
+        [self._input] = self._session.get_inputs()
+        self._count, _, height, width = (isinstance(n, int) and n for n in self._input.shape)
+        self.size = width or INPUT_SIZE[0], height or INPUT_SIZE[1]
 
-    return load
+    def __call__(self, tensor: np.ndarray) -> list[list[Detection]]:
+        # A network that was exported for a fixed number of pictures gets just that many.
+        count, found = self._count or len(tensor), []
+        for start in range(0, len(tensor), count):
+            filled = np.resize(tensor[start : start + count], (count, *tensor.shape[1:]))
+            found += self._session.run(None, {self._input.name: filled})[0].tolist()
+        return [[self._box(*row) for row in rows if row[4] > 0] for rows in found[: len(tensor)]]
+
+    def _box(self, *row: float) -> Detection:
+        *corners, confidence, class_id = row
+        return Detection(
+            class_id=int(class_id),
+            label_name=self._names[int(class_id)],
+            confidence=confidence,
+            **dict(zip(CORNERS, corners)),
+        )
+
+
+class _AnySize(FixedInput):
+    def __init__(self, network: _Network):
+        super().__init__(network, network.size)
+        self._smoothly = Stretcher(*network.size)
+
+    def stretch(self, pixels: np.ndarray, planes: np.ndarray) -> None:
+        np.divide(self._smoothly(pixels).transpose(2, 0, 1), np.float32(255), out=planes)
+
+    def detect_all(self, pictures: Sequence[np.ndarray]) -> list[list[Detection]]:
+        found = zip(pictures, super().detect_all(pictures))
+        return [[self._fitted(box, pixels) for box in boxes] for pixels, boxes in found]
+
+    def _fitted(self, box: Detection, pixels: np.ndarray) -> Detection:
+        sides = zip(CORNERS, pixels.shape[1::-1] * 2, self.size * 2)
+        return box | {name: int(np.clip(box[name] * own / n, 0, own)) for name, own, n in sides}

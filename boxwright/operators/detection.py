@@ -1,6 +1,6 @@
 """Scoring pictures with a model, and filtering what it finds."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,35 +14,40 @@ from boxwright.functions.classes import (
     is_chosen,
     reaches,
 )
+from boxwright.imaging.batching import PICTURES_PER_CALL, detect_all
 from boxwright.imaging.codec import encode_png
-from boxwright.imaging.detector import ModelLoader
+from boxwright.imaging.detector import Detection, ModelLoader
 from boxwright.operators.drawing import detection_marks, paint
-from boxwright.operators.pictures import Step, map_pictures
+from boxwright.operators.pictures import map_pictures
 from boxwright.storage import FileTarget
+from boxwright.workers import OncePerWorker
 
 DETECTIONS = """detections ARRAY<STRUCT<class_id: INT, label_name: STRING, confidence: DOUBLE,
                                         x1: INT, y1: INT, x2: INT, y2: INT>>"""
 
 
 def detect_objects(
-    pictures: DataFrame, load_model: ModelLoader, save: FileTarget | None = None
+    pictures: DataFrame,
+    load_model: ModelLoader,
+    save: FileTarget | None = None,
+    batch_size: int = PICTURES_PER_CALL,
 ) -> DataFrame:
-    """Add each readable picture's ``detections``; ``save`` keeps a copy with them drawn."""
+    """Add each readable picture's ``detections``; ``save`` keeps a copy with them drawn.
 
-    def make_step() -> Step:
-        model = load_model()
+    A worker loads the model once for all its tasks, and shows it ``batch_size`` pictures per call.
+    """
+    load_model, is_saved = OncePerWorker(load_model), save is not None
 
-        def step(pixels: np.ndarray) -> dict:
-            detections = model(pixels)
-            if not is_saved:
-                return {"detections": detections}
-            paint(pixels, detection_marks(detections))
-            return {"detections": detections, "image_data": encode_png(pixels)}
+    def outcome(pixels: np.ndarray, detections: list[Detection]) -> dict:
+        if not is_saved:
+            return {"detections": detections}
+        paint(pixels, detection_marks(detections))
+        return {"detections": detections, "image_data": encode_png(pixels)}
 
-        return step
+    def step(batch: Sequence[np.ndarray]) -> Iterator[dict]:
+        return map(outcome, batch, detect_all(load_model(), batch))
 
-    is_saved = save is not None
-    return map_pictures(pictures, make_step, DETECTIONS, save=save)
+    return map_pictures(pictures, lambda: step, DETECTIONS, save=save, batch_size=batch_size)
 
 
 def name_detections(detections: DataFrame, names: Sequence[str] = CLASS_INDEX) -> DataFrame:

@@ -82,7 +82,15 @@ def artifact_catalog(runs: DataFrame) -> DataFrame:
     """
     kept = runs.withColumn("kind", F.expr(kind)).where("kind IS NOT NULL")
     placed = kept.withColumn("artifact_path", F.expr(artifact_path))
-    return placed.select("file_path", *RUN_KEY, "kind", "artifact_path", "file_text")
+    content = {"file_text"} & set(runs.columns)
+    return placed.select("file_path", *RUN_KEY, "kind", "artifact_path", *content)
+
+
+def newest_version(registry: DataFrame, artifacts: DataFrame, model_name: str) -> DataFrame:
+    """Return the highest ``version`` of a model whose run has weights, if any, with that row."""
+    weights = artifacts.where((F.col("model_name") == model_name) & (F.col("kind") == "weights"))
+    servable = registry.select(*RUN_KEY, "version").join(weights.drop("file_text"), RUN_KEY)
+    return servable.orderBy(F.desc("version"), "run_id").limit(1)
 
 
 def version_tags(fixed: Mapping[str, str] = VERSION_TAGS) -> Column:

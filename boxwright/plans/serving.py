@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.functions.boxes import normalized_edges
 from boxwright.functions.classes import MIN_CONFIDENCE
 from boxwright.functions.paths import file_name, in_folder
+from boxwright.imaging.batching import INPUT_SIZE, PICTURES_PER_CALL, FixedInput, TensorModelLoader
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import uploads as upload_ops
 from boxwright.operators.detection import detect_objects, filter_detections
@@ -12,6 +14,7 @@ from boxwright.operators.drawing import attach_marks, paint_marks
 from boxwright.operators.pictures import readable, unreadable
 from boxwright.operators.skew import drop_copies
 from boxwright.runtime import concurrently, materialize
+from boxwright.schemas import COORDINATES
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.storage import FileTarget, claim_folder
@@ -84,3 +87,36 @@ def score_pictures(
         lambda: write_report(unreadable(scored, "file_path"), output, "unreadable_pictures"),
     )
     return detections
+
+
+def score_store(
+    images: DataFrame,
+    load_network: TensorModelLoader,
+    model_name: str,
+    version: int | None,
+    output: str,
+    batch_size: int = PICTURES_PER_CALL,
+    size: tuple[int, int] = INPUT_SIZE,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
+    """Show a network all stored pictures, stretched to its input ``size``, in batches.
+
+    The confident detections go to the table ``detections``, as shares of their picture and with the
+    model's name and version. An unreadable picture is reported and takes no place in a batch.
+    """
+    pictures = images.select("image_id", "image_data")
+    scored = materialize(
+        detect_objects(pictures, lambda: FixedInput(load_network(), size), batch_size=batch_size)
+    )
+    found = filter_detections(scored.select("image_id", F.inline("detections")), min_confidence)
+    described = found.withColumns(normalized_edges(*map(str, size))).select(
+        *["image_id", "class_id", "label_name", "confidence", *COORDINATES],
+        F.lit(model_name).alias("model_name"),
+        F.lit(version).cast("long").alias("version"),
+    )
+    detections, _ = concurrently(
+        images.sparkSession,
+        lambda: write_table(described, f"{output}/detections"),
+        lambda: write_report(unreadable(scored, "image_id"), output, "unreadable_pictures"),
+    )
+    return detections

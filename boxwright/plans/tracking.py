@@ -17,15 +17,20 @@ from boxwright.operators.runs import (
     version_tags,
 )
 from boxwright.runtime import concurrently, materialize
+from boxwright.sinks.artifacts import ARTIFACT_KEY, ArtifactStore
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report
-from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY
+from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY, path_in_run_folders
 
 _RUN = "model_name STRING, run_id STRING"
 
 
 class RunLog:
-    """The tables ``runs``, ``metrics``, ``artifacts``, ``versions`` and ``models`` of a folder."""
+    """The tables ``runs``, ``metrics``, ``artifacts``, ``versions`` and ``models`` of a folder.
+
+    The artifacts of real run folders are copied into its ``archive``, and those from a table of
+    text files keep their text in ``artifacts``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         def table(name: str, columns: str) -> Store:
@@ -39,10 +44,20 @@ class RunLog:
         )
         self.versions = table("versions", "version BIGINT, stage STRING, tags MAP<STRING, STRING>")
         self.models = Store(spark, f"{folder}/models", "model_name STRING, description STRING")
+        self.archive = ArtifactStore(spark, folder)
 
     def weights(self) -> DataFrame:
-        """Return the logged weights as a table of text files."""
-        return self.artifacts.read().where("kind = 'weights' AND file_text IS NOT NULL")
+        """Return the rows of ``artifacts`` that are weights, and whose content was kept."""
+        logged = self.artifacts.read().where("kind = 'weights'")
+        copied = logged.join(self.archive.table.read(), ARTIFACT_KEY, "left")
+        return copied.where("file_text IS NOT NULL OR sha256 IS NOT NULL")
+
+    def read_weights(self, file_path: str) -> bytes:
+        """Return the content of the logged weights that came from a path."""
+        for row in self.weights().where(F.col("file_path") == file_path).take(1):
+            key = [row[name] for name in ARTIFACT_KEY]
+            return self.archive.read(*key) if row.sha256 else row.file_text.encode()
+        raise FileNotFoundError(f"no weights from {file_path} are logged in {self.folder}")
 
     def candidates(self) -> DataFrame:
         """Return the logged runs as ``best_run`` takes them. A model stands for an experiment."""
@@ -94,11 +109,13 @@ def log_training_runs(
     threshold: float = PROMOTION_THRESHOLD,
     tags: Mapping[str, str] = VERSION_TAGS,
     description: str = MODEL_DESCRIPTION,
+    run_folders: str | None = None,
 ) -> DataFrame:
     """Record unregistered runs with their artifacts, version them and promote the good ones.
 
     ``registry`` lists versions that were registered elsewhere; the versions table takes them over.
     Every version gets ``tags`` beside its run's settings, and every new model the ``description``.
+    If the runs were scanned from real ``run_folders``, their artifacts are archived from there.
     Versions are written last, so a run only counts as logged once all of it is. Returns the runs
     that this call registered.
     """
@@ -123,6 +140,8 @@ def log_training_runs(
         lambda: log.artifacts.insert_new(artifacts, RUN_KEY),
         lambda: log.models.insert_new(described, ["model_name"]),
     )
+    if run_folders is not None:
+        log.archive.archive(artifacts, run_folders, path_in_run_folders())
     taken_over = imported.join(summaries, RUN_KEY, "left")
     added = versions.unionByName(taken_over, allowMissingColumns=True)
     log.versions.append(added.withColumn("tags", version_tags(tags)))

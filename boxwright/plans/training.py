@@ -31,8 +31,7 @@ from boxwright.runtime import concurrently, materialize
 from boxwright.schemas import COORDINATES, MEASURES
 from boxwright.sinks.tables import write_table
 from boxwright.sources.dataset import IMAGE_KEY, usable_boxes
-from boxwright.sources.files import as_text, scan_folder
-from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY, run_files, scan_training_results
+from boxwright.sources.runs import RESULT_COLUMNS, RUN_KEY, scan_run_folders, scan_training_results
 from boxwright.storage import claim_folder, read_text, write_text
 
 logger = logging.getLogger(__name__)
@@ -267,8 +266,9 @@ def finetune_and_register_detector(
     best = finetune_detector(pictures, label_files, pretrained, f"{output}/{run}", **settings)
 
     log = RunLog(spark, f"{output}/tracking")
-    files = run_files(materialize(as_text(scan_folder(spark, output, [run]))))
-    log_training_runs(files, registry, log, tags=_TAGS, description=_DESCRIPTION)
+    files = scan_run_folders(spark, f"{output}/runs", [f"{model_name}/{run_id}"])
+    wording = {"tags": _TAGS, "description": _DESCRIPTION}
+    log_training_runs(files, registry, log, run_folders=f"{output}/runs", **wording)
     registered = scan_training_results(files).join(log.versions.read(), RUN_KEY)
     return registered.select(
         *RUN_KEY,

@@ -1,12 +1,11 @@
 """The inputs that several jobs share, and the outside parts that may replace a table."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from boxwright.functions.classes import CLASS_INDEX
-from boxwright.functions.paths import in_folder
 from boxwright.imaging.detector import ModelLoader, built_in_detector
 from boxwright.imaging.onnx_model import onnx_detector
 from boxwright.operators.classes import filter_by_class, resolve_classes
@@ -14,12 +13,22 @@ from boxwright.operators.fetching import Fetcher, live_fetcher, recorded_fetcher
 from boxwright.operators.runs import best_run, gather_evidence
 from boxwright.plans.loading import DatasetStore
 from boxwright.plans.tracking import RunLog
-from boxwright.runtime import materialize, spread
-from boxwright.sources.files import ObjectStore, as_text, folder_objects, scan_folder, table_objects
-from boxwright.sources.runs import read_weights, run_files, scan_serving_evidence
+from boxwright.runtime import spread
+from boxwright.sources.files import ObjectStore, folder_objects, table_objects
+from boxwright.sources.runs import read_weights, run_files, scan_run_folders, scan_serving_evidence
 from boxwright.sources.tables import read_table
 from boxwright.storage import exists, read_text
 
+# Takes the content of a weights file.
+WeightsOpener = Callable[[bytes], ModelLoader]
+
+
+def open_weights_file(location: str) -> ModelLoader:
+    """Open an ``.onnx`` file or built-in weights on shared storage."""
+    if location.endswith(".onnx"):
+        return onnx_detector(location, CLASS_INDEX)
+    return built_in_detector(read_text(location))
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -41,15 +50,19 @@ class Inputs:
         """Return the table that a new store starts from, or None to start it empty."""
         return self._table(name) if exists(f"{self.data_dir}/{name}.parquet") else None
 
-    def store_at(self, folder: str) -> DatasetStore:
+    def store_at(self, folder: str, **layout) -> DatasetStore:
         """Open the stores that a job loads into."""
         initial = self.initial("stored_images"), self.initial("stored_labels")
-        return DatasetStore(self.spark, folder, *initial)
+        return DatasetStore(self.spark, folder, *initial, **layout)
+
+    def stored_images(self, store: str | None = None) -> DataFrame:
+        """Return just the images of ``stored``, which takes no table of labels."""
+        return self.stored(store)[0] if store else spread(self._table("stored_images"))
 
     def stored(self, store: str | None = None) -> tuple[DataFrame, DataFrame]:
         """Return the images and labels in the ``output`` of earlier loads, or else the tables."""
         if store is None:
-            return spread(self._table("stored_images")), self._table("stored_labels")
+            return self.stored_images(), self._table("stored_labels")
         loaded = DatasetStore(self.spark, store)
         if not loaded.images.loads():
             raise FileNotFoundError(f"nothing has been loaded into {store}")
@@ -71,8 +84,7 @@ class Inputs:
         """Return the runs in a folder of ``<model_name>/<run_id>``, or else in ``text_files``."""
         if run_folders is None:
             return run_files(self._table("text_files"))
-        files = as_text(scan_folder(self.spark, run_folders))
-        return run_files(materialize(files.withColumn("file_path", in_folder("runs", "file_path"))))
+        return scan_run_folders(self.spark, run_folders)
 
     def model(self, model: ModelLoader | str, tracking: str | None = None) -> ModelLoader:
         """Open an ``.onnx`` file, other ``weights``, or those of the ``best`` run.
@@ -82,17 +94,18 @@ class Inputs:
         if callable(model):
             return model
         if model.endswith(".onnx"):
-            return onnx_detector(model, CLASS_INDEX)
+            return open_weights_file(model)
         if model == "best":
             return self.model_of(self.best_run(tracking).first(), tracking)
         return built_in_detector(self.weights(model))
 
-    def model_of(self, best: Row, tracking: str | None = None) -> ModelLoader:
+    def model_of(
+        self, best: Row, tracking: str | None, open_weights: WeightsOpener = built_in_detector
+    ) -> ModelLoader:
         """Open the weights that the row of ``best_run`` names."""
         if tracking is None or best.run_id is None:
             return self.model(best.weights_path)
-        logged = RunLog(self.spark, tracking).weights()
-        return built_in_detector(read_weights(logged, best.weights_path))
+        return open_weights(RunLog(self.spark, tracking).read_weights(best.weights_path))
 
     def weights(self, path: str) -> str:
         """Read weights from storage if the path is a full one, and else from ``text_files``."""

@@ -171,6 +171,7 @@ def log_training_runs(
         Inputs(spark, data_dir).run_files(run_folders),
         runs.scan_registry(read_table(spark, data_dir, "text_files")),
         run_log.RunLog(spark, output or new_folder(spark, "log_training_runs")),
+        run_folders=run_folders,
         **settings,
     )
 

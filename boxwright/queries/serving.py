@@ -1,22 +1,24 @@
 """Scoring uploads, folders and video frames with a detector."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boxwright.functions.classes import MIN_CONFIDENCE, TARGET_CLASSES
-from boxwright.imaging.detector import ModelLoader
+from boxwright.imaging.batching import TensorModelLoader, on_tensors
+from boxwright.imaging.detector import ModelLoader, built_in_detector
 from boxwright.operators import detection
+from boxwright.operators.runs import artifact_catalog, newest_version
 from boxwright.operators.videos import key_frames
 from boxwright.plans import serving
 from boxwright.plans.tracking import RunLog, log_training_runs
-from boxwright.queries.inputs import Inputs
+from boxwright.queries.inputs import Inputs, WeightsOpener
 from boxwright.queries.sql_parts import CLASS_NAMES, HAS_CONFIDENCE
 from boxwright.runtime import new_folder, releases_scratch
 from boxwright.schemas import CORNERS
 from boxwright.sources.files import crawled_pictures, named_pictures
-from boxwright.sources.runs import DEFAULT_WEIGHTS
+from boxwright.sources.runs import DEFAULT_WEIGHTS, scan_registry
 from boxwright.sources.tables import read_spread, read_table
 
 
@@ -48,17 +50,21 @@ def log_and_serve_best_model(
     output: str | None = None,
     run_folders: str | None = None,
     tracking: str | None = None,
+    open_weights: WeightsOpener = built_in_detector,
 ) -> DataFrame:
     """Log the finished runs, and answer uploads with the weights of the best run in that log.
 
     Runs logged by earlier calls compete too, whatever their stage. The log lies in ``tracking``,
-    by default inside ``output``. Returns the detections, each with the run that made it.
+    by default inside ``output``. ``open_weights`` makes a model of the winner's bytes. Returns the
+    detections, each with the run that made it.
     """
     output = output or new_folder(spark, "log_and_serve_best_model")
     inputs, tracking = Inputs(spark, data_dir), tracking or f"{output}/tracking"
-    log_training_runs(inputs.run_files(run_folders), None, RunLog(spark, tracking))
+    runs = inputs.run_files(run_folders)
+    log_training_runs(runs, None, RunLog(spark, tracking), run_folders=run_folders)
     best = inputs.best_run(tracking).first()
-    answers = serve_uploads(spark, data_dir, f"{output}/served", inputs.model_of(best, tracking))
+    load_model = inputs.model_of(best, tracking, open_weights)
+    answers = serve_uploads(spark, data_dir, f"{output}/served", load_model)
     return answers.where("origin = 'model'").select(
         "upload_id",
         "label_name",
@@ -108,6 +114,43 @@ def score_with_best_model(
     return detections.withColumn("weights_path", F.lit(weights_path))
 
 
+def _built_in_network(weights: bytes) -> TensorModelLoader:
+    return on_tensors(built_in_detector(weights))
+
+
+@releases_scratch
+def score_store_in_batches(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    store: str | None = None,
+    tracking: str | None = None,
+    model_name: str = "road_detector",
+    open_network: Callable[[bytes], TensorModelLoader] = _built_in_network,
+    **settings,
+) -> DataFrame:
+    """Score the whole image store with a model's newest registered weights, in batches.
+
+    The registry is the log in ``tracking``, or else that of ``text_files``; without a version that
+    has weights, the default ones are used. ``open_network`` gets their bytes, and a worker loads
+    its network once. Returns the confident detections, as shares of the picture.
+    Settings: ``batch_size``, ``size``, ``min_confidence``.
+    """
+    inputs = Inputs(spark, data_dir)
+    if log := tracking and RunLog(spark, tracking):
+        registry, artifacts = log.versions.read(), log.weights()
+    else:
+        registry = scan_registry(read_table(spark, data_dir, "text_files"))
+        artifacts = artifact_catalog(inputs.run_files()).where("file_text IS NOT NULL")
+    newest = newest_version(registry, artifacts, model_name).select("version", "file_path")
+    version, path = newest.first() or (None, DEFAULT_WEIGHTS)
+    weights = log.read_weights(path) if log and version else inputs.weights(path).encode()
+    output = output or new_folder(spark, "score_store_in_batches")
+    images, network = inputs.stored_images(store), open_network(weights)
+    found = serving.score_store(images, network, model_name, version, output, **settings)
+    return found.drop("model_name")
+
+
 @releases_scratch
 def detect_in_video_frames(
     spark: SparkSession,

@@ -47,7 +47,7 @@ def save_files(rows: DataFrame, target: FileTarget, content: str) -> DataFrame:
 def write_files(rows: DataFrame, target: FileTarget, content: str) -> None:
     """Write the bytes in column ``content`` as files now."""
     named = rows.select(target.path.alias("path"), content)
-    _run(save_files(named, FileTarget(target.folder, F.col("path")), content))
+    run_for_effect(save_files(named, FileTarget(target.folder, F.col("path")), content))
 
 
 def write_line_files(rows: DataFrame, target: FileTarget, line: Column) -> None:
@@ -83,8 +83,9 @@ def write_chunks(chunks: DataFrame, output: str) -> None:
 
     by_file = chunks.repartition(task_count(chunks.sparkSession), "path")
     in_order = by_file.sortWithinPartitions("path", "chunk_no").selectExpr("path", "BINARY(text)")
-    _run(in_order.mapInArrow(write_all, "path STRING"))
+    run_for_effect(in_order.mapInArrow(write_all, "path STRING"))
 
 
-def _run(rows: DataFrame) -> None:
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute rows for the files that this writes, and keep none of them."""
     rows.write.save(format="noop", mode="append")
