@@ -12,7 +12,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from boxwright import queries
+from boxwright import folders, queries
 from boxwright.plans.importing import import_tables
 from boxwright.runtime import get_session, scratch_scope
 
@@ -27,12 +27,12 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(found.items()))
 
 
-def jobs_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """Return the public functions of ``(spark, data_dir)`` that a module defines."""
+def jobs_in(module: ModuleType, source: str = "data_dir") -> dict[str, Callable[..., DataFrame]]:
+    """Return the public functions of ``(spark, <source>)`` that a module defines."""
     return {
         name: function
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] == ["spark", source]
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
@@ -51,10 +51,11 @@ def _setting(argument: str) -> tuple[str, object]:
 def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     summaries = []
     for name, job in available.items():
-        parameters = inspect.signature(job).parameters.values()
-        optional = [f" [{p.name}=]" for p in parameters if p.default is not p.empty]
+        _, _, *parameters = inspect.signature(job).parameters.values()
+        named = [p for p in parameters if p.kind is not p.VAR_KEYWORD]
+        settings = [f" {p.name}=" if p.default is p.empty else f" [{p.name}=]" for p in named]
         description = textwrap.indent(inspect.getdoc(job), "    ")
-        summaries.append(f"  {name}{''.join(optional)}\n{description}\n")
+        summaries.append(f"  {name}{''.join(settings)}\n{description}\n")
     parser = argparse.ArgumentParser(
         prog="boxwright",
         description="Run a job over a folder of Parquet tables.",
@@ -62,7 +63,7 @@ def _parser(available: Mapping[str, Callable[..., DataFrame]]) -> argparse.Argum
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=available, metavar="job", help="one of the jobs below")
-    parser.add_argument("data_dir", help="folder that holds <table>.parquet")
+    parser.add_argument("data_dir", help="folder that holds <table>.parquet, or the job's files")
     parser.add_argument(
         "settings",
         nargs="*",
@@ -79,7 +80,7 @@ def main(
     available: Mapping[str, Callable[..., DataFrame]] | None = None,
 ) -> None:
     """Run the job that the command line names, and show or write its result."""
-    available = available or {"import_tables": import_tables, **jobs()}
+    available = available or {"import_tables": import_tables} | jobs_in(folders, "folder") | jobs()
     options = _parser(available).parse_args(arguments)
     job, settings = available[options.job], dict(options.settings)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -1,7 +1,7 @@
 """Drawing boxes on copies of pictures."""
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from boxwright.functions.classes import box_caption
 from boxwright.imaging.codec import encode_png
 from boxwright.imaging.detector import Detection
-from boxwright.imaging.raster import strokes
+from boxwright.imaging.raster import WHITE, strokes
 from boxwright.operators.pictures import Encoder, check_pictures, map_pictures, pixel_digest
 from boxwright.operators.skew import as_lookup, divide, oversized_groups
 from boxwright.runtime import materialize, task_count
@@ -24,7 +24,9 @@ MARKS_PER_ROW = 4096
 
 _EDGES_AS_CORNERS = ("x_min", "y_min", "x_max", "y_max")
 _CANVAS = ["image_id", "width", "height"]
-# An overlay holds a 64-bit number per pixel: its layer above the three bytes of its colour, or -1.
+# An overlay holds -1 or a 64-bit number per pixel: its layer, a bit that is set where a letter
+# covers it, and the three bytes of its colour.
+_INK = 1 << 24
 _OVERLAYS = "image_id STRING, width BIGINT, height BIGINT, overlay BINARY"
 
 
@@ -60,12 +62,14 @@ def attach_marks(
     key: str = "image_id",
     captions: bool = True,
     marks_per_row: int = MARKS_PER_ROW,
+    read: Callable[[DataFrame], DataFrame] = lambda pictures: pictures,
 ) -> DataFrame:
     """Give each picture ``n_boxes`` and the ``marks`` of the boxes of its ``image_id``.
 
     ``key`` is the column that tells the pictures apart. Boxes have either pixel corners or edges.
     A picture with more than ``marks_per_row`` gets an ``overlay`` instead, which is painted in
-    parallel, once for all pictures of that id and size, and shows the same pixels.
+    parallel, once for all pictures of that id and size, and shows the same pixels. If the pictures
+    come without their ``image_data``, ``read`` adds it to those whose size is needed for that.
     """
     is_relative = "x1" not in boxes.columns
     drawable = boxes.dropna(subset=list(_EDGES_AS_CORNERS if is_relative else CORNERS))
@@ -83,26 +87,41 @@ def attach_marks(
         gathered = ids.join(as_lookup(gathered), "image_id").drop("image_id")
     gathered = gathered.withColumn("overlay", F.lit(None).cast("binary"))
     if crowded is not None:
-        overlays = _overlays(pictures, many, crowded, key)
+        overlays = _overlays(read(pictures.join(crowded, "image_id")), many, key)
         gathered = gathered.unionByName(overlays, allowMissingColumns=True)
     return pictures.join(gathered, key, "left").fillna(0, ["n_boxes"])
 
 
-def paint(pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None = None) -> int:
-    """Paint marks or an overlay on pixels, and return how many pixels that touched."""
+def paint(
+    pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None = None, ink: bool = True
+) -> int:
+    """Paint marks or an overlay on pixels, and return how many pixels that touched.
+
+    Without ``ink``, the caption bars stay blank.
+    """
     height, width, _ = pixels.shape
     painted = np.zeros((height, width), bool)
     if overlay:
         layers = _unpacked(overlay).reshape(height, width)
         painted = layers >= 0
         pixels[painted] = layers[painted, None].view(np.uint8)[:, :3]
+        pixels[painted & (layers & _INK > 0) & ink] = WHITE
     for mark in marks or ():
         for index, colour in strokes(mark, width, height):
-            pixels[index] = colour
-            painted[index] = True
+            if ink or colour != WHITE:
+                pixels[index] = colour
+                painted[index] = True
     return np.count_nonzero(painted)
 
 
+def paint_masked(pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None) -> str:
+    """Paint, and return a digest of the result with blank caption bars, which no font changes."""
+    paint(pixels, marks, overlay, ink=False)
+    digest = pixel_digest(pixels)
+    paint(pixels, marks, overlay)
+    return digest
+
+
 def paint_marks(
     pictures: DataFrame, save: FileTarget | None = None, encoder: Encoder = encode_png
 ) -> DataFrame:
@@ -122,7 +141,7 @@ def paint_marks(
     return map_pictures(pictures, lambda: step, fields, inputs=["marks", "overlay"], save=save)
 
 
-def _overlays(pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: str) -> DataFrame:
+def _overlays(pictures: DataFrame, marks: DataFrame, key: str) -> DataFrame:
     """Paint each range of a crowded picture's marks as a layer, and merge the layers."""
 
     def paint_layers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +150,10 @@ def _overlays(pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: st
             layer = np.full((height, width), -1, "<i8")
             for row in group:
                 for index, colour in strokes(row["mark"], width, height):
-                    layer[index] = row["layer"] << 24 | int.from_bytes(colour, "little")
+                    if colour == WHITE:
+                        layer[index] |= _INK
+                    else:
+                        layer[index] = row["layer"] << 25 | int.from_bytes(colour, "little")
             yield _packed((image_id, width, height), layer)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,8 +162,8 @@ def _overlays(pictures: DataFrame, marks: DataFrame, crowded: DataFrame, key: st
             top = np.maximum(top, _unpacked(row["overlay"]))
         yield _packed(itemgetter(*_CANVAS)(row), top)
 
-    named = pictures.select(F.col(key).alias("picture"), "image_id", "image_data")
-    sized = materialize(check_pictures(named.join(crowded, "image_id")))
+    named = pictures.select(F.col(key).alias("picture"), "image_id", "n_rows", "image_data")
+    sized = materialize(check_pictures(named))
     layers = (
         marks.join(sized.select(_CANVAS).dropna().distinct(), "image_id")
         .repartitionByRange(task_count(marks.sparkSession), *_CANVAS, "mark")

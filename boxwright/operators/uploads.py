@@ -1,5 +1,7 @@
 """Answering uploaded pictures: with the stored boxes of their name, or else with a model."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,22 +9,25 @@ from pyspark.sql import functions as F
 from boxwright.functions.boxes import has_coordinates, normalized_edges, pixel_corners
 from boxwright.functions.classes import MIN_CONFIDENCE
 from boxwright.functions.paths import PICTURE_EXTENSIONS, has_extension, stem
+from boxwright.imaging.batching import PICTURES_PER_CALL, detect_all
 from boxwright.imaging.codec import encode_png
-from boxwright.imaging.detector import ModelLoader
+from boxwright.imaging.detector import Detection, ModelLoader
 from boxwright.operators.detection import DETECTIONS
-from boxwright.operators.drawing import detection_marks, paint
-from boxwright.operators.pictures import Step, map_pictures, readable, unreadable
+from boxwright.operators.drawing import detection_marks, paint_masked
+from boxwright.operators.pictures import map_pictures, readable, unreadable
 from boxwright.schemas import CORNERS
 from boxwright.storage import FileTarget
+from boxwright.workers import OncePerWorker
 
 
-def _is_accepted() -> Column:
+def is_accepted() -> Column:
+    """Tell whether an upload's ``file_name`` is that of a picture."""
     return has_extension("file_name", PICTURE_EXTENSIONS)
 
 
 def as_requests(uploads: DataFrame) -> DataFrame:
     """Give uploads their ``image_id`` and ``image_data``, which is null for a refused file type."""
-    picture = F.when(_is_accepted(), F.col("file_data"))
+    picture = F.when(is_accepted(), F.col("file_data"))
     named = uploads.withColumns({"image_id": stem("file_name"), "image_data": picture})
     return named.drop("uploaded_at", "file_data")
 
@@ -33,33 +38,38 @@ def score_uploads(
     """Decode each request once, and show the model those that are not flagged ``is_known``.
 
     ``detections`` holds what passes the upload's own threshold and choice of classes. ``save``
-    keeps a copy with those drawn, or with what ``attach_marks`` gave it. Write the result to a
-    table before using it twice, so that the model runs once.
+    keeps a copy with those drawn, or with what ``attach_marks`` gave it, and adds the digest of
+    ``paint_masked``. Write the result to a table before using it twice, so the model runs once.
     """
-
-    def make_step() -> Step:
-        model = load_model()
-
-        def step(pixels: np.ndarray, request: dict) -> dict:
-            chosen = {name and name.lower() for name in request["selected_objects"] or ()}
-            kept = [
-                box
-                for box in ([] if request["is_known"] else model(pixels))
-                if box["confidence"] >= request["threshold"]
-                and (not chosen or box["label_name"].lower() in chosen)
-            ]
-            if not drawing:
-                return {"detections": kept}
-            paint(pixels, request["marks"] or detection_marks(kept), request["overlay"])
-            return {"detections": kept, "image_data": encode_png(pixels)}
-
-        return step
+    load_model = OncePerWorker(load_model)
+
+    def answer(pixels: np.ndarray, request: dict, found: list[Detection]) -> dict:
+        chosen = {name and name.lower() for name in request["selected_objects"] or ()}
+        kept = [
+            box
+            for box in found
+            if box["confidence"] >= request["threshold"]
+            and (not chosen or box["label_name"].lower() in chosen)
+        ]
+        if not drawing:
+            return {"detections": kept}
+        digest = paint_masked(pixels, request["marks"] or detection_marks(kept), request["overlay"])
+        return {"detections": kept, "masked_md5": digest, "image_data": encode_png(pixels)}
+
+    def step(batch: Sequence[np.ndarray], asked: Sequence[dict]) -> Iterator[dict]:
+        unknown = [pixels for pixels, request in zip(batch, asked) if not request["is_known"]]
+        found = iter(unknown and detect_all(load_model(), unknown))
+        for pixels, request in zip(batch, asked):
+            yield answer(pixels, request, [] if request["is_known"] else next(found))
 
     drawing = ["marks", "overlay"] if save else []
     threshold = F.coalesce("min_confidence", F.lit(MIN_CONFIDENCE)).alias("threshold")
     request = F.struct("is_known", threshold, "selected_objects", *drawing)
     packed = requests.withColumn("request", request).drop("selected_objects", *drawing)
-    return map_pictures(packed, make_step, DETECTIONS, ["request"], save=save)
+    fields = f"{DETECTIONS}, masked_md5 STRING"
+    return map_pictures(
+        packed, lambda: step, fields, ["request"], save=save, batch_size=PICTURES_PER_CALL
+    )
 
 
 def predicted_boxes(scored: DataFrame) -> DataFrame:
@@ -69,7 +79,7 @@ def predicted_boxes(scored: DataFrame) -> DataFrame:
 
 def refused_uploads(scored: DataFrame) -> DataFrame:
     """Return the uploads that got no answer, with the reason."""
-    reason = F.when(_is_accepted(), F.col("error")).otherwise("file type is not accepted")
+    reason = F.when(is_accepted(), F.col("error")).otherwise("file type is not accepted")
     return unreadable(scored, "upload_id", "file_name").withColumn("error", reason)
 
 

@@ -1,18 +1,40 @@
-"""Answering uploads as they arrive."""
+"""Answering uploads as they arrive, as rows of a table or as picture files in a folder.
 
+Only ids and names pass through a stream's state and joins. The bytes of a picture are read last, by
+the task that scores it.
+"""
+
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boxwright.functions.boxes import has_coordinates
+from boxwright.functions.classes import MIN_CONFIDENCE
+from boxwright.functions.paths import base_name, stem
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import uploads as upload_ops
-from boxwright.runtime import concurrently, materialize
+from boxwright.operators.drawing import attach_marks
+from boxwright.operators.pictures import readable
+from boxwright.runtime import concurrently, materialize, spread
+from boxwright.sinks.buckets import RepeatedLookup
 from boxwright.sinks.feedback import FeedbackLog
-from boxwright.sinks.stores import matching, without_known
+from boxwright.sinks.stores import Store
+from boxwright.sinks.tables import write_report
+from boxwright.sources.files import below_folder, folder_objects, is_passed_over
+from boxwright.sources.headed_csv import source_path
+from boxwright.sources.listing import list_folder
+from boxwright.storage import FileTarget, claim_folder, full_path, literal_path
 from boxwright.streaming.batches import has_batch, start_stream, write_batch
+from boxwright.workers import OncePerWorker
+
+BYTES_PER_BATCH = 16 << 30
+_FOLDER_ANSWERS = """
+    upload_id BIGINT, image_id STRING, origin STRING, n_boxes BIGINT, n_logged BIGINT,
+    masked_md5 STRING, file_path STRING
+"""
 
 
 def stream_upload_feedback(
@@ -24,37 +46,129 @@ def stream_upload_feedback(
 ) -> StreamingQuery:
     """Write each upload's boxes to ``answers`` and log the model's detections, exactly once.
 
-    The stream's state holds the id of every upload, without a watermark, so a redelivery is never
-    scored again however late it comes. A batch reads nothing that the batches before it wrote.
-    ``labels`` counts as it is at the start; if its files are sorted by image, a small batch reads
-    only the parts that it needs.
+    ``uploads`` is a stream straight from Parquet files. Its state holds the id of every upload,
+    without a watermark, so a redelivery is never scored again however late it comes. ``labels``
+    counts as it is at the start.
     """
-    spark = uploads.sparkSession
-    feedback = FeedbackLog(spark, folder)
-    # What was logged before this start includes any batch that is about to be replayed.
-    logged = feedback.read("upload_id").select("upload_id")
-    earlier = materialize(logged) if feedback.table.loads() else None
+    spark, load_model = uploads.sparkSession, OncePerWorker(load_model)
+    feedback, place = FeedbackLog(spark, folder), ["source_path", "row_index"]
+    known_boxes = RepeatedLookup(labels.where(has_coordinates()), ["image_id"])
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", source_path().alias("source_path"), "_metadata.row_index")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        requests = materialize(upload_ops.as_requests(batch))
-        if earlier is not None:
-            requests = without_known(requests, earlier, ["upload_id"])
-        boxes = matching(labels.where(has_coordinates()), requests, ["image_id"])
-        known = requests.join(boxes, "image_id", "left_semi")
-        flags = known.select("upload_id", F.lit(True).alias("is_known"))
-        flagged = requests.join(flags, "upload_id", "left")
-        scored = materialize(upload_ops.score_uploads(flagged, load_model))
+        arrivals = materialize(batch)
+        files = [literal_path(path) for (path,) in arrivals.select(place[0]).distinct().collect()]
+        if not files:
+            return
+        boxes = known_boxes.matching(arrivals)
+        known = boxes.select("image_id", F.lit(True).alias("is_known")).distinct()
+        flags = materialize(arrivals.join(known, "image_id", "left").select(*place, "is_known"))
+        delivered = spread(placed(spark.read.schema(uploads.schema).parquet(*files)))
+        requests = upload_ops.as_requests(delivered.join(flags, place).drop(*place))
+        scored = materialize(upload_ops.score_uploads(requests, load_model))
         tables = {
             f"{folder}/answers": upload_ops.boxes_or_predictions(scored, boxes),
             f"{folder}/reports/refused_uploads": upload_ops.refused_uploads(scored),
         }
+        is_replay = has_batch(f"{folder}/answers", batch_id)
+        concurrently(spark, *[partial(_write_once, *table, batch_id) for table in tables.items()])
+        _log(feedback, scored, is_replay)
+
+    named = placed(uploads).select("upload_id", stem("file_name").alias("image_id"), *place)
+    return start_stream(named.dropDuplicates(["upload_id"]), handle, folder, interval)
+
+
+def serve_upload_folder(
+    folder: str,
+    labels: DataFrame,
+    load_model: ModelLoader,
+    output: str,
+    min_confidence: float = MIN_CONFIDENCE,
+    identity: Mapping[str, Column] | None = None,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Answer every picture file that arrives at any depth of a folder, exactly once.
+
+    A file gets the stored boxes of its stem, or else the model's detections, which are logged as
+    feedback. It is saved with them as ``annotated/<upload_id>.png`` and gets a row in
+    ``folder_answers``. A file of another type, or that cannot be read, is reported instead.
+
+    A path counts once, so write a file under a name that starts with ``.`` or ``_``, which is not
+    seen, and then rename it. ``identity`` may derive the unique ``upload_id`` and the ``file_name``
+    from its ``file_path`` in the folder; by default they are a hash of that, and its base name.
+    """
+    spark, load_model = labels.sparkSession, OncePerWorker(load_model)
+    claim_folder(output, "serve_upload_folder", folder=full_path(folder))
+    feedback, answers = FeedbackLog(spark, output), folder_answers(spark, output)
+    known_boxes = RepeatedLookup(labels.where(has_coordinates()), ["image_id"])
+    copies = FileTarget(output, F.format_string("annotated/%d.png", "upload_id"))
+    choices = {
+        "is_known": F.col("n_boxes") > 0,
+        "min_confidence": F.lit(min_confidence),
+        "selected_objects": F.lit(None).cast("array<string>"),
+    }
+
+    def with_pictures(files: DataFrame) -> DataFrame:
+        found = folder_objects(folder, keep_missing=True)(files)
+        picture = F.when(upload_ops.is_accepted(), F.col("file_data"))
+        return found.withColumn("image_data", picture).drop("file_data", "error")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrivals, is_replay = materialize(batch), batch_id < answers.next_load()
+        boxes = known_boxes.matching(arrivals)
+        marked = attach_marks(arrivals, boxes, "upload_id", read=with_pictures)
+        requests = with_pictures(marked.withColumns(choices))
+        scored = materialize(upload_ops.score_uploads(requests, load_model, copies))
+        summary = {
+            "origin": F.expr("IF(is_known, 'stored', 'model')"),
+            "n_boxes": F.expr("n_boxes + size(detections)"),
+            "n_logged": F.size("detections"),
+        }
+        refused = upload_ops.refused_uploads(scored)
+        _write_once(f"{output}/reports/refused_uploads", refused, batch_id)
+        if not is_replay:
+            answers.put(readable(scored).withColumns(summary), batch_id)
+        _log(feedback, scored, is_replay)
+
+    # A file keeps its age when it is moved in, so none may be too old to count.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "100000d"}
+    source = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
+    listed = source.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
+    files = listed.load(folder).select(below_folder("path", folder).alias("file_path"))
+    names = {"upload_id": F.xxhash64("file_path"), "file_name": base_name("file_path")}
+    named = files.withColumns({**names, **(identity or {})})
+    return start_stream(named.withColumn("image_id", stem("file_name")), handle, output, interval)
+
+
+def folder_answers(spark: SparkSession, output: str) -> Store:
+    """Open the answer log of ``serve_upload_folder``, which has a row per answered file."""
+    return Store(spark, f"{output}/answers", _FOLDER_ANSWERS)
+
+
+def catch_up_with_folder(
+    folder: str, labels: DataFrame, load_model: ModelLoader, output: str, **settings
+) -> DataFrame:
+    """Let ``serve_upload_folder`` answer the files that are there now, and return its answer log.
+
+    Also reports the empty and hidden files, which a stream does not see.
+    """
+    spark = labels.sparkSession
+    serve_upload_folder(folder, labels, load_model, output, **settings).awaitTermination()
+    unseen = list_folder(spark, folder).where(is_passed_over())
+    reasons = unseen.selectExpr("file_path", "IF(n_bytes = 0, 'no content', 'hidden') AS error")
+    write_report(reasons, output, "unseen_files")
+    return folder_answers(spark, output).read()
+
 
-        def write_once(path: str) -> None:
-            if not has_batch(path, batch_id):
-                write_batch(tables[path], path, batch_id)
+def _write_once(path: str, rows: DataFrame, batch_id: int) -> None:
+    if not has_batch(path, batch_id):
+        write_batch(rows, path, batch_id)
 
-        # The log comes last, so the answers are complete if a replay finds an upload in it.
-        concurrently(spark, *[partial(write_once, path) for path in tables])
-        feedback.append_new(upload_ops.predicted_boxes(scored), "upload_id")
 
-    return start_stream(uploads.dropDuplicates(["upload_id"]), handle, folder, interval)
+def _log(feedback: FeedbackLog, scored: DataFrame, is_replay: bool) -> None:
+    """Log after the answers are written, so only a batch that has some can be in the log."""
+    append = feedback.append if is_replay else feedback.append_new
+    append(upload_ops.predicted_boxes(scored), "upload_id")

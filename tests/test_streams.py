@@ -13,6 +13,7 @@ from boxwright.sources.tables import stream_table
 from boxwright.streaming import reports
 from tests.support import made_up
 from tests.support.compare import assert_same_rows
+from tests.support.failures import forget_last_commit
 from tests.support.made_up import day, write_rows
 
 STREAMED_TABLES = {
@@ -24,14 +25,6 @@ STREAMED_TABLES = {
 }
 
 
-def forget_last_commit(output):
-    """Leave the stream as if it had stopped after its last batch's writes."""
-    commits = output / "_checkpoint/commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    (commits / str(last)).unlink()
-    (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.fixture(scope="module")
 def in_pieces(spark, data_dirs, tmp_path_factory):
     """Each stream's final rows after three shuffled deliveries, the first two of them replayed."""
