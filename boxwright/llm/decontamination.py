@@ -3,53 +3,75 @@
 Items and documents become templates, whose windows are hash-joined. Windows that line up alike
 form a match. It is a leak if enough of them agree to the letter, or if its slots are filled
 consistently: a value that the item repeats is replaced by the same value each time, and different
-names stay different. Text that merely has the same phrasing fails that check.
+names stay different. Text that merely has the same phrasing fails that check. The words of a whole
+item are one more window, so a full copy is found however short the item is.
+
+A window that items of different templates share, such as part of an instruction, is evidence
+against none of them and is only counted. So each window of a text meets one template at most.
 
 A Bloom filter of fixed size keeps nearly all windows of the corpus out of the join, so the
 benchmark may be of any size and is never broadcast itself.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from boxwright.llm.arrays import mix, offsets_of, ranges, segment_sums
+from boxwright.llm.hash_filter import HashFilter
 from boxwright.llm.identity import unused_name
-from boxwright.llm.templates import KIND_MASK, NAME, Templates
-from boxwright.llm.texts import map_portions, whole_text
+from boxwright.llm.templates import KIND_MASK, NAME, Runs, Templates
+from boxwright.llm.texts import list_array, map_portions, whole_text
+from boxwright.operators.skew import as_lookup, first_by
 from boxwright.runtime import broadcast_if_small, materialize, releases_scratch
 
-# The filter has this many 64-bit words, which is 8 MB.
-_FILTER_WORDS = 1 << 20
-_FILTER_SHIFTS = (40, 46, 52, 58)
+_WINDOWS = "position int, window bigint, slots array<bigint>"
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """How much of an item makes a leak.
+
+    A match needs as many windows of ``window_tokens`` as ``min_tokens`` consecutive tokens have, or
+    all that are the item's own if those are fewer. An item of fewer than ``min_words``, such as
+    "yes", would be found everywhere, so it leaks only in a text that has no other word.
+    """
+
+    window_tokens: int = 8
+    min_tokens: int = 13
+    min_words: int = 3
 
 
 @releases_scratch
 def flag_contamination(
     documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **settings
 ) -> DataFrame:
-    """Add ``contaminated``, ``coverage``, ``reparameterised`` and ``item_ids`` to every row.
+    """Tell for every row whether it is ``contaminated``, and by which ``item_ids``.
+
+    ``coverage`` is the largest share of an item's own windows that the text has, and
+    ``reparameterised`` tells whether something leaks only with other values. ``n_sharing`` is the
+    most items that have one of the text's windows in common, or 0 if no two have. These five
+    replace columns of the same names. For the ``settings``, see ``find_leaks``.
 
-    ``coverage`` is the largest share of an item's windows that the text has, and
-    ``reparameterised`` tells whether some item leaks only with other values. Each row is judged on
-    its whole text alone, so repeated rows stay, and a null or empty text is clean. For the
-    ``settings``, see ``find_leaks``.
+    Each row is judged on its whole text alone, so ids do not matter, repeated rows stay, and a null
+    or empty text is clean. So is every row if the benchmark is empty; no rows give none.
     """
     key, verdict = unused_name(documents, "digest"), unused_name(documents, "verdict")
+    # Every item takes a window of its own in the text, so the list is shorter than that.
     summary = F.struct(
+        F.bool_or("is_leak").alias("contaminated"),
         F.max("coverage").alias("coverage"),
-        F.bool_or(~F.col("verbatim")).alias("reparameterised"),
+        F.bool_or(F.col("is_leak") & ~F.col("verbatim")).alias("reparameterised"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.max("n_sharing").alias("n_sharing"),
     )
     leaks = find_leaks(documents, benchmark, text_column, **settings)
     verdicts = materialize(leaks.groupBy(F.col("digest").alias(key)).agg(summary.alias(verdict)))
-    found = F.col(verdict)
-    added = {
-        "contaminated": found.isNotNull(),
-        "coverage": F.coalesce(found["coverage"], F.lit(0.0)),
-        "reparameterised": F.coalesce(found["reparameterised"], F.lit(False)),
-        "item_ids": F.coalesce(found["item_ids"], F.array()),
-    }
+    clean = dict(contaminated=False, coverage=0.0, reparameterised=False, item_ids=[], n_sharing=0)
+    added = {name: F.coalesce(F.col(verdict)[name], F.lit(value)) for name, value in clean.items()}
     keyed = documents.withColumn(key, text_digest(text_column))
     return keyed.join(verdicts, key, "left").withColumns(added).drop(key, verdict)
 
@@ -62,8 +84,8 @@ def drop_contaminated(
 
     While few texts leak, the corpus is filtered where it lies.
     """
-    leaks = materialize(find_leaks(documents, benchmark, text_column, **settings).select("digest"))
-    leaking = broadcast_if_small(leaks.distinct())
+    leaks = find_leaks(documents, benchmark, text_column, **settings).where("is_leak")
+    leaking = broadcast_if_small(materialize(leaks.select("digest")).distinct())
     return documents.join(leaking, text_digest(text_column) == leaking["digest"], "left_anti")
 
 
@@ -73,52 +95,53 @@ def find_leaks(
     text_column: str = "text",
     item_id_column: str = "item_id",
     item_text_column: str = "text",
-    window_tokens: int = 8,
-    min_tokens: int = 13,
+    evidence: Evidence = Evidence(),
 ) -> DataFrame:
     """Return a text's ``digest`` and an ``item_id`` per leak, with ``coverage`` and ``verbatim``.
 
-    A match needs as many windows as ``min_tokens`` consecutive tokens have, or all windows of a
-    shorter item. An item of fewer than ``window_tokens`` tokens, such as a null one, says too
-    little to be recognised. Repeated items count once.
+    Items of the same words count as the one with the smallest id, and one without words is never
+    found. If ``n_sharing`` items have one template, a text that fits it leaks but names none of
+    them, unless it is a full copy. Windows that several templates share give one more row, with
+    their ``n_sharing``, and only there ``is_leak`` is false.
     """
-    # In a text without capitals no name is recognised, so each item is also indexed that way.
-    written = whole_text(item_text_column)
-    items = benchmark.select(
-        F.col(item_id_column).alias("item_id"),
-        F.explode(F.array(written, F.lower(written))).alias("text"),
-    ).withColumn("digest", text_digest("text"))
-    item_windows = materialize(_windows(items.select("digest", "text").distinct(), window_tokens))
+    given = benchmark.select(F.col(item_id_column).alias("item_id"), whole_text(item_text_column))
+    described = _described(given.toDF("item_id", "text"), evidence).where("n_words > 0")
+    items = materialize(first_by(described, ["wording"], ["item_id", "text"]).drop("n_rows"))
+    index = materialize(_index(items, evidence))
+    hashes = index.select("window").union(items.select(F.explode("openings")))
+    # A benchmark of n words has fewer than sqrt(2 n) different lengths.
+    lengths = items.select("n_words").distinct().toArrow()[0].to_numpy()
     texts = documents.select(whole_text(text_column).alias("text"))
-    texts = texts.withColumn("digest", text_digest("text"))
-    text_windows = _windows(texts, window_tokens, _bloom_filter(item_windows)).distinct()
+    found = _text_windows(texts, HashFilter(hashes, "window"), lengths, evidence).distinct()
 
     own, item = F.col("text.slots"), F.col("item.slots")
     fillings = F.zip_with(item, own, lambda old, new: F.struct(old.alias("old"), new.alias("new")))
+    shift = F.col("text.position") - F.col("item.position")
     matches = (
-        text_windows.alias("text")
-        .join(item_windows.alias("item"), "window")
-        .groupBy(
-            "text.digest",
-            F.col("item.digest").alias("spelling"),
-            "item.n_windows",
-            F.col("text.position") - F.col("item.position"),
-        )
+        found.alias("text")
+        .join(index.alias("item"), "window")
+        .groupBy("digest", "template", "item_id", "spelling", "n_own", "needed", shift)
         .agg(
             F.count("*").alias("n_matched"),
             F.count_if(own == item).alias("n_verbatim"),
             F.array_distinct(F.flatten(F.collect_list(fillings))).alias("fillings"),
+            F.max("n_sharing").alias("n_sharing"),
         )
+        .withColumn("verbatim", F.col("n_verbatim") >= F.col("needed"))
     )
-    needed = F.least(F.lit(max(min_tokens - window_tokens, 0) + 1), "n_windows")
-    is_verbatim = F.col("n_verbatim") >= needed
+    # In lower case a template lacks its names, so it counts only where it explains more that way.
+    rivals = Window.partitionBy("digest", "template")
+    as_written = F.max(F.expr("IF(spelling = 0, n_matched, 0)")).over(rivals)
+    is_apt = F.expr("n_matched >= needed AND (spelling = 0 OR n_matched > as_written)")
     return (
-        matches.where(is_verbatim | (F.col("n_matched") >= needed) & _is_consistent("fillings"))
-        .join(items.select("item_id", F.col("digest").alias("spelling")), "spelling")
-        .groupBy("digest", "item_id")
+        matches.withColumn("as_written", as_written)
+        .where(F.isnull("template") | F.col("verbatim") | is_apt & _is_consistent("fillings"))
+        .withColumn("verbatim", F.bool_or("verbatim").over(rivals))
+        .groupBy("digest", "item_id", F.isnotnull("template").alias("is_leak"))
         .agg(
-            F.max(F.col("n_matched") / F.col("n_windows")).alias("coverage"),
-            F.bool_or(is_verbatim).alias("verbatim"),
+            F.expr("max(least(n_matched, n_own) / n_own) AS coverage"),
+            F.bool_and("verbatim").alias("verbatim"),
+            F.max("n_sharing").alias("n_sharing"),
         )
     )
 
@@ -136,33 +159,119 @@ def _is_consistent(fillings: str) -> Column:
     )
 
 
-def _windows(texts: DataFrame, size: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Return the template windows of texts, or only those that pass a Bloom filter."""
+def _described(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add hashes of each item's ``wording``, of its ``template`` and of its ``openings``.
+
+    Those are its first 1, 2, 4 and so on words. A script without spaces takes several tokens for a
+    word, so more of its windows are ``needed``.
+    """
+
+    def describe(rows: pa.RecordBatch) -> dict:
+        templates = Templates.of(rows["text"])
+        words, starts = templates.words, templates.words.offsets[:-1]
+        n_words = np.diff(words.offsets)
+        n_openings = np.frexp(n_words)[1]
+        openings = words.hashes(starts.repeat(n_openings), 1 << ranges(0, n_openings))
+        fineness = segment_sums(templates.fineness, words.offsets) / n_words.clip(1)
+        n_tokens = np.rint(evidence.min_tokens * fineness).astype(np.int64)
+        return {
+            "item_id": rows["item_id"],
+            "text": rows["text"],
+            "n_words": n_words,
+            "wording": mix(words.hashes(starts, n_words)).view(np.int64),
+            "template": templates.digests().view(np.int64),
+            "openings": list_array(openings.view(np.int64), offsets_of(n_openings)),
+            "needed": (n_tokens - evidence.window_tokens).clip(0) + 1,
+        }
+
+    fields = "n_words int, wording bigint, template bigint, openings array<bigint>, needed bigint"
+    return map_portions(items, describe, f"item_id {items.dtypes[0][1]}, text string, {fields}")
+
+
+def _index(items: DataFrame, evidence: Evidence) -> DataFrame:
+    """Return a row per whole item, per shared window, and per own window of a template."""
+    # In a text without capitals no name is recognised, so each item is also indexed that way.
+    spellings = F.posexplode(F.array("text", F.lower("text"))).alias("spelling", "text")
+    spelled = items.select("wording", "template", spellings)
 
     def windows(rows: pa.RecordBatch) -> dict:
         templates = Templates.of(rows["text"])
+        owners, listed = _listed(templates, *templates.windows(size), size)
+        return listed | {name: rows[name].take(owners) for name in rows.schema.names[:-1]}
+
+    size, fields = evidence.window_tokens, "wording bigint, template bigint, spelling int"
+    every = materialize(map_portions(spelled, windows, f"{fields}, {_WINDOWS}"))
+    holders = every.groupBy("window").agg(
+        F.expr("min(template) != max(template) AS is_shared"),
+        F.count_distinct("wording").alias("n_sharing"),
+    )
+    shared = materialize(holders.where("is_shared").drop("is_shared"))
+    # The first item of a template stands for them all.
+    firsts = first_by(items.drop("text", "openings"), ["template"], ["item_id", "wording"])
+    naming = "IF(n_rows = 1, item_id, NULL) AS item_id", "IF(n_rows = 1, 0, n_rows) AS n_sharing"
+    unshared = every.join(shared, "window", "left_anti")
+    own = (
+        first_by(unshared, ["wording", "spelling", "window"], ["position"])
+        .withColumn("n_own", F.count("*").over(Window.partitionBy("wording", "spelling")))
+        .join(as_lookup(firsts.selectExpr("wording", "needed", *naming)), "wording")
+        .withColumn("needed", F.least("needed", "n_own"))
+        .drop("wording", "n_rows")
+    )
+    complete = "array() AS slots", "1 AS n_own", "1 AS needed", "0 AS n_sharing"
+    wholes = items.selectExpr("wording AS window", "template", "item_id", *complete)
+    return own.unionByName(wholes, True).unionByName(shared, True)
+
+
+def _listed(
+    templates: Templates, firsts: np.ndarray, hashes: np.ndarray, size: int
+) -> tuple[np.ndarray, dict]:
+    """Return the text of each of some windows, and the ``_WINDOWS`` columns."""
+    owners = np.searchsorted(templates.offsets, firsts, "right") - 1
+    positions, slots = firsts - templates.offsets[owners], templates.slots(firsts, size)
+    return owners, {"position": positions, "window": hashes.view(np.int64), "slots": slots}
+
+
+def _text_windows(
+    texts: DataFrame, wanted: HashFilter, lengths: np.ndarray, evidence: Evidence
+) -> DataFrame:
+    """Return, by ``digest``, the template windows and the runs of words that pass the filter."""
+
+    def windows(rows: pa.RecordBatch) -> dict:
+        templates, size = Templates.of(rows["text"]), evidence.window_tokens
         firsts, hashes = templates.windows(size)
-        for shift in () if wanted is None else _FILTER_SHIFTS:
-            passes = (wanted[hashes % _FILTER_WORDS] >> (hashes >> shift & 63) & 1) == 1
-            firsts, hashes = firsts[passes], hashes[passes]
-        owners = np.searchsorted(templates.offsets, firsts, "right") - 1
+        passes = wanted.may_hold(hashes)
+        owners, listed = _listed(templates, firsts[passes], hashes[passes], size)
+        holders, copies = _whole_items(templates.words, wanted, lengths, evidence.min_words)
         return {
-            "digest": rows["digest"].take(owners),
-            "n_windows": np.diff(templates.offsets)[owners] - size + 1,
-            "position": firsts - templates.offsets[owners],
-            "window": hashes.view(np.int64),
-            "slots": templates.slots(firsts, size),
+            "digest": rows["digest"].take(np.append(owners, holders)),
+            "position": np.append(listed["position"], 0 * holders),
+            "window": np.append(listed["window"], copies.view(np.int64)),
+            "slots": pa.concat_arrays([listed["slots"], templates.slots(holders, 0)]),
         }
 
-    fields = "digest binary, n_windows int, position int, window bigint, slots array<bigint>"
-    return map_portions(texts, windows, fields)
+    keyed = texts.withColumn("digest", text_digest("text"))
+    return map_portions(keyed, windows, f"digest binary, {_WINDOWS}")
 
 
-def _bloom_filter(windows: DataFrame) -> np.ndarray:
-    """Set a few bits for each window, all in one word."""
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(window, {n}) & 63))" for n in _FILTER_SHIFTS)
-    word = F.pmod("window", F.lit(_FILTER_WORDS)).alias("word")
-    filled = windows.groupBy(word).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-    words = np.zeros(_FILTER_WORDS, np.int64)
-    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return words.view(np.uint64)
+def _whole_items(
+    words: Runs, wanted: HashFilter, lengths: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the text and the ``wording`` of each run of words that may be a whole item.
+
+    A start is followed only for as long as the words from there are the opening of some item.
+    """
+    n_words = np.diff(words.offsets)
+    texts = np.arange(len(n_words)).repeat(n_words)
+    starts, size = np.arange(len(texts)), 1
+    left, found = words.offsets[1:][texts] - starts, [(texts[:0], np.zeros(0, np.uint64))]
+    while len(starts := starts[left[starts] >= size]):
+        starts = starts[wanted.may_hold(words.hashes(starts, size))]
+        for length in lengths[lengths // size == 1].tolist():
+            fits = left[starts] >= length
+            if length < min_words:
+                fits &= n_words[texts[starts]] == length
+            wordings = mix(words.hashes(starts[fits], length))
+            passes = wanted.may_hold(wordings)
+            found.append((texts[starts[fits][passes]], wordings[passes]))
+        size *= 2
+    return tuple(map(np.concatenate, zip(*found)))

@@ -30,7 +30,8 @@ class HashFilter:
         if self._words is None:
             self._words = np.zeros(_WORDS, np.uint64)
             self._words[self._places] = self._bits
-        mask = np.zeros_like(hashes)
+        words = self._words.take((hashes & (_WORDS - 1)).view(np.int64))
+        passes = np.uint64(1)
         for shift in _SHIFTS:
-            mask |= np.uint64(1) << (hashes >> shift & 63)
-        return self._words[hashes & (_WORDS - 1)] & mask == mask
+            passes = passes & words >> (hashes >> shift & 63)
+        return passes.astype(bool)

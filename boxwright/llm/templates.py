@@ -3,7 +3,8 @@
 "Mia walks 3 km in two hours" and "Tom Lee walks 1/2 mile in forty-five minutes" have the same
 template. Tokens are runs of letters or of digits; case and punctuation do not count. A name is a
 run of capitalised words, other than those that commonly open a sentence. A number may take several
-tokens. A unit follows a number, "many" or "per".
+tokens. A unit follows a number, "many" or "per". In scripts that are written without spaces, every
+character is a token.
 """
 
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxwright.llm.arrays import combine, hash_grams, offsets_of, owners, ranges
+from boxwright.llm.arrays import ODD, combine, hash_grams, mix, offsets_of, owners, ranges
 from boxwright.llm.texts import Words, flat_bytes, list_array
 
 # A slot's value is a hash whose lowest bits are its kind.
@@ -48,6 +49,20 @@ _SENTENCE_OPENERS = """
     given suppose assume consider let find calculate compute determine solve write explain choose
     question answer
 """
+# Scripts without spaces, by first and last code point, with about how many characters make a word.
+# Their punctuation has 0.
+_UNSPACED = {
+    (0x0E00, 0x0EFF): 4,  # Thai and Lao
+    (0x1000, 0x109F): 4,  # Myanmar
+    (0x1780, 0x17FF): 4,  # Khmer
+    (0x3000, 0x303F): 0,
+    (0x3040, 0x30FF): 3,  # Japanese syllables
+    (0x3400, 0x9FFF): 2,  # Chinese characters
+    (0xF900, 0xFAFF): 2,
+    (0xFF00, 0xFF0F): 0,
+    (0xFF1A, 0xFF20): 0,
+    (0xFF5B, 0xFF65): 0,
+}
 
 
 def _first_forms(*lists: str) -> dict[str, str]:
@@ -63,13 +78,32 @@ _LISTED_HASHES = pd.Index(Words.of(pa.array(list(_LISTED))).hashes)
 _FIRST_FORM_HASHES = Words.of(pa.array(list(_LISTED.values()))).hashes
 
 
+class Runs:
+    """Hashes runs of tokens of any length in constant time. Text i has ``offsets[i:i + 2]``."""
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
+        self.offsets, self._sums = offsets, np.zeros(len(tokens) + 1, np.uint64)
+        np.cumsum(tokens * np.full(len(tokens), ODD).cumprod(), out=self._sums[1:])
+        self._undo = np.full(len(tokens) + 1, pow(int(ODD), -1, 1 << 64), np.uint64).cumprod()
+
+    def hashes(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Hash the tokens from each start on."""
+        return mix((self._sums[starts + lengths] - self._sums[starts]) * self._undo[starts])
+
+
 @dataclass
 class Templates:
-    """The tokens of several texts with their kinds. Text i has tokens ``offsets[i:i + 2]``."""
+    """The tokens of several texts with their kinds. Text i has tokens ``offsets[i:i + 2]``.
+
+    ``words`` are the tokens in lower case before any become slots. Their ``fineness`` is how many
+    like them it takes to say as much as an English word.
+    """
 
     kinds: np.ndarray
     values: np.ndarray
     offsets: np.ndarray
+    words: Runs
+    fineness: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Templates":
@@ -82,8 +116,14 @@ class Templates:
         values, parts = hashes[lasts], np.flatnonzero(is_unfinished & (kinds == NUMBER))
         slots = np.searchsorted(lasts, parts)
         np.add.at(values, slots, combine(hashes[parts], lasts[slots] - parts))
-        kinds = kinds[lasts].astype(np.uint64)
-        return cls(kinds, values << 2 | kinds, np.searchsorted(lasts, tokens.lowered.offsets))
+        kinds, words = kinds[lasts].astype(np.uint64), tokens.lowered
+        offsets, runs = np.searchsorted(lasts, words.offsets), Runs(words.hashes, words.offsets)
+        return cls(kinds, values << 2 | kinds, offsets, runs, _fineness(words.data, words.starts))
+
+    def digests(self) -> np.ndarray:
+        """Hash each text's whole template."""
+        tokens = mix(np.where(self.kinds != LITERAL, self.kinds, self.values))
+        return Runs(tokens, self.offsets).hashes(self.offsets[:-1], np.diff(self.offsets))
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Return the first token and the hash of each run of ``size`` tokens.
@@ -154,18 +194,33 @@ def _is_digit(data: np.ndarray) -> np.ndarray:
     return data - np.uint8(ord("0")) < 10
 
 
+def _fineness(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Return what ``_UNSPACED`` says of the characters at some offsets, or else 1."""
+    fineness, long = np.ones(len(starts), np.int8), np.flatnonzero(data[starts] >> 4 == 0xE)
+    first, second, third = (data[starts[long] + step].astype(np.int32) for step in range(3))
+    points = (first & 0x0F) << 12 | (second & 0x3F) << 6 | third & 0x3F
+    for (low, high), count in _UNSPACED.items():
+        fineness[long[(low <= points) & (points <= high)]] = count
+    return fineness
+
+
 def _split(texts: pa.Array) -> Words:
     data, bounds = flat_bytes(texts)
     is_letter = ((data | 0x20) - np.uint8(ord("a")) < 26) | (data >= 0x80)
     # U+0080 to U+00BF and U+2000 to U+20BF are spaces, quotes, dashes and currency signs.
     short, long = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)
-    long = long[data[long + 1] <= 0x82]
+    wide = np.flatnonzero(data >= 0xE0)
+    fineness = _fineness(data, wide)
+    long, single = np.append(long[data[long + 1] <= 0x82], wide[fineness == 0]), wide[fineness > 1]
     is_letter[np.concatenate([short, short + 1, long, long + 1, long + 2])] = False
     is_digit, between = _is_digit(data), data[1:-1]
     is_digit[1:-1] |= ((between == ord(".")) | (between == ord(","))) & is_digit[2:] & is_digit[:-2]
     edges = np.concatenate([bounds[bounds < len(data)], bounds[bounds > 0] - 1])
     is_digit[edges] = _is_digit(data[edges])
-    return Words.from_marks(data, bounds, is_letter.view(np.int8) - is_digit.view(np.int8))
+    marks = is_letter.view(np.int8) - is_digit.view(np.int8)
+    # Characters that stand for themselves take turns at two further marks.
+    marks[single[:, None] + np.arange(3)] = 2 + single[:, None] % 2
+    return Words.from_marks(data, bounds, marks)
 
 
 def _is_capitalised(written: Words, lowered: Words) -> np.ndarray:

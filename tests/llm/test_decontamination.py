@@ -1,9 +1,13 @@
 """Benchmark items are found as they are and with other values, and look-alikes are left alone."""
 
+import random
+import re
+from collections import defaultdict
+
 import pyarrow as pa
 import pytest
 
-from boxwright.llm.decontamination import drop_contaminated, flag_contamination
+from boxwright.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
 from boxwright.llm.queries import benchmark_contamination
 from boxwright.llm.templates import LITERAL, NAME, NUMBER, UNIT, Templates
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, sample_dir, sample_table
@@ -18,7 +22,8 @@ STORY = (
 ORIGINAL = STORY.format(a="Mia", b="Tom", x="3", y="two", unit="km")
 SHORT = "what is the largest planet of our solar system?"
 DIGITS = "1 1 2 3 5 8 13 21 34 55 89 144 233 377"
-ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, DIGITS), (4, None), (5, ""), (None, "a")]
+BENCHMARK = "item_id BIGINT, text STRING"
+ITEMS = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, DIGITS), (4, None), (5, ""), (None, "no")]
 
 
 def test_slots_get_their_types():
@@ -74,7 +79,7 @@ def test_leaks_and_look_alikes(spark):
     ]
     rows = [(number, text, "clash") for number, (text, _) in enumerate(cases)]
     flagged = flag_contamination(
-        frame(rows, f"{DOCUMENTS}, digest STRING"), frame(ITEMS, "item_id BIGINT, text STRING")
+        frame(rows, f"{DOCUMENTS}, digest STRING"), frame(ITEMS, BENCHMARK)
     )
     found = sorted(flagged.collect())
     assert [(row.item_ids, row.reparameterised) for row in found] == [case for _, case in cases]
@@ -82,9 +87,83 @@ def test_leaks_and_look_alikes(spark):
     assert (found[0].coverage, found[5].coverage, found[-1].coverage) == (1, 1, 0)
 
 
+def verdicts(texts, items, *columns):
+    flagged = flag_contamination(documents(texts), frame(enumerate(items), BENCHMARK))
+    return [row[1:] for row in sorted(flagged.select("doc_id", *columns).collect())]
+
+
+def test_short_name_heavy_and_unspaced_items_are_found(spark):
+    chinese = "一辆火车每小时行驶六十公里，从甲城到乙城需要四个小时，请问两座城市之间的距离是多少公里？"
+    items = [
+        "Which gas do green plants absorb?",
+        "Did Franklin Delano Roosevelt meet Winston Churchill in New York City?",
+        chinese,
+        "Who wrote Hamlet?",
+        "Name three.",
+    ]
+    texts = [f"Quiz Time {item} Good Luck" for item in items[:4]]
+    texts += [f"老师问{chinese}大家都不知道", f"他说{chinese[5:35]}", "name THREE"]
+    texts += ["Name three of them.", "Who wrote Macbeth?", "which gas do green", chinese[:15]]
+    found = [ids for (ids,) in verdicts(texts, items, "item_ids")]
+    assert found == [[0], [1], [2], [3], [2], [2], [4], [], [], [], []]
+
+
+def test_a_shared_instruction_names_no_item(spark):
+    instruction = "Read the following problem with care and then give only the letter of the best"
+    items = [f"{instruction} option. {' '.join(prose(n, 4 + n % 20))}?" for n in range(300)]
+    texts = [f"{instruction} option. {' '.join(prose(n + 0.5, 30))}" for n in range(200)]
+    texts += [items[0], " ".join(prose(19, 23))]
+    found = verdicts(texts, items, "contaminated", "item_ids", "n_sharing")
+    assert found == [(False, [], 300)] * 200 + [(True, [0], 300), (True, [19], 0)]
+    assert find_leaks(documents(texts), frame(enumerate(items), BENCHMARK)).count() == 203
+
+
+def test_items_of_one_template_leak_as_a_class(spark):
+    items = [STORY.format(a="Mia", b="Tom", x=n, y=n + 1, unit="km") for n in range(50)]
+    texts = [items[7], STORY.format(a="Ann", b="Joe", x=99, y=5, unit="miles")]
+    found = verdicts(texts, [*items, items[7].upper()], "item_ids", "reparameterised", "n_sharing")
+    assert found == [([7], False, 50), ([], True, 50)]
+
+
+def test_changed_items_are_judged_as_by_sliding_each_template_over_each_text(spark):
+    fillers = [["3", "17", "250"], ["Mia", "Tom", "Zoe"], ["km", "kg", "mph"]]
+    chance = random.Random(0)
+
+    def kind(word):
+        return next((n for n, words in enumerate(fillers) if word in words), word)
+
+    def filled(template):
+        return re.sub(r"\d", lambda slot: chance.choice(fillers[int(slot[0])]), template).split()
+
+    def leaks(item, text):
+        shifts = defaultdict(list)
+        for i in range(len(item) - 7):
+            for j in range(len(text) - 7):
+                if list(map(kind, item[i : i + 8])) == list(map(kind, text[j : j + 8])):
+                    shifts[j - i].append(list(zip(item[i : i + 8], text[j : j + 8])))
+        for windows in shifts.values():
+            pairs = {pair for window in windows for pair in window}
+            names = [new for _, new in pairs if kind(new) == 1]
+            is_consistent = len(dict(pairs)) == len(pairs) and len(set(names)) == len(names)
+            if sum(is_consistent or all(a == b for a, b in window) for window in windows) >= 6:
+                return True
+        return False
+
+    pattern = " ".join(f"{{}} {{}} {{}} {slot}" for slot in ["1", "0 2", "1", "0", "0 2", "1"])
+    templates = [pattern.format(*prose(f"template {n}", 18)) for n in range(8)]
+    items, texts = list(map(filled, templates)), []
+    for n in range(300):
+        words = filled(templates[n % 8])[chance.randrange(12) :][: chance.randint(10, 26)]
+        # Without its number, a unit would be an ordinary word.
+        texts.append(prose(n / 7, 5) + words[kind(words[0]) == 2 :] + prose(n / 9, 5))
+    expected = [[n for n, item in enumerate(items) if leaks(item, text)] for text in texts]
+    found = verdicts(*([" ".join(words) for words in side] for side in (texts, items)), "item_ids")
+    assert [ids for (ids,) in found] == expected and 50 < sum(map(bool, expected)) < 250
+
+
 def test_rows_are_judged_by_their_text_whatever_their_id(spark):
     rows = [(None, SHORT), (None, "fine"), (1, SHORT), (1, "fine"), (2, None), (2, None)]
-    kept = drop_contaminated(frame(rows, DOCUMENTS), frame(ITEMS, "item_id BIGINT, text STRING"))
+    kept = drop_contaminated(frame(rows, DOCUMENTS), frame(ITEMS, BENCHMARK))
     assert_same_rows(kept.collect(), [row for row in rows if row[1] != SHORT])
 
 
