@@ -1,8 +1,9 @@
 """Scoring of texts by a hashed maximum-entropy language model trained on a whole corpus.
 
 The counts of all words stay in a table. The weights have a fixed size and are trained in rounds of
-parameter mixing: every task takes gradient steps on its share of a round's texts, and Spark
-averages the changes. Each training text is met in exactly one round. ``maxent`` has the model.
+parameter mixing: a task takes gradient steps on one shard of a round's texts, and Spark averages
+the changes. A row's round, shard and place there follow from its content, so the model is the same
+however the rows are ordered or partitioned. Each is met once. ``maxent`` has the model.
 """
 
 import math
@@ -16,14 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.llm.arrays import segment_sums
-from boxwright.llm.maxent import OWN_CELLS, SPELLINGS, WIDTH, Cells, MaxEnt, Tokens
+from boxwright.llm.maxent import SPELLINGS, WIDTH, ClassTree, MaxEnt, Tokens
 from boxwright.llm.texts import list_array, map_portions, text_portions, whole_text
 from boxwright.runtime import materialize, releases_scratch, scratch_scope
 
 _TOKENS_PER_COUNT = 2 << 20
+# Beyond this many, shards grow instead. That bounds what is mixed for a block at 200 MB.
+_MOST_SHARDS = 4096
+# A round starts from this many visits of a row at most, so that 32-bit floats go on counting.
+_MOST_VISITS = 1 << 22
 # Changes of weights travel in blocks of rows, as 16-bit multiples of a unit. Sums of whole numbers
 # are the same in any order, so a repeated fit gives the same model.
-_BLOCK_ROWS = 512
+_BLOCK_ROWS = 2048
 _CHANGE_UNIT = 2.0**-10
 # For the same reason, logarithms are summed as whole numbers, with this many to 1.
 _LOG_UNITS = 2.0**34
@@ -33,11 +38,10 @@ _LOG_UNITS = 2.0**34
 class LanguageModel:
     """A fitted model. It reads its counts from a scratch table in the shared folder.
 
-    ``common_counts`` travel to every task, and ``rare_counts`` is the table of all other words.
+    The common words travel to every task, and ``rare_counts`` is the table of all others.
     """
 
     maxent: MaxEnt
-    common_counts: pd.Series
     rare_counts: DataFrame
     n_tokens: int
     n_distinct: int
@@ -45,19 +49,22 @@ class LanguageModel:
 
 def fit_language_model(
     documents: DataFrame,
+    id_column: str = "doc_id",
     text_column: str = "text",
     rounds: int = 3,
-    table_bits: int = 17,
+    shard_tokens: int = 2 << 20,
+    table_bits: int = 19,
     common_words: int = 1 << 19,
 ) -> LanguageModel:
     """Count and learn from every token of every row; a repeated row counts each time.
 
-    A null or empty text is just an end token. The weight table has ``2 ** table_bits`` rows of
-    128 bytes, and the counts of at most ``common_words`` words are held in memory. The counts are
-    exact, while the weights also depend on how the rows are partitioned. Without any row, the
-    model finds all spellings equally likely.
+    A null or empty text is just an end token. Ids, which may be null or repeated, only spread the
+    copies of a text over the shards. The weight table has ``2 ** table_bits`` rows of 32 bytes, and
+    at most ``common_words`` words are held in memory. Without any row, the model finds all
+    spellings equally likely.
     """
-    texts = documents.select(whole_text(text_column).alias("text"))
+    text = whole_text(text_column).alias("text")
+    texts = documents.select(text, F.xxhash64(id_column, text).alias("lot"))
     partial = texts.mapInArrow(_count_words, "word bigint, spelling smallint, count bigint")
     counts = materialize(partial.groupBy("word", "spelling").agg(F.sum("count").alias("count")))
 
@@ -72,22 +79,14 @@ def fit_language_model(
     from_the_top = summary.groupby("magnitude")["words"].sum()[::-1].cumsum()
     too_many = from_the_top.index[from_the_top > common_words]
     is_common = magnitude > int(max(too_many, default=0))
-    common = counts.where(is_common).select("word", "count").toArrow().to_pandas()
-    frequent = counts.orderBy(F.desc("count"), "word").limit(OWN_CELLS).toArrow().to_pandas()
     masses = np.bincount(summary["spelling"], summary["tokens"] + summary["words"], SPELLINGS)
+    tree = ClassTree(counts.where(is_common).toArrow().to_pandas(), masses)
 
-    maxent = MaxEnt(Cells.arrange(frequent, masses), np.zeros((1 << table_bits, WIDTH), np.float32))
-    visits = np.zeros(len(maxent.weights), np.int64)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        maxent, visits = _train_round(share, maxent, visits)
-    return LanguageModel(
-        maxent,
-        common.set_index("word")["count"],
-        counts.where(~is_common).select("word", "count"),
-        int(summary["tokens"].sum()),
-        int(summary["words"].sum()),
-    )
+    n_tokens, n_distinct = int(summary["tokens"].sum()), int(summary["words"].sum())
+    n_shards = min(n_tokens // (rounds * shard_tokens) + 1, _MOST_SHARDS)
+    untrained = MaxEnt(tree, np.zeros((1 << table_bits, WIDTH), np.float32))
+    rare = counts.where(~is_common).select("word", "count")
+    return LanguageModel(_train(texts, untrained, rounds, n_shards), rare, n_tokens, n_distinct)
 
 
 @releases_scratch
@@ -98,24 +97,22 @@ def score_texts(
 
     ``score`` is the log10 probability of the whole text under the model, and ``base_score`` that
     under add-one unigram counts. A null or empty text is scored as its end token. Every row is
-    scored on its own, whether its id is null, repeated or unique.
+    scored on its own, whether its id is null, repeated or unique, and no rows give none.
     """
-    maxent, common = model.maxent, model.common_counts
+    maxent = model.maxent
 
     def score(rows: pa.RecordBatch) -> dict:
         tokens = Tokens.of(rows["text"])
-        cells, offsets = maxent.cells.of(tokens), tokens.offsets
-        per_count = maxent.log_probabilities(cells, offsets)
-        per_count -= np.log(maxent.cells.masses.take(cells))
-        ranks, log_counts = common.index.get_indexer(tokens.hashes), np.zeros(len(cells))
-        log_counts[ranks >= 0] = np.log10(common.to_numpy()[ranks[ranks >= 0]] + 1)
-        others = np.flatnonzero(ranks < 0)
+        leaves, offsets = maxent.tree.leaves(tokens), tokens.offsets
+        log_masses, is_common = np.log10(maxent.tree.masses[leaves]), leaves >= SPELLINGS
+        per_count = maxent.log_probabilities(tokens, leaves) / math.log(10) - log_masses
+        others = np.flatnonzero(~is_common)
         return {
             "id": rows["id"],
             "n_tokens": np.diff(offsets),
-            "n_common": segment_sums(ranks >= 0, offsets, np.int64),
-            "log_common": segment_sums(log_counts, offsets),
-            "log_per_count": segment_sums(per_count, offsets) / math.log(10),
+            "n_common": segment_sums(is_common, offsets, np.int64),
+            "log_common": segment_sums(log_masses * is_common, offsets),
+            "log_per_count": segment_sums(per_count, offsets),
             "others": list_array(tokens.hashes[others], np.searchsorted(others, offsets)),
         }
 
@@ -166,14 +163,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @scratch_scope()
+def _train(texts: DataFrame, maxent: MaxEnt, rounds: int, n_shards: int) -> MaxEnt:
+    turn = F.pmod("lot", F.lit(rounds)).alias("round")
+    shard = F.pmod(F.shiftright("lot", 32), F.lit(n_shards)).cast("int")
+    by_round = materialize(texts.select("*", turn), partition_by=["round"])
+    visits = np.zeros(len(maxent.weights), np.float32)
+    for number in range(rounds):
+        shards = by_round.where(F.col("round") == number).repartitionById(n_shards, shard)
+        maxent, visits = _train_round(shards.sortWithinPartitions("lot", "text"), maxent, visits)
+    return maxent
+
+
 def _train_round(texts: DataFrame, start: MaxEnt, visits: np.ndarray) -> tuple[MaxEnt, np.ndarray]:
     """Let every task learn from its texts, and move each row of weights by their mean change."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local, seen = replace(start, weights=start.weights.copy()), visits.copy()
         for rows in text_portions(batches):
-            tokens = Tokens.of(rows["text"])
-            local.learn(local.cells.of(tokens), tokens.offsets, seen)
+            local.learn(Tokens.of(rows["text"]), seen)
         for first in range(0, len(seen), _BLOCK_ROWS):
             block = slice(first, first + _BLOCK_ROWS)
             if (met := seen[block] - visits[block]).any():
@@ -188,7 +195,7 @@ def _train_round(texts: DataFrame, start: MaxEnt, visits: np.ndarray) -> tuple[M
         rows = slice(block["first"], block["first"] + len(met))
         weights[rows] += changes * _CHANGE_UNIT
         total[rows] += met
-    return replace(start, weights=weights), total
+    return replace(start, weights=weights), total.clip(max=_MOST_VISITS)
 
 
 def _mix_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,10 +210,10 @@ def _mix_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _block(first: int, changes: np.ndarray, visits: np.ndarray) -> pa.RecordBatch:
     packed = np.rint(changes).clip(-32767, 32767).astype(np.int16).tobytes()
-    first = pa.array([first], pa.int32())
-    return pa.record_batch({"first": first, "changes": [packed], "visits": [visits.tobytes()]})
+    first, met = pa.array([first], pa.int32()), visits.astype(np.int32).tobytes()
+    return pa.record_batch({"first": first, "changes": [packed], "visits": [met]})
 
 
 def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray]:
     changes = np.frombuffer(block["changes"], np.int16).reshape(-1, WIDTH)
-    return changes, np.frombuffer(block["visits"], np.int64)
+    return changes, np.frombuffer(block["visits"], np.int32).astype(np.int64)

@@ -1,37 +1,41 @@
 """The arithmetic of a hashed maximum-entropy language model, on batches of tokens.
 
-Every token falls into a cell: a frequent word has a cell of its own, and the others share cells by
-their spelling. Cells are grouped into classes, and the probability of a token is the product of
-
-* a softmax over the classes,
-* a softmax over the cells of its class, and
-* its add-one share of the counts in its cell, which leaves one count for an unknown word.
+The softmax is factored by a tree of classes. Its upper part leads to a *cell*: a frequent word has
+one of its own, and the others share cells by their spelling. Below each cell, further classes lead
+down to its single words. A token's probability is the product of one softmax per class on its path.
+Words that are too rare to be held in memory, and unknown ones, divide one leaf of their cell by
+their add-one counts.
 
 The logits of a softmax are the log unigram probabilities plus one row of a hashed weight table for
 each feature of the history. With all weights at zero, the model is thus the unigram model.
 """
 
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxwright.llm.arrays import combine, mix, owners
+from boxwright.llm.arrays import combine, mix, offsets_of, owners
 from boxwright.llm.texts import Words
 
-# The number of classes, and of cells in each.
-WIDTH = 32
+# A class has this many members.
+_MEMBER_BITS = 3
+WIDTH = 1 << _MEMBER_BITS
 SPELLINGS = 768
-OWN_CELLS = WIDTH * WIDTH - SPELLINGS
-# Each feature's kind, and how far back the tokens lie whose cells it combines: a bigram, a trigram,
-# and skip features that share their weights.
-FEATURES = ((0, (1,)), (1, (1, 2)), (2, (2,)), (2, (3,)))
+OWN_CELLS = 256
+# A feature combines the cells or the words that lie some tokens back. Those of one kind share their
+# weights. The way to a cell has a bigram, a trigram and skips, and the way on a bigram and a skip.
+CELL_FEATURES = ((0, "cell", (1,)), (1, "cell", (1, 2)), (2, "cell", (2,)), (2, "cell", (3,)))
+WORD_FEATURES = ((3, "word", (1,)), (4, "cell", (2,)))
 
 _END = np.uint64(1)
-_BEFORE_TEXT = WIDTH * WIDTH
+_BEFORE_TEXT = -1
 # A row of weights moves by _STEP / (_DAMPING + the number of tokens it has met) per token.
 _STEP, _DAMPING = 6.0, 24.0
 
@@ -60,103 +64,141 @@ class Tokens:
         )
 
 
-@dataclass(frozen=True)
-class Cells:
-    """Where tokens fall, and the smoothed count of each cell, class by class."""
+class ClassTree:
+    """The classes over a vocabulary, shaped like Huffman's code so that frequent paths are short.
 
-    frequent_words: np.ndarray
-    places: np.ndarray
-    masses: np.ndarray
+    The first ``SPELLINGS`` leaves are those of the rare words, and the ``common`` words follow. A
+    *slot* is ``class * WIDTH + member``. The classes below ``n_lower`` lie inside cells.
+    """
 
-    @classmethod
-    def arrange(cls, frequent: pd.DataFrame, spelling_masses: np.ndarray) -> "Cells":
-        """Give words their own cells, and form classes of cells of similar mass.
+    def __init__(self, common: pd.DataFrame, spelling_masses: np.ndarray):
+        """Take the ``word``, ``spelling`` and ``count`` of the words that get a leaf.
 
-        ``frequent`` has the ``word``, ``spelling`` and ``count`` of ``OWN_CELLS`` words at most.
         A spelling's mass is the sum of count + 1 over all words that have it.
         """
-        own = frequent["count"].to_numpy() + 1.0
-        shared = spelling_masses + 1 - np.bincount(frequent["spelling"], own, SPELLINGS)
-        masses = np.concatenate([shared, own, np.zeros(OWN_CELLS - len(own))])
-        order = np.argsort(-masses, kind="stable")
-        return cls(frequent["word"].to_numpy(), order.argsort(), masses[order].reshape(WIDTH, -1))
+        common = common.sort_values(["count", "word"], ascending=[False, True])
+        own = common["count"].to_numpy() + 1.0
+        rare = spelling_masses + 1 - np.bincount(common["spelling"], own, SPELLINGS)
+        self.words, self.masses = common["word"].to_numpy(), np.append(rare, own)
+        self.cells = np.append(np.arange(SPELLINGS), common["spelling"]).astype(np.int16)
+        n_cells = min(len(self.cells), SPELLINGS + OWN_CELLS)
+        self.cells[:n_cells] = np.arange(n_cells)
+
+        # Leaves and classes are numbered alike here, the leaves first.
+        masses, classes = self.masses.tolist(), []
+        by_cell = np.split(self.cells.argsort(kind="stable"), np.bincount(self.cells).cumsum()[:-1])
+        tops = [_gather(leaves.tolist(), masses, classes) for leaves in by_cell]
+        self.n_lower = len(classes)
+        _gather(tops, masses, classes)
+        slots, members = np.full(len(masses) + 1, -1, np.int32), np.array(classes)
+        slots[members] = np.arange(members.size).reshape(members.shape)
+        self.leaf_slots, self.class_slots = np.split(slots[:-1], [len(self.masses)])
+        self.cell_slots = slots[tops]
+        shares = np.array([*masses, 1e-30])[members]
+        self.log_priors = np.log(shares / shares.sum(axis=1, keepdims=True)).astype(np.float32)
 
     @cached_property
     def _index(self) -> pd.Index:
-        return pd.Index(self.frequent_words)
+        return pd.Index(self.words)
 
-    @cached_property
-    def log_priors(self) -> np.ndarray:
-        """The unigram logits of the cells of each class, and in a last row those of the classes."""
-        masses = np.vstack([self.masses, self.masses.sum(axis=1)]) + 1e-30
-        return np.log(masses / masses.sum(axis=1, keepdims=True)).astype(np.float32)
-
-    def of(self, tokens: Tokens) -> np.ndarray:
-        """Return each token's cell, as ``class * WIDTH + member``."""
+    def leaves(self, tokens: Tokens) -> np.ndarray:
+        """Return each token's leaf."""
         ranks = self._index.get_indexer(tokens.hashes)
-        return self.places[np.where(ranks < 0, tokens.spellings, SPELLINGS + ranks)]
-
-
-@dataclass
-class Choices:
-    """Softmax decisions: for each, its feature rows, its row of priors, and what was chosen."""
-
-    features: np.ndarray
-    priors: np.ndarray
+        return np.where(ranks < 0, tokens.spellings, SPELLINGS + ranks)
+
+    def paths(self, leaves: np.ndarray, is_lower: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Return, in order of tokens, the token and slot of each choice in or above the cells."""
+        slots = self.leaf_slots[leaves] if is_lower else self.cell_slots[self.cells[leaves]]
+        limit = WIDTH * (self.n_lower if is_lower else len(self.class_slots))
+        climbing, depths, levels = np.arange(len(leaves)), np.zeros(len(leaves), np.int64), []
+        while len(inside := np.flatnonzero(slots.view(np.uint32) < limit)):
+            climbing, slots = climbing[inside], slots[inside]
+            levels.append((climbing, slots))
+            depths[climbing], slots = len(levels), self.class_slots.take(slots >> _MEMBER_BITS)
+        offsets = offsets_of(depths)
+        ordered = np.empty(offsets[-1], np.int64)
+        for height, (tokens, slots) in enumerate(levels):
+            ordered[offsets[tokens] + height] = slots
+        return owners(offsets), ordered
+
+
+def _gather(nodes: list[int], masses: list[float], classes: list[list[int]]) -> int:
+    """Put the lightest nodes in a new class until one is left, and return that one."""
+    heap = sorted((masses[node], node) for node in nodes)
+    size = (len(heap) - 2) % (WIDTH - 1) + 2
+    while len(heap) > 1:
+        weights, members = zip(*[heapq.heappop(heap) for _ in range(size)])
+        classes.append([*members, *[-1] * (WIDTH - size)])
+        masses.append(sum(weights))
+        heapq.heappush(heap, (masses[-1], len(masses) - 1))
+        size = WIDTH
+    return heap[0][1]
+
+
+class Choices(NamedTuple):
+    """Softmax decisions: for each, its token, its rows of weights, its class and its member."""
+
+    tokens: np.ndarray
+    features: list[np.ndarray]
+    classes: np.ndarray
     chosen: np.ndarray
 
-    def __getitem__(self, part: slice) -> "Choices":
-        return Choices(self.features[:, part], self.priors[part], self.chosen[part])
-
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Cells, and a table of weights with ``WIDTH`` columns."""
+    """A tree, and a table of weights: one half for above the cells, and one for inside them."""
 
-    cells: Cells
+    tree: ClassTree
     weights: np.ndarray
-    batch_size: int = 2048
+    batch_size: int = 4096
 
-    def log_probabilities(self, cells: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Return the natural log probability of each token's cell, given the tokens before it."""
-        logs = []
-        for batch in self._batches(cells, offsets):
+    def log_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """Return the natural log probability of each token's leaf, given the tokens before it."""
+        logs = np.zeros(len(leaves))
+        for batch in self._batches(tokens, leaves):
             odds, totals = self._odds(batch)
-            logs.append(np.log(odds[np.arange(len(odds)), batch.chosen] / totals, dtype=np.float64))
-        return np.concatenate(logs).reshape(-1, 2).sum(axis=1)
+            np.add.at(logs, batch.tokens, np.log(odds.take(batch.chosen) / totals).astype(float))
+        return logs
 
-    def learn(self, cells: np.ndarray, offsets: np.ndarray, visits: np.ndarray) -> None:
+    def learn(self, tokens: Tokens, visits: np.ndarray) -> None:
         """Take a gradient step per batch, changing the weights and their rows' ``visits``."""
         # Viewed as complex numbers, two weights are added to at a time.
-        pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for batch in self._batches(cells, offsets):
+        pairs = self.weights.view(np.complex64)
+        for batch in self._batches(tokens, self.tree.leaves(tokens)):
             odds, totals = self._odds(batch)
-            odds[np.arange(len(odds)), batch.chosen] -= totals
-            np.add.at(visits, batch.features.ravel(), 1)
+            odds.ravel()[batch.chosen] -= totals
+            errors, ones = np.ascontiguousarray(odds.view(np.complex64).T), np.ones_like(totals)
             for rows in batch.features:
-                steps = (-_STEP / ((_DAMPING + visits[rows]) * totals)).astype(np.float32)
-                changes = (odds * steps[:, None]).view(np.complex64)
-                np.add.at(pairs, (rows[:, None] * len(columns) + columns).ravel(), changes.ravel())
+                np.add.at(visits, rows, ones)
+                steps = -_STEP / ((_DAMPING + visits.take(rows)) * totals)
+                for column, changes in zip(pairs.T, errors * steps):
+                    np.add.at(column, rows, changes)
 
     def _odds(self, batch: Choices) -> tuple[np.ndarray, np.ndarray]:
-        logits = self.cells.log_priors.take(batch.priors, axis=0)
+        logits = self.tree.log_priors.take(batch.classes, axis=0)
         for rows in batch.features:
             logits += self.weights.take(rows, axis=0)
-        odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
+        odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
         return odds, np.einsum("ij->i", odds)
 
-    def _batches(self, cells: np.ndarray, offsets: np.ndarray) -> list[Choices]:
-        """Return two choices per token: that of its class, and that of its cell in the class."""
-        positions = np.arange(len(cells)) - offsets[owners(offsets)]
-        priors = np.column_stack([np.full(len(cells), WIDTH), cells // WIDTH]).ravel()
-        features = []
-        for kind, distances in FEATURES:
-            history = np.full(len(cells), kind + 1)
+    def _batches(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[Choices]:
+        known = {"word": tokens.hashes, "cell": self.tree.cells[leaves].astype(np.int64)}
+        positions = np.arange(len(leaves)) - tokens.offsets[owners(tokens.offsets)]
+        firsts, half = WIDTH * np.arange(self.batch_size), len(self.weights) // 2
+
+        def history(kind: int, unit: str, distances: tuple[int, ...]) -> np.ndarray:
+            hashes = np.full(len(leaves), kind, np.uint64)
             for distance in distances:
-                earlier = np.where(positions < distance, _BEFORE_TEXT, np.roll(cells, distance))
-                history = history << 16 | earlier
-            hashes = combine(np.repeat(history.view(np.uint64), 2), priors)
-            features.append(((hashes >> 32) * len(self.weights) >> 32).view(np.int64))
-        chosen = np.column_stack(np.divmod(cells, WIDTH)).ravel()
-        choices = Choices(np.array(features), priors, chosen)
-        return [choices[at : at + self.batch_size] for at in range(0, len(chosen), self.batch_size)]
+                earlier = np.roll(known[unit], distance)
+                hashes = combine(hashes, np.where(positions < distance, _BEFORE_TEXT, earlier))
+            return hashes.view(np.int64)
+
+        for is_lower, features in enumerate((CELL_FEATURES, WORD_FEATURES)):
+            histories = [history(*feature) for feature in features]
+            choosers, slots = self.tree.paths(leaves, is_lower)
+            for start in range(0, len(slots), self.batch_size):
+                own, taken = (part[start : start + self.batch_size] for part in (choosers, slots))
+                classes, members = taken >> _MEMBER_BITS, taken & WIDTH - 1
+                # A history's rows for all classes follow each other, so those of a path lie close.
+                rows = [h.take(own) + classes & half - 1 | is_lower * half for h in histories]
+                yield Choices(own, rows, classes, firsts[: len(own)] + members)

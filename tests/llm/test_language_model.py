@@ -4,13 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from boxwright.llm.arrays import combine
 from boxwright.llm.language_model import fit_language_model, score_texts
-from boxwright.llm.maxent import SPELLINGS, WIDTH, Tokens
+from boxwright.llm.maxent import CELL_FEATURES, SPELLINGS, WIDTH, WORD_FEATURES, Tokens
 from boxwright.llm.queries import language_model_scores
 from tests.llm.corpus import (
     DOCUMENTS,
@@ -54,7 +57,7 @@ def model(spark):
 
 
 def test_counts_are_exact_whether_held_in_memory_or_joined(spark, model):
-    assert 0 < len(model.common_counts) <= 20 < model.rare_counts.count()
+    assert 0 < len(model.maxent.tree.words) <= 20 < model.rare_counts.count()
     texts = [*TRAINING[295:], *ODD_TEXTS, "never seen WHO1"]
     ids = [None, None, 1, 1, *range(2, len(texts) - 2)]
     table = frame([(*row, "clash") for row in zip(ids, texts)], f"{DOCUMENTS}, row STRING")
@@ -64,19 +67,78 @@ def test_counts_are_exact_whether_held_in_memory_or_joined(spark, model):
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
-def test_probabilities_sum_to_one_after_any_history(model):
-    cells = model.maxent.cells
-    counts = Counter(token for text in TRAINING for token in tokens_of(text))
-    vocabulary = Tokens.of(pa.array([word or "" for word in counts]))
-    places = cells.of(vocabulary)[vocabulary.offsets[:-1]]
-    smoothed = np.bincount(places, np.array(list(counts.values())) + 1, WIDTH**2)
-    smoothed[cells.places[:SPELLINGS]] += 1
-    assert smoothed.tolist() == cells.masses.ravel().tolist()
+def cued(seed):
+    """A made-up language in which a cue decides between two rare words that start and end alike."""
+    chance = random.Random(seed)
+    return " ".join(chance.sample(FREQUENT, 150) + [["left alpha", "right alone"][seed % 2]])
+
+
+FREQUENT = prose("frequent", 280)
+CUED = [*map(cued, range(400)), " ".join(prose("rare", 3000) * 2 + prose("once", 3000))]
 
-    history = cells.of(Tokens.of(pa.array(["does1 who3 filler7"])))[:3]
-    continued = np.concatenate([[*history, cell] for cell in range(WIDTH**2)])
-    logs = model.maxent.log_probabilities(continued, np.arange(0, len(continued) + 1, 4))
-    assert np.exp(logs[3::4])[smoothed > 0].sum() == pytest.approx(1, abs=1e-5)
+
+@pytest.fixture(scope="module")
+def deep_model(spark):
+    return fit_language_model(documents(CUED), shard_tokens=8000, common_words=3500)
+
+
+def log_probabilities(model, counts, text):
+    """Walk each token's path through the classes, one softmax after the other."""
+    tree, weights = model.maxent.tree, model.maxent.weights
+    tokens, half = Tokens.of(pa.array([text])), len(weights) // 2
+    leaves = tree.leaves(tokens)
+    known = {"word": tokens.hashes, "cell": tree.cells[leaves]}
+    for at, (token, leaf) in enumerate(zip(tokens_of(text), leaves)):
+        probability, slot = (counts[token] + 1) / tree.masses[leaf], int(tree.leaf_slots[leaf])
+        while slot >= 0:
+            number, is_lower = slot // WIDTH, slot // WIDTH < tree.n_lower
+            logits = tree.log_priors[number].astype(float)
+            for kind, unit, distances in WORD_FEATURES if is_lower else CELL_FEATURES:
+                history = np.array([kind], np.uint64)
+                for back in distances:
+                    earlier = known[unit][at - back] if back <= at else -1
+                    history = combine(history, np.array([earlier]))
+                logits += weights[(int(history[0]) + number) % half + is_lower * half]
+            probability *= math.exp(logits[slot % WIDTH]) / np.exp(logits).sum()
+            slot = int(tree.class_slots[number])
+        yield math.log10(probability)
+
+
+def test_scores_equal_a_walk_through_every_softmax(spark, deep_model):
+    counts = Counter(token for text in CUED for token in tokens_of(text))
+    texts = [cued(999), " ".join(prose("rare", 40) + prose("once", 40) + prose("new", 9)), "", "A"]
+    scores = [row.score for row in sorted(score_texts(documents(texts), deep_model).collect())]
+    expected = [sum(log_probabilities(deep_model, counts, text)) for text in texts]
+    assert scores == pytest.approx(expected, rel=1e-5)
+
+
+def test_probabilities_sum_to_one_over_all_words(deep_model):
+    tree, counts = deep_model.maxent.tree, Counter(t for text in CUED for t in tokens_of(text))
+    unknown = [f"{a}{b}?{c}" for a, b, c in product(ascii_lowercase + digits, repeat=3)]
+    words = [word or "" for word in counts]
+    spelled = Tokens.of(pa.array(unknown)).spellings[::2]
+    words += dict(zip(spelled, unknown)).values()
+    assert len(words) == len(counts) + SPELLINGS and tree.n_lower > 0
+
+    tokens = Tokens.of(pa.array([f"{FREQUENT[0]} {FREQUENT[1]} left {word}" for word in words]))
+    leaves, fourth = tree.leaves(tokens), tokens.offsets[:-1] + 3
+    shares = np.array([counts[word or None] + 1 for word in words]) / tree.masses[leaves[fourth]]
+    probabilities = np.exp(deep_model.maxent.log_probabilities(tokens, leaves)[fourth]) * shares
+    assert probabilities.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_context_separates_two_words_of_one_spelling(spark, deep_model):
+    tree = deep_model.maxent.tree
+    assert len(set(tree.cells[tree.leaves(Tokens.of(pa.array(["alpha alone"])))][:2])) == 1
+    texts = ["left alpha", "left alone", "right alone", "right alpha"]
+    scores = [row.score for row in sorted(score_texts(documents(texts), deep_model).collect())]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_the_model_is_the_same_on_any_partitions(spark, deep_model):
+    dealt = documents(CUED).repartition(16)
+    again = fit_language_model(dealt, shard_tokens=8000, common_words=3500)
+    assert np.array_equal(again.maxent.weights, deep_model.maxent.weights)
 
 
 def test_skip_features_learn_agreement_across_a_word(spark, model):
