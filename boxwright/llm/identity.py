@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from boxwright.llm.texts import whole_text
 from boxwright.runtime import materialize
@@ -26,6 +27,8 @@ def one_row_per_id(documents: DataFrame, id_column: str, text_column: str) -> Da
 
 def keyed_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Return just the integer id as ``doc`` and the whole text as ``text``."""
+    if not isinstance(documents.schema[id_column].dataType, IntegralType):
+        raise TypeError(f"{id_column} must hold integers; xxhash64 makes some from other ids")
     return documents.select(
         F.col(id_column).cast("long").alias("doc"), whole_text(text_column).alias("text")
     )

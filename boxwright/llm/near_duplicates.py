@@ -8,9 +8,9 @@ listing those pairs:
    dealt into blocks of bounded size, twice over, and verified block by block. That links up even
    a huge group of copies in time linear in its size.
 3. A bucket whose documents now lie in one component needs no more work. The others form new
-   crowds around their largest component; its members are insiders, and the rest outsiders.
-4. Crowds with many outsiders are dealt again for as long as that takes most of them in. Then the
-   outsiders leave that have too many shingles of their own to match anyone.
+   ``crowds`` around their largest component, which are united where they overlap much.
+4. Crowds with many outsiders are dealt again for as long as that takes most of them in. Then they
+   are split by exact prefix, length and position filters.
 5. The remaining outsiders meet everyone in their crowd, a pair of blocks at a time.
 
 A block or pair of blocks is a tile. It is one task's work and yields one link per document at most.
@@ -22,21 +22,29 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boxwright.llm.arrays import mix
+from boxwright.llm.crowds import (
+    MEMBER,
+    blocks_for,
+    by_size,
+    is_outsider,
+    seats_for_all_pairs,
+    split,
+    united,
+    with_cores,
+)
 from boxwright.llm.identity import keyed_texts, one_row_per_id
 from boxwright.llm.minhash import CirculantMinHash, overlaps, shingle_sets
 from boxwright.llm.texts import list_array, map_portions
 from boxwright.operators.components import connected_components
 from boxwright.operators.skew import as_lookup
-from boxwright.runtime import broadcast_if_small, empty_table, materialize, releases_scratch
+from boxwright.runtime import empty_table, materialize, releases_scratch
 
 # A block holds at most about this many documents, however short they are.
 _BLOCK_ROWS = 768
-# Up to this many blocks of outsiders, meeting them all costs a crowd less than thinning them out.
-_FEW_BLOCKS = 4
 _LINKS = "high bigint, low bigint"
 
 
@@ -58,6 +66,7 @@ def group_near_duplicates(
 
     A null or blank text has no shingles and is linked with nothing. Rows that share an id count
     as one document with the smallest of their texts. A row without an id is kept, in no component.
+    Ids must be integers, other columns are ignored, and an empty table gives an empty result.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = keyed_texts(one_row_per_id(documents, id_column, text_column), id_column, text_column)
@@ -87,15 +96,13 @@ def group_near_duplicates(
     large, outsiders = candidates.withColumn("component", F.col("doc")), math.inf
     for turn in count():
         roots = connected_components(roots.union(verified(_mingling_seats(large, turn))))
-        unsettled = _unsettled_crowds(members, candidates, roots)
-        large = _with_many_outsiders(unsettled)
-        before, outsiders = outsiders, large.where(_is_outsider()).count()
+        large, small = by_size(united(_unsettled_crowds(members, candidates, roots)))
+        before, outsiders = outsiders, large.where(is_outsider()).count()
         if not 0 < outsiders < before / 2:
             break
     if outsiders:
-        loners = _loners(large, candidates, shingle_words, ratio)
-        unsettled = materialize(unsettled.join(loners, ["crowd", "doc"], "left_anti"))
-    late_links = materialize(verified(_remaining_seats(unsettled)))
+        small = small.unionByName(split(large, candidates, shingle_words, ratio))
+    late_links = materialize(verified(seats_for_all_pairs(small)))
     if not late_links.isEmpty():
         roots = connected_components(roots.union(late_links))
 
@@ -145,19 +152,10 @@ def _with_first_sharer(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(shared.hint("shuffle_hash"), key)
 
 
-def _blocks_for(weight: Column) -> Column:
-    """Count the blocks that weights fill. Sums of decimals come out the same in any order."""
-    return F.ceil(F.coalesce(F.sum(weight.cast("decimal(8, 6)")), F.lit(0))).cast("long")
-
-
-def _is_outsider() -> Column:
-    return F.col("component") != F.col("crowd")
-
-
 def _mingling_seats(crowds: DataFrame, turn: int) -> DataFrame:
     """Seat each document in a block of its crowd, and in another if the crowd fills several."""
     sizes = crowds.groupBy("crowd").agg(
-        _blocks_for(F.col("weight")).alias("blocks"), F.count("*").alias("rows")
+        blocks_for(F.col("weight")).alias("blocks"), F.count("*").alias("rows")
     )
     deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
     block = F.pmod(F.xxhash64(F.lit(turn), "deal", "doc"), "blocks")
@@ -173,81 +171,9 @@ def _unsettled_crowds(members: DataFrame, candidates: DataFrame, roots: DataFram
     placed = candidates.join(roots, F.col("doc") == F.col("high"), "left").select(
         "doc", "weight", F.coalesce("low", "doc").alias("component")
     )
-    members = members.join(placed.hint("shuffle_hash"), "doc")
-    largest = F.min(F.struct(-F.col("count"), "component"))["component"]
-    unsettled = (
-        members.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(largest.alias("crowd"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
-    )
-    gathered = members.join(as_lookup(unsettled), "bucket")
-    return materialize(gathered.select("crowd", "doc", "component", "weight").distinct())
-
-
-def _with_many_outsiders(crowds: DataFrame) -> DataFrame:
-    blocks = _blocks_for(F.col("weight")).alias("blocks")
-    sizes = crowds.where(_is_outsider()).groupBy("crowd").agg(blocks)
-    large = broadcast_if_small(sizes.where(F.col("blocks") > _FEW_BLOCKS))
-    return crowds.join(large, "crowd", "left_semi")
-
-
-def _loners(
-    crowds: DataFrame, candidates: DataFrame, shingle_words: int, ratio: Fraction
-) -> DataFrame:
-    """Return the outsiders that provably match nobody in their crowd.
-
-    A document cannot share the shingles that it alone has in its crowd. At best it shares all its
-    others, with a partner as small as any in the crowd.
-    """
-
-    def explode(rows: pa.RecordBatch) -> dict:
-        sets = list(shingle_sets(rows["text"], shingle_words))
-        holders = rows.select(["crowd", "doc"]).take(np.repeat(range(len(sets)), [*map(len, sets)]))
-        shingles = np.concatenate(sets).view(np.int64)
-        return {"shingle": shingles, "crowd": holders["crowd"], "doc": holders["doc"]}
-
-    texts = candidates.select("doc", "text", "n_shingles")
-    members = texts.join(crowds.hint("shuffle_hash"), "doc")
-    unshared = (
-        map_portions(members, explode, "shingle bigint, crowd bigint, doc bigint")
-        .groupBy("crowd", "shingle")
-        .agg(F.min("doc").alias("doc"), F.count("*").alias("holders"))
-        .where(F.col("holders") == 1)
-        .groupBy("crowd", "doc")
-        .agg(F.count("*").alias("n_unshared"))
-    )
-    smallest = as_lookup(members.groupBy("crowd").agg(F.min("n_shingles").alias("smallest")))
-    shared = F.col("n_shingles") - F.col("n_unshared")
-    united = F.col("n_unshared") + F.greatest(shared, F.col("smallest"))
-    return (
-        members.where(_is_outsider())
-        .join(unshared, ["crowd", "doc"])
-        .join(smallest, "crowd")
-        .where(shared * ratio.denominator < united * ratio.numerator)
-        .select("crowd", "doc")
-    )
-
-
-def _remaining_seats(crowds: DataFrame) -> DataFrame:
-    """Seat documents so that each outsider shares a tile with everyone else in its crowd."""
-    # The outsiders of a crowd fill its first blocks. Two blocks of insiders need not meet.
-    is_outsider = _is_outsider()
-    sizes = crowds.groupBy("crowd").agg(
-        _blocks_for(F.when(is_outsider, F.col("weight"))).alias("outer"),
-        _blocks_for(F.when(~is_outsider, F.col("weight"))).alias("inner"),
-    )
-    outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("doc")
-    block = F.when(is_outsider, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
-    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
-    tile = F.xxhash64("crowd", F.least(block, "partner"), F.greatest(block, "partner"))
-    return (
-        crowds.join(as_lookup(sizes), "crowd")
-        .withColumn("partner", F.explode(partners))
-        .where(F.col("partner") != block)
-        .select("doc", tile.alias("tile"), "component")
-    )
+    buckets = members.join(placed.hint("shuffle_hash"), "doc").withColumnRenamed("bucket", "crowd")
+    gathered = with_cores(buckets).withColumn("crowd", F.col("core"))
+    return materialize(gathered.select(MEMBER).distinct())
 
 
 def _links_in_tiles(tiles: DataFrame, shingle_words: int, ratio: Fraction) -> DataFrame:
@@ -256,9 +182,9 @@ def _links_in_tiles(tiles: DataFrame, shingle_words: int, ratio: Fraction) -> Da
     def link(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("component")
         shared = overlaps(list(shingle_sets(tile["text"].combine_chunks(), shingle_words)))
-        united = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
+        unions = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
         high = tile["component"].to_numpy()
-        low = high[_first_reachable(shared * ratio.denominator >= united * ratio.numerator)]
+        low = high[_first_reachable(shared * ratio.denominator >= unions * ratio.numerator)]
         return pa.table({"high": high[high != low], "low": low[high != low]})
 
     return tiles.groupBy("tile").applyInArrow(link, _LINKS)

@@ -8,6 +8,7 @@ import pytest
 
 from boxwright.llm import near_duplicates
 from boxwright.llm.arrays import mix
+from boxwright.llm.crowds import seats_for_all_pairs
 from boxwright.llm.minhash import CirculantMinHash, overlaps
 from boxwright.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import DOCUMENTS, LOWER_CASE, ODD_TEXTS, documents, prose, words_of
@@ -55,18 +56,36 @@ def test_groups_equal_brute_force(spark, shingle_words, block_bytes):
     assert_same_rows(groups.collect(), brute_force(rows, shingle_words))
 
 
-def test_a_shared_template_does_not_make_everyone_meet_everyone(spark, monkeypatch):
+@pytest.fixture
+def seats(monkeypatch):
+    """How many members and how many seats the last step has had, call by call."""
+
     def counted_seats(crowds):
-        seated.append(crowds.count())
-        return remaining_seats(crowds)
+        counts.append((crowds.count(), seats_for_all_pairs(crowds).count()))
+        return seats_for_all_pairs(crowds)
+
+    counts = []
+    monkeypatch.setattr(near_duplicates, "seats_for_all_pairs", counted_seats)
+    return counts
+
+
+def test_stock_phrases_split_a_crowd_and_lose_no_link(spark, seats):
+    chance, phrases = random.Random(0), [prose(f"phrase {n}", 6) for n in range(40)]
+    texts = [prose("template", 60) + sum(chance.sample(phrases, 5), []) for _ in range(900)]
+    rows = list(enumerate(map(" ".join, texts)))
+    groups = group_near_duplicates(frame(rows, DOCUMENTS), shingle_words=2, block_bytes=12_000)
+    expected = brute_force(rows, 2)
+    assert_same_rows(groups.collect(), expected)
+    # Meeting everyone would take over 50 seats each.
+    assert 10 < sum(not kept for *_, kept in expected) < 800 and seats[0][1] < 12 * len(rows)
+
 
-    seated, remaining_seats = [], near_duplicates._remaining_seats
-    monkeypatch.setattr(near_duplicates, "_remaining_seats", counted_seats)
+def test_a_shared_template_does_not_make_everyone_meet_everyone(spark, seats):
     texts = [" ".join(prose("template", 100) + prose(n, 20)) for n in range(400)]
     rows = list(enumerate([*texts, f"{texts[7]} and more"]))
     groups = group_near_duplicates(frame(rows, DOCUMENTS), block_bytes=1_500)
     assert_same_rows(groups.collect(), brute_force(rows, 5))
-    assert seated[0] < 100
+    assert seats[0][0] < 100
 
 
 def test_the_threshold_itself_links(spark):
@@ -91,6 +110,11 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     assert_same_rows(drop_near_duplicates(table).collect(), [*rows[:3], rows[6]])
 
 
+def test_ids_that_are_no_integers_are_refused_at_once(spark):
+    with pytest.raises(TypeError, match="must hold integers"):
+        drop_near_duplicates(frame([("a", "text")], "doc_id STRING, text STRING"))
+
+
 def test_every_coordinate_comes_from_a_circular_shift():
     minhash, shingles = CirculantMinHash(bands=4), mix(np.arange(700, dtype=np.uint64))
     scatter, shifted = minhash.permutations
