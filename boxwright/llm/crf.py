@@ -7,14 +7,12 @@ for every two neighbours. Transitions depend on both labels and on the kind of j
 from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
 
 _JOINT_KINDS = 2
-# For fitting, longer chains are cut into pieces, so that all of them advance in step.
-_PIECE_LENGTH = 48
 _REMEMBERED_STEPS = 10
 
 
@@ -63,26 +61,15 @@ def fit_crf(chains: Sequence[Chain], penalty: float = 0.3, iterations: int = 120
 
 
 class Likelihood:
-    """The negative log likelihood of labelled chains, by the forward-backward algorithm."""
+    """The negative log likelihood of whole labelled chains, by the forward-backward algorithm."""
 
     def __init__(self, chains: Sequence[Chain]):
-        pieces = [
-            Chain(*(values[start : start + _PIECE_LENGTH] for values in chain))
-            for chain in chains
-            for start in range(0, len(chain.labels), _PIECE_LENGTH)
-        ]
-        shape = _PIECE_LENGTH, len(pieces)
-        self._labels, self._joints = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
-        self._present = np.zeros(shape, bool)
-        self.names, items, features = {}, [], []
-        for column, piece in enumerate(pieces):
-            cells = slice(len(piece.labels)), column
-            self._labels[cells], self._joints[cells] = piece.labels, piece.joints
-            self._present[cells] = True
-            for step, names in enumerate(piece.features):
-                items += [step * len(pieces) + column] * len(names)
-                features += [self.names.setdefault(name, len(self.names)) for name in names]
-        self._items, self._features = np.array(items, np.int64), np.array(features, np.int64)
+        def magnitude(chain: Chain) -> int:
+            return len(chain.labels).bit_length()
+
+        self.names: dict[str, int] = {}
+        alike = groupby(sorted(filter(magnitude, chains), key=magnitude), magnitude)
+        self._batches = [_Batch(list(batch), self.names) for _, batch in alike]
         self.size = len(self.names) + 4 * _JOINT_KINDS
 
     def unpack(self, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,23 +79,44 @@ class Likelihood:
 
     def loss(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         """Return the loss and its gradient, which is expected less observed feature counts."""
-        weights, transitions = self.unpack(parameters)
+        parts = [batch.loss(*self.unpack(parameters)) for batch in self._batches]
+        losses, gradients = zip((0.0, np.zeros(self.size)), *parts)
+        return sum(losses), sum(gradients)
+
+
+class _Batch:
+    """Chains of like length, padded so that they advance in step. New features join ``names``."""
+
+    def __init__(self, chains: Sequence[Chain], names: dict[str, int]):
+        shape = max(len(chain.labels) for chain in chains), len(chains)
+        self._labels, self._joints = np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+        self._present, items, features = np.zeros(shape, bool), [], []
+        for column, chain in enumerate(chains):
+            cells = slice(len(chain.labels)), column
+            self._labels[cells], self._joints[cells] = chain.labels, chain.joints
+            self._present[cells] = True
+            for step, own in enumerate(chain.features):
+                items += [step * len(chains) + column] * len(own)
+                features += [names.setdefault(name, len(names)) for name in own]
+        self._items, self._features = np.array(items, np.int64), np.array(features, np.int64)
+
+    def loss(self, weights: np.ndarray, transitions: np.ndarray) -> tuple[float, np.ndarray]:
         labels, joints, present = self._labels, self._joints, self._present
         scores = np.bincount(self._items, weights[self._features], labels.size)
         scores = scores.reshape(labels.shape)
-        # Indexed by step, earlier label, later label and piece. Past its end, a piece stays false.
+        # Indexed by step, earlier label, later label and chain. Past its end, a chain stays false.
         steps = np.exp(transitions)[joints].transpose(0, 2, 3, 1) ** present[:, None, None]
         steps[0] = 1
         steps[:, :, 1] *= (np.exp(scores) * present)[:, None]
 
-        forward, backward = np.ones((2, _PIECE_LENGTH + 1, 2, labels.shape[1]))
+        forward, backward = np.ones((2, len(steps) + 1, 2, labels.shape[1]))
         forward[0, 1], totals = 0, np.ones(labels.shape)
-        for step in range(_PIECE_LENGTH):
+        for step in range(len(steps)):
             reached = (forward[step][:, None] * steps[step]).sum(axis=0)
             totals[step] = reached.sum(axis=0)
             forward[step + 1] = reached / totals[step]
         steps /= totals[:, None, None]
-        for step in reversed(range(_PIECE_LENGTH)):
+        for step in reversed(range(len(steps))):
             backward[step] = (steps[step] * backward[step + 1]).sum(axis=1)
         pairs = forward[:-1, :, None] * steps * backward[1:, None]
 

@@ -56,7 +56,7 @@ def extract_main_text(
 
     Character references are decoded and ASCII white space is made single. A page of any length or
     depth is read whole. One that is null or has no main text gives the empty text, and repeated
-    rows stay.
+    rows stay. The ``output_column`` replaces one of that name, and an empty table stays empty.
     """
 
     def extract(batch: pa.Array) -> pa.Array:

@@ -8,15 +8,21 @@ import html
 import re
 import sys
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import NamedTuple
 
 # The attribute by which a labelled page marks its main elements. It is never a feature.
 MAIN_MARK = "data-main"
 
-_INLINE = frozenset(
-    """a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q
-    rp rt ruby s samp small source span strike strong sub sup time tt u var wbr""".split()
+# The elements that interrupt a run of text. Any other, known or not, is inline.
+_BLOCK_LEVEL = frozenset(
+    """address area article aside audio base blockquote body button canvas caption center col
+    colgroup dd details dialog dir div dl dt embed fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 head header hgroup hr html input label legend li link main menu meta nav object ol
+    optgroup option p param pre search section select summary table tbody td tfoot th thead tr track
+    ul video""".split()
 )
 _CHILDLESS = frozenset("area base body col embed head hr html input link meta param track".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -49,6 +55,8 @@ REGION_WORDS = {
 }
 _CLUTTER = frozenset(REGION_WORDS) - {"article", "main"}
 _REGION_OF = {word: region for region, words in REGION_WORDS.items() for word in words.split()}
+# A class that starts like this tells what its element has or is about, not what it is.
+QUALIFIERS = "has with without no category tag topic format layout theme".split()
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -68,18 +76,21 @@ _HUGE_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element, with what it inherits from its ancestors and the blocks it spans.
+    """A block-level element, with the parts of a page that it says it is and the blocks it spans.
 
-    Its ``division`` is the nearest ancestor that divides the page. Siblings of the same class are
-    one division, and a nameless ``div`` with a single block is just a paragraph.
+    It is ``tagged`` as some by its tag or role, and ``named`` by its classes or id. Those may also
+    have just ``hinted`` at a part, as "post has-comments" does. Its ``division`` is the nearest
+    ancestor that divides the page. Siblings of the same class are one division, and a nameless
+    ``div`` with a single block is just a paragraph.
     """
 
     tag: str = "body"
     parent: "Element | None" = field(default=None, repr=False)
     article: "Element | None" = field(default=None, repr=False)
     division: int = 0
-    regions: frozenset[str] = frozenset()
-    nearest_region: str = ""
+    tagged: frozenset[str] = frozenset()
+    named: frozenset[str] = frozenset()
+    hinted: frozenset[str] = frozenset()
     is_named: bool = False
     is_marked: bool = False
     first_block: int = 0
@@ -87,26 +98,23 @@ class Element:
 
     def child(self, tag: str, attributes: str, first_block: int) -> "Element":
         """Open an element inside this one."""
-        names, kind, is_marked = [tag], "", self.is_marked
+        tags, names, kind, is_marked = [tag], [], "", self.is_marked
         for name, value in _ATTRIBUTE.findall(attributes):
-            name = name.lower()
+            name, value = name.lower(), value.strip("\"'")
             if name in ("class", "id", "role", "itemprop"):
-                names += map(str.lower, _NAME_PART.findall(value))
+                (tags if name == "role" else names).extend(value.split())
                 kind += value
             elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
-                names.append("hidden")
+                tags.append("hidden")
             is_marked |= name == MAIN_MARK
-        # In a name such as "comment-content", the more telling word counts.
-        own = sorted({_REGION_OF[name] for name in names if name in _REGION_OF})
-        own = [region for region in own if region in _CLUTTER] or own
         division = hash((self.division, tag, kind or first_block))
         element = Element(
             tag,
             self,
             self.article,
             self.division if tag in _TEXT_LEVEL else division,
-            self.regions.union(own, [f"<{tag}>"] * (tag in ("article", "main"))),
-            own[0] if own else self.nearest_region,
+            _regions(tags),
+            *_read_names(names),
             bool(kind),
             is_marked,
             first_block,
@@ -116,6 +124,46 @@ class Element:
         return element
 
 
+def _regions(words: list[str]) -> frozenset[str]:
+    """Return the parts that words stand for. In "comment-content", the more telling one counts."""
+    regions = frozenset(_REGION_OF[word] for word in words if word in _REGION_OF)
+    return regions & _CLUTTER or regions
+
+
+def _read_names(names: list[str]) -> tuple[frozenset[str], frozenset[str]]:
+    """Return the parts that some classes name, and those that they only hint at."""
+    named = hinted = frozenset()
+    for name in names:
+        words = [word.lower() for word in _NAME_PART.findall(name)]
+        if words and words[0] in QUALIFIERS:
+            hinted |= _regions(words)
+        else:
+            named |= _regions(words)
+    return named, hinted
+
+
+class Ancestry(NamedTuple):
+    """What an element and all around it are tagged, named and hinted as, and the ``nearest``."""
+
+    tagged: frozenset[str] = frozenset()
+    named: frozenset[str] = frozenset()
+    hinted: frozenset[str] = frozenset()
+    nearest: str = ""
+
+    def within(self, element: Element, is_wrapper: bool) -> "Ancestry":
+        """Add an element. On a wrapper of the story, the name of any other part is but a hint."""
+        if not (element.tagged or element.named or element.hinted):
+            return self
+        doubted = element.named & _CLUTTER if is_wrapper else frozenset()
+        own = element.tagged | element.named - doubted
+        return Ancestry(
+            self.tagged | element.tagged,
+            self.named | element.named - doubted,
+            self.hinted | element.hinted | doubted,
+            min(own & _CLUTTER or own, default=self.nearest),
+        )
+
+
 @dataclass(slots=True)
 class Block:
     """A run of text that no block-level tag interrupts."""
@@ -155,7 +203,7 @@ def leaf_blocks(page: str) -> list[Block]:
             pieces.append(" ")
         elif tag == "a":
             in_link = not markup["end"] and "href" in markup["attributes"].lower()
-        elif tag and tag not in _INLINE:
+        elif tag in _BLOCK_LEVEL:
             if pieces:
                 end_block()
             if markup["end"]:
@@ -177,36 +225,64 @@ def _decoded(text: str) -> str:
     return html.unescape(_HUGE_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
+class _Outline:
+    """Where a page's prose, headline and story lie, and each block's ``ancestries``."""
+
+    def __init__(self, blocks: list[Block]):
+        sizes, prose = [len(block.text) * (1 - block.link_share) for block in blocks], Counter()
+        for block, size in zip(blocks, sizes):
+            prose[block.element.division] += size
+        most = max(prose.values(), default=0) or 1
+        self.densities = [prose[block.element.division] / most for block in blocks]
+        self.headline = _headline(blocks, [density == 1 for density in self.densities])
+        self.story = None if self.headline is None else _story(blocks[self.headline].element, sizes)
+
+        # Without a headline, a page's only article is the story if it has the most prose.
+        lead = self.headline
+        if lead is None and len({block.element.article for block in blocks} - {None}) == 1:
+            lead = self.densities.index(max(self.densities))
+        article = None if lead is None else blocks[lead].element.article
+        wrappers = {*_upwards(self.story, ()), *_upwards(article, ())}
+        known = {None: Ancestry()}
+        for block in blocks:
+            for element in reversed(_upwards(block.element, known)):
+                known[element] = known[element.parent].within(element, element in wrappers)
+        self.ancestries = [known[block.element] for block in blocks]
+
+
+def _upwards(element: Element | None, stops: Container[Element]) -> list[Element]:
+    path = []
+    while element and element not in stops:
+        path.append(element)
+        element = element.parent
+    return path
+
+
 def block_features(blocks: list[Block]) -> list[list[str]]:
     """Describe each block by its ancestors, its text, and its place among the others."""
-    sizes, prose = [len(block.text) * (1 - block.link_share) for block in blocks], Counter()
-    for block, size in zip(blocks, sizes):
-        prose[block.element.division] += size
-    most = max(prose.values(), default=0) or 1
-    headline = _headline(blocks, [prose[block.element.division] == most for block in blocks])
-    story = None if headline is None else _story(blocks[headline].element, sizes)
-    # A name on a wrapper of the whole page, such as "with-sidebar", says nothing about a block.
-    everywhere = _CLUTTER.intersection(*(block.element.regions for block in blocks if story))
-    features, divisions = [], set()
+    outline, features, divisions = _Outline(blocks), [], set()
+    headline, story = outline.headline, outline.story
     for number, block in enumerate(blocks):
         element, text = block.element, block.text
-        nearest = "" if element.nearest_region in everywhere else element.nearest_region
+        tagged, named, hinted, nearest = outline.ancestries[number]
         if story and number >= headline:
             divisions.add(element.division)
         features.append(
             [
                 "bias",
-                *sorted(element.regions - everywhere),
+                *[f"tagged {region}" for region in sorted(tagged)],
+                *[f"named {region}" for region in sorted(named)],
+                f"hinted {bool(hinted)}",
                 f"nearest {nearest}",
                 f"tag {element.tag}",
                 f"tag {element.tag} in {nearest}",
-                f"{nearest} within article {'article' in element.regions}",
+                f"{nearest} within article {'article' in tagged or 'article' in named}",
                 f"parent {element.parent and element.parent.tag}",
                 f"length {min(len(text).bit_length(), 10)}",
                 f"links {round(block.link_share * 3)}",
                 f"ends sentence {text[-1] in '.!?'}",
                 f"copyright {'©' in text}",
-                f"prose {int(4 * prose[element.division] / most)}",
+                f"prose {int(4 * outline.densities[number])}",
                 f"headline {number == headline}",
                 f"in story {story and story.first_block <= number < story.end_block}",
                 f"divisions since headline {story and min(len(divisions), 5)}",
@@ -251,9 +327,10 @@ def block_labels(blocks: list[Block]) -> list[bool] | None:
     elements = [block.element for block in blocks]
     if any(marks := [element.is_marked for element in elements]):
         return marks
+    ancestries = _Outline(blocks).ancestries
     is_plain = [
-        element.regions.isdisjoint(_CLUTTER - {"header"} if element.tag == "h1" else _CLUTTER)
-        for element in elements
+        (tagged | named) & _CLUTTER <= ({"header"} if element.tag == "h1" else set())
+        for element, (tagged, named, *_) in zip(elements, ancestries)
     ]
     articles = Counter()
     for block, plain in zip(blocks, is_plain):
@@ -261,7 +338,7 @@ def block_labels(blocks: list[Block]) -> list[bool] | None:
             articles[block.element.article] += len(block.text)
     longest = max(articles, key=articles.get, default=None)
     labels = [
-        plain and (element.article is longest if longest else "<main>" in element.regions)
-        for element, plain in zip(elements, is_plain)
+        plain and (element.article is longest if longest else "main" in ancestry.tagged)
+        for element, ancestry, plain in zip(elements, ancestries, is_plain)
     ]
     return labels if any(labels) else None

@@ -1,8 +1,8 @@
 """Training augmentation for the extractor: real paragraphs, set in varied page layouts.
 
 Pages that label themselves by semantic tags are those that least need a model, and often share a
-few templates. Layouts drawn at random add labelled pages of plain ``div`` elements, with and
-without telling class names, and with clutter inside the article. All their parts draw on the same
+few templates. Layouts drawn at random add labelled pages of plain ``div`` elements, with telling,
+misleading or no class names, and with clutter inside the article. All their parts draw on the same
 paragraphs, so a model has to go by structure rather than by wording.
 """
 
@@ -10,7 +10,7 @@ import html
 from collections.abc import Sequence
 from random import Random
 
-from boxwright.llm.html_blocks import MAIN_MARK, REGION_WORDS
+from boxwright.llm.html_blocks import MAIN_MARK, QUALIFIERS, REGION_WORDS
 
 _SEMANTIC_TAGS = {
     "article": "article",
@@ -52,7 +52,8 @@ class Layout:
         for _ in range(self._random.choice([0, 1, 2, 4, 7, 12])):
             parts.append(self._prose())
             parts.append(self._some(0.03, "advert", "sidebar", "form", "notice", "menu", "hidden"))
-        body = f"<div>{''.join(parts)}</div>" if self._chance(0.3) else "".join(parts)
+        body = "".join(parts)
+        body = f'<div class="{self._misleading(1)}">{body}</div>' if self._chance(0.3) else body
         return self._part("article", headline + body + self._some(0.15, "footer", "comments"))
 
     def _prose(self) -> str:
@@ -94,15 +95,22 @@ class Layout:
         return self._part(region, self._random.choice(contents.get(region, [note])))
 
     def _part(self, region: str, content: str) -> str:
-        if region in _SEMANTIC_TAGS and self._chance(self._by_tag):
-            return f"<{_SEMANTIC_TAGS[region]}>{content}</{_SEMANTIC_TAGS[region]}>"
+        extra = self._misleading(0.8) if region in ("article", "main") else ""
+        if (tag := _SEMANTIC_TAGS.get(region)) and self._chance(self._by_tag):
+            return f'<{tag} class="{extra}">{content}</{tag}>'
         is_named = region == "hidden" or self._chance(self._by_class)
         names = REGION_WORDS[region].split() if is_named else [f"box{n}" for n in range(99)]
         name = self._random.choice(names)
         tag = self._random.choice(["div", "div", "div", "section", "td"])
-        part = f'<{tag} class="{name}">{content}</{tag}>'
+        part = f'<{tag} class="{name} {extra}">{content}</{tag}>'
         return f"<table><tr>{part}</tr></table>" if tag == "td" else part
 
+    def _misleading(self, qualified: float) -> str:
+        """Return, now and then, a class that mentions another part of the page."""
+        word = self._random.choice(" ".join(REGION_WORDS.values()).split())
+        name = f"{self._random.choice(QUALIFIERS)}-{word}" if self._chance(qualified) else word
+        return name * self._chance(0.3)
+
     def _some(self, chance: float, *regions: str) -> str:
         return "".join(self._clutter(region) for region in regions if self._chance(chance))
 

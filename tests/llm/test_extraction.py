@@ -13,6 +13,7 @@ from boxwright.llm.crf import Chain, Crf, Likelihood
 from boxwright.llm.extraction import extract_main_text, fit_extractor, main_text
 from boxwright.llm.html_blocks import block_features, block_joints, block_labels, leaf_blocks
 from boxwright.llm.html_layouts import Layout
+from boxwright.llm.queries import page_main_texts
 from tests.llm.corpus import prose, sample_dir, sample_table
 from tests.support.made_up import frame
 
@@ -31,8 +32,9 @@ def model(spark):
         ("<title>t</title><ul><li> a\n\t b<li>c</ul>d<div class='cut", ["a b", "c", "d"]),
         ("a&#" + "9" * 5000 + ";<!-- never closed <p>b", ["a\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 50_000 + "deep" + "</p>" * 50_000 + '<a x="' * 50_000, ["deep"]),
+        ("<p>un<my-mark>break</my-mark>able<o:p>!</o:p></p>", ["unbreakable!"]),
     ],
-    ids=["unclosed", "unseen", "references", "cut off", "huge number", "deep"],
+    ids=["unclosed", "unseen", "references", "cut off", "huge number", "deep", "unknown tags"],
 )
 def test_blocks_of_made_up_broken_markup(markup, texts):
     assert [block.text for block in leaf_blocks(markup)] == texts
@@ -66,10 +68,27 @@ def test_viterbi_loss_and_gradient_equal_enumeration():
     assert gradient == pytest.approx((np.array(nudged) - loss) / 1e-6, abs=1e-4)
 
 
+def test_a_long_chain_is_learned_with_all_its_transitions():
+    likelihood = Likelihood([Chain([["a"]] * 500, [1] * 500, [True] * 500)])
+    _, transitions = likelihood.unpack(likelihood.loss(np.zeros(likelihood.size))[1])
+    assert transitions[1, 1, 1] == pytest.approx(499 / 4 - 499)
+
+
+def article_of(page):
+    article = re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])
+    return " ".join(html.unescape(article).split())
+
+
 def test_sample_pages_give_exactly_their_article(model):
     for page in sample_table("pages").query("page_id >= 100").html:
-        article = re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])
-        assert main_text(page, model) == " ".join(html.unescape(article).split())
+        assert main_text(page, model) == article_of(page)
+
+
+def test_the_job_returns_every_article(spark):
+    pages = sample_table("pages")
+    texts = list(map(article_of, pages.html))
+    expected = zip(pages.page_id, pages.url, texts, map(len, texts))
+    assert sorted(page_main_texts(spark, sample_dir()).collect()) == sorted(expected)
 
 
 # Made-up pages, in layouts that no training page has.
@@ -98,6 +117,19 @@ def test_other_layouts(model, page):
     assert main_text(page, model) == f"The headline {FIRST} More {SECOND} See this"
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "classes",
+    ["post has-comments", "post category-legal", "post category-social tag-search", "post promo"],
+)
+def test_a_misleading_class_costs_no_article(model, tag, classes):
+    comments = f"<div class=comments><article class=comment><p>{NOISE}</article></div>"
+    story = f'<{tag} class="{classes}">{STORY}{comments}</{tag}>'
+    page = f"<nav>{LINKS}</nav>{story}<footer>{NOISE}</footer>"
+    assert main_text(page, model) == f"The headline {FIRST} More {SECOND} See this"
+    assert main_text(f'<article class="{classes}"><p>{FIRST}</article>', model) == FIRST
+
+
 def test_blocks_of_held_out_layouts(model):
     verdicts = []
     for seed in range(10_000, 10_200):
