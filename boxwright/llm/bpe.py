@@ -41,7 +41,11 @@ _UNMERGED = (-1, None, None)
 
 
 class BpeTokenizer:
-    """A byte-level BPE vocabulary with its merges, in order of rank."""
+    """A byte-level BPE vocabulary with its merges, in order of rank.
+
+    It makes columns from one row at a time, so ids, repeated rows and other columns do not matter,
+    and an empty table stays empty. ``spellings`` has the bytes of each id.
+    """
 
     def __init__(
         self,
@@ -142,7 +146,8 @@ class BpeTokenizer:
             return struct_array(ids=ids, decoded=decoded.cast(pa.string()))
 
         result_type = f"struct<ids: {_ids_type(packed)}, decoded: string>"
-        return portion_udf(compute, result_type, TRIE_BYTES)(whole_text(text))
+        # Each text is held three times over, so fewer are taken at once.
+        return portion_udf(compute, result_type, TRIE_BYTES // 4)(whole_text(text))
 
     def _encode(self, texts: pa.Array, packed: bool) -> pa.Array:
         words, bounds = zip(*(self._split(texts[rows]) for rows in portions(texts)))

@@ -115,5 +115,6 @@ def add_fingerprints(
     """Add the fingerprint of each row's whole text, without a shuffle.
 
     Null counts as the empty text, and repeated rows stay. ``sketch.likeness`` compares the results.
+    The ``output_column`` replaces one of that name, and an empty table stays empty.
     """
     return documents.withColumn(output_column, sketch.fingerprint(text_column))

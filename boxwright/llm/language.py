@@ -136,6 +136,7 @@ def identify_languages(
 
     Each row is judged on its whole text alone, so repeated rows stay. A text that is null or has
     no letter is ``und`` with score 0, as is every text under a model that has learned nothing.
+    The three columns replace any of the same names, and an empty table stays empty.
     """
     result_type = "struct<family: string, lang_pred: string, score: double>"
     result = portion_udf(model.predict, result_type)(whole_text(text_column))

@@ -79,7 +79,8 @@ def score_quality(
     """Add ``score``, the probability of label 1, and ``predicted``, which is 1 from 0.5 up.
 
     Each row is scored on its whole text alone, without a shuffle, so repeated rows stay and equal
-    texts score alike. A null or empty text has no features and gets the score of the bias.
+    texts score alike. A null or empty text has no features and gets the score of the bias. The two
+    columns replace any of the same names, and an empty table stays empty.
     """
     score = model.score(text_column)
     return documents.withColumns({"score": score, "predicted": (score >= 0.5).cast("int")})

@@ -16,9 +16,9 @@ from boxwright.llm.near_duplicates import group_near_duplicates
 from boxwright.llm.pieces import PieceTokenizer
 from boxwright.llm.quality import fit_quality_model, score_quality
 from boxwright.llm.repeats import remove_repeats
+from boxwright.llm.succession import compare_with_next
 from boxwright.llm.suffix_dedup import remove_repeated_bytes
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
-from boxwright.llm.texts import bound_arrow_batches
 from boxwright.llm.token_counts import UnigramTokenizer, count_tokens
 from boxwright.runtime import releases_scratch
 
@@ -65,7 +65,6 @@ def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer: str = "byte_bpe_50k.json"
 ) -> DataFrame:
     """Encode every document, decode it again, and return digests of the ids and of that text."""
-    bound_arrow_batches(spark)
     coded = BpeTokenizer.from_file(tokenizer_path(tokenizer)).round_trip("text", packed=True)
     return read_corpus_table(spark, data_dir, "documents").select(
         "doc_id",
@@ -83,6 +82,11 @@ def near_duplicate_groups(
     return group_near_duplicates(documents, shingle_words=shingle_words, threshold=threshold)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint every document, and tell how like it the one with the next id is."""
+    return compare_with_next(read_corpus_table(spark, data_dir, "documents")).drop("text")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 20) -> DataFrame:
     """Count the words of every document that repeat earlier text, and digest those that stay."""
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), min_words=min_words)

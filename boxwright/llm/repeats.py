@@ -64,6 +64,7 @@ def remove_repeats(
 
     A null text stays null and has no words. Of rows that share an id, one with the smallest text
     is returned. A row without an id has no place in the order and is compared only with itself.
+    Ids must be integers. The added columns replace any of the same names, and no rows give none.
     """
     rows, name = _with_outcome(documents, id_column, text_column, min_words)
     outcome = F.col(name)

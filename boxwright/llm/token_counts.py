@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from boxwright.llm.arrays import segment_sums
 from boxwright.llm.texts import (
@@ -65,6 +64,8 @@ class UnigramTokenizer:
         A BPE model stores ranks in place of probabilities. Its pieces get those of Zipf's law,
         and counts then estimate the model's own rather than equal them.
         """
+        from sentencepiece import SentencePieceProcessor
+
         model = SentencePieceProcessor(model_file=path)
         reserved = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ids = [n for n in range(len(model)) if not any(is_kind(n) for is_kind in reserved)]
@@ -127,7 +128,8 @@ def count_tokens(
     """Add ``n_pre_tokens`` and ``n_tokens`` to every row, without a shuffle.
 
     Texts of any length are counted whole, and a null or empty one has none. Rows are counted on
-    their own, so repeated rows stay, and nulls in other columns do not matter.
+    their own, so repeated rows stay, and nulls in other columns do not matter. The two columns
+    replace any of the same names, and an empty table stays empty.
     """
     counts = tokenizer.count(F.col(text_column))
     return documents.withColumns({name: counts[name] for name in ("n_pre_tokens", "n_tokens")})

@@ -1,16 +1,28 @@
 """The solver reaches the optimum, and both classifiers are right on texts that they never saw."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from boxwright.llm.arrays import hash_grams, hash_spans, mix
 from boxwright.llm.language import fit_language_identifier, identify_languages
 from boxwright.llm.linear import SparseRows, draw_examples, fit_svm
 from boxwright.llm.quality import fit_quality_model, log_count_ratios, score_quality
 from boxwright.llm.queries import document_languages, quality_scores
-from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, sample_dir, sample_table
+from tests.llm.corpus import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_dir,
+    sample_table,
+    words_of,
+)
 from tests.support.made_up import frame
 
 
@@ -54,6 +66,70 @@ def test_long_texts_do_not_crowd_the_others_out_of_a_draw(spark):
     assert len(drawn) >= 40 and sum(len(text) for _, text in drawn) <= 10_000
 
 
+def margin(weights, values):
+    """Apply a linear model to the values of some features, scaled to length 1."""
+    length = math.hypot(*values.values()) or 1
+    return float(weights[list(values)] @ list(values.values()) / length + weights[-1])
+
+
+def quality_features(text):
+    """The hashed word 1- and 2-grams and shape 1- to 4-grams of a text, one at a time."""
+    words, hashes, shapes = [word.encode() for word in words_of(text)], [], []
+    for before, word in zip([None, *words], words):
+        span = np.frombuffer(word, np.uint8), np.array([0]), np.array([len(word)])
+        hashes.append(hash_spans(*span)[0])
+        outer = bytes([word[0], word[-2:][0], word[-1]])
+        for kind, pattern in {b"a": rb"[a-z\x80-\xff]", b"A": b"[A-Z]", b"0": b"[0-9]"}.items():
+            outer = re.sub(pattern, kind, outer)
+        shapes.append(int.from_bytes(bytes([word != before]) + outer) * 2 + (len(word) > 3))
+    return {
+        int(hash_grams(values[start : start + order], order)[0]) >> 45
+        for values, most in [(np.array(hashes), 2), (mix(np.array(shapes, np.uint64)), 4)]
+        for order in range(1, most + 1)
+        for start in range(len(words) - order + 1)
+    }
+
+
+def test_quality_ratios_and_scores_equal_brute_force(spark):
+    texts = [(" " if n % 2 else "!!! 1 1 É").join(prose(n // 4, 6 + n)) for n in range(12)]
+    labels = frame([(n, n % 2) for n in range(12)], "doc_id BIGINT, quality INT")
+    model = fit_quality_model(documents(texts), labels)
+    bad, good = (Counter(f for t in texts[n::2] for f in quality_features(t)) for n in (0, 1))
+    prior = 2 / (good.total() + bad.total())
+
+    def ratio(f):
+        return math.log((good[f] / good.total() + prior) / (bad[f] / bad.total() + prior))
+
+    texts += [*ODD_TEXTS[:-1], f"{texts[0]} {texts[5]}"]
+    for row in score_quality(documents(texts), model).collect():
+        lead = margin(model.weights, {f: ratio(f) for f in quality_features(row.text)})
+        assert row.score == pytest.approx(1 / (1 + math.exp(-lead)), abs=1e-5)
+
+
+def test_languages_and_scores_equal_brute_force(spark):
+    table = spark.read.parquet(f"{sample_dir()}/documents.parquet")
+    model = fit_language_identifier(table, rows_per_language=30)
+
+    def play(tournament, values):
+        leads = {name: [] for name in tournament.classes}
+        for (first, second), weights in tournament.machines.items():
+            leads[first].append(lead := margin(weights, values))
+            leads[second].append(-lead)
+        chances = {name: 1 / (1 + sum(math.exp(-n) for n in own)) for name, own in leads.items()}
+        winner = max(leads, key=lambda name: (sum(n > 0 for n in leads[name]), chances[name]))
+        return winner, chances[winner]
+
+    texts = [f"A {text[:n]}" for n, text in enumerate(sample_table("documents").text[:150])]
+    for row in identify_languages(documents(texts), model).collect():
+        data = f"   {row.text.lower()}   ".encode()
+        grams = (data[at : at + size] for at in range(len(data) - 3) for size in (2, 3, 4))
+        counts = Counter(int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 16 for gram in grams)
+        values = {column: math.sqrt(count) for column, count in counts.items()}
+        family, sure = play(model.families, values)
+        language, within = play(model.languages[model.families.classes.index(family)], values)
+        assert row[2:] == (family, language, pytest.approx(sure * within, abs=1e-4))
+
+
 def test_quality_is_recognised_in_held_out_documents(spark):
     scores = quality_scores(spark, sample_dir()).toPandas()
     assert sorted(scores.doc_id) == sorted(sample_table("documents").doc_id)

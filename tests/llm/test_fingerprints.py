@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from boxwright.llm.arrays import combine
 from boxwright.llm.fingerprints import OrderMinHash, add_fingerprints
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from boxwright.llm.succession import compare_with_next
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose
+from tests.support.compare import assert_same_rows
 from tests.support.made_up import frame
 
 TEXTS = ["", "é", "ab" * 40, *(" ".join(prose(n, n)) for n in (9, 25, 300))]
@@ -66,3 +68,22 @@ def test_only_equal_texts_have_equal_fingerprints(spark):
     assert len(rows) == len(ODD_TEXTS)
     assert all(row.fingerprint == OrderMinHash().of_text(row.text or "") for row in rows)
     assert len({row.fingerprint for row in rows}) == len({text or "" for text in ODD_TEXTS})
+
+
+def test_each_row_meets_the_next_by_id_and_then_by_text(spark):
+    chance, fingerprint = random.Random(0), OrderMinHash().of_text
+    rows = [(chance.randrange(-20, 20), chance.choice([None, *TEXTS])) for _ in range(90)]
+    ordered = [(None, "no id"), *sorted((doc, text or "") for doc, text in rows)]
+
+    def likeness(*texts):
+        first, second = (np.frombuffer(bytes.fromhex(fingerprint(text)), "u4") for text in texts)
+        return float(np.mean(first == second))
+
+    expected = [
+        (doc, text, fingerprint(text), likeness(text, following), likeness(text, following + text))
+        for (doc, text), (_, following) in zip(ordered, [*ordered[1:], ordered[1]])
+    ]
+    table = frame([*rows, ordered[0]], DOCUMENTS).selectExpr("*", "1 range", "2 fingerprint")
+    found = compare_with_next(table.repartition(3), joined=lambda own, other: F.concat(other, own))
+    columns = "doc_id", "text", "fingerprint", "near_next", "near_joined"
+    assert_same_rows(found.select(*columns).collect(), expected)
