@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 
 ``<tables>`` holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Every stage works on all
-that the stage before kept, and is written to the shared folder before the next one reads it.
+that the stage before kept, and is written to the shared folder before the next one reads it. Each
+passes further columns through, whatever their names, and turns an empty table into an empty one.
 """
 
 import argparse
@@ -17,7 +18,6 @@ from boxwright.llm.near_duplicates import drop_near_duplicates
 from boxwright.llm.quality import drop_low_quality, fit_quality_model
 from boxwright.llm.repeats import drop_repeats
 from boxwright.llm.tables import read_corpus_table, tokenizer_path
-from boxwright.llm.texts import bound_arrow_batches
 from boxwright.runtime import get_session, materialize, releases_scratch, scratch_scope
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -43,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that occur earlier, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes. Null and empty texts stay as they are.
+    A document that loses all its words goes. Null and empty texts stay as they are, and of rows
+    that share an id, one stays.
     """
     return drop_repeats(docs, min_words=50, length_column="n_chars")
 
@@ -56,9 +57,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``round_trips``: whether they decode to the text.
 
-    A null text is encoded as the empty one, without tokens.
+    A null text is encoded as the empty one, without tokens. These three replace any columns of the
+    same names.
     """
-    bound_arrow_batches(spark)
     coded = BpeTokenizer.from_file(tokenizer_path(TOKENIZER)).round_trip("text")
     return docs.withColumns(
         {
