@@ -273,10 +273,11 @@ def crawl_and_store_media(
         firsts = first_by(offers, CRAWL_KEY, _SEARCH_ORDER).join(holders, CRAWL_KEY, "left")
         # An offer that an earlier attempt has stored still counts as stored.
         stored = "count_if(coalesce(holder, search_id) = search_id)"
-        firsts = materialize(counts.watch(firsts, stored=stored, ignored=f"sum(n_rows) - {stored}"))
+        others = {"ignored": f"sum(n_rows) - {stored}", "new": "count_if(holder IS NULL)"}
+        firsts = materialize(counts.watch(firsts, stored=stored, **others))
         pictures = _with_takers(media, firsts.where("holder IS NULL"), [*CRAWL_KEY, "search_id"])
         resized = resize_pictures(pictures, size, encoder)
-        store.append(resized.select("*", F.inline("takers")), counts["stored"])
+        store.append(resized.select("*", F.inline("takers")), counts["new"])
 
     concurrently(spark, insert, lambda: _report_failures(media, folder))
     counts.write(folder, "crawl", *_MEDIA_COUNTERS, "stored", "ignored")

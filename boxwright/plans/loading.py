@@ -5,6 +5,7 @@ installed decodes its format. Parked files wait, with their bytes, for a replay
 """
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,18 +103,13 @@ def _actions(before: DataFrame, loaded: DataFrame) -> DataFrame:
     return merged.selectExpr("*", f"{action} AS action").drop("was_stored")
 
 
-def append_labels(
-    labels: DataFrame, images: DataFrame, store: Store, counts: RunCounts | None = None
-) -> DataFrame:
-    """Append, under new ids, the labels of the given images that the store does not hold yet.
+def append_labels(labels: DataFrame, images: DataFrame, store: Store) -> None:
+    """Append, under new ids, the labels of the given images that the store does not hold yet."""
+    _append_surplus(label_surplus(labels, store.read(), images), store)
 
-    Returns the images that gained labels, with ``n_added``. All their ``labels`` are counted, also
-    those that an earlier attempt has appended.
-    """
-    surplus = label_surplus(labels, store.read(), images)
-    surplus = materialize((counts or RunCounts()).watch(surplus, labels="sum(n_incoming)"))
+
+def _append_surplus(surplus: DataFrame, store: Store) -> None:
     store.append(store.with_new_ids(repeat_rows(surplus, "surplus")))
-    return surplus.where("surplus > 0").groupBy("image_id").agg(F.sum("surplus").alias("n_added"))
 
 
 def load_image_store(
@@ -130,9 +126,13 @@ def load_image_store(
     without effect. Returns each stored image with what happened to it and its label counts.
     """
     before, counts = store.images.read(), RunCounts()
-    _, loaded = _load(pictures, store, size, encoder, decoders, counts)
-    added = append_labels(labels, loaded, store.labels, counts)
+    _, loaded, write_pictures = _prepare_load(pictures, store, size, encoder, decoders, counts)
+    # All labels of the loaded images are counted, also those that an earlier attempt has appended.
+    due = counts.watch(label_surplus(labels, store.labels.read(), loaded), labels="sum(n_incoming)")
+    surplus, *_ = concurrently(pictures.sparkSession, lambda: materialize(due), *write_pictures)
+    _append_surplus(surplus, store.labels)
     counts.write(store.folder, "load", "unreadable", "stored", "labels")
+    added = surplus.where("surplus > 0").groupBy("image_id").agg(F.sum("surplus").alias("n_added"))
     held = store.labels.read().groupBy("image_id").agg(F.count("*").alias("n_labels"))
     outcomes = _actions(before, loaded).select("image_id", "action", "file_path", "width", "height")
     counted = outcomes.join(held, "image_id", "left").join(added, "image_id", "left")
@@ -152,7 +152,9 @@ def load_pictures(
     reported. A file that an earlier load has stored is not even decoded, and the others just once.
     Returns every file with ``pixel_md5`` and its ``outcome``: loaded, parked or rejected.
     """
-    return _load(pictures, store, size, encoder, decoders, RunCounts())[0].selectExpr(
+    files, _, writes = _prepare_load(pictures, store, size, encoder, decoders, RunCounts())
+    concurrently(pictures.sparkSession, *writes)
+    return files.selectExpr(
         "file_path",
         "image_id",
         f"IF(error IS NULL, 'loaded', IF({LACKS_DECODER}, 'parked', 'rejected')) AS outcome",
@@ -166,15 +168,15 @@ def _source_digest(size: tuple[int, int], encoder: Encoder) -> Column:
     return F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
 
 
-def _load(
+def _prepare_load(
     pictures: DataFrame,
     store: DatasetStore,
     size: tuple[int, int],
     encoder: Encoder,
     decoders: Decoders | None,
     counts: RunCounts,
-) -> tuple[DataFrame, DataFrame]:
-    """Return all files with their ``error``, and each image's winning one, without bytes."""
+) -> tuple[DataFrame, DataFrame, list[Callable[[], object]]]:
+    """Return all files with their ``error``, each image's winner, and the writes that are due."""
     load = store.images.next_load()
     files = pictures.select("image_id", "file_path", _source_digest(size, encoder), "image_data")
     unchanged = files.drop("image_data").limit(0)
@@ -186,7 +188,7 @@ def _load(
 
     resized = resize_pictures(files, size, encoder, decoders).withColumn("offered_in", F.lit(load))
     problems = {"unreadable": "count(error)", "parked": f"count_if({LACKS_DECODER})"}
-    resized = materialize(counts.watch(resized, **problems))
+    resized = materialize(counts.watch(resized, resized="count(width)", **problems))
     judged = resized.drop("image_data").unionByName(unchanged, allowMissingColumns=True)
     contenders = readable(judged).select("image_id", "file_path", "width", "height")
     winners = last_by(contenders, ["image_id"], ["file_path"])
@@ -198,7 +200,7 @@ def _load(
 
     def upsert() -> None:
         ranked = against(broadcast_if_small(winners.where("n_rows > 1")), readable(resized))
-        store.images.upsert(ranked.where("NOT is_outranked"), counts["stored"])
+        store.images.upsert(ranked.where("NOT is_outranked"), counts["resized"])
 
     def park() -> None:
         ticket = F.sha2(F.concat("data_md5", "file_path"), 256)
@@ -206,13 +208,10 @@ def _load(
         waiting = waiting.withColumns({"ticket": ticket, "reason": F.col("error")})
         store.parked.insert_new(against(winners, waiting), ["ticket"])
 
-    concurrently(
-        pictures.sparkSession,
-        upsert,
-        lambda: write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files"),
-        *([park] if counts["parked"] else []),
-    )
-    return judged, winners
+    def report() -> None:
+        write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files")
+
+    return judged, winners, [upsert, report, park] if counts["parked"] else [upsert, report]
 
 
 def replay_parked(

@@ -69,7 +69,7 @@ class Bucketing:
         bucket = count + F.pmod(self._hash(), F.lit(count))
         dealt = rows.withColumns({"key_hash": self._hash(), "bucket": bucket})
         # Unlike a repartition, this divides the bucket of a hot key among several tasks.
-        return dealt.hint("rebalance", "bucket") if count > 1 else dealt
+        return dealt.hint("rebalance", count, "bucket") if count > 1 else dealt
 
     def copy(self, rows: DataFrame) -> BucketedTable:
         """Write rows that are cheap to count to a bucketed table that ``lasting_scratch`` names."""

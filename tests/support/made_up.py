@@ -356,13 +356,14 @@ def awkward_tables():
     stored = [row[:6] for row in _vehicle_labels() if row[0] not in ("no_file", "straße 1")]
     stored = [*stored[2:], stored[9], (None, 0.1, 0.2, 0.1, 0.2, "Car")]
     ids = dict.fromkeys([row[0] for row in stored if row[0]] + ["only_stored"])
+    pictures = {"cut": CUT_OFF, "only_stored": TWO_CARS_AND_TAXI}
     return {
         "class_descriptions": _class_descriptions(),
         "box_annotations": _box_annotations(),
         "vehicle_labels": _vehicle_labels(),
         "image_files": _image_files(),
         "text_files": _text_files(),
-        "stored_images": [(name, CUT_OFF if name == "cut" else GREY) for name in ids],
+        "stored_images": [(name, pictures.get(name, GREY)) for name in ids],
         "stored_labels": [(3 * number - 5, *row) for number, row in enumerate(stored)],
         "search_responses": _search_responses(),
         "web_responses": _web_responses(),

@@ -147,7 +147,7 @@ def test_feedback_is_logged_once_despite_a_stop_between_its_two_writes(spark, tm
 def test_a_load_that_stops_before_its_labels_heals(spark, run, tmp_path, monkeypatch):
     whole = run("load_image_store")
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        stop_at(patch, loading, "append_labels")
+        stop_at(patch, loading, "_append_surplus")
         stores.load_image_store(spark, whole.data_dir, str(tmp_path))
     assert (tmp_path / "images").exists() and not (tmp_path / "labels").exists()
 
