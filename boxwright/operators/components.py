@@ -1,21 +1,29 @@
 """Connected components of a graph that stays distributed, whatever the degree of its hubs."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.counting import materialize_counted
 from boxwright.operators.skew import as_lookup
 from boxwright.runtime import materialize, releases_scratch
 
 
 @releases_scratch
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 1 << 20) -> DataFrame:
     """Rewire links from ``high`` to ``low`` ids until each leads to its component's smallest id.
 
     The result has one link for every id but those smallest ones. In each pass, a node keeps only
     its smallest neighbour and introduces the others to it, and then skips to that neighbour's own
     smallest. Paths so halve from pass to pass, and no node's neighbours are ever gathered.
+    Up to ``links_per_task``, which take 16 MB, such passes are made in memory instead.
     """
-    links = materialize(links.select("high", "low").distinct())
+    links, n_links = materialize_counted(links.select("high", "low"))
+    if n_links <= links_per_task:
+        return materialize(links.coalesce(1).mapInArrow(_rewire_in_memory, links.schema))
     while not _is_star_forest(links):
         parents = as_lookup(links.groupBy("high").agg(F.min("low").alias("parent")))
         above = parents.select(F.col("high").alias("parent"), F.col("parent").alias("above"))
@@ -31,6 +39,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links
 
 
+def _rewire_in_memory(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches)
+    ids, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    roots = np.arange(len(ids))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    moved = ids[roots] != ids
+    yield pa.record_batch([ids[moved], ids[roots][moved]], links.schema)
+
+
 def _is_star_forest(links: DataFrame) -> bool:
     """Tell whether every node with a link downwards has no other link."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))

@@ -4,6 +4,7 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
@@ -86,12 +87,13 @@ def test_one_of_several_copies_stays(spark):
     assert_same_rows(skew.drop_copies(rows, "key").collect(), [("a", 1), ("b", 2)])
 
 
-def test_components_of_a_long_path_and_of_a_hub(spark):
+@pytest.mark.parametrize("links_per_task", [10, 1000])
+def test_components_of_a_long_path_and_of_a_hub(spark, links_per_task):
     path = np.random.default_rng(1).permutation(60).tolist()
     links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(100, 200))] * 2
     table = frame([(max(link), min(link)) for link in links], "high BIGINT, low BIGINT")
     expected = [(node, 0) for node in range(1, 60)] + [(n, 100) for n in (*range(101, 200), 500)]
-    assert_same_rows(connected_components(table).collect(), expected)
+    assert_same_rows(connected_components(table, links_per_task).collect(), expected)
 
 
 def test_repeat_rows(spark):
