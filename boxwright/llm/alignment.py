@@ -8,7 +8,7 @@ groups links all tokens that share a group, whether they overlap or not.
 Texts are aligned where they lie. Only counts of id pairs are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
@@ -26,7 +26,7 @@ from boxwright.llm.texts import (
     binary_array,
     flat_bytes,
     list_array,
-    portion_udf,
+    piecewise_udf,
     portions,
     struct_array,
     whole_text,
@@ -80,16 +80,15 @@ def align_tokens(
         raise ValueError(f"a vocabulary may have {1 << _ID_BITS} ids at most")
     outputs, numerals = list(outputs), _Numerals(max(sizes))
 
-    def align(texts: pa.Array) -> pa.Array:
-        a_ids, b_ids, parts = first.ids_after_space(texts), second.ids_after_space(texts), []
+    def align(texts: pa.Array) -> Iterator[pa.Array]:
+        a_ids, b_ids = first.ids_after_space(texts), second.ids_after_space(texts)
         for rows in portions(texts, _ALIGNED_BYTES):
             sides = (a_ids[rows], first.spellings), (b_ids[rows], second.spellings)
             alignment = _Alignment(*_sound_tokens(texts[rows], sides), numerals)
-            parts.append(struct_array(**{name: getattr(alignment, name)() for name in outputs}))
-        return pa.concat_arrays(parts)
+            yield struct_array(**{name: getattr(alignment, name)() for name in outputs})
 
     fields = ", ".join(f"{name}: {OUTPUTS[name]}" for name in outputs)
-    aligned = portion_udf(align, f"struct<{fields}>", _TOKENIZED_BYTES)(whole_text(text_column))
+    aligned = piecewise_udf(align, f"struct<{fields}>", _TOKENIZED_BYTES)(whole_text(text_column))
     return documents.withColumns({name: aligned[name] for name in outputs})
 
 

@@ -38,6 +38,7 @@ from boxwright.llm.trie import TRIE_BYTES, PieceMatcher, WordTrie
 
 _WORD_START = -1
 _UNMERGED = (-1, None, None)
+_REMEMBERED_PAIRS = 300_000
 
 
 class BpeTokenizer:
@@ -58,7 +59,7 @@ class BpeTokenizer:
         spellings = {token: text for text, token in {**vocabulary, **special_tokens}.items()}
         # The extra, empty entry stands for every id outside the vocabulary.
         self.spellings = pa.array([spellings.get(n, b"") for n in range(max(spellings) + 2)])
-        self._ranks, self._origins = {}, {}
+        self._ranks, self._origins, self._known_apart = {}, {}, {}
         reachable = {vocabulary[bytes([byte])] for byte in range(256)}
         for rank, (head, tail) in enumerate(merges):
             left, right, merged = vocabulary[head], vocabulary[tail], vocabulary[head + tail]
@@ -179,7 +180,9 @@ class BpeTokenizer:
     def _encode_terminals(self, trie: WordTrie) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all words of a trie, and each terminal's offset in them."""
         ids, offsets = array("i"), array("q", [0])
-        lengths, apart = self._lengths, {}
+        lengths, apart = self._lengths, self._known_apart
+        if len(apart) > _REMEMBERED_PAIRS:
+            apart.clear()
         specials = {trie.terminal_of(text): token for text, token in self._special_tokens.items()}
         # The matcher's state and the last token at each depth of the current path.
         states, last = [self._matcher.start], [_WORD_START]

@@ -85,8 +85,7 @@ def query_terms(queries: DataFrame, id_column: str, text_column: str) -> DataFra
         return list_array(struct_array(term=terms.cast(pa.string()), hash=hashes), offsets)
 
     terms = portion_udf(split, "array<struct<term: string, hash: bigint>>")(whole_text(text_column))
-    listed = queries.select(F.col(id_column).alias("query"), terms.alias("terms"))
-    return listed.select("query", F.inline("terms")).distinct()
+    return queries.select(F.col(id_column).alias("query"), F.inline(terms)).distinct()
 
 
 def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

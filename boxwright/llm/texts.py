@@ -70,13 +70,20 @@ def portion_udf(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = PORTION_BYTES
 ) -> Callable[[Column], Column]:
     """Return a column function that applies ``compute`` to its values a portion at a time."""
+    return piecewise_udf(lambda values: [compute(values)], result_type, limit)
+
+
+def piecewise_udf(
+    compute: Callable[[pa.Array], Iterable[pa.Array]], result_type: str, limit: int
+) -> Callable[[Column], Column]:
+    """Like ``portion_udf``, for large results that should leave the task in several pieces."""
 
     def by_portion(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A worker outlives its tasks, and a model of an earlier one may linger in reference cycles.
         gc.collect()
         for values in batches:
             for rows in portions(values, limit):
-                yield compute(values[rows])
+                yield from compute(values[rows])
         pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(by_portion, result_type)
