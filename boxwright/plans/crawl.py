@@ -300,7 +300,7 @@ def _with_takers(media: DataFrame, takers: DataFrame, columns: list[str]) -> Dat
     # A small picture costs as much to resize as a large one, so sizes must not decide on the tasks.
     dealt = copies.repartition(task_count(media.sparkSession), *_PICTURE, "lane")
     listed = shares.agg(F.collect_list(F.struct(*columns)).alias("takers"))
-    return dealt.join(listed, [*_PICTURE, "lane"])
+    return dealt.join(listed.hint("merge"), [*_PICTURE, "lane"])
 
 
 def crawl_stage_counts(
