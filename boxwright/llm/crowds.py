@@ -50,6 +50,11 @@ def with_cores(members: DataFrame) -> DataFrame:
     return members.drop("core").join(mixed, "crowd")
 
 
+def count_seats(crowds: DataFrame) -> int:
+    """Return how many rows ``seats_for_all_pairs`` would have."""
+    return _sizes(crowds).agg(F.sum("seats")).first()[0] or 0
+
+
 def united(crowds: DataFrame) -> DataFrame:
     """Unite all crowds of a document that would have many seats, so that its pairs meet in one."""
     seats = crowds.join(as_lookup(_sizes(crowds)), "crowd").groupBy("doc")

@@ -8,9 +8,9 @@ listing those pairs:
    dealt into blocks of bounded size, twice over, and verified block by block. That links up even
    a huge group of copies in time linear in its size.
 3. A bucket whose documents now lie in one component needs no more work. The others form new
-   ``crowds`` around their largest component, which are united where they overlap much.
-4. Crowds with many outsiders are dealt again for as long as that takes most of them in. Then they
-   are split by exact prefix, length and position filters.
+   ``crowds`` around their largest component.
+4. If those would take many seats, they are united where they overlap, and the large ones are dealt
+   again for as long as that takes most outsiders in. Then they are split by exact filters.
 5. The remaining outsiders meet everyone in their crowd, a pair of blocks at a time.
 
 A block or pair of blocks is a tile. It is one task's work and yields one link per document at most.
@@ -25,11 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from boxwright.counting import materialize_counted
 from boxwright.llm.arrays import mix
 from boxwright.llm.crowds import (
     MEMBER,
     blocks_for,
     by_size,
+    count_seats,
     is_outsider,
     seats_for_all_pairs,
     split,
@@ -45,6 +47,8 @@ from boxwright.runtime import empty_table, materialize, releases_scratch
 
 # A block holds at most about this many documents, however short they are.
 _BLOCK_ROWS = 768
+# Up to this many seats per candidate, it costs less to fill them than to save some.
+_CHEAP_SEATS = 2
 _LINKS = "high bigint, low bigint"
 
 
@@ -84,7 +88,7 @@ def group_near_duplicates(
     crowds = members.groupBy("doc").agg(F.min("first").alias("crowd"))
     crowds = sketches.select("doc", "n_shingles").join(crowds.hint("shuffle_hash"), "doc")
     share_of_block = F.least(F.octet_length("text") / block_bytes + 1 / _BLOCK_ROWS, F.lit(1))
-    candidates = materialize(
+    candidates, n_candidates = materialize_counted(
         texts.join(crowds.hint("shuffle_hash"), "doc").withColumn("weight", share_of_block)
     )
 
@@ -96,15 +100,16 @@ def group_near_duplicates(
     large, outsiders = candidates.withColumn("component", F.col("doc")), math.inf
     for turn in count():
         roots = connected_components(roots.union(verified(_mingling_seats(large, turn))))
-        large, small = by_size(united(_unsettled_crowds(members, candidates, roots)))
+        crowds = _unsettled_crowds(members, candidates, roots)
+        if count_seats(crowds) <= _CHEAP_SEATS * n_candidates:
+            break
+        large, crowds = by_size(united(crowds))
         before, outsiders = outsiders, large.where(is_outsider()).count()
+        if outsiders >= before / 2:
+            crowds = crowds.unionByName(split(large, candidates, shingle_words, ratio))
         if not 0 < outsiders < before / 2:
             break
-    if outsiders:
-        small = small.unionByName(split(large, candidates, shingle_words, ratio))
-    late_links = materialize(verified(seats_for_all_pairs(small)))
-    if not late_links.isEmpty():
-        roots = connected_components(roots.union(late_links))
+    roots = connected_components(roots.union(verified(seats_for_all_pairs(crowds))))
 
     represented = sketches.select("doc", "n_shingles").join(copies, "doc", "left")
     represented = represented.withColumn("high", F.coalesce("original", "doc"))
