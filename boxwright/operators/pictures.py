@@ -153,17 +153,21 @@ def resize_pictures(
     size: tuple[int, int] = TRAINING_SIZE,
     encoder: Encoder = encode_png,
     decoders: Decoders | None = None,
+    skip: str = "false",
 ) -> DataFrame:
     """Stretch pictures to a fixed width and height, which leaves normalised boxes valid.
 
-    Adds the source's size and ``pixel_md5``, and the channel means of the result.
+    Adds the source's size and ``pixel_md5``, and the channel means of the result. Rows that meet
+    the SQL condition ``skip`` are only decoded, and get no ``image_data``.
     """
     width, height = size
 
     def make_step() -> Step:
         stretch = Stretcher(width, height)
 
-        def step(pixels: np.ndarray) -> dict:
+        def step(pixels: np.ndarray, is_skipped: bool) -> dict:
+            if is_skipped:
+                return {"pixel_md5": pixel_digest(pixels)}
             resized = stretch(pixels)
             means = resized.sum(axis=0, dtype=np.uint32).sum(axis=0) / (width * height)
             return {
@@ -180,4 +184,5 @@ def resize_pictures(
 
     fields = """source_width INT, source_height INT, pixel_md5 STRING,
                 mean_r DOUBLE, mean_g DOUBLE, mean_b DOUBLE, image_data BINARY"""
-    return map_pictures(pictures, make_step, fields, decoders=decoders)
+    flagged = pictures.withColumn("_skip", F.expr(skip))
+    return map_pictures(flagged, make_step, fields, ["_skip"], decoders=decoders)

@@ -298,9 +298,9 @@ def _with_takers(media: DataFrame, takers: DataFrame, columns: list[str]) -> Dat
         *taken.columns, F.explode(F.sequence(F.lit(0), n_lanes - 1)).alias("lane")
     )
     # A small picture costs as much to resize as a large one, so sizes must not decide on the tasks.
-    dealt = copies.repartition(task_count(media.sparkSession), *_PICTURE, "lane")
-    listed = shares.agg(F.collect_list(F.struct(*columns)).alias("takers"))
-    return dealt.join(listed.hint("merge"), [*_PICTURE, "lane"])
+    n_tasks, key = task_count(media.sparkSession), [*_PICTURE, "lane"]
+    listed = shares.agg(F.collect_list(F.struct(*columns)).alias("takers")).hint("merge")
+    return copies.repartition(n_tasks, *key).join(listed.repartition(n_tasks, *key), key)
 
 
 def crawl_stage_counts(

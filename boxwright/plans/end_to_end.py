@@ -117,7 +117,7 @@ def _load_curated(
     files = read_files(curated, _fetched_files(spark, curated))
     pictures = files.withColumnRenamed("file_data", "image_data")
     labels = read_written_labels(spark, f"{curated}/{curation.LABEL_FILE}")
-    loading.load_image_store(pictures, labels, store, encoder=encoder)
+    loading.load_image_store(pictures, labels, store, encoder=encoder, has_twins=False)
 
 
 def _training_names(classes: DataFrame, targets: Sequence[str]) -> Sequence[str]:

@@ -119,22 +119,25 @@ def load_image_store(
     size: tuple[int, int] = TRAINING_SIZE,
     encoder: Encoder = encode_png,
     decoders: Decoders | None = None,
+    has_twins: bool = True,
 ) -> DataFrame:
     """Run ``load_pictures``, append the labels of the loaded images, and report the run's counts.
 
     Images go first, so no label is ever stored without its image, and both steps can be repeated
-    without effect. Returns each stored image with what happened to it and its label counts.
+    without effect. Unless the input ``has_twins``, files of one id, it is spared a pass over its
+    names. Returns each stored image with what happened to it and its label counts.
     """
     before, counts = store.images.read(), RunCounts()
-    _, loaded, write_pictures = _prepare_load(pictures, store, size, encoder, decoders, counts)
+    _, loaded, writes = _prepare_load(pictures, store, size, encoder, decoders, counts, has_twins)
     # All labels of the loaded images are counted, also those that an earlier attempt has appended.
     due = counts.watch(label_surplus(labels, store.labels.read(), loaded), labels="sum(n_incoming)")
-    surplus, *_ = concurrently(pictures.sparkSession, lambda: materialize(due), *write_pictures)
+    surplus, *_ = concurrently(pictures.sparkSession, lambda: materialize(due), *writes)
     _append_surplus(surplus, store.labels)
     counts.write(store.folder, "load", "unreadable", "stored", "labels")
     added = surplus.where("surplus > 0").groupBy("image_id").agg(F.sum("surplus").alias("n_added"))
     held = store.labels.read().groupBy("image_id").agg(F.count("*").alias("n_labels"))
-    outcomes = _actions(before, loaded).select("image_id", "action", "file_path", "width", "height")
+    sized = loaded.withColumns({"width": F.lit(size[0]), "height": F.lit(size[1])})
+    outcomes = _actions(before, sized).select("image_id", "action", "file_path", "width", "height")
     counted = outcomes.join(held, "image_id", "left").join(added, "image_id", "left")
     return counted.fillna(0, ["n_labels", "n_added"])
 
@@ -168,6 +171,12 @@ def _source_digest(size: tuple[int, int], encoder: Encoder) -> Column:
     return F.md5(F.concat(F.lit(recipe), F.md5("image_data"))).alias("source_md5")
 
 
+def _against(rivals: DataFrame, files: DataFrame) -> DataFrame:
+    """Tell whether each file ``is_outranked`` by its image's rival, if that has one."""
+    paired = files.join(rivals.selectExpr("image_id", "file_path AS rival"), "image_id", "left")
+    return paired.withColumn("is_outranked", F.expr("(file_path < rival) IS TRUE")).drop("rival")
+
+
 def _prepare_load(
     pictures: DataFrame,
     store: DatasetStore,
@@ -175,38 +184,45 @@ def _prepare_load(
     encoder: Encoder,
     decoders: Decoders | None,
     counts: RunCounts,
+    has_twins: bool = True,
 ) -> tuple[DataFrame, DataFrame, list[Callable[[], object]]]:
     """Return all files with their ``error``, each image's winner, and the writes that are due."""
     load = store.images.next_load()
     files = pictures.select("image_id", "file_path", _source_digest(size, encoder), "image_data")
-    unchanged = files.drop("image_data").limit(0)
+    offers, unchanged = files.drop("image_data"), files.drop("image_data").limit(0)
     if load:
-        offers = materialize(files.drop("image_data"))
-        held = store.images.describe(offers).select(*_SOURCE, "width", "height", "pixel_md5")
+        offers = materialize(offers)
+        held = store.images.describe(offers).select(*_SOURCE, "pixel_md5")
         unchanged = offers.join(held, _SOURCE)
         files = exactly_among(files, offers.join(held, _SOURCE, "left_anti"), "file_path")
 
-    resized = resize_pictures(files, size, encoder, decoders).withColumn("offered_in", F.lit(load))
+    # A twin with a smaller path is only checked. It is kept as a spare, in case the other fails.
+    greatest = offers.groupBy("image_id").agg(F.max("file_path").alias("file_path"), F.count("*"))
+    twins = broadcast_if_small(greatest.where(f"{has_twins} AND `count(1)` > 1"))
+    files = _against(twins, files).selectExpr("*", "IF(is_outranked, image_data, NULL) AS spare")
+    files = files.withColumn("offered_in", F.lit(load))
     problems = {"unreadable": "count(error)", "parked": f"count_if({LACKS_DECODER})"}
+    resized = resize_pictures(files, size, encoder, decoders, skip="is_outranked")
     resized = materialize(counts.watch(resized, resized="count(width)", **problems))
-    judged = resized.drop("image_data").unionByName(unchanged, allowMissingColumns=True)
-    contenders = readable(judged).select("image_id", "file_path", "width", "height")
+    judged = resized.drop("image_data", "spare").unionByName(unchanged, allowMissingColumns=True)
+    contenders = readable(judged).select("image_id", "file_path", "is_outranked")
     winners = last_by(contenders, ["image_id"], ["file_path"])
-    winners = materialize(counts.watch(winners, stored="count(*)"))
-
-    def against(rivals: DataFrame, rows: DataFrame) -> DataFrame:
-        paired = rows.join(rivals.selectExpr("image_id", "file_path AS winner"), "image_id", "left")
-        return paired.withColumn("is_outranked", F.expr("(file_path < winner) IS TRUE"))
+    winners = materialize(counts.watch(winners, stored="count(*)", spares="count_if(is_outranked)"))
 
     def upsert() -> None:
-        ranked = against(broadcast_if_small(winners.where("n_rows > 1")), readable(resized))
-        store.images.upsert(ranked.where("NOT is_outranked"), counts["resized"])
+        rows = readable(resized).where("NOT is_outranked")
+        if counts["spares"]:
+            needed = resized.where("is_outranked").join(winners, "file_path", "left_semi")
+            spares = needed.selectExpr(*_SOURCE, *_OFFER, "spare AS image_data")
+            spares = materialize(resize_pictures(spares, size, encoder, decoders))
+            rows = rows.unionByName(spares, allowMissingColumns=True)
+        store.images.upsert(rows, counts["resized"])
 
     def park() -> None:
         ticket = F.sha2(F.concat("data_md5", "file_path"), 256)
         waiting = resized.where(LACKS_DECODER).withColumn("data_md5", F.md5("image_data"))
         waiting = waiting.withColumns({"ticket": ticket, "reason": F.col("error")})
-        store.parked.insert_new(against(winners, waiting), ["ticket"])
+        store.parked.insert_new(_against(winners, waiting), ["ticket"])
 
     def report() -> None:
         write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files")
