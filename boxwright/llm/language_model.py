@@ -99,12 +99,12 @@ def score_texts(
     under add-one unigram counts. A null or empty text is scored as its end token. Every row is
     scored on its own, whether its id is null, repeated or unique, and no rows give none.
     """
-    maxent = model.maxent
+    maxent, leaf_logs = model.maxent, np.log10(model.maxent.tree.masses)
 
     def score(rows: pa.RecordBatch) -> dict:
         tokens = Tokens.of(rows["text"])
         leaves, offsets = maxent.tree.leaves(tokens), tokens.offsets
-        log_masses, is_common = np.log10(maxent.tree.masses[leaves]), leaves >= SPELLINGS
+        log_masses, is_common = leaf_logs.take(leaves), leaves >= SPELLINGS
         per_count = maxent.log_probabilities(tokens, leaves) / math.log(10) - log_masses
         others = np.flatnonzero(~is_common)
         return {

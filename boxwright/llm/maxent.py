@@ -21,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from boxwright.llm.arrays import combine, mix, offsets_of, owners
+from boxwright.llm.arrays import combine, mix, offsets_of, owners, ranges
 from boxwright.llm.texts import Words
 
 # A class has this many members.
@@ -108,18 +108,31 @@ class ClassTree:
 
     def paths(self, leaves: np.ndarray, is_lower: bool) -> tuple[np.ndarray, np.ndarray]:
         """Return, in order of tokens, the token and slot of each choice in or above the cells."""
-        slots = self.leaf_slots[leaves] if is_lower else self.cell_slots[self.cells[leaves]]
-        limit = WIDTH * (self.n_lower if is_lower else len(self.class_slots))
-        climbing, depths, levels = np.arange(len(leaves)), np.zeros(len(leaves), np.int64), []
-        while len(inside := np.flatnonzero(slots.view(np.uint32) < limit)):
-            climbing, slots = climbing[inside], slots[inside]
+        if is_lower:
+            offsets, slots = self._climb(self.leaf_slots.take(leaves), self.n_lower)
+            return owners(offsets), slots
+        bounds, slots = self._cell_paths
+        cells = self.cells.take(leaves)
+        offsets = offsets_of(np.diff(bounds).take(cells))
+        tokens, shifts = owners(offsets), bounds.take(cells) - offsets[:-1]
+        return tokens, slots.take(shifts.take(tokens) + np.arange(len(tokens)))
+
+    @cached_property
+    def _cell_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._climb(self.cell_slots, len(self.class_slots))
+
+    def _climb(self, slots: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return the offsets and slots of the ways up from some slots, within the first classes."""
+        climbing, depths, levels = np.arange(len(slots)), np.zeros(len(slots), np.int64), []
+        while len(inside := np.flatnonzero(slots.view(np.uint32) < WIDTH * n_classes)):
+            climbing, slots = climbing.take(inside), slots.take(inside)
             levels.append((climbing, slots))
             depths[climbing], slots = len(levels), self.class_slots.take(slots >> _MEMBER_BITS)
         offsets = offsets_of(depths)
         ordered = np.empty(offsets[-1], np.int64)
         for height, (tokens, slots) in enumerate(levels):
-            ordered[offsets[tokens] + height] = slots
-        return owners(offsets), ordered
+            ordered[offsets.take(tokens) + height] = slots
+        return offsets, ordered
 
 
 def _gather(nodes: list[int], masses: list[float], classes: list[list[int]]) -> int:
@@ -162,12 +175,13 @@ class MaxEnt:
 
     def learn(self, tokens: Tokens, visits: np.ndarray) -> None:
         """Take a gradient step per batch, changing the weights and their rows' ``visits``."""
-        # Viewed as complex numbers, two weights are added to at a time.
-        pairs = self.weights.view(np.complex64)
+        # Viewed as complex numbers, two weights are added to at a time. The other view restores
+        # NumPy's own type object, without which ``add.at`` is ten times slower after unpickling.
+        pairs, visits = self.weights.view(np.complex64), visits.view(np.float32)
         for batch in self._batches(tokens, self.tree.leaves(tokens)):
             odds, totals = self._odds(batch)
             odds.ravel()[batch.chosen] -= totals
-            errors, ones = np.ascontiguousarray(odds.view(np.complex64).T), np.ones_like(totals)
+            errors, ones = odds.view(np.complex64).T.copy(), np.ones(len(totals), np.float32)
             for rows in batch.features:
                 np.add.at(visits, rows, ones)
                 steps = -_STEP / ((_DAMPING + visits.take(rows)) * totals)
@@ -182,15 +196,16 @@ class MaxEnt:
         return odds, np.einsum("ij->i", odds)
 
     def _batches(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[Choices]:
-        known = {"word": tokens.hashes, "cell": self.tree.cells[leaves].astype(np.int64)}
-        positions = np.arange(len(leaves)) - tokens.offsets[owners(tokens.offsets)]
+        known = {"word": tokens.hashes, "cell": self.tree.cells.take(leaves).astype(np.int64)}
+        lengths = np.diff(tokens.offsets)
         firsts, half = WIDTH * np.arange(self.batch_size), len(self.weights) // 2
 
         def history(kind: int, unit: str, distances: tuple[int, ...]) -> np.ndarray:
-            hashes = np.full(len(leaves), kind, np.uint64)
+            hashes = np.array([kind], np.uint64)
             for distance in distances:
                 earlier = np.roll(known[unit], distance)
-                hashes = combine(hashes, np.where(positions < distance, _BEFORE_TEXT, earlier))
+                earlier[ranges(tokens.offsets[:-1], lengths.clip(max=distance))] = _BEFORE_TEXT
+                hashes = combine(hashes, earlier.view(np.uint64))
             return hashes.view(np.int64)
 
         for is_lower, features in enumerate((CELL_FEATURES, WORD_FEATURES)):
