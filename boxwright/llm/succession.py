@@ -30,19 +30,22 @@ def compare_with_next(
     ``<name>_text``, with ``<name>_fingerprint`` and ``near_<name>``.
     """
     in_order = Window.partitionBy("range").orderBy("is_guest", "doc", "text")
-    rows = _in_ranges(keyed_texts(documents, id_column, text_column))
-    rows = rows.withColumn("following", F.lead("text", default="").over(in_order))
+    keyed = keyed_texts(documents, id_column, text_column)
+    rows = _in_ranges(keyed.withColumn("packed", F.unhex(sketch.fingerprint("text"))))
+    paired = {
+        "following": F.lead("text", default="").over(in_order),
+        "fingerprint": F.lower(F.hex("packed")),
+        "next_fingerprint": F.lower(F.hex(F.lead("packed").over(in_order))),
+    }
+    rows = rows.withColumns(paired).where(~F.col("is_guest"))
     made = {f"{name}_text": make(rows.text, rows.following) for name, make in variants.items()}
-    texts = ["text", *made]
-    sketches = {name.replace("text", "fingerprint"): sketch.fingerprint(name) for name in texts}
-    rows = rows.withColumns(made).withColumns(sketches)
-    rows = rows.withColumn("next_fingerprint", F.lead("fingerprint").over(in_order))
+    sketches = {f"{name}_fingerprint": sketch.fingerprint(f"{name}_text") for name in variants}
     likenesses = [
         sketch.likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")).alias(f"near_{name}")
         for name in [*variants, "next"]
     ]
-    own = rows.where(~F.col("is_guest"))
-    return own.select(F.col("doc").alias(id_column), *texts, *sketches, *likenesses)
+    columns = F.col("doc").alias(id_column), "text", "fingerprint", *made, *sketches, *likenesses
+    return rows.withColumns(made).withColumns(sketches).select(*columns)
 
 
 def _in_ranges(texts: DataFrame) -> DataFrame:
