@@ -32,12 +32,11 @@ def compare_with_next(
     in_order = Window.partitionBy("range").orderBy("is_guest", "doc", "text")
     keyed = keyed_texts(documents, id_column, text_column)
     rows = _in_ranges(keyed.withColumn("packed", F.unhex(sketch.fingerprint("text"))))
-    paired = {
-        "following": F.lead("text", default="").over(in_order),
-        "fingerprint": F.lower(F.hex("packed")),
-        "next_fingerprint": F.lower(F.hex(F.lead("packed").over(in_order))),
-    }
-    rows = rows.withColumns(paired).where(~F.col("is_guest"))
+    ahead = {"following": F.lead("text", default=""), "next_packed": F.lead("packed")}
+    rows = rows.withColumns({name: value.over(in_order) for name, value in ahead.items()})
+    # Fingerprints cross the shuffle as bytes, and are spelled out only after it.
+    spelled = {f"{whose}fingerprint": F.lower(F.hex(f"{whose}packed")) for whose in ("", "next_")}
+    rows = rows.where(~F.col("is_guest")).withColumns(spelled)
     made = {f"{name}_text": make(rows.text, rows.following) for name, make in variants.items()}
     sketches = {f"{name}_fingerprint": sketch.fingerprint(f"{name}_text") for name in variants}
     likenesses = [
