@@ -43,6 +43,7 @@ SESSION_SETTINGS = {
 
 BROADCAST_ROWS = 50_000
 _FEW_SPLITS = 16
+_MOST_TASK_WAVES = 32
 
 _folder_lock = threading.Lock()
 _cleanup_lock = threading.Lock()
@@ -215,6 +216,16 @@ def task_count(spark: SparkSession) -> int:
     return max(int(chosen), context.defaultParallelism)
 
 
+def group_task_count(spark: SparkSession, n_groups: int) -> int:
+    """Return how many tasks should share groups that are each costly, whatever their size.
+
+    Groups get a task each until there are many per core. A shuffle has a block for every pair of
+    tasks, so beyond that their number grows with the cluster and not with the data.
+    """
+    least = task_count(spark)
+    return min(max(n_groups, least), _MOST_TASK_WAVES * least)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to process, such as pictures.
 

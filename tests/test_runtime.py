@@ -13,11 +13,13 @@ from boxwright.runtime import (
     broadcast_if_small,
     concurrently,
     get_session,
+    group_task_count,
     materialize,
     releases_scratch,
     scratch_scope,
     shared_folder,
     spread,
+    task_count,
 )
 from boxwright.sources.files import downloaded_pictures
 from boxwright.sources.tables import read_spread
@@ -124,3 +126,9 @@ def test_help_describes_every_job(capsys):
         cli.main(["--help"])
     shown = capsys.readouterr().out
     assert all(name in shown for name in [*cli.jobs(), "import_tables"])
+
+
+def test_tasks_for_groups_grow_with_the_cluster_and_not_with_the_data(spark):
+    least = task_count(spark)
+    assert [group_task_count(spark, n) for n in (0, 3 * least)] == [least, 3 * least]
+    assert group_task_count(spark, 10**6) == group_task_count(spark, 10**9)
