@@ -37,7 +37,7 @@ from boxwright.llm.suffixes import (
     shared_windows,
 )
 from boxwright.llm.texts import whole_text
-from boxwright.runtime import materialize, releases_scratch, task_count
+from boxwright.runtime import group_task_count, materialize, releases_scratch, task_count
 
 # The sample that balances the parts. It decides where a suffix is sorted, never what is found.
 _SAMPLE_SHARE = 1 / 32
@@ -201,8 +201,8 @@ class _Sorter:
             spans = merged.spans_with(*shared_windows(merged.run, self.picker))
             return pa.table(list(spans.T), schema=_SPAN)
 
-        n_mergers = math.ceil(len(self.parts) / width) * width
-        grouped = pieces.repartitionById(n_mergers, "merger").groupBy("merger")
+        n_tasks = group_task_count(pieces.sparkSession, math.ceil(len(self.parts) / width) * width)
+        grouped = pieces.repartitionById(n_tasks, "merger").groupBy("merger")
         return grouped.applyInArrow(merge, from_arrow_schema(_PIECE if next_width else _SPAN))
 
 

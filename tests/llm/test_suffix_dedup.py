@@ -88,6 +88,16 @@ def test_texts_of_few_letters_equal_brute_force(spark, length, settings):
     assert sum(0 < row.n_removed < row.n_bytes for row in rows) > 10
 
 
+def test_a_task_may_serve_many_mergers(spark, monkeypatch):
+    chance, mergers = random.Random(0), []
+    phrases = [text_of(n, 15) for n in range(30)]
+    texts = ["".join(chance.choices(phrases, k=6)) for _ in range(200)]
+    monkeypatch.setattr(suffix_dedup, "group_task_count", lambda _, n: mergers.append(n) or 2)
+    rows = assert_equals_brute_force(texts, 21, run_length=50, fan_in=4)
+    assert len(mergers) > 1 and min(mergers) > 4
+    assert any(0 < row.n_removed < row.n_bytes for row in rows)
+
+
 def test_a_repeat_needs_exactly_the_minimum_and_loses_all_occurrences(spark):
     texts = []
     for size in (199, 200, 201, 290, 700):
