@@ -8,22 +8,30 @@ distinct terms, so it is the same on any cluster and in any order.
 
 Queries are dealt into blocks of bounded size. A task gets one shard's lists for one block, finds
 each query's best documents there by ``range_search``, and only those are ranked across shards.
+
+Shards are searched in waves of growing size. What a query has found so far is a floor for the next
+wave: no document below it can make the list, so most shards give up early and send nothing.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from boxwright.llm.arrays import offsets_of
 from boxwright.llm.lexical_index import build_index, query_terms
 from boxwright.llm.range_search import ImpactLists
 from boxwright.llm.texts import flat_bytes
-from boxwright.runtime import materialize, releases_scratch, task_count
+from boxwright.runtime import group_task_count, materialize, releases_scratch
+
+# A wave multiplies the shards searched by this much, and the first has this many or more.
+_WAVE_GROWTH = 8
+_FIRST_WAVE = 4
 
 
 @dataclass(frozen=True)
@@ -80,25 +88,47 @@ def _ranked(index: DataFrame, asked: DataFrame, ranking: Ranking) -> DataFrame:
 
     rarity = F.ln(F.lit(2.0 * n_documents + 2) / (2 * F.sum("n_documents") + 1))
     weights = lists.groupBy("term").agg(F.floor(1000 * rarity).alias("weight"))
+    weights = materialize(weights.where("weight > 0").join(asked, "term", "left_semi"))
     block = F.pmod(F.hash("query"), F.lit(n_blocks)).alias("block")
-    askers = asked.groupBy("term", block).agg(F.collect_list(F.struct("query")).alias("askers"))
-    needed = lists.join(materialize(askers.join(weights.where("weight > 0"), "term")), "term")
     rosters = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
+    best = asked.selectExpr("query", "0 AS rank", "0L AS doc_id", "0L AS score").limit(0)
 
     def search_shard(rows: pa.Table) -> pa.Table:
         return _search_shard(rows, ranking, n_documents, n_terms)
 
-    # Lists are small for the work that they cause, so their size does not decide on the tasks.
-    n_tasks = max(n_shards * n_blocks, task_count(index.sparkSession))
-    work = needed.unionByName(rosters, allowMissingColumns=True)
-    found = (
-        work.repartition(n_tasks, "shard", "block")
-        .groupBy("shard", "block")
-        .applyInArrow(search_shard, asked.selectExpr("query", "0L AS doc_id", "0L AS score").schema)
-    )
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
-    ranked = found.select("query", rank.alias("rank"), "doc_id", "score")
-    return ranked.where(F.col("rank") <= ranking.top)
+    for number, (is_due, size) in enumerate(_waves(n_shards)):
+        best = materialize(best) if number else best
+        askers = _with_floors(asked, best, ranking.top).groupBy("term", block)
+        askers = askers.agg(F.collect_list(F.struct("query", "floor")).alias("askers"))
+        needed = lists.join(materialize(askers.join(weights, "term")), "term")
+        found = (
+            needed.unionByName(rosters, allowMissingColumns=True)
+            .where(is_due)
+            # Lists are small for the work that they cause, so their size decides nothing here.
+            .repartition(group_task_count(index.sparkSession, size * n_blocks), "shard", "block")
+            .groupBy("shard", "block")
+            .applyInArrow(search_shard, best.drop("rank").schema)
+            .unionByName(best.drop("rank"))
+        )
+        ranked = found.select("query", rank.alias("rank"), "doc_id", "score")
+        best = ranked.where(F.col("rank") <= ranking.top)
+    return best
+
+
+def _waves(n_shards: int) -> list[tuple[Column, int]]:
+    """Return for each wave the condition that its shards meet, and about how many they are."""
+    edges = [max(n_shards, 1)]
+    while edges[0] >= _FIRST_WAVE * _WAVE_GROWTH:
+        edges.insert(0, edges[0] // _WAVE_GROWTH)
+    lot = F.pmod(F.xxhash64("shard"), F.lit(edges[-1]))
+    return [(lot.between(low, high - 1), high - low) for low, high in pairwise([0, *edges])]
+
+
+def _with_floors(asked: DataFrame, best: DataFrame, top: int) -> DataFrame:
+    """Add the least score that can still make each query's list, as ``floor``."""
+    last = best.where(F.col("rank") == top).selectExpr("query AS listed", "score AS floor")
+    return asked.join(last, F.expr("query <=> listed"), "left").fillna(1, ["floor"])
 
 
 def _search_shard(rows: pa.Table, ranking: Ranking, n_documents: int, n_terms: int) -> pa.Table:
@@ -118,10 +148,11 @@ def _search_shard(rows: pa.Table, ranking: Ranking, n_documents: int, n_terms: i
 
     askers = lists["askers"].combine_chunks()
     queries = askers.flatten().field("query").dictionary_encode("encode")
-    numbers = queries.indices.to_numpy()
+    numbers, floors = queries.indices.to_numpy(), np.empty(len(queries.dictionary), np.int64)
+    floors[numbers] = askers.flatten().field("floor").to_numpy()
     asked = askers.value_parent_indices().to_numpy()[np.argsort(numbers, kind="stable")]
     per_query = np.split(asked, offsets_of(np.bincount(numbers)))[1:-1]
-    best, scores = ImpactLists(documents, impacts, offsets).best(per_query, ranking.top)
+    best, scores = ImpactLists(documents, impacts, offsets).best(per_query, ranking.top, floors)
     found = np.nonzero(scores)
     columns = [queries.dictionary.take(found[0]), ids[best[found]], scores[found]]
     return pa.table(columns, ["query", "doc_id", "score"])

@@ -79,22 +79,25 @@ class ImpactLists:
         self._maxima = RangeMaxima(tagged, offsets)
         self.n_scored = 0
 
-    def best(self, queries: Sequence[np.ndarray], count: int) -> tuple[np.ndarray, np.ndarray]:
+    def best(
+        self, queries: Sequence[np.ndarray], count: int, floors: np.ndarray | int = 1
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Return a row of ``count`` documents, and one of their scores, for each array of lists.
 
-        The highest score comes first, then the smallest number. Unfilled places have score 0.
+        The highest score comes first, then the smallest number. A score below its query's floor is
+        not looked for, and unfilled places have score 0.
         """
         documents, scores = np.zeros((2, len(queries), count), np.int64)
+        to_beat = scores + np.reshape(floors, (-1, 1)) - 1
         for members in _of_like_length(queries):
             lists = np.full((len(members), len(queries[members[0]])), len(self._offsets) - 2)
             for row, member in zip(lists, members):
                 row[: len(queries[member])] = queries[member]
-            documents[members], scores[members] = self._best_first(lists, count)
-        return documents, scores
+            documents[members], scores[members] = self._best_first(lists, to_beat[members])
+        return documents, scores * (scores > to_beat)
 
-    def _best_first(self, lists: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        queries = np.arange(len(lists))
-        documents, scores = np.zeros((2, len(lists), count), np.int64)
+    def _best_first(self, lists: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        queries, documents, count = np.arange(len(lists)), np.zeros_like(scores), scores.shape[1]
         whole_lists = self._offsets[lists], self._offsets[lists + 1]
         waiting = self._intervals(queries, np.zeros_like(queries), *whole_lists)
         while True:

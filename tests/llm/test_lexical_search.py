@@ -10,12 +10,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from boxwright.llm import lexical_search
 from boxwright.llm.arrays import offsets_of
 from boxwright.llm.lexical_index import build_index
 from boxwright.llm.lexical_search import Ranking, search, search_index
 from boxwright.llm.range_search import ImpactLists, RangeMaxima
 from tests.llm.corpus import DOCUMENTS, LOWER_CASE, ODD_TEXTS, documents, prose
 from tests.support.compare import assert_same_rows
+from tests.support.events import measured
 from tests.support.made_up import frame
 
 QUERIES = "item_id BIGINT, text STRING"
@@ -78,6 +80,19 @@ def test_the_best_documents_are_those_of_a_full_scan_ties_included(seed, top, le
         assert scores[scores > 0].tolist() == totals[expected].tolist()
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 12))
+def test_a_floor_hides_just_the_scores_below_it(seed, top):
+    chance = np.random.default_rng(seed)
+    lists = impact_lists(chance.integers(0, 4, (8, 100)) * (chance.random((8, 100)) < 0.3))
+    queries = [chance.choice(8, size, replace=False) for size in (1, 2, 3, 8)]
+    floors = chance.integers(1, 9, len(queries))
+    plain, plain_scores = lists.best(queries, top)
+    best, scores = lists.best(queries, top, floors)
+    np.testing.assert_equal(scores, plain_scores * (plain_scores >= floors[:, None]))
+    np.testing.assert_equal(best[scores > 0], plain[scores > 0])
+
+
 def test_most_documents_are_never_scored_even_among_copies():
     chance = np.random.default_rng(0)
     matrix = chance.integers(1, 1000, (4, 60_000)) * (chance.random((4, 60_000)) < 0.3)
@@ -106,6 +121,29 @@ def test_shards_and_blocks_do_not_change_the_ranking(spark):
     assert_same_rows(found.collect(), brute_force(rows, queries, 3, 12, 75))
 
 
+def test_later_waves_find_the_same_ties_and_send_less(spark, monkeypatch):
+    chance, words = random.Random(1), prose(1, 12)
+    texts = [" ".join(chance.choices(words, k=chance.randint(1, 9))) for _ in range(900)]
+    rows = [(doc, chance.choice(texts)) for doc in chance.sample(range(10**9), 3000)]
+    queries = [(item or None, " ".join(chance.sample(words, 2))) for item in range(100)]
+    rows, queries = rows + [(-1, "rare")], queries + [(100, "rare")]
+    index = build_index(frame(rows, DOCUMENTS).repartition(3), shard_postings=250)
+    n_shards = index.where("term IS NULL").count()
+    assert len(lexical_search._waves(n_shards)) == 2
+
+    def ranking_and_bytes():
+        with measured(spark) as work:
+            found = search_index(index, frame(queries, QUERIES)).collect()
+        return found, work.bytes_shuffled
+
+    in_waves, few_bytes = ranking_and_bytes()
+    monkeypatch.setattr(lexical_search, "_FIRST_WAVE", n_shards)
+    at_once, many_bytes = ranking_and_bytes()
+    assert_same_rows(in_waves, brute_force(rows, queries))
+    assert_same_rows(at_once, in_waves)
+    assert few_bytes < 0.8 * many_bytes
+
+
 def test_a_task_with_more_documents_than_a_shard_can_number(spark):
     rows = [(doc, f"w{doc % 7} n{doc}") for doc in range(70_000)]
     queries = [(1, "w3"), (2, "n65535 n65536 n69999")]
