@@ -9,8 +9,8 @@ from boxwright.functions import text
 from boxwright.functions.paths import base_name
 from boxwright.functions.planning import once
 from boxwright.schemas import ANNOTATION_HEADERS, CLASSES, COORDINATES, FLAG_HEADERS, LABEL_HEADERS
-from boxwright.sources.files import as_text, files_like, is_passed_over, path_matches, read_files
-from boxwright.sources.headed_csv import CSV_DIALECT, read_headed_csv
+from boxwright.sources.files import as_text, files_like, is_passed_over, path_matches
+from boxwright.sources.headed_csv import CSV_DIALECT, read_headed_csv, read_in_pieces
 from boxwright.sources.listing import list_folder
 from boxwright.storage import literal_path
 
@@ -46,8 +46,8 @@ def _read_headed_csv(spark: SparkSession, path: str, headers: Mapping[str, str])
 def read_annotation_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``scan_annotations``, for the ``.csv`` files of any size directly in a real folder."""
     shards = list_folder(spark, folder, recursive=False).where(path_matches("*.csv"))
-    # Spark scans no file whose name hides it, so such a one is read whole.
-    boxes = _parse_shards(as_text(read_files(folder, shards.where(is_passed_over()))))
+    # Spark scans no file whose name hides it.
+    boxes = _parse_shards(as_text(read_in_pieces(folder, shards.where(is_passed_over()))))
     if shards.where(~is_passed_over()).isEmpty():
         return boxes
     cells = read_headed_csv(spark, f"{literal_path(folder)}/*.csv", [*ANNOTATION_HEADERS.values()])

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from boxwright.rowwise import map_rows
 from boxwright.runtime import empty_table, task_count
-from boxwright.storage import file_opener, literal_path
+from boxwright.storage import InputFolder, file_opener, literal_path
 
 CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+BYTES_PER_PIECE = 4 << 20
 
 
 def source_path() -> Column:
@@ -63,6 +64,30 @@ def read_headed_csv(
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans, declared)
 
 
+def read_in_pieces(folder: str, files: DataFrame, size: int = BYTES_PER_PIECE) -> DataFrame:
+    """Cut listed files into rows of ``file_data``, each the header and then some whole lines.
+
+    This is for files that Spark will not scan. A piece takes the lines that start within its
+    ``size`` bytes, so every line is in one piece and many tasks share a large file.
+    """
+    source = InputFolder(folder)
+
+    def read_piece(path: str, start: int) -> dict:
+        with io.BufferedReader(source.open(path)) as file:
+            header = file.readline()
+            if start > len(header):
+                file.seek(start - 1)
+                file.readline()
+            left = start + size - file.tell()
+            lines = file.read(left - 1) + file.readline() if left > 0 else b""
+        return {"file_data": header + lines}
+
+    starts = f"explode(sequence(0L, n_bytes - 1, {size}L)) AS start"
+    pieces = files.where("n_bytes > 0").selectExpr("file_path", starts)
+    dealt, fields = pieces.repartition(task_count(files.sparkSession)), "file_data BINARY"
+    return map_rows(dealt, lambda: nullcontext(read_piece), dealt.columns, fields, drop=["start"])
+
+
 def _headers(spark: SparkSession, path: str) -> DataFrame:
     """Return each file's ``path``, and the cells of its first line unless that is blank."""
     files = spark.read.format("binaryFile").load(path).select("path")
