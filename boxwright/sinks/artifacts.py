@@ -43,12 +43,12 @@ class ArtifactStore:
         self.table.append(new)
 
     def read(self, model_name: str, run_id: str, artifact_path: str) -> bytes:
-        """Return the content of one artifact."""
+        """Return the content of one artifact, unless it has been damaged in the store."""
         found = self.table.read()
         for name, value in zip(ARTIFACT_KEY, (model_name, run_id, artifact_path)):
             found = found.where(F.col(name) == value)
-        for (path,) in found.select(_object_path()).take(1):
-            return b"".join(InputFolder(self._objects).chunks(path))
+        for path, sha256 in found.select(_object_path(), "sha256").take(1):
+            return b"".join(_checked_chunks(InputFolder(self._objects), path, sha256))
         raise FileNotFoundError(f"{model_name}/{run_id}/{artifact_path} is not archived")
 
     def restore(self, folder: str, which: Column | str = "true") -> None:
@@ -87,24 +87,25 @@ def _digests(files: DataFrame, folder: str, algorithm: str) -> DataFrame:
     return map_rows(dealt, lambda: nullcontext(digest), ["source"], f"{fields}, n_bytes BIGINT")
 
 
+def _checked_chunks(folder: InputFolder, path: str, sha256: str) -> Iterator[bytes]:
+    summed = hashlib.sha256()
+    for chunk in folder.chunks(path):
+        summed.update(chunk)
+        yield chunk
+    if summed.hexdigest() != sha256:
+        raise OSError(f"{path} has changed since its digest was taken")
+
+
 def _copy(files: DataFrame, source_folder: str, target_folder: str) -> None:
     """Copy each ``source`` to its ``target`` unless that exists, checking its ``sha256``."""
     sources, present = InputFolder(source_folder), InputFolder(target_folder)
     targets = OutputFolder(target_folder)
 
-    def checked_chunks(source: str, sha256: str) -> Iterator[bytes]:
-        summed = hashlib.sha256()
-        for chunk in sources.chunks(source):
-            summed.update(chunk)
-            yield chunk
-        if summed.hexdigest() != sha256:
-            raise OSError(f"{source} has changed since its digest was taken")
-
     @contextmanager
     def open_task() -> Iterator[RowFunction]:
         def copy(source: str, target: str, sha256: str) -> dict:
             if not present.has(target):
-                write(target, checked_chunks(source, sha256))
+                write(target, _checked_chunks(sources, source, sha256))
             return {}
 
         with targets.writer() as write:
