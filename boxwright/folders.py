@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators.runs import artifact_catalog
-from boxwright.plans.loading import DatasetStore, replay_parked
+from boxwright.plans.crawl import CrawlStore, replay_parked_media
+from boxwright.plans.loading import DatasetStore, replay_parked, unload_images
 from boxwright.queries.inputs import open_weights_file
 from boxwright.runtime import empty_table, releases_scratch
 from boxwright.schemas import TABLES
@@ -14,8 +15,9 @@ from boxwright.sinks.tables import write_with_quarantine
 from boxwright.sources.annotations import read_annotation_shards, read_labels_csv
 from boxwright.sources.files import scan_media_files
 from boxwright.sources.listing import list_folder
+from boxwright.sources.manifests import manifest_ids, read_manifest
 from boxwright.sources.runs import list_run_files, path_in_run_folders
-from boxwright.streaming.uploads import catch_up_with_folder
+from boxwright.streaming.uploads import answer_missed_files, catch_up_with_folder
 
 
 @releases_scratch
@@ -67,13 +69,61 @@ def serve_upload_folder(
 
     ``model`` is a weights file and ``labels`` a label CSV, whose boxes spare their pictures the
     model. Returns the answer log, a row per file.
-    Settings: ``min_confidence``, ``bytes_per_batch``, ``identity``.
+    Settings: ``min_confidence``, ``bytes_per_batch``, ``identity``, ``decoders``.
     """
+    return catch_up_with_folder(folder, *_serving_parts(spark, labels, model), output, **settings)
+
+
+@releases_scratch
+def answer_missed_uploads(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    model: str | ModelLoader,
+    labels: str | DataFrame | None = None,
+    **settings,
+) -> DataFrame:
+    """Like ``serve_upload_folder``, and look again at every picture file that has no answer.
+
+    This mends what was met half written or before its decoder was installed. No file is answered
+    or logged twice.
+    Settings: those of that job, and ``with_hidden`` for names that start with ``.`` or ``_``.
+    """
+    return answer_missed_files(folder, *_serving_parts(spark, labels, model), output, **settings)
+
+
+def _serving_parts(
+    spark: SparkSession, labels: str | DataFrame | None, model: str | ModelLoader
+) -> tuple[DataFrame, ModelLoader]:
     if not isinstance(labels, DataFrame):
         unlabelled = empty_table(spark, TABLES["vehicle_labels"])
         labels = read_labels_csv(spark, labels) if labels else unlabelled
-    load_model = model if callable(model) else open_weights_file(model)
-    return catch_up_with_folder(folder, labels, load_model, output, **settings)
+    return labels, model if callable(model) else open_weights_file(model)
+
+
+@releases_scratch
+def compact_store(spark: SparkSession, folder: str, output: str, **layout) -> DataFrame:
+    """Copy the stores in a folder to a new one, as one load each and without replaced pictures.
+
+    A lookup opens a file per load, so do this once many have piled up, and load into ``output``
+    from then on. Returns each table's loads and rows before, and its rows after.
+    Settings: ``rows_per_bucket``.
+    """
+    return DatasetStore(spark, folder, **layout).compact(output)
+
+
+@releases_scratch
+def unload_listed_images(
+    spark: SparkSession, folder: str, output: str, manifest: str | DataFrame
+) -> DataFrame:
+    """Write the stored pictures that a manifest lists as files, and their labels as one CSV.
+
+    Only those images' buckets are read, so a few come out of a very large store quickly. Ids that
+    the store lacks are reported. Returns the label file as read back.
+    """
+    if not isinstance(manifest, DataFrame):
+        manifest = manifest_ids(read_manifest(spark, manifest))
+    return unload_images(DatasetStore(spark, folder), manifest, output)
 
 
 @releases_scratch
@@ -87,3 +137,13 @@ def replay_parked_pictures(
     """
     boxes = read_labels_csv(spark, labels) if labels else None
     return replay_parked(DatasetStore(spark, folder), labels=boxes, **settings)
+
+
+@releases_scratch
+def replay_parked_downloads(spark: SparkSession, folder: str, **settings) -> DataFrame:
+    """Fill the gaps of a crawl store with the downloads it has parked, now that they decode.
+
+    Nothing is requested again. Returns all pictures ever parked.
+    Settings: ``decoders``, and the ``size`` and ``encoder`` of the crawl.
+    """
+    return replay_parked_media(CrawlStore(spark, folder), **settings)

@@ -105,14 +105,18 @@ def _decoded_batches(
 
 
 def check_pictures(
-    pictures: DataFrame, keep_data: bool = False, save: FileTarget | None = None
+    pictures: DataFrame,
+    keep_data: bool = False,
+    save: FileTarget | None = None,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Decode each picture completely, to learn its size or why it is unreadable."""
 
     def step(pixels: np.ndarray) -> dict:
         return {}
 
-    return map_pictures(pictures, lambda: step, keep=["image_data"] if keep_data else [], save=save)
+    keep = ["image_data"] if keep_data else []
+    return map_pictures(pictures, lambda: step, keep=keep, save=save, decoders=decoders)
 
 
 def readable(checked: DataFrame) -> DataFrame:
@@ -130,13 +134,19 @@ def pixel_digest(pixels: np.ndarray) -> str:
     return hashlib.md5(pixels.tobytes(), usedforsecurity=False).hexdigest()
 
 
-def fingerprint_pictures(pictures: DataFrame, save: FileTarget | None = None) -> DataFrame:
+def fingerprint_pictures(
+    pictures: DataFrame,
+    keep_data: bool = False,
+    save: FileTarget | None = None,
+    decoders: Decoders | None = None,
+) -> DataFrame:
     """Like ``check_pictures``, adding ``pixel_md5``."""
 
     def step(pixels: np.ndarray) -> dict:
         return {"pixel_md5": pixel_digest(pixels)}
 
-    return map_pictures(pictures, lambda: step, "pixel_md5 STRING", save=save)
+    keep, fields = ["image_data"] if keep_data else [], "pixel_md5 STRING"
+    return map_pictures(pictures, lambda: step, fields, keep=keep, save=save, decoders=decoders)
 
 
 def decode_pictures(pictures: DataFrame) -> DataFrame:

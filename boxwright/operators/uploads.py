@@ -10,7 +10,7 @@ from boxwright.functions.boxes import has_coordinates, normalized_edges, pixel_c
 from boxwright.functions.classes import MIN_CONFIDENCE
 from boxwright.functions.paths import PICTURE_EXTENSIONS, has_extension, stem
 from boxwright.imaging.batching import PICTURES_PER_CALL, detect_all
-from boxwright.imaging.codec import encode_png
+from boxwright.imaging.codec import Decoders, encode_png
 from boxwright.imaging.detector import Detection, ModelLoader
 from boxwright.operators.detection import DETECTIONS
 from boxwright.operators.drawing import detection_marks, paint_masked
@@ -33,7 +33,10 @@ def as_requests(uploads: DataFrame) -> DataFrame:
 
 
 def score_uploads(
-    requests: DataFrame, load_model: ModelLoader, save: FileTarget | None = None
+    requests: DataFrame,
+    load_model: ModelLoader,
+    save: FileTarget | None = None,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Decode each request once, and show the model those that are not flagged ``is_known``.
 
@@ -67,9 +70,8 @@ def score_uploads(
     request = F.struct("is_known", threshold, "selected_objects", *drawing)
     packed = requests.withColumn("request", request).drop("selected_objects", *drawing)
     fields = f"{DETECTIONS}, masked_md5 STRING"
-    return map_pictures(
-        packed, lambda: step, fields, ["request"], save=save, batch_size=PICTURES_PER_CALL
-    )
+    settings = {"save": save, "batch_size": PICTURES_PER_CALL, "decoders": decoders}
+    return map_pictures(packed, lambda: step, fields, ["request"], **settings)
 
 
 def predicted_boxes(scored: DataFrame) -> DataFrame:

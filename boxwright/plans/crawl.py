@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from boxwright.counting import RunCounts, materialize_counted
 from boxwright.functions.paths import download_name, file_name, frame_name, in_folder, video_name
-from boxwright.imaging.codec import encode_png
+from boxwright.imaging.codec import Decoders, encode_png
 from boxwright.operators.fetching import (
     DOWNLOADS_PER_SEARCH,
     Fetcher,
@@ -45,6 +45,7 @@ from boxwright.runtime import (
 )
 from boxwright.sinks.buckets import Bucketing
 from boxwright.sinks.files import save_files
+from boxwright.sinks.parking import N_PARKED, DeadLetters
 from boxwright.sinks.stores import KeyedStore, Store
 from boxwright.sinks.tables import write_report, write_table
 from boxwright.sources.files import read_files, video_files
@@ -79,6 +80,37 @@ _MEDIA_COUNTERS = {
     "skipped": "media = 'videos' AND outcome != 'ok'",
     "frames": "media = 'videos' AND error IS NULL",
 }
+_CLAIMS = """
+    ticket STRING, query_text STRING, image_id STRING, searched_at TIMESTAMP_NTZ, search_id BIGINT
+"""
+
+
+class CrawlStore:
+    """The crawled ``images`` in a folder, and the dead ``letters`` among the downloads.
+
+    A parked picture's bytes are kept once, and ``claims`` has the keys that it was offered under.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        picture = "media STRING, origin STRING, frame_no INT"
+        self.images = KeyedStore(spark, f"{folder}/images", CRAWLED_MEDIA, Bucketing(CRAWL_KEY))
+        self.letters = DeadLetters(spark, folder, picture, _PICTURE)
+        self.claims = Store(spark, f"{folder}/claims", _CLAIMS)
+
+    def park(self, media: DataFrame, hits: DataFrame) -> None:
+        """Park the checked media that lack a decoder. Claims go first, so none waits without."""
+        letters, key = self.letters.among(media), [*CRAWL_KEY, "ticket"]
+        offers = _offers(hits, letters.select(*_PICTURE, "ticket"))
+        self.claims.insert_new(materialize(first_by(offers, key, _SEARCH_ORDER)), key)
+        self.letters.park(letters)
+
+
+def _offers(hits: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Pair hits with their pictures, each under the ``image_id`` that its position gives it."""
+    name = F.when(F.expr("media = 'images'"), download_name("hit_no")).otherwise(
+        frame_name(video_name("hit_no"), "frame_no")
+    )
+    return hits.join(pictures, _SOURCE).withColumn("image_id", name)
 
 
 def _image_hits(hits: DataFrame) -> DataFrame:
@@ -250,38 +282,63 @@ def crawl_and_store_media(
     n_videos: int = VIDEOS_PER_SEARCH,
     size: tuple[int, int] = CRAWL_SIZE,
     encoder: Encoder = encode_png,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Insert the readable downloads and ``key_frames`` of the searches, resized, into a store.
 
     Pictures are keyed by query and positional file name. The earliest search wins and a stored
-    key is never replaced, so only winners are resized. What each stage kept and lost is counted on
-    the way, for the run's report. Returns the store without its bytes.
+    key is never replaced, so only winners are resized. One that lacks a decoder is parked for
+    ``replay_parked_media``. What each stage kept and lost is counted on the way, for the run's
+    report. Returns the store without its bytes.
     """
     spark, counts = searches.sparkSession, RunCounts()
-    store = KeyedStore(spark, f"{folder}/images", CRAWLED_MEDIA, Bucketing(CRAWL_KEY))
+    store = CrawlStore(spark, folder)
     hits = materialize(_attempts(parse_searches(searches), n_downloads, n_videos))
-    checked = check_pictures(_media(hits, fetch, frames), keep_data=True)
+    checked = check_pictures(_media(hits, fetch, frames), keep_data=True, decoders=decoders)
     sums = {name: f"sum(IF({test}, n_hits, 0))" for name, test in _MEDIA_COUNTERS.items()}
-    media = materialize(counts.watch(checked, **sums))
+    media = materialize(counts.watch(checked, parked=N_PARKED, **sums))
 
     def insert() -> None:
-        name = F.when(F.expr("media = 'images'"), download_name("hit_no")).otherwise(
-            frame_name(video_name("hit_no"), "frame_no")
-        )
-        offers = hits.join(readable(media).select(*_PICTURE), _SOURCE).withColumn("image_id", name)
-        holders = store.matching(offers).selectExpr(*CRAWL_KEY, "search_id AS holder")
+        offers = _offers(hits, readable(media).select(*_PICTURE))
+        holders = store.images.matching(offers).selectExpr(*CRAWL_KEY, "search_id AS holder")
         firsts = first_by(offers, CRAWL_KEY, _SEARCH_ORDER).join(holders, CRAWL_KEY, "left")
         # An offer that an earlier attempt has stored still counts as stored.
         stored = "count_if(coalesce(holder, search_id) = search_id)"
         others = {"ignored": f"sum(n_rows) - {stored}", "new": "count_if(holder IS NULL)"}
         firsts = materialize(counts.watch(firsts, stored=stored, **others))
         pictures = _with_takers(media, firsts.where("holder IS NULL"), [*CRAWL_KEY, "search_id"])
-        resized = resize_pictures(pictures, size, encoder)
-        store.append(resized.select("*", F.inline("takers")), counts["new"])
+        resized = resize_pictures(pictures, size, encoder, decoders)
+        store.images.append(resized.select("*", F.inline("takers")), counts["new"])
 
     concurrently(spark, insert, lambda: _report_failures(media, folder))
+    if counts["parked"]:
+        store.park(media, hits)
     counts.write(folder, "crawl", *_MEDIA_COUNTERS, "stored", "ignored")
-    return store.read().drop("image_data")
+    return store.images.read().drop("image_data")
+
+
+def replay_parked_media(
+    store: CrawlStore,
+    decoders: Decoders | None = None,
+    size: tuple[int, int] = CRAWL_SIZE,
+    encoder: Encoder = encode_png,
+) -> DataFrame:
+    """Decode what crawls have parked, without a new request; see ``DeadLetters.replay``.
+
+    Like a later crawl, it only fills gaps: each key that the store lacks goes to the earliest
+    search with a recovered picture for it.
+    """
+
+    def keep(recovered: DataFrame) -> None:
+        offers = store.claims.read().join(recovered, "ticket", "left_semi")
+        firsts = materialize(first_by(offers, CRAWL_KEY, [*_SEARCH_ORDER, "ticket"]))
+        takers, n_takers = materialize_counted(store.images.unknown(firsts))
+        if n_takers:
+            uses = materialize(takers.groupBy("ticket").agg(F.count("*").alias("n_uses")))
+            sides = takers.join(uses, "ticket"), recovered.join(uses, "ticket")
+            store.images.append(salted_join(*sides, ["ticket"], "n_uses"), n_takers)
+
+    return store.letters.replay(lambda media: resize_pictures(media, size, encoder, decoders), keep)
 
 
 def _with_takers(media: DataFrame, takers: DataFrame, columns: list[str]) -> DataFrame:

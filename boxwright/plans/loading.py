@@ -6,6 +6,7 @@ installed decodes its format. Parked files wait, with their bytes, for a replay
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,11 +35,12 @@ from boxwright.operators.skew import (
 )
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
 from boxwright.runtime import broadcast_if_small, concurrently, materialize
-from boxwright.schemas import STORED_IMAGES, STORED_LABELS
-from boxwright.sinks.buckets import ROWS_PER_BUCKET, Bucketing
+from boxwright.schemas import LABEL_COLUMNS, STORED_IMAGES, STORED_LABELS
+from boxwright.sinks.buckets import ROWS_PER_BUCKET, SHORT_ROWS_PER_BUCKET, Bucketing
+from boxwright.sinks.parking import N_PARKED, DeadLetters
 from boxwright.sinks.stores import ImageStore, KeyedStore, Store
 from boxwright.sinks.tables import write_labels_csv, write_report
-from boxwright.storage import FileTarget, claim_folder
+from boxwright.storage import FileTarget, claim_folder, full_path
 
 CRAWLED_IMAGES = f"{STORED_IMAGES}, file_path STRING, width INT, height INT"
 # ``source_md5`` stands for the file that a picture was made from, and for how it was made.
@@ -49,19 +51,14 @@ _LOAD_DETAILS = """
 """
 _SOURCE = ["image_id", "source_md5"]
 _OFFER = ["offered_in", "file_path"]
-# A ``ticket`` stands for a path with certain bytes. A file ``is_outranked`` if a readable one with
-# a greater path came with it.
-_PARKED = f"""
-    ticket STRING, file_path STRING, {STORED_IMAGES}, data_md5 STRING, reason STRING,
-    offered_in BIGINT, is_outranked BOOLEAN
-"""
-_REPLAYED = "ticket STRING, outcome STRING, error STRING, pixel_md5 STRING"
+# A parked file ``is_outranked`` if a readable one with a greater path came with it.
+_PARKED = "file_path STRING, image_id STRING, offered_in BIGINT, is_outranked BOOLEAN"
 
 
 class DatasetStore:
     """The image store and the label store in one folder, optionally starting from given rows.
 
-    Beside them lie the dead-letter table ``parked``, and the verdicts on the ``replayed`` files.
+    Beside them lie the dead ``letters`` of the loads.
     """
 
     def __init__(
@@ -72,16 +69,45 @@ class DatasetStore:
         labels: DataFrame | None = None,
         rows_per_bucket: int = ROWS_PER_BUCKET,
     ):
-        self.folder = folder
+        self.folder, by_image = folder, Bucketing(["image_id"], SHORT_ROWS_PER_BUCKET)
         self.images = ImageStore(spark, f"{folder}/images", images, _LOAD_DETAILS, rows_per_bucket)
-        self.labels = Store(spark, f"{folder}/labels", STORED_LABELS, labels)
-        self.parked = Store(spark, f"{folder}/parked", _PARKED)
-        self.replayed = Store(spark, f"{folder}/replayed", _REPLAYED)
-
-    def parked_files(self) -> DataFrame:
-        """Return all files ever parked, without bytes; a waiting one has the ``outcome`` parked."""
-        files = self.parked.read().drop("image_data")
-        return files.join(self.replayed.read(), "ticket", "left").fillna("parked", ["outcome"])
+        self.labels = KeyedStore(spark, f"{folder}/labels", STORED_LABELS, by_image, labels)
+        self.letters = DeadLetters(spark, folder, _PARKED, ["file_path"])
+
+    def require_loaded(self) -> None:
+        """Refuse a folder that no load has filled, since it would pass for an empty store."""
+        if not self.images.loads():
+            raise FileNotFoundError(f"nothing has been loaded into {self.folder}")
+
+    def compact(self, folder: str) -> DataFrame:
+        """Copy every table's current rows into a single load in a new folder; this one stays.
+
+        Label ids and waiting files carry over, and a copy that was stopped goes on. Returns each
+        ``table`` with its ``n_loads`` and ``n_rows``, and ``n_kept`` of them in the copy.
+        """
+        self.require_loaded()
+        tables = {name: table for name, table in self._tables().items() if table.loads()}
+        state = {name: table.next_load() for name, table in tables.items()}
+        claim_folder(folder, "compact_store", source=full_path(self.folder), loads=state)
+        copies, summaries = DatasetStore(self.images.spark, folder)._tables(), []
+        for name, table in tables.items():
+            if not copies[name].loads():
+                table.compact(copies[name].path)
+            before = table.read_loads(table.loads()).selectExpr("false AS is_kept")
+            summaries.append(
+                before.union(copies[name].read().selectExpr("true")).selectExpr(
+                    f"'{name}' AS table",
+                    f"{len(table.loads())} AS n_loads",
+                    "count_if(NOT is_kept) AS n_rows",
+                    "count_if(is_kept) AS n_kept",
+                )
+            )
+        return reduce(DataFrame.union, summaries)
+
+    def _tables(self) -> dict[str, Store]:
+        # The images come last, so that an unfinished copy does not count as loaded.
+        letters = {"parked": self.letters.parked, "replayed": self.letters.replayed}
+        return {**letters, "labels": self.labels, "images": self.images}
 
 
 def upsert_images(pictures: DataFrame, store: ImageStore) -> DataFrame:
@@ -103,13 +129,26 @@ def _actions(before: DataFrame, loaded: DataFrame) -> DataFrame:
     return merged.selectExpr("*", f"{action} AS action").drop("was_stored")
 
 
-def append_labels(labels: DataFrame, images: DataFrame, store: Store) -> None:
+def append_labels(labels: DataFrame, images: DataFrame, store: KeyedStore) -> None:
     """Append, under new ids, the labels of the given images that the store does not hold yet."""
-    _append_surplus(label_surplus(labels, store.read(), images), store)
+    counts = RunCounts()
+    _append_surplus(_surplus(labels, images, store, counts), store, counts)
+
+
+def _surplus(
+    labels: DataFrame, images: DataFrame, store: KeyedStore, counts: RunCounts
+) -> DataFrame:
+    """Compare the images' labels with the stored ones, reading only the buckets of those images."""
+    held = store.matching(materialize(labels_of(labels, images))) if store.loads() else store.read()
+    # All of them are counted, also those that an earlier attempt has appended.
+    sums = {"labels": "sum(n_incoming)", "new_labels": "sum(greatest(surplus, 0))"}
+    return materialize(counts.watch(label_surplus(labels, held, images), **sums))
 
 
-def _append_surplus(surplus: DataFrame, store: Store) -> None:
-    store.append(store.with_new_ids(repeat_rows(surplus, "surplus")))
+def _append_surplus(surplus: DataFrame, store: KeyedStore, counts: RunCounts) -> None:
+    # Ids are given before the shuffle to the buckets, so a task that is run again must repeat them.
+    rows = repeat_rows(surplus, "surplus").sortWithinPartitions(*LABEL_COLUMNS)
+    store.append(store.with_new_ids(rows), counts["new_labels"])
 
 
 def load_image_store(
@@ -129,10 +168,10 @@ def load_image_store(
     """
     before, counts = store.images.read(), RunCounts()
     _, loaded, writes = _prepare_load(pictures, store, size, encoder, decoders, counts, has_twins)
-    # All labels of the loaded images are counted, also those that an earlier attempt has appended.
-    due = counts.watch(label_surplus(labels, store.labels.read(), loaded), labels="sum(n_incoming)")
-    surplus, *_ = concurrently(pictures.sparkSession, lambda: materialize(due), *writes)
-    _append_surplus(surplus, store.labels)
+    surplus, *_ = concurrently(
+        pictures.sparkSession, lambda: _surplus(labels, loaded, store.labels, counts), *writes
+    )
+    _append_surplus(surplus, store.labels, counts)
     counts.write(store.folder, "load", "unreadable", "stored", "labels")
     added = surplus.where("surplus > 0").groupBy("image_id").agg(F.sum("surplus").alias("n_added"))
     held = store.labels.read().groupBy("image_id").agg(F.count("*").alias("n_labels"))
@@ -201,7 +240,7 @@ def _prepare_load(
     twins = broadcast_if_small(greatest.where(f"{has_twins} AND `count(1)` > 1"))
     files = _against(twins, files).selectExpr("*", "IF(is_outranked, image_data, NULL) AS spare")
     files = files.withColumn("offered_in", F.lit(load))
-    problems = {"unreadable": "count(error)", "parked": f"count_if({LACKS_DECODER})"}
+    problems = {"unreadable": "count(error)", "parked": N_PARKED}
     resized = resize_pictures(files, size, encoder, decoders, skip="is_outranked")
     resized = materialize(counts.watch(resized, resized="count(width)", **problems))
     judged = resized.drop("image_data", "spare").unionByName(unchanged, allowMissingColumns=True)
@@ -219,10 +258,7 @@ def _prepare_load(
         store.images.upsert(rows, counts["resized"])
 
     def park() -> None:
-        ticket = F.sha2(F.concat("data_md5", "file_path"), 256)
-        waiting = resized.where(LACKS_DECODER).withColumn("data_md5", F.md5("image_data"))
-        waiting = waiting.withColumns({"ticket": ticket, "reason": F.col("error")})
-        store.parked.insert_new(_against(winners, waiting), ["ticket"])
+        store.letters.park(_against(winners, store.letters.among(resized)))
 
     def report() -> None:
         write_report(unreadable(resized, "file_path"), store.folder, "unreadable_files")
@@ -237,38 +273,32 @@ def replay_parked(
     size: tuple[int, int] = TRAINING_SIZE,
     encoder: Encoder = encode_png,
 ) -> DataFrame:
-    """Decode the waiting files of the dead-letter table, and return its ``parked_files``.
+    """Decode the waiting files of the dead-letter table; see ``DeadLetters.replay``.
+
+    A recovered file is stored, with its image's ``labels``, if it would be the image's picture by
+    now had its load been able to read it. Nothing is stored twice after a stop.
+    """
 
-    A file is ``recovered``, or ``rejected_on_replay`` and reported, or still lacks a decoder and
-    stays parked. A recovered one is stored, with its image's ``labels``, if it would be the
-    image's picture by now had its load been able to read it. Verdicts are written last, and
-    nothing is stored twice if a stop comes before them.
+    def keep(recovered: DataFrame) -> None:
+        contenders = recovered.where("NOT is_outranked").select("image_id", "ticket", *_OFFER)
+        held = store.images.describe(contenders).select("image_id", F.struct(*_OFFER).alias("held"))
+        latest = last_by(contenders, ["image_id"], _OFFER).join(held, "image_id", "left")
+        is_later = F.isnull("held") | (F.struct(*_OFFER) > F.col("held"))
+        winners, n_winners = materialize_counted(latest.where(is_later))
+        if n_winners:
+            store.images.upsert(exactly_among(recovered, winners, "ticket"), n_winners)
+        if labels is not None:
+            append_labels(labels, recovered, store.labels)
+
+    return store.letters.replay(lambda files: resize_pictures(files, size, encoder, decoders), keep)
+
+
+def unload_image_store(images: DataFrame, labels: DataFrame, output: str, **claim) -> DataFrame:
+    """Write each readable stored picture to ``data/`` and their labels to ``labels.csv``.
+
+    The folder is refused if it was filled under another ``claim``, such as another selection.
     """
-    waiting = store.parked_files().where("outcome = 'parked'").select("ticket")
-    files = exactly_among(store.parked.read(), materialize(waiting), "ticket")
-    files = files.select("*", _source_digest(size, encoder))
-    resized = resize_pictures(files, size, encoder, decoders)
-    settled = materialize(resized.where(f"{LACKS_DECODER} IS NOT TRUE"))
-
-    contenders = readable(settled).where("NOT is_outranked").select("image_id", "ticket", *_OFFER)
-    held = store.images.describe(contenders).select("image_id", F.struct(*_OFFER).alias("held"))
-    latest = last_by(contenders, ["image_id"], _OFFER).join(held, "image_id", "left")
-    is_later = F.isnull("held") | (F.struct(*_OFFER) > F.col("held"))
-    winners, n_winners = materialize_counted(latest.where(is_later))
-    if n_winners:
-        store.images.upsert(exactly_among(settled, winners, "ticket"), n_winners)
-    if labels is not None:
-        append_labels(labels, readable(settled), store.labels)
-
-    outcome = F.expr("IF(error IS NULL, 'recovered', 'rejected_on_replay')")
-    store.replayed.append(settled.withColumn("outcome", outcome))
-    write_report(unreadable(store.parked_files(), "file_path"), store.folder, "rejected_on_replay")
-    return store.parked_files()
-
-
-def unload_image_store(images: DataFrame, labels: DataFrame, output: str) -> DataFrame:
-    """Write each readable stored picture to ``data/`` and their labels to ``labels.csv``."""
-    claim_folder(output, "unload_image_store")
+    claim_folder(output, "unload_image_store", **claim)
     target = FileTarget(output, in_folder(PICTURE_FOLDER, file_name("image_id", "jpg")))
     written = materialize(check_pictures(images.select("image_id", "image_data"), save=target))
     unloaded, _ = concurrently(
@@ -279,12 +309,24 @@ def unload_image_store(images: DataFrame, labels: DataFrame, output: str) -> Dat
     return unloaded
 
 
+def unload_images(store: DatasetStore, images: DataFrame, output: str) -> DataFrame:
+    """Like ``unload_image_store`` for some images; those that the store lacks are reported."""
+    store.require_loaded()
+    counts, wanted = RunCounts(), images.select("image_id").distinct()
+    wanted = materialize(counts.watch(wanted, digest="bit_xor(xxhash64(image_id))"))
+    found = store.images.pictures_of(wanted), store.labels.matching(wanted)
+    unloaded = unload_image_store(*found, output, selection=counts["digest"])
+    write_report(store.images.unknown(wanted), output, "unknown_images")
+    return unloaded
+
+
 def insert_new_images(
     pictures: DataFrame,
     folder: str,
     size: tuple[int, int] = CRAWL_SIZE,
     encoder: Encoder = encode_png,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    decoders: Decoders | None = None,
 ) -> DataFrame:
     """Store the earliest readable picture of each file name that the store does not know yet.
 
@@ -294,7 +336,8 @@ def insert_new_images(
     spark = pictures.sparkSession
     bucketing = Bucketing(["image_id"], rows_per_bucket)
     store = KeyedStore(spark, f"{folder}/images", CRAWLED_IMAGES, bucketing)
-    checked = materialize(check_pictures(pictures.select("file_path", "modified_at", "image_data")))
+    files = pictures.select("file_path", "modified_at", "image_data")
+    checked = materialize(check_pictures(files, decoders=decoders))
     offers = readable(checked).select(
         "file_path", "modified_at", base_name("file_path").alias("image_id")
     )
@@ -304,7 +347,7 @@ def insert_new_images(
         winners, n_winners = materialize_counted(firsts.select("file_path"))
         chosen = exactly_among(pictures.select("file_path", "image_data"), winners, "file_path")
         named = chosen.withColumn("image_id", base_name("file_path"))
-        store.append(resize_pictures(named, size, encoder), n_winners)
+        store.append(resize_pictures(named, size, encoder, decoders), n_winners)
 
     concurrently(
         spark,

@@ -268,8 +268,8 @@ def crawl_and_store_media(
     """Insert the searches' readable downloads and frames, resized, into the crawl store.
 
     The key is the query and a positional file name, so repeating a search only fills the gaps that
-    earlier ones left.
-    Settings: ``n_downloads``, ``n_videos``, ``size``, ``encoder``.
+    earlier ones left. A picture that lacks a decoder is parked for ``replay_parked_downloads``.
+    Settings: ``n_downloads``, ``n_videos``, ``size``, ``encoder``, ``decoders``.
     """
     return crawl.crawl_and_store_media(
         *_searches_and_fetcher(spark, data_dir, fetch),

@@ -64,8 +64,7 @@ class Inputs:
         if store is None:
             return self.stored_images(), self._table("stored_labels")
         loaded = DatasetStore(self.spark, store)
-        if not loaded.images.loads():
-            raise FileNotFoundError(f"nothing has been loaded into {store}")
+        loaded.require_loaded()
         return loaded.images.read(), loaded.labels.read()
 
     def objects(self, folder: str | None) -> ObjectStore:

@@ -84,7 +84,7 @@ def insert_new_images(
 
     Crawls reuse names such as ``image_1.png``; the earliest readable file wins, and ``n_ignored``
     shows how many that hides.
-    Settings: ``size``, ``encoder``, ``rows_per_bucket``.
+    Settings: ``size``, ``encoder``, ``decoders``, ``rows_per_bucket``.
     """
     pictures = crawled_pictures(read_spread(spark, data_dir, "image_files"), folder)
     output = output or new_folder(spark, "insert_new_images")

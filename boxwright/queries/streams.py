@@ -48,18 +48,19 @@ def stream_upload_feedback(
 
 @releases_scratch
 def stream_image_store(
-    spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data"
+    spark: SparkSession, data_dir: str, output: str | None = None, folder: str = "data", **settings
 ) -> DataFrame:
     """Keep the image store current as files land in a folder; the newest readable one wins.
 
     Bytes are stored as they are. Returns each image with the file that it came from, or null if it
-    is still the initial picture.
+    is still the initial picture. A file that lacks a decoder is parked until a call has it.
+    Settings: ``decoders``.
     """
     output = output or new_folder(spark, "stream_image_store")
     initial = Inputs(spark, data_dir).initial("stored_images")
     store = stores.live_image_store(spark, output, initial)
     pictures = downloaded_pictures(stream_table(spark, data_dir, "image_files"), folder)
-    stores.stream_image_store(pictures, store, output).awaitTermination()
+    stores.stream_image_store(pictures, store, output, **settings).awaitTermination()
     return store.read().select("image_id", "file_path", "data_md5")
 
 
@@ -69,17 +70,20 @@ def stream_search_downloads(
     data_dir: str,
     output: str | None = None,
     fetch: Fetcher | str = "recorded",
+    **settings,
 ) -> DataFrame:
     """Download the hits of image searches as they arrive, storing each URL once.
 
     Only the first hits of a search are tried, and only readable pictures are kept. Returns the
-    store without its bytes.
+    store without its bytes. A picture that lacks a decoder is parked until a call has it.
+    Settings: ``limit``, ``decoders``.
     """
     output = output or new_folder(spark, "stream_search_downloads")
     stores.stream_search_downloads(
         stream_table(spark, data_dir, "search_responses"),
         Inputs(spark, data_dir).fetcher(fetch),
         output,
+        **settings,
     ).awaitTermination()
     return stores.download_store(spark, output).read().drop("image_data")
 

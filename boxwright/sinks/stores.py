@@ -22,7 +22,7 @@ from boxwright.sinks.buckets import (
     BucketedTable,
     Bucketing,
 )
-from boxwright.sinks.tables import write_table
+from boxwright.sinks.tables import SHELF, write_table
 from boxwright.storage import exists, list_names, locate
 
 _TABLES_PER_SIZE = 8
@@ -86,11 +86,13 @@ class Store:
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """Give each row a unique ``id`` above every stored one. The ids have gaps."""
-        # Only the loads that have come since the last call are read.
+        # Ids rise from load to load, so only the last new one that has any rows is read.
         loads = self.loads()
-        unseen = self.read_loads(loads[self._loads_seen :]) if loads else self._initial
-        if unseen is not self._empty:
-            self._last_id = max(self._last_id, unseen.agg(F.max("id")).first()[0] or 0)
+        unseen = (self.read_loads([load]) for load in reversed(loads[self._loads_seen :]))
+        for added in unseen if loads or self._initial is self._empty else [self._initial]:
+            if (highest := added.agg(F.max("id")).first()[0]) is not None:
+                self._last_id = max(self._last_id, highest)
+                break
         self._loads_seen = len(loads)
         return rows.withColumn("id", F.monotonically_increasing_id() + (self._last_id + 1))
 
@@ -108,6 +110,17 @@ class Store:
         """Write one load by number, such as a stream's batch id, and return its rows."""
         return write_table(self._conform(rows), f"{self.path}/load={load}")
 
+    def compact(self, path: str) -> None:
+        """Copy the current rows into a single load of a new store, or finish such a copy."""
+        load = self.next_load()
+        others = set(list_names(path)) - {f"load={load}", SHELF}
+        if others or exists(f"{path}/load={load}/_SUCCESS"):
+            raise FileExistsError(f"{path} is not empty")
+        self._copy_to(path, load)
+
+    def _copy_to(self, path: str, load: int) -> None:
+        write_table(self.read(), f"{path}/load={load}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*[f"CAST({n} AS {kind}) AS {n}" for n, kind in self._empty.dtypes])
 
@@ -158,12 +171,6 @@ class KeyedStore(Store):
         """Write one load by number, such as a stream's batch id, and return its rows."""
         return self._write(self._conform(rows), n_rows, self.path, load)
 
-    def compact(self, path: str) -> None:
-        """Copy the current rows into a single load of a new store."""
-        if list_names(path):
-            raise FileExistsError(f"{path} is not empty")
-        self._write(self.read(), None, path, self.next_load())
-
     def gather_small_loads(self) -> None:
         """Keep the number of files that a lookup opens from growing with that of the loads.
 
@@ -184,6 +191,9 @@ class KeyedStore(Store):
                 remove_scratch(table.path for table in self._copies.intersection(pile))
                 self._copies = self._copies.difference(pile) | {copy}
 
+    def _copy_to(self, path: str, load: int) -> None:
+        self._write(self.read(), None, path, load)
+
     def _lookup_tables(self) -> list[BucketedTable]:
         loads = self.loads()
         listed = [BucketedTable.at(f"{self.path}/load={n}") for n in loads[self._loads_listed :]]
@@ -239,6 +249,14 @@ class ImageStore(KeyedStore):
             history = materialize(last_by(history, ["image_id"], ["added_in"]))
         return history.drop("added_in", "n_rows")
 
+    def pictures_of(self, images: DataFrame) -> DataFrame:
+        """Return the current rows of some images with their bytes, reading only their buckets."""
+        if not self.loads():
+            return exactly_among(self._initial, images, "image_id")
+        schema = f"{self._schema}, added_in BIGINT"
+        history = self._bucketing.look_up(self._lookup_tables(), schema, images)
+        return drop_superseded(history, "image_id", "added_in").drop("added_in")
+
     def changed(self, pictures: DataFrame) -> tuple[DataFrame, int]:
         """Return the pictures that no load has stored with the same bytes, and their number."""
         if not self.loads():

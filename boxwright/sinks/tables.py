@@ -19,6 +19,7 @@ from boxwright.storage import locate, write_text
 
 logger = logging.getLogger(__name__)
 
+SHELF = "_replaced"
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d+.*|_SUCCESS.*)")
 
 
@@ -32,7 +33,7 @@ def _make_room(location: str) -> None:
     if not all(_SPARK_OUTPUT.fullmatch(file.base_name) for file in files):
         raise FileExistsError(f"{location} holds files that are not an earlier output")
     parent, _, name = path.rpartition("/")
-    shelf = f"{parent}/_replaced/{name}-{uuid.uuid4().hex}"
+    shelf = f"{parent}/{SHELF}/{name}-{uuid.uuid4().hex}"
     logger.info("writing %s", location)
     if files:
         logger.info("its earlier content moves to %s", shelf)

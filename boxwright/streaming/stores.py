@@ -1,32 +1,44 @@
-"""Keeping picture stores current as files and search responses arrive."""
+"""Keeping picture stores current as files and search responses arrive.
+
+A picture that lacks a decoder is parked. Every start of a stream tries the parked ones again, so
+they are stored as soon as it is restarted with their decoder.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from boxwright.counting import materialize_counted
+from boxwright.counting import RunCounts, materialize_counted
+from boxwright.imaging.codec import Decoders
 from boxwright.operators.fetching import DOWNLOADS_PER_SEARCH, Fetcher
-from boxwright.operators.pictures import check_pictures, readable, unreadable
-from boxwright.operators.skew import drop_copies, last_by
+from boxwright.operators.pictures import check_pictures, fingerprint_pictures, readable, unreadable
+from boxwright.operators.skew import drop_copies, last_by, likely_among
 from boxwright.runtime import concurrently, materialize, spread
 from boxwright.sinks.buckets import Bucketing
+from boxwright.sinks.parking import N_PARKED, DeadLetters
 from boxwright.sinks.stores import ImageStore, KeyedStore
 from boxwright.sources.searches import search_result_urls
 from boxwright.streaming.batches import start_stream, write_batch
 
 _FILE_VERSION = ["modified_at", "file_path"]
+_FILE_DETAILS = "file_path STRING, modified_at TIMESTAMP_NTZ"
 
 
 def live_image_store(
     spark: SparkSession, folder: str, initial: DataFrame | None = None
 ) -> ImageStore:
     """Open an image store that remembers which file each picture came from."""
-    details = "file_path STRING, modified_at TIMESTAMP_NTZ"
-    return ImageStore(spark, f"{folder}/images", initial, details)
+    return ImageStore(spark, f"{folder}/images", initial, _FILE_DETAILS)
 
 
 def stream_image_store(
-    pictures: DataFrame, store: ImageStore, folder: str, interval: str | None = None
+    pictures: DataFrame,
+    store: ImageStore,
+    folder: str,
+    interval: str | None = None,
+    decoders: Decoders | None = None,
 ) -> StreamingQuery:
     """Upsert arriving picture files, unchanged, into a ``live_image_store``.
 
@@ -34,24 +46,34 @@ def stream_image_store(
     files and replayed batches cannot undo an update.
     """
     spark = pictures.sparkSession
+    letters = DeadLetters(spark, folder, f"image_id STRING, {_FILE_DETAILS}", _FILE_VERSION)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.gather_small_loads()
-        checked = materialize(check_pictures(spread(batch)))
-        failures = unreadable(checked, *_FILE_VERSION)
-        held = store.describe(checked).select("image_id", F.struct(*_FILE_VERSION).alias("held"))
+    def upsert_newest(sound: DataFrame, files: DataFrame) -> None:
+        held = store.describe(sound).select("image_id", F.struct(*_FILE_VERSION).alias("held"))
         newest, n_newest = materialize_counted(
-            last_by(readable(checked), ["image_id"], _FILE_VERSION)
+            last_by(sound.select("image_id", *_FILE_VERSION), ["image_id"], _FILE_VERSION)
             .join(held, "image_id", "left")
             .where(F.isnull("held") | (F.struct(*_FILE_VERSION) > F.col("held")))
         )
-        winners = drop_copies(batch.join(newest, _FILE_VERSION, "left_semi"), "image_id")
+        winners = drop_copies(files.join(newest, _FILE_VERSION, "left_semi"), "image_id")
+        store.upsert(winners, n_newest)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store.gather_small_loads()
+        checked, counts = check_pictures(spread(batch), decoders=decoders), RunCounts()
+        checked = materialize(counts.watch(checked, parked=N_PARKED))
+        failures = unreadable(checked, *_FILE_VERSION)
         concurrently(
             spark,
-            lambda: store.upsert(winners, n_newest),
+            lambda: upsert_newest(readable(checked), batch),
             lambda: write_batch(failures, f"{folder}/reports/unreadable_files", batch_id),
         )
+        if counts["parked"]:
+            failed = likely_among(batch, failures, "file_path").join(failures, _FILE_VERSION)
+            letters.park(drop_copies(materialize(letters.among(failed)), "ticket"))
 
+    decode = partial(fingerprint_pictures, keep_data=True, decoders=decoders)
+    letters.replay(decode, lambda recovered: upsert_newest(recovered, recovered))
     return start_stream(pictures, handle, folder, interval)
 
 
@@ -67,6 +89,7 @@ def stream_search_downloads(
     folder: str,
     limit: int = DOWNLOADS_PER_SEARCH,
     interval: str | None = None,
+    decoders: Decoders | None = None,
 ) -> StreamingQuery:
     """Add the readable pictures among each search's first hits to the ``download_store``.
 
@@ -74,13 +97,18 @@ def stream_search_downloads(
     """
     spark = searches.sparkSession
     store = download_store(spark, folder)
+    letters = DeadLetters(spark, folder, "url STRING", ["url"])
+
+    def insert_recovered(recovered: DataFrame) -> None:
+        store.append(drop_copies(materialize(store.unknown(recovered)), "url"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         urls = search_result_urls(batch).where(f"hit_no <= {limit}").select("url").distinct()
         store.gather_small_loads()
         responses = fetch(store.unknown(materialize(urls)))
         downloads = responses.withColumnRenamed("payload", "image_data")
-        checked = materialize(check_pictures(downloads, keep_data=True))
+        checked, counts = check_pictures(downloads, keep_data=True, decoders=decoders), RunCounts()
+        checked = materialize(counts.watch(checked, parked=N_PARKED))
         failures = checked.where("error IS NOT NULL").selectExpr(
             "url", "IF(outcome = 'ok', error, outcome) AS problem"
         )
@@ -89,5 +117,9 @@ def stream_search_downloads(
             lambda: store.append(readable(checked).selectExpr("*", "md5(image_data) AS data_md5")),
             lambda: write_batch(failures, f"{folder}/reports/failures", batch_id),
         )
+        if counts["parked"]:
+            letters.park(letters.among(checked))
 
+    decode = partial(fingerprint_pictures, keep_data=True, decoders=decoders)
+    letters.replay(decode, insert_recovered)
     return start_stream(searches, handle, folder, interval)

@@ -5,6 +5,7 @@ the task that scores it.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boxwright.functions.boxes import has_coordinates
 from boxwright.functions.classes import MIN_CONFIDENCE
 from boxwright.functions.paths import base_name, stem
+from boxwright.imaging.codec import Decoders
 from boxwright.imaging.detector import ModelLoader
 from boxwright.operators import uploads as upload_ops
 from boxwright.operators.drawing import attach_marks
@@ -80,15 +82,53 @@ def stream_upload_feedback(
     return start_stream(named.dropDuplicates(["upload_id"]), handle, folder, interval)
 
 
+@dataclass
+class _Inbox:
+    """A folder of uploads, and all that it takes to name and to score its files."""
+
+    folder: str
+    labels: DataFrame
+    load_model: ModelLoader
+    output: str
+    min_confidence: float = MIN_CONFIDENCE
+    identity: Mapping[str, Column] = field(default_factory=dict)
+    decoders: Decoders | None = None
+
+    def __post_init__(self):
+        self._model = OncePerWorker(self.load_model)
+        self._boxes = RepeatedLookup(self.labels.where(has_coordinates()), ["image_id"])
+
+    def named(self, files: DataFrame) -> DataFrame:
+        names = {"upload_id": F.xxhash64("file_path"), "file_name": base_name("file_path")}
+        named = files.select("file_path").withColumns({**names, **self.identity})
+        return named.withColumn("image_id", stem("file_name"))
+
+    def score(self, arrivals: DataFrame) -> DataFrame:
+        choices = {
+            "is_known": F.col("n_boxes") > 0,
+            "min_confidence": F.lit(self.min_confidence),
+            "selected_objects": F.lit(None).cast("array<string>"),
+        }
+        boxes = self._boxes.matching(arrivals)
+        marked = attach_marks(arrivals, boxes, "upload_id", read=self._with_pictures)
+        requests = self._with_pictures(marked.withColumns(choices))
+        copies = FileTarget(self.output, F.format_string("annotated/%d.png", "upload_id"))
+        return materialize(upload_ops.score_uploads(requests, self._model, copies, self.decoders))
+
+    def _with_pictures(self, files: DataFrame) -> DataFrame:
+        found = folder_objects(self.folder, keep_missing=True)(files)
+        picture = F.when(upload_ops.is_accepted(), F.col("file_data"))
+        return found.withColumn("image_data", picture).drop("file_data", "error")
+
+
 def serve_upload_folder(
     folder: str,
     labels: DataFrame,
     load_model: ModelLoader,
     output: str,
-    min_confidence: float = MIN_CONFIDENCE,
-    identity: Mapping[str, Column] | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
     interval: str | None = None,
+    **settings,
 ) -> StreamingQuery:
     """Answer every picture file that arrives at any depth of a folder, exactly once.
 
@@ -96,71 +136,101 @@ def serve_upload_folder(
     feedback. It is saved with them as ``annotated/<upload_id>.png`` and gets a row in
     ``folder_answers``. A file of another type, or that cannot be read, is reported instead.
 
-    A path counts once, so write a file under a name that starts with ``.`` or ``_``, which is not
-    seen, and then rename it. ``identity`` may derive the unique ``upload_id`` and the ``file_name``
-    from its ``file_path`` in the folder; by default they are a hash of that, and its base name.
+    The stream looks at a path once, so write a file under a name that starts with ``.`` or ``_``,
+    which is not seen, and then rename it; or let ``answer_missed_files`` look again. ``identity``
+    may derive the unique ``upload_id`` and the ``file_name`` from its ``file_path`` in the folder;
+    by default they are a hash of that, and its base name.
+    Settings: ``min_confidence``, ``identity``, ``decoders``.
     """
-    spark, load_model = labels.sparkSession, OncePerWorker(load_model)
+    spark, inbox = labels.sparkSession, _Inbox(folder, labels, load_model, output, **settings)
     claim_folder(output, "serve_upload_folder", folder=full_path(folder))
-    feedback, answers = FeedbackLog(spark, output), folder_answers(spark, output)
-    known_boxes = RepeatedLookup(labels.where(has_coordinates()), ["image_id"])
-    copies = FileTarget(output, F.format_string("annotated/%d.png", "upload_id"))
-    choices = {
-        "is_known": F.col("n_boxes") > 0,
-        "min_confidence": F.lit(min_confidence),
-        "selected_objects": F.lit(None).cast("array<string>"),
-    }
-
-    def with_pictures(files: DataFrame) -> DataFrame:
-        found = folder_objects(folder, keep_missing=True)(files)
-        picture = F.when(upload_ops.is_accepted(), F.col("file_data"))
-        return found.withColumn("image_data", picture).drop("file_data", "error")
+    feedback, (answers, _) = FeedbackLog(spark, output), _answer_stores(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrivals, is_replay = materialize(batch), batch_id < answers.next_load()
-        boxes = known_boxes.matching(arrivals)
-        marked = attach_marks(arrivals, boxes, "upload_id", read=with_pictures)
-        requests = with_pictures(marked.withColumns(choices))
-        scored = materialize(upload_ops.score_uploads(requests, load_model, copies))
-        summary = {
-            "origin": F.expr("IF(is_known, 'stored', 'model')"),
-            "n_boxes": F.expr("n_boxes + size(detections)"),
-            "n_logged": F.size("detections"),
-        }
+        scored, is_replay = inbox.score(materialize(batch)), batch_id < answers.next_load()
         refused = upload_ops.refused_uploads(scored)
         _write_once(f"{output}/reports/refused_uploads", refused, batch_id)
         if not is_replay:
-            answers.put(readable(scored).withColumns(summary), batch_id)
+            answers.put(_answers(scored), batch_id)
         _log(feedback, scored, is_replay)
 
     # A file keeps its age when it is moved in, so none may be too old to count.
     options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "100000d"}
     source = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
     listed = source.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
-    files = listed.load(folder).select(below_folder("path", folder).alias("file_path"))
-    names = {"upload_id": F.xxhash64("file_path"), "file_name": base_name("file_path")}
-    named = files.withColumns({**names, **(identity or {})})
-    return start_stream(named.withColumn("image_id", stem("file_name")), handle, output, interval)
+    files = listed.load(literal_path(folder)).withColumn("file_path", below_folder("path", folder))
+    return start_stream(inbox.named(files), handle, output, interval)
 
 
-def folder_answers(spark: SparkSession, output: str) -> Store:
-    """Open the answer log of ``serve_upload_folder``, which has a row per answered file."""
-    return Store(spark, f"{output}/answers", _FOLDER_ANSWERS)
+def folder_answers(spark: SparkSession, output: str) -> DataFrame:
+    """Return the answer log of a folder, which has a row per answered file."""
+    on_arrival, late = _answer_stores(spark, output)
+    return on_arrival.read().unionByName(late.read())
 
 
 def catch_up_with_folder(
     folder: str, labels: DataFrame, load_model: ModelLoader, output: str, **settings
 ) -> DataFrame:
-    """Let ``serve_upload_folder`` answer the files that are there now, and return its answer log.
+    """Let ``serve_upload_folder`` answer the files that are there now, and return the answer log.
 
-    Also reports the empty and hidden files, which a stream does not see.
+    Also reports the empty and hidden files without an answer, which a stream does not see.
     """
-    spark = labels.sparkSession
     serve_upload_folder(folder, labels, load_model, output, **settings).awaitTermination()
-    unseen = list_folder(spark, folder).where(is_passed_over())
+    return _report_unseen(list_folder(labels.sparkSession, folder), output)
+
+
+def answer_missed_files(
+    folder: str,
+    labels: DataFrame,
+    load_model: ModelLoader,
+    output: str,
+    with_hidden: bool = False,
+    bytes_per_batch: int = BYTES_PER_BATCH,
+    **settings,
+) -> DataFrame:
+    """Like ``catch_up_with_folder``, and look again at every picture file without an answer.
+
+    The stream may have come while a file was still being written, or before its decoder was there.
+    ``with_hidden`` adds those that it never sees, such as a camera's ``_DSC0001.JPG``. No answered
+    file is opened, and what still cannot be read is in the report ``unanswered_files``.
+    """
+    spark, inbox = labels.sparkSession, _Inbox(folder, labels, load_model, output, **settings)
+    # Listing comes first, so the stream is past all these files and cannot answer them again.
+    listed = list_folder(spark, folder)
+    stream = serve_upload_folder(folder, labels, load_model, output, bytes_per_batch, **settings)
+    stream.awaitTermination()
+
+    due = inbox.named(listed.where("n_bytes > 0" if with_hidden else ~is_passed_over()))
+    missed = due.join(folder_answers(spark, output), "upload_id", "left_anti")
+    scored = inbox.score(materialize(missed.where(upload_ops.is_accepted())))
+    # The answers go last, since a file that has one is not looked at again.
+    FeedbackLog(spark, output).append(upload_ops.predicted_boxes(scored), "upload_id")
+    write_report(upload_ops.refused_uploads(scored), output, "unanswered_files")
+    _, late = _answer_stores(spark, output)
+    late.append(_answers(scored))
+    return _report_unseen(listed, output)
+
+
+def _answer_stores(spark: SparkSession, output: str) -> list[Store]:
+    names = "answers", "late_answers"
+    return [Store(spark, f"{output}/{name}", _FOLDER_ANSWERS) for name in names]
+
+
+def _answers(scored: DataFrame) -> DataFrame:
+    summary = {
+        "origin": F.expr("IF(is_known, 'stored', 'model')"),
+        "n_boxes": F.expr("n_boxes + size(detections)"),
+        "n_logged": F.size("detections"),
+    }
+    return readable(scored).withColumns(summary)
+
+
+def _report_unseen(listed: DataFrame, output: str) -> DataFrame:
+    answers = folder_answers(listed.sparkSession, output)
+    unseen = listed.where(is_passed_over()).join(answers, "file_path", "left_anti")
     reasons = unseen.selectExpr("file_path", "IF(n_bytes = 0, 'no content', 'hidden') AS error")
     write_report(reasons, output, "unseen_files")
-    return folder_answers(spark, output).read()
+    return answers
 
 
 def _write_once(path: str, rows: DataFrame, batch_id: int) -> None:

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from boxwright import cli, folders
-from boxwright.imaging.codec import encode_png
+from boxwright.imaging.codec import decode, encode_png
 from boxwright.imaging.detector import colour_detector
 from boxwright.plans.tracking import RunLog
 from boxwright.queries import runs, serving
@@ -21,6 +21,7 @@ from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sinks.stores import Store
 from boxwright.sources import listing
 from boxwright.sources.annotations import read_annotation_shards, read_annotations_csv
+from boxwright.sources.headed_csv import read_in_pieces
 from boxwright.sources.listing import list_mounted
 from boxwright.streaming import uploads
 from tests.support import made_up, png
@@ -101,6 +102,18 @@ def test_one_large_shard_is_read_by_several_tasks(spark, tmp_path):
     assert_same_rows(raw.distinct().collect(), [(0.25, 1.0, 1.0, "x" * 80), (0.25, 1.0, 0.5, None)])
 
 
+@pytest.mark.parametrize("size", [1, 7, 64])
+def test_every_line_of_a_hidden_shard_is_in_one_piece(spark, tmp_path, size):
+    header, lines = b"ImageID,Note\r\n", [f"{n},{'é' * (n % 23)}\r\n".encode() for n in range(40)]
+    content = b"".join([header, *lines, b"\n", b"last"])
+    write_tree(tmp_path, {"_a.csv": content})
+    files = frame([("_a.csv", len(content)), ("_empty.csv", 0)], "file_path STRING, n_bytes BIGINT")
+    pieces = [row.file_data for row in read_in_pieces(str(tmp_path), files, size).collect()]
+    assert all(piece.startswith(header) and len(piece) < size + 70 for piece in pieces)
+    found = [line for piece in pieces for line in piece.splitlines(keepends=True)[1:]]
+    assert sorted(found) == sorted([*lines, b"\n", b"last"])
+
+
 def run_folders(root, **weights):
     """Made-up runs of one model, whose binary files are not what their names say."""
     for run, content in weights.items():
@@ -131,6 +144,11 @@ def test_artifacts_come_back_byte_for_byte_and_equal_ones_are_kept_once(spark, t
     restored = files_in(tmp_path / "restored/model/a")
     assert (len(restored), restored["best.pt"], restored["results.csv"]) == (4, large, RESULTS)
 
+    [weights] = [path for path in written if path.read_bytes() == ALL_BYTES]
+    weights.write_bytes(ALL_BYTES[::-1])
+    with pytest.raises(OSError, match="has changed"):
+        archive.read("model", "_b", "best.pt")
+
 
 def test_a_stop_or_a_changing_file_leaves_no_wrong_artifact(spark, tmp_path, monkeypatch):
     source, store = run_folders(tmp_path / "runs", a=ALL_BYTES), f"{tmp_path}/store"
@@ -208,6 +226,32 @@ def test_arriving_files_are_answered_once_across_stops(spark, tmp_path, monkeypa
         assert is_letter.any() and md5(pixels.tobytes()) == answers[path].masked_md5
 
 
+def test_files_met_too_early_are_answered_once_on_a_second_look(spark, tmp_path, monkeypatch):
+    inbox, output = tmp_path / "in [1]", tmp_path / "out"
+    arguments = spark, str(inbox), str(output), colour_detector(made_up.weights())
+    # The foreign file and its decoder are made up.
+    foreign, decoders = b"RIFF\0\0\0\0WEBP" + CAR, {"webp": lambda data: decode(data[12:])}
+    early = {"half.png": CAR[:40], "empty.png": b"", "foreign.jpg": foreign, "cut.png": CAR[:40]}
+    write_tree(inbox, early | {"whole.png": CAR, "_DSC1.JPG": CAR, "a.gif": CAR})
+    assert [row.file_path for row in folders.serve_upload_folder(*arguments).collect()] == [
+        "whole.png"
+    ]
+
+    write_tree(inbox, {"half.png": CAR, "empty.png": CAR, "new.png": CAR, "whole.png": b"junk"})
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, Store, "append")
+        folders.answer_missed_uploads(*arguments)
+    answers = folders.answer_missed_uploads(*arguments, decoders=decoders, with_hidden=True)
+    images = [(name,) for name in ("_DSC1", "empty", "foreign", "half", "new", "whole")]
+    assert sorted(answers.select("image_id").collect()) == images
+    assert table_rows(output / "reports/unanswered_files", "file_name") == [("cut.png",)]
+
+    assert folders.serve_upload_folder(*arguments).count() == len(images)
+    assert sorted(table_rows(output / "feedback", "image_id")) == images
+    assert len(files_in(output / "annotated")) == len(images)
+    assert table_rows(output / "reports/unseen_files", "file_path") == []
+
+
 def test_a_running_stream_takes_bounded_batches_and_shuffles_no_picture(spark, tmp_path):
     noise = encode_png(np.random.default_rng(0).integers(0, 256, (300, 300, 3), np.uint8))
     inbox, output, labels = tmp_path / "inbox", f"{tmp_path}/out", frame([], "vehicle_labels")

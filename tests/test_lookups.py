@@ -5,16 +5,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from boxwright import folders
+from boxwright.plans.loading import DatasetStore, append_labels
 from boxwright.queries import stores
 from boxwright.runtime import scratch_scope
+from boxwright.schemas import STORED_LABELS
 from boxwright.sinks.buckets import Bucketing, RepeatedLookup
 from boxwright.sinks.stores import ImageStore, KeyedStore, Store
 from boxwright.storage import plain_path
 from tests.support import made_up
 from tests.support.brute_force import md5
-from tests.support.compare import assert_same_rows, table_rows
+from tests.support.compare import assert_same_rows, files_in, table_rows
 from tests.support.events import measured
-from tests.support.made_up import day, frame
+from tests.support.failures import Stop, stop_at
+from tests.support.made_up import CAR, GREY, day, frame
 
 ROWS = "name STRING, detail STRING"
 
@@ -108,3 +112,63 @@ def test_a_store_without_buckets_is_not_taken_for_an_empty_one(spark, tmp_path):
     store.compact(f"{tmp_path}/_new")
     compacted = KeyedStore(spark, f"{tmp_path}/_new", ROWS, Bucketing(["name"]))
     assert compacted.unknown(named(spark, 0, 4)).select(F.count("*")).first() == (1,)
+
+
+def boxes(*images):
+    return frame([(image, 0, 1, 0, 1, "Car") for image in images], "vehicle_labels")
+
+
+def test_a_few_labels_are_appended_without_reading_the_others(spark, tmp_path):
+    def opened(initial=None):
+        by_image = Bucketing(["image_id"], 1000)
+        return KeyedStore(spark, str(tmp_path), STORED_LABELS, by_image, initial)
+
+    held = frame([(n, md5(str(n)), 0, 1, 0, 1, "Car") for n in range(30_000)], "stored_labels")
+    append_labels(boxes("a"), boxes("a"), opened(held))
+    batch = boxes("a", "b", md5("7"), md5("7"))
+    append_labels(batch, batch, opened())
+    assert sorted(table_rows(tmp_path / "load=1", "image_id")) == [(md5("7"),), ("b",)]
+
+    with measured(spark) as work:
+        append_labels(boxes("c", md5("8")), boxes("c", md5("8")), opened())
+    ids = table_rows(tmp_path, "id")
+    assert len(set(ids)) == len(ids) == 30_004 and work.rows_read < 2000
+
+
+def test_listed_images_come_out_of_their_buckets_alone(spark, tmp_path):
+    store = DatasetStore(spark, f"{tmp_path}/store", rows_per_bucket=64)
+    store.images.upsert(frame([(f"{n:x}", CAR) for n in range(2000)], "stored_images"))
+    store.images.upsert(frame([("a", GREY), ("c", GREY)], "stored_images"))
+    append_labels(boxes("a", "a", "c"), store.images.read(), store.labels)
+    (tmp_path / "list.txt").write_text("train/a\ntrain/b\ntest/a\ntrain/ffff\n")
+    arguments = spark, store.folder, f"{tmp_path}/out"
+    with measured(spark) as work:
+        unloaded = folders.unload_listed_images(*arguments, f"{tmp_path}/list.txt").collect()
+    assert [row.image_id for row in unloaded] == ["a", "a"] and work.rows_read < 1000
+    assert files_in(tmp_path / "out/data") == {"a.jpg": GREY, "b.jpg": CAR}
+    assert table_rows(tmp_path / "out/reports/unknown_images", "image_id") == [("ffff",)]
+    with pytest.raises(FileExistsError):
+        folders.unload_listed_images(*arguments, boxes("c"))
+
+
+def test_a_compacted_store_goes_on_where_the_old_one_ended(spark, tmp_path, monkeypatch):
+    old, arguments = DatasetStore(spark, f"{tmp_path}/old"), (f"{tmp_path}/old", f"{tmp_path}/new")
+    with pytest.raises(FileNotFoundError):
+        folders.compact_store(spark, *arguments)
+    for image in "aba":
+        old.images.upsert(frame([(image, b"%d" % old.images.next_load())], "stored_images"), 1)
+        append_labels(boxes(image), boxes(image), old.labels)
+    before = files_in(old.folder)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_at(patch, ImageStore, "compact")
+        folders.compact_store(spark, *arguments)
+    (tmp_path / "new/labels/load=3/_SUCCESS").unlink()
+    summary = folders.compact_store(spark, *arguments).collect()
+    assert sorted(summary) == [("images", 3, 3, 2), ("labels", 3, 2, 2)]
+    assert files_in(old.folder) == before
+
+    new = DatasetStore(spark, arguments[1])
+    assert sorted(table_rows(new.images.path, "image_data")) == [(b"1",), (b"2",)]
+    assert_same_rows(new.labels.read().collect(), old.labels.read().collect())
+    append_labels(boxes("a", "c"), boxes("a", "c"), new.labels)
+    assert [image for _, image in sorted(table_rows(new.labels.path, "id", "image_id"))] == [*"abc"]

@@ -5,13 +5,14 @@ import pytest
 from boxwright import folders
 from boxwright.imaging.codec import decode
 from boxwright.imaging.native import NativeCodecs
+from boxwright.plans.crawl import CrawlStore, replay_parked_media
 from boxwright.plans.loading import DatasetStore, load_pictures, replay_parked
-from boxwright.queries import pictures, streams
+from boxwright.queries import crawl, pictures, stores, streams
 from boxwright.sources.files import downloaded_pictures
 from tests.support import made_up, png
 from tests.support.brute_force import md5
 from tests.support.compare import table_rows
-from tests.support.failures import Stop, stop
+from tests.support.failures import Stop, forget_last_commit, stop
 from tests.support.made_up import CAR, CUT_OFF, GREY, TRUCK_AND_BUS, day, frame
 
 pytestmark = pytest.mark.skipif(NativeCodecs().has_pillow, reason="Pillow decodes these formats")
@@ -56,7 +57,7 @@ def test_a_replay_ends_with_the_store_of_a_load_that_had_the_decoder(spark, tmp_
     assert stored(store) == {"old": None} | digests(plain=CAR, wins=CAR, loses=CAR)
 
     dying = DatasetStore(spark, str(tmp_path))
-    dying.replayed.append = stop
+    dying.letters.replayed.append = stop
     labels = frame([(name, 0, 1, 0, 1, "Car") for name in ("foreign", "header")], "vehicle_labels")
     with pytest.raises(Stop):
         replay_parked(dying, DECODERS, labels, (4, 4))
@@ -89,6 +90,15 @@ def test_a_replay_keeps_the_order_of_the_loads(spark, tmp_path):
     assert stored(store) == digests(stale=GREY, fresh=GREY)
 
 
+def test_waiting_files_and_their_order_survive_compaction(spark, tmp_path):
+    old, new = (DatasetStore(spark, f"{tmp_path}/{name}") for name in ("old", "new"))
+    load(old, {"stale.jpg": WEBP + CAR, "waits.jpg": WEBP + CAR})
+    old.compact(new.folder)
+    load(new, {"stale.JPG": GREY})
+    replay_parked(new, DECODERS, size=(4, 4))
+    assert stored(new) == digests(stale=GREY, waits=CAR)
+
+
 def test_a_bare_foreign_header_costs_one_row_in_a_batch_and_in_a_stream(spark, tmp_path):
     data_dir = made_up.write_folder(
         tmp_path,
@@ -103,3 +113,82 @@ def test_a_bare_foreign_header_costs_one_row_in_a_batch_and_in_a_stream(spark, t
     assert [row.upload_id for row in logged.collect()] == [2]
     refused = table_rows(tmp_path / "out/reports/refused_uploads", "upload_id", "error")
     assert refused == [(1, "no decoder: webp")]
+
+
+PAYLOADS = {"car": CAR, "grey": WEBP + GREY, "bus": WEBP + TRUCK_AND_BUS, "cut": WEBP, "new": AVIF}
+
+
+def crawl_tables(folder):
+    searches = [
+        (1, "cars", "images", day(1), made_up.image_search("grey", "cut", "new", "bus")),
+        (2, "cars", "images", day(2), made_up.image_search("car", "grey", "cut", "grey")),
+        (3, "vans", "images", day(3), made_up.image_search("grey")),
+    ]
+    responses = [(url, 200, 1, payload) for url, payload in PAYLOADS.items()]
+    tables = {"search_responses": searches, "web_responses": responses, "videos": []}
+    return made_up.write_folder(folder, **tables)
+
+
+def test_parked_downloads_fill_the_gaps_of_a_crawl_once(spark, tmp_path):
+    data_dir, output = crawl_tables(tmp_path), f"{tmp_path}/out"
+    for _ in range(2):
+        assert crawl.crawl_and_store_media(spark, data_dir, output, size=(4, 4)).count() == 1
+    parked = table_rows(f"{output}/parked", "origin", "image_data")
+    assert sorted(parked) == sorted(item for item in PAYLOADS.items() if item[0] != "car")
+
+    dying = CrawlStore(spark, output)
+    dying.letters.replayed.append = stop
+    with pytest.raises(Stop):
+        replay_parked_media(dying, DECODERS, (4, 4))
+    letters = folders.replay_parked_downloads(spark, output, decoders=DECODERS, size=(4, 4))
+    assert dict(letters.select("origin", "outcome").collect()) == {
+        **dict.fromkeys(["grey", "bus"], "recovered"),
+        "cut": "rejected_on_replay",
+        "new": "parked",
+    }
+    columns = "query_text", "image_id", "search_id", "origin", "image_data"
+    rows = sorted(table_rows(f"{output}/images", *columns))
+    assert {png.read(row[-1]).shape for row in rows} == {(4, 4, 3)}
+    assert [row[:-1] for row in rows] == [
+        ("cars", "image_1.png", 2, "car"),
+        ("cars", "image_2.png", 2, "grey"),
+        ("cars", "image_4.png", 1, "bus"),
+        ("vans", "image_1.png", 3, "grey"),
+    ]
+
+
+def test_a_download_stream_recovers_its_parked_pictures_without_a_request(spark, tmp_path):
+    data_dir, output = crawl_tables(tmp_path), f"{tmp_path}/out"
+    assert streams.stream_search_downloads(spark, data_dir, output).count() == 1
+    for _ in range(2):
+        found = streams.stream_search_downloads(spark, data_dir, output, stop, decoders=DECODERS)
+    expected = [(url, md5(PAYLOADS[url])) for url in ("bus", "car", "grey")]
+    assert sorted(found.select("url", "data_md5").collect()) == expected
+
+
+def test_a_file_stream_restarted_with_the_decoder_lets_the_newest_file_win(spark, tmp_path):
+    files = [
+        ("data/newer.JPG", CAR, day(1)),
+        *[("data/newer.jpg", WEBP + GREY, day(2))] * 2,
+        ("data/older.JPG", CAR, day(2)),
+        ("data/older.jpg", WEBP + GREY, day(1)),
+        ("data/cut.jpg", WEBP, day(1)),
+    ]
+    data_dir, output = made_up.write_folder(tmp_path, image_files=files), tmp_path / "out"
+
+    def catch_up(**settings):
+        found = streams.stream_image_store(spark, data_dir, str(output), **settings)
+        return sorted(found.select("file_path", "data_md5").collect())
+
+    assert catch_up() == [("data/newer.JPG", md5(CAR)), ("data/older.JPG", md5(CAR))]
+    forget_last_commit(output)
+    catch_up()
+    assert len(table_rows(output / "parked", "ticket")) == 3
+    expected = [("data/newer.jpg", md5(WEBP + GREY)), ("data/older.JPG", md5(CAR))]
+    assert catch_up(decoders=DECODERS) == expected
+
+
+def test_crawl_folders_are_read_with_the_given_decoders(spark, tmp_path):
+    data_dir = made_up.write_folder(tmp_path, image_files=[("crawl/a.png", WEBP + CAR, day(0))])
+    found = stores.insert_new_images(spark, data_dir, decoders=DECODERS, size=(4, 4))
+    assert found.select("image_id", "width").collect() == [("a.png", 4)]
