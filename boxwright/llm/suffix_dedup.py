@@ -3,7 +3,8 @@
 Each task sorts the ``suffixes`` of its texts into runs, cuts these at common splitters and sends
 the pieces on front-coded. The receiving task merges them in a loser tree, which also yields the
 common prefix of all neighbours, and reads the repeats off those. A task never cuts or merges more
-than ``fan_in`` ways: a larger corpus is merged in several levels.
+than ``fan_in`` ways: a larger corpus is merged in several levels. Each level is a shuffle, so its
+parts are then sorted in as many passes, one after the other, and need no more disk than one level.
 
 Equal keys are repeats wherever they meet, so every task reports them and sends just one on. A
 passage in a third of all documents thus weighs no more than any other.
@@ -14,6 +15,7 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +89,11 @@ def remove_repeated_bytes(
     key = F.struct(F.xxhash64(id_column).alias("id_hash"), F.xxhash64(data).alias("text_hash"))
     texts = documents.select(key.alias("key"), data.alias("text")).select("key.*", "text")
     sorter = _plan(texts, min_bytes, run_length, fan_in)
+    last, *earlier = (sorter.repeated_spans(texts, turn) for turn in range(sorter.n_passes))
+    repeats = reduce(DataFrame.union, map(materialize, earlier), last)
 
     owner, found, whole = (unused_name(documents, name) for name in ("owner", "found", "whole"))
-    removals = materialize(_maximal_spans(sorter.repeated_spans(texts)).toDF(owner, found))
+    removals = materialize(_maximal_spans(repeats).toDF(owner, found))
     rows = documents.join(removals.hint("shuffle_hash"), key == F.col(owner), "left")
     spans = F.coalesce(found, F.array())
     n_removed = F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -165,24 +169,34 @@ class _Sorter:
     run_length: int
     fan_in: int
 
-    def repeated_spans(self, texts: DataFrame) -> DataFrame:
-        """Sort all suffixes and return spans, not yet maximal, that cover the repeated windows."""
-        levels = max(1, math.ceil(math.log(len(self.parts), self.fan_in)))
-        ways = math.ceil(len(self.parts) ** (1 / levels))
+    @property
+    def n_passes(self) -> int:
+        return self._levels(len(self.parts))
+
+    def repeated_spans(self, texts: DataFrame, turn: int) -> DataFrame:
+        """Sort one pass's suffixes; returns spans, not yet maximal, of their repeated windows."""
+        n_parts = math.ceil(len(self.parts) / self.n_passes)
+        levels = self._levels(n_parts)
+        ways = math.ceil(n_parts ** (1 / levels))
         width = ways ** (levels - 1)
-        pieces = self._sort(texts, width)
+        pieces = self._sort(texts, turn, width)
         while width > 1:
             pieces, width = self._merge(pieces, width, width // ways), width // ways
         return self._merge(pieces, width, None)
 
-    def _sort(self, texts: DataFrame, width: int) -> DataFrame:
+    def _levels(self, n_parts: int) -> int:
+        return max(1, math.ceil(math.log(n_parts, self.fan_in)))
+
+    def _sort(self, texts: DataFrame, turn: int, width: int) -> DataFrame:
         def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys, origins = [], []
             for batch in batches:
                 owners = np.column_stack([batch[name].to_numpy() for name in _TEXT_KEY])
                 for suffixes, rows, offsets in self.picker.pick(batch["text"]):
-                    keys += suffixes.keys(self.parts.of(suffixes))
-                    origins.append(np.column_stack([owners[rows], offsets]))
+                    parts, turns = np.divmod(self.parts.of(suffixes), self.n_passes)
+                    is_due = turns == turn
+                    keys += suffixes.take(is_due).keys(parts[is_due])
+                    origins.append(np.column_stack([owners[rows], offsets])[is_due])
                     if len(keys) >= self.run_length:
                         yield _Sorted.of_keys(keys, origins).pieces(width)
                         keys, origins = [], []

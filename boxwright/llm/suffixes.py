@@ -41,6 +41,11 @@ class Suffixes:
     after: np.ndarray
     core_lengths: np.ndarray
 
+    def take(self, marks: np.ndarray) -> "Suffixes":
+        """Keep the marked suffixes."""
+        columns = self.starts, self.before, self.after, self.core_lengths
+        return Suffixes(self.data, *(column[marks] for column in columns))
+
     def core_hashes(self) -> np.ndarray:
         """Hash each suffix's core."""
         return hash_spans(self.data, self.starts, self.starts + self.core_lengths)

@@ -17,6 +17,7 @@ from boxwright.llm.suffix_dedup import remove_repeated_bytes
 from boxwright.llm.suffixes import SuffixPicker
 from boxwright.llm.texts import PORTION_BYTES
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support.events import Work, measured
 from tests.support.made_up import frame
 
 
@@ -98,6 +99,13 @@ def test_a_task_may_serve_many_mergers(spark, monkeypatch):
     assert any(0 < row.n_removed < row.n_bytes for row in rows)
 
 
+def test_a_merge_of_several_levels_shuffles_a_share_at_a_time(spark):
+    texts = [text_of(n, 400) + text_of(n % 150 + 0.5, 30) for n in range(300)]
+    with measured(spark) as work:
+        assert_equals_brute_force(texts, 21, run_length=1000, fan_in=3)
+    assert max(Work([action]).bytes_shuffled for action in work.actions) < 0.6 * work.bytes_shuffled
+
+
 def test_a_repeat_needs_exactly_the_minimum_and_loses_all_occurrences(spark):
     texts = []
     for size in (199, 200, 201, 290, 700):
