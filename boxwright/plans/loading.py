@@ -279,6 +279,11 @@ def replay_parked(
     now had its load been able to read it. Nothing is stored twice after a stop.
     """
 
+    def decode(files: DataFrame) -> DataFrame:
+        # By this digest, a later load without the decoder knows the file to be stored.
+        marked = files.select("*", _source_digest(size, encoder))
+        return resize_pictures(marked, size, encoder, decoders)
+
     def keep(recovered: DataFrame) -> None:
         contenders = recovered.where("NOT is_outranked").select("image_id", "ticket", *_OFFER)
         held = store.images.describe(contenders).select("image_id", F.struct(*_OFFER).alias("held"))
@@ -290,7 +295,7 @@ def replay_parked(
         if labels is not None:
             append_labels(labels, recovered, store.labels)
 
-    return store.letters.replay(lambda files: resize_pictures(files, size, encoder, decoders), keep)
+    return store.letters.replay(decode, keep)
 
 
 def unload_image_store(images: DataFrame, labels: DataFrame, output: str, **claim) -> DataFrame:
