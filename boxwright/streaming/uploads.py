@@ -25,14 +25,14 @@ from boxwright.sinks.buckets import RepeatedLookup
 from boxwright.sinks.feedback import FeedbackLog
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report
-from boxwright.sources.files import below_folder, folder_objects, is_passed_over
+from boxwright.sources.files import folder_objects, is_passed_over
 from boxwright.sources.headed_csv import source_path
 from boxwright.sources.listing import list_folder
 from boxwright.storage import FileTarget, claim_folder, full_path, literal_path
+from boxwright.streaming.arrivals import BYTES_PER_BATCH, Arrivals
 from boxwright.streaming.batches import has_batch, start_stream, write_batch
 from boxwright.workers import OncePerWorker
 
-BYTES_PER_BATCH = 16 << 30
 _FOLDER_ANSWERS = """
     upload_id BIGINT, image_id STRING, origin STRING, n_boxes BIGINT, n_logged BIGINT,
     masked_md5 STRING, file_path STRING
@@ -128,6 +128,7 @@ def serve_upload_folder(
     output: str,
     bytes_per_batch: int = BYTES_PER_BATCH,
     interval: str | None = None,
+    listed: DataFrame | None = None,
     **settings,
 ) -> StreamingQuery:
     """Answer every picture file that arrives at any depth of a folder, exactly once.
@@ -139,7 +140,8 @@ def serve_upload_folder(
     The stream looks at a path once, so write a file under a name that starts with ``.`` or ``_``,
     which is not seen, and then rename it; or let ``answer_missed_files`` look again. ``identity``
     may derive the unique ``upload_id`` and the ``file_name`` from its ``file_path`` in the folder;
-    by default they are a hash of that, and its base name.
+    by default they are a hash of that, and its base name. A caller that has just ``listed`` the
+    folder spares the stream its first listing.
     Settings: ``min_confidence``, ``identity``, ``decoders``.
     """
     spark, inbox = labels.sparkSession, _Inbox(folder, labels, load_model, output, **settings)
@@ -147,19 +149,16 @@ def serve_upload_folder(
     feedback, (answers, _) = FeedbackLog(spark, output), _answer_stores(spark, output)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored, is_replay = inbox.score(materialize(batch)), batch_id < answers.next_load()
-        refused = upload_ops.refused_uploads(scored)
+        scored = inbox.score(materialize(inbox.named(batch)))
+        refused, is_replay = upload_ops.refused_uploads(scored), batch_id < answers.next_load()
         _write_once(f"{output}/reports/refused_uploads", refused, batch_id)
         if not is_replay:
             answers.put(_answers(scored), batch_id)
         _log(feedback, scored, is_replay)
 
-    # A file keeps its age when it is moved in, so none may be too old to count.
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "100000d"}
-    source = spark.readStream.format("binaryFile").options(recursiveFileLookup=True, **options)
-    listed = source.schema("path STRING, modificationTime TIMESTAMP, length LONG, content BINARY")
-    files = listed.load(literal_path(folder)).withColumn("file_path", below_folder("path", folder))
-    return start_stream(inbox.named(files), handle, output, interval)
+    arrivals = Arrivals(folder, output, folder_answers(spark, output), bytes_per_batch)
+    arrivals.look(listed)
+    return arrivals.start(handle, interval)
 
 
 def folder_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -195,10 +194,11 @@ def answer_missed_files(
     file is opened, and what still cannot be read is in the report ``unanswered_files``.
     """
     spark, inbox = labels.sparkSession, _Inbox(folder, labels, load_model, output, **settings)
-    # Listing comes first, so the stream is past all these files and cannot answer them again.
+    # The stream gets this very listing, so it is past all these files and cannot answer them again.
     listed = list_folder(spark, folder)
-    stream = serve_upload_folder(folder, labels, load_model, output, bytes_per_batch, **settings)
-    stream.awaitTermination()
+    serve_upload_folder(
+        folder, labels, load_model, output, bytes_per_batch, listed=listed, **settings
+    ).awaitTermination()
 
     due = inbox.named(listed.where("n_bytes > 0" if with_hidden else ~is_passed_over()))
     missed = due.join(folder_answers(spark, output), "upload_id", "left_anti")
