@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from boxwright.counting import RunCounts
+from boxwright.rowwise import bounded_batches
 from boxwright.runtime import materialize, one_row, task_count
 from boxwright.storage import STAGING_FOLDER, locate
 
@@ -67,8 +68,9 @@ def list_folder(
         lister, names_per_task = partial(_list_whole, filesystem), None
 
     def list_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            found = _list_range(lister or list_mounted, root, names_per_task, *row.values())
+        list_range = partial(_list_range, lister or list_mounted, root, names_per_task)
+        ranges = (row.values() for batch in batches for row in batch.to_pylist())
+        for found in bounded_batches(row for bounds in ranges for row in list_range(*bounds)):
             yield pa.RecordBatch.from_pylist(found, _LISTED)
 
     waiting = one_row(spark).withColumn("file_path", F.explode(F.lit(list(subfolders))))

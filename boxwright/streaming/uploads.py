@@ -174,8 +174,10 @@ def catch_up_with_folder(
 
     Also reports the empty and hidden files without an answer, which a stream does not see.
     """
-    serve_upload_folder(folder, labels, load_model, output, **settings).awaitTermination()
-    return _report_unseen(list_folder(labels.sparkSession, folder), output)
+    listed = list_folder(labels.sparkSession, folder)
+    stream = serve_upload_folder(folder, labels, load_model, output, listed=listed, **settings)
+    stream.awaitTermination()
+    return _report_unseen(listed, output)
 
 
 def answer_missed_files(

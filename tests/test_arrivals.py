@@ -11,6 +11,7 @@ from boxwright.imaging.detector import colour_detector
 from boxwright.streaming import arrivals
 from boxwright.streaming.arrivals import Arrivals
 from tests.support import made_up
+from tests.support.events import measured
 from tests.support.failures import Stop, stop
 from tests.support.made_up import CAR, frame, write_tree
 
@@ -30,6 +31,16 @@ def watched(tmp_path, settled=(), **settings):
     return Arrivals(f"{tmp_path}/in", f"{tmp_path}/out", known, **settings), handle, batches
 
 
+def test_serving_lists_a_folder_once_and_only_in_tasks(spark, tmp_path):
+    inbox, output = tmp_path / "in", tmp_path / "out"
+    write_tree(inbox, {f"{n}.png": CAR for n in range(50)})
+    model = colour_detector(made_up.weights())
+    with measured(spark) as work:
+        assert folders.serve_upload_folder(spark, str(inbox), str(output), model).count() == 50
+    assert sum("MapInArrow list_ranges" in str(plan) for plan, _ in work.actions) == 1
+    assert paths_known_to_the_driver(output) == 1
+
+
 def test_a_second_look_leaves_the_listing_to_the_executors(spark, tmp_path):
     inbox, output = tmp_path / "in", tmp_path / "out"
     arguments = spark, str(inbox), str(output), colour_detector(made_up.weights())
