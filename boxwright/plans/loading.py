@@ -34,7 +34,7 @@ from boxwright.operators.skew import (
     repeat_rows,
 )
 from boxwright.plans.curation import LABEL_FILE, PICTURE_FOLDER
-from boxwright.runtime import broadcast_if_small, concurrently, materialize
+from boxwright.runtime import broadcast_if_small, concurrently, deal_out, materialize
 from boxwright.schemas import LABEL_COLUMNS, STORED_IMAGES, STORED_LABELS
 from boxwright.sinks.buckets import ROWS_PER_BUCKET, SHORT_ROWS_PER_BUCKET, Bucketing
 from boxwright.sinks.parking import N_PARKED, DeadLetters
@@ -253,6 +253,7 @@ def _prepare_load(
         if counts["spares"]:
             needed = resized.where("is_outranked").join(winners, "file_path", "left_semi")
             spares = needed.selectExpr(*_SOURCE, *_OFFER, "spare AS image_data")
+            spares = deal_out(spares, counts["spares"], "file_path")
             spares = materialize(resize_pictures(spares, size, encoder, decoders))
             rows = rows.unionByName(spares, allowMissingColumns=True)
         store.images.upsert(rows, counts["resized"])

@@ -14,7 +14,7 @@ from boxwright.operators.runs import best_run, gather_evidence
 from boxwright.plans.loading import DatasetStore
 from boxwright.plans.tracking import RunLog
 from boxwright.runtime import spread
-from boxwright.sources.files import ObjectStore, folder_objects, table_objects
+from boxwright.sources.files import ObjectStore, downloaded_pictures, folder_objects, table_objects
 from boxwright.sources.runs import read_weights, run_files, scan_run_folders, scan_serving_evidence
 from boxwright.sources.tables import read_table
 from boxwright.storage import exists, read_text
@@ -55,6 +55,13 @@ class Inputs:
         initial = self.initial("stored_images"), self.initial("stored_labels")
         return DatasetStore(self.spark, folder, *initial, **layout)
 
+    def downloads(self, folder: str = "data") -> DataFrame:
+        """Return the pictures of a download folder, spread over tasks wherever the table has them.
+
+        They go by ``image_id``, so that a load's join on it leaves them in those tasks.
+        """
+        return spread(downloaded_pictures(self._table("image_files"), folder), "image_id")
+
     def stored_images(self, store: str | None = None) -> DataFrame:
         """Return just the images of ``stored``, which takes no table of labels."""
         return self.stored(store)[0] if store else spread(self._table("stored_images"))

@@ -26,7 +26,7 @@ def load_image_store(
     """
     output = output or new_folder(spark, "load_image_store")
     return loading.load_image_store(
-        downloaded_pictures(read_spread(spark, data_dir, "image_files"), folder),
+        Inputs(spark, data_dir).downloads(folder),
         read_table(spark, data_dir, "vehicle_labels"),
         Inputs(spark, data_dir).store_at(output),
         **settings,

@@ -5,11 +5,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from boxwright import cli
 from boxwright.queries import scans, statistics
 from boxwright.rowwise import map_rows
 from boxwright.runtime import (
+    COSTLY_ROWS_PER_TASK,
     broadcast_if_small,
     concurrently,
     get_session,
@@ -100,6 +102,13 @@ def test_a_scan_of_many_splits_is_not_shuffled(spark):
     assert small.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("n_splits", [1, 20])
+def test_overfull_splits_are_dealt_to_tasks_of_bounded_size(spark, n_splits):
+    rows = spread(spark.range(40 * COSTLY_ROWS_PER_TASK, numPartitions=n_splits))
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 40 * COSTLY_ROWS_PER_TASK and max(sizes) < 1.1 * COSTLY_ROWS_PER_TASK
+
+
 def test_filters_and_column_choices_reach_the_files(spark, data_dirs, capsys):
     def plan(rows):
         rows.explain("formatted")
