@@ -6,11 +6,11 @@ import pytest
 from pyspark import TaskContext
 
 from boxwright.imaging.codec import encode_png
-from boxwright.queries import stores
+from boxwright.queries import pictures, stores
 from tests.support.made_up import CAR, day, write_folder, write_rows
 
 
-@pytest.mark.parametrize("load", [stores.load_image_store])
+@pytest.mark.parametrize("load", [stores.load_image_store, pictures.resize_images])
 def test_a_folder_in_one_of_many_splits_is_resized_by_many_tasks(spark, tmp_path, configure, load):
     def encoder(pixels):
         if task := TaskContext.get():
