@@ -10,6 +10,8 @@ from boxwright.imaging.detector import Detection, Model, ModelLoader
 INPUT_SIZE = (640, 640)
 PICTURES_PER_CALL = 16
 
+_VALUES_PER_STEP = 1 << 16
+
 # Takes RGB from 0 to 1 as float32 of the shape (n, 3, height, width), and returns the detections
 # of each of the n pictures, in the pixels of that input.
 TensorModel = Callable[[np.ndarray], Sequence[list[Detection]]]
@@ -56,8 +58,16 @@ def on_tensors(load_model: ModelLoader) -> TensorModelLoader:
 
     def load() -> TensorModel:
         model = load_model()
-        return lambda tensor: [
-            model((planes * 255 + 0.5).astype(np.uint8).transpose(1, 2, 0)) for planes in tensor
-        ]
+        return lambda tensor: [model(_as_pixels(planes)) for planes in tensor]
 
     return load
+
+
+def _as_pixels(planes: np.ndarray) -> np.ndarray:
+    """Round one input to RGB bytes, in steps that stay within the processor's cache."""
+    shares, levels = planes.reshape(-1), np.empty(planes.size, np.uint8)
+    for start in range(0, planes.size, _VALUES_PER_STEP):
+        scaled = shares[start : start + _VALUES_PER_STEP] * 255
+        scaled += 0.5
+        levels[start : start + _VALUES_PER_STEP] = scaled
+    return levels.reshape(planes.shape).transpose(1, 2, 0)

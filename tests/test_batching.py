@@ -1,6 +1,8 @@
 """Models are loaded once per worker and see several pictures per call."""
 
+import json
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -94,6 +96,37 @@ def test_an_input_pixel_is_the_one_at_the_same_share_rounded_down():
     assert tensor == pytest.approx(expected)
 
 
+def test_scoring_makes_no_whole_copy_of_an_input():
+    model = FixedInput(on_tensors(built_in_detector(made_up.weights()))())
+    pictures = [png.read(CAR), png.read(TRUCK_AND_BUS)]
+    first = model.detect_all(pictures)
+    tracemalloc.start()
+    try:
+        second = model.detect_all(pictures)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert second == first and list(map(len, first)) == [1, 2]
+    assert peak < np.empty((3, 640, 640), np.float32).nbytes
+
+
+@pytest.mark.parametrize("tolerance", [-1, 0, 36, 90.5, 300])
+def test_colour_ranges_end_at_black_and_white(tolerance):
+    colours = [(0, 0, 0), (255, 255, 255), (10, 250, 128), (300, -20, 128)]
+    classes = [{"name": str(rgb), "rgb": rgb} for rgb in colours]
+    model = built_in_detector(json.dumps({"tolerance": tolerance, "classes": classes}))()
+    levels = np.array([0, 10, 36, 37, 128, 218, 219, 250, 255], np.uint8)
+    for pixels in np.random.default_rng(0).choice(levels, (20, 7, 9, 3)):
+        expected = []
+        for class_id, rgb in enumerate(colours):
+            ys, xs = (np.abs(pixels.astype(int) - rgb) <= tolerance).all(axis=2).nonzero()
+            if len(xs):
+                x1, y1, x2, y2 = xs.min(), ys.min(), xs.max() + 1, ys.max() + 1
+                fill = len(xs) / ((x2 - x1) * (y2 - y1))
+                expected.append((class_id, str(rgb), fill, x1, y1, x2, y2))
+        assert [tuple(box.values()) for box in model(pixels)] == expected
+
+
 def test_an_exported_network_gives_the_same_alone_and_in_a_batch(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "network.onnx").write_bytes(onnx.redness_network())
