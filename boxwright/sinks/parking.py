@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from boxwright.counting import materialize_counted
 from boxwright.operators.pictures import LACKS_DECODER, readable, unreadable
 from boxwright.operators.skew import exactly_among
-from boxwright.runtime import materialize
+from boxwright.runtime import materialize, spread
 from boxwright.sinks.stores import Store
 from boxwright.sinks.tables import write_report
 
@@ -60,7 +60,7 @@ class DeadLetters:
         if not self.parked.loads():
             return self.listing()
         tickets = materialize(self.listing().where("outcome = 'parked'").select("ticket"))
-        decoded = decode(exactly_among(self.parked.read(), tickets, "ticket"))
+        decoded = decode(exactly_among(spread(self.parked.read()), tickets, "ticket"))
         settled, n_settled = materialize_counted(decoded.where(f"{LACKS_DECODER} IS NOT TRUE"))
         if n_settled:
             keep(readable(settled))

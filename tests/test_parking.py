@@ -1,6 +1,9 @@
 """Files without a decoder are parked and replayed. The foreign files are made up for the tests."""
 
+from collections import Counter
+
 import pytest
+from pyspark import TaskContext
 
 from boxwright import folders
 from boxwright.imaging.codec import decode
@@ -49,6 +52,21 @@ def digests(**files):
     return {image: md5(png.read(data).tobytes()) for image, data in files.items()}
 
 
+def test_files_that_one_task_parked_are_replayed_by_many(spark, tmp_path):
+    def decode_foreign(data):
+        with open(tmp_path / "tasks", "a") as log:
+            log.write(f"{TaskContext.get().partitionId()}\n")
+        return decode(data[12:])
+
+    store = DatasetStore(spark, f"{tmp_path}/store")
+    files = frame([(f"data/{n}.jpg", WEBP + CAR, day(0)) for n in range(90)], "image_files")
+    load_pictures(downloaded_pictures(files).coalesce(1), store, (4, 4))
+    replayed = replay_parked(store, {"webp": decode_foreign}, size=(4, 4))
+    assert outcomes(replayed) == {f"{n}.jpg": "recovered" for n in range(90)}
+    shares = Counter((tmp_path / "tasks").read_text().split())
+    assert shares.total() == 90 and max(shares.values()) <= 30
+
+
 def test_a_replay_ends_with_the_store_of_a_load_that_had_the_decoder(spark, tmp_path):
     store = DatasetStore(spark, str(tmp_path), frame([("old", GREY)], "stored_images"))
     parked = {name: data for name, data in FILES.items() if data[:12] in (WEBP, AVIF)}
