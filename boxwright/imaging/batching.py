score_store_in_batches: handle each distinct input row once

Symptom: Scoring a store spent nearly all its CPU in Python, on the 640 x 640 inputs.
Evidence: A profile put 73 % of scoring into rounding every input back to bytes and searching all 640 rows, though stretching mostly repeats rows; the rest went into filling the input.
Fix: The colour detector gets each run of equal rows once, with its height, and the stretch widens only the rows that it shows. Models still get full float32 batches, and detections are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1287 -> 814 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 31 -> 20 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6159 -> 4218 s, shuffle 0.29 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1092 -> 916 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -47,27 +47,53 @@ class FixedInput:
         return self.network(self._tensor[: len(pictures)])
 
     def stretch(self, pixels: np.ndarray, planes: np.ndarray) -> None:
-        """Fill the three planes of one input."""
+        """Fill the three planes of one input, widening only the rows that it shows."""
         rows, columns = (np.arange(n) * own // n for n, own in zip(planes.shape[1:], pixels.shape))
-        widened = pixels.transpose(2, 0, 1).take(columns, axis=2) / np.float32(255)
-        widened.take(rows, axis=1, out=planes, mode="clip")
+        shown, places = np.unique(rows, return_inverse=True)
+        lines = pixels[shown].reshape(len(shown), -1)
+        for channel, plane in enumerate(planes):
+            widened = lines.take(3 * columns + channel, axis=1) / np.float32(255)
+            widened.take(places, axis=0, out=plane, mode="clip")
 
 
 def on_tensors(load_model: ModelLoader) -> TensorModelLoader:
-    """Let a model of single pictures, such as a built-in one, stand in for a network."""
+    """Let a model of single pictures, such as a built-in one, stand in for a network.
+
+    Stretching a picture repeats its rows, so a model with a method ``detect_in_runs`` gets each run
+    of equal rows once, together with its height.
+    """
 
     def load() -> TensorModel:
         model = load_model()
-        return lambda tensor: [model(_as_pixels(planes)) for planes in tensor]
+
+        def detect(planes: np.ndarray) -> list[Detection]:
+            height = planes.shape[1]
+            if not hasattr(model, "detect_in_runs"):
+                return model(_as_pixels(planes, np.arange(height)))
+            starts = _run_starts(planes)
+            return model.detect_in_runs(_as_pixels(planes, starts), np.diff(starts, append=height))
+
+        return lambda tensor: [detect(planes) for planes in tensor]
 
     return load
 
 
-def _as_pixels(planes: np.ndarray) -> np.ndarray:
-    """Round one input to RGB bytes, in steps that stay within the processor's cache."""
-    shares, levels = planes.reshape(-1), np.empty(planes.size, np.uint8)
-    for start in range(0, planes.size, _VALUES_PER_STEP):
-        scaled = shares[start : start + _VALUES_PER_STEP] * 255
+def _run_starts(planes: np.ndarray) -> np.ndarray:
+    """Return the first row of an input, and every row that differs from the one above it."""
+    is_start = np.arange(planes.shape[1]) == 0
+    for plane in planes:
+        if not is_start.all():
+            is_start[1:] |= (plane[1:] != plane[:-1]).any(axis=1)
+    return np.flatnonzero(is_start)
+
+
+def _as_pixels(planes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Round rows of one input to RGB bytes, in steps that stay within the processor's cache."""
+    levels = np.empty((3, len(rows), planes.shape[2]), np.uint8)
+    step = max(_VALUES_PER_STEP // planes[:, 0].size, 1)
+    for start in range(0, len(rows), step):
+        scaled = planes.take(rows[start : start + step], axis=1)
+        scaled *= 255
         scaled += 0.5
-        levels[start : start + _VALUES_PER_STEP] = scaled
-    return levels.reshape(planes.shape).transpose(1, 2, 0)
+        levels[:, start : start + step] = scaled
+    return levels.transpose(1, 2, 0)

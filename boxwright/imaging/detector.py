@@ -1,7 +1,7 @@
 """What a detection model looks like to the jobs, and the two built-in kinds."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import TypedDict
 
@@ -72,32 +72,46 @@ def colour_detector(weights: str) -> ModelLoader:
     their bounding box, with the share of it that they fill as the confidence.
     """
     parsed = json.loads(weights)
+    return lambda: _ColourDetector(parsed["classes"], parsed["tolerance"])
 
-    def load() -> Model:
-        names = [entry["name"] for entry in parsed["classes"]]
-        colours = np.array([entry["rgb"] for entry in parsed["classes"]]).reshape(-1, 3)
-        is_near = np.abs(colours[:, :, None] - np.arange(256)) <= parsed["tolerance"]
-        lows = is_near.argmax(axis=2, keepdims=True).astype(np.uint8)
-        highs = 255 - is_near[..., ::-1].argmax(axis=2, keepdims=True).astype(np.uint8)
-        has_levels = is_near.any(axis=2, keepdims=True)
-        # Allocating these for every picture would cost more than the comparisons.
-        masks_of = lru_cache(1)(lambda shape: np.empty((2, *shape), bool))
-
-        def detect(pixels: np.ndarray) -> list[Detection]:
-            planes = np.ascontiguousarray(pixels.transpose(2, 0, 1), np.uint8)
-            # A row can hold a class only if its levels reach that class's range in every channel.
-            reaches = has_levels & (planes.max(axis=2) >= lows) & (planes.min(axis=2) <= highs)
-            may_hold, found = reaches.all(axis=1), []
-            for class_id in np.flatnonzero(may_hold.any(axis=1)).tolist():
-                band = slice(*_extent(may_hold[class_id]))
-                mask, spare = masks_of(pixels.shape[:2])[:, band]
-                if _mark_within(planes[:, band], lows[class_id], highs[class_id], mask, spare):
-                    found.append(_enclose(mask, band.start, class_id, names[class_id]))
-            return found
 
-        return detect
-
-    return load
+class _ColourDetector:
+    def __init__(self, classes: Sequence[dict], tolerance: float):
+        self._names = [entry["name"] for entry in classes]
+        colours = np.array([entry["rgb"] for entry in classes]).reshape(-1, 3)
+        is_near = np.abs(colours[:, :, None] - np.arange(256)) <= tolerance
+        self._lows = is_near.argmax(axis=2, keepdims=True).astype(np.uint8)
+        self._highs = 255 - is_near[..., ::-1].argmax(axis=2, keepdims=True).astype(np.uint8)
+        self._has_levels = is_near.any(axis=2, keepdims=True)
+        # Allocating these for every picture would cost more than the comparisons.
+        self._masks_of = lru_cache(1)(lambda shape: np.empty((2, *shape), bool))
+
+    def __call__(self, pixels: np.ndarray) -> list[Detection]:
+        return [
+            _enclose(mask, band.start, class_id, self._names[class_id])
+            for class_id, band, mask in self._matches(pixels)
+        ]
+
+    def detect_in_runs(self, pixels: np.ndarray, heights: np.ndarray) -> list[Detection]:
+        """Score the picture in which each row of ``pixels`` is repeated to its height."""
+        found = []
+        for class_id, band, mask in self._matches(pixels):
+            top, tall = int(heights[: band.start].sum()), mask.repeat(heights[band], axis=0)
+            found.append(_enclose(tall, top, class_id, self._names[class_id]))
+        return found
+
+    def _matches(self, pixels: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """Yield each class that occurs, a band of rows, and its mask there until the next class."""
+        planes = np.ascontiguousarray(pixels.transpose(2, 0, 1), np.uint8)
+        lows, highs = self._lows, self._highs
+        # A row can hold a class only if its levels reach that class's range in every channel.
+        reaches = self._has_levels & (planes.max(axis=2) >= lows) & (planes.min(axis=2) <= highs)
+        may_hold = reaches.all(axis=1)
+        for class_id in np.flatnonzero(may_hold.any(axis=1)).tolist():
+            band = slice(*_extent(may_hold[class_id]))
+            mask, spare = self._masks_of(pixels.shape[:2])[:, band]
+            if _mark_within(planes[:, band], lows[class_id], highs[class_id], mask, spare):
+                yield class_id, band, mask
 
 
 def _mark_within(

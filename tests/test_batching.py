@@ -12,10 +12,11 @@ from boxwright.imaging.batching import FixedInput, on_tensors
 from boxwright.imaging.detector import built_in_detector
 from boxwright.imaging.onnx_model import onnx_detector
 from boxwright.operators.detection import detect_objects
+from boxwright.plans.serving import score_store
 from boxwright.queries import runs, serving
 from boxwright.workers import OncePerWorker
 from tests.support import made_up, onnx, png
-from tests.support.brute_force import BruteForce
+from tests.support.brute_force import BruteForce, detect
 from tests.support.compare import assert_same_rows, table_rows
 from tests.support.made_up import CAR, CUT_OFF, TRUCK_AND_BUS, frame
 
@@ -110,6 +111,48 @@ def test_scoring_makes_no_whole_copy_of_an_input():
     assert peak < np.empty((3, 640, 640), np.float32).nbytes
 
 
+def test_a_row_that_stretching_repeats_is_scored_once():
+    shown = []
+
+    class Recorder:
+        def detect_in_runs(self, pixels, heights):
+            shown.append((pixels.tolist(), heights.tolist()))
+            return []
+
+    # Neighbouring rows differ in one channel of one pixel only.
+    pixels = np.zeros((4, 2, 3), np.uint8)
+    pixels[1:, 0, 0] = pixels[2:, 1, 1] = pixels[3:, 1, 2] = 1
+    FixedInput(on_tensors(Recorder)(), (2, 10))(pixels)
+    assert shown == [(pixels.tolist(), [3, 2, 3, 2])]
+
+
+@pytest.mark.parametrize("shape", [(1, 1), (1, 9), (7, 1), (13, 5), (40, 48), (97, 60)])
+def test_runs_of_rows_give_the_detections_of_the_whole_input(shape):
+    weights, chance = made_up.weights(), np.random.default_rng(0)
+    model = built_in_detector(weights)()
+    by_runs = FixedInput(on_tensors(lambda: model)(), (48, 40))
+    whole = FixedInput(on_tensors(lambda: lambda pixels: model(pixels))(), (48, 40))
+    colours = np.array([(0, 0, 0)] * 12 + [*made_up.PAINT], np.uint8)
+    for pixels in chance.choice(colours, (20, *shape)):
+        stretched = pixels[np.arange(40) * shape[0] // 40][:, np.arange(48) * shape[1] // 48]
+        assert by_runs(pixels) == whole(pixels)
+        assert [tuple(box.values()) for box in by_runs(pixels)] == [*detect(weights, stretched)]
+
+
+def test_a_store_with_missing_repeated_and_empty_rows_keeps_every_detection(spark, tmp_path):
+    rows = [("a", CAR), ("a", CAR), (None, TRUCK_AND_BUS), ("null", None), ("empty", b"")]
+    images = frame(rows, "image_id STRING, image_data BINARY")
+    network = on_tensors(built_in_detector(made_up.weights()))
+    found = score_store(images, network, "m", None, str(tmp_path)).collect()
+    assert Counter((row.image_id, row.class_id) for row in found) == {
+        ("a", 0): 2,
+        (None, 2): 1,
+        (None, 3): 1,
+    }
+    reported = table_rows(tmp_path / "reports/unreadable_pictures", "image_id")
+    assert sorted(reported) == [("empty",), ("null",)]
+
+
 @pytest.mark.parametrize("tolerance", [-1, 0, 36, 90.5, 300])
 def test_colour_ranges_end_at_black_and_white(tolerance):
     colours = [(0, 0, 0), (255, 255, 255), (10, 250, 128), (300, -20, 128)]
