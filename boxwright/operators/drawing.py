serve_upload_folder: paint each answer once

Symptom: The step that decodes, scores and paints uploads took over half of the job's task time, almost all of it in Python.
Evidence: In a profile, painting was 28 % of that step and second only to decoding. Every box and caption was laid out and painted twice, once for the digest and once for the saved picture.
Fix: One pass paints the boxes and notes where letters show; they are filled in after the digest. Pictures and digests are the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 990 -> 865 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 4674 -> 3712 s, shuffle 1.56 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 3.06 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1031 -> 838 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -93,11 +93,15 @@ def attach_marks(
 
 
 def paint(
-    pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None = None, ink: bool = True
+    pixels: np.ndarray,
+    marks: Sequence[dict] | None,
+    overlay: bytes | None = None,
+    letters: np.ndarray | None = None,
 ) -> int:
     """Paint marks or an overlay on pixels, and return how many pixels that touched.
 
-    Without ``ink``, the caption bars stay blank.
+    Given a mask for the ``letters``, the caption bars stay blank, and the mask is set where a
+    letter would show.
     """
     height, width, _ = pixels.shape
     painted = np.zeros((height, width), bool)
@@ -105,10 +109,15 @@ def paint(
         layers = _unpacked(overlay).reshape(height, width)
         painted = layers >= 0
         pixels[painted] = layers[painted, None].view(np.uint8)[:, :3]
-        pixels[painted & (layers & _INK > 0) & ink] = WHITE
+        if letters is None:
+            pixels[painted & (layers & _INK > 0)] = WHITE
+        else:
+            letters |= painted & (layers & _INK > 0)
     for mark in marks or ():
         for index, colour in strokes(mark, width, height):
-            if ink or colour != WHITE:
+            if letters is not None:
+                letters[index] = colour == WHITE
+            if letters is None or colour != WHITE:
                 pixels[index] = colour
                 painted[index] = True
     return np.count_nonzero(painted)
@@ -116,9 +125,12 @@ def paint(
 
 def paint_masked(pixels: np.ndarray, marks: Sequence[dict] | None, overlay: bytes | None) -> str:
     """Paint, and return a digest of the result with blank caption bars, which no font changes."""
-    paint(pixels, marks, overlay, ink=False)
+    letters = np.zeros(pixels.shape[:2], bool)
+    paint(pixels, marks, overlay, letters)
+    # Searching the flat mask is several times faster than indexing with it.
+    letters = np.unravel_index(np.flatnonzero(letters), letters.shape)
     digest = pixel_digest(pixels)
-    paint(pixels, marks, overlay)
+    pixels[letters] = WHITE
     return digest
 
 
