@@ -75,6 +75,58 @@ def test_native_decoding_gives_the_same_pixels(colour_type, codecs=NativeCodecs(
     assert np.array_equal(codecs.decode(data), png.read(data))
 
 
+@pytest.mark.parametrize("row_filter", [0, 1, 2])
+@pytest.mark.parametrize("colour_type", png.CHANNELS)
+def test_a_plain_png_is_unpacked_once(colour_type, row_filter, monkeypatch):
+    chance = np.random.default_rng(2)
+    samples = chance.integers(256, size=(7, 5, png.CHANNELS[colour_type]))
+    palette = chance.integers(256, size=(256, 3)) if colour_type == png.PALETTE else None
+    data = png.write(samples, colour_type, (row_filter,), palette)
+    expected = NativeCodecs().decode(data)
+    monkeypatch.setattr(NativeCodecs, "decode", lambda *_: pytest.fail("unpacked again"))
+    pixels = decode(data)
+    assert np.array_equal(pixels, expected)
+    assert pixels.dtype == np.uint8 and pixels.flags.writeable and pixels.flags.c_contiguous
+
+
+def outcome(decoder, data):
+    try:
+        return decoder(data).tolist()
+    except (MissingDecoder, UnreadablePicture) as error:
+        return repr(error)
+
+
+@pytest.mark.parametrize("methods", [(0, 0), (1, 0), (0, 1)])
+@pytest.mark.parametrize("colour_type", [png.GREY, png.PALETTE])
+def test_an_odd_png_fares_as_it_does_with_the_codec(colour_type, methods):
+    packed = zlib.compress(b"\0\0\2")
+    chunks = {
+        "head": (b"IHDR", struct.pack(">IIBBBBB", 2, 1, 8, colour_type, *methods, 0)),
+        "colours": (b"PLTE", bytes(range(9))),
+        "few": (b"PLTE", bytes(range(6))),
+        "ragged": (b"PLTE", bytes(range(10))),
+        "many": (b"PLTE", bytes(range(3)) * 257),
+        "gamma": (b"gAMA", b"?"),
+        "rows": (b"IDAT", packed),
+        "start": (b"IDAT", packed[:4]),
+        "rest": (b"IDAT", packed[4:]),
+        "nothing": (b"IDAT", b""),
+    }
+    layouts = """head rows, head colours rows, head few rows, head ragged rows, head many rows,
+        head few colours rows, head rows colours, colours head rows, head colours gamma rows,
+        head start colours rest, head colours nothing start nothing rest, head nothing rows"""
+    for layout in layouts.split(","):
+        body = b"".join(png.chunk(*chunks[name]) for name in layout.split())
+        data = png.SIGNATURE + body + png.chunk(b"IEND")
+        assert outcome(decode, data) == outcome(NativeCodecs().decode, data), layout
+
+
+@pytest.mark.parametrize("data", [None, b""])
+def test_no_content_is_unreadable(data):
+    with pytest.raises(UnreadablePicture, match="no content"):
+        decode(data)
+
+
 def test_size_never_makes_a_picture_unreadable():
     side = 2**14 + 1
     assert decode(plain_png(side, side, 8, bytes(side * (side + 1)))).shape == (side, side, 3)
